@@ -1,0 +1,42 @@
+"""Report documents as JSON lines, ready to be imported into a document store."""
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
+
+from adtally.schema import DOCUMENT_KEYS, DOCUMENT_SCHEMA
+from adtally.stores.files import Folder
+
+EXPORT_SCHEMA = StructType(
+    [StructField("_id", LongType())]
+    + [StructField(key, DOCUMENT_SCHEMA[key.lower()].dataType) for key in DOCUMENT_KEYS]
+)
+
+
+def as_published(documents: DataFrame, document_id: str) -> DataFrame:
+    """The documents under the key names of the document store."""
+    keys = [f"{key.lower()} AS {key}" for key in DOCUMENT_KEYS]
+    return documents.selectExpr(f"{document_id} AS _id", *keys)
+
+
+def export_documents(documents: DataFrame, path: str, now: datetime | None = None) -> str:
+    """Write the documents into a folder of `path` stamped `yyyyMMddHHmm`, and return that folder.
+
+    The folder appears only once it has been read back with as many documents as were given.
+    """
+    spark = documents.sparkSession
+    folder = Folder(spark, path)
+    stamp = (now or datetime.now(timezone.utc)).strftime("%Y%m%d%H%M")
+    with folder.staged(stamp) as name:
+        as_published(documents, "doc_id").write.json(folder / name, ignoreNullFields=False)
+        stored, exported = documents.count(), read_export(spark, folder / name).count()
+        if stored != exported:
+            raise RuntimeError(f"the store has {stored} documents but the export has {exported}")
+    return folder / stamp
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read an export under the store's column names. A damaged line is an error."""
+    exported = spark.read.json(path, schema=EXPORT_SCHEMA, mode="FAILFAST")
+    return exported.toDF("doc_id", *DOCUMENT_SCHEMA.names)

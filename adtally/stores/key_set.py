@@ -1,0 +1,85 @@
+"""A table that holds every key once and never forgets one."""
+
+import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adtally.stores.batch_table import BASE, BatchTable
+
+BUCKET_BYTES = 256 << 20
+
+
+class KeySet(BatchTable):
+    """Rows that are unique in the column `key`, added batch by batch.
+
+    The set grows without bound while batches do not. Every `compact_after` batches it is therefore
+    rewritten in sorted buckets, which a batch is joined to where they lie: only the batch and the
+    keys added since are shuffled.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, compact_after: int = 120
+    ):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self.compact_after = compact_after
+
+    def claim(self, batch_id: str, candidates: DataFrame) -> DataFrame:
+        """Add the candidates whose key is new, and return them as stored.
+
+        Candidates must be unique in the key. A replayed batch gets the rows it added the first
+        time, so it neither adds keys twice nor mistakes its own for known ones.
+        """
+        if not self.has(batch_id):
+            if len(self.batch_ids()) > self.compact_after:
+                self.compact()
+            self.append(batch_id, self.unseen(candidates))
+        return self.read_batch(batch_id)
+
+    def unseen(self, candidates: DataFrame) -> DataFrame:
+        """The candidates whose key is not in the set."""
+        recent = self.read()
+        base = self._bucketed_keys()
+        if base is not None:
+            candidates = candidates.join(base, self.key, "left_anti")
+            recent = recent.where(f"batch_id != '{BASE}'")
+        return candidates.join(recent.select(self.key), self.key, "left_anti")
+
+    def compact(self) -> None:
+        self.replace(self.read().drop("batch_id"))
+
+    def replace(self, rows: DataFrame) -> None:
+        shuffle_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(shuffle_partitions, math.ceil(self.size() / BUCKET_BYTES))
+        with self._next_generation() as name, self._catalog_entry() as table:
+            writer = rows.repartition(buckets, self.key).write.bucketBy(buckets, self.key)
+            writer.sortBy(self.key).saveAsTable(table, format="parquet", path=self.folder / name)
+            self.folder.write_text(f"{name}/_buckets", str(buckets))
+
+    def _bucketed_keys(self) -> DataFrame | None:
+        name = f"{self._current()}/batch_id={BASE}"
+        if not self.folder.exists(f"{name}/_buckets"):
+            return None
+        buckets = int(self.folder.read_text(f"{name}/_buckets"))
+        location = (self.folder / name).replace("\\", "\\\\").replace("'", "\\'")
+        with self._catalog_entry() as table:
+            self.spark.sql(
+                f"CREATE TABLE {table} ({self.schema}) USING parquet CLUSTERED BY ({self.key}) "
+                f"SORTED BY ({self.key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            )
+            return self.spark.table(table).select(self.key)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A passing name for an external table, since Spark knows buckets only by its catalog.
+
+        Dropping the entry leaves the files, and plans that were built from it, as they are.
+        """
+        table = f"adtally_keys_{uuid.uuid4().hex}"
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
