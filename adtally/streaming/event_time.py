@@ -5,10 +5,10 @@ earlier arrival by four hours at most, which bounds the state. `disorder` extend
 seconds for which messages may be read out of arrival order, as when one partition lags.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.times import HOUR, MINUTE, period_number
+from adtally.functions.times import DAY, HOUR, MINUTE, period_number
 from adtally.operators.lines import check_lines
 from adtally.operators.records import keep
 from adtally.sources.messages import MESSAGE_ID
@@ -18,6 +18,10 @@ from adtally.streaming.base import LiveAggregate, StreamJob, consume
 CLOCK_TOLERANCE = 2 * HOUR
 DISORDER = HOUR
 
+# Spark's watermark starts at 1970 and drops whatever is not later, such as a message whose clocks
+# were both unset. Event times therefore run exactly 2,000 years ahead until they are written.
+_AHEAD = 730_485 * DAY
+
 _ACTIVITY = {
     "records": "count(*)",
     "shows": "sum(isshow)",
@@ -36,11 +40,15 @@ def timely_records(messages: DataFrame, condition: str, columns: list[str], diso
     records = keep(check_lines(messages), f"reason IS NULL AND {timely} AND {condition}")
     # Spark also drops a row that lies exactly on the watermark, hence the extra second.
     delay = f"{2 * CLOCK_TOLERANCE + disorder + 1} seconds"
-    events = records.selectExpr(*columns, "timestamp_seconds(epoch) AS event_time")
+    events = records.selectExpr(*columns, f"timestamp_seconds(epoch + {_AHEAD}) AS event_time")
     return events.withWatermark("event_time", delay)
 
 
-def _activity() -> list:
+def _true_time(event_time: str, seconds_later: int = 0) -> str:
+    return f"timestamp_seconds(unix_seconds({event_time}) - {_AHEAD - seconds_later})"
+
+
+def _activity() -> list[Column]:
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _ACTIVITY.items()]
 
 
@@ -60,7 +68,7 @@ class SlidingClickRate(LiveAggregate):
             .agg(*_activity())
             .selectExpr(
                 "advertisersid",
-                "window.start AS window_start",
+                f"{_true_time('window.start')} AS window_start",
                 *_ACTIVITY,
                 "try_divide(clicks, shows) AS click_rate",
             )
@@ -111,8 +119,8 @@ class UserVisits(StreamJob):
     def _as_visits(self, sessions: DataFrame) -> DataFrame:
         return sessions.selectExpr(
             "uuid",
-            "session_window.start AS visit_start",
-            f"timestamp_seconds(unix_seconds(session_window.end) - {self.idle}) AS visit_end",
+            f"{_true_time('session_window.start')} AS visit_start",
+            f"{_true_time('session_window.end', -self.idle)} AS visit_end",
             *_ACTIVITY,
         )
 
