@@ -1,6 +1,4 @@
-"""Scalar expressions over log values.
+"""Column expressions over logged values.
 
-Each function takes and returns Spark SQL text. The same definition thus serves `selectExpr`,
-`F.expr` and hand-written report SQL, and a projection of 46 fields reaches the JVM in one call.
 None depends on the session's time zone, and none raises on dirty input under ANSI mode.
 """

@@ -1,20 +1,36 @@
-"""Keys under which the audience state remembers that an ad has met a device."""
+"""Keys that identify an ad's audience and a log record."""
 
-from adtally.schema import AD
+from functools import cache
 
-# Prefixes of the stored keys, by kind of audience.
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from adtally.schema import AD, LOG_FIELDS
+
+# Prefixes of the keys in the audience state, by kind of audience.
 KEY_PREFIXES = {"show": "ASS", "click": "ASSClick"}
 
-# The ids run together without separators, as they do in states that are already stored.
-AUDIENCE_ID = f"concat({', '.join(AD)}, uuid)"
+
+def audience_id() -> Column:
+    """The ad and the uuid. They run together without separators, as in states already stored."""
+    return F.concat(*AD, "uuid")
 
 
-def audience_key(kind: str, audience_id: str = AUDIENCE_ID) -> str:
-    """The stored key of one kind."""
-    return f"concat('{KEY_PREFIXES[kind]}', {audience_id})"
+def audience_key(kind: str, audience: Column) -> Column:
+    """The key of one kind under which the state remembers an audience id."""
+    return F.concat(F.lit(KEY_PREFIXES[kind]), audience)
 
 
-def both_keys(audience_id: str = AUDIENCE_ID) -> str:
+def both_keys(audience: Column) -> Column:
     """A generator that gives a row its two keys, as the columns `kind` and `row_key`."""
-    pairs = ", ".join(f"('{kind}', {audience_key(kind, audience_id)})" for kind in KEY_PREFIXES)
-    return f"inline(array({pairs})) AS (kind, row_key)"
+    keys = [
+        F.struct(F.lit(kind).alias("kind"), audience_key(kind, audience).alias("row_key"))
+        for kind in KEY_PREFIXES
+    ]
+    return F.inline(F.array(keys))
+
+
+@cache
+def record_digest() -> Column:
+    """The SHA-256 of a record that was read from a line, and so has no commas in its fields."""
+    return F.unhex(F.sha2(F.concat_ws(",", *LOG_FIELDS), 256))

@@ -1,15 +1,21 @@
 """What an advertiser pays for a cost."""
 
-from adtally.functions.text import INFINITY
+import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def grossed_up(cost: str, margin: str) -> str:
+from adtally.rules import Rules
+
+
+def grossed_up(cost: Column, margin: Column, rules: Rules) -> Column:
     """The payment of which `margin` is the platform's share and `cost` the rest.
 
-    Nothing is charged for a cost of zero or less. A margin of 1 gives infinity, so that the
-    mistake shows in every sum that it enters and does not stop the job.
+    `rules` say what stands in for a null margin. Nothing is charged for a cost of zero or less.
+    A margin of 1 gives infinity, so that the mistake shows in every sum that it enters and does
+    not stop the job.
     """
+    margin = F.coalesce(margin, cost if rules.cost_as_missing_margin else F.lit(0.0))
     return (
-        f"CASE WHEN {cost} <= 0 THEN 0D WHEN {margin} = 1 THEN {INFINITY} "
-        f"ELSE try_divide({cost}, 1 - {margin}) END"
+        F.when(cost <= 0, 0.0).when(margin == 1, math.inf).otherwise(F.try_divide(cost, 1 - margin))
     )

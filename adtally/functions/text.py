@@ -1,36 +1,42 @@
 """Reading logged text: padding, integers and numbers."""
 
+import math
 import string
 
-# Everything up to U+0020 is padding; other white space, such as U+00A0, is content.
-_PADDING = f"CAST(X'{bytes(range(0x21)).hex()}' AS STRING)"
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-INFINITY = "double('Infinity')"
+# Everything up to U+0020 is padding. Other white space, such as U+00A0, is content.
+PADDING = "".join(map(chr, range(0x21)))
 
+_DELETE = "\x7f"
+_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-def trimmed(text: str) -> str:
-    """The text without padding at either end, and empty for null.
 
-    Hardly any value is padded, and looking at the two outer bytes first is several times
-    cheaper than trimming by a character set.
-    """
-    unpadded = f"{text} >= '!' AND substr(CAST({text} AS BINARY), -1) > X'20'"
-    return f"coalesce(IF({unpadded}, {text}, btrim({text}, {_PADDING})), '')"
+def trimmed(text: Column) -> Column:
+    """The text without padding at either end, and empty for null."""
+    text = F.coalesce(text, F.lit(""))
+    # Hardly any value is padded, and a look at the outer bytes is far cheaper than trimming.
+    padded = (text < "!") | (F.substring(text.cast("binary"), -1, 1) < b"!")
+    result = F.when(padded, F.btrim(text, F.lit(PADDING))).otherwise(text)
+    # Spark gives a repeated expression a method of its own. Left inline, a dozen of these make the
+    # generated method too large for the JIT compiler, and the stage runs at half the speed.
+    return F.least(result, result)
 
 
-def as_integer(text: str) -> str:
-    """An optional sign and ASCII digits within 32 bits as an int, anything else as null."""
-    return f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS INT), NULL)"
+def as_integer(text: Column) -> Column:
+    """Trimmed text of an optional sign and ASCII digits, within 32 bits, as an int; else null."""
+    # A failed cast is slow, so blanks and words are kept from it. It would also skip a final DEL.
+    plausible = text.between("+", ":") & ~text.endswith(_DELETE)
+    return F.when(plausible, text.try_cast("int"))
 
 
-def as_number(text: str) -> str:
-    """A finite number in ASCII decimal notation as a double, anything else as null."""
-    parsed = f"IF({text} RLIKE r'{_NUMBER}', try_cast({text} AS DOUBLE), NULL)"
-    return f"nullif(nullif({parsed}, {INFINITY}), -{INFINITY})"
+def as_number(text: Column) -> Column:
+    """Trimmed text of a finite number in ASCII decimal notation as a double; else null."""
+    parsed = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.nullif(F.nullif(parsed, F.lit(math.inf)), F.lit(-math.inf))
 
 
-def ascii_upper(text: str) -> str:
+def ascii_upper(text: Column) -> Column:
     """The text with a to z in upper case and all other letters as they are."""
-    return f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)

@@ -1,46 +1,55 @@
 """Reading logged times, which are in UTC."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 MINUTE = 60
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+HOURS_PER_DAY = 24
+DAY = HOURS_PER_DAY * HOUR
 
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _DATE = r"\A(?!0000)[0-9]{8}\z"
-_HOUR_OF_DAY = r"\A(?:[01][0-9]|2[0-3])\z"
 
 
-def compact_stamp(requestdate: str) -> str:
+def compact_stamp(requestdate: Column) -> Column:
     """The logged time without hyphens and spaces, so `yyyyMMddHH...`; null if none was logged."""
-    return f"IF({requestdate} = '', NULL, replace(replace({requestdate}, '-', ''), ' ', ''))"
+    return F.when(requestdate != "", F.replace(F.replace(requestdate, F.lit("-")), F.lit(" ")))
 
 
-def epoch_seconds(requestdate: str) -> str:
+def epoch_seconds(requestdate: Column) -> Column:
     """Seconds since 1970 of a real time written exactly `yyyy-MM-dd HH:mm:ss`, else null."""
-    parsed = f"unix_seconds(try_cast({requestdate} || 'Z' AS TIMESTAMP_LTZ))"
-    return f"IF({requestdate} RLIKE r'{_TIME}', {parsed}, NULL)"
+    in_utc = F.concat(requestdate, F.lit("Z")).try_cast("timestamp_ltz")
+    return F.when(requestdate.rlike(_TIME), F.unix_seconds(in_utc))
 
 
-def period_number(seconds: str, length: int) -> str:
+def period_number(seconds: Column, length: int) -> Column:
     """Which period of `length` seconds since 1970 a time falls in; negative before 1970."""
-    return f"floor({seconds} / {length})"
+    return F.floor(seconds / length)
 
 
-def period_start(seconds: str, length: int) -> str:
+def period_start(seconds: Column, length: int) -> Column:
     """The timestamp at which that period begins."""
-    return f"timestamp_seconds({period_number(seconds, length)} * {length})"
+    return F.timestamp_seconds(period_number(seconds, length) * length)
 
 
-def day_of(seconds: str) -> str:
+def day_of(seconds: Column) -> Column:
     """The calendar day of a time."""
-    return f"date_from_unix_date(int({period_number(seconds, DAY)}))"
+    return F.date_from_unix_date(period_number(seconds, DAY).cast("int"))
+
+
+def hour_of_day(seconds: Column) -> Column:
+    """The hour of a time on the clock, from 0 to 23."""
+    return F.pmod(period_number(seconds, HOUR), HOURS_PER_DAY).cast("int")
 
 
-def report_day(reqdate: str) -> str:
+def report_day(reqdate: Column) -> Column:
     """The date that a real `yyyyMMdd` stands for; null for a missing or garbled one."""
-    parts = f"substr({reqdate}, 1, 4), substr({reqdate}, 5, 2), substr({reqdate}, 7, 2)"
-    return f"IF({reqdate} RLIKE r'{_DATE}', try_cast(concat_ws('-', {parts}) AS DATE), NULL)"
+    hyphenated = F.concat_ws("-", reqdate.substr(1, 4), reqdate.substr(5, 2), reqdate.substr(7, 2))
+    return F.when(reqdate.rlike(_DATE), hyphenated.try_cast("date"))
 
 
-def report_hour(reqhour: str) -> str:
+def report_hour(reqhour: Column) -> Column:
     """The hour that `00` to `23` stands for; null for a missing or garbled one."""
-    return f"IF({reqhour} RLIKE r'{_HOUR_OF_DAY}', try_cast({reqhour} AS INT), NULL)"
+    real = reqhour.isin([f"{hour:02d}" for hour in range(HOURS_PER_DAY)])
+    return F.when(real, reqhour.try_cast("int"))

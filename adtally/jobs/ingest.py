@@ -1,24 +1,18 @@
-"""Checking raw lines and storing them as tables."""
+"""Jobs over a table of raw lines, which `file_name` and `line_no` identify."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from adtally.operators.first_seen import LOG_ORDER, flag_firsts
-from adtally.operators.lines import accepted, check_lines, faulty
-from adtally.reports.sql_reports import log_table
-from adtally.rules import STANDARD, Rules
-
-LINE_ID = ("file_name", "line_no")
-
-_SORTED_SCHEMA = (
-    "file_name string, line_no bigint, line string, field_count int, reason string, outcome string"
-)
-
-
-def screen_lines(lines: DataFrame, quarantine: str, rules: Rules = STANDARD) -> DataFrame:
-    """Write the faulty lines to the folder `quarantine`, and return the records of the others."""
-    checked = check_lines(lines, rules)
-    faulty(checked, *LINE_ID).write.parquet(quarantine)
-    return accepted(checked)
+from adtally.jobs.margins import MarginFeed
+from adtally.operators.first_seen import first_sightings, flag_firsts, log_order, without_known
+from adtally.operators.lines import accepted, check_lines, checked_once, faulty
+from adtally.reports.hourly import hourly_sums, priced, with_new_audience
+from adtally.reports.sql_reports import ReportSet, log_table, log_view
+from adtally.rules import Rules
+from adtally.schema import GROUP, LINE_ID, ddl
+from adtally.stores.dated_table import DatedTable
+from adtally.stores.plain import write_table
+from adtally.stores.report_store import ReportStore
 
 
 def sort_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -26,11 +20,9 @@ def sort_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 
     Returns the two as stored, after making sure that together they hold the whole input.
     """
-    outcome = "IF(reason IS NULL, 'accepted', 'quarantined') AS outcome"
-    checked = check_lines(lines).selectExpr(*LINE_ID, "line", "field_count", "reason", outcome)
-    checked.write.partitionBy("outcome").parquet(path)
-
-    stored = lines.sparkSession.read.schema(_SORTED_SCHEMA).parquet(path)
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    checked = check_lines(lines).select(*LINE_ID, "line", "field_count", "reason")
+    stored = write_table(checked.withColumn("outcome", outcome), path, "outcome")
     read, written = lines.count(), stored.count()
     if read != written:
         raise RuntimeError(f"{read} lines were read but {written} were accepted or quarantined")
@@ -40,6 +32,58 @@ def sort_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def build_log_table(records: DataFrame, known_keys: DataFrame) -> DataFrame:
-    """The 58-column log table of accepted lines, with new audience judged against `known_keys`."""
-    return log_table(flag_firsts(records, LOG_ORDER, LINE_ID, known_keys), *LINE_ID)
+def store_log_table(lines: DataFrame, known_keys: DataFrame, path: str) -> DatedTable:
+    """Write the 58-column log `table` and the `quarantine` under `path`."""
+    with checked_once(lines, keep_lines=True) as checked:
+        rows = _log_table(_screened(checked, path), known_keys, tie_break="line")
+        table = DatedTable(lines.sparkSession, f"{path}/table", ddl(rows.schema))
+        table.create(rows)
+    return table
+
+
+def run_reports(
+    lines: DataFrame, reports: ReportSet, path: str, known_keys: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Run SQL reports over all the lines together, from one reading of them.
+
+    Each is written to `reports/NAME` under `path` and returned as stored. All are analysed before
+    the first is written, so a mistake in one leaves no report behind.
+    """
+    with checked_once(lines, fields=reports.named_fields(), keep_lines=True) as checked:
+        with log_view(_log_table(_screened(checked, path), known_keys, tie_break="logged_ids")):
+            plans = {name: lines.sparkSession.sql(sql) for name, sql in reports.items()}
+        return {name: write_table(rows, f"{path}/reports/{name}") for name, rows in plans.items()}
+
+
+def report_afresh(lines: DataFrame, margins: DataFrame, rules: Rules, path: str) -> DataFrame:
+    """Write and return all ten sums of the lines as if no audience had been seen before them."""
+    with checked_once(lines, rules) as checked:
+        records = _screened(checked, path)
+        documents = hourly_sums(priced(records, margins, rules))
+        sightings = first_sightings(records, log_order("logged_ids"), GROUP, rules)
+        return write_table(with_new_audience(documents, sightings), f"{path}/report")
+
+
+def report_with_margins(
+    lines: DataFrame, feed: MarginFeed, store: ReportStore, batch_id: str
+) -> None:
+    """Store one set of documents for all the lines, priced by the feed. No audience is judged."""
+    margins = feed.margins_for(batch_id)
+    with checked_once(lines.select(F.col("file_name").alias("source"), "line")) as checked:
+        store.quarantine.append(batch_id, faulty(checked, "source"))
+        records = accepted(checked) if margins is None else priced(accepted(checked), margins)
+        store.documents.append(batch_id, hourly_sums(records))
+
+
+def _screened(checked: DataFrame, path: str) -> DataFrame:
+    """Set the faulty lines aside, and return the records of the others."""
+    write_table(faulty(checked, *LINE_ID), f"{path}/quarantine")
+    return accepted(checked)
+
+
+def _log_table(records: DataFrame, known_keys: DataFrame | None, tie_break: str) -> DataFrame:
+    sightings = first_sightings(records, log_order(tie_break, *LINE_ID), LINE_ID)
+    if known_keys is not None:
+        sightings = without_known(sightings, known_keys)
+    # The number comes first because it sorts much faster than the names, which begin alike.
+    return log_table(flag_firsts(records, sightings, ["line_no", "file_name"]), *LINE_ID)

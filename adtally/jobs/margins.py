@@ -1,37 +1,44 @@
 """Loading the margin service's documents into tables."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.reports.margins import latest_margins, margins_by_document
 from adtally.session import materialize
-from adtally.sources.margin_service import FETCH_ORDER, check_documents, margins, problems
+from adtally.sources.margin_service import ENTRY_SCHEMA, FETCH_ORDER, read_entries, usable_margins
+from adtally.stores.batch_table import BatchTable
 from adtally.stores.keyed_table import KeyedTable
 from adtally.stores.plain import write_table
 
 logger = logging.getLogger(__name__)
 
 
-def load_current_margins(documents: DataFrame, problem_log: str) -> DataFrame | None:
-    """The margins of the last document, fixed for the length of a job; None if it is unusable.
+class MarginFeed:
+    """The margins that the report jobs price by: for each batch, the last document of `fetch`.
 
-    Whatever is wrong with the document is written to the folder `problem_log` and logged.
+    What a batch was priced by stays on record at `path`, with all that was wrong with it. A replay
+    reads it from there, and so comes to the same payments even if the margins have changed since.
     """
-    last = materialize(check_documents(documents.orderBy(*FETCH_ORDER, ascending=False).limit(1)))
-    if count := write_table(problems(last), problem_log).count():
-        logger.warning("the margin document has %d problems, listed in %s", count, problem_log)
-    if last.where("good").isEmpty():
-        logger.warning("there is no usable margin document, so payment equals cost")
-        return None
-    return margins(last).select("advertiser_id", "margin")
 
-
-def load_all_margins(documents: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Write the margins of all documents to `table`, and what is unusable to `quarantine`."""
-    checked = materialize(check_documents(documents))
-    problems(checked).write.parquet(quarantine)
-    return write_table(margins_by_document(checked), table)
+    def __init__(self, spark: SparkSession, path: str, fetch: Callable[[], DataFrame]):
+        self.entries = BatchTable(spark, path, ENTRY_SCHEMA)
+        self.fetch = fetch
+
+    def margins_for(self, batch_id: str) -> DataFrame | None:
+        """`advertiser_id` and `margin`, or None if there is no good document."""
+        if not self.entries.has(batch_id):
+            last = self.fetch().orderBy(*FETCH_ORDER, ascending=False).limit(1)
+            self.entries.append(batch_id, read_entries(last))
+        entries = self.entries.read_batch(batch_id)
+        problems = dict(entries.groupBy("problem").count().collect())
+        if not problems or "bad_body" in problems:
+            logger.warning("%s has no good margin document, so payment equals cost", batch_id)
+            return None
+        if unreadable := problems.get("not_a_number"):
+            logger.warning("%d margins for %s are no numbers", unreadable, batch_id)
+        return usable_margins(entries).select("advertiser_id", "margin")
 
 
 class MarginDimension(KeyedTable):
@@ -43,17 +50,12 @@ class MarginDimension(KeyedTable):
 
     def apply(self, batch_id: str, documents: DataFrame) -> None:
         """Upsert the margins of `documents` in fetch order. No advertiser is ever removed."""
-        latest = latest_margins(check_documents(documents))
+        latest = latest_margins(read_entries(documents))
         self.upsert(batch_id, latest.select("advertiser_id", "margin", "fetch_id"))
 
 
-def dimension_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of a dimension with their `old_margin`, and whether they were inserted or updated."""
-    old = before.selectExpr("advertiser_id", "margin AS old_margin", "true AS existed")
-    outcome = (
-        "CASE WHEN existed IS NULL THEN 'inserted' "
-        "WHEN margin <=> old_margin THEN 'unchanged' ELSE 'updated' END"
-    )
-    return after.join(old, "advertiser_id", "left").selectExpr(
-        "advertiser_id", "margin", "old_margin", "fetch_id", f"{outcome} AS outcome"
-    )
+def load_all_margins(documents: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Write the margins of all documents to `table`, and the bad documents to `quarantine`."""
+    entries = materialize(read_entries(documents))
+    write_table(documents.join(entries.where("NOT good"), "fetch_id", "semi"), quarantine)
+    return write_table(margins_by_document(entries), table)

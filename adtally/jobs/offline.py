@@ -7,38 +7,47 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from adtally.jobs.reporter import Reporter, ReportStore
-from adtally.operators.first_seen import LOG_ORDER
-from adtally.sources.log_folder import LogFolder
+from adtally.jobs.reporter import Batch, Reporter
+from adtally.operators.first_seen import log_order
+from adtally.sources.log_folder import LogFolder, log_name
 from adtally.stores.audience_state import AudienceState
 from adtally.stores.files import Entry, Folder
+from adtally.stores.report_store import ReportStore
 
 logger = logging.getLogger(__name__)
 
+FILES_PER_BATCH = 5000
+
 
 @dataclass(frozen=True)
 class FileBatch:
     """Logs that are read in one scan and stored under one id."""
 
-    batch_id: str
+    id: str
     logs: list[Entry]
 
 
 class OfflineReportJob:
     """Reports pending logs in name order, many at a time and each with its own documents.
 
-    A batch is written down in the report store's journal before it is begun. After a crash the next
-    run finds it there and finishes it under the same id, even if more files have come since.
+    A batch is written down in the report store before it is begun. After a crash the next run finds
+    it there and finishes it under the same id, even if more files have come since.
     """
 
     def __init__(
-        self, logs: LogFolder, reporter: Reporter, name: str = "batch", files_per_batch: int = 5000
+        self,
+        logs: LogFolder,
+        reporter: Reporter,
+        name: str = "batch",
+        files_per_batch: int = FILES_PER_BATCH,
     ):
+        if files_per_batch < 1:
+            raise ValueError(f"a batch must hold at least one file, not {files_per_batch}")
         self.logs = logs
         self.reporter = reporter
         self.name = name
         self.files_per_batch = files_per_batch
-        self._journal = Folder(logs.spark, f"{reporter.store.path}/journal/{name}")
+        self._journal = Folder(logs.spark, reporter.store.progress_path(name))
 
     def run(self) -> int:
         """Report all logs that are pending now, and return how many were marked done."""
@@ -47,11 +56,10 @@ class OfflineReportJob:
         while waiting:
             batch = self.next_batch(waiting)
             self.store(batch)
-            taken = set(batch.logs)
-            for log in waiting:
-                if log in taken:
-                    self.logs.mark_done(log)
-            waiting = [log for log in waiting if log not in taken]
+            stored = set(batch.logs)
+            for log in stored.intersection(waiting):
+                self.logs.mark_done(log)
+            waiting = [log for log in waiting if log not in stored]
         return total
 
     def next_batch(self, waiting: list[Entry]) -> FileBatch:
@@ -59,7 +67,7 @@ class OfflineReportJob:
         pages = self._journal.names(prefix="batch-")
         if pages:
             page = json.loads(self._journal.read_text(pages[-1]))
-            last = FileBatch(page["batch_id"], [Entry(*log) for log in page["logs"]])
+            last = FileBatch(page["id"], [Entry(*log) for log in page["logs"]])
             if not set(last.logs).isdisjoint(waiting):
                 return last
         number = int(pages[-1].removeprefix("batch-")) + 1 if pages else 0
@@ -67,21 +75,27 @@ class OfflineReportJob:
         batch_id = f"{self.name}-{number:08d}-{uuid.uuid4().hex[:8]}"
         batch = FileBatch(batch_id, waiting[: self.files_per_batch])
         with self._journal.staged(f"batch-{number:08d}") as name:
-            self._journal.write_text(name, json.dumps({"batch_id": batch_id, "logs": batch.logs}))
+            self._journal.write_text(name, json.dumps({"id": batch.id, "logs": batch.logs}))
         return batch
 
     def store(self, batch: FileBatch) -> None:
         """Write all outputs of a batch. Its logs are marked only afterwards."""
-        if self.reporter.has_reported(batch.batch_id):
+        if self.reporter.has_reported(batch.id):
             return
-        logger.info("reporting %d files as %s", len(batch.logs), batch.batch_id)
+        logger.info("reporting %d files as %s", len(batch.logs), batch.id)
         lines = self.logs.read(batch.logs).withColumnRenamed("file_name", "source")
-        self.reporter.report(self.name, batch.batch_id, lines, ["source", *LOG_ORDER])
+        sources = [log_name(log) for log in batch.logs]
+        order = ["source", *log_order("logged_ids")]
+        self.reporter.report(Batch(self.name, batch.id, lines, sources, order))
 
 
 def run_offline_report(
-    spark: SparkSession, input_folder: str, report_store: str, audience_state: str
+    spark: SparkSession,
+    input_folder: str,
+    report_store: str,
+    audience_state: str,
+    line_end: str | None = None,
 ) -> int:
     """Run the batch job with its default settings, and return how many logs it reported."""
     reporter = Reporter(ReportStore(spark, report_store), AudienceState(spark, audience_state))
-    return OfflineReportJob(LogFolder(spark, input_folder), reporter).run()
+    return OfflineReportJob(LogFolder(spark, input_folder, line_end), reporter).run()

@@ -1,121 +1,129 @@
 """Reporting one batch of lines: the step that the batch job and the stream have in common."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.first_seen import flag_firsts
-from adtally.operators.lines import accepted, check_lines, faulty
-from adtally.operators.totals import summarize, sums
-from adtally.reports.hourly import hourly_sums, with_margins, with_new_audience
+from adtally.jobs.margins import MarginFeed
+from adtally.operators.first_seen import first_sightings, flag_firsts
+from adtally.operators.lines import accepted, checked_once, faulty
+from adtally.operators.ranking import Order
+from adtally.reports.hourly import hourly_sums, priced, with_new_audience
 from adtally.reports.sql_reports import ReportSet, log_table, run_sql_per_source
 from adtally.rules import STANDARD, Rules
-from adtally.schema import DOCUMENT_SCHEMA, GROUP, LOG_TABLE_SCHEMA, MEASURES, ddl, no_rows
+from adtally.schema import GROUP, LOG_TABLE_SCHEMA, MESSAGE_ID, ddl, no_rows
 from adtally.session import cached, materialize
-from adtally.sources.messages import MESSAGE_ID, MESSAGE_ID_SCHEMA
 from adtally.stores.audience_state import AudienceState
-from adtally.stores.batch_table import BatchTable
+from adtally.stores.documents import DocumentSink
+from adtally.stores.report_store import ReportStore
 
-DOCUMENTS_SCHEMA = f"job string, source string, {ddl(DOCUMENT_SCHEMA)}"
-# The message columns are null for lines from files.
-QUARANTINE_SCHEMA = f"source string, {MESSAGE_ID_SCHEMA}, line string, field_count int, reason string"
 
+@dataclass(frozen=True)
+class Batch:
+    """Lines that are reported together, and stored under one id.
 
-class ReportStore:
-    """A folder with the `documents`, the `quarantine`, and one table per SQL report."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.documents = BatchTable(spark, f"{path}/documents", DOCUMENTS_SCHEMA)
-        self.quarantine = BatchTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
+    Attributes:
+        lines: rows of `source` and `line`. Every source gets documents of its own.
+        sources: the names of all sources, also of those without lines.
+        order: which of several lines with a new audience key is credited with it.
+        min_fields: lines with fewer fields are dropped, and not even quarantined.
+    """
 
-    def results(self, report_name: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/reports/{report_name}")
+    job: str
+    id: str
+    lines: DataFrame
+    sources: Sequence[str]
+    order: Order
+    min_fields: int = 0
 
 
+@dataclass(frozen=True)
 class Reporter:
-    """Writes a batch's rejects, documents, new audience keys and SQL reports.
+    """Writes a batch's rejects, new audience keys, SQL reports and documents.
 
     Each output takes a batch id once, so reporting a batch again completes what a crash left
-    undone and doubles nothing. Without `margins`, payment is the positive cost.
+    undone and doubles nothing.
+
+    Attributes:
+        margins: where margins come from. Without any, payment is the positive cost.
+        reports: SQL that is run over each source as well.
+        sink: a document store that gets the documents too.
     """
 
-    def __init__(
-        self,
-        store: ReportStore,
-        audience: AudienceState,
-        margins: DataFrame | None = None,
-        reports: ReportSet | None = None,
-        rules: Rules = STANDARD,
-    ):
-        self.store = store
-        self.audience = audience
-        self.margins = margins
-        self.reports = reports or ReportSet()
-        self.rules = rules
-
-    def report(
-        self, job: str, batch_id: str, lines: DataFrame, order: Sequence[str], min_fields: int = 0
-    ) -> None:
-        """Report rows of `source` and `line`, with documents per source.
-
-        A new audience key goes to the first line in `order` that has it. Lines of fewer than
-        `min_fields` are dropped and not even quarantined.
-        """
-        checked = check_lines(lines, self.rules).where(f"field_count >= {min_fields}")
-        used = ["field_count", "reason", "sessionid", "requestdate", "uuid", *GROUP, *MEASURES]
-        if self.reports:
-            used.append("fields")
+    store: ReportStore
+    audience: AudienceState
+    margins: MarginFeed | None = None
+    reports: ReportSet = field(default_factory=ReportSet)
+    sink: DocumentSink | None = None
+    rules: Rules = STANDARD
+
+    def __post_init__(self) -> None:
+        # Faulty SQL fails here, and not in the middle of the first batch.
+        for name in self.reports:
+            self._empty_result(name)
+
+    def report(self, batch: Batch) -> None:
+        """Write all outputs of a batch, from one reading of its lines."""
+        margins = self.margins.margins_for(batch.id) if self.margins else None
+        lines, has_sql = batch.lines, bool(self.reports)
         origin = [name for name in ("source", *MESSAGE_ID) if name in lines.columns]
-
-        with cached(checked.selectExpr(*lines.columns, *used)) as checked:
-            self.store.quarantine.append(batch_id, faulty(checked, *origin))
+        with checked_once(lines, self.rules, self.reports.named_fields(), has_sql) as checked:
+            rejects = faulty(checked, *origin).where(F.col("field_count") >= batch.min_fields)
+            self.store.quarantine.append(batch.id, rejects)
             records = accepted(checked)
-            if self.margins is not None:
-                records = with_margins(records, self.margins, self.rules)
-            new_keys = self.audience.add(batch_id, job, records, order)
-            if self.reports:
-                self._run_reports(batch_id, records, new_keys, order)
-            documents = hourly_sums(records, ["source"]).withColumn("job", F.lit(job))
-            self.store.documents.append(batch_id, documents)
+            sightings = first_sightings(records, batch.order, ["source", *GROUP], self.rules)
+            self.audience.add(batch.id, batch.job, sightings)
+            if margins is not None:
+                records = priced(records, margins, self.rules)
+            if has_sql:
+                self._write_results(batch, records)
+            self._write_documents(batch, records)
 
     def has_reported(self, batch_id: str) -> bool:
         """Whether all outputs of a batch are stored. The documents are written last."""
         return self.store.documents.has(batch_id)
 
-    def totals(self, by: Sequence[str] = ()) -> DataFrame:
+    def totals(self, *by: str) -> DataFrame:
         """All ten sums per group over everything stored, apart by `job` or `source` if wanted."""
-        credits = self.audience.read().where("job IS NOT NULL")
-        return with_new_audience(self.store.documents.read(), credits, by)
+        return with_new_audience(self.store.documents.read(), self.audience.credits(), *by)
 
     def results(self, report_name: str) -> DataFrame:
         """What an SQL report has stored for each `source`."""
         table = self.store.results(report_name)
-        if table.batch_ids():
-            return table.read().drop("batch_id")
-        no_lines = no_rows(self.store.spark, f"source string, {ddl(LOG_TABLE_SCHEMA)}")
-        return run_sql_per_source(no_lines, self.reports[report_name])
+        return table.read() if table.size() else self._empty_result(report_name)
 
     def source_summary(self) -> DataFrame:
         """What the stores hold of each file or micro-batch, for checking a run."""
-        figures = ["documents", "quarantined", "isshowsum", "isclicksum", "costsum", "new_keys"]
-        parts = [
-            self.store.documents.read().selectExpr("*", "1 AS documents"),
-            self.store.quarantine.read().selectExpr("source", "1 AS quarantined"),
-            self.audience.read().where("job IS NOT NULL").selectExpr("source", "1 AS new_keys"),
-        ]
-        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        return summarize(stacked, ["source"], *sums(figures)).fillna(0)
-
-    def _run_reports(
-        self, batch_id: str, records: DataFrame, new_keys: DataFrame, order: Sequence[str]
-    ) -> None:
+        stores = {
+            "documents": self.store.documents.read(),
+            "quarantined": self.store.quarantine.read(),
+            "new_keys": self.audience.credits(),
+        }
+        counted = (rows.withColumn(name, F.lit(1)) for name, rows in stores.items())
+        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counted)
+        names = ("documents", "quarantined", "isshowsum", "isclicksum", "costsum", "new_keys")
+        return stacked.groupBy("source").agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in names))
+
+    def _write_results(self, batch: Batch, records: DataFrame) -> None:
         # Repeated lines differ only in this number, which must not change if a task is run again.
-        numbered = materialize(records.withColumn("row_no", F.monotonically_increasing_id()))
-        flagged = flag_firsts(numbered, order, ["row_no"], new_keys, listed_are_new=True)
-        with cached(log_table(flagged, "source")) as table:
-            for name, sql in self.reports:
-                self.store.results(name).append(batch_id, run_sql_per_source(table, sql))
+        records = materialize(records.withColumn("row_no", F.monotonically_increasing_id()))
+        sightings = first_sightings(records, [*batch.order, "row_no"], ["row_no"], self.rules)
+        new_keys = self.audience.read_batch(batch.id).hint("merge")
+        with cached(sightings.join(new_keys, "row_key", "semi").select("row_no", "kind")) as new:
+            table = log_table(flag_firsts(records, new, ["row_no"]), "source")
+            for name, sql in self.reports.items():
+                result = run_sql_per_source(table, sql, batch.sources)
+                self.store.results(name).append(batch.id, result)
+
+    def _write_documents(self, batch: Batch, records: DataFrame) -> None:
+        documents = hourly_sums(records, "source").withColumn("job", F.lit(batch.job))
+        if self.sink:
+            self.sink.send(batch.id, documents)
+        self.store.documents.append(batch.id, documents)
+
+    def _empty_result(self, report_name: str) -> DataFrame:
+        table = no_rows(self.store.spark, f"source string, {ddl(LOG_TABLE_SCHEMA)}")
+        return run_sql_per_source(table, self.reports[report_name], [""]).limit(0)

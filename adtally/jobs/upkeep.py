@@ -1,15 +1,15 @@
 """Keeping the report store, the hourly totals and the audience state in order."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.keys import AUDIENCE_ID, both_keys
+from adtally.functions.keys import audience_id, both_keys
 from adtally.operators.joins import look_up
 from adtally.operators.lines import accepted, check_lines
-from adtally.operators.totals import summarize, sums
+from adtally.operators.records import keep
+from adtally.operators.totals import figures, sums
 from adtally.reports.hourly import hourly_sums, merge_partials
 from adtally.schema import DOCUMENT_SCHEMA, GROUP, SUMS, ddl
 from adtally.session import materialize
@@ -23,50 +23,45 @@ from adtally.stores.plain import write_table
 class HourlyTotals:
     """One row of running sums per group, into which each log file is folded once.
 
-    `from_documents` and `from_logs` say what has contributed to a row.
+    `from_documents` and `from_logs` say what has contributed to a row. The sums of each file are
+    written to a ledger before they are folded in. The ledger remembers which files were applied,
+    and lets the next call finish what a crash interrupted.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{ddl(DOCUMENT_SCHEMA)}, from_documents boolean, from_logs boolean"
-        self._totals = KeyedTable(spark, f"{path}/totals", schema, GROUP)
-        self._offers = BatchTable(spark, f"{path}/files", "file_name string")
+    _ORIGINS = ("from_documents", "from_logs")
 
-    def read(self) -> DataFrame:
-        return self._totals.read()
+    def __init__(self, spark: SparkSession, path: str):
+        document = ddl(DOCUMENT_SCHEMA)
+        schema = f"{document}, from_documents boolean, from_logs boolean"
+        self.table = KeyedTable(spark, f"{path}/totals", schema, GROUP)
+        self.ledger = BatchTable(spark, f"{path}/ledger", f"file_name string, {document}")
 
     def start_from(self, documents: DataFrame) -> None:
         """Fill the new table with the totals of stored documents."""
-        totals = merge_partials(documents)
-        self._totals.upsert("start", totals.selectExpr("*", *self._origin(from_logs=False)))
+        self.table.upsert("start", self._marked(merge_partials(documents), "from_documents"))
 
     def applied_files(self) -> DataFrame:
-        """The files whose lines are in the totals.
-
-        Files are noted before their upsert and count only if it followed, so a crash between the
-        two neither loses nor doubles them.
-        """
-        failed = [batch for batch in self._offers.batch_ids() if not self._totals.has(batch)]
-        return self._offers.read().where(~F.col("batch_id").isin(failed)).select("file_name")
+        """The `file_name` of every file that has added to the totals."""
+        return self.ledger.read().select("file_name").distinct()
 
     def apply(self, lines: DataFrame) -> None:
         """Add the accepted lines of those files that have not been applied before."""
-        batch_id = f"logs-{uuid.uuid4().hex}"
-        files = lines.select("file_name").distinct()
-        self._offers.append(batch_id, files.join(self.applied_files(), "file_name", "anti"))
-        fresh = self._offers.read_batch(batch_id).selectExpr("file_name", "true AS fresh")
-        lines = look_up(lines, fresh, ["file_name"]).where("fresh")
-        increment = hourly_sums(accepted(check_lines(lines)))
-        self._totals.accumulate(
-            batch_id,
-            increment.selectExpr("*", *self._origin(from_logs=True)),
-            *sums(SUMS),
-            "bool_or(from_documents) AS from_documents",
-            "bool_or(from_logs) AS from_logs",
-        )
-
-    @staticmethod
-    def _origin(from_logs: bool) -> list[str]:
-        return [f"{not from_logs} AS from_documents", f"{from_logs} AS from_logs"]
+        earlier = self.ledger.batch_ids()
+        if earlier:
+            self._fold_in(earlier[-1])
+            applied = materialize(self.applied_files().withColumn("applied", F.lit(True)))
+            lines = look_up(lines, applied, ["file_name"]).where("applied IS NULL")
+        batch_id = f"logs-{len(earlier):08d}"
+        self.ledger.append(batch_id, hourly_sums(accepted(check_lines(lines)), "file_name"))
+        self._fold_in(batch_id)
+
+    def _fold_in(self, batch_id: str) -> None:
+        increment = self._marked(self.ledger.read_batch(batch_id).drop("file_name"), "from_logs")
+        origins = (F.bool_or(name).alias(name) for name in self._ORIGINS)
+        self.table.accumulate(batch_id, increment, *sums(*SUMS), *origins)
+
+    def _marked(self, documents: DataFrame, origin: str) -> DataFrame:
+        return documents.withColumns({name: F.lit(name == origin) for name in self._ORIGINS})
 
 
 def drop_repeated_writes(documents: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -74,16 +69,12 @@ def drop_repeated_writes(documents: DataFrame, path: str) -> tuple[DataFrame, Da
 
     Both are written to `path` in one pass and returned, with the number of `writes` of each batch.
     """
-    batches = summarize(
-        documents,
-        ["batch_id"],
-        "max(written_at) AS last_write",
-        "count(DISTINCT written_at) AS writes",
-    )
-    judged = look_up(documents, materialize(batches), ["batch_id"]).selectExpr(
-        *documents.columns, "writes", "IF(written_at = last_write, 'kept', 'removed') AS outcome"
+    batches = documents.groupBy("batch_id").agg(
+        F.max("written_at").alias("last_write"), F.count_distinct("written_at").alias("writes")
     )
-    stored = write_table(judged, path, "outcome")
+    outcome = F.when(F.col("written_at") == F.col("last_write"), "kept").otherwise("removed")
+    judged = look_up(documents, materialize(batches), ["batch_id"]).withColumn("outcome", outcome)
+    stored = write_table(judged.drop("last_write"), path, "outcome")
     return (
         stored.where("outcome = 'kept'").drop("outcome"),
         stored.where("outcome = 'removed'").drop("outcome"),
@@ -92,7 +83,7 @@ def drop_repeated_writes(documents: DataFrame, path: str) -> tuple[DataFrame, Da
 
 def backfill(store: DatedTable, records: DataFrame, dates: Sequence[str]) -> None:
     """Replace the documents of `dates` by one document per group of the archived records."""
-    store.restate(dates, hourly_sums(records.where(F.col("reqdate").isin(*dates))))
+    store.restate(dates, hourly_sums(keep(records, F.col("reqdate").isin(list(dates)))))
 
 
 def rebuild_audience(state: AudienceState, records: DataFrame, audit: str) -> DataFrame:
@@ -101,22 +92,28 @@ def rebuild_audience(state: AudienceState, records: DataFrame, audit: str) -> Da
     Returns the audit table that is written on the way: for every key its `origin`, the archived
     `records` that have it, and when it was `first_seen`.
     """
-    archived = summarize(
-        records, [f"{AUDIENCE_ID} AS audience_id"], "count(*) AS records", "min(epoch) AS epoch"
-    ).selectExpr(both_keys("audience_id"), "records", "timestamp_seconds(epoch) AS archived_at")
-    surviving = state.read().drop("batch_id")
-    origin = "CASE WHEN records IS NULL THEN 'state' WHEN survived THEN 'both' ELSE 'archive' END"
-    merged = (
-        surviving.selectExpr("*", "true AS survived")
-        .join(archived.drop("kind"), "row_key", "full")
-        .selectExpr(
-            *surviving.columns,
-            f"{origin} AS origin",
-            "coalesce(records, 0) AS records",
-            "least(written_at, archived_at) AS first_seen",
-        )
+    # Grouping twice is needed because one ad's show key can spell another's click key.
+    archived = (
+        records.groupBy(audience_id().alias("audience"))
+        .agg(*figures("records"), F.min("epoch").alias("epoch"))
+        .select(both_keys(F.col("audience")), "records", "epoch")
+        .repartition("row_key")
+        .groupBy("row_key")
+        .agg(*sums("records"), F.timestamp_seconds(F.min("epoch")).alias("archived_at"))
+    )
+    surviving = state.read()
+    origin = (
+        F.when(F.col("records").isNull(), "state")
+        .when(F.col("written_at").isNull(), "archive")
+        .otherwise("both")
+    )
+    merged = surviving.join(archived, "row_key", "full").select(
+        *surviving.columns,
+        origin.alias("origin"),
+        F.zeroifnull("records").alias("records"),
+        F.least("written_at", "archived_at").alias("first_seen"),
     )
-    merged = write_table(merged, audit)
-    stamped = merged.withColumn("written_at", F.coalesce("written_at", F.current_timestamp()))
-    state.replace(stamped.select(*surviving.columns))
-    return merged.select("row_key", "origin", "records", "first_seen")
+    stored = write_table(merged, audit)
+    stamped = stored.withColumn("written_at", F.coalesce("written_at", F.current_timestamp()))
+    state.replace(stamped.select(surviving.columns))
+    return stored.select("row_key", "origin", "records", "first_seen")

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.adtally.broadcastBytes"
 ROWS_PER_TASK = "spark.adtally.rowsPerTask"
+BYTES_PER_BATCH = "spark.adtally.bytesPerBatch"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -14,3 +15,9 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which a key is hot and is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
+
+
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How many bytes of stored messages make one micro-batch; by default 128 MB for each core."""
+    default = spark.sparkContext.defaultParallelism * (128 << 20)
+    return int(spark.conf.get(BYTES_PER_BATCH, str(default)))

@@ -2,22 +2,24 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from adtally.functions.times import DAY, period_number
 from adtally.limits import rows_per_task
 from adtally.operators.joins import look_up
 from adtally.operators.records import keep
-from adtally.operators.sequences import count_steps
-from adtally.operators.totals import summarize
+from adtally.operators.sequences import Block, count_steps
+from adtally.operators.totals import sum_if, sums
 from adtally.session import materialize
 
 # Padded, so that no trimmed app category can equal them.
 START = " start"
 CLICK = " click"
-# Chains of up to this many states are solved as one dense matrix, of 32 MB at most.
-DENSE_STATES = 2000
+# Chains of up to this many states are solved as one dense matrix, of 2 MB at most.
+DENSE_STATES = 500
 
+_PATH = ("uuid", "advertisersid")
 _NEGLIGIBLE = 1e-15
 
 
@@ -29,48 +31,54 @@ def removal_effects(records: DataFrame, dense_states: int = DENSE_STATES) -> Dat
     by way of category c is N[start, c] / N[c, c] * N[c, click].
     """
     steps = materialize(path_steps(records))
-    states, click_paths = steps.selectExpr(
-        "count(DISTINCT origin)", f"coalesce(sum(steps) FILTER (WHERE target = '{CLICK}'), 0)"
+    states, click_paths = steps.agg(
+        F.count_distinct("origin"), sum_if(F.col("target") == CLICK, "steps")
     ).first()
     # Staying in a state changes no chance of ever reaching another, so those steps are left out.
+    weight = F.col("steps") / F.sum("steps").over(Window.partitionBy("origin"))
     chain = (
         steps.where("origin IS DISTINCT FROM target")
-        .selectExpr("origin", "target", "steps / sum(steps) OVER (PARTITION BY origin) AS weight")
+        .select("origin", "target", weight.alias("weight"))
         .where("target IS NOT NULL")
     )
-    effects = _solve_dense(chain) if states <= dense_states else _solve_by_joins(chain)
-    categories = summarize(steps, ["origin AS apptype"], "sum(steps) AS touches").where(
-        f"apptype NOT IN ('{START}', '{CLICK}')"
+    solved = _solve_dense(chain) if states <= dense_states else _solve_by_joins(chain)
+    effects = materialize(
+        steps.where(~F.col("origin").isin(START, CLICK))
+        .groupBy(F.col("origin").alias("apptype"))
+        .agg(F.sum("steps").alias("touches"))
+        .join(solved, "apptype", "left")
+        .fillna(0, ["removal_effect"])
     )
-    effects = materialize(categories.join(effects, "apptype", "left").fillna(0, ["removal_effect"]))
-    total = effects.selectExpr("sum(removal_effect)").first()[0]
-    per_effect = click_paths / total if total else 0.0
-    return effects.selectExpr("*", f"removal_effect * {per_effect}D AS credited_clicks")
+    total = effects.agg(F.sum("removal_effect")).first()[0]
+    clicks_per_effect = click_paths / total if total else 0.0
+    return effects.withColumn("credited_clicks", F.col("removal_effect") * clicks_per_effect)
 
 
 def path_steps(records: DataFrame) -> DataFrame:
     """How often paths go from `origin` to `target`. A null target is the end of a path."""
-    path = ["uuid", "advertisersid"]
-    events = materialize(
-        keep(records, "isshow + isclick > 0 AND uuid != '' AND epoch IS NOT NULL").select(
-            *path, "epoch", "record_id", "apptype", "isclick"
-        )
-    )
-    first_clicks = materialize(summarize(events.where("isclick = 1"), path, "min(epoch) AS clicked"))
-    shows = look_up(events.where("isclick = 0"), first_clicks, path)
-    touches = shows.where("clicked IS NULL OR epoch <= clicked").select(
-        *path, "epoch", "record_id", "apptype"
-    )
-    endings = first_clicks.selectExpr(*path, "clicked + 1", "0L", f"'{CLICK}'")
-
-    limit = rows_per_task(records.sparkSession)
-    blocks = []
-    if not summarize(events, path, "count(*) AS length").where(f"length > {limit}").isEmpty():
-        blocks = [["epoch", f"record_id DIV {limit}"], ["epoch"], [period_number("epoch", DAY)]]
-    steps = count_steps(touches.union(endings), path, ["epoch", "record_id"], "apptype", blocks)
+    touch = [*_PATH, "epoch", "record_id", "apptype"]
+    timed = keep(records, "isshow + isclick > 0 AND uuid != '' AND epoch IS NOT NULL")
+    events = materialize(timed.select(*touch, "isclick"))
+    clicks = events.where("isclick = 1")
+    first_clicks = materialize(clicks.groupBy(*_PATH).agg(F.min("epoch").alias("clicked_at")))
+    shows = look_up(events.where("isclick = 0"), first_clicks, _PATH)
+    touches = shows.where("clicked_at IS NULL OR epoch <= clicked_at").select(touch)
+    endings = first_clicks.select(*_PATH, F.col("clicked_at") + 1, F.lit(0), F.lit(CLICK))
+    order = ["epoch", "record_id"]
+    steps = count_steps(touches.union(endings), _PATH, order, "apptype", _path_blocks(events))
     return steps.fillna(START, ["origin"])
 
 
+def _path_blocks(events: DataFrame) -> list[Block]:
+    """Pieces of a second, seconds and days, if any path is too long for one task."""
+    limit = rows_per_task(events.sparkSession)
+    lengths = events.groupBy(F.xxhash64(*_PATH)).count()
+    if lengths.where(F.col("count") > limit).isEmpty():
+        return []
+    piece = F.floor(F.col("record_id") / limit)
+    return [["epoch", piece], ["epoch"], [period_number(F.col("epoch"), DAY)]]
+
+
 def _solve_dense(chain: DataFrame) -> DataFrame:
     moves = chain.toPandas()
     states = pd.Index([START, CLICK, *moves.origin, *moves.target]).unique()
@@ -84,25 +92,26 @@ def _solve_dense(chain: DataFrame) -> DataFrame:
 
 def _solve_by_joins(chain: DataFrame) -> DataFrame:
     """Sum the series I + Q + Q^2 + ... as sparse products, doubling its length in every pass."""
+    origin, target = F.col("origin"), F.col("target")
+    power = materialize(chain)
+    states = power.select(F.explode(F.array(origin, target)).alias("origin")).distinct()
+    visits = states.select(origin, origin.alias("target"), F.lit(1.0).alias("weight"))
+    while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
+        visits = _summed(visits.union(_product_terms(visits, power)))
+        power = _summed(_product_terms(power, power))
 
-    def plus_product(addend: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-        terms = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "second"), "via")
-        terms = addend.union(terms.selectExpr("origin", "target", "first * second"))
-        return materialize(summarize(terms, ["origin", "target"], "sum(weight) AS weight"))
+    enter = visits.where(origin == START).select(target, "weight").toDF("apptype", "enter")
+    stay = visits.where(origin == target).select(target, "weight").toDF("apptype", "stay")
+    click = visits.where(target == CLICK).select(origin, "weight").toDF("apptype", "click")
+    chance = enter.where(F.col("apptype") == CLICK).agg(F.sum("enter")).first()[0] or 1
+    effect = (F.col("enter") / F.col("stay") * F.col("click") / chance).alias("removal_effect")
+    return enter.join(stay, "apptype").join(click, "apptype").select("apptype", effect)
 
-    power = materialize(chain)
-    states = power.selectExpr("explode(array(origin, target)) AS origin").distinct()
-    visits = states.selectExpr("origin", "origin AS target", "1D AS weight")
-    while not power.where(f"weight > {_NEGLIGIBLE}").isEmpty():
-        visits = plus_product(visits, visits, power)
-        power = plus_product(power.limit(0), power, power)
-
-    entering = visits.where(f"origin = '{START}'").selectExpr("target AS apptype", "weight AS enter")
-    staying = visits.where("origin = target").selectExpr("target AS apptype", "weight AS stay")
-    clicking = visits.where(f"target = '{CLICK}'").selectExpr("origin AS apptype", "weight AS click")
-    chance = entering.where(f"apptype = '{CLICK}'").selectExpr("coalesce(sum(enter), 1)").first()[0]
-    return (
-        entering.join(staying, "apptype")
-        .join(clicking, "apptype")
-        .selectExpr("apptype", f"enter / stay * click / {chance}D AS removal_effect")
-    )
+
+def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
+    terms = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "second"), "via")
+    return terms.select("origin", "target", (F.col("first") * F.col("second")).alias("weight"))
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    return materialize(terms.groupBy("origin", "target").agg(*sums("weight")))

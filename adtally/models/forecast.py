@@ -1,16 +1,18 @@
 """A forecast of each provider's hourly shows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from adtally.functions.times import HOUR, period_number
+from adtally.functions.times import HOUR, HOURS_PER_DAY, period_number
 from adtally.operators.records import keep
-from adtally.operators.totals import summarize
+from adtally.operators.totals import figures, sums
 from adtally.session import materialize
 
-DAY_HOURS = 24
-WEEK_HOURS = 7 * DAY_HOURS
+DAYS_PER_WEEK = 7
+HOURS_PER_WEEK = DAYS_PER_WEEK * HOURS_PER_DAY
+
 # A day with less than this share of the busiest day's shows lies outside the log's coverage.
-_QUIET_DAY = 0.05
+_QUIET_DAY = 0.01
 
 
 def weekly_forecast(records: DataFrame, cutoff: int, weeks: int = 4) -> DataFrame:
@@ -21,35 +23,38 @@ def weekly_forecast(records: DataFrame, cutoff: int, weeks: int = 4) -> DataFram
     Pooling the rhythm over providers keeps the noise of the small ones out of it, and a provider
     with only older shows is forecast at 0.
     """
-    shows = keep(records, "isshow = 1 AND epoch IS NOT NULL AND provider IS NOT NULL")
-    hour = f"{period_number(f'(epoch - {cutoff})', HOUR)} AS hour"
-    counts = materialize(summarize(shows, ["provider", hour], "count(*) AS shows"))
-    history = counts.where("hour < 0").selectExpr(
-        "provider", "hour", f"IF(hour >= {-weeks * WEEK_HOURS}, shows, 0) AS shows"
+    hour, shows = F.col("hour"), F.col("shows")
+    day = period_number(hour, HOURS_PER_DAY)
+    calendar = {
+        "day": day,
+        "weekday": F.pmod(day, DAYS_PER_WEEK),
+        "clock": F.pmod(hour, HOURS_PER_DAY),
+    }
+    counts = materialize(
+        keep(records, "isshow = 1 AND epoch IS NOT NULL AND provider IS NOT NULL")
+        .groupBy("provider", period_number(F.col("epoch") - cutoff, HOUR).alias("hour"))
+        .agg(*figures("shows"))
     )
-    total = history.selectExpr("sum(shows)").first()[0] or 1
+    recent = F.when(hour >= -weeks * HOURS_PER_WEEK, shows).otherwise(0)
+    history = counts.where(hour < 0).withColumns({**calendar, "shows": recent})
+    days = history.groupBy("day", "weekday").agg(*sums("shows"))
+    total, busiest = (figure or 1 for figure in days.agg(F.sum(shows), F.max(shows)).first())
 
-    days = summarize(history, [f"{period_number('hour', DAY_HOURS)} AS day"], "sum(shows) AS shows")
-    busiest = days.selectExpr("max(shows)").first()[0] or 1
-    weekdays = summarize(
-        days.where(f"shows >= {_QUIET_DAY * busiest}D"), ["pmod(day, 7) AS weekday"], "avg(shows) AS level"
-    )
-    clock = summarize(
-        history, [f"pmod(hour, {DAY_HOURS}) AS clock"], f"sum(shows) / {total} AS hour_share"
-    )
-    ahead = (
-        summarize(history, ["provider"], f"sum(shows) / {total} AS share")
-        .selectExpr("*", f"explode(sequence(0L, {WEEK_HOURS - 1}L)) AS hour")
-        .selectExpr("*", f"hour DIV {DAY_HOURS} AS weekday", f"hour % {DAY_HOURS} AS clock")
-    )
+    covered = days.where(shows >= _QUIET_DAY * busiest)
+    levels = covered.groupBy("weekday").agg(F.avg(shows).alias("level"))
+    rhythm = history.groupBy("clock").agg((F.sum(shows) / total).alias("hour_share"))
+    providers = history.groupBy("provider").agg((F.sum(shows) / total).alias("provider_share"))
+    forecast = F.col("provider_share") * F.col("level") * F.col("hour_share")
     return (
-        ahead.join(weekdays, "weekday", "left")
-        .join(clock, "clock", "left")
+        providers.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
+        .withColumns(calendar)
+        .join(levels, "weekday", "left")
+        .join(rhythm, "clock", "left")
         .join(counts, ["provider", "hour"], "left")
-        .selectExpr(
+        .select(
             "provider",
-            f"timestamp_seconds({cutoff} + hour * {HOUR}) AS hour_start",
-            "coalesce(shows, 0) AS actual_shows",
-            "coalesce(share * level * hour_share, 0) AS forecast_shows",
+            F.timestamp_seconds(hour.cast("bigint") * HOUR + cutoff).alias("hour_start"),
+            F.zeroifnull(shows).alias("actual_shows"),
+            F.zeroifnull(forecast).alias("forecast_shows"),
         )
     )

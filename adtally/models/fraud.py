@@ -1,11 +1,14 @@
 """Click fraud scores for devices, addresses and apps."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from adtally.functions.times import MINUTE, period_number
 from adtally.operators.joins import look_up
 from adtally.operators.records import keep
-from adtally.operators.totals import summarize, sums
+from adtally.operators.totals import sums
 from adtally.rules import CLICK_MODE, SHOW_MODE
 from adtally.session import materialize
 
@@ -17,13 +20,9 @@ FLURRY_ATTEMPTS = 4
 # How much of the suspicion on an entity's company falls on the entity itself.
 COMPANY_WEIGHT = 0.5
 
-# Each signal is a share: the suspicious cases, and all cases.
-_SIGNALS = {
-    "rate_signal": ("attempts", "attempts + impressions"),
-    "haste_signal": ("hasty", "attempts"),
-    "flurry_signal": ("in_flurry", "attempts"),
-    "unshown_signal": ("unshown", "attempts"),
-}
+_ENTITY = ["entity_type", "entity"]
+_COUNTERS = ["impressions", "attempts", "effective_clicks", "hasty", "in_flurry", "unshown"]
+# The normal quantile for 99% confidence.
 _Z = 2.58
 
 
@@ -36,77 +35,91 @@ def fraud_scores(records: DataFrame) -> DataFrame:
     suspicion. `company_signal` is the mean suspicion on the other entities in its attempts, which
     exposes a quiet device on a robot's address.
     """
-    events = materialize(
-        keep(records, f"mode IN ({SHOW_MODE}, {CLICK_MODE})").select(
-            "record_id", "sessionid", *ENTITIES.values(), "mode", "isclick", "epoch"
-        )
-    )
-    impressions = events.where(f"mode = {SHOW_MODE}")
-    attempts = materialize(_judge_attempts(events.where(f"mode = {CLICK_MODE}"), impressions))
-    counters = ["attempts", "effective_clicks", "hasty", "in_flurry", "unshown", "impressions"]
-    counted = attempts.unionByName(
-        impressions.selectExpr(*ENTITIES.values(), "1 AS impressions"), allowMissingColumns=True
-    ).fillna(0, counters)
-
-    platform = counted.selectExpr(
-        *(f"coalesce(try_divide(sum({some}), sum({of})), 0) AS {name}" for name, (some, of) in _SIGNALS.items())
-    ).first()
-    entities = summarize(_per_entity(counted, *counters), ["entity_type", "entity"], *sums(counters))
-    signals = [f"{_excess(*_SIGNALS[name], platform[name])} AS {name}" for name in _SIGNALS]
-    innocent = " * ".join(f"(1 - {name})" for name in _SIGNALS)
-    judged = materialize(
-        entities.where("attempts > 0").selectExpr("*", *signals).selectExpr("*", f"1 - {innocent} AS own")
-    )
-    return judged.join(_company(attempts, judged), ["entity_type", "entity"]).selectExpr(
-        "entity_type",
-        "entity",
-        "impressions",
-        "attempts",
-        "effective_clicks",
-        *_SIGNALS,
-        "company_signal",
-        f"1 - (1 - own) * (1 - {COMPANY_WEIGHT}D * company_signal) AS score",
-    )
+    mode = F.col("mode")
+    columns = ["record_id", "sessionid", *ENTITIES.values(), "mode", "isclick", "epoch"]
+    events = materialize(keep(records, mode.isin(SHOW_MODE, CLICK_MODE)).select(columns))
+    impressions = events.where(mode == SHOW_MODE).withColumn("impressions", F.lit(1))
+    attempts = materialize(_judge_attempts(events.where(mode == CLICK_MODE), impressions))
+    counted = attempts.unionByName(impressions, allowMissingColumns=True).fillna(0, _COUNTERS)
+    judged = materialize(_judge_entities(counted))
+    score = 1 - (1 - F.col("suspicion")) * (1 - COMPANY_WEIGHT * F.col("company_signal"))
+    scored = judged.join(_company(attempts, judged), _ENTITY).withColumn("score", score)
+    return scored.drop("suspicion")
 
 
 def _judge_attempts(attempts: DataFrame, impressions: DataFrame) -> DataFrame:
-    attempts = attempts.selectExpr("*", f"{period_number('epoch', MINUTE)} AS minute")
-    auctions = summarize(
-        impressions.where("sessionid != ''"), ["sessionid"], "min(epoch) AS shown_at", "true AS shown"
-    ).join(attempts.select("sessionid").distinct(), "sessionid", "semi")
-    flurries = summarize(attempts.where("ip != ''"), ["ip", "minute"], "count(*) AS flurry")
-    judged = look_up(attempts, materialize(auctions), ["sessionid"])
-    judged = look_up(judged, flurries.where(f"flurry >= {FLURRY_ATTEMPTS}"), ["ip", "minute"])
-    return judged.selectExpr(
+    attempts = attempts.withColumn("minute", period_number(F.col("epoch"), MINUTE))
+    auctions = materialize(
+        impressions.where("sessionid != ''")
+        .groupBy("sessionid")
+        .agg(F.min("epoch").alias("shown_at"), F.lit(True).alias("shown"))
+        .join(attempts.select("sessionid").distinct(), "sessionid", "semi")
+    )
+    flurries = attempts.where("ip != ''").groupBy("ip", "minute").count()
+    flurries = flurries.where(F.col("count") >= FLURRY_ATTEMPTS)
+    signs = {
+        "hasty": F.col("epoch") - F.col("shown_at") <= HASTY_SECONDS,
+        "in_flurry": F.col("count").isNotNull(),
+        "unshown": (F.col("sessionid") != "") & F.col("shown").isNull(),
+    }
+    return look_up(look_up(attempts, auctions, ["sessionid"]), flurries, ["ip", "minute"]).select(
         "record_id",
         *ENTITIES.values(),
-        "1 AS attempts",
-        "isclick AS effective_clicks",
-        f"IF(epoch - shown_at <= {HASTY_SECONDS}, 1, 0) AS hasty",
-        "int(flurry IS NOT NULL) AS in_flurry",
-        "int(sessionid != '' AND shown IS NULL) AS unshown",
+        F.lit(1).alias("attempts"),
+        F.col("isclick").alias("effective_clicks"),
+        *(sign.cast("int").alias(name) for name, sign in signs.items()),
     )
 
 
-def _per_entity(rows: DataFrame, *columns: str) -> DataFrame:
-    pairs = ", ".join(f"named_struct('type', '{kind}', 'id', {field})" for kind, field in ENTITIES.items())
-    return rows.selectExpr(f"inline(array({pairs})) AS (entity_type, entity)", *columns).where("entity != ''")
+def _judge_entities(counted: DataFrame) -> DataFrame:
+    """Each entity's signals, and the `suspicion` that they raise together."""
+    attempts = F.col("attempts")
+    # Each signal is a share: the counter of suspicious cases, and all cases.
+    shares = {
+        "rate_signal": ("attempts", attempts + F.col("impressions")),
+        "haste_signal": ("hasty", attempts),
+        "flurry_signal": ("in_flurry", attempts),
+        "unshown_signal": ("unshown", attempts),
+    }
+    usual = counted.agg(
+        *(F.try_divide(F.sum(some), F.sum(of)).alias(name) for name, (some, of) in shares.items())
+    ).first()
+    signals = {
+        name: _excess(F.col(some), of, usual[name] or 0.0) for name, (some, of) in shares.items()
+    }
+    suspicion = (1 - math.prod(1 - F.col(name) for name in signals)).alias("suspicion")
+    return (
+        _per_entity(counted, *_COUNTERS)
+        .groupBy(_ENTITY)
+        .agg(*sums(*_COUNTERS))
+        .where(attempts > 0)
+        .withColumns(signals)
+        .select(*_ENTITY, "impressions", "attempts", "effective_clicks", *signals, suspicion)
+    )
 
 
-def _excess(some: str, of: str, usual: float) -> str:
+def _excess(some: Column, of: Column, usual: float) -> Column:
     """How far the lower Wilson bound of a share lies on the way from the usual share to 1."""
-    spread = f"{_Z}D * sqrt({some} * (1 - {some} / ({of})) + {_Z**2 / 4}D)"
-    lower = f"({some} + {_Z**2 / 2}D - {spread}) / ({of} + {_Z**2}D)"
-    return f"greatest(try_divide({lower} - {usual}D, 1 - {usual}D), 0)"
+    spread = _Z * F.sqrt(some * (1 - some / of) + _Z**2 / 4)
+    lower = (some + _Z**2 / 2 - spread) / (of + _Z**2)
+    return F.greatest(F.try_divide(lower - usual, F.lit(1 - usual)), F.lit(0.0))
 
 
 def _company(attempts: DataFrame, judged: DataFrame) -> DataFrame:
     """The mean suspicion on the other parties to an entity's attempts."""
-    suspects = judged.where("own > 0").select("entity_type", "entity", "own")
-    parties = look_up(_per_entity(attempts, "record_id"), suspects, ["entity_type", "entity"])
-    others = f"(sum(own) OVER (PARTITION BY record_id) - own) / {len(ENTITIES) - 1} AS others"
-    return summarize(
-        parties.fillna(0, ["own"]).selectExpr("*", others),
-        ["entity_type", "entity"],
-        "avg(others) AS company_signal",
+    suspects = judged.where("suspicion > 0").select(*_ENTITY, "suspicion")
+    on_others = F.sum("suspicion").over(Window.partitionBy("record_id")) - F.col("suspicion")
+    return (
+        look_up(_per_entity(attempts, "record_id"), suspects, _ENTITY)
+        .fillna(0, ["suspicion"])
+        .withColumn("others", on_others / (len(ENTITIES) - 1))
+        .groupBy(_ENTITY)
+        .agg(F.avg("others").alias("company_signal"))
     )
+
+
+def _per_entity(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row for each of a row's device, address and app that is known."""
+    ids = (F.col(field).alias(kind) for kind, field in ENTITIES.items())
+    stacked = rows.select(*columns, *ids).unpivot(columns, list(ENTITIES), *_ENTITY)
+    return stacked.where("entity != ''")

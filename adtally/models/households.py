@@ -1,12 +1,12 @@
 """Households: devices that are connected through the addresses they use."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from adtally.operators.components import connected_components
 from adtally.operators.joins import look_up
 from adtally.operators.ranking import top_rows
 from adtally.operators.records import keep
-from adtally.operators.totals import summarize
 from adtally.session import materialize
 
 
@@ -18,26 +18,30 @@ def households(records: DataFrame, max_links: int = 20) -> DataFrame:
     """
     seen = materialize(keep(records, "uuid != ''").select("uuid", "ip").distinct())
     links = seen.where("ip != ''")
-    private = _of_few(links, "ip", "uuid", max_links).join(
-        _of_few(links, "uuid", "ip", max_links), ["uuid", "ip"], "semi"
+    private = _without_hubs(links, "ip", "uuid", max_links).join(
+        _without_hubs(links, "uuid", "ip", max_links), ["uuid", "ip"], "semi"
     )
     # A star around one device of each address connects as much as all their pairs would.
-    edges = private.selectExpr("uuid AS a", "min(uuid) OVER (PARTITION BY ip) AS b")
-    members = materialize(connected_components(edges))
-    homes = summarize(members, ["component"], "min(node) AS home", "count(*) AS size")
-    housed = look_up(members, homes, ["component"]).withColumnRenamed("node", "uuid")
+    edges = private.select("uuid", F.min("uuid").over(Window.partitionBy("ip"))).toDF("a", "b")
+    members = materialize(connected_components(edges).toDF("uuid", "component"))
+    homes = members.groupBy("component").agg(F.min("uuid").alias("home"), F.count("*").alias("size"))
     return (
         seen.select("uuid")
         .distinct()
-        .join(housed, "uuid", "left")
-        .selectExpr(
-            "uuid", "coalesce(home, uuid) AS household_id", "coalesce(size, 1) AS household_size"
+        .join(look_up(members, homes, ["component"]), "uuid", "left")
+        .select(
+            "uuid",
+            F.coalesce("home", "uuid").alias("household_id"),
+            F.coalesce("size", F.lit(1)).alias("household_size"),
         )
     )
 
 
-def _of_few(links: DataFrame, end: str, other: str, most: int) -> DataFrame:
+def _without_hubs(links: DataFrame, end: str, other: str, most: int) -> DataFrame:
     """The links whose `end` has at most `most`. Seeing one more is enough to rule a hub out."""
-    firsts = top_rows(links, [end], [other], most + 1)
-    counted = firsts.selectExpr("uuid", "ip", f"count(*) OVER (PARTITION BY {end}) AS links")
-    return counted.where(f"links <= {most}").drop("links")
+    return (
+        top_rows(links, [end], [other], most + 1)
+        .withColumn("links", F.max("place").over(Window.partitionBy(end)))
+        .where(F.col("links") <= most)
+        .select("uuid", "ip")
+    )

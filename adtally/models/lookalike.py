@@ -1,11 +1,10 @@
 """Lookalike scores: personalised PageRank over the graph of devices and the apps they use."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import fits_broadcast, look_up
 from adtally.operators.records import keep
-from adtally.operators.totals import summarize
 from adtally.session import materialize
 
 
@@ -15,36 +14,53 @@ def lookalike_scores(
     """Every device's closeness to the seeds, the devices that clicked an ad of `advertiser`.
 
     The seeds start with equal shares of 1. In each step scores flow evenly from devices to their
-    apps and back, while the share `restart` returns to the seeds.
-
-    Only one number per app passes from step to step. While those fit a broadcast, the links are
-    shuffled by device once and stay in place for all steps.
+    apps and back, while the share `restart` returns to the seeds. Devices without an app take no
+    part.
     """
-    uses = keep(records, "uuid != '' AND appid != ''").withColumn(
-        "clicked", (F.col("isclick") == 1) & (F.col("advertisersid") == advertiser)
+    clicked = (F.col("isclick") == 1) & (F.col("advertisersid") == advertiser)
+    uses = materialize(
+        keep(records, "uuid != ''").groupBy("uuid", "appid").agg(F.bool_or(clicked).alias("clicked"))
     )
-    same_device = "OVER (PARTITION BY uuid)"
-    links = materialize(
-        summarize(uses, ["uuid", "appid"], "bool_or(clicked) AS clicked").selectExpr(
-            "uuid",
-            "appid",
-            f"bool_or(clicked) {same_device} AS is_seed",
-            f"count(*) {same_device} AS apps",
-        )
+    links = uses.where("appid != ''").select("uuid", "appid")
+    # A click makes a seed even if it names no app itself.
+    devices = materialize(
+        uses.groupBy("uuid")
+        .agg(F.bool_or("clicked").alias("is_seed"), F.count_if(F.col("appid") != "").alias("apps"))
+        .where("apps > 0")
     )
-    seeds = links.where("is_seed").select("uuid").distinct().count()
-    base = f"int(is_seed) / {max(seeds, 1)}"
-    few_apps = fits_broadcast(summarize(links, ["appid"], "avg(1 / apps) AS share"))
-    if few_apps:
-        links = links.repartition("uuid")
+    seeds = devices.where("is_seed").count()
+    devices = devices.withColumn("base", F.col("is_seed").cast("int") / max(seeds, 1))
+    walk = _walk_in_place if fits_broadcast(links.groupBy("appid").count()) else _walk_by_joins
+    return walk(links, devices, steps, restart).select("uuid", "is_seed", "score")
+
+
+def _walk_in_place(links: DataFrame, devices: DataFrame, steps: int, restart: float) -> DataFrame:
+    """For few apps: the links are shuffled by device once, and one number per app is broadcast.
 
-    scored = links.selectExpr("*", f"{base} AS score")
+    No device has more links than there are apps, so none is too large for a task.
+    """
+    links = links.join(devices, "uuid").repartition("uuid")
+    received = F.sum("share").over(Window.partitionBy("uuid"))
+    score = restart * F.col("base") + (1 - restart) * received
+    scored = links.withColumn("score", F.col("base"))
     for _ in range(steps):
-        shares = summarize(scored, ["appid"], "avg(score / apps) AS share")
-        if few_apps:
-            received = links.join(F.broadcast(shares), "appid", "left")
-        else:
-            received = look_up(links, materialize(shares), ["appid"])
-        score = f"{restart}D * {base} + (1 - {restart}D) * sum(share) {same_device}"
-        scored = received.selectExpr("* EXCEPT (share)", f"{score} AS score")
-    return summarize(scored, ["uuid"], "bool_or(is_seed) AS is_seed", "max(score) AS score")
+        shares = F.broadcast(_app_shares(scored))
+        scored = links.join(shares, "appid", "left").withColumn("score", score)
+    return scored.groupBy("uuid", "is_seed").agg(F.max("score").alias("score"))
+
+
+def _walk_by_joins(links: DataFrame, devices: DataFrame, steps: int, restart: float) -> DataFrame:
+    """For any graph: both directions are joins in which hot devices and apps are salted."""
+    score = restart * F.col("base") + (1 - restart) * F.col("received")
+    scored = devices.withColumn("score", F.col("base"))
+    for _ in range(steps):
+        shares = materialize(_app_shares(look_up(links, scored, ["uuid"])))
+        flows = look_up(links, shares, ["appid"])
+        received = flows.groupBy("uuid").agg(F.sum("share").alias("received"))
+        scored = materialize(devices.join(received, "uuid").withColumn("score", score))
+    return scored
+
+
+def _app_shares(scored_links: DataFrame) -> DataFrame:
+    """What each app hands to every one of its devices."""
+    return scored_links.groupBy("appid").agg(F.avg(F.col("score") / F.col("apps")).alias("share"))

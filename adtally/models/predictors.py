@@ -1,47 +1,50 @@
 """Linear models for bidding: the chance of a click, the chance of a win, and the clearing price.
 
 Fields are hashed into a fixed feature space, so a model's size does not grow with the data and
-empty or unseen values need no special care.
+empty or unseen values need no special care. Examples with equal features are counted together
+before the fit, which then passes over the distinct ones only.
 """
 
 import logging
+import math
 from abc import ABC, abstractmethod
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from adtally.functions.text import ascii_upper
-from adtally.functions.times import HOUR, period_number
+from adtally.functions.text import as_number, ascii_upper
+from adtally.functions.times import hour_of_day
 from adtally.operators.joins import look_up
 from adtally.operators.records import keep
-from adtally.operators.totals import summarize
-from adtally.session import materialize
+from adtally.session import cached, materialize
 from adtally.stores.plain import write_table
 
 logger = logging.getLogger(__name__)
 
-FEATURE_SPACE = 1 << 16
-
-_HOUR_OF_DAY = f"pmod({period_number('epoch', HOUR)}, 24)"
-_MARKET = ("provider", "adspacetype", "concat(provider, '/', adspacetype)", ascii_upper("cur"))
+_FEATURE_PREFIX = "feature_"
 _SCORE_BINS = 10_000
+_NEVER_CERTAIN = 1e-6
 
 
 class Predictor(ABC):
-    """A model that learns from the records before a moment and scores those from then on."""
+    """A model that learns from the records before a moment and scores those from then on.
+
+    Attributes:
+        feature_space: how many weights the model has.
+        shrinkage: the ridge penalty, in examples, so that rare values are shrunk most.
+    """
 
-    categories: tuple[str, ...]
-    numbers: tuple[str, ...] = ()
-    # The strength of the ridge penalty in examples, so that rare values are shrunk most.
-    shrinkage: float
+    feature_space = 1 << 13
+    shrinkage = 1.0
 
     @abstractmethod
     def examples(self, records: DataFrame) -> DataFrame:
-        """The timed records to learn from or to score, as `_describe` gives them."""
+        """The timed records to learn from or to score, with their `label` and features."""
 
     @abstractmethod
     def score(self, examples: DataFrame, model_path: str) -> DataFrame:
@@ -52,150 +55,190 @@ class Predictor(ABC):
         """One row that compares the scores with what happened, and with a constant prediction."""
 
     @abstractmethod
-    def _estimator(self) -> Estimator: ...
+    def _estimator(self) -> Estimator:
+        """The learner, without the settings that all models share."""
+
+    @abstractmethod
+    def _condensed(self, examples: DataFrame) -> DataFrame:
+        """Fewer rows of features, `label` and `weight` that lead to the same fit."""
 
     def train(self, examples: DataFrame, model_path: str) -> None:
         """Fit the model and store it at a new path."""
         # Two faint examples without features keep the fit defined where the labels are all alike.
-        prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label", "0.01D AS weight")
-        weighted = examples.selectExpr("*", "1D AS weight").unionByName(prior, allowMissingColumns=True)
+        prior = examples.sparkSession.range(2, numPartitions=1).select(
+            F.col("id").cast("double").alias("label"), F.lit(0.001).alias("weight")
+        )
+        weighted = self._condensed(examples).unionByName(prior, allowMissingColumns=True)
+        instances = materialize(self._hashed(weighted).select("label", "weight", "features"))
         estimator = self._estimator().setParams(
             weightCol="weight",
-            regParam=self.shrinkage / (examples.count() + 1),
+            regParam=self.shrinkage / instances.agg(F.sum("weight")).first()[0],
             standardization=False,
             maxIter=30,
             tol=1e-4,
         )
-        estimator.fit(self._with_features(weighted)).save(model_path)
+        estimator.fit(instances).save(model_path)
 
     def backtest(self, records: DataFrame, cutoff: int, path: str) -> DataFrame:
-        """Train before the second `cutoff`, score the rest, and store `model`, `scores` and `quality`."""
-        examples = write_table(self.examples(records), f"{path}/examples")
-        training = examples.where(f"epoch < {cutoff}")
-        self.train(training, f"{path}/model")
-        scores = self.score(examples.where(f"epoch >= {cutoff}"), f"{path}/model")
-        scores = write_table(scores, f"{path}/scores")
-        quality = write_table(self.quality(scores, training), f"{path}/quality")
+        """Train before the second `cutoff`, and return the scores of all other examples.
+
+        The `model`, the `scores` and their `quality` are stored under `path`.
+        """
+        with cached(self.examples(records)) as examples:
+            training = examples.where(F.col("epoch") < cutoff)
+            self.train(training, f"{path}/model")
+            scores = self.score(examples.where(F.col("epoch") >= cutoff), f"{path}/model")
+            scores = write_table(scores, f"{path}/scores")
+            quality = write_table(self.quality(scores, training), f"{path}/quality")
         logger.info("%s: %s", type(self).__name__, quality.first())
         return scores
 
-    def _describe(self, records: DataFrame, *columns: str) -> DataFrame:
-        features = [f"string({sql})" for sql in self.categories] + list(self.numbers)
-        named = (f"{sql} AS feature_{index}" for index, sql in enumerate(features))
-        return records.selectExpr("record_id", "epoch", *columns, *named)
-
-    def _with_features(self, examples: DataFrame) -> DataFrame:
-        inputs = [name for name in examples.columns if name.startswith("feature_")]
-        hasher = FeatureHasher(numFeatures=FEATURE_SPACE, inputCols=inputs, outputCol="features")
+    def _hashed(self, examples: DataFrame) -> DataFrame:
+        hasher = FeatureHasher(
+            numFeatures=self.feature_space, inputCols=_feature_names(examples), outputCol="features"
+        )
         return hasher.transform(examples)
 
-    def _apply(self, model: Model, examples: DataFrame) -> DataFrame:
-        return model.transform(self._with_features(examples))
 
-
-class _ChanceModel(Predictor):
+class ChanceModel(Predictor):
     """A logistic regression for whether the `outcome` comes about."""
 
     outcome: str
 
-    def _estimator(self) -> Estimator:
-        return LogisticRegression(family="binomial")
-
     def score(self, examples: DataFrame, model_path: str) -> DataFrame:
-        scored = self._apply(LogisticRegressionModel.load(model_path), examples)
-        return scored.withColumn("chances", vector_to_array("probability")).selectExpr(
-            "record_id",
-            f"int(label) AS {self.outcome}",
-            "least(greatest(chances[1], 1e-6), 1 - 1e-6) AS probability",
-        )
+        scored = LogisticRegressionModel.load(model_path).transform(self._hashed(examples))
+        chance = _clamped(vector_to_array("probability")[1], _NEVER_CERTAIN, 1 - _NEVER_CERTAIN)
+        outcome = F.col("label").cast("int").alias(self.outcome)
+        return scored.select("record_id", outcome, chance.alias("probability"))
 
     def quality(self, scores: DataFrame, training: DataFrame) -> DataFrame:
         """The area under the ROC curve, from a histogram of the scores, and the log losses."""
-        share = training.selectExpr("(coalesce(sum(label), 0) + 1) / (count(*) + 2)").first()[0]
-        happened = f"{self.outcome} = 1"
-        bins = summarize(
-            scores,
-            [f"floor(probability * {_SCORE_BINS}) AS bin"],
-            f"double(count_if({happened})) AS hits",
-            f"double(count_if(NOT {happened})) AS misses",
-            "sum(probability) AS expected",
-            f"-sum(ln(IF({happened}, probability, 1 - probability))) AS loss",
-        ).selectExpr("*", "sum(misses) OVER (PARTITION BY bin >= 0 ORDER BY bin) - misses / 2 AS beaten")
-        rows = "sum(hits + misses)"
-        return bins.selectExpr(
-            f"bigint(coalesce({rows}, 0)) AS scored",
-            "try_divide(sum(hits * beaten), sum(hits) * sum(misses)) AS auc",
-            f"sum(hits) / {rows} AS observed_share",
-            f"sum(expected) / {rows} AS mean_probability",
-            f"sum(loss) / {rows} AS log_loss",
-            f"-sum(hits * ln({share}D) + misses * ln(1 - {share}D)) / {rows} AS constant_log_loss",
+        share = training.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
+        happened, chance = F.col(self.outcome) == 1, F.col("probability")
+        hits, misses = F.col("hits"), F.col("misses")
+        rows = F.sum(hits + misses)
+        lower_bins = Window.partitionBy(F.col("bin").isNull()).orderBy("bin")
+        constant_loss = -hits * math.log(share) - misses * math.log(1 - share)
+        return (
+            scores.groupBy(F.floor(chance * _SCORE_BINS).alias("bin"))
+            .agg(
+                F.count_if(happened).cast("double").alias("hits"),
+                F.count_if(~happened).cast("double").alias("misses"),
+                F.sum(chance).alias("expected"),
+                F.sum(-F.ln(F.when(happened, chance).otherwise(1 - chance))).alias("loss"),
+            )
+            .withColumn("beaten", F.sum(misses).over(lower_bins) - misses / 2)
+            .agg(
+                F.zeroifnull(rows).cast("bigint").alias("scored"),
+                F.try_divide(F.sum(hits * F.col("beaten")), F.sum(hits) * F.sum(misses)).alias("auc"),
+                (F.sum(hits) / rows).alias("observed_share"),
+                (F.sum("expected") / rows).alias("mean_probability"),
+                (F.sum("loss") / rows).alias("log_loss"),
+                (F.sum(constant_loss) / rows).alias("constant_log_loss"),
+            )
         )
 
+    def _estimator(self) -> Estimator:
+        return LogisticRegression(family="binomial")
+
+    def _condensed(self, examples: DataFrame) -> DataFrame:
+        return examples.groupBy("label", *_feature_names(examples)).agg(F.count("*").alias("weight"))
+
 
-class ClickModel(_ChanceModel):
+class ClickModel(ChanceModel):
     """The chance that the auction of a show gets a click."""
 
     outcome = "clicked"
-    shrinkage = 10.0
-    categories = (
-        "adspacetype",
-        "apptype",
-        "concat(adspacetype, '/', apptype)",
-        "concat(advertisersid, '/', apptype)",
-        "advertisersid",
-        "adcreativeid",
-        "appid",
-        "ip",
-        "client",
-        "devicetype",
-        "networkmannerid",
-        _HOUR_OF_DAY,
-    )
+    feature_space = 1 << 16
+    shrinkage = 5.0
 
     def examples(self, records: DataFrame) -> DataFrame:
+        features = [
+            *("advertisersid", "adcreativeid", "adspacetype", "apptype", "appid"),
+            *("client", "devicetype", "networkmannerid"),
+            _category(hour_of_day(F.col("epoch"))),
+        ]
         shows = keep(records, "isshow = 1 AND sessionid != '' AND epoch IS NOT NULL")
-        clicked = keep(records, "isclick = 1").selectExpr("sessionid", "1D AS label").distinct()
-        labelled = look_up(self._describe(shows, "sessionid"), materialize(clicked), ["sessionid"])
+        clicked = keep(records, "isclick = 1").select("sessionid", F.lit(1.0).alias("label"))
+        described = _described(shows, features, "sessionid")
+        labelled = look_up(described, materialize(clicked.distinct()), ["sessionid"])
         return labelled.drop("sessionid").fillna(0, ["label"])
 
 
-class WinModel(_ChanceModel):
+class WinModel(ChanceModel):
     """The chance that a bid wins at its price."""
 
     outcome = "won"
-    shrinkage = 1.0
-    categories = (*_MARKET, "apptype", _HOUR_OF_DAY)
-    # Bounded, so that one absurd price cannot sway the fit.
-    numbers = ("least(greatest(ln(bid_price), -5), 15)",)
 
     def examples(self, records: DataFrame) -> DataFrame:
         bids = keep(records, "istakebid = 1 AND bid_price > 0 AND epoch IS NOT NULL")
-        return self._describe(bids, "double(issuccessbid) AS label")
+        features = [*_market_features(), _log_price(F.col("bid_price"))]
+        return _described(bids, features, F.col("issuccessbid").cast("double").alias("label"))
 
 
 class PriceModel(Predictor):
     """The clearing price of an auction. Its logarithm is fitted, which aims at the median."""
 
-    shrinkage = 1.0
-    categories = (*_MARKET, "apptype", _HOUR_OF_DAY)
-
-    def _estimator(self) -> Estimator:
-        return LinearRegression(solver="l-bfgs")
-
     def examples(self, records: DataFrame) -> DataFrame:
         wins = keep(records, "issuccessbid = 1 AND win_price > 0 AND epoch IS NOT NULL")
-        return self._describe(wins, "win_price", "ln(win_price) AS label")
+        return _described(wins, _market_features(), "win_price", F.ln("win_price").alias("label"))
 
     def score(self, examples: DataFrame, model_path: str) -> DataFrame:
-        return self._apply(LinearRegressionModel.load(model_path), examples).selectExpr(
-            "record_id", "win_price", "exp(least(greatest(prediction, -700), 700)) AS predicted_price"
-        )
+        scored = LinearRegressionModel.load(model_path).transform(self._hashed(examples))
+        price = F.exp(_clamped(F.col("prediction"), -700, 700))
+        return scored.select("record_id", "win_price", price.alias("predicted_price"))
 
     def quality(self, scores: DataFrame, training: DataFrame) -> DataFrame:
         """The mean absolute error, and that of always predicting the training median."""
-        median = training.selectExpr("coalesce(percentile_approx(win_price, 0.5), 1)").first()[0]
-        return scores.selectExpr(
-            "count(*) AS scored",
-            "avg(abs(predicted_price - win_price)) AS mean_error",
-            f"avg(abs({median}D - win_price)) AS constant_mean_error",
+        price = F.col("win_price")
+        median = training.agg(F.percentile_approx(price, 0.5)).first()[0]
+        return scores.agg(
+            F.count("*").alias("scored"),
+            F.avg(F.abs(price - F.col("predicted_price"))).alias("mean_error"),
+            F.avg(F.abs(price - F.lit(median))).alias("constant_mean_error"),
+        )
+
+    def _estimator(self) -> Estimator:
+        return LinearRegression(solver="l-bfgs")
+
+    def _condensed(self, examples: DataFrame) -> DataFrame:
+        return examples.groupBy(_feature_names(examples)).agg(
+            F.avg("label").alias("label"), F.count("*").alias("weight")
         )
+
+
+def _market_features() -> list[Column | str]:
+    """What is known about an auction before bidding. Text is a category and a number is itself."""
+    provider_price = _log_price(as_number(F.col("adppprice")))
+    return [
+        "adspacetype",
+        "apptype",
+        _category(F.col("provider")),
+        _category(hour_of_day(F.col("epoch"))),
+        ascii_upper(F.col("cur")),
+        provider_price,
+        _category(provider_price.isNull()),
+    ]
+
+
+def _category(value: Column) -> Column:
+    return value.cast("string")
+
+
+def _log_price(price: Column) -> Column:
+    """In steps of 1%, and bounded so that one absurd price cannot sway the fit."""
+    return F.when(price > 0, F.rint(_clamped(F.ln(price), -5, 15) * 100) / 100)
+
+
+def _clamped(value: Column, lowest: float, highest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
+def _described(records: DataFrame, features: list[Column | str], *more: Column | str) -> DataFrame:
+    columns = (F.col(feature) if isinstance(feature, str) else feature for feature in features)
+    named = (column.alias(f"{_FEATURE_PREFIX}{number}") for number, column in enumerate(columns))
+    return records.select("record_id", "epoch", *more, *named)
+
+
+def _feature_names(examples: DataFrame) -> list[str]:
+    return [name for name in examples.columns if name.startswith(_FEATURE_PREFIX)]

@@ -2,12 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import look_up
 from adtally.operators.records import keep
-from adtally.operators.totals import summarize
+from adtally.operators.totals import sum_if
 from adtally.session import cached, materialize
 from adtally.stores.plain import write_table
 
@@ -22,42 +22,47 @@ def segment_users(records: DataFrame, centres_path: str, segments: int = 6) -> D
     The size and the mean shares of the segments are written to `centres_path`. Means and distances
     are exact over all categories.
     """
-    counts = summarize(
-        keep(records, "uuid != '' AND apptype != ''"), ["uuid", "apptype"], "count(*) AS uses"
-    ).selectExpr("*", "sum(uses) OVER (PARTITION BY uuid) AS records")
-    shares = materialize(counts.selectExpr("uuid", "apptype", "records", "uses / records AS share"))
-    labels = materialize(_cluster(shares, segments))
+    share, mean = F.col("share"), F.col("mean_share")
+    shares = materialize(
+        keep(records, "uuid != '' AND apptype != ''")
+        .groupBy("uuid", "apptype")
+        .count()
+        .withColumn("records", F.sum("count").over(Window.partitionBy("uuid")))
+        .withColumn("share", F.col("count") / F.col("records"))
+    )
+    labels = _cluster(shares, segments)
     labelled = shares.join(labels, "uuid")
-
-    sizes = summarize(labels, ["segment"], "count(*) AS size")
-    centres = summarize(labelled, ["segment", "apptype"], "sum(share) AS total").join(sizes, "segment")
-    centres = write_table(
-        centres.selectExpr("segment", "size", "apptype", "total / size AS mean_share"), centres_path
+    centres = (
+        labelled.groupBy("segment", "apptype")
+        .agg(F.sum(share).alias("total"))
+        .join(labels.groupBy("segment").agg(F.count("*").alias("size")), "segment")
+        .select("segment", "size", "apptype", (F.col("total") / F.col("size")).alias("mean_share"))
     )
-    norm = "sum(mean_share * mean_share) OVER (PARTITION BY segment) AS norm"
+    norm = F.sum(mean * mean).over(Window.partitionBy("segment"))
+    means = write_table(centres, centres_path).withColumn("norm", norm)
     # The categories that a device never used add what is left of the mean's squared length.
-    unused = "greatest(max(norm) - sum(mean_share * mean_share), 0)"
-    return summarize(
-        look_up(labelled, centres.selectExpr("*", norm), ["segment", "apptype"]),
-        ["uuid", "records", "segment"],
-        f"sqrt(sum(pow(share - mean_share, 2)) + {unused}) AS distance",
+    unused = F.greatest(F.max("norm") - F.sum(mean * mean), F.lit(0.0))
+    return (
+        look_up(labelled, means, ["segment", "apptype"])
+        .groupBy("uuid", "records", "segment")
+        .agg(F.sqrt(F.sum((share - mean) ** 2) + unused).alias("distance"))
     )
 
 
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
     """The `segment` of each `uuid` in the best of several k-means fits."""
-    usage = summarize(shares, ["apptype"], "count(*) AS users")
-    named = [row.apptype for row in usage.orderBy(F.desc("users"), "apptype").take(AXES)]
+    usage = shares.groupBy("apptype").count().orderBy(F.desc("count"), "apptype")
+    named = [row.apptype for row in usage.take(AXES)]
     if not named:
-        return shares.selectExpr("uuid", "0 AS segment")
-    axes = ", ".join(f"sum(IF(axis = {axis}, share, 0))" for axis in range(len(named) + 1))
-    vectors = summarize(
-        shares.withColumn("axis", F.array_position(F.lit(named), F.col("apptype"))),
-        ["uuid"],
-        f"array({axes}) AS point",
-    ).select("uuid", array_to_vector("point").alias("features"))
-    vectors = materialize(vectors)
+        return shares.select("uuid", F.lit(0).alias("segment"))
+    point = F.array([sum_if(F.col("axis") == axis, "share") for axis in range(len(named) + 1)])
+    vectors = (
+        shares.withColumn("axis", F.array_position(F.lit(named), F.col("apptype")))
+        .groupBy("uuid")
+        .agg(array_to_vector(point).alias("features"))
+    )
     with cached(vectors):
-        fits = [KMeans(k=segments, seed=seed, tol=1e-3).fit(vectors) for seed in range(ATTEMPTS)]
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).selectExpr("uuid", "prediction AS segment")
+        fits = [KMeans(k=segments, seed=seed, tol=1e-2).fit(vectors) for seed in range(ATTEMPTS)]
+        best = min(fits, key=lambda model: model.summary.trainingCost)
+        segment = F.col("prediction").alias("segment")
+        return materialize(best.transform(vectors).select("uuid", segment))

@@ -5,33 +5,38 @@ bits per key, about one absent key in a thousand is taken for present.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
-
-from adtally.operators.totals import summarize
+from pyspark.sql import functions as F
 
 BITS_PER_KEY = 24
 BITS_SET = 7
 
+_WORD_BITS = 64
+
 
 def build_filter(keys: DataFrame, key: str) -> DataFrame:
-    """The filter of the column `key`: `bits` by `word`, and the number of `words` it has."""
-    words = max(1, math.ceil(keys.count() * BITS_PER_KEY / 64))
-    table = summarize(_locate(keys, key, words), ["word"], "bit_or(mask) AS bits")
-    return table.sortWithinPartitions("word").selectExpr("*", f"{words}L AS words")
+    """The filter of the column `key`: `bits` by `word`, and the number of `words` that it has."""
+    words = max(1, math.ceil(keys.count() * BITS_PER_KEY / _WORD_BITS))
+    table = _locate(keys, key, words).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    return table.sortWithinPartitions("word").withColumn("words", F.lit(words).cast("bigint"))
 
 
 def probe_filter(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
     """Add `maybe_present`, which is false only where the filter was built without the key."""
     any_word = table.select("words").first()
     located = _locate(rows, key, any_word.words if any_word else 1)
-    probed = located.join(table.select("word", "bits"), "word", "left")
-    return probed.selectExpr(*rows.columns, "coalesce(bits & mask = mask, false) AS maybe_present")
+    all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
+    return located.join(table, "word", "left").select(*rows.columns, all_set.alias("maybe_present"))
 
 
 def _locate(rows: DataFrame, key: str, words: int) -> DataFrame:
-    bits = [f"shiftleft(1L, int(shiftright(draw, {6 * i}) & 63))" for i in range(BITS_SET)]
-    hashed = rows.selectExpr(
-        "*", f"pmod(xxhash64({key}), {words}L) AS word", f"xxhash64(1, {key}) AS draw"
+    """Add the key's `word`, and the `mask` of its bits, each chosen by six bits of a second hash."""
+    hashed = rows.withColumns(
+        {"word": F.pmod(F.xxhash64(key), words), "draw": F.xxhash64(F.lit(1), key)}
     )
-    return hashed.selectExpr("*", f"{' | '.join(bits)} AS mask")
+    one = F.lit(1).cast("bigint")
+    places = [F.pmod(F.shiftright("draw", 6 * n), _WORD_BITS).cast("int") for n in range(BITS_SET)]
+    bits = [F.call_function("shiftleft", one, place) for place in places]
+    return hashed.withColumn("mask", reduce(lambda mask, bit: mask.bitwiseOR(bit), bits))

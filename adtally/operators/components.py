@@ -1,47 +1,48 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from adtally.operators.totals import summarize
 from adtally.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """One row per `node` of the undirected edges (`a`, `b`), with a `component` that it shares
-    with exactly the nodes connected to it. Edges from a node to itself are ignored.
+    """One row per `node` of the undirected edges (`a`, `b`), labelled with its `component`.
 
     In every pass each node merges into whichever of itself and its neighbours has the smallest
-    hash. The graph shrinks by a constant factor each time, so even a long chain takes a
-    logarithmic number of passes, and no pass gathers a component in one place.
+    hash. The graph shrinks by a constant factor each time, so even a long chain takes a logarithmic
+    number of passes, and no pass gathers a component in one place. Loops are ignored.
     """
     edges = materialize(_simplified(edges))
     merges = []
     while not edges.isEmpty():
-        merge = materialize(_choose_representatives(edges, seed=len(merges)))
-        merges.append(merge)
-        for end in ("a", "b"):
-            renamed = merge.selectExpr(f"node AS {end}", f"component AS merged_{end}")
-            edges = edges.join(renamed, end)
-        edges = materialize(_simplified(edges.selectExpr("merged_a AS a", "merged_b AS b")))
+        merges.append(materialize(_choose_representatives(edges, seed=len(merges))))
+        edges = materialize(_contract(edges, merges[-1]))
 
     # Going back from the smallest graph, each table of merges is joined just once.
-    labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS final")
-        labels = merge.join(later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
+        labels = merge.join(labels.toDF("component", "final"), "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
         )
     return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.where("a != b").select(*ends).distinct()
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS offer",
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer")
     )
-    best = f"min_by(offer, struct(xxhash64({seed}, offer), offer)) AS component"
-    return summarize(offers, ["node"], best)
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+
+
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
+    return _simplified(moved.select("new_a", "new_b").toDF("a", "b"))

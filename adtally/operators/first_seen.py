@@ -2,44 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from adtally.functions.keys import AUDIENCE_ID, both_keys
-from adtally.operators.ranking import first_rows
-from adtally.operators.totals import summarize
-from adtally.schema import NEW_AUDIENCE_FLAGS
+from adtally.functions.keys import audience_id, both_keys
+from adtally.operators.ranking import Order, first_rows
+from adtally.operators.records import keep
+from adtally.rules import STANDARD, Rules
+from adtally.schema import AD, NEW_AUDIENCE_FLAGS
 
-# Which of several records comes first. A fixed order credits the same record on every retry.
-LOG_ORDER = ("requestdate = ''", "requestdate", "sessionid", "line")
-ARRIVAL_ORDER = ("arrived_at", "topic", "partition_no", "msg_offset")
 
+def log_order(*tie_breaks: str) -> Order:
+    """Records by time, undated ones last. A fixed order credits the same record on every retry."""
+    return [F.col("requestdate") == "", "requestdate", "sessionid", *tie_breaks]
 
-def first_sightings(records: DataFrame, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """One row per `kind` and `row_key` of the records, with `carry` from the first one to have it.
 
-    The column `position` holds that record's place in `order`. Both keys of a record have the same
-    first record, so the records are shuffled once for the two.
-    """
-    position = f"struct({', '.join(order)}) AS position"
-    keyed = records.selectExpr(f"{AUDIENCE_ID} AS audience_id", position, *carry)
-    firsts = first_rows(keyed, ["audience_id"], ["position"])
-    return firsts.selectExpr(both_keys("audience_id"), "position", *carry)
-
-
-def flag_firsts(
-    records: DataFrame,
-    order: Sequence[str],
-    row_id: Sequence[str],
-    keys: DataFrame,
-    listed_are_new: bool = False,
+def first_sightings(
+    records: DataFrame, order: Order, carry: Sequence[str], rules: Rules = STANDARD
 ) -> DataFrame:
-    """Add the two new-audience flags, which are 1 on the first record to have a new key.
+    """One row per `kind` and `row_key` of the records, with `carry` from the first to have it.
+
+    The column `position` holds that record's place in `order`.
+    """
+    position = F.struct(*order).alias("position")
+    if rules.audience_by_event:
+        kind = F.when(F.col("independentaudience") == 1, "show").otherwise("click")
+        row_key = F.concat_ws(",", kind, *AD, "uuid")
+        events = keep(records, "independentaudience + independentaudienceclickaudience > 0")
+        keyed = events.select(kind.alias("kind"), row_key.alias("row_key"), position, *carry)
+        return first_rows(keyed, ["row_key"], ["position"])
+    # Both keys of a record have the same first record, so one shuffle serves the two.
+    keyed = records.select(audience_id().alias("audience"), position, *carry)
+    firsts = first_rows(keyed, ["audience"], ["position"])
+    return firsts.select(both_keys(F.col("audience")), "position", *carry)
+
+
+def without_known(sightings: DataFrame, known: DataFrame) -> DataFrame:
+    """The sightings whose `row_key` is not among the known ones.
+
+    Known keys grow without bound and compress well, which misleads Spark's estimate of their size.
+    The hint keeps them from being broadcast.
+    """
+    return sightings.join(known.select("row_key").hint("merge"), "row_key", "anti")
+
+
+def credit(kind: str) -> Column:
+    """1 for a sighting of the given kind, else 0."""
+    return (F.col("kind") == kind).cast("int")
+
+
+def flag_firsts(records: DataFrame, new_sightings: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """Add the two new-audience flags, which are 1 on the records that `new_sightings` name.
 
-    `keys` lists the known values of `row_key`, or the new ones if `listed_are_new`. The flags are
-    joined back by `row_id`, which identifies a record, so a hot key's records stay spread out.
+    They are joined back by `row_id`, which identifies a record, so a hot key's records stay spread
+    out. Catalyst removes the join from plans that do not use the flags.
     """
-    sightings = first_sightings(records, [*order, *row_id], row_id)
-    new = sightings.join(keys.select("row_key"), "row_key", "semi" if listed_are_new else "anti")
-    flags = [f"max(int(kind = '{kind}')) AS {flag}" for kind, flag in NEW_AUDIENCE_FLAGS.items()]
-    flagged = records.join(summarize(new, row_id, *flags), list(row_id), "left")
-    return flagged.fillna(0, list(NEW_AUDIENCE_FLAGS.values()))
+    flags = new_sightings.groupBy(*row_id).agg(
+        *(F.max(credit(kind)).alias(flag) for kind, flag in NEW_AUDIENCE_FLAGS.items())
+    )
+    return records.join(flags, list(row_id), "left").fillna(0, list(NEW_AUDIENCE_FLAGS.values()))

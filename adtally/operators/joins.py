@@ -2,47 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from adtally.limits import broadcast_bytes, rows_per_task
-from adtally.operators.totals import summarize
 from adtally.session import materialize
 
-# No key beyond this many can hold more than a ten-thousandth of the rows.
+# The hottest keys are salted, this many at most. No other can hold over 0.01% of the rows.
 _SALTED_KEYS = 10_000
 # Key frequencies are estimated from about this many rows per task's worth of them.
 _SAMPLED_PER_TASK = 1000
+# What a row and each of its values take in a hash table, apart from the bytes of text.
+_ROW_BYTES = 32
+_VALUE_BYTES = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether `rows` are small enough to be sent to every executor.
-
-    They are measured as JSON text, which covers long strings and overstates everything else.
-    """
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return (size or 0) <= broadcast_bytes(rows.sparkSession)
+    """Measure whether `rows` are small enough to be sent to every executor."""
+    size = F.lit(_ROW_BYTES + _VALUE_BYTES * len(rows.columns))
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif not isinstance(field.dataType, AtomicType):
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
 
 
 def look_up(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], condition: str = "true"
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], *conditions: Column
 ) -> DataFrame:
-    """Left-join `dimension` to `facts` on equal `keys` and a further `condition`.
+    """Left-join `dimension` to `facts` on equal `keys` and any further `conditions`.
 
     The dimension is broadcast if it measures small. Otherwise both sides are shuffled, with the
-    facts of each hot key salted over as many tasks as they need.
+    facts of each hot key salted over as many tasks as they need. Measuring computes the dimension
+    once more, so materialize one that is costly.
     """
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     else:
         facts, dimension = _salt_hot_keys(facts, dimension, keys)
         keys = [*keys, "_salt"]
-    theirs = {key: f"_dimension_{key}" for key in keys}
-    matches = " AND ".join(f"{ours} = {their}" for ours, their in theirs.items())
-    joined = facts.join(
-        dimension.withColumnsRenamed(theirs), F.expr(f"{matches} AND ({condition})"), "left"
-    )
-    return joined.drop("_salt", *theirs.values())
+    renamed = {key: f"_dimension_{key}" for key in keys}
+    matches = [F.col(ours) == F.col(theirs) for ours, theirs in renamed.items()]
+    joined = facts.join(dimension.withColumnsRenamed(renamed), [*matches, *conditions], "left")
+    return joined.drop("_salt", *renamed.values())
 
 
 def _salt_hot_keys(
@@ -51,21 +55,23 @@ def _salt_hot_keys(
     """Add `_salt` to both sides. Only the dimension rows of hot keys are copied."""
     task_rows = rows_per_task(facts.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / task_rows)
-    key_hash = f"xxhash64({', '.join(keys)}) AS _hash"
-    needs = summarize(
-        facts.sample(fraction, seed=0),
-        [key_hash],
-        f"ceil(count(*) / {fraction * task_rows}D) AS _salts",
+    key_hash = F.xxhash64(*keys).alias("_hash")
+    hot_keys = materialize(
+        facts.select(key_hash)
+        .sample(fraction, seed=0)
+        .groupBy("_hash")
+        .agg(F.ceil(F.count("*") / (fraction * task_rows)).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"))
+        .limit(_SALTED_KEYS)
     )
-    hot = needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS)
-    hot = F.broadcast(materialize(hot))
+    salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.selectExpr("*", key_hash).join(hot, "_hash", "left").fillna(1, ["_salts"])
-        return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.select("*", key_hash).join(F.broadcast(hot_keys), "_hash", "left")
+        return marked.select(*rows.columns, salt.alias("_salt"))
 
     # The partition number parts identical rows, and is the same when a task is run again.
-    draw = f"xxhash64(spark_partition_id(), {', '.join(facts.columns)})"
-    return salted(facts, f"pmod({draw}, _salts)"), salted(
-        dimension, "explode(sequence(0L, _salts - 1))"
-    )
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(facts, one_salt), salted(dimension, every_salt).hint("merge")

@@ -1,24 +1,27 @@
 """Splitting raw lines into records and naming the faults of those that cannot be reported."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from adtally.functions.times import report_day, report_hour
-from adtally.operators.records import from_tokens, keep
+from adtally.operators.records import from_tokens, keep, token_fields
 from adtally.rules import FIRST_EXCHANGE_ID, LAST_UNBILLED_ID, STANDARD, Rules
-from adtally.schema import LOG_FIELDS
+from adtally.schema import GROUP, LOG_FIELDS, MEASURES
+from adtally.session import cached
 
 FIELD_COUNT = len(LOG_FIELDS)
+FAULTS = ("short", "short_45", "bad_int", "bad_date", "bad_price")
+
+_REPORT_COLUMNS = ("field_count", "reason", "sessionid", "requestdate", "uuid", *GROUP, *MEASURES)
 
 
 def tokenize(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Add `tokens`, the untrimmed fields of the column `line`, and their `field_count`."""
-    text = "coalesce(line, '')"
-    if not rules.empty_last_fields:
-        text = f"IF(endswith(line, ','), trim(TRAILING ',' FROM line), {text})"
-    # As the output of a generator the split is never copied into the filters that follow it.
-    split = lines.selectExpr("*", f"explode(array(split({text}, ','))) AS tokens")
-    blank = "size(tokens) = 1 AND get(tokens, 0) = ''"
-    return split.selectExpr("*", f"IF({blank}, 0, size(tokens)) AS field_count")
+    return lines.select("*", _tokens(rules)).withColumn("field_count", F.size("tokens"))
 
 
 def check_lines(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -26,8 +29,7 @@ def check_lines(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
     No line is dropped and none raises an error. The other columns of `lines` are kept.
     """
-    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in _faults(rules))
-    return from_tokens(tokenize(lines, rules)).selectExpr("*", f"CASE {cases} END AS reason")
+    return from_tokens(tokenize(lines, rules)).withColumn("reason", first_fault(rules))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -36,29 +38,73 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def faulty(checked: DataFrame, *origin: str) -> DataFrame:
-    """The checked lines with a fault, unchanged, beside the columns that say where they are from."""
-    return keep(checked, "reason IS NOT NULL").selectExpr(*origin, "line", "field_count", "reason")
-
-
-def _faults(rules: Rules) -> list[tuple[str, str]]:
-    """Reasons and their tests, in order of precedence."""
-    bad_date = "length(stamp) < 10"
-    if not rules.garbled_dates:
-        unreal = f"{report_day('reqdate')} IS NULL OR {report_hour('reqhour')} IS NULL"
-        bad_date = f"stamp IS NOT NULL AND ({unreal})"
-    # The ids of an ad have to be readable only as far as billing depends on them.
-    undecidable_billing = (
-        f"provider >= {FIRST_EXCHANGE_ID} AND adorderid != '' AND adcreativeid != '' "
-        f"AND (order_no IS NULL OR order_no > {LAST_UNBILLED_ID} AND creative_no IS NULL)"
+    """The checked lines with a fault, unchanged, beside the columns that say where each is from."""
+    return keep(checked, "reason IS NOT NULL").select(*origin, "line", "field_count", "reason")
+
+
+@contextmanager
+def checked_once(
+    lines: DataFrame, rules: Rules = STANDARD, fields: Iterable[str] = (), keep_lines: bool = False
+) -> Iterator[DataFrame]:
+    """Checked lines for several outputs, from one reading of the input.
+
+    Only what the hourly report needs is cached, and the further `fields`. The text of accepted
+    lines is dropped unless `keep_lines` is set. Their session and ad ids as written remain in
+    `logged_ids`, which puts lines of different ads in the same order as their whole text does.
+    """
+    names = [name for name in (*lines.columns, *_REPORT_COLUMNS, *fields) if name != "line"]
+    line = F.col("line") if keep_lines else F.when(F.col("reason").isNotNull(), F.col("line"))
+    logged_ids = F.concat(F.substring_index("line", ",", 4), F.lit(","))
+    columns = [*dict.fromkeys(names), line.alias("line"), logged_ids.alias("logged_ids")]
+    with cached(check_lines(lines, rules).select(columns)) as checked:
+        yield checked
+
+
+def with_all_fields(records: DataFrame) -> DataFrame:
+    """Read the fields that `records` lack from their `line`, as far as a plan goes on to use them."""
+    present = set(records.columns)
+    missing = {name: field for name, field in token_fields().items() if name not in present}
+    return records.withColumn("tokens", F.split("line", ",")).withColumns(missing)
+
+
+@cache
+def first_fault(rules: Rules) -> Column:
+    """The reason for which a record with a `field_count` cannot be reported, or null."""
+    fields = F.col("field_count")
+    unreadable_mode = F.col("mode").isNull() & (F.col("requestmode") != "")
+    unreadable_provider = F.col("provider").isNull() & (F.col("adplatformproviderid") != "")
+    reason = (
+        F.when(fields == FIELD_COUNT - 1, "short_45")
+        .when(fields < FIELD_COUNT, "short")
+        .when(unreadable_mode | unreadable_provider, "bad_int")
+        .when(_has_bad_date(rules), "bad_date")
+        .when(_billing_is_undecidable(), "bad_int")
     )
-    faults = [
-        ("short_45", f"field_count = {FIELD_COUNT - 1}"),
-        ("short", f"field_count < {FIELD_COUNT}"),
-        ("bad_int", "mode IS NULL AND requestmode != ''"),
-        ("bad_int", "provider IS NULL AND adplatformproviderid != ''"),
-        ("bad_date", bad_date),
-        ("bad_int", undecidable_billing),
-    ]
-    if not rules.unreadable_prices:
-        faults.append(("bad_price", "billable AND win_price IS NULL"))
-    return faults
+    if rules.accept_unreadable_prices:
+        return reason
+    return reason.when(F.col("billable") & F.col("win_price").isNull(), "bad_price")
+
+
+@cache
+def _tokens(rules: Rules) -> Column:
+    line = text = F.col("line")
+    if not rules.count_empty_last_fields:
+        text = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+    tokens = F.when(text != "", F.split(text, ",")).otherwise(F.array())
+    # As the output of a generator the split is never copied into the filters that follow it.
+    return F.explode(F.array(tokens)).alias("tokens")
+
+
+def _has_bad_date(rules: Rules) -> Column:
+    if rules.accept_garbled_dates:
+        return F.length("stamp") < len("yyyyMMddHH")
+    unreal = report_day(F.col("reqdate")).isNull() | report_hour(F.col("reqhour")).isNull()
+    return F.col("stamp").isNotNull() & unreal
+
+
+def _billing_is_undecidable() -> Column:
+    """The ids of an ad have to be readable only as far as billing depends on them."""
+    order, creative = F.col("order_no"), F.col("creative_no")
+    names_an_ad = (F.col("adorderid") != "") & (F.col("adcreativeid") != "")
+    unreadable = order.isNull() | ((order > LAST_UNBILLED_ID) & creative.isNull())
+    return (F.col("provider") >= FIRST_EXCHANGE_ID) & names_an_ad & unreadable

@@ -2,35 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from adtally.operators.totals import summarize
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 BINS_PER_DOUBLING = 1024
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The `median` of a positive `value` per key: the mean of the middle two for an even count.
+def exact_median(counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """The `median` per key of positive values, each of which is listed once with its `count`.
 
-    Spark's own median gathers a group's distinct values in one buffer. Here they are counted in
-    narrow logarithmic bins, and only the bins that hold a middle value are put in order.
+    For an even number it is the mean of the middle two. Spark's own median gathers a group's
+    distinct values in one buffer. Here they are counted in narrow logarithmic bins, and only the
+    bins that hold a middle value are put in order.
     """
     # As a struct the key also matches where parts of it are null.
-    group = f"struct({', '.join(keys)}) AS _key"
-    counts = summarize(rows, [group, f"{value} AS _value"], "count(*) AS _rows").selectExpr(
-        "*", f"coalesce(floor(log2(_value) * {BINS_PER_DOUBLING}), 0) AS _bin"
+    binned = counts.select(
+        F.struct(*keys).alias("key"),
+        F.zeroifnull(F.floor(F.log2(value) * BINS_PER_DOUBLING)).alias("bin"),
+        F.col(value).alias("value"),
+        F.col(count).alias("rows"),
     )
-    bins = summarize(counts, ["_key", "_bin"], "sum(_rows) AS _rows").selectExpr(
-        "*",
-        "sum(_rows) OVER (PARTITION BY _key ORDER BY _bin) - _rows AS _below",
-        "sum(_rows) OVER (PARTITION BY _key) AS _total",
+    rows, below, total = F.col("rows"), F.col("below"), F.col("total")
+    holds_middle = total.between(2 * below, 2 * (below + rows))
+    same_key = Window.partitionBy("key")
+    middle_bins = (
+        binned.groupBy("key", "bin")
+        .agg(F.sum(rows).alias("rows"))
+        .withColumn("below", F.sum(rows).over(same_key.orderBy("bin")) - rows)
+        .withColumn("total", F.sum(rows).over(same_key))
+        .where(holds_middle)
+        .drop("rows")
     )
-    holds_middle = "2 * _below <= _total AND _total <= 2 * (_below + _rows)"
-    in_bin = "sum(_rows) OVER (PARTITION BY _key, _bin ORDER BY _value) - _rows"
-    middle = (
-        counts.join(bins.where(holds_middle).drop("_rows"), ["_key", "_bin"])
-        .selectExpr("_key", "_value", "_rows", "_total", f"_below + {in_bin} AS _below")
+    in_bin = Window.partitionBy("key", "bin").orderBy("value")
+    return (
+        binned.join(middle_bins, ["key", "bin"])
+        .withColumn("below", below + F.sum(rows).over(in_bin) - rows)
         .where(holds_middle)
+        .groupBy("key")
+        .agg((F.min("value") / 2 + F.max("value") / 2).alias("median"))
+        .select("key.*", "median")
     )
-    medians = summarize(middle, ["_key"], "min(_value) / 2 + max(_value) / 2 AS median")
-    return medians.select("_key.*", "median")

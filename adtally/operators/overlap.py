@@ -1,44 +1,49 @@
 """Exact sizes of the intersections between sets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from adtally.operators.totals import summarize
 from adtally.session import materialize
 
-TILE = 64
+TILE_SIZE = 64
 
 
-def shared_members(rows: DataFrame, set_name: str, member: str, tile: int = TILE) -> DataFrame:
+def shared_members(
+    rows: DataFrame, set_name: str, member: str, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """For sets `a` < `b` with a common member: `size_a`, `size_b` and how many are `shared`.
 
-    Members are never paired with each other, and sets without a common member are never compared.
-    Each member's sets are packed into sorted tiles, and members with equal tiles are counted
-    together. A member of very many sets yields no more work than it adds rows to the result, and
-    that work is spread over the cluster tile by tile.
+    This is a blocked sparse matrix product. Members are never paired with each other, and sets
+    without a common member are never compared. Each member's sets are packed into sorted tiles, and
+    members with equal tiles are counted together. A member of very many sets causes no more work
+    than it adds rows to the result, and that work is spread over the cluster block by block.
     """
-    memberships = materialize(rows.selectExpr(f"{set_name} AS name", f"{member} AS member").distinct())
-    number = f"(row_number() OVER (PARTITION BY member ORDER BY name) - 1) DIV {tile} AS tile"
-    tiles = summarize(
-        memberships.selectExpr("*", number),
-        ["member", "tile"],
-        "sort_array(collect_list(name)) AS names",
+    memberships = materialize(rows.select(set_name, member).toDF("name", "member").distinct())
+    rank = F.row_number().over(Window.partitionBy("member").orderBy("name")) - 1
+    tiles = (
+        memberships.withColumn("tile", F.floor(rank / tile_size))
+        .groupBy("member", "tile")
+        .agg(F.sort_array(F.collect_list("name")).alias("names"))
     )
-    later = tiles.selectExpr(
-        "member", "names AS later_names", "explode(sequence(0L, tile)) AS tile"
+    later_tiles = tiles.select(
+        "member",
+        F.explode(F.sequence(F.lit(0), "tile")).alias("tile"),
+        F.col("names").alias("later_names"),
     )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A fixed number of partitions: the blocks are small to shuffle but large once unpacked.
-    blocks = summarize(
-        tiles.join(later, ["member", "tile"]), ["names", "later_names"], "count(*) AS members"
-    ).repartition(partitions, "later_names", "names")
-    shared = summarize(
-        blocks.selectExpr("*", "explode(names) AS a")
-        .selectExpr("*", "explode(later_names) AS b")
-        .where("a < b"),
-        ["a", "b"],
-        "sum(members) AS shared",
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (
+        tiles.join(later_tiles, ["member", "tile"])
+        .groupBy("names", "later_names")
+        .agg(F.count("*").alias("members"))
+        .repartition(partitions, "later_names", "names")
+    )
+    shared = (
+        blocks.withColumn("a", F.explode("names"))
+        .withColumn("b", F.explode("later_names"))
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.sum("members").alias("shared"))
     )
-    sizes = summarize(memberships, ["name"], "count(*) AS size")
-    for end in ("a", "b"):
-        shared = shared.join(sizes.selectExpr(f"name AS {end}", f"size AS size_{end}"), end)
-    return shared
+    sizes = memberships.groupBy("name").count()
+    return shared.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")

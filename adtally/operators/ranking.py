@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+Order = Sequence[Column | str]
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first `count` rows of each key in `order`, numbered from 1 in `place`.
 
     Spark applies the limit within every input partition before it shuffles, so no more than
     `count` rows per partition of a hot key come together.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", f"{place} AS place").where(f"place <= {count}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key in `order`."""
     return top_rows(rows, keys, order, 1).drop("place")

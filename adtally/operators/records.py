@@ -1,100 +1,111 @@
 """What a log record means: typed values, event flags and amounts.
 
-`interpret` adds these columns to rows that hold the trimmed fields, and Catalyst drops the ones
-that a job does not use:
+Records are rows with the 46 trimmed fields and the columns below. Catalyst drops those that a job
+does not use, so they are neither computed nor read from storage.
 
 * `mode`, `provider`, `order_no`, `creative_no`: the integer fields, null if unreadable
 * `bid_price`, `win_price`: the prices, null if unreadable
-* `reqdate`, `reqhour`: the report date and hour, as text and whether sensible or not
+* `stamp`, `reqdate`, `reqhour`: the compacted time and its date and hour, sensible or not
 * `epoch`, `day`: the time in seconds and its date, null unless the record holds a real time
 * `device_id`: the uuid, null for an anonymous record
 * `isshow`, `isclick`, `istakebid`, `issuccessbid` and the two audience flags: 1 or 0
 * `billable`, `cost`, and `payment` before margins
+
+The expressions take several hundred calls into the JVM to build, so they are built only once.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from adtally.functions.text import as_integer, as_number, trimmed
 from adtally.functions.times import compact_stamp, day_of, epoch_seconds
 from adtally.rules import CLICK_MODE, FIRST_EXCHANGE_ID, LAST_UNBILLED_ID, PRICE_UNIT, SHOW_MODE
 from adtally.schema import LOG_FIELDS
 
-# Select these, and not the 46 named columns, to carry a whole record. Trimming every named column
-# in one stage generates a method too large for the JVM to compile; the `fields` array does not.
-ALL_FIELDS = tuple(f"fields[{position}] AS {name}" for position, name in enumerate(LOG_FIELDS))
-
-_EFFECTIVE = "iseffective = '1'"
-_AT_EXCHANGE = f"{_EFFECTIVE} AND isbilling = '1' AND provider >= {FIRST_EXCHANGE_ID}"
-_BILLED_AD = f"order_no > {LAST_UNBILLED_ID} AND creative_no > {LAST_UNBILLED_ID}"
-
-
-def _flag(condition: str) -> str:
-    return f"IF({condition}, 1, 0)"
-
-
-# Each layer may use the columns of the layers before it.
-_LAYERS = (
-    {
-        "mode": as_integer("requestmode"),
-        "provider": as_integer("adplatformproviderid"),
-        "order_no": as_integer("adorderid"),
-        "creative_no": as_integer("adcreativeid"),
-        "bid_price": as_number("bidprice"),
-        "win_price": as_number("winprice"),
-        "stamp": compact_stamp("requestdate"),
-        "epoch": epoch_seconds("requestdate"),
-        "device_id": "IF(uuid = '', NULL, uuid)",
-    },
-    {
-        "isshow": _flag(f"{_EFFECTIVE} AND mode = {SHOW_MODE}"),
-        "isclick": _flag(f"{_EFFECTIVE} AND mode = {CLICK_MODE}"),
-        "istakebid": _flag(f"isbid = '1' AND {_AT_EXCHANGE}"),
-        "issuccessbid": _flag(f"iswin = '1' AND {_AT_EXCHANGE}"),
-        "independentaudience": _flag(f"{_EFFECTIVE} AND requestmode = '{SHOW_MODE}'"),
-        "independentaudienceclickaudience": _flag(f"{_EFFECTIVE} AND requestmode = '{CLICK_MODE}'"),
-        "reqdate": "substr(stamp, 1, 8)",
-        "reqhour": "substr(stamp, 9, 2)",
-        "day": day_of("epoch"),
-    },
-    {"billable": f"coalesce(istakebid = 1 AND {_BILLED_AD}, false)"},
-    {"cost": f"IF(billable, coalesce(win_price / {PRICE_UNIT}, 0D), 0D)"},
-    {"payment": "IF(cost > 0, cost, 0D)"},
-)
-
-
-def interpret(records: DataFrame) -> DataFrame:
-    """Add the columns that this module describes to rows with the 46 trimmed fields."""
-    for layer in _LAYERS:
-        records = records.selectExpr("*", *(f"{sql} AS {name}" for name, sql in layer.items()))
-    return records
-
 
 def from_columns(stored: DataFrame) -> DataFrame:
     """Read records that are stored as 46 untrimmed, nullable columns. Other columns are kept."""
-    others = [name for name in stored.columns if name not in LOG_FIELDS]
-    named = [f"{trimmed(name)} AS {name}" for name in LOG_FIELDS]
-    whole = _fields_array(f"array({', '.join(LOG_FIELDS)})")
-    return interpret(stored.selectExpr(*others, *named, whole))
+    return interpret(stored.withColumns(_trimmed_columns()))
 
 
 def from_tokens(rows: DataFrame) -> DataFrame:
     """Read records from the array `tokens`. Missing fields are empty and extra ones are ignored."""
-    named = [
-        f"{trimmed(f'get(tokens, {position})')} AS {name}"
-        for position, name in enumerate(LOG_FIELDS)
-    ]
-    whole = _fields_array(f"slice(tokens, 1, {len(LOG_FIELDS)})")
-    return interpret(rows.selectExpr("*", *named, whole))
+    return interpret(rows.withColumns(token_fields()))
 
 
-def _fields_array(values: str) -> str:
-    return f"transform({values}, logged -> {trimmed('logged')}) AS fields"
+def interpret(rows: DataFrame) -> DataFrame:
+    """Make records of rows that hold the 46 trimmed fields."""
+    return rows.withColumns(_typed_values()).withColumns(_meanings())
 
 
-def keep(records: DataFrame, condition: str) -> DataFrame:
+def keep(records: DataFrame, condition: Column | str) -> DataFrame:
     """The records that meet a condition on derived columns.
 
-    A plain filter is pushed beneath the derivation, where it trims and parses each field again
-    for every mention. A generator stays in place, so each value is computed once.
+    `where` would be pushed beneath the derivation, and there trim and parse a field again for every
+    mention of it. A generator stays in place, so each value is computed once.
     """
-    return records.selectExpr("*", f"explode(IF({condition}, array(0), NULL)) AS _").drop("_")
+    condition = F.expr(condition) if isinstance(condition, str) else condition
+    return records.withColumn("_", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_")
+
+
+@cache
+def token_fields() -> Mapping[str, Column]:
+    """Each field by name, as read from the array `tokens`."""
+    return {name: trimmed(F.get("tokens", position)) for position, name in enumerate(LOG_FIELDS)}
+
+
+@cache
+def _trimmed_columns() -> dict[str, Column]:
+    return {name: trimmed(F.col(name)) for name in LOG_FIELDS}
+
+
+@cache
+def _typed_values() -> dict[str, Column]:
+    return {
+        "mode": as_integer(F.col("requestmode")),
+        "provider": as_integer(F.col("adplatformproviderid")),
+        "order_no": as_integer(F.col("adorderid")),
+        "creative_no": as_integer(F.col("adcreativeid")),
+        "bid_price": as_number(F.col("bidprice")),
+        "win_price": as_number(F.col("winprice")),
+        "stamp": compact_stamp(F.col("requestdate")),
+        "epoch": epoch_seconds(F.col("requestdate")),
+        "device_id": F.when(F.col("uuid") != "", F.col("uuid")),
+    }
+
+
+@cache
+def _meanings() -> dict[str, Column]:
+    effective = _is_set("iseffective")
+    at_exchange = effective & _is_set("isbilling") & (F.col("provider") >= FIRST_EXCHANGE_ID)
+    bid = at_exchange & _is_set("isbid")
+    billed_ad = (F.col("order_no") > LAST_UNBILLED_ID) & (F.col("creative_no") > LAST_UNBILLED_ID)
+    billable = bid & billed_ad
+    cost = F.coalesce(F.when(billable, F.col("win_price") / PRICE_UNIT), F.lit(0.0))
+    # The audience flags compare the mode as text, so `02` is a show but no audience show.
+    mode, mode_text = F.col("mode"), F.col("requestmode")
+    return {
+        "isshow": _flag(effective & (mode == SHOW_MODE)),
+        "isclick": _flag(effective & (mode == CLICK_MODE)),
+        "istakebid": _flag(bid),
+        "issuccessbid": _flag(at_exchange & _is_set("iswin")),
+        "independentaudience": _flag(effective & (mode_text == str(SHOW_MODE))),
+        "independentaudienceclickaudience": _flag(effective & (mode_text == str(CLICK_MODE))),
+        "reqdate": F.substring("stamp", 1, 8),
+        "reqhour": F.substring("stamp", 9, 2),
+        "day": day_of(F.col("epoch")),
+        "billable": F.coalesce(billable, F.lit(False)),
+        "cost": cost,
+        "payment": F.greatest(F.lit(0.0), cost),
+    }
+
+
+def _is_set(field: str) -> Column:
+    return F.col(field) == "1"
+
+
+def _flag(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)

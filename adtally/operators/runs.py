@@ -1,50 +1,51 @@
 """Cutting a key's events into runs wherever they pause."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from adtally.functions.times import period_number
-from adtally.operators.totals import summarize
 
 SLOTS_PER_BLOCK = 8192
 
 
 def label_runs(
-    events: DataFrame, key: str, gap: int, slots_per_block: int = SLOTS_PER_BLOCK
+    events: DataFrame, key: str, position: str, gap: int, slots_per_block: int = SLOTS_PER_BLOCK
 ) -> DataFrame:
-    """Add `run_start`, the first `epoch` of the run: events at most `gap` seconds apart share one.
+    """Add `run_start`, the first `position` of the run. Events at most `gap` apart share one.
 
-    Events within a slot of `gap` seconds always share a run, so only slots are put in order, and
+    Events within a slot of width `gap` always share a run, so only slots are put in order, and
     only within blocks of slots. Runs that cross a border are joined up from one row per block.
     """
-    slotted = events.selectExpr("*", f"{period_number('epoch', gap)} AS slot")
-    slots = summarize(slotted, [key, "slot"], "min(epoch) AS opens", "max(epoch) AS closes")
-    slots = slots.selectExpr("*", f"{period_number('slot', slots_per_block)} AS block")
-
-    in_block = f"OVER (PARTITION BY {key}, block ORDER BY slot)"
-    local = slots.selectExpr(
-        "*", f"IF(opens - lag(closes) {in_block} <= {gap}, NULL, opens) AS starts"
-    ).selectExpr("*", f"max(starts) {in_block} AS local_start")
-
-    starts = local.join(_continued_runs(local, key, gap), [key, "block", "local_start"], "left")
-    starts = starts.selectExpr(key, "slot", "coalesce(earlier_start, local_start) AS run_start")
+    slotted = events.withColumn("slot", period_number(F.col(position), gap))
+    in_block = Window.partitionBy(key, "block").orderBy("slot")
+    pause = F.col("opens") - F.lag("closes").over(in_block)
+    slots = (
+        slotted.groupBy(key, "slot")
+        .agg(F.min(position).alias("opens"), F.max(position).alias("closes"))
+        .withColumn("block", period_number(F.col("slot"), slots_per_block))
+        .withColumn("starts", F.when(pause <= gap, None).otherwise(F.col("opens")))
+        .withColumn("local_start", F.max("starts").over(in_block))
+    )
+    starts = slots.join(_continued_runs(slots, key, gap), [key, "local_start"], "left").select(
+        key, "slot", F.coalesce("earlier_start", "local_start").alias("run_start")
+    )
     return slotted.join(starts, [key, "slot"]).drop("slot")
 
 
-def _continued_runs(local: DataFrame, key: str, gap: int) -> DataFrame:
+def _continued_runs(slots: DataFrame, key: str, gap: int) -> DataFrame:
     """The first run of each block that goes on from the block before, with its true start."""
-    blocks = summarize(
-        local,
-        [key, "block"],
-        "min(opens) AS opens",
-        "max(closes) AS closes",
-        "max(local_start) AS last_start",
+    blocks = slots.groupBy(key, "block").agg(
+        F.min("opens").alias("opens"),
+        F.max("closes").alias("closes"),
+        F.max("local_start").alias("last_start"),
     )
-    in_key = f"PARTITION BY {key} ORDER BY block"
-    before = f"OVER ({in_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    last_true_start = f"max(IF(continues AND last_start = opens, NULL, last_start)) {before}"
+    in_key = Window.partitionBy(key).orderBy("block")
+    passes_through = F.col("continues") & (F.col("last_start") == F.col("opens"))
+    true_start = F.when(passes_through, None).otherwise(F.col("last_start"))
+    before = in_key.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocks.selectExpr("*", f"opens - lag(closes) OVER ({in_key}) <= {gap} AS continues")
-        .selectExpr("*", f"{last_true_start} AS earlier_start")
+        blocks.withColumn("continues", F.col("opens") - F.lag("closes").over(in_key) <= gap)
+        .withColumn("earlier_start", F.max(true_start).over(before))
         .where("continues")
-        .selectExpr(key, "block", "opens AS local_start", "earlier_start")
+        .select(key, F.col("opens").alias("local_start"), "earlier_start")
     )

@@ -3,7 +3,10 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+Block = Sequence[Column | str]
 
 
 def count_steps(
@@ -11,9 +14,9 @@ def count_steps(
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
-    blocks: Sequence[Sequence[str]] = (),
+    blocks: Sequence[Block] = (),
 ) -> DataFrame:
-    """Count in `steps` how often the value `target` directly follows `origin` within a key.
+    """Count in `steps` how often the text `target` directly follows `origin` within a key.
 
     A null origin is the start of a sequence and a null target its end; values must not be null.
 
@@ -21,29 +24,26 @@ def count_steps(
     `order` into contiguous blocks, finest first: each level takes the steps within its blocks and
     hands on only their first and last value.
     """
-    stretches = items.selectExpr(*keys, *order, f"{value} AS head", f"{value} AS tail")
+    stretches = items.select(*keys, *order, F.col(value).alias("head"), F.col(value).alias("tail"))
+    step = F.struct("origin", F.col("head").alias("target"))
     steps = []
     for block in blocks:
         linked = _link(stretches, [*keys, *block], order)
-        steps.append(linked.where("origin IS NOT NULL").selectExpr("origin", "head AS target"))
+        steps.append(linked.where("origin IS NOT NULL").select(F.inline(F.array(step))))
         stretches = linked.where("origin IS NULL").drop("origin")
 
-    whole = _link(stretches, keys, order)
-    own = "named_struct('origin', origin, 'target', head)"
-    closing = "named_struct('origin', tail, 'target', string(NULL))"
-    steps.append(
-        whole.selectExpr(f"inline(IF(origin IS NULL, array({own}, {closing}), array({own})))")
-    )
-    counted = reduce(DataFrame.union, steps).groupBy("origin", "target").count()
-    return counted.withColumnRenamed("count", "steps")
+    # The first stretch of a sequence also reports its end.
+    end = F.struct(F.col("tail").alias("origin"), F.lit(None).cast("string").alias("target"))
+    outermost = F.when(F.col("origin").isNull(), F.array(step, end)).otherwise(F.array(step))
+    steps.append(_link(stretches, keys, order).select(F.inline(outermost)))
+    every_step = reduce(DataFrame.union, steps)
+    return every_step.groupBy("origin", "target").agg(F.count("*").alias("steps"))
 
 
-def _link(stretches: DataFrame, block: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _link(stretches: DataFrame, block: Block, order: Sequence[str]) -> DataFrame:
     """Give each stretch the `origin` that precedes it, and the `tail` of its whole block."""
-    window = f"PARTITION BY {', '.join(block)} ORDER BY {', '.join(order)}"
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return stretches.selectExpr(
-        "* EXCEPT (tail)",
-        f"lag(tail) OVER ({window}) AS origin",
-        f"last(tail) OVER ({window} {frame}) AS tail",
+    in_block = Window.partitionBy(*block).orderBy(*order)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return stretches.withColumns(
+        {"origin": F.lag("tail").over(in_block), "tail": F.last("tail").over(whole_block)}
     )

@@ -1,28 +1,51 @@
-"""Aggregation helpers."""
+"""Aggregates that many reports share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The names under which reports show their figures, and the column of a record that each adds up.
+FIGURES = {
+    "shows": "isshow",
+    "clicks": "isclick",
+    "bids": "istakebid",
+    "wins": "issuccessbid",
+    "payment": "payment",
+    "cost": "cost",
+}
 
-def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """`groupBy(keys).agg(aggregates)`, with both given as SQL text."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
 
+def figures(*names: str) -> list[Column]:
+    """Aggregates over records for some of `FIGURES`, and for `records`, their number."""
+    return [
+        (F.count("*") if name == "records" else F.sum(FIGURES[name])).alias(name) for name in names
+    ]
 
-def sums(names: Iterable[str]) -> list[str]:
+
+def sums(*names: str) -> list[Column]:
     """Aggregates that add up each column under its own name."""
-    return [f"sum({name}) AS {name}" for name in names]
+    return [F.sum(name).alias(name) for name in names]
+
+
+def sum_if(condition: Column, amount: Column | str) -> Column:
+    """The sum of `amount` over the rows that meet a condition, and 0 if none does."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return F.sum(F.when(condition, amount).otherwise(0))
+
+
+def most_frequent(value: Column, count: str) -> Column:
+    """The non-null value with the highest `count`, and of several such the smallest."""
+    return F.min_by(value, F.when(value.isNotNull(), F.struct(-F.col(count), value)))
 
 
-def roll_up(finest: DataFrame, grains: Mapping[str, str], *aggregates: str) -> DataFrame:
+def roll_up(finest: DataFrame, grains: Mapping[str, str], *aggregates: Column) -> DataFrame:
     """Subtotals along a hierarchy, with the level of each row named in `grain`.
 
     `grains` maps each column of the hierarchy, coarsest first, to the name of its level. Pass rows
     that are already aggregated by all of them, since a rollup copies its input once per level.
     """
-    levels = ", ".join(f"'{name}'" for name in [*reversed(grains.values()), "total"])
-    grain = f"elt(bit_count(grouping_id()) + 1, {levels}) AS grain"
-    rolled = finest.rollup(*grains).agg(*map(F.expr, [grain, *aggregates]))
-    return rolled.selectExpr("grain", "* EXCEPT (grain)")
+    levels = F.lit([*reversed(grains.values()), "total"])
+    grain = levels[F.bit_count(F.grouping_id())].alias("grain")
+    rolled = finest.rollup(*grains).agg(*aggregates, grain)
+    return rolled.select("grain", *rolled.columns[:-1])

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from adtally.functions.times import period_number
+from adtally.operators.totals import sum_if
 
 
 def trailing_counts(
@@ -19,19 +21,23 @@ def trailing_counts(
     at the same offset of the next, so each period is settled alone from at most two spans of
     ticks, however hot the key, and by running sums that take linear time.
     """
-    moves = ticks.selectExpr("*", "explode(array(false, true)) AS _leaves").selectExpr(
-        "*",
-        f"{period_number('epoch', span)} + int(_leaves) AS _period",
-        f"pmod(epoch, {span}) AS _offset",
+    leaves, events, offset = F.col("_leaves"), F.col("events"), F.col("_offset")
+    moves = ticks.withColumn("_leaves", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "_period": period_number(F.col("epoch"), span) + leaves.cast("int"),
+            "_offset": F.pmod("epoch", span),
+        }
     )
-    period = f"PARTITION BY {', '.join(keys)}, _period ORDER BY _offset, _leaves DESC"
-    so_far = f"OVER ({period} ROWS UNBOUNDED PRECEDING)"
-    whole = f"OVER ({period} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    opening = f"sum(IF(_leaves, events, 0)) {whole}"
-    added = [f"{opening} + sum(IF(_leaves, -events, events)) {so_far} AS in_span"]
+    period = Window.partitionBy(*keys, "_period").orderBy(offset, leaves.desc())
+    so_far = period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = period.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    opening = sum_if(leaves, events).over(whole)
+    added = {"in_span": opening + F.sum(F.when(leaves, -events).otherwise(events)).over(so_far)}
     if latest:
-        entered = f"last(IF(_leaves, NULL, {latest}), true) {so_far}"
-        carried = f"last(IF(_leaves, {latest}, NULL), true) {whole}"
-        leaves_at = f"max(IF(_leaves AND {latest} IS NOT NULL, _offset, NULL)) {whole}"
-        added.append(f"coalesce({entered}, IF({leaves_at} > _offset, {carried}, NULL)) AS latest")
-    return moves.selectExpr("*", *added).where("NOT _leaves").drop("_leaves", "_period", "_offset")
+        value = F.col(latest)
+        entered = F.last(F.when(~leaves, value), ignorenulls=True).over(so_far)
+        carried = F.last(F.when(leaves, value), ignorenulls=True).over(whole)
+        carried_until = F.max(F.when(leaves & value.isNotNull(), offset)).over(whole)
+        added["latest"] = F.coalesce(entered, F.when(offset < carried_until, carried))
+    return moves.withColumns(added).where(~leaves).drop("_leaves", "_period", "_offset")

@@ -1,34 +1,31 @@
 """The audience state, and exact and estimated audience figures."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.jobs.upkeep import rebuild_audience
 from adtally.operators.bloom import build_filter
+from adtally.operators.first_seen import first_sightings
 from adtally.operators.lines import accepted, check_lines
-from adtally.reports import audience, estimates
+from adtally.plans.workspace import starting_state
+from adtally.reports import audience, estimates, feeds
 from adtally.session import work_folder
 from adtally.sources.tables import archive, pending_lines, read_table
-from adtally.stores.audience_state import AudienceState
 from adtally.stores.plain import write_table
 
 
-def starting_state(spark: SparkSession, data_dir: str) -> AudienceState:
-    """A new audience state that holds the stored keys."""
-    state = AudienceState(spark, work_folder(spark, "audience"))
-    state.take_over(read_table(spark, data_dir, "audience_keys"))
-    return state
-
-
 def audience_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the keys of the pending lines to the state, and return all keys with where they came from."""
+    """Add the keys of the pending lines to the state, and return all keys with their origin."""
     state = starting_state(spark, data_dir)
     lines = pending_lines(spark, data_dir).withColumnRenamed("file_name", "source")
-    state.add("pending", "batch", accepted(check_lines(lines)), order=["source"])
-    return state.read().selectExpr(
+    sightings = first_sightings(accepted(check_lines(lines)), order=["source"], carry=["source"])
+    state.add("pending", "batch", sightings)
+    is_new = F.col("job").isNotNull()
+    return state.read().select(
         "row_key",
-        "job IS NOT NULL AS is_new",
-        "source AS file_name",
-        "IF(job IS NULL, written_at, NULL) AS old_written_at",
+        is_new.alias("is_new"),
+        F.col("source").alias("file_name"),
+        F.when(~is_new, F.col("written_at")).alias("old_written_at"),
     )
 
 
@@ -38,6 +35,11 @@ def audience_state_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_audience(state, archive(spark, data_dir), work_folder(spark, "rebuild-audit"))
 
 
+def audience_state_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored keys that lack their counterpart, by day, to show when writes were lost."""
+    return feeds.unpaired_keys(read_table(spark, data_dir, "audience_keys"))
+
+
 def audience_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different ads and devices that share an audience key, and so undercount new audience."""
     return audience.key_collisions(archive(spark, data_dir))
@@ -63,6 +65,11 @@ def frequency_cap_excess(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.cap_excess(archive(spark, data_dir))
 
 
+def creative_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each ad's click rate wears off as the same people see it on more days."""
+    return audience.fatigue(archive(spark, data_dir))
+
+
 def audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day's new devices that comes back on later days."""
     return audience.retention(archive(spark, data_dir))
@@ -90,7 +97,7 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_new_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ad's new audience in the pending lines, judged by a stored Bloom filter of the state."""
+    """Each ad's new audience in the pending lines, by a stored Bloom filter of the state."""
     summary = build_filter(read_table(spark, data_dir, "audience_keys"), "row_key")
     summary = write_table(summary, work_folder(spark, "audience-filter"))
     return estimates.new_audience(accepted(check_lines(pending_lines(spark, data_dir))), summary)
@@ -98,5 +105,6 @@ def approx_new_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_user_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole histories of a stable tenth of the devices, and list their records."""
-    panel = write_table(estimates.user_panel(archive(spark, data_dir)), work_folder(spark, "panel"))
-    return panel.select("record_id", "uuid", "advertisersid", "weight")
+    panel = estimates.user_panel(read_table(spark, data_dir, "ad_records"))
+    stored = write_table(panel, work_folder(spark, "panel"))
+    return stored.select("record_id", "uuid", "advertisersid", "weight")

@@ -1,51 +1,69 @@
-"""Parsing and checking the input."""
+"""Parsing, checking and repairing the input."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.jobs.ingest import LINE_ID, build_log_table, screen_lines, sort_lines
+from adtally.jobs.ingest import sort_lines, store_log_table
 from adtally.operators.lines import accepted, check_lines
-from adtally.reports import quality
-from adtally.schema import ddl
+from adtally.reports import feeds, quality, repairs
+from adtally.schema import GROUP, LINE_ID
 from adtally.session import work_folder
 from adtally.sources.messages import message_lines
 from adtally.sources.tables import archive, pending_lines, read_table
-from adtally.stores.dated_table import DatedTable
 from adtally.stores.plain import write_table
 
 
 def pending_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which log files are done and which wait, with their sizes and the order they are due in."""
-    files, lines = read_table(spark, data_dir, "log_files"), read_table(spark, data_dir, "log_lines")
-    return quality.file_listing(files, lines)
+    files = read_table(spark, data_dir, "log_files")
+    return quality.file_listing(files, read_table(spark, data_dir, "log_lines"))
 
 
 def parsed_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending lines as the 58-column log table, stored by report date."""
-    folder = work_folder(spark, "log-table")
-    records = screen_lines(pending_lines(spark, data_dir), f"{folder}/quarantine")
-    rows = build_log_table(records, read_table(spark, data_dir, "audience_keys"))
-    table = DatedTable(spark, f"{folder}/table", ddl(rows.schema))
-    table.create(rows)
-    return table.read()
+    lines, known_keys = pending_lines(spark, data_dir), read_table(spark, data_dir, "audience_keys")
+    return store_log_table(lines, known_keys, work_folder(spark, "log-table")).read()
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort all lines into accepted and quarantined ones, and return the latter with their reason."""
-    _, quarantined = sort_lines(read_table(spark, data_dir, "log_lines"), work_folder(spark, "lines"))
+    """Sort all lines into accepted and quarantined ones, and return the latter with the reason."""
+    lines = read_table(spark, data_dir, "log_lines")
+    _, quarantined = sort_lines(lines, work_folder(spark, "lines"))
     return quarantined
 
 
 def repair_shifted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shows and cost of lines with extra fields, once commas in the app name are allowed for."""
-    repaired = quality.repair_shifts(read_table(spark, data_dir, "log_lines"))
+    """The shows and cost of lines with extra fields, once commas in app names are allowed for."""
+    repaired = repairs.repair_shifts(read_table(spark, data_dir, "log_lines"))
     return repaired.select(*LINE_ID, "status", "commas", "appname", "uuid", "isshow", "cost")
 
 
+def recover_glued_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that no report counts because they are glued to the end of another line."""
+    recovered = repairs.unglue(read_table(spark, data_dir, "log_lines"))
+    return recovered.select(*LINE_ID, "part", *GROUP, "uuid", "isshow", "isclick", "cost")
+
+
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each of the archive's 46 fields, for spotting broken senders."""
     return quality.field_profile(read_table(spark, data_dir, "ad_records"))
 
 
+def log_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log file's faults, repeats and time span, for spotting a broken collector."""
+    return feeds.file_health(check_lines(read_table(spark, data_dir, "log_lines")))
+
+
+def message_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets that each partition delivered, to show whether any message was lost."""
+    return feeds.offset_ranges(read_table(spark, data_dir, "ad_messages"))
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each collector's records arrive, for choosing when to close an hour."""
+    messages = message_lines(read_table(spark, data_dir, "ad_messages"))
+    return feeds.arrival_delays(check_lines(messages))
+
+
 def file_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that only the files or only the messages carry, and the cost that both report."""
     files = read_table(spark, data_dir, "log_lines")
@@ -55,5 +73,6 @@ def file_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive without its copies, and return what the copies of each record had added."""
-    kept = write_table(quality.distinct_records(archive(spark, data_dir)), work_folder(spark, "kept"))
+    distinct = quality.distinct_records(archive(spark, data_dir))
+    kept = write_table(distinct, work_folder(spark, "kept"))
     return kept.select("record_id", "sessionid", "advertisersid", "copies", "excess_cost")

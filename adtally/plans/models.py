@@ -24,7 +24,7 @@ def device_households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookalike_audience(spark: SparkSession, data_dir: str, advertiser: str = "17") -> DataFrame:
-    """Every device's closeness, through shared apps, to the people who clicked an advertiser's ads."""
+    """Every device's closeness, through shared apps, to those who clicked an advertiser's ads."""
     return lookalike_scores(archive(spark, data_dir), advertiser)
 
 
@@ -35,17 +35,17 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_probability_model(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """The chance of a click for each show from `cutoff` on."""
-    return ClickModel().backtest(archive(spark, data_dir), cutoff, work_folder(spark, "click-model"))
+    return ClickModel().backtest(archive(spark, data_dir), cutoff, work_folder(spark, "clicks"))
 
 
 def win_probability_model(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """The chance of winning for each bid from `cutoff` on."""
-    return WinModel().backtest(archive(spark, data_dir), cutoff, work_folder(spark, "win-model"))
+    return WinModel().backtest(archive(spark, data_dir), cutoff, work_folder(spark, "wins"))
 
 
 def win_price_model(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """The predicted clearing price of each win from `cutoff` on."""
-    return PriceModel().backtest(archive(spark, data_dir), cutoff, work_folder(spark, "price-model"))
+    return PriceModel().backtest(archive(spark, data_dir), cutoff, work_folder(spark, "prices"))
 
 
 def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,26 @@
 
 from functools import partial, reduce
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.jobs.ingest import build_log_table, screen_lines
-from adtally.jobs.margins import load_current_margins
-from adtally.jobs.offline import OfflineReportJob
-from adtally.jobs.reporter import Reporter, ReportStore
-from adtally.operators.lines import accepted, check_lines
-from adtally.plans.audience import starting_state
-from adtally.plans.streams import message_replay
-from adtally.reports import hourly
-from adtally.reports.sql_reports import HOURLY_REPORT_SQL, LOG_VIEW, ReportSet, run_sql
+from adtally.jobs.ingest import report_afresh, report_with_margins, run_reports
+from adtally.jobs.margins import MarginFeed
+from adtally.jobs.offline import OfflineReportJob, run_offline_report
+from adtally.jobs.reporter import Reporter
+from adtally.plans.workspace import (
+    empty_store,
+    message_stream,
+    restored_logs,
+    run_in_arrival_order,
+    starting_state,
+)
+from adtally.reports.hourly import merge_partials
+from adtally.reports.sql_reports import HOURLY_REPORT_SQL, ReportSet
 from adtally.rules import CORRECTED
-from adtally.schema import GROUP, LOG_TABLE_SCHEMA, SUMS
+from adtally.schema import GROUP, SUMS
 from adtally.session import work_folder
-from adtally.sources.log_folder import LogFolder, restore_logs
 from adtally.sources.tables import pending_lines, read_table
-from adtally.stores.audience_state import AudienceState
 from adtally.streaming.reports import ReportStream, start_streaming_report
 
 BREAKDOWNS = {
@@ -29,84 +30,72 @@ BREAKDOWNS = {
     "slot": "adspacetype",
     "pay_mode": "paymode",
 }
-BREAKDOWN_SQL = f"""
-    SELECT {{key}} AS report_key, count(*) AS records, sum(isshow) AS shows,
+BREAKDOWN_SQL = """
+    SELECT {key} AS report_key, count(*) AS records, sum(isshow) AS shows,
            sum(isclick) AS clicks, sum(payment) AS payment, sum(cost) AS cost
-    FROM {LOG_VIEW}
-    GROUP BY {{key}}
+    FROM adloginfo
+    GROUP BY {key}
 """
-PROVINCE_AUDIENCE_SQL = f"""
+PROVINCE_AUDIENCE_SQL = """
     SELECT provincename, count(*) AS records, sum(isshow) AS shows, sum(isclick) AS clicks,
            sum(cost) AS cost, sum(newaudience) AS new_audience
-    FROM {LOG_VIEW}
+    FROM adloginfo
     GROUP BY provincename
 """
 
 
 def hourly_ad_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten sums per ad and hour over the pending lines, new audience included."""
-    records = screen_lines(pending_lines(spark, data_dir), work_folder(spark, "quarantine"))
-    table = build_log_table(records, read_table(spark, data_dir, "audience_keys"))
-    return run_sql(table, HOURLY_REPORT_SQL)
+    reports = ReportSet({"hourly": HOURLY_REPORT_SQL})
+    lines, known_keys = pending_lines(spark, data_dir), read_table(spark, data_dir, "audience_keys")
+    return run_reports(lines, reports, work_folder(spark, "hourly"), known_keys)["hourly"]
 
 
 def corrected_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly report under the corrected rules, with new audience tied to shows and clicks."""
-    lines = pending_lines(spark, data_dir)
-    records = screen_lines(lines, work_folder(spark, "quarantine"), CORRECTED)
     margins = read_table(spark, data_dir, "advertiser_margins")
-    documents = hourly.hourly_sums(hourly.with_margins(records, margins, CORRECTED))
-    return hourly.with_new_audience(documents, hourly.first_shows_and_clicks(records))
+    path = work_folder(spark, "corrected")
+    return report_afresh(pending_lines(spark, data_dir), margins, CORRECTED, path)
 
 
 def offline_report_with_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of the pending lines, priced by the margin service's last response."""
-    store = ReportStore(spark, work_folder(spark, "reports"))
-    responses = read_table(spark, data_dir, "margin_documents")
-    margins = load_current_margins(responses, f"{store.path}/margin-problems")
-    records = screen_lines(pending_lines(spark, data_dir), f"{store.path}/faulty-lines")
-    if margins is not None:
-        records = hourly.with_margins(records, margins)
-    store.documents.append("pending", hourly.hourly_sums(records))
+    store = empty_store(spark)
+    responses = partial(read_table, spark, data_dir, "margin_documents")
+    feed = MarginFeed(spark, f"{store.path}/margins", responses)
+    report_with_margins(pending_lines(spark, data_dir), feed, store, "pending")
     return store.documents.read().select(*GROUP, *SUMS)
 
 
 def multi_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four SQL breakdowns from one reading of the pending lines, each through its own output."""
     reports = ReportSet({name: BREAKDOWN_SQL.format(key=key) for name, key in BREAKDOWNS.items()})
-    records = accepted(check_lines(pending_lines(spark, data_dir)))
-    table = build_log_table(records, read_table(spark, data_dir, "audience_keys"))
-    outputs = reports.write_all(table.selectExpr(*LOG_TABLE_SCHEMA.names), work_folder(spark, "reports"))
+    outputs = run_reports(pending_lines(spark, data_dir), reports, work_folder(spark, "breakdowns"))
     named = (rows.select(F.lit(name).alias("report_name"), "*") for name, rows in outputs.items())
     return reduce(DataFrame.union, named)
 
 
 def offline_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job over the logs, and return the documents that it stored for each file."""
-    reporter = _reporter(spark, data_dir)
-    OfflineReportJob(_logs(spark, data_dir), reporter).run()
-    return reporter.store.documents.read().selectExpr("source AS file_name", *GROUP, *SUMS)
+    logs, store = restored_logs(spark, data_dir), empty_store(spark)
+    state = starting_state(spark, data_dir)
+    run_offline_report(spark, logs.folder.path, store.path, state.folder.path, logs.line_end)
+    return store.documents.read().select(F.col("source").alias("file_name"), *GROUP, *SUMS)
 
 
 def streaming_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming job over the messages, and return its documents added up per group."""
-    reporter = _reporter(spark, data_dir)
-    start = partial(
-        start_streaming_report,
-        report_store=reporter.store.path,
-        audience_state=reporter.audience.folder.path,
-        interval=None,
-    )
-    message_replay(spark, data_dir).play(start)
-    return hourly.merge_partials(reporter.store.documents.read())
+    store, state = empty_store(spark), starting_state(spark, data_dir)
+    messages = message_stream(spark, data_dir)
+    query = start_streaming_report(messages, store.path, state.folder.path, interval=None)
+    query.awaitTermination()
+    return merge_partials(store.documents.read())
 
 
 def batch_then_stream_shared_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both jobs on one store and one audience state, so that nobody is new to both."""
-    reporter = _reporter(spark, data_dir)
-    OfflineReportJob(_logs(spark, data_dir), reporter).run()
-    message_replay(spark, data_dir).play(ReportStream(reporter).start)
-    return reporter.totals(by=["job"]).select(
+    totals = _run_both_jobs(spark, data_dir, ReportSet()).totals("job")
+    return totals.select(
         "job", *GROUP, "isshowsum", "isclicksum", "newaudiencesum", "newclickaudiencesum"
     )
 
@@ -115,76 +104,11 @@ def custom_sql_report(
     spark: SparkSession, data_dir: str, sql: str = PROVINCE_AUDIENCE_SQL
 ) -> DataFrame:
     """Have both jobs run `sql` over each file and each micro-batch, and return what they stored."""
-    reporter = _reporter(spark, data_dir, ReportSet({"custom": sql}))
-    OfflineReportJob(_logs(spark, data_dir), reporter).run()
-    message_replay(spark, data_dir).play(ReportStream(reporter).start)
-    return reporter.results("custom")
-
-
-def offline_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a crash of the batch job, and return what the stores hold per file afterwards.
-
-    The first run stores half of the files and stops when it has marked only some of those.
-    """
-    reporter, logs = _reporter(spark, data_dir), _logs(spark, data_dir)
-    if waiting := logs.pending():
-        interrupted = OfflineReportJob(logs, reporter, files_per_batch=len(waiting) // 2 + 1)
-        batch = interrupted.next_batch(waiting)
-        interrupted.store(batch)
-        for log in batch.logs[: len(batch.logs) // 2]:
-            logs.mark_done(log)
-
-    reporter = _reopened(reporter)
-    OfflineReportJob(logs, reporter).run()
-    files = pending_lines(spark, data_dir).select("file_name").distinct()
-    stored = reporter.source_summary().withColumnRenamed("source", "file_name")
-    return files.join(stored, "file_name", "left").fillna(0)
-
-
-def streaming_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a crash of the streaming job, and return its store per advertiser and date.
-
-    The second micro-batch fails when it is stored but its progress is not, and is then replayed.
-    """
-    reporter, replay = _reporter(spark, data_dir), message_replay(spark, data_dir)
-    if replay.deliver():
-        replay.catch_up(ReportStream(reporter).start)
-    if replay.deliver():
-        try:
-            replay.catch_up(_CrashAfterStoring(reporter).start)
-        except StreamingQueryException as error:
-            if _RehearsedCrash.__name__ not in str(error):
-                raise
-
-    reporter = _reopened(reporter)
-    while replay.deliver():
-        pass
-    replay.catch_up(ReportStream(reporter).start)
-    return hourly.merge_partials(reporter.store.documents.read(), ["advertisersid", "reqdate"])
-
-
-class _RehearsedCrash(Exception):
-    """Stops a stream on purpose."""
-
-
-class _CrashAfterStoring(ReportStream):
-    def write(self, batch_id: str, rows: DataFrame) -> None:
-        super().write(batch_id, rows)
-        raise _RehearsedCrash(batch_id)
-
-
-def _reporter(spark: SparkSession, data_dir: str, reports: ReportSet | None = None) -> Reporter:
-    """An empty report store, and an audience state that starts from the stored keys."""
-    store = ReportStore(spark, work_folder(spark, "reports"))
-    return Reporter(store, starting_state(spark, data_dir), reports=reports)
-
-
-def _reopened(reporter: Reporter) -> Reporter:
-    """A reporter that knows nothing of an earlier one but the paths of its stores."""
-    spark = reporter.store.spark
-    state = AudienceState(spark, reporter.audience.folder.path)
-    return Reporter(ReportStore(spark, reporter.store.path), state)
+    return _run_both_jobs(spark, data_dir, ReportSet({"custom": sql})).results("custom")
 
 
-def _logs(spark: SparkSession, data_dir: str) -> LogFolder:
-    return restore_logs(read_table(spark, data_dir, "log_lines"), work_folder(spark, "logs"))
+def _run_both_jobs(spark: SparkSession, data_dir: str, reports: ReportSet) -> Reporter:
+    reporter = Reporter(empty_store(spark), starting_state(spark, data_dir), reports=reports)
+    OfflineReportJob(restored_logs(spark, data_dir), reporter).run()
+    run_in_arrival_order(ReportStream(reporter), data_dir)
+    return reporter

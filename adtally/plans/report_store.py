@@ -12,7 +12,7 @@ from adtally.schema import GROUP, SUMS
 from adtally.session import work_folder
 from adtally.sources.tables import SCHEMAS, archive, pending_lines, stored_documents
 from adtally.stores.dated_table import DatedTable
-from adtally.stores.json_export import export_documents, read_export
+from adtally.stores.documents import export_documents, read_export
 from adtally.stores.plain import write_table
 
 BACKFILL_DATES = ("20240329", "20240330", "20240331")
@@ -23,8 +23,8 @@ def merge_report_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = merge_partials(
         stored_documents(spark, data_dir),
         GROUP,
-        "count(*) AS documents",
-        "max(written_at) AS last_written_at",
+        F.count("*").alias("documents"),
+        F.max("written_at").alias("last_written_at"),
     )
     return write_table(totals, work_folder(spark, "totals"))
 
@@ -34,8 +34,12 @@ def report_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = HourlyTotals(spark, work_folder(spark, "totals"))
     totals.start_from(stored_documents(spark, data_dir))
     totals.apply(pending_lines(spark, data_dir))
-    outcome = "CASE WHEN NOT from_logs THEN 'kept' WHEN from_documents THEN 'updated' ELSE 'inserted' END"
-    return totals.read().selectExpr(*GROUP, *SUMS, f"{outcome} AS outcome")
+    outcome = (
+        F.when(~F.col("from_logs"), "kept")
+        .when(F.col("from_documents"), "updated")
+        .otherwise("inserted")
+    )
+    return totals.table.read().select(*GROUP, *SUMS, outcome.alias("outcome"))
 
 
 def drop_reappended_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +57,14 @@ def report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_date_backfill(
     spark: SparkSession, data_dir: str, dates: Sequence[str] = BACKFILL_DATES
 ) -> DataFrame:
-    """Restate `dates` from the archive in a copy of the store, and total it by date and advertiser."""
+    """Restate `dates` from the archive in a copy of the store; total it by date and advertiser."""
     store = DatedTable(spark, work_folder(spark, "reports"), SCHEMAS["stored_reports"])
     store.create(stored_documents(spark, data_dir))
     backfill(store, archive(spark, data_dir), dates)
-    totals = merge_partials(store.read(), ["reqdate", "advertisersid"], "count(*) AS documents")
-    restated = F.col("reqdate").isin(*dates).eqNullSafe(True).alias("restated")
-    return totals.select("reqdate", "advertisersid", restated, "documents", *SUMS)
+    keys = ["reqdate", "advertisersid"]
+    totals = merge_partials(store.read(), keys, F.count("*").alias("documents"))
+    restated = F.col("reqdate").isin(list(dates)).eqNullSafe(True).alias("restated")
+    return totals.select(*keys, restated, "documents", *SUMS)
 
 
 def campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,92 +1,81 @@
-"""The streaming jobs, each run over a replay of the stored input."""
+"""The streaming jobs, each run over the stored input."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.plans.audience import starting_state
+from adtally.plans.workspace import run_in_arrival_order, run_over_messages, starting_state
 from adtally.session import work_folder
 from adtally.sources.log_folder import LogFolder, restore_logs
-from adtally.sources.messages import MessageReplay
 from adtally.sources.tables import read_table
 from adtally.stores.files import Folder
 from adtally.streaming.audience import HourlyReach, NewAudience
-from adtally.streaming.base import StreamJob
 from adtally.streaming.billing import LiveBilling
 from adtally.streaming.event_time import ClickShowJoin, SlidingClickRate, UserVisits
 from adtally.streaming.intake import LateCorrections, MessageTriage, RecordDeduplication
 from adtally.streaming.reports import LogFolderTotals, MinutePartials
 
 
-def message_replay(spark: SparkSession, data_dir: str) -> MessageReplay:
-    """The stored messages, ready to be streamed in order of arrival."""
-    return MessageReplay(read_table(spark, data_dir, "ad_messages"), work_folder(spark, "replay"))
-
-
-def _result_of(job: StreamJob, data_dir: str) -> DataFrame:
-    message_replay(job.spark, data_dir).play(job.start)
-    return job.read()
-
-
 def stream_minute_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """One partial hourly report for every minute of arrivals."""
-    return _result_of(MinutePartials(spark, work_folder(spark, "partials")), data_dir)
+    return run_over_messages(MinutePartials(spark, work_folder(spark, "partials")), data_dir)
 
 
 def stream_message_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the deliveries of each partition."""
-    return _result_of(MessageTriage(spark, work_folder(spark, "triage")), data_dir)
+    return run_over_messages(MessageTriage(spark, work_folder(spark, "triage")), data_dir)
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per ad with every record counted once, despite redeliveries and retries."""
-    return _result_of(RecordDeduplication(spark, work_folder(spark, "clean")), data_dir)
+    return run_over_messages(RecordDeduplication(spark, work_folder(spark, "clean")), data_dir)
 
 
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each advertiser's hours moved after they were closed."""
-    return _result_of(LateCorrections(spark, work_folder(spark, "corrections")), data_dir)
+    return run_over_messages(LateCorrections(spark, work_folder(spark, "corrections")), data_dir)
 
 
 def stream_billing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's daily spend at the stored margins."""
     margins = read_table(spark, data_dir, "advertiser_margins")
-    return _result_of(LiveBilling(spark, work_folder(spark, "billing"), margins), data_dir)
+    return run_over_messages(LiveBilling(spark, work_folder(spark, "billing"), margins), data_dir)
 
 
 def stream_new_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience keys that the messages add to the state, with their first arrival."""
-    state = starting_state(spark, data_dir)
-    return _result_of(NewAudience(spark, work_folder(spark, "new-audience"), state), data_dir)
+    job = NewAudience(spark, work_folder(spark, "new-audience"), starting_state(spark, data_dir))
+    return run_over_messages(job, data_dir)
 
 
 def stream_approx_hourly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of people shown per advertiser and hour."""
-    return _result_of(HourlyReach(spark, work_folder(spark, "reach")), data_dir)
+    return run_over_messages(HourlyReach(spark, work_folder(spark, "reach")), data_dir)
 
 
 def stream_sliding_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advertiser's click rate over 15 minutes, every 5 minutes."""
-    return _result_of(SlidingClickRate(spark, work_folder(spark, "click-rate")), data_dir)
+    return run_in_arrival_order(SlidingClickRate(spark, work_folder(spark, "rates")), data_dir)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's visits, the open ones included."""
-    return _result_of(UserVisits(spark, work_folder(spark, "visits")), data_dir)
+    return run_in_arrival_order(UserVisits(spark, work_folder(spark, "visits")), data_dir)
 
 
 def stream_click_show_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click with the shows of its auction in the half hour before, or with none."""
-    return _result_of(ClickShowJoin(spark, work_folder(spark, "clicks")), data_dir)
+    return run_in_arrival_order(ClickShowJoin(spark, work_folder(spark, "clicks")), data_dir)
 
 
 def stream_log_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals over a watched folder, into which the logs arrive before two separate runs."""
     root = Folder(spark, work_folder(spark, "watched"))
-    restored = restore_logs(read_table(spark, data_dir, "log_lines"), root / "outbox")
-    watched = LogFolder(spark, root / "inbox", restored.line_separator)
+    root.create("inbox")
+    outbox = restore_logs(read_table(spark, data_dir, "log_lines"), root / "outbox")
+    inbox = LogFolder(spark, root / "inbox", outbox.line_end)
     job = LogFolderTotals(spark, root / "job")
-    logs = [entry.name for entry in restored.folder.entries() if entry.is_folder]
+    logs = outbox.logs()
     for arriving in (logs[: len(logs) // 2], logs[len(logs) // 2 :]):
-        for name in arriving:
-            root.move(f"outbox/{name}", f"inbox/{name}")
-        job.start(watched.watch()).awaitTermination()
+        for log in arriving:
+            root.move(f"outbox/{log.name}", f"inbox/{log.name}")
+        job.start(inbox.watch()).awaitTermination()
     return job.read()

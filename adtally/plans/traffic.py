@@ -17,7 +17,7 @@ def app_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def terminal_cube_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery and money by carrier, network, operating system and device type, with all subtotals."""
+    """Delivery and money by carrier, network, system and device type, with all subtotals."""
     return delivery.by_terminal(archive(spark, data_dir))
 
 

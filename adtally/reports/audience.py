@@ -1,18 +1,19 @@
 """Exact figures on the people that ads reached. A person is a record's non-empty uuid."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from adtally.functions.keys import audience_key
+from adtally.functions.keys import audience_id, audience_key
 from adtally.functions.times import DAY
 from adtally.operators.overlap import shared_members
 from adtally.operators.ranking import top_rows
 from adtally.operators.records import keep
-from adtally.operators.totals import summarize, sums
+from adtally.operators.totals import figures, sum_if, sums
 from adtally.operators.trailing import trailing_counts
 from adtally.schema import AD, GROUP, ORDER
 
-SHOWN_TO_USER = "isshow = 1 AND uuid != ''"
-TIMED_SHOW_TO_USER = f"{SHOWN_TO_USER} AND epoch IS NOT NULL"
+SHOW_TO_USER = "isshow = 1 AND uuid != ''"
+TIMED_SHOW_TO_USER = "isshow = 1 AND uuid != '' AND epoch IS NOT NULL"
 
 
 def key_collisions(records: DataFrame) -> DataFrame:
@@ -20,156 +21,178 @@ def key_collisions(records: DataFrame) -> DataFrame:
 
     The one with the earliest record `is_first`; the others never count as new audience.
     """
-    identities = summarize(
-        records, [*AD, "uuid"], "count(*) AS records", "min(record_id) AS first_record"
-    ).selectExpr("*", f"{audience_key('show')} AS row_key")
-    same_key = "OVER (PARTITION BY row_key)"
-    return identities.selectExpr(
+    identities = (
+        records.groupBy(*AD, "uuid")
+        .agg(*figures("records"), F.min("record_id").alias("first_record"))
+        .withColumn("row_key", audience_key("show", audience_id()))
+    )
+    same_key = Window.partitionBy("row_key")
+    return identities.select(
         *AD,
         "uuid",
         "row_key",
-        f"count(*) {same_key} AS sharers",
+        F.count("*").over(same_key).alias("sharers"),
         "records",
-        f"first_record = min(first_record) {same_key} AS is_first",
+        (F.col("first_record") == F.min("first_record").over(same_key)).alias("is_first"),
     ).where("sharers > 1")
 
 
 def unique_audience(records: DataFrame) -> DataFrame:
     """Per ad and hour, the distinct people behind the report's two audience sums."""
-    shown, clicked = "independentaudiencesum", "independentaudienceclickaudiencesum"
-    per_device = summarize(
-        keep(records, "independentaudience + independentaudienceclickaudience > 0"),
-        [*GROUP, "uuid"],
-        f"sum(independentaudience) AS {shown}",
-        f"sum(independentaudienceclickaudience) AS {clicked}",
-    )
-    return summarize(
-        per_device,
-        GROUP,
-        *sums([shown, clicked]),
-        f"count_if(uuid != '' AND {shown} > 0) AS shown_users",
-        f"count_if(uuid != '' AND {clicked} > 0) AS clicking_users",
-        f"sum(IF(uuid = '', {shown} + {clicked}, 0)) AS anonymous_records",
+    shows, clicks, known = F.col("shows"), F.col("clicks"), F.col("uuid") != ""
+    return (
+        keep(records, "independentaudience + independentaudienceclickaudience > 0")
+        .groupBy(*GROUP, "uuid")
+        .agg(
+            F.sum("independentaudience").alias("shows"),
+            F.sum("independentaudienceclickaudience").alias("clicks"),
+        )
+        .groupBy(*GROUP)
+        .agg(
+            F.sum(shows).alias("independentaudiencesum"),
+            F.sum(clicks).alias("independentaudienceclickaudiencesum"),
+            F.count_if(known & (shows > 0)).alias("shown_users"),
+            F.count_if(known & (clicks > 0)).alias("clicking_users"),
+            sum_if(~known, shows + clicks).alias("anonymous_records"),
+        )
     )
 
 
 def daily_reach(records: DataFrame) -> DataFrame:
     """Per order and day, the people reached, those reached for the first time, and all so far."""
-    order = ", ".join(ORDER)
-    user_days = summarize(
-        keep(records, TIMED_SHOW_TO_USER), [*ORDER, "uuid", "day"], "count(*) AS shows"
-    ).selectExpr("*", f"day = min(day) OVER (PARTITION BY {order}, uuid) AS is_new")
-    days = summarize(
-        user_days,
-        [*ORDER, "day"],
-        "sum(shows) AS shows",
-        "count(*) AS reach",
-        "count_if(is_new) AS new_users",
-        "count_if(NOT is_new) AS returning_users",
+    is_new = F.col("day") == F.min("day").over(Window.partitionBy("uuid", *ORDER))
+    so_far = Window.partitionBy(*ORDER).orderBy("day")
+    return (
+        keep(records, TIMED_SHOW_TO_USER)
+        .groupBy(*ORDER, "uuid", "day")
+        .agg(*figures("shows"))
+        .withColumn("is_new", is_new)
+        .groupBy(*ORDER, "day")
+        .agg(
+            *sums("shows"),
+            F.count("*").alias("reach"),
+            F.count_if("is_new").alias("new_users"),
+            F.count_if(~F.col("is_new")).alias("returning_users"),
+        )
+        .withColumn("cumulative_reach", F.sum("new_users").over(so_far))
     )
-    so_far = f"sum(new_users) OVER (PARTITION BY {order} ORDER BY day)"
-    return days.selectExpr("*", f"{so_far} AS cumulative_reach")
 
 
 def frequencies(records: DataFrame) -> DataFrame:
     """Per order, how many people saw it exactly so often, and how many of those clicked."""
-    users = summarize(
-        keep(records, "isshow + isclick > 0 AND uuid != ''"),
-        [*ORDER, "uuid"],
-        "sum(isshow) AS frequency",
-        "max(isclick) AS clicked",
-    )
-    spread = summarize(
-        users.where("frequency > 0"),
-        [*ORDER, "frequency"],
-        "count(*) AS user_count",
-        "sum(clicked) AS clicking_users",
+    spread = (
+        keep(records, "isshow + isclick > 0 AND uuid != ''")
+        .groupBy(*ORDER, "uuid")
+        .agg(F.sum("isshow").alias("frequency"), F.max("isclick").alias("clicked"))
+        .where("frequency > 0")
+        .groupBy(*ORDER, "frequency")
+        .agg(F.count("*").alias("user_count"), F.sum("clicked").alias("clicking_users"))
     )
-    same_order = f"PARTITION BY {', '.join(ORDER)}"
-    return spread.selectExpr(
-        "*",
-        f"sum(user_count) OVER ({same_order} ORDER BY frequency DESC) AS users_at_least",
-        f"user_count / sum(user_count) OVER ({same_order}) AS user_share",
+    same_order, users = Window.partitionBy(*ORDER), F.col("user_count")
+    return spread.withColumns(
+        {
+            "users_at_least": F.sum(users).over(same_order.orderBy(F.desc("frequency"))),
+            "user_share": users / F.sum(users).over(same_order),
+        }
     )
 
 
 def cap_excess(records: DataFrame, cap: int = 3, span: int = DAY) -> DataFrame:
     """Per order, the shows that took a person beyond `cap` within any `span` seconds."""
-    viewer = [*ORDER, "uuid"]
-    ticks = summarize(keep(records, TIMED_SHOW_TO_USER), [*viewer, "epoch"], "count(*) AS events")
+    viewer = ["uuid", *ORDER]
+    shows = keep(records, TIMED_SHOW_TO_USER)
+    ticks = shows.groupBy(*viewer, "epoch").agg(F.count("*").alias("events"))
     # The shows of one second bear consecutive loads, of which `in_span` is the highest.
-    viewers = summarize(
-        trailing_counts(ticks, viewer, span),
-        viewer,
-        "sum(events) AS shows",
-        f"sum(least(events, greatest(in_span - {cap}, 0))) AS excess_shows",
-        "max(in_span) AS max_load",
+    excess = F.least("events", F.greatest(F.col("in_span") - cap, F.lit(0)))
+    return (
+        trailing_counts(ticks, viewer, span)
+        .groupBy(*ORDER, F.when(excess > 0, F.col("uuid")).alias("excess_user"))
+        .agg(
+            F.sum("events").alias("shows"),
+            F.sum(excess).alias("excess_shows"),
+            F.max("in_span").alias("max_load"),
+        )
+        .groupBy(*ORDER)
+        .agg(
+            *sums("shows", "excess_shows"),
+            F.count("excess_user").alias("excess_users"),
+            F.max("max_load").alias("max_load"),
+        )
     )
-    return summarize(
-        viewers,
-        ORDER,
-        *sums(["shows", "excess_shows"]),
-        "count_if(excess_shows > 0) AS excess_users",
-        "max(max_load) AS max_load",
+
+
+def fatigue(records: DataFrame) -> DataFrame:
+    """Per ad, the click rate on the first, second and every further day that a person sees it."""
+    days_seen = Window.partitionBy("uuid", *AD).orderBy("day")
+    return (
+        keep(records, "isshow + isclick > 0 AND uuid != '' AND epoch IS NOT NULL")
+        .groupBy(*AD, "uuid", "day")
+        .agg(*figures("shows", "clicks"))
+        .where("shows > 0")
+        .withColumn("day_seen", F.row_number().over(days_seen))
+        .groupBy(*AD, "day_seen")
+        .agg(F.count("*").alias("user_count"), *sums("shows", "clicks"))
+        .withColumn("click_rate", F.col("clicks") / F.col("shows"))
     )
 
 
 def retention(records: DataFrame) -> DataFrame:
     """How many of the devices first seen on a day are seen again on each later day."""
-    active = keep(records, "uuid != '' AND epoch IS NOT NULL").select("uuid", "day").distinct()
-    cohorts = summarize(
-        active.selectExpr("day", "min(day) OVER (PARTITION BY uuid) AS cohort_day"),
-        ["cohort_day", "datediff(day, cohort_day) AS days_since"],
-        "count(*) AS active_users",
+    return (
+        keep(records, "uuid != '' AND epoch IS NOT NULL")
+        .select("uuid", "day")
+        .distinct()
+        .withColumn("cohort_day", F.min("day").over(Window.partitionBy("uuid")))
+        .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_since"))
+        .agg(F.count("*").alias("active_users"))
+        .withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("cohort_day")))
+        .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
     )
-    return cohorts.selectExpr(
-        "*", "max(active_users) OVER (PARTITION BY cohort_day) AS cohort_users"
-    ).selectExpr("*", "active_users / cohort_users AS retention")
 
 
 def advertiser_overlap(records: DataFrame) -> DataFrame:
     """For every two advertisers that have reached the same people, how many."""
-    reached = keep(records, f"{SHOWN_TO_USER} AND advertisersid != ''")
-    return shared_members(reached, "advertisersid", "uuid").selectExpr(
-        "a AS advertiser_a",
-        "b AS advertiser_b",
-        "size_a AS users_a",
-        "size_b AS users_b",
-        "shared AS shared_users",
-        "shared / (size_a + size_b - shared) AS jaccard",
+    reached = keep(records, "isshow = 1 AND uuid != '' AND advertisersid != ''")
+    pairs = shared_members(reached, "advertisersid", "uuid")
+    return pairs.select(
+        pairs.a.alias("advertiser_a"),
+        pairs.b.alias("advertiser_b"),
+        pairs.size_a.alias("users_a"),
+        pairs.size_b.alias("users_b"),
+        pairs.shared.alias("shared_users"),
+        (pairs.shared / (pairs.size_a + pairs.size_b - pairs.shared)).alias("jaccard"),
     )
 
 
 def profiles(records: DataFrame, favourites: int = 3) -> DataFrame:
     """One targeting profile per device: its activity, its latest place and its favourite apps."""
-    own = keep(records, "uuid != ''")
-    located = "epoch IS NOT NULL AND provincename != '' AND cityname != ''"
-    per_advertiser = summarize(
-        own,
-        ["uuid", "advertisersid"],
-        "count(*) AS records",
-        "sum(isshow) AS shows",
-        "sum(isclick) AS clicks",
-        "min(epoch) AS earliest",
-        "max(epoch) AS latest",
-        f"max(IF({located}, struct(epoch, record_id, provincename, cityname), NULL)) AS place",
-    )
-    activity = summarize(
-        per_advertiser,
-        ["uuid"],
-        *sums(["records", "shows", "clicks"]),
-        "count_if(advertisersid != '') AS advertisers",
-        "timestamp_seconds(min(earliest)) AS first_seen",
-        "timestamp_seconds(max(latest)) AS last_seen",
-        "max(place).provincename AS provincename",
-        "max(place).cityname AS cityname",
+    located = F.expr("epoch IS NOT NULL AND provincename != '' AND cityname != ''")
+    place = F.when(located, F.struct("epoch", "record_id", "provincename", "cityname"))
+    activity = (
+        keep(records, "uuid != ''")
+        .groupBy("uuid", "advertisersid")
+        .agg(
+            *figures("records", "shows", "clicks"),
+            F.min("epoch").alias("earliest"),
+            F.max("epoch").alias("latest"),
+            F.max(place).alias("place"),
+        )
+        .groupBy("uuid")
+        .agg(
+            *sums("records", "shows", "clicks"),
+            F.count_if(F.col("advertisersid") != "").alias("advertisers"),
+            F.timestamp_seconds(F.min("earliest")).alias("first_seen"),
+            F.timestamp_seconds(F.max("latest")).alias("last_seen"),
+            F.max("place")["provincename"].alias("provincename"),
+            F.max("place")["cityname"].alias("cityname"),
+        )
     )
-    app_use = summarize(keep(own, "appid != ''"), ["uuid", "appid"], "count(*) AS records")
-    apps = summarize(
-        top_rows(app_use, ["uuid"], ["records DESC", "appid"], favourites),
-        ["uuid"],
-        "sort_array(collect_list(struct(place, appid))).appid AS apps",
+    app_use = keep(records, "uuid != '' AND appid != ''").groupBy("uuid", "appid").count()
+    apps = (
+        top_rows(app_use, ["uuid"], [F.desc("count"), "appid"], favourites)
+        .groupBy("uuid")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "appid")))["appid"].alias("top_apps"))
     )
-    return activity.join(apps, "uuid", "left").selectExpr(
-        "* EXCEPT (apps)", "coalesce(apps, array()) AS top_apps"
+    return activity.join(apps, "uuid", "left").withColumn(
+        "top_apps", F.coalesce("top_apps", F.array())
     )

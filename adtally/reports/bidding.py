@@ -1,75 +1,79 @@
 """How bids fare at the exchanges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.median import exact_median
 from adtally.operators.records import keep
-from adtally.operators.totals import summarize
+from adtally.operators.totals import figures, sum_if, sums
 from adtally.schema import ORDER
+from adtally.session import materialize
 
 
 def by_provider(records: DataFrame) -> DataFrame:
     """Per exchange and date: the win rate, the median clearing price, and prices against bids."""
-    auctions = keep(records, "istakebid + issuccessbid > 0").selectExpr(
-        "*", "issuccessbid = 1 AND bid_price > 0 AND win_price > 0 AS priced"
+    keys = ["provider", "reqdate"]
+    priced_win = F.expr("issuccessbid = 1 AND bid_price > 0 AND win_price > 0")
+    # Everything but the priced wins gathers under a null price.
+    by_price = materialize(
+        keep(records, "istakebid + issuccessbid > 0")
+        .groupBy(*keys, F.when(priced_win, F.col("win_price")).alias("price"))
+        .agg(*figures("records", "bids", "wins", "cost"), *sums("bid_price", "win_price"))
     )
-    totals = summarize(
-        auctions,
-        ["provider", "reqdate"],
-        "sum(istakebid) AS bids",
-        "sum(issuccessbid) AS wins",
-        "try_divide(sum(issuccessbid), sum(istakebid)) AS win_rate",
-        "sum(cost) AS cost",
-        "count_if(priced) AS priced_wins",
-        "sum(win_price) FILTER (WHERE priced) / sum(bid_price) FILTER (WHERE priced) AS ratio",
-    )
-    medians = exact_median(keep(auctions, "priced"), ["provider", "reqdate"], "win_price")
-    medians = medians.toDF("median_provider", "median_date", "median_win_price")
-    same_day = F.expr("provider = median_provider AND reqdate <=> median_date")
-    return totals.join(medians, same_day, "left").selectExpr(
-        "* EXCEPT (ratio, median_provider, median_date)", "ratio AS price_to_bid"
+    priced = F.col("price").isNotNull()
+    medians = exact_median(by_price.where(priced), keys, "price", "records")
+    price_to_bid = F.try_divide(sum_if(priced, "win_price"), sum_if(priced, "bid_price"))
+    return (
+        by_price.unionByName(medians, allowMissingColumns=True)
+        .groupBy(keys)
+        .agg(
+            *sums("bids", "wins"),
+            F.try_divide(F.sum("wins"), F.sum("bids")).alias("win_rate"),
+            *sums("cost"),
+            sum_if(priced, "records").alias("priced_wins"),
+            F.max("median").alias("median_win_price"),
+            price_to_bid.alias("price_to_bid"),
+        )
     )
 
 
 def landscape(records: DataFrame, step: int = 50) -> DataFrame:
     """Per exchange and slot type, the chance of winning in each band of bid prices and up to it."""
-    bands = summarize(
-        keep(records, "istakebid = 1 AND bid_price > 0"),
-        ["provider", "adspacetype", f"bid_price - bid_price % {step} AS price_from"],
-        "count(*) AS bids",
-        "sum(issuccessbid) AS wins",
+    price = F.col("bid_price")
+    bands = (
+        keep(records, "istakebid = 1 AND bid_price > 0")
+        .groupBy("provider", "adspacetype", (price - price % step).alias("price_from"))
+        .agg(*figures("bids", "wins"))
     )
-    market = "PARTITION BY provider, adspacetype"
-    up_to = f"OVER ({market} ORDER BY price_from)"
-    return bands.selectExpr(
-        "*",
-        "wins / bids AS win_rate",
-        f"sum(bids) {up_to} AS bids_up_to",
-        f"sum(wins) {up_to} AS wins_up_to",
-        f"try_divide(sum(wins) {up_to}, sum(wins) OVER ({market})) AS win_share_up_to",
+    market = Window.partitionBy("provider", "adspacetype")
+    up_to = market.orderBy("price_from")
+    return bands.withColumns(
+        {
+            "win_rate": F.col("wins") / F.col("bids"),
+            "bids_up_to": F.sum("bids").over(up_to),
+            "wins_up_to": F.sum("wins").over(up_to),
+            "win_share_up_to": F.try_divide(F.sum("wins").over(up_to), F.sum("wins").over(market)),
+        }
     )
 
 
 def funnel(records: DataFrame) -> DataFrame:
     """Per order, how many auctions got as far as a bid, a win, a show and a click."""
-    auctions = summarize(
-        keep(records, "sessionid != ''"),
-        ["sessionid"],
-        f"min_by(struct({', '.join(ORDER)}), record_id) AS owner",
-        "bool_or(istakebid = 1) AS bid",
-        "bool_or(issuccessbid = 1) AS won",
-        "bool_or(isshow = 1) AS shown",
-        "bool_or(isclick = 1) AS clicked",
-    )
-    return summarize(
-        auctions,
-        [f"owner.{name} AS {name}" for name in ORDER],
-        "count(*) AS auctions",
-        "count_if(bid) AS bid_auctions",
-        "count_if(bid AND won) AS won_auctions",
-        "count_if(bid AND won AND shown) AS shown_auctions",
-        "count_if(bid AND won AND shown AND clicked) AS clicked_auctions",
-        "count_if(won AND NOT shown) AS won_unshown",
-        "count_if(clicked AND NOT shown) AS clicked_unshown",
+    stages = ("bids", "wins", "shows", "clicks")
+    bid, won, shown, clicked = (F.col(stage) > 0 for stage in stages)
+    return (
+        keep(records, "sessionid != ''")
+        .groupBy("sessionid")
+        .agg(F.min_by(F.struct(*ORDER), "record_id").alias("owner"), *figures(*stages))
+        .select("owner.*", *stages)
+        .groupBy(*ORDER)
+        .agg(
+            F.count("*").alias("auctions"),
+            F.count_if(bid).alias("bid_auctions"),
+            F.count_if(bid & won).alias("won_auctions"),
+            F.count_if(bid & won & shown).alias("shown_auctions"),
+            F.count_if(bid & won & shown & clicked).alias("clicked_auctions"),
+            F.count_if(won & ~shown).alias("won_unshown"),
+            F.count_if(clicked & ~shown).alias("clicked_unshown"),
+        )
     )

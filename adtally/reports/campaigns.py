@@ -1,115 +1,107 @@
 """Campaign figures from the stored report documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from adtally.functions.times import report_day, report_hour
+from adtally.functions.times import HOURS_PER_DAY, report_day, report_hour
 from adtally.operators.ranking import top_rows
-from adtally.operators.totals import roll_up, summarize, sums
+from adtally.operators.records import keep
+from adtally.operators.totals import FIGURES, roll_up, sums
 from adtally.schema import AD, ORDER
 
 AD_GRAINS = {"advertisersid": "advertiser", "adorderid": "order", "adcreativeid": "creative"}
-HOURS_PER_DAY = 24
-
-_FIGURES = {
-    "shows": "isshowsum",
-    "clicks": "isclicksum",
-    "bids": "istakebidsum",
-    "wins": "issuccessbidsum",
-    "payment": "paymentsum",
-    "cost": "costsum",
-}
-
-
-def _totals(*figures: str) -> list[str]:
-    return [f"sum({_FIGURES[name]}) AS {name}" for name in figures]
-
-
-def _dated(documents: DataFrame) -> DataFrame:
-    """The documents with a real date and hour, which are added as `day` and `hour`."""
-    return documents.selectExpr(
-        "*", f"{report_day('reqdate')} AS day", f"{report_hour('reqhour')} AS hour"
-    ).where("day IS NOT NULL AND hour IS NOT NULL")
 
 
 def rollup(documents: DataFrame) -> DataFrame:
     """Totals, rates and unit prices per creative, order and advertiser, and for the platform."""
-    per_ad = summarize(documents, AD, *_totals(*_FIGURES))
-    return roll_up(per_ad, AD_GRAINS, *sums(_FIGURES)).selectExpr(
-        "*",
-        "try_divide(clicks, shows) AS click_rate",
-        "try_divide(wins, bids) AS win_rate",
-        "try_divide(1000 * payment, shows) AS payment_per_mille",
-        "try_divide(payment, clicks) AS payment_per_click",
+    per_ad = documents.groupBy(*AD).agg(*_totals(*FIGURES))
+    return roll_up(per_ad, AD_GRAINS, *sums(*FIGURES)).withColumns(
+        {
+            "click_rate": F.try_divide("clicks", "shows"),
+            "win_rate": F.try_divide("wins", "bids"),
+            "payment_per_mille": F.try_divide(1000 * F.col("payment"), "shows"),
+            "payment_per_click": F.try_divide("payment", "clicks"),
+        }
     )
 
 
 def best_creatives(documents: DataFrame, places: int = 3) -> DataFrame:
     """Each advertiser's most clicked creatives of every day; fewer shows break a tie."""
-    shown = summarize(
-        _dated(documents), [*AD, "reqdate"], *_totals("shows", "clicks", "payment")
-    ).where("shows != 0")
-    ranking = ["clicks DESC", "shows", "adorderid", "adcreativeid"]
-    return top_rows(shown, ["advertisersid", "reqdate"], ranking, places).selectExpr(
-        "advertisersid",
-        "reqdate",
-        "place",
-        "adorderid",
-        "adcreativeid",
-        "shows",
-        "clicks",
-        "payment",
-        "clicks / shows AS click_rate",
-    )
+    day, creative = ["advertisersid", "reqdate"], ["adorderid", "adcreativeid"]
+    amounts = ["shows", "clicks", "payment"]
+    shown = _dated(documents).groupBy(*day, *creative).agg(*_totals(*amounts)).where("shows != 0")
+    best = top_rows(shown, day, [F.desc("clicks"), "shows", *creative], places)
+    click_rate = F.col("clicks") / F.col("shows")
+    return best.select(*day, "place", *creative, *amounts, click_rate.alias("click_rate"))
 
 
 def spend_pacing(documents: DataFrame) -> DataFrame:
     """Each order's payment in all 24 hours of its active days, with running totals."""
-    hourly = ", ".join(f"sum(IF(hour = {hour}, paymentsum, 0))" for hour in range(HOURS_PER_DAY))
-    days = summarize(_dated(documents), [*ORDER, "reqdate", "day"], f"array({hourly}) AS payments")
-    order = ", ".join(ORDER)
-    in_order = f"OVER (PARTITION BY {order} ORDER BY day, hour)"
-    day_before = f"datediff(day, lag(day, {HOURS_PER_DAY}) {in_order}) = 1"
-    return (
-        days.repartition(*ORDER)
-        .selectExpr(*ORDER, "reqdate", "day", "posexplode(payments) AS (hour, payment)")
-        .selectExpr("*", f"sum(payment) OVER (PARTITION BY {order}, day ORDER BY hour) AS so_far")
-        .selectExpr(
-            *ORDER,
-            "reqdate",
-            "lpad(string(hour), 2, '0') AS reqhour",
-            "payment",
-            "so_far AS day_to_date",
-            f"sum(payment) {in_order} AS lifetime",
-            f"IF({day_before}, lag(so_far, {HOURS_PER_DAY}) {in_order}, NULL) AS previous_day_to_date",
-        )
+    order_day = [*ORDER, "reqdate", "day"]
+    # One row per order and hour is shuffled by order, and all further steps stay in place.
+    hours = (
+        _dated(documents)
+        .groupBy(*order_day, "hour")
+        .agg(*_totals("payment"))
+        .repartition(*ORDER)
+        .groupBy(order_day)
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "payment"))).alias("by_hour"))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+        .withColumn("payment", F.zeroifnull(F.try_element_at("by_hour", "hour")))
+    )
+    in_day = Window.partitionBy(*ORDER, "day").orderBy("hour")
+    in_order = Window.partitionBy(*ORDER).orderBy("day", "hour")
+    active_yesterday = F.datediff("day", F.lag("day", HOURS_PER_DAY).over(in_order)) == 1
+    yesterday = F.when(active_yesterday, F.lag("day_to_date", HOURS_PER_DAY).over(in_order))
+    return hours.withColumn("day_to_date", F.sum("payment").over(in_day)).select(
+        *ORDER,
+        "reqdate",
+        F.lpad(F.col("hour").cast("string"), 2, "0").alias("reqhour"),
+        "payment",
+        "day_to_date",
+        F.sum("payment").over(in_order).alias("lifetime"),
+        yesterday.alias("previous_day_to_date"),
     )
 
 
 def show_anomalies(documents: DataFrame, baseline_hours: int = HOURS_PER_DAY) -> DataFrame:
-    """Each advertiser's hourly shows as a z-score against the hours before; idle hours count as 0."""
-    hours = summarize(
-        _dated(documents),
-        ["advertisersid", "reqdate", "reqhour", f"unix_date(day) * {HOURS_PER_DAY} + hour AS clock"],
-        *_totals("shows"),
-    )
-    baseline = (
-        "OVER (PARTITION BY advertisersid ORDER BY clock "
-        f"RANGE BETWEEN {baseline_hours} PRECEDING AND 1 PRECEDING)"
+    """Each advertiser's hourly shows as a z-score against the hours before; idle ones count as 0."""
+    keys = ["advertisersid", "reqdate", "reqhour"]
+    clock = F.unix_date("day") * HOURS_PER_DAY + F.col("hour")
+    baseline = Window.partitionBy("advertisersid").orderBy("clock")
+    baseline = baseline.rangeBetween(-baseline_hours, -1)
+    hours = (
+        _dated(documents)
+        .groupBy(*keys, clock.alias("clock"))
+        .agg(*_totals("shows"))
+        .withColumns(
+            {
+                "active_hours": F.count("*").over(baseline).cast("int"),
+                "active_mean": F.avg("shows").over(baseline),
+                "active_variance": F.var_pop("shows").over(baseline),
+            }
+        )
+        .fillna(0, ["active_mean", "active_variance"])
     )
-    active = hours.selectExpr(
-        "*",
-        f"int(count(*) {baseline}) AS active_hours",
-        f"coalesce(avg(shows) {baseline}, 0) AS active_mean",
-        f"coalesce(var_pop(shows) {baseline}, 0) AS active_variance",
-    ).selectExpr("*", f"active_hours / {baseline_hours} AS busy")
     # Mixing in the idle hours this way leaves the variance exactly 0 when all hours are equal.
-    variance = "busy * active_variance + busy * (1 - busy) * active_mean * active_mean"
-    return active.selectExpr(
-        "advertisersid",
-        "reqdate",
-        "reqhour",
+    busy, active_mean = F.col("active_hours") / baseline_hours, F.col("active_mean")
+    mean = busy * active_mean
+    deviation = F.sqrt(busy * F.col("active_variance") + busy * (1 - busy) * active_mean**2)
+    return hours.select(
+        *keys,
         "shows",
         "active_hours",
-        "busy * active_mean AS baseline_mean",
-        f"sqrt({variance}) AS baseline_sd",
-    ).selectExpr("*", "try_divide(shows - baseline_mean, baseline_sd) AS zscore")
+        mean.alias("baseline_mean"),
+        deviation.alias("baseline_sd"),
+        F.try_divide(F.col("shows") - mean, deviation).alias("zscore"),
+    )
+
+
+def _totals(*names: str) -> list[Column]:
+    return [F.sum(f"{FIGURES[name]}sum").alias(name) for name in names]
+
+
+def _dated(documents: DataFrame) -> DataFrame:
+    """The documents with a real date and hour, which are added as `day` and `hour`."""
+    read = {"day": report_day(F.col("reqdate")), "hour": report_hour(F.col("reqhour"))}
+    return keep(documents.withColumns(read), "day IS NOT NULL AND hour IS NOT NULL")

@@ -1,11 +1,13 @@
 """Where clicks come from: the impressions behind them, and runs too fast for people."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adtally.functions.times import DAY
+from adtally.operators.joins import look_up
 from adtally.operators.records import keep
 from adtally.operators.runs import label_runs
-from adtally.operators.totals import summarize, sums
+from adtally.operators.totals import sums
 from adtally.operators.trailing import trailing_counts
 from adtally.rules import CLICK_MODE
 from adtally.schema import AD
@@ -14,41 +16,56 @@ from adtally.session import materialize
 
 def last_touch(records: DataFrame, lookback: int = DAY) -> DataFrame:
     """Every click with the last show of its ad to its device at most `lookback` seconds before."""
-    moment = [*AD, "uuid", "epoch"]
+    viewer = ["uuid", *AD]
     # A second with only clicks is a tick without events, at which the shows are counted too.
-    ticks = summarize(
-        keep(records, "isshow + isclick > 0 AND uuid != '' AND epoch IS NOT NULL"),
-        moment,
-        "sum(isshow) AS events",
-        "max(IF(isshow = 1, record_id, NULL)) AS show_id",
-        "bool_or(isclick = 1) AS clicked",
-    ).selectExpr("*", "IF(events > 0, struct(epoch, show_id), NULL) AS last_show")
-    touches = trailing_counts(ticks, [*AD, "uuid"], lookback + 1, latest="last_show")
-    clicks = keep(records, "isclick = 1").select("record_id", *moment)
-    return clicks.join(touches.where("clicked AND in_span > 0"), moment, "left").selectExpr(
-        "record_id AS click_record_id",
+    ticks = (
+        keep(records, "isshow + isclick > 0 AND uuid != '' AND epoch IS NOT NULL")
+        .groupBy(*viewer, "epoch")
+        .agg(
+            F.sum("isshow").alias("events"),
+            F.max(F.when(F.col("isshow") == 1, F.col("record_id"))).alias("show_id"),
+            F.max("isclick").alias("clicked"),
+        )
+        .withColumn("last_show", F.when(F.col("events") > 0, F.struct("epoch", "show_id")))
+    )
+    touches = materialize(
+        trailing_counts(ticks, viewer, lookback + 1, latest="last_show")
+        .where("clicked = 1 AND in_span > 0")
+        .select(
+            *viewer,
+            "epoch",
+            "in_span",
+            F.col("latest.show_id").alias("show_record_id"),
+            (F.col("epoch") - F.col("latest.epoch")).alias("delay_seconds"),
+        )
+    )
+    clicks = keep(records, "isclick = 1").select("record_id", *viewer, "epoch")
+    return look_up(clicks, touches, [*viewer, "epoch"]).select(
+        F.col("record_id").alias("click_record_id"),
         "advertisersid",
         "uuid",
-        "coalesce(in_span, 0) AS candidates",
-        "latest.show_id AS show_record_id",
-        "epoch - latest.epoch AS delay_seconds",
+        F.zeroifnull("in_span").alias("candidates"),
+        "show_record_id",
+        "delay_seconds",
     )
 
 
 def bursts(records: DataFrame, gap: int = 10, least: int = 5) -> DataFrame:
     """Runs of at least `least` click attempts from one address, at most `gap` seconds apart."""
-    attempts = summarize(
-        keep(records, f"mode = {CLICK_MODE} AND ip != '' AND epoch IS NOT NULL"),
-        ["ip", "epoch", "device_id", *AD],
-        "count(*) AS attempts",
-        "sum(isclick) AS effective_clicks",
+    traceable = F.expr("ip != '' AND epoch IS NOT NULL")
+    attempts = materialize(
+        keep(records, (F.col("mode") == CLICK_MODE) & traceable)
+        .groupBy("ip", "epoch", "device_id", *AD)
+        .agg(F.count("*").alias("attempts"), F.sum("isclick").alias("effective_clicks"))
     )
-    runs = summarize(
-        label_runs(materialize(attempts), "ip", gap),
-        ["ip", "timestamp_seconds(run_start) AS burst_start"],
-        "timestamp_seconds(max(epoch)) AS burst_end",
-        *sums(["attempts", "effective_clicks"]),
-        "count(DISTINCT device_id) AS user_count",
-        f"count(DISTINCT {', '.join(AD)}) AS ad_count",
+    return (
+        label_runs(attempts, "ip", "epoch", gap)
+        .groupBy("ip", F.timestamp_seconds("run_start").alias("burst_start"))
+        .agg(
+            F.timestamp_seconds(F.max("epoch")).alias("burst_end"),
+            *sums("attempts", "effective_clicks"),
+            F.count_distinct("device_id").alias("user_count"),
+            F.count_distinct(*AD).alias("ad_count"),
+        )
+        .where(F.col("attempts") >= least)
     )
-    return runs.where(f"attempts >= {least}")

@@ -5,76 +5,69 @@ from pyspark.sql import functions as F
 
 from adtally.functions.text import as_number
 from adtally.operators.records import keep
-from adtally.operators.totals import roll_up, summarize, sums
+from adtally.operators.totals import figures, most_frequent, roll_up, sums
 
 REGION_GRAINS = {"provincename": "province", "cityname": "city", "district": "district"}
 TERMINAL = ("ispid", "networkmannerid", "client", "devicetype")
-
-_FIGURES = {
-    "records": "count(*)",
-    "bids": "sum(istakebid)",
-    "wins": "sum(issuccessbid)",
-    "shows": "sum(isshow)",
-    "clicks": "sum(isclick)",
-    "payment": "sum(payment)",
-    "cost": "sum(cost)",
-}
-_TOTALS = [f"{aggregate} AS {name}" for name, aggregate in _FIGURES.items()]
+DELIVERY = ("records", "bids", "wins", "shows", "clicks", "payment", "cost")
 
 
 def by_region(records: DataFrame) -> DataFrame:
     """Delivery and money per district, with subtotals for city, province and the whole."""
-    districts = summarize(records, list(REGION_GRAINS), *_TOTALS)
-    return roll_up(districts, REGION_GRAINS, *sums(_FIGURES))
+    districts = records.groupBy(*REGION_GRAINS).agg(*figures(*DELIVERY))
+    return roll_up(districts, REGION_GRAINS, *sums(*DELIVERY))
 
 
 def by_terminal(records: DataFrame) -> DataFrame:
     """Delivery and money for every combination of carrier, network, system and device type."""
-    finest = summarize(records, TERMINAL, *_TOTALS)
-    return finest.cube(*TERMINAL).agg(*map(F.expr, sums(_FIGURES)))
+    # The cube copies its input 16 times, so it gets the finest totals and not the records.
+    finest = records.groupBy(*TERMINAL).agg(*figures(*DELIVERY))
+    return finest.cube(*TERMINAL).agg(*sums(*DELIVERY))
 
 
 def by_app(records: DataFrame) -> DataFrame:
     """Delivery, money and reach per app, under the name that it is logged with most often."""
-    spellings = summarize(records, ["appid", "appname"], *_TOTALS)
-    apps = summarize(
-        spellings,
-        ["appid"],
-        "min_by(appname, struct(-records, appname)) FILTER (WHERE appname != '') AS appname",
-        "count_if(appname != '') AS name_variants",
-        *sums(_FIGURES),
+    name = F.when(F.col("appname") != "", F.col("appname"))
+    apps = (
+        records.groupBy("appid", "appname")
+        .agg(*figures(*DELIVERY))
+        .groupBy("appid")
+        .agg(
+            most_frequent(name, "records").alias("appname"),
+            F.count(name).alias("name_variants"),
+            *sums(*DELIVERY),
+        )
     )
-    reach = summarize(keep(records, "isshow = 1"), ["appid"], "count(DISTINCT device_id) AS users")
-    return apps.join(reach, "appid", "left").selectExpr(
-        "* EXCEPT (users)",
-        "coalesce(users, 0) AS shown_users",
-        "try_divide(clicks, shows) AS click_rate",
+    shows = keep(records, "isshow = 1")
+    reach = shows.groupBy("appid").agg(F.count_distinct("device_id").alias("shown_users"))
+    return apps.join(reach, "appid", "left").withColumns(
+        {"shown_users": F.zeroifnull("shown_users"), "click_rate": F.try_divide("clicks", "shows")}
     )
 
 
 def by_grid_cell(records: DataFrame, cells_per_degree: int = 4) -> DataFrame:
     """Shows and clicks per map cell, and over the cell together with its eight neighbours."""
-    points = keep(records, "isshow + isclick > 0").selectExpr(
-        f"{as_number('lng')} AS x", f"{as_number('lat')} AS y", "isshow", "isclick", "device_id"
+    points = keep(records, "isshow + isclick > 0").withColumns(
+        {"x": as_number(F.col("lng")), "y": as_number(F.col("lat"))}
     )
-    cells = summarize(
-        keep(points, "abs(x) <= 180 AND abs(y) <= 90 AND (x != 0 OR y != 0)"),
-        [f"int(floor({axis} * {cells_per_degree})) AS cell_{axis}" for axis in "xy"],
-        "sum(isshow) AS shows",
-        "sum(isclick) AS clicks",
-        "count(DISTINCT device_id) AS user_count",
+    x, y = (F.floor(F.col(axis) * cells_per_degree).cast("int").alias(axis) for axis in "xy")
+    cells = (
+        keep(points, "abs(x) <= 180 AND abs(y) <= 90 AND (x != 0 OR y != 0)")
+        .groupBy(x, y)
+        .agg(*figures("shows", "clicks"), F.count_distinct("device_id").alias("user_count"))
     )
     # Every cell hands its counts to the nine places around it, of which the occupied ones stay.
-    handed = cells.selectExpr("*", "explode(array(-1, 0, 1)) AS dx")
-    handed = handed.selectExpr("*", "explode(array(-1, 0, 1)) AS dy")
-    own = "FILTER (WHERE dx = 0 AND dy = 0)"
-    areas = summarize(
-        handed,
-        ["cell_x + dx AS cell_x", "cell_y + dy AS cell_y"],
-        *(f"max({name}) {own} AS {name}" for name in ("shows", "clicks", "user_count")),
-        "sum(shows) AS area_shows",
-        "sum(clicks) AS area_clicks",
-    )
-    return areas.where("shows IS NOT NULL").selectExpr(
-        "*", "try_divide(area_clicks, area_shows) AS area_click_rate"
+    own = F.expr("cell_x = x AND cell_y = y")
+    counts = ("shows", "clicks", "user_count")
+    return (
+        cells.withColumn("cell_x", F.explode(F.sequence(cells.x - 1, cells.x + 1)))
+        .withColumn("cell_y", F.explode(F.sequence(cells.y - 1, cells.y + 1)))
+        .groupBy("cell_x", "cell_y")
+        .agg(
+            *(F.max(F.when(own, F.col(name))).alias(name) for name in counts),
+            F.sum("shows").alias("area_shows"),
+            F.sum("clicks").alias("area_clicks"),
+        )
+        .where("shows IS NOT NULL")
+        .withColumn("area_click_rate", F.try_divide("area_clicks", "area_shows"))
     )

@@ -3,68 +3,75 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from adtally.functions.keys import audience_key
+from adtally.functions.keys import audience_id, audience_key
+from adtally.functions.text import trimmed
 from adtally.operators.bloom import probe_filter
-from adtally.operators.records import ALL_FIELDS, keep
-from adtally.operators.totals import roll_up, summarize
-from adtally.reports.audience import SHOWN_TO_USER, TIMED_SHOW_TO_USER
+from adtally.operators.records import from_columns, keep
+from adtally.operators.totals import figures, roll_up, sums
+from adtally.reports.audience import SHOW_TO_USER, TIMED_SHOW_TO_USER
 from adtally.reports.campaigns import AD_GRAINS
-from adtally.schema import AD
+from adtally.schema import AD, LOG_FIELDS
 
-# 2^14 registers: at most 8 KB per sketch, with a standard error of 0.8%.
-USER_SKETCH = "hll_sketch_agg(uuid, 14)"
 PRICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
+_REGISTER_BITS = 14
+# Quantiles err by the inverse of this in rank.
 _RANK_ACCURACY = 2000
 # The frequent-items sketch then errs by less than 0.05% of the values that it has seen.
 _ITEMS_TRACKED = 5000
 _TASKS_PER_MERGE = 256
 
 
+def user_sketch() -> Column:
+    """An aggregate that gathers the uuids in a HyperLogLog sketch."""
+    return F.hll_sketch_agg("uuid", _REGISTER_BITS)
+
+
 def reach_rollup(records: DataFrame) -> DataFrame:
     """The people reached per creative, order, advertiser and platform, from one sketch per ad."""
-    ads = summarize(keep(records, SHOWN_TO_USER), AD, "count(*) AS shows", f"{USER_SKETCH} AS users")
-    reach = "hll_sketch_estimate(hll_union_agg(users)) AS reach"
-    return roll_up(ads, AD_GRAINS, "sum(shows) AS shows", reach)
+    shows = keep(records, SHOW_TO_USER)
+    ads = shows.groupBy(*AD).agg(*figures("shows"), user_sketch().alias("users"))
+    return roll_up(ads, AD_GRAINS, *sums("shows"), _reach(F.col("users")).alias("reach"))
 
 
 def daily_sketches(records: DataFrame) -> DataFrame:
     """The `shows` and a sketch of the `users` of each advertiser and day."""
-    return summarize(
-        keep(records, TIMED_SHOW_TO_USER),
-        ["advertisersid", "day"],
-        "count(*) AS shows",
-        f"{USER_SKETCH} AS users",
-    )
+    shows = keep(records, TIMED_SHOW_TO_USER)
+    return shows.groupBy("advertisersid", "day").agg(*figures("shows"), user_sketch().alias("users"))
 
 
 def rolling_reach(sketches: DataFrame, days: int = 7) -> DataFrame:
     """Each day's reach, and that of the `days` ending with it, from the daily sketches alone."""
-    periods = summarize(
-        sketches.selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead"),
-        ["advertisersid", "date_add(day, ahead) AS day"],
-        "sum(IF(ahead = 0, shows, NULL)) AS shows",
-        "hll_sketch_estimate(hll_union_agg(IF(ahead = 0, users, NULL))) AS day_reach",
-        "hll_sketch_estimate(hll_union_agg(users)) AS week_reach",
+    own = F.col("ahead") == 0
+    return (
+        sketches.withColumn("ahead", F.explode(F.lit(list(range(days)))))
+        .groupBy("advertisersid", F.date_add("day", "ahead").alias("day"))
+        .agg(
+            F.sum(F.when(own, F.col("shows"))).alias("shows"),
+            _reach(F.when(own, F.col("users"))).alias("day_reach"),
+            _reach(F.col("users")).alias("week_reach"),
+        )
+        .where("shows IS NOT NULL")
     )
-    return periods.where("shows IS NOT NULL")
 
 
 def price_quantiles(records: DataFrame) -> DataFrame:
     """The spread of clearing prices per exchange and slot type."""
-    shares = ", ".join(f"{share}D" for share in PRICE_QUANTILES.values())
-    markets = summarize(
-        keep(records, "issuccessbid = 1 AND win_price > 0"),
-        ["provider", "adspacetype"],
-        "count(*) AS wins",
-        "min(win_price) AS min_price",
-        "max(win_price) AS max_price",
-        f"percentile_approx(win_price, array({shares}), {_RANK_ACCURACY}) AS quantiles",
+    quantiles = F.percentile_approx("win_price", list(PRICE_QUANTILES.values()), _RANK_ACCURACY)
+    return (
+        keep(records, "issuccessbid = 1 AND win_price > 0")
+        .groupBy("provider", "adspacetype")
+        .agg(
+            *figures("wins"),
+            F.min("win_price").alias("min_price"),
+            F.max("win_price").alias("max_price"),
+            *(quantiles[index].alias(name) for index, name in enumerate(PRICE_QUANTILES)),
+        )
     )
-    named = (f"quantiles[{index}] AS {name}" for index, name in enumerate(PRICE_QUANTILES))
-    return markets.selectExpr("* EXCEPT (quantiles)", *named)
 
 
 def heavy_hitters(
@@ -75,43 +82,49 @@ def heavy_hitters(
     Only sketches are shuffled. They are merged in two steps, so that no task takes in the sketches
     of all others.
     """
-    pairs = ", ".join(f"named_struct('name', '{name}', 'value', {name})" for name in fields)
-    values = records.selectExpr(
-        f"spark_partition_id() DIV {_TASKS_PER_MERGE} AS merger",
-        f"inline(array({pairs})) AS (field_name, field_value)",
-    ).where("field_value != ''")
-    partial = summarize(
-        values,
-        ["field_name", "merger"],
-        "count(*) AS total",
-        f"approx_top_k_accumulate(field_value, {_ITEMS_TRACKED}) AS sketch",
-    )
-    merged = summarize(
-        partial,
-        ["field_name"],
-        "sum(total) AS field_total",
-        f"approx_top_k_combine(sketch, {_ITEMS_TRACKED}) AS sketch",
-    )
+    pairs = [F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in fields]
+    merger = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("merger")
+    values = records.select(merger, F.inline(F.array(pairs))).where("value != ''")
+    tracked = F.lit(_ITEMS_TRACKED)
     # Twice as many values as can truly hold the share, which leaves room for the sketch's error.
-    frequent = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))"
-    return merged.selectExpr(
-        "field_name", f"{frequent} AS (field_value, records)", "field_total"
-    ).where(f"records >= {share}D * field_total")
+    frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / share)))
+    return (
+        values.groupBy(F.col("name").alias("field_name"), "merger")
+        .agg(
+            F.count("*").alias("field_total"),
+            F.call_function("approx_top_k_accumulate", "value", tracked).alias("sketch"),
+        )
+        .groupBy("field_name")
+        .agg(
+            *sums("field_total"),
+            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+        )
+        .select("field_name", F.inline(frequent).alias("field_value", "records"), "field_total")
+        .where(F.col("records") >= share * F.col("field_total"))
+    )
 
 
 def new_audience(records: DataFrame, state_filter: DataFrame) -> DataFrame:
     """Per ad, its show keys and those that a Bloom filter of the state surely does not hold."""
-    keys = records.selectExpr(*AD, "uuid").distinct()
-    keys = keys.selectExpr(*AD, f"{audience_key('show')} AS row_key")
-    return summarize(
-        probe_filter(keys, "row_key", state_filter),
-        AD,
-        "count(*) AS audience",
-        "count_if(NOT maybe_present) AS new_audience",
+    keys = records.select(*AD, audience_key("show", audience_id()).alias("row_key")).distinct()
+    surely_new = F.count_if(~F.col("maybe_present"))
+    return (
+        probe_filter(keys, "row_key", state_filter)
+        .groupBy(*AD)
+        .agg(F.count("*").alias("audience"), surely_new.alias("new_audience"))
     )
 
 
-def user_panel(records: DataFrame, one_in: int = 10) -> DataFrame:
-    """All records of a sample of the devices, drawn by a hash of the uuid and so always the same."""
-    drawn = keep(records, f"uuid != '' AND pmod(xxhash64(uuid), {one_in}) = 0")
-    return drawn.selectExpr("record_id", *ALL_FIELDS, f"{one_in} AS weight")
+def user_panel(stored: DataFrame, one_in: int = 10) -> DataFrame:
+    """All records of a sample of the devices, drawn by a hash of the uuid and so always the same.
+
+    It takes untrimmed records, so that only the drawn ones have all their fields read.
+    """
+    device = F.col("drawn_by")
+    drawn = (device != "") & (F.pmod(F.xxhash64(device), one_in) == 0)
+    panel = from_columns(keep(stored.withColumn("drawn_by", trimmed(F.col("uuid"))), drawn))
+    return panel.select("record_id", *LOG_FIELDS, F.lit(one_in).alias("weight"))
+
+
+def _reach(sketches: Column) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))

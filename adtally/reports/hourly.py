@@ -2,58 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from adtally.functions.money import grossed_up
+from adtally.operators.first_seen import credit
 from adtally.operators.joins import look_up
-from adtally.operators.ranking import first_rows
-from adtally.operators.records import keep
-from adtally.operators.totals import summarize, sums
+from adtally.operators.totals import sums
 from adtally.rules import STANDARD, Rules
-from adtally.schema import AD, GROUP, MEASURES, NEW_AUDIENCE_FLAGS, SUMS
+from adtally.schema import GROUP, MEASURES, NEW_AUDIENCE_FLAGS, SUMS
 
 
-def hourly_sums(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def hourly_sums(records: DataFrame, *by: Column | str) -> DataFrame:
     """The report documents: eight sums per group, kept apart by the further keys `by`."""
-    return summarize(records, [*by, *GROUP], *(f"sum({name}) AS {name}sum" for name in MEASURES))
+    return records.groupBy(*by, *GROUP).agg(*(F.sum(name).alias(f"{name}sum") for name in MEASURES))
 
 
-def with_margins(records: DataFrame, margins: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Gross `payment` up by the `margin` that `margins` list for each `advertiser_id`.
+def with_margin(records: DataFrame, margins: DataFrame) -> DataFrame:
+    """Add the `margin` that `margins` list by `advertiser_id`; 0 for a record without an id."""
+    dimension = margins.select(F.col("advertiser_id").alias("advertisersid"), "margin")
+    margin = F.when(F.col("advertisersid") == "", 0.0).otherwise(F.col("margin"))
+    return look_up(records, dimension, ["advertisersid"]).withColumn("margin", margin)
 
-    A record without an advertiser is charged its cost.
-    """
-    dimension = margins.selectExpr("advertiser_id AS advertisersid", "margin")
-    applied = f"IF(advertisersid = '', 0D, coalesce(margin, {rules.missing_margin}))"
-    return look_up(records, dimension, ["advertisersid"]).selectExpr(
-        "* EXCEPT (payment)", f"{grossed_up('cost', applied)} AS payment"
-    )
 
+def priced(records: DataFrame, margins: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The records with their `payment` grossed up by their advertiser's margin."""
+    payment = grossed_up(F.col("cost"), F.col("margin"), rules)
+    return with_margin(records, margins).withColumn("payment", payment).drop("margin")
 
-def with_new_audience(documents: DataFrame, credits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the documents up, and count beside them the `credits` of each `kind` in every group.
+
+def with_new_audience(documents: DataFrame, sightings: DataFrame, *by: str) -> DataFrame:
+    """Add the documents up, and count beside them the new `sightings` of each kind in every group.
 
     Stacking the two and summing needs no join, and treats null dates like any other.
     """
     keys = [*by, *GROUP]
-    counters = {f"{flag}sum": f"bigint(kind = '{kind}')" for kind, flag in NEW_AUDIENCE_FLAGS.items()}
-    stacked = documents.selectExpr(*keys, *SUMS, *(f"0L AS {name}" for name in counters)).union(
-        credits.selectExpr(*keys, *("0L" for _ in SUMS), *counters.values())
+    counters = {f"{flag}sum": credit(kind) for kind, flag in NEW_AUDIENCE_FLAGS.items()}
+    stacked = documents.select(*keys, *SUMS).unionByName(
+        sightings.withColumns(counters).select(*keys, *counters), allowMissingColumns=True
     )
-    return summarize(stacked, keys, *sums([*SUMS, *counters]))
-
-
-def first_shows_and_clicks(records: DataFrame) -> DataFrame:
-    """Credits for the first audience show and the first audience click of each ad and uuid.
-
-    Unlike the stored audience keys, these keep the ids apart and ignore mere requests.
-    """
-    events = keep(records, "independentaudience + independentaudienceclickaudience > 0").selectExpr(
-        *GROUP, "uuid", "requestdate", "IF(independentaudience = 1, 'show', 'click') AS kind"
+    return stacked.groupBy(keys).agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in (*SUMS, *counters))
     )
-    return first_rows(events, [*AD, "uuid", "kind"], ["requestdate = ''", "requestdate"])
 
 
-def merge_partials(documents: DataFrame, by: Sequence[str] = GROUP, *extra: str) -> DataFrame:
+def merge_partials(documents: DataFrame, by: Sequence[str] = GROUP, *extra: Column) -> DataFrame:
     """Add up the documents that files and micro-batches appended, with `extra` aggregates."""
-    return summarize(documents, by, *sums(SUMS), *extra)
+    return documents.groupBy(*by).agg(*sums(*SUMS), *extra)

@@ -1,45 +1,68 @@
-"""Margins over time, from checked documents of the margin service."""
+"""Margins over time, from the entries of the margin service's documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from adtally.operators.ranking import first_rows
-from adtally.operators.totals import summarize
-from adtally.sources.margin_service import FETCH_ORDER, margins
+from adtally.sources.margin_service import FETCH_ORDER, usable_margins
 
 
-def margins_by_document(checked: DataFrame) -> DataFrame:
-    """One row per document and margin, and one without an advertiser for a document that has none."""
-    listed = checked.join(margins(checked), list(FETCH_ORDER), "left")
-    return listed.select("fetch_id", "advertiser_id", "fetched_at", "good", "margin")
+def margins_by_document(entries: DataFrame) -> DataFrame:
+    """One row per document and margin, and one without an advertiser for a document with none."""
+    documents = entries.select(*FETCH_ORDER, "good").distinct()
+    margins = usable_margins(entries).select("fetch_id", "advertiser_id", "margin")
+    return documents.join(margins, "fetch_id", "left").select(
+        "fetch_id", "advertiser_id", "fetched_at", "good", "margin"
+    )
 
 
-def latest_margins(checked: DataFrame) -> DataFrame:
+def latest_margins(entries: DataFrame) -> DataFrame:
     """Each advertiser's margin in the last document that has one for it."""
-    newest_first = [f"{name} DESC" for name in FETCH_ORDER]
-    return first_rows(margins(checked), ["advertiser_id"], newest_first)
+    newest_first = [F.desc(name) for name in FETCH_ORDER]
+    return first_rows(usable_margins(entries), ["advertiser_id"], newest_first)
 
 
-def margin_versions(checked: DataFrame) -> DataFrame:
+def margin_versions(entries: DataFrame) -> DataFrame:
     """The periods over which an advertiser kept one margin.
 
     Every good document is a full snapshot, so a version ends with the first one that changes the
     margin or lacks it. Bad documents interrupt nothing.
     """
     # The timeline has one short row per fetch, whatever the traffic or the number of advertisers.
-    in_order = f"OVER (PARTITION BY good ORDER BY {', '.join(FETCH_ORDER)})"
-    timeline = checked.selectExpr(
-        "fetch_id", f"row_number() {in_order} AS turn", f"lead(fetched_at) {in_order} AS replaced_at"
+    in_order = Window.partitionBy("good").orderBy(*FETCH_ORDER)
+    documents = entries.select(*FETCH_ORDER, "good").distinct()
+    timeline = documents.select(
+        "fetch_id",
+        F.row_number().over(in_order).alias("turn"),
+        F.lead("fetched_at").over(in_order).alias("replaced_at"),
     )
     # Within a run of snapshots, the turn and the count of equal margins rise in step.
-    run = "turn - row_number() OVER (PARTITION BY advertiser_id, margin ORDER BY turn) AS run"
-    versions = summarize(
-        margins(checked).join(timeline, "fetch_id").selectExpr("*", run),
-        ["advertiser_id", "margin", "run"],
-        "min_by(fetch_id, turn) AS first_fetch_id",
-        "min(fetched_at) AS valid_from",
-        "max_by(replaced_at, turn) AS valid_to",
-        "count(*) AS fetches",
+    same_margin = Window.partitionBy("advertiser_id", "margin").orderBy("turn")
+    return (
+        usable_margins(entries)
+        .join(timeline, "fetch_id")
+        .withColumn("run", F.col("turn") - F.row_number().over(same_margin))
+        .groupBy("advertiser_id", "margin", "run")
+        .agg(
+            F.min_by("fetch_id", "turn").alias("first_fetch_id"),
+            F.min("fetched_at").alias("valid_from"),
+            F.max_by("replaced_at", "turn").alias("valid_to"),
+            F.count("*").alias("fetches"),
+        )
+        .select("advertiser_id", "first_fetch_id", "margin", "valid_from", "valid_to", "fetches")
+    )
+
+
+def dimension_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of a dimension with their `old_margin`, and the `outcome` of the update for each."""
+    old = before.select(
+        "advertiser_id", F.col("margin").alias("old_margin"), F.lit(True).alias("existed")
+    )
+    outcome = (
+        F.when(F.col("existed").isNull(), "inserted")
+        .when(F.col("margin").eqNullSafe(F.col("old_margin")), "unchanged")
+        .otherwise("updated")
     )
-    return versions.select(
-        "advertiser_id", "first_fetch_id", "margin", "valid_from", "valid_to", "fetches"
+    return after.join(old, "advertiser_id", "left").select(
+        "advertiser_id", "margin", "old_margin", "fetch_id", outcome.alias("outcome")
     )

@@ -1,126 +1,96 @@
 """The state of the input: waiting files, broken fields, copies and gaps between the feeds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from adtally.functions.keys import record_digest
 from adtally.functions.text import trimmed
-from adtally.operators.lines import FIELD_COUNT, tokenize
-from adtally.operators.records import ALL_FIELDS, from_tokens, interpret
-from adtally.operators.totals import summarize, sums
+from adtally.operators.records import interpret
+from adtally.operators.totals import most_frequent, sum_if, sums
 from adtally.schema import LOG_FIELDS
-from adtally.sources.log_folder import DONE_SUFFIX
-
-# Identifies a record that was read from a line. Its fields hold no commas, so joining is safe.
-RECORD_DIGEST = "unhex(sha2(concat_ws(',', fields), 256))"
-
-_APP_NAME = LOG_FIELDS.index("appname")
-_FLAG_POSITIONS = [LOG_FIELDS.index(f) for f in ("iseffective", "isbilling", "isbid", "iswin")]
+from adtally.sources.log_folder import is_pending
 
 
 def file_listing(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every file that is listed or has lines: its status, its size and its turn if it waits."""
-    sizes = summarize(
-        lines, ["file_name"], "count(*) AS lines", "sum(octet_length(line) + 1L) AS bytes"
+    sizes = lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes")
     )
-    status = f"IF(endswith(file_name, '{DONE_SUFFIX}'), 'done', 'pending') AS status"
-    turn = "bigint(row_number() OVER (PARTITION BY status ORDER BY file_name))"
-    return (
-        files.join(sizes, "file_name", "full")
-        .selectExpr("*", status)
-        .selectExpr(
-            "file_name",
-            "status",
-            "modified_at",
-            "coalesce(lines, 0) AS line_count",
-            "coalesce(bytes, 0) AS byte_count",
-            f"IF(status = 'pending', {turn}, NULL) AS run_order",
-        )
-    )
-
-
-def repair_shifts(lines: DataFrame) -> DataFrame:
-    """Read the lines with too many fields again, allowing for commas within the app name.
-
-    The fewest `commas` that put a 0 or 1 into all four flags win. The result holds the records so
-    read, with the `status` 'intact', 'repaired', or 'unclear' where no number of commas fits.
-    """
-    flags_fit = " AND ".join(
-        f"{trimmed(f'tokens[{position} + k]')} IN ('0', '1')" for position in _FLAG_POSITIONS
-    )
-    fewest = f"get(filter(sequence(0, field_count - {FIELD_COUNT}), k -> {flags_fit}), 0)"
-    rejoined = f"""concat(
-        slice(tokens, 1, {_APP_NAME}),
-        array(array_join(slice(tokens, {_APP_NAME + 1}, shift + 1), ',')),
-        slice(tokens, {_APP_NAME + 2} + shift, {FIELD_COUNT})
-    )"""
-    status = "CASE WHEN commas = 0 THEN 'intact' WHEN commas > 0 THEN 'repaired' ELSE 'unclear' END"
-    return from_tokens(
-        tokenize(lines)
-        .where(f"field_count > {FIELD_COUNT}")
-        .selectExpr("*", f"{fewest} AS commas")
-        .selectExpr("*", "coalesce(commas, 0) AS shift", f"{status} AS status")
-        .selectExpr("* EXCEPT (tokens, shift)", f"{rejoined} AS tokens")
+    pending = is_pending(F.col("file_name"))
+    turn = F.row_number().over(Window.partitionBy(pending).orderBy("file_name"))
+    return files.join(sizes, "file_name", "full").select(
+        "file_name",
+        F.when(pending, "pending").otherwise("done").alias("status"),
+        "modified_at",
+        F.zeroifnull("lines").alias("line_count"),
+        F.zeroifnull("bytes").alias("byte_count"),
+        F.when(pending, turn).cast("bigint").alias("run_order"),
     )
 
 
 def field_profile(stored: DataFrame) -> DataFrame:
     """Missing, padded, overlong and dominant values of each field of untrimmed records."""
-    fields = ", ".join(LOG_FIELDS)
-    cells = stored.selectExpr(f"posexplode(array({fields})) AS (field_no, logged)")
-    values = summarize(
-        cells.selectExpr("*", f"{trimmed('logged')} AS value"),
-        ["field_no", "value"],
-        "count(logged) AS present",
-        "count_if(logged IS NULL) AS null_count",
-        "count_if(logged != value) AS padded_count",
-    )
-    profile = summarize(
-        values,
-        ["field_no"],
-        *sums(["null_count", "padded_count"]),
-        "sum(IF(value = '', present, 0)) AS empty_count",
-        "count_if(value != '') AS distinct_count",
-        "max(length(value)) AS max_length",
-        "min(IF(value = '', NULL, named_struct('negated', -present, 'value', value))) AS top",
+    logged, value, count = F.col("logged"), F.col("value"), F.col("count")
+    # Counting first leaves only the distinct spellings to be trimmed.
+    cells = stored.select(F.posexplode(F.array(*LOG_FIELDS)).alias("field_no", "logged"))
+    values = (
+        cells.groupBy("field_no", "logged")
+        .count()
+        .withColumn("value", trimmed(logged))
+        .groupBy("field_no", "value")
+        .agg(
+            sum_if(logged.isNotNull(), count).alias("present"),
+            sum_if(logged.isNull(), count).alias("null_count"),
+            sum_if(logged != value, count).alias("padded_count"),
+        )
     )
-    names = ", ".join(f"'{name}'" for name in LOG_FIELDS)
-    every_field = stored.sparkSession.sql(f"SELECT posexplode(array({names})) AS (field_no, name)")
-    counts = ("null_count", "empty_count", "padded_count", "distinct_count", "max_length")
-    return every_field.join(profile, "field_no", "left").selectExpr(
-        "name AS field_name",
-        "field_no",
-        *(f"coalesce({name}, 0) AS {name}" for name in counts),
-        "top.value AS top_value",
-        "coalesce(-top.negated, 0) AS top_count",
+    profile = values.groupBy("field_no").agg(
+        *sums("null_count"),
+        sum_if(value == "", "present").alias("empty_count"),
+        *sums("padded_count"),
+        F.count_if(value != "").alias("distinct_count"),
+        F.max(F.length(value)).alias("max_length"),
+        most_frequent(F.when(value != "", value), "present").alias("top_value"),
+        F.max(F.when(value != "", F.col("present"))).alias("top_count"),
     )
+    fields = stored.sparkSession.tvf.posexplode(F.lit(list(LOG_FIELDS)))
+    named = fields.toDF("field_no", "field_name").join(profile, "field_no", "left")
+    return named.select("field_name", *profile.columns).fillna(0)
 
 
 def reconcile_feeds(from_files: DataFrame, from_stream: DataFrame) -> DataFrame:
     """Per collector and hour, the distinct records that one feed or both carry."""
     place = ("processnode", "reqdate", "reqhour")
+    filed, streamed = F.col("filed"), F.col("streamed")
 
-    def tagged(records: DataFrame, filed: bool) -> DataFrame:
-        return records.selectExpr(f"{RECORD_DIGEST} AS digest", *place, "cost", f"{filed} AS filed")
+    def tagged(records: DataFrame, in_file: bool) -> DataFrame:
+        digest = record_digest().alias("digest")
+        return records.select(digest, *place, "cost", F.lit(in_file).alias("filed"))
 
-    distinct = summarize(
-        tagged(from_files, True).union(tagged(from_stream, False)),
-        ["digest", *place],
-        "bool_or(filed) AS filed",
-        "bool_or(NOT filed) AS streamed",
-        "max(cost) AS cost",
-    )
-    return summarize(
-        distinct,
-        place,
-        "count_if(NOT streamed) AS file_only",
-        "count_if(NOT filed) AS stream_only",
-        "count_if(filed AND streamed) AS in_both",
-        "sum(IF(filed AND streamed, cost, 0)) AS cost_in_both",
+    return (
+        tagged(from_files, True)
+        .union(tagged(from_stream, False))
+        .groupBy("digest", *place, "cost")
+        .agg(F.bool_or(filed).alias("filed"), F.bool_or(~filed).alias("streamed"))
+        .groupBy(*place)
+        .agg(
+            F.count_if(~streamed).alias("file_only"),
+            F.count_if(~filed).alias("stream_only"),
+            F.count_if(filed & streamed).alias("in_both"),
+            sum_if(filed & streamed, "cost").alias("cost_in_both"),
+        )
     )
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Each distinct record once, under its smallest id, with its `copies` and their `excess_cost`."""
-    kept = summarize(records, ["fields"], "min(record_id) AS record_id", "count(*) AS copies")
-    return interpret(kept.selectExpr("record_id", "copies", *ALL_FIELDS)).selectExpr(
-        "record_id", *LOG_FIELDS, "copies", "IF(copies = 1, 0, (copies - 1) * cost) AS excess_cost"
+    """Each distinct record once, under its smallest id, with its `copies` and their excess cost."""
+    # One array is a far cheaper key to hash and compare than 46 columns are.
+    kept = records.groupBy(F.array(*LOG_FIELDS).alias("fields")).agg(
+        F.min("record_id").alias("record_id"), F.count("*").alias("copies")
+    )
+    fields = (F.get("fields", position).alias(name) for position, name in enumerate(LOG_FIELDS))
+    surplus = F.col("copies") - 1
+    excess_cost = F.when(surplus > 0, surplus * F.col("cost")).otherwise(0.0)
+    return interpret(kept.select("record_id", "copies", *fields)).select(
+        "record_id", *LOG_FIELDS, "copies", excess_cost.alias("excess_cost")
     )

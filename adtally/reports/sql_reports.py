@@ -3,7 +3,7 @@
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -11,9 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.records import ALL_FIELDS
+from adtally.operators.lines import with_all_fields
 from adtally.schema import (
-    DERIVED_COLUMNS,
     GROUP,
     LOG_FIELDS,
     LOG_TABLE_SCHEMA,
@@ -21,115 +20,114 @@ from adtally.schema import (
     NEW_AUDIENCE_FLAGS,
     require_schema,
 )
-from adtally.session import cached
-from adtally.stores.plain import write_table
 
 logger = logging.getLogger(__name__)
 
 LOG_VIEW = "adloginfo"
 
-HOURLY_REPORT_SQL = f"""
-    SELECT {", ".join(GROUP)},
-           {", ".join(f"sum({name}) AS {name}sum" for name in [*MEASURES, *NEW_AUDIENCE_FLAGS.values()])}
-    FROM {LOG_VIEW}
-    GROUP BY ALL
-"""
+_TEN_SUMS = [f"sum({name}) AS {name}sum" for name in (*MEASURES, *NEW_AUDIENCE_FLAGS.values())]
+HOURLY_REPORT_SQL = f"SELECT {', '.join([*GROUP, *_TEN_SUMS])} FROM {LOG_VIEW} GROUP BY ALL"
 
+# Existing report SQL knows the longitude under another name than the tables do.
+_VIEW_NAMES = {"lng": "long"}
 _REPORT_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_-]*")
+_PER_SOURCE_SQL = """
+    SELECT sources.source, report.*
+    FROM {sources} AS sources
+    JOIN LATERAL (
+        WITH {view} AS (
+            SELECT * EXCEPT (source) FROM {table} AS log WHERE log.source = sources.source
+        )
+        SELECT * FROM (
+            {report}
+        )
+    ) AS report
+"""
+
+
+class ReportSet(Mapping[str, str]):
+    """SQL reports by name."""
+
+    def __init__(self, reports: Mapping[str, str] | None = None):
+        self._reports: dict[str, str] = {}
+        for name, sql in (reports or {}).items():
+            self.register(name, sql)
+
+    def __getitem__(self, name: str) -> str:
+        return self._reports[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._reports)
+
+    def __len__(self) -> int:
+        return len(self._reports)
+
+    def register(self, name: str, sql: str) -> None:
+        """Add a report. Its name becomes the name of its output folder."""
+        if not _REPORT_NAME.fullmatch(name):
+            raise ValueError(f"a report name must match {_REPORT_NAME.pattern}, not {name!r}")
+        if name in self._reports:
+            raise ValueError(f"a report named {name} is registered already")
+        self._reports[name] = sql.strip().removesuffix(";")
+
+    def named_fields(self) -> list[str]:
+        """The log fields that some report names, and which are therefore worth caching."""
+        words = {word for sql in self.values() for word in re.findall(r"\w+", sql.lower())}
+        return [name for name in LOG_FIELDS if _VIEW_NAMES.get(name, name) in words]
 
 
 def log_table(flagged: DataFrame, *origin: str) -> DataFrame:
     """The 58 columns of records that carry their new-audience flags, after the `origin` columns."""
-    # Reports that need no fields but the ad's ids are spared the trimming of all others.
-    fields = (name if name in GROUP else packed for name, packed in zip(LOG_FIELDS, ALL_FIELDS))
-    table = flagged.selectExpr(*origin, *fields, *DERIVED_COLUMNS)
+    table = with_all_fields(flagged).select(*origin, *LOG_TABLE_SCHEMA.names)
     require_schema(table.drop(*origin), LOG_TABLE_SCHEMA)
     return table
 
 
 @contextmanager
-def log_view(table: DataFrame, name: str = LOG_VIEW) -> Iterator[None]:
-    """Expose a log table to SQL for the length of a block. SQL knows the longitude as `Long`."""
-    table.withColumnRenamed("lng", "Long").createOrReplaceTempView(name)
-    try:
+def log_view(table: DataFrame) -> Iterator[None]:
+    """Expose a log table to SQL for the length of a block."""
+    with _view(table.selectExpr(*LOG_TABLE_SCHEMA.names), LOG_VIEW):
         yield
-    finally:
-        table.sparkSession.catalog.dropTempView(name)
 
 
 def run_sql(table: DataFrame, sql: str) -> DataFrame:
     """The result of one report over a log table."""
-    with log_view(table.selectExpr(*LOG_TABLE_SCHEMA.names)):
+    with log_view(table):
         return table.sparkSession.sql(sql)
 
 
-def run_sql_per_source(table: DataFrame, sql: str) -> DataFrame:
-    """The result of one report over the rows of each `source` alone, after that column.
+def run_sql_per_source(table: DataFrame, sql: str, sources: Sequence[str]) -> DataFrame:
+    """The result of one report over the rows of each of the `sources` alone, after its `source`.
 
     As a lateral subquery the report becomes one plan in which the source is a further key. SQL that
     Spark cannot rewrite that way, such as a rollup, gets one branch per source.
     """
-    spark = table.sparkSession
-    everything = f"{LOG_VIEW}_{uuid.uuid4().hex}"
-    lateral = f"""
-        SELECT sources.source, report.*
-        FROM (SELECT DISTINCT source FROM {everything}) AS sources,
-             LATERAL (
-                 WITH {LOG_VIEW} AS (
-                     SELECT * EXCEPT (source) FROM {everything} AS log
-                     WHERE log.source = sources.source
-                 )
-                 SELECT * FROM ({sql.strip().removesuffix(";")}
-                 )
-             ) AS report
-    """
-    try:
-        with log_view(table, everything):
-            return spark.sql(lateral)
-    except AnalysisException as error:
-        if not error.getCondition().startswith("UNSUPPORTED_SUBQUERY_EXPRESSION_CATEGORY"):
-            raise
-        logger.info("planning the report once per source: %s", error.getCondition())
-
-    def branch(source: str | None) -> DataFrame:
-        result = run_sql(table.where(F.col("source") == source), sql)
-        return result.select(F.lit(source).cast("string").alias("source"), "*")
-
-    # A batch has no more sources than the job takes files at a time.
-    sources = [row.source for row in table.select("source").distinct().collect()]
-    return reduce(DataFrame.union, map(branch, sources), branch(None).limit(0))
-
-
-class ReportSet:
-    """SQL reports by name."""
+    if len(sources) > 1:
+        try:
+            return _run_laterally(table, sql, sources)
+        except AnalysisException as error:
+            logger.info("planning the report once per source: %s", error.getCondition())
 
-    def __init__(self, reports: Mapping[str, str] | None = None):
-        self._reports: dict[str, str] = {}
-        for name, sql in (reports or {}).items():
-            self.register(name, sql)
+    def branch(source: str) -> DataFrame:
+        result = run_sql(table.where(F.col("source") == source), sql)
+        return result.select(F.lit(source).alias("source"), "*")
 
-    def __iter__(self) -> Iterator[tuple[str, str]]:
-        return iter(self._reports.items())
+    return reduce(DataFrame.union, map(branch, sources))
 
-    def __getitem__(self, name: str) -> str:
-        return self._reports[name]
 
-    def __len__(self) -> int:
-        return len(self._reports)
-
-    def register(self, name: str, sql: str) -> None:
-        """Add a report. Its name becomes the name of its output folder."""
-        if not _REPORT_NAME.fullmatch(name):
-            raise ValueError(f"a report name must match {_REPORT_NAME.pattern}, not {name!r}")
-        if name in self._reports:
-            raise ValueError(f"a report named {name} is registered already")
-        self._reports[name] = sql
+def _run_laterally(table: DataFrame, sql: str, sources: Sequence[str]) -> DataFrame:
+    spark = table.sparkSession
+    names = spark.tvf.explode(F.lit(list(sources))).toDF("source")
+    with _view(table) as table_view, _view(names) as sources_view:
+        views = {"table": table_view, "sources": sources_view, "view": LOG_VIEW}
+        return spark.sql(_PER_SOURCE_SQL.format(report=sql, **views))
 
-    def write_all(self, table: DataFrame, path: str) -> dict[str, DataFrame]:
-        """Write every report into its own folder of `path`, from one reading of the log table.
 
-        All are analysed before the first is written, so a mistake in one leaves no output.
-        """
-        with cached(table), log_view(table):
-            results = {name: table.sparkSession.sql(sql) for name, sql in self}
-            return {name: write_table(rows, f"{path}/{name}") for name, rows in results.items()}
+@contextmanager
+def _view(rows: DataFrame, name: str | None = None) -> Iterator[str]:
+    name = name or f"adtally_{uuid.uuid4().hex}"
+    rows.withColumnsRenamed(_VIEW_NAMES).createOrReplaceTempView(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)

@@ -18,23 +18,34 @@ class Rules:
     """The points on which the two readings of the log differ.
 
     Attributes:
-        empty_last_fields: whether empty fields at the end of a line count as fields.
-        unreadable_prices: whether a billable line without a readable price is kept, at no cost.
-        garbled_dates: whether a line is kept although its date or hour is not a real one.
-        missing_margin: the margin of an advertiser that has none, as SQL over the record.
+        count_empty_last_fields: empty fields at the end of a line count as fields.
+        accept_unreadable_prices: a billable line without a readable price is kept, at no cost.
+        accept_garbled_dates: a line is kept although its date or hour is not a real one.
+        cost_as_missing_margin: a record's own cost, and not 0, stands in for a missing margin.
+        audience_by_event: only a show or a click makes new audience of its kind, and its key keeps
+            the ids apart. Otherwise any record has both keys, in which the ids run together.
     """
 
-    empty_last_fields: bool
-    unreadable_prices: bool
-    garbled_dates: bool
-    missing_margin: str
+    count_empty_last_fields: bool
+    accept_unreadable_prices: bool
+    accept_garbled_dates: bool
+    cost_as_missing_margin: bool
+    audience_by_event: bool
 
 
 # The reading that stored reports follow. Keep it where new figures must line up with them.
 STANDARD = Rules(
-    empty_last_fields=False, unreadable_prices=False, garbled_dates=True, missing_margin="cost"
+    count_empty_last_fields=False,
+    accept_unreadable_prices=False,
+    accept_garbled_dates=True,
+    cost_as_missing_margin=True,
+    audience_by_event=False,
 )
 # The reading without the known distortions.
 CORRECTED = Rules(
-    empty_last_fields=True, unreadable_prices=True, garbled_dates=False, missing_margin="0D"
+    count_empty_last_fields=True,
+    accept_unreadable_prices=True,
+    accept_garbled_dates=False,
+    cost_as_missing_margin=False,
+    audience_by_event=True,
 )

@@ -1,5 +1,7 @@
 """Names and types of the log record, the parsed log table and the report documents."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -55,6 +57,11 @@ MONEY_SUMS = ("paymentsum", "costsum")
 MEASURES = tuple(name.removesuffix("sum") for name in SUMS)
 NEW_AUDIENCE_FLAGS = {"show": "newaudience", "click": "newclickaudience"}
 
+LINE_ID = ("file_name", "line_no")
+MESSAGE_ID = ("topic", "partition_no", "msg_offset")
+MESSAGE_ID_SCHEMA = "topic string, partition_no bigint, msg_offset bigint"
+FAULT_SCHEMA = "line string, field_count int, reason string"
+
 LOG_TABLE_SCHEMA = StructType(
     [StructField(name, StringType()) for name in LOG_FIELDS]
     + [StructField(name, kind) for name, kind in DERIVED_COLUMNS.items()]
@@ -70,7 +77,7 @@ def ddl(schema: StructType) -> str:
     return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
 
 
-def text_columns(names: tuple[str, ...]) -> str:
+def text_columns(names: Iterable[str]) -> str:
     """A column list in which every name is a string."""
     return ", ".join(f"{name} string" for name in names)
 

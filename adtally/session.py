@@ -1,4 +1,4 @@
-"""The Spark session and the shared folder that intermediate results are written to."""
+"""The Spark session, and the ways in which jobs hold on to intermediate results."""
 
 import tempfile
 import uuid
@@ -7,12 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
 
 def build_session(app_name: str, log_level: str = "WARN") -> SparkSession:
     """A session for a job. Master, resources and the checkpoint folder come from spark-submit."""
     spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel(log_level)
@@ -20,23 +24,22 @@ def build_session(app_name: str, log_level: str = "WARN") -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The application's checkpoint folder, which every executor can reach.
+    """The folder that `spark.checkpoint.dir` names, which every executor can reach.
 
-    It lies under `spark.checkpoint.dir`. Only a local session may leave that unset, and then
-    gets a temporary folder.
+    Only a local session may go without one, and then gets a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="adtally-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,8 +50,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while several actions use them."""
-    rows.persist()
+    """Keep `rows` cached while several actions use them. Lost parts are computed again."""
+    # Encoding the columns costs more than it saves on a cache that is read only a few times.
+    with settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1 +1 @@
-"""Where input comes from: Parquet tables, the log folder, message topics and the margin service."""
+"""Where input comes from: Parquet tables, the log folder, topics and the margin service."""

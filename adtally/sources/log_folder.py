@@ -1,18 +1,33 @@
 """The folder that collectors deliver log files to."""
 
-import re
 from collections.abc import Sequence
 from itertools import chain, count
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adtally.stores.files import Entry, Folder
+from adtally.stores.files import Entry, Folder, literal_path
 
 DONE_SUFFIX = ".done"
+# By default a file stream passes over a file that is a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 _PARTITION_PREFIX = "file_name="
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+# Stored lines may hold line breaks, so restored ones end in a record separator as well.
+_RESTORED_LINE_END = "\x1e\n"
+
+
+def is_pending(file_name: Column) -> Column:
+    """Whether a log still waits to be reported."""
+    return ~file_name.endswith(DONE_SUFFIX)
+
+
+def log_name(log: Entry) -> str:
+    """The `file_name` that the lines of a log are read with."""
+    if log.name.startswith(_PARTITION_PREFIX):
+        return unquote(log.name.removeprefix(_PARTITION_PREFIX))
+    return log.name
 
 
 class LogFolder:
@@ -22,76 +37,71 @@ class LogFolder:
     `file_name=NAME`, as Spark writes partitions, is the log NAME. Entries that begin with `_` or
     `.` are hidden, so an upload can use such a name until it is complete.
 
-    Lines end at `line_separator`, or by default at any of LF, CR and CRLF.
+    Lines end at `line_end`, or by default at any of LF, CR and CRLF.
     """
 
-    def __init__(self, spark: SparkSession, path: str, line_separator: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, line_end: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.line_separator = line_separator
+        self.line_end = line_end
+
+    def logs(self) -> list[Entry]:
+        """All logs, in the order of their names."""
+        visible = [entry for entry in self.folder.entries() if not _is_hidden(entry.name)]
+        return sorted(visible, key=log_name)
 
     def pending(self) -> list[Entry]:
         """The logs that wait, in the order of their names."""
-        waiting = [
-            entry
-            for entry in self.folder.entries()
-            if not entry.name.startswith(("_", ".")) and not entry.name.endswith(DONE_SUFFIX)
-        ]
-        return sorted(waiting, key=lambda entry: _log_name(entry.name))
+        return [log for log in self.logs() if not log.name.endswith(DONE_SUFFIX)]
 
     def read(self, logs: Sequence[Entry]) -> DataFrame:
         """`file_name` and `line` of the given logs, in one scan."""
-        paths = [_literal(self.folder / entry.name) for entry in logs]
-        text = self.spark.read.text(paths, lineSep=self.line_separator, recursiveFileLookup=True)
+        paths = [literal_path(self.folder / log.name) for log in logs]
+        text = self.spark.read.text(paths, lineSep=self.line_end, recursiveFileLookup=True)
         return self._named(text)
 
     def watch(self) -> DataFrame:
-        """A stream of the same columns. Each batch takes the pending logs that came since the last.
+        """A stream of the same columns. A batch takes the pending logs that came since the last.
 
         Done logs are told by their path, so they are never opened.
         """
-        self.folder.create()
-        text = self.spark.readStream.text(
-            _literal(self.folder.path), lineSep=self.line_separator, recursiveFileLookup=True
+        text = self.spark.readStream.options(**FILES_OF_ANY_AGE).text(
+            literal_path(self.folder.path), lineSep=self.line_end, recursiveFileLookup=True
         )
-        return self._named(text).where(f"NOT endswith(file_name, '{DONE_SUFFIX}')")
+        return self._named(text).where(is_pending(F.col("file_name")))
 
     def mark_done(self, log: Entry) -> None:
-        """Rename a log to `NAME.done`, or to `NAME.2.done` and so on if the name was used before."""
-        names = (f"{log.name}{n}{DONE_SUFFIX}" for n in chain([""], (f".{n}" for n in count(2))))
+        """Rename a log to `NAME.done`, or to `NAME.2.done` and so on if that name is taken."""
+        stems = chain([log.name], (f"{log.name}.{number}" for number in count(2)))
+        names = (stem + DONE_SUFFIX for stem in stems)
         self.folder.move(log.name, next(name for name in names if not self.folder.exists(name)))
 
     def _named(self, text: DataFrame) -> DataFrame:
         # The path is a URI: `scheme:/a/b` or `scheme://authority/a/b`.
-        slashes = self.folder.depth + (4 if "://" in self.folder.path else 2)
-        entry = _unescaped(
-            f"substring_index(substring_index(_metadata.file_path, '/', {slashes}), '/', -1)"
-        )
-        partition_value = _unescaped(f"substr(entry, {len(_PARTITION_PREFIX) + 1})")
-        name = f"IF(startswith(entry, '{_PARTITION_PREFIX}'), {partition_value}, entry)"
-        return text.selectExpr(f"{entry} AS entry", "value").selectExpr(
-            f"{name} AS file_name", "value AS line"
-        )
+        parts = self.folder.depth + (4 if "://" in self.folder.path else 2)
+        entry = F.substring_index(F.substring_index("_metadata.file_path", "/", parts), "/", -1)
+        named = text.select(_unescaped(entry).alias("name"), F.col("value").alias("line"))
+        name = F.col("name")
+        partition_value = _unescaped(F.substr(name, F.lit(len(_PARTITION_PREFIX) + 1)))
+        file_name = F.when(name.startswith(_PARTITION_PREFIX), partition_value).otherwise(name)
+        return named.select(file_name.alias("file_name"), "line")
 
 
 def restore_logs(lines: DataFrame, path: str) -> LogFolder:
-    """Write a table of `file_name` and `line` back into a new folder of logs.
+    """Write a table of `file_name` and `line` back into a new folder of logs, for reprocessing.
 
     Every log becomes a folder of parts, so that a very large one is not written by a single task.
     """
-    lines.select("file_name", "line").write.partitionBy("file_name").text(path)
-    return LogFolder(lines.sparkSession, path, line_separator="\n")
-
-
-def _log_name(entry: str) -> str:
-    if entry.startswith(_PARTITION_PREFIX):
-        return unquote(entry.removeprefix(_PARTITION_PREFIX))
-    return entry
+    writer = lines.select("file_name", "line").write.partitionBy("file_name")
+    writer.text(path, lineSep=_RESTORED_LINE_END)
+    return LogFolder(lines.sparkSession, path, _RESTORED_LINE_END)
 
 
-def _unescaped(text: str) -> str:
-    return f"IF(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over an entry. `hdfs dfs -put` uses the suffix while copying."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
 
 
-def _literal(path: str) -> str:
-    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+def _unescaped(text: Column) -> Column:
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)

@@ -2,14 +2,16 @@
 
 from urllib.request import urlopen
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.operators.totals import summarize
-
 FETCH_ORDER = ("fetched_at", "fetch_id")
+ENTRY_SCHEMA = (
+    "fetched_at timestamp, fetch_id bigint, good boolean, advertiser_id string, margin double, "
+    "problem string"
+)
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -21,55 +23,61 @@ def fetch_document(spark: SparkSession, location: str, timeout: float = 30) -> D
     if location.startswith(("http://", "https://")):
         with urlopen(location, timeout=timeout) as response:
             text = response.read().decode(errors="replace")
-        body = spark.range(1).select(F.lit(text).alias("value"))
+        body = spark.range(1, numPartitions=1).select(F.lit(text).alias("body"))
     else:
-        body = spark.read.text(location, wholetext=True)
-    return body.selectExpr("0L AS fetch_id", "current_timestamp() AS fetched_at", "value AS body")
-
+        body = spark.read.text(location, wholetext=True).toDF("body")
+    fetch_id = F.lit(0).cast("bigint").alias("fetch_id")
+    return body.select(fetch_id, F.current_timestamp().alias("fetched_at"), "body")
 
-def check_documents(documents: DataFrame) -> DataFrame:
-    """Add `good`, whether `body` is exactly one object in strict JSON, and its `members`.
 
-    `members` lists `advertiser_id` and `margin` in the order written, with a null margin for a
-    value that is no JSON number.
+def read_entries(documents: DataFrame) -> DataFrame:
+    """One row per document and `advertiser_id`, and one without an id for a document without any.
 
-    Spark's parser ignores whatever follows the first value, and reads the text "0.2" like the
-    number. Both are settled on an outline of the body in which every string is emptied: there only
-    numbers still read as numbers, and a closing marker placed after it cannot be imitated.
+    A document is `good` if its body is exactly one object in strict JSON. Of a repeated name the
+    last member counts. `problem` marks what cannot be used: a `bad_body`, or a member that is
+    `not_a_number` and so has a null `margin`.
     """
-    marked = "'[' || outline || ', {\"end\": 0}]'"
-    # The parser gives a number beyond the range of doubles as a quoted infinity.
-    margin = "try_cast(btrim(value, '\"') AS DOUBLE)"
-    parsed = documents.selectExpr(
-        "*",
-        f"map_keys(from_json(body, 'map<string, string>', {_STRICT})) AS names",
-        f"regexp_replace(body, r'{_JSON_STRING}', '\"\"') AS outline",
-    ).selectExpr("*", f"from_json({marked}, 'array<map<string, string>>', {_STRICT}) AS objects")
-    good = "names IS NOT NULL AND size(objects) = 2 AND map_contains_key(get(objects, 1), 'end')"
-    members = (
-        "zip_with(names, map_values(get(objects, 0)), (name, value) -> "
-        f"named_struct('advertiser_id', name, 'margin', {margin}))"
+    members = _with_members(documents).select(
+        *FETCH_ORDER, "good", F.posexplode_outer("members").alias("position", "member")
     )
-    return parsed.selectExpr("*", f"coalesce({good}, false) AS good").selectExpr(
-        *documents.columns, "good", f"IF(good, {members}, NULL) AS members"
+    entries = members.groupBy(*FETCH_ORDER, "good", "member.advertiser_id").agg(
+        F.max_by("member.margin", "position").alias("margin")
     )
+    unreadable = F.col("advertiser_id").isNotNull() & F.col("margin").isNull()
+    problem = F.when(~F.col("good"), "bad_body").when(unreadable, "not_a_number")
+    return entries.withColumn("problem", problem)
 
 
-def effective_members(checked: DataFrame) -> DataFrame:
-    """One row per good document and `advertiser_id`; of a repeated name the last member counts."""
-    members = checked.selectExpr(*FETCH_ORDER, "posexplode(members) AS (position, member)")
-    keys = [*FETCH_ORDER, "member.advertiser_id AS advertiser_id"]
-    return summarize(members, keys, "max_by(member.margin, position) AS margin")
+def usable_margins(entries: DataFrame) -> DataFrame:
+    """The entries that give an advertiser a margin."""
+    return entries.where("margin IS NOT NULL")
 
 
-def margins(checked: DataFrame) -> DataFrame:
-    """The effective members whose value is a number."""
-    return effective_members(checked).where("margin IS NOT NULL")
+def _with_members(documents: DataFrame) -> DataFrame:
+    """Add `good`, and the `members` of a good body in the order written.
+
+    Spark's parser ignores whatever follows the first value, and reads the text "0.2" like the
+    number. Both are settled on an outline of the body in which every string is emptied: there only
+    numbers still read as numbers, and a closing marker placed after it cannot be imitated.
+    """
+    outline = F.regexp_replace("body", _JSON_STRING, '""')
+    marked = F.concat(F.lit("["), outline, F.lit(', {"end": 0}]'))
+    names, objects = F.col("names"), F.col("objects")
+    closed = (F.size(objects) == 2) & F.map_contains_key(F.get(objects, 1), "end")
+    members = F.zip_with(names, F.map_values(F.get(objects, 0)), _member)
+    return (
+        documents.withColumns(
+            {
+                "names": F.map_keys(F.from_json("body", "map<string, string>", _STRICT)),
+                "objects": F.from_json(marked, "array<map<string, string>>", _STRICT),
+            }
+        )
+        .withColumn("good", (names.isNotNull() & closed).eqNullSafe(True))
+        .withColumn("members", F.when(F.col("good"), members))
+    )
 
 
-def problems(checked: DataFrame) -> DataFrame:
-    """What cannot be used: a `bad_body`, or an advertiser whose value is `not_a_number`."""
-    bodies = checked.where("NOT good").selectExpr(*FETCH_ORDER, "'bad_body' AS problem", "body")
-    values = effective_members(checked).where("margin IS NULL")
-    values = values.selectExpr(*FETCH_ORDER, "'not_a_number' AS problem", "advertiser_id")
-    return bodies.unionByName(values, allowMissingColumns=True)
+def _member(name: Column, value: Column) -> Column:
+    # The parser gives a number beyond the range of doubles as a quoted infinity.
+    margin = F.btrim(value, F.lit('"')).try_cast("double")
+    return F.struct(name.alias("advertiser_id"), margin.alias("margin"))

@@ -4,31 +4,37 @@ Every source yields `topic`, `partition_no` and `msg_offset`, which identify a m
 `arrived_at`, and its value as `line`. Message keys are not used.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.limits import bytes_per_batch
+from adtally.schema import MESSAGE_ID
+from adtally.sources.log_folder import FILES_OF_ANY_AGE
 from adtally.sources.tables import SCHEMAS
-from adtally.stores.files import Folder
+from adtally.stores.files import Folder, literal_path
 
-MESSAGE_ID = ("topic", "partition_no", "msg_offset")
-MESSAGE_ID_SCHEMA = "topic string, partition_no bigint, msg_offset bigint"
+# Starts a job on a stream, so that it ends when the input runs out.
+Starter = Callable[[DataFrame], StreamingQuery]
 
 
 def message_lines(messages: DataFrame) -> DataFrame:
     """Stored messages in the shape of a message stream."""
-    return messages.selectExpr(*MESSAGE_ID, "arrived_at", "msg_value AS line")
+    return messages.select(*MESSAGE_ID, "arrived_at", F.col("msg_value").alias("line"))
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the shape of a message stream."""
-    return rows.selectExpr(
+    return rows.select(
         "topic",
-        "bigint(partition) AS partition_no",
-        "offset AS msg_offset",
-        "timestamp AS arrived_at",
-        "string(value) AS line",
+        F.col("partition").cast("bigint").alias("partition_no"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("value").cast("string").alias("line"),
     )
 
 
@@ -38,36 +44,49 @@ def subscribe(
     topics: Sequence[str],
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stream Kafka topics. Needs the `spark-sql-kafka-0-10` package, to which `options` go."""
-    reader = spark.readStream.format("kafka").options(**(options or {}))
-    reader = reader.option("kafka.bootstrap.servers", brokers).option("subscribe", ",".join(topics))
-    return from_kafka(reader.load())
+    """Stream Kafka topics. Needs the `spark-sql-kafka-0-10` package, to which `options` go.
+
+    Topic partitions are divided among all cores, so a busy one is not parsed by a single task.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", brokers)
+        .option("subscribe", ",".join(topics))
+        .option("minPartitions", spark.sparkContext.defaultParallelism)
+    )
+    return from_kafka(reader.options(**(options or {})).load())
 
 
 def watch_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the Parquet files of messages that arrive in a folder."""
+    """Stream a Parquet file of messages, or a folder of them, in batches of bounded size."""
+    parent, _, name = literal_path(Folder(spark, path).path).rpartition("/")
     reader = spark.readStream.schema(SCHEMAS["ad_messages"])
-    return message_lines(reader.parquet(path, recursiveFileLookup=True))
+    reader = reader.options(maxBytesPerTrigger=bytes_per_batch(spark), **FILES_OF_ANY_AGE)
+    # Spark streams a single file only if its path is a pattern, hence the braces.
+    return message_lines(reader.parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True))
+
+
+def replay_in_order(spark: SparkSession, path: str, work_path: str, start: Starter) -> None:
+    """Run a job over stored messages, so that no batch holds an earlier arrival than the last."""
+    batches = math.ceil(Folder(spark, path).size() / bytes_per_batch(spark))
+    if batches <= 1:
+        start(watch_messages(spark, path)).awaitTermination()
+    else:
+        messages = spark.read.schema(SCHEMAS["ad_messages"]).parquet(path)
+        MessageReplay(messages, work_path, batches).play(start)
 
 
 class MessageReplay:
-    """Stored messages, fed to a streaming job again in the order in which they arrived.
+    """Stored messages, cut by arrival time into `slices` of about equal size without a shuffle.
 
-    They are cut by arrival time into `slices` of about equal size, without a shuffle. Each slice is
-    delivered to a watched folder at once and becomes one micro-batch.
+    The slices are delivered to a watched folder under `path`, each at once and in order.
     """
 
-    def __init__(self, messages: DataFrame, path: str, slices: int = 3):
+    def __init__(self, messages: DataFrame, path: str, slices: int):
         self.spark = messages.sparkSession
         self.folder = Folder(self.spark, path)
         self.folder.create("delivered")
-        shares = ", ".join(f"{n / slices}D" for n in range(slices))
-        starts = messages.selectExpr(
-            f"percentile_approx(unix_millis(arrived_at), array({shares}), 100)"
-        ).first()[0]
-        number = " + ".join(f"int(unix_millis(arrived_at) >= {s}L)" for s in starts or [0])
-        sliced = messages.selectExpr("*", f"lpad(string({number}), 6, '0') AS slice")
-        sliced.write.partitionBy("slice").parquet(self.folder / "waiting")
+        _with_slices(messages, slices).write.partitionBy("slice").parquet(self.folder / "waiting")
 
     def deliver(self) -> bool:
         """Move the next slice into the watched folder; say whether one was left."""
@@ -76,11 +95,23 @@ class MessageReplay:
             self.folder.move(f"waiting/{waiting[0]}", f"delivered/{waiting[0]}")
         return bool(waiting)
 
-    def catch_up(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
-        """Run a job over what was delivered. `start` must start it to end when input runs out."""
-        start(watch_messages(self.spark, self.folder / "delivered")).awaitTermination()
+    def catch_up(self, start: Starter) -> None:
+        """Run a job over what was delivered since its last run, as one batch."""
+        reader = self.spark.readStream.schema(SCHEMAS["ad_messages"])
+        delivered = reader.parquet(self.folder / "delivered", recursiveFileLookup=True)
+        start(message_lines(delivered)).awaitTermination()
 
-    def play(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    def play(self, start: Starter) -> None:
         """Deliver the remaining slices one by one, resuming the job after each."""
         while self.deliver():
             self.catch_up(start)
+
+
+def _with_slices(messages: DataFrame, slices: int) -> DataFrame:
+    timed = messages.withColumn("second", F.unix_seconds("arrived_at"))
+    shares = [number / slices for number in range(slices)]
+    starts = timed.approxQuantile("second", shares, relativeError=0.1 / slices) or [0]
+    splits = [-math.inf, *sorted(set(starts)), math.inf]
+    sliced = Bucketizer(splits=splits, inputCol="second", outputCol="slice").transform(timed)
+    name = F.format_string("%08d", F.col("slice").cast("int"))
+    return sliced.select(*messages.columns, name.alias("slice"))

@@ -1,30 +1,35 @@
 """The platform's Parquet tables, each stored as `<name>.parquet` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.operators.records import from_columns
-from adtally.schema import DOCUMENT_SCHEMA, LOG_FIELDS, SUMS, ddl, text_columns
-from adtally.sources.log_folder import DONE_SUFFIX
+from adtally.schema import DOCUMENT_SCHEMA, LOG_FIELDS, MESSAGE_ID_SCHEMA, SUMS, ddl, text_columns
+from adtally.sources.log_folder import is_pending
 
 # Declared, so that no job has to open files only to learn their columns.
 SCHEMAS = {
     "ad_records": f"record_id bigint, {text_columns(LOG_FIELDS)}",
     "log_lines": "file_name string, line_no bigint, line string",
     "log_files": "file_name string, modified_at timestamp",
-    "ad_messages": (
-        "topic string, partition_no bigint, msg_offset bigint, arrived_at timestamp, "
-        "msg_key string, msg_value string"
-    ),
+    "ad_messages": f"{MESSAGE_ID_SCHEMA}, arrived_at timestamp, msg_key string, msg_value string",
     "audience_keys": "row_key string, written_at timestamp",
-    "stored_reports": f"doc_id bigint, batch_id string, written_at timestamp, {ddl(DOCUMENT_SCHEMA)}",
+    "stored_reports": (
+        f"doc_id bigint, batch_id string, written_at timestamp, {ddl(DOCUMENT_SCHEMA)}"
+    ),
     "advertiser_margins": "advertiser_id string, margin double",
     "margin_documents": "fetch_id bigint, fetched_at timestamp, body string",
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The file or folder of a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `SCHEMAS`, as stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +39,10 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the files that are not marked done."""
-    lines = read_table(spark, data_dir, "log_lines")
-    return lines.where(f"NOT endswith(file_name, '{DONE_SUFFIX}')")
+    return read_table(spark, data_dir, "log_lines").where(is_pending(F.col("file_name")))
 
 
 def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of earlier runs. Sums that old writers left null are read as 0."""
     stored = read_table(spark, data_dir, "stored_reports")
-    return stored.selectExpr(
-        *(f"coalesce({name}, 0) AS {name}" if name in SUMS else name for name in stored.columns)
-    )
+    return stored.withColumns({name: F.zeroifnull(name) for name in SUMS})

@@ -1,4 +1,4 @@
-"""Tables that jobs write to.
+"""Parquet tables that jobs write to.
 
 A write goes to a staging folder and is published by one rename, so readers see all of it or
 nothing. Published files are never changed or removed. This needs a file system whose renames are

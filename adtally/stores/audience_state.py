@@ -1,39 +1,123 @@
 """The first-seen state that the batch job and the stream share."""
 
-from collections.abc import Sequence
+import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.operators.first_seen import first_sightings
+from adtally.operators.first_seen import without_known
 from adtally.operators.ranking import first_rows
 from adtally.schema import GROUP, text_columns
-from adtally.stores.key_set import KeySet
+from adtally.session import settings
+from adtally.stores.batch_table import BASE, BatchTable
 
 # Keys that were taken over from elsewhere have only the first two columns.
 SCHEMA = (
     "row_key string, written_at timestamp, "
     f"kind string, job string, source string, {text_columns(GROUP)}"
 )
+BUCKET_BYTES = 256 << 20
 
+# Lets a merge join rely on the order within the buckets, each of which is a single file.
+_TRUST_BUCKET_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
-class AudienceState(KeySet):
+
+class AudienceState(BatchTable):
     """Every show key and click key ever seen, with the job, source and group it is credited to.
 
-    The table comes into being with its first write.
+    The table comes into being with its first write. It grows without bound while batches do not, so
+    its bulk is kept in sorted buckets, which a batch is merged with where they lie. Only the batch
+    and the recent keys are shuffled. Those move into the buckets after `compact_after` batches, or
+    as soon as they outgrow both `recent_bytes` and a quarter of the bulk.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 120):
-        super().__init__(spark, path, SCHEMA, "row_key", compact_after)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        compact_after: int = 360,
+        recent_bytes: int = 1 << 30,
+    ):
+        super().__init__(spark, path, SCHEMA)
+        self.compact_after = compact_after
+        self.recent_bytes = recent_bytes
+
+    def take_over(self, keys: DataFrame, batch_id: str = "taken-over") -> None:
+        """Add the keys of another state: unique `row_key` values with their `written_at`."""
+        self._claim(batch_id, keys.select("row_key", "written_at"))
 
-    def take_over(self, keys: DataFrame) -> None:
-        """Add the keys of an existing state: unique `row_key` values with their `written_at`."""
-        self.claim("taken-over", keys.select("row_key", "written_at"))
+    def add(self, batch_id: str, job: str, sightings: DataFrame) -> None:
+        """Add those `first_sightings` whose key is unseen. `read_batch` then tells which they were.
 
-    def add(self, batch_id: str, job: str, records: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Add the unseen keys of `records`, each credited to the first one in `order` to have it."""
-        sightings = first_sightings(records, order, ["source", *GROUP])
+        A replayed batch keeps the keys that it added the first time, so it neither adds them twice
+        nor mistakes its own for known ones.
+        """
         # One ad's show key can spell another's click key, and the state holds a key only once.
-        candidates = first_rows(sightings, ["row_key"], ["position"]).drop("position")
-        stamped = candidates.withColumns({"written_at": F.current_timestamp(), "job": F.lit(job)})
-        return self.claim(batch_id, stamped)
+        unique = first_rows(sightings.repartition("row_key"), ["row_key"], ["position"])
+        stamped = unique.withColumns({"written_at": F.current_timestamp(), "job": F.lit(job)})
+        self._claim(batch_id, stamped.drop("position"))
+
+    def unseen(self, candidates: DataFrame) -> DataFrame:
+        """The candidates whose `row_key` is not in the state."""
+        not_recent = without_known(candidates, self._scan(self._batches()))
+        bulk = self._bucketed_keys()
+        return not_recent if bulk is None else without_known(not_recent, bulk)
+
+    def credits(self) -> DataFrame:
+        """The keys that jobs have added, as opposed to those that were taken over."""
+        return self.read().where("job IS NOT NULL")
+
+    def compact(self) -> None:
+        self.replace(self.read())
+
+    def replace(self, rows: DataFrame) -> None:
+        shuffle_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(shuffle_partitions, math.ceil(self.size() / BUCKET_BYTES))
+        writer = rows.repartition(buckets, "row_key").write.bucketBy(buckets, "row_key")
+        with self._next_generation(BASE) as name, self._catalog_entry() as table:
+            writer.sortBy("row_key").saveAsTable(table, format="parquet", path=self.folder / name)
+            self.folder.write_text(f"{name}/_buckets", str(buckets))
+
+    def _claim(self, batch_id: str, candidates: DataFrame) -> None:
+        if self.has(batch_id):
+            return
+        if self._needs_compaction():
+            self.compact()
+        with settings(candidates.sparkSession, _TRUST_BUCKET_ORDER):
+            self.append(batch_id, self.unseen(candidates))
+
+    def _needs_compaction(self) -> bool:
+        bulk = self.folder.size(self._base())
+        outgrown = self.size() - bulk > max(self.recent_bytes, bulk / 4)
+        return outgrown or len(self.batch_ids()) > self.compact_after
+
+    def _base(self) -> str:
+        return f"{self._current()}/{BASE}"
+
+    def _bucketed_keys(self) -> DataFrame | None:
+        base = self._base()
+        if not self.folder.exists(base):
+            return None
+        buckets = int(self.folder.read_text(f"{base}/_buckets"))
+        with self._catalog_entry() as table:
+            self.spark.sql(
+                f"CREATE TABLE {table} (row_key string) USING parquet CLUSTERED BY (row_key) "
+                f"SORTED BY (row_key) INTO {buckets} BUCKETS LOCATION :path",
+                args={"path": self.folder / base},
+            )
+            return self.spark.table(table)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A passing name for an external table, since Spark knows buckets only by its catalog.
+
+        Dropping the entry leaves the files, and plans that were built from it, as they are.
+        """
+        table = f"adtally_keys_{uuid.uuid4().hex}"
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")

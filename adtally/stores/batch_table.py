@@ -1,7 +1,7 @@
 """An append-only table that takes each named batch once."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.schema import no_rows
 from adtally.stores.files import Folder
 
+# A new generation opens with one of these: all earlier rows, or those of the last one's batches.
 BASE = "base"
+MERGED = "merged"
 
-_BATCH_ID = re.compile(r"[A-Za-z][A-Za-z0-9_.-]*")
+_BATCH_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
 class BatchTable:
     """Parquet files laid out as `generation-N/batch_id=ID/`.
 
     Appending a batch that is there already does nothing, so a job may replay it after a crash.
-    Replacing the content begins a new generation. Older ones are no longer read; they can be
-    expired once none of their batches can be replayed.
+    Compacting or replacing the table begins a new generation.
 
-    Without a `schema` the table takes any columns, and cannot be read while it is empty.
+    Columns of `schema` that a batch lacks are read as null. Without a schema the table takes any
+    columns, and cannot be read before its first batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
@@ -42,58 +44,88 @@ class BatchTable:
         return self._find(batch_id) is not None
 
     def batch_ids(self) -> list[str]:
-        """The batches of the current generation."""
-        return [name.partition("=")[2] for name in self.folder.names(self._current(), "batch_id=")]
+        """The batches of the current generation, in name order."""
+        return [name.rpartition("=")[2] for name in self._batches()]
 
     def size(self) -> int:
-        """The bytes that the current generation takes."""
-        return self.folder.size(self._current())
+        """The bytes that the table takes, without its superseded folders."""
+        return sum(map(self.folder.size, self._live()))
 
     def read(self) -> DataFrame:
-        """All rows, each with its `batch_id`."""
-        current = self._current()
-        reader = self.spark.read
-        if self.schema:
-            schema = f"{self.schema}, batch_id string"
-            if not self.folder.exists(current):
-                return no_rows(self.spark, schema)
-            reader = reader.schema(schema)
-        return reader.parquet(self.folder / current)
+        """All rows."""
+        return self._scan(self._live())
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """The rows that were stored under `batch_id`."""
         name = self._find(batch_id)
         if name is None:
             raise KeyError(f"{self.folder.path} holds no batch {batch_id}")
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(self.folder / name)
+        return self._scan([name])
+
+    def compact(self) -> None:
+        """Rewrite the batches since the last compaction as few large files."""
+        if batches := self._batches():
+            with self._next_generation(MERGED) as name:
+                self._arranged(self._scan(batches)).write.parquet(self.folder / name)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be derived from its present content."""
-        with self._next_generation() as name:
+        with self._next_generation(BASE) as name:
             rows.write.parquet(self.folder / name)
 
-    def compact(self) -> None:
-        """Rewrite the many small batches as few large files."""
-        self.replace(self.read().drop("batch_id").hint("rebalance"))
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read. Expire them once their batches cannot be replayed."""
+        earlier, needed = self._generations()[:-1], self._openings()
+        names = (f"{old}/{name}" for old in earlier for name in self.folder.names(old))
+        return [self.folder / name for name in names if name not in needed]
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as compacted files should hold them."""
+        return rows.hint("rebalance")
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        if self.schema and not names:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*(self.folder / name for name in names), recursiveFileLookup=True)
 
     @contextmanager
-    def _next_generation(self) -> Iterator[str]:
-        """Yield the name to write the base of a new generation to, and switch once it is whole."""
-        before = self.batch_ids()
+    def _next_generation(self, opening: str) -> Iterator[str]:
+        """Yield the name to write a new generation's opening to, and switch once it is whole."""
+        before = self._batches()
         number = int(self._current().partition("-")[2]) + 1
         with self.folder.staged(_generation(number)) as name:
-            yield f"{name}/batch_id={BASE}"
-            if self.batch_ids() != before:
-                raise RuntimeError(f"{self.folder.path} was appended to while it was being replaced")
+            yield f"{name}/{opening}"
+            if self._batches() != before:
+                raise RuntimeError(f"{self.folder.path} was written to while being rewritten")
+
+    def _generations(self) -> list[str]:
+        return self.folder.names(prefix="generation-")
 
     def _current(self) -> str:
-        return max(self.folder.names(prefix="generation-"), default=_generation(0))
+        return max(self._generations(), default=_generation(0))
+
+    def _batches(self) -> list[str]:
+        current = self._current()
+        return [f"{current}/{name}" for name in self.folder.names(current, "batch_id=")]
+
+    def _openings(self) -> list[str]:
+        """What the generations opened with, back to the last base."""
+        openings = []
+        for generation in reversed(self._generations()):
+            if self.folder.exists(base := f"{generation}/{BASE}"):
+                return [*openings, base]
+            if self.folder.exists(merged := f"{generation}/{MERGED}"):
+                openings.append(merged)
+        return openings
+
+    def _live(self) -> list[str]:
+        return self._openings() + self._batches()
 
     def _find(self, batch_id: str) -> str | None:
         if not _BATCH_ID.fullmatch(batch_id):
             raise ValueError(f"a batch id must match {_BATCH_ID.pattern}, not {batch_id!r}")
-        for generation in reversed(self.folder.names(prefix="generation-")):
+        for generation in reversed(self._generations()):
             if self.folder.exists(name := f"{generation}/batch_id={batch_id}"):
                 return name
         return None

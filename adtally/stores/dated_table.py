@@ -35,7 +35,7 @@ class DatedTable:
         if unreal := [text for text in dates if not _is_date(text)]:
             raise ValueError(f"only real yyyyMMdd dates can be restated, not {unreal}")
         with self.folder.staged(_edition(len(self._editions()))) as name:
-            self._write(rows.where(F.col("reqdate").isin(*dates)), name)
+            self._write(rows.where(F.col("reqdate").isin(list(dates))), name)
             for text in dates:
                 self.folder.create(f"{name}/report_date={text}")
 
@@ -49,9 +49,10 @@ class DatedTable:
         return self._scan([path] if path else []).where(F.col("reqdate").eqNullSafe(reqdate))
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        partition = f"IF({report_day('reqdate')} IS NULL, '{UNDATED}', reqdate) AS report_date"
+        reqdate = F.col("reqdate")
+        partition = F.when(report_day(reqdate).isNull(), UNDATED).otherwise(reqdate)
         # Rebalancing gathers the quiet dates in one file each and splits the busy ones.
-        laid_out = rows.selectExpr("*", partition).hint("rebalance", "report_date")
+        laid_out = rows.withColumn("report_date", partition).hint("rebalance", "report_date")
         laid_out.write.partitionBy("report_date").parquet(self.folder / name)
 
     def _editions(self) -> list[str]:

@@ -1,18 +1,26 @@
 """Listing and renaming on whichever Hadoop file system a path names."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+
+
+def literal_path(path: str) -> str:
+    """A path as Spark's readers must be given it, since they take paths for glob patterns."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+
 
 class Entry(NamedTuple):
     """A file or folder as listed. Equal entries are taken to have the same content."""
 
     name: str
-    is_folder: bool
     size: int
     modified_ms: int
 
@@ -21,8 +29,7 @@ class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(path)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         root = self._fs.makeQualified(root)
@@ -32,34 +39,32 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _locate(self, name: str):
-        return self._new_path(self / name)
-
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._locate(name))
 
-    def entries(self, name: str = "") -> list[Entry]:
-        """What a subfolder holds, in name order; nothing if it does not exist."""
+    def entries(self) -> list[Entry]:
+        """What the folder holds, in name order. A folder that does not exist is an error."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
         return sorted(
-            Entry(s.getPath().getName(), s.isDirectory(), s.getLen(), s.getModificationTime())
-            for s in self._list(name)
+            Entry(status.getPath().getName(), status.getLen(), status.getModificationTime())
+            for status in self._list("")
         )
 
     def names(self, name: str = "", prefix: str = "") -> list[str]:
-        """The names in a subfolder that begin with `prefix`, in order."""
-        found = (status.getPath().getName() for status in self._list(name))
+        """The names in a subfolder that begin with `prefix`, in order; none if it does not exist."""
+        statuses = self._list(name) if self.exists(name) else []
+        found = (status.getPath().getName() for status in statuses)
         return sorted(entry for entry in found if entry.startswith(prefix))
 
-    def _list(self, name: str) -> list:
-        statuses = self._fs.listStatus(self._locate(name)) if self.exists(name) else []
-        return [statuses[index] for index in range(len(statuses))]
-
     def size(self, name: str = "") -> int:
         """The bytes of all files beneath a name."""
-        return self._fs.getContentSummary(self._locate(name)).getLength() if self.exists(name) else 0
+        if not self.exists(name):
+            return 0
+        return self._fs.getContentSummary(self._locate(name)).getLength()
 
     def move(self, name: str, target: str) -> None:
         """Rename an entry. Whatever is at the target already is never replaced."""
@@ -73,6 +78,8 @@ class Folder:
     @contextmanager
     def staged(self, target: str) -> Iterator[str]:
         """Yield a hidden name to write to, and publish it as `target` if the block succeeds."""
+        if self.exists(target):
+            raise FileExistsError(self / target)
         name = f"_staging/{uuid.uuid4().hex}"
         yield name
         self.move(name, target)
@@ -90,3 +97,10 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _locate(self, name: str) -> JavaObject:
+        return self._new_path(self / name)
+
+    def _list(self, name: str) -> list[JavaObject]:
+        statuses = self._fs.listStatus(self._locate(name))
+        return [statuses[index] for index in range(len(statuses))]

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import fits_broadcast
 from adtally.operators.ranking import first_rows
-from adtally.operators.totals import summarize
-from adtally.session import materialize
+from adtally.session import cached
 from adtally.stores.batch_table import BatchTable
 
 # Up to this size it is cheaper to merge an increment with the whole table than to pick its rows.
@@ -38,45 +37,46 @@ class KeyedTable:
         """The current row of every key."""
         return self._newest(self.versions.read())
 
-    def has(self, batch_id: str) -> bool:
-        return self.versions.has(batch_id)
-
     def upsert(self, batch_id: str, rows: DataFrame) -> bool:
         """Replace or insert `rows`, which are unique by key; say whether the batch was new."""
-        if self.has(batch_id):
+        if self.versions.has(batch_id):
             return False
         if len(self.versions.batch_ids()) > self.compact_after:
-            self.versions.replace(self.read().selectExpr("*", "0 AS version"))
-        version = len(self.versions.batch_ids())
-        return self.versions.append(batch_id, rows.selectExpr("*", f"{version} AS version"))
+            self.versions.replace(self.read().withColumn("version", F.lit(0)))
+        version = len(self.versions.batch_ids()) + 1
+        return self.versions.append(batch_id, rows.withColumn("version", F.lit(version)))
 
-    def accumulate(self, batch_id: str, increment: DataFrame, *merges: str) -> bool:
-        """Upsert the totals that `increment` changes; say whether the batch was new.
+    def accumulate(self, batch_id: str, increment: DataFrame, *merges: Column) -> None:
+        """Upsert the totals that `increment` changes, unless the batch was taken before.
 
         `increment` has the table's columns and any number of rows per key. `merges` are the
-        aggregates that combine them with the stored row.
+        aggregates that combine them with each other and with the stored row.
         """
-        if self.has(batch_id):
-            return False
+        if self.versions.has(batch_id):
+            return
         stored = self.versions.read()
-        if self.versions.size() > SMALL_TABLE_BYTES:
-            increment = materialize(summarize(increment, self.keys, *merges))
-            stored = self._touched_by(stored, increment)
-        both = increment.selectExpr("*", "true AS touched").unionByName(
-            self._newest(stored).selectExpr("*", "false AS touched")
+        if self.versions.size() <= SMALL_TABLE_BYTES:
+            self.upsert(batch_id, self._merged(stored, increment, merges))
+            return
+        with cached(increment.groupBy(self.keys).agg(*merges)) as totals:
+            self.upsert(batch_id, self._merged(self._touched(stored, totals), totals, merges))
+
+    def _merged(
+        self, stored: DataFrame, increment: DataFrame, merges: Sequence[Column]
+    ) -> DataFrame:
+        both = increment.withColumn("touched", F.lit(True)).unionByName(
+            self._newest(stored).withColumn("touched", F.lit(False))
         )
-        merged = summarize(both, self.keys, *merges, "bool_or(touched) AS touched")
-        return self.upsert(batch_id, merged.where("touched").drop("touched"))
+        merged = both.groupBy(self.keys).agg(*merges, F.bool_or("touched").alias("touched"))
+        return merged.where("touched").drop("touched")
 
-    def _touched_by(self, stored: DataFrame, increment: DataFrame) -> DataFrame:
+    def _touched(self, stored: DataFrame, increment: DataFrame) -> DataFrame:
         """Spare the shuffle the rows that a small increment leaves alone."""
-        wanted = increment.selectExpr(*(f"{key} AS wanted_{key}" for key in self.keys))
+        wanted = increment.select([F.col(key).alias(f"wanted_{key}") for key in self.keys])
         if not fits_broadcast(wanted):
             return stored
-        matches = " AND ".join(f"{key} <=> wanted_{key}" for key in self.keys)
-        return stored.join(F.broadcast(wanted), F.expr(matches), "left_semi")
+        matches = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in self.keys]
+        return stored.join(F.broadcast(wanted), matches, "semi")
 
     def _newest(self, stored: DataFrame) -> DataFrame:
-        if len(self.versions.batch_ids()) > 1:
-            stored = first_rows(stored, self.keys, ["version DESC"])
-        return stored.drop("version", "batch_id")
+        return first_rows(stored, self.keys, [F.desc("version")]).drop("version")

@@ -8,8 +8,8 @@ from adtally.stores.files import Folder
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write `rows` as Parquet to a path that must not exist yet, and return them as stored."""
     spark = rows.sparkSession
-    parent, _, target = Folder(spark, path).path.rpartition("/")
-    folder = Folder(spark, parent)
+    parent, _, target = path.rstrip("/").rpartition("/")
+    folder = Folder(spark, parent or ".")
     with folder.staged(target) as name:
         rows.write.parquet(folder / name, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.keys import both_keys
+from adtally.operators.first_seen import first_sightings
 from adtally.operators.lines import accepted, check_lines
 from adtally.operators.records import keep
-from adtally.operators.totals import summarize
-from adtally.reports.audience import SHOWN_TO_USER
-from adtally.reports.estimates import USER_SKETCH
+from adtally.operators.totals import figures
+from adtally.reports.estimates import user_sketch
 from adtally.schema import GROUP, text_columns
 from adtally.session import cached
 from adtally.stores.audience_state import AudienceState
@@ -25,41 +24,39 @@ class NewAudience(StreamJob):
         super().__init__(spark, path)
         self.state = state
         self.arrivals = BatchTable(
-            spark, f"{path}/arrivals", "kind string, row_key string, first_arrived_at timestamp"
+            spark, f"{path}/arrivals", "kind string, row_key string, arrived_at timestamp"
         )
 
-    def plan(self, source: DataFrame) -> DataFrame:
-        return accepted(check_lines(source)).selectExpr("topic AS source", *GROUP, "uuid", "arrived_at")
-
     def write(self, batch_id: str, rows: DataFrame) -> None:
-        with cached(rows):
-            self.state.add(batch_id, self.name, rows, ["arrived_at"])
+        records = accepted(check_lines(rows)).withColumnRenamed("topic", "source")
+        with cached(first_sightings(records, ["arrived_at"], ["source", *GROUP])) as sightings:
+            self.state.add(batch_id, self.name, sightings)
             # Known keys are noted too, because a later batch may hold an earlier arrival of one.
-            keys = rows.selectExpr(both_keys(), "arrived_at AS first_arrived_at")
-            self.arrivals.append(batch_id, _earliest(keys))
+            arrivals = sightings.select("kind", "row_key", "position.arrived_at")
+            self.arrivals.append(batch_id, arrivals)
 
     def read(self) -> DataFrame:
-        added = self.state.read().where(F.col("job") == self.name)
-        return _earliest(self.arrivals.read().join(added, "row_key", "semi"))
-
-
-def _earliest(arrivals: DataFrame) -> DataFrame:
-    return summarize(arrivals, ["kind", "row_key"], "min(first_arrived_at) AS first_arrived_at")
+        added = self.state.read().where(F.col("job") == self.name).hint("merge")
+        return (
+            self.arrivals.read()
+            .join(added, "row_key", "semi")
+            .groupBy("kind", "row_key")
+            .agg(F.min("arrived_at").alias("first_arrived_at"))
+        )
 
 
 class HourlyReach(LiveAggregate):
-    """Estimates the people shown per advertiser and hour. The state is one small sketch for each."""
+    """Estimates the people shown per advertiser and hour. The state is a small sketch for each."""
 
     _KEYS = ("advertisersid", "reqdate", "reqhour")
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{text_columns(self._KEYS)}, shows bigint, reach bigint"
-        super().__init__(spark, path, schema, list(self._KEYS))
+        super().__init__(spark, path, schema, self._KEYS)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return summarize(
-            keep(check_lines(source), f"reason IS NULL AND {SHOWN_TO_USER}"),
-            self._KEYS,
-            "count(*) AS shows",
-            f"hll_sketch_estimate({USER_SKETCH}) AS reach",
+        return (
+            keep(check_lines(source), "reason IS NULL AND isshow = 1 AND uuid != ''")
+            .groupBy(*self._KEYS)
+            .agg(*figures("shows"), F.hll_sketch_estimate(user_sketch()).alias("reach"))
         )

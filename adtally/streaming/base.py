@@ -2,7 +2,7 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +22,9 @@ class StreamJob(ABC):
     name = "stream"
     output_mode = "append"
     # Batches without input would only close windows a little sooner, at the price of a whole batch.
-    session_settings: Mapping[str, str] = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    session_settings: Mapping[str, str] = {
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -63,7 +65,7 @@ class LiveAggregate(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self.totals = KeyedTable(spark, f"{path}/totals", schema, keys)
 

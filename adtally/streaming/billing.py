@@ -1,18 +1,27 @@
 """Live spend per order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adtally.functions.times import HOUR, period_number
 from adtally.operators.lines import check_lines
-from adtally.operators.ranking import first_rows
 from adtally.operators.records import keep
 from adtally.operators.totals import sums
-from adtally.reports.hourly import with_margins
-from adtally.schema import ORDER, text_columns
-from adtally.stores.key_set import KeySet
+from adtally.reports.hourly import priced
+from adtally.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA, ORDER, text_columns
+from adtally.stores.distinct_table import DistinctTable
 from adtally.stores.keyed_table import KeyedTable
 from adtally.streaming.base import StreamJob
 
 _ORDER_DAY = (*ORDER, "reqdate")
+_CHARGES_SCHEMA = (
+    f"{MESSAGE_ID_SCHEMA}, arrived_at timestamp, {text_columns(_ORDER_DAY)}, "
+    "cost double, payment double"
+)
+_TOTALS_SCHEMA = (
+    f"{text_columns(_ORDER_DAY)}, messages bigint, cost double, payment double, "
+    "last_arrived_at timestamp"
+)
 
 
 class LiveBilling(StreamJob):
@@ -24,32 +33,24 @@ class LiveBilling(StreamJob):
     def __init__(self, spark: SparkSession, path: str, margins: DataFrame):
         super().__init__(spark, path)
         self.margins = margins
-        spend = (
-            f"{text_columns(_ORDER_DAY)}, messages bigint, cost double, payment double, "
-            "last_arrived_at timestamp"
-        )
-        self.charges = KeySet(spark, f"{path}/charges", f"message string, {spend}", "message")
-        self.totals = KeyedTable(spark, f"{path}/totals", spend, _ORDER_DAY)
+        self.charges = DistinctTable(spark, f"{path}/charges", _CHARGES_SCHEMA, MESSAGE_ID)
+        self.totals = KeyedTable(spark, f"{path}/totals", _TOTALS_SCHEMA, _ORDER_DAY)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return keep(check_lines(source), "reason IS NULL AND billable").selectExpr(
-            "concat_ws('/', topic, partition_no, msg_offset) AS message",
+        period = period_number(F.unix_seconds("arrived_at"), HOUR).alias("period")
+        billable = keep(check_lines(source), "reason IS NULL AND billable")
+        return billable.select(*MESSAGE_ID, "arrived_at", *_ORDER_DAY, "cost", period)
+
+    def write(self, batch_id: str, rows: DataFrame) -> None:
+        increment = self.charges.add(batch_id, priced(rows, self.margins)).select(
             *_ORDER_DAY,
-            "1L AS messages",
+            F.lit(1).alias("messages"),
             "cost",
             "payment",
-            "arrived_at AS last_arrived_at",
-        )
-
-    def write(self, batch_id: str, rows: DataFrame) -> None:
-        priced = with_margins(first_rows(rows, ["message"], ["last_arrived_at"]), self.margins)
-        new_charges = self.charges.claim(batch_id, priced.drop("margin"))
-        self.totals.accumulate(
-            batch_id,
-            new_charges.drop("message"),
-            *sums(["messages", "cost", "payment"]),
-            "max(last_arrived_at) AS last_arrived_at",
+            F.col("arrived_at").alias("last_arrived_at"),
         )
+        latest = F.max("last_arrived_at").alias("last_arrived_at")
+        self.totals.accumulate(batch_id, increment, *sums("messages", "cost", "payment"), latest)
 
     def read(self) -> DataFrame:
         return self.totals.read()

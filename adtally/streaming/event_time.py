@@ -5,13 +5,16 @@ earlier arrival by four hours at most, which bounds the state. `disorder` extend
 seconds for which messages may be read out of arrival order, as when one partition lags.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.times import DAY, HOUR, MINUTE, period_number
 from adtally.operators.lines import check_lines
 from adtally.operators.records import keep
-from adtally.sources.messages import MESSAGE_ID
+from adtally.operators.totals import figures
+from adtally.schema import MESSAGE_ID
 from adtally.stores.batch_table import BatchTable
 from adtally.streaming.base import LiveAggregate, StreamJob, consume
 
@@ -22,55 +25,47 @@ DISORDER = HOUR
 # were both unset. Event times therefore run exactly 2,000 years ahead until they are written.
 _AHEAD = 730_485 * DAY
 
-_ACTIVITY = {
-    "records": "count(*)",
-    "shows": "sum(isshow)",
-    "clicks": "sum(isclick)",
-    "cost": "sum(cost)",
-}
+_ACTIVITY = ("records", "shows", "clicks", "cost")
+_ACTIVITY_INPUTS = ("isshow", "isclick", "cost")
 _ACTIVITY_SCHEMA = "records bigint, shows bigint, clicks bigint, cost double"
 
 
-def timely_records(messages: DataFrame, condition: str, columns: list[str], disorder: int) -> DataFrame:
-    """`columns` and a watermarked `event_time` of the accepted, timely records that meet `condition`."""
-    timely = (
-        f"arrived_at BETWEEN timestamp_seconds(epoch - {CLOCK_TOLERANCE}) "
-        f"AND timestamp_seconds(epoch + {CLOCK_TOLERANCE})"
+def timely_records(
+    messages: DataFrame, columns: Sequence[str], disorder: int, condition: str = "true"
+) -> DataFrame:
+    """`columns` and a watermarked `event_time` of accepted, timely records that meet `condition`."""
+    epoch = F.col("epoch")
+    timely = F.col("arrived_at").between(
+        F.timestamp_seconds(epoch - CLOCK_TOLERANCE), F.timestamp_seconds(epoch + CLOCK_TOLERANCE)
     )
-    records = keep(check_lines(messages), f"reason IS NULL AND {timely} AND {condition}")
     # Spark also drops a row that lies exactly on the watermark, hence the extra second.
-    delay = f"{2 * CLOCK_TOLERANCE + disorder + 1} seconds"
-    events = records.selectExpr(*columns, f"timestamp_seconds(epoch + {_AHEAD}) AS event_time")
-    return events.withWatermark("event_time", delay)
-
-
-def _true_time(event_time: str, seconds_later: int = 0) -> str:
-    return f"timestamp_seconds(unix_seconds({event_time}) - {_AHEAD - seconds_later})"
-
-
-def _activity() -> list[Column]:
-    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _ACTIVITY.items()]
+    delay = 2 * CLOCK_TOLERANCE + disorder + 1
+    return (
+        keep(check_lines(messages), F.col("reason").isNull() & timely & F.expr(condition))
+        .select(*columns, F.timestamp_seconds(epoch + _AHEAD).alias("event_time"))
+        .withWatermark("event_time", f"{delay} seconds")
+    )
 
 
 class SlidingClickRate(LiveAggregate):
     """Each advertiser's click rate and cost in windows of 15 minutes that start every 5."""
 
     def __init__(self, spark: SparkSession, path: str, disorder: int = DISORDER):
-        schema = f"advertisersid string, window_start timestamp, {_ACTIVITY_SCHEMA}, click_rate double"
+        keys = "advertisersid string, window_start timestamp"
+        schema = f"{keys}, {_ACTIVITY_SCHEMA}, click_rate double"
         super().__init__(spark, path, schema, ["advertisersid", "window_start"])
         self.disorder = disorder
 
     def plan(self, source: DataFrame) -> DataFrame:
-        columns = ["advertisersid", "isshow", "isclick", "cost"]
         return (
-            timely_records(source, "true", columns, self.disorder)
+            timely_records(source, ["advertisersid", *_ACTIVITY_INPUTS], self.disorder)
             .groupBy("advertisersid", F.window("event_time", "15 minutes", "5 minutes"))
-            .agg(*_activity())
-            .selectExpr(
+            .agg(*figures(*_ACTIVITY))
+            .select(
                 "advertisersid",
-                f"{_true_time('window.start')} AS window_start",
+                _true_time("window.start").alias("window_start"),
                 *_ACTIVITY,
-                "try_divide(clicks, shows) AS click_rate",
+                F.try_divide("clicks", "shows").alias("click_rate"),
             )
         )
 
@@ -97,9 +92,9 @@ class UserVisits(StreamJob):
         self.closed = BatchTable(spark, f"{path}/closed", schema)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        events = timely_records(source, "uuid != ''", ["uuid", "isshow", "isclick", "cost"], self.disorder)
+        events = timely_records(source, ["uuid", *_ACTIVITY_INPUTS], self.disorder, "uuid != ''")
         session = F.session_window("event_time", f"{self.idle} seconds")
-        return self._as_visits(events.groupBy(session, "uuid").agg(*_activity()))
+        return self._as_visits(events.groupBy(session, "uuid").agg(*figures(*_ACTIVITY)))
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
         if not self.closed.append(batch_id, rows):
@@ -107,20 +102,19 @@ class UserVisits(StreamJob):
 
     def read(self) -> DataFrame:
         """The closed visits, and from the checkpoint those that the last batch left open."""
-        visits = self.closed.read().drop("batch_id")
         if not self.checkpoint.names("commits"):
-            return visits
+            return self.closed.read()
         # The state names its sums all alike, so they are taken by position.
         session = "session_window struct<start timestamp, end timestamp>, uuid string"
+        named = F.col("value").cast(f"struct<{session}, {_ACTIVITY_SCHEMA}>").alias("value")
         state = self.spark.read.format("statestore").load(self.checkpoint.path)
-        sessions = state.selectExpr(f"inline(array(CAST(value AS struct<{session}, {_ACTIVITY_SCHEMA}>)))")
-        return visits.union(self._as_visits(sessions))
+        return self.closed.read().union(self._as_visits(state.select(named).select("value.*")))
 
     def _as_visits(self, sessions: DataFrame) -> DataFrame:
-        return sessions.selectExpr(
+        return sessions.select(
             "uuid",
-            f"{_true_time('session_window.start')} AS visit_start",
-            f"{_true_time('session_window.end', -self.idle)} AS visit_end",
+            _true_time("session_window.start").alias("visit_start"),
+            _true_time("session_window.end", -self.idle).alias("visit_end"),
             *_ACTIVITY,
         )
 
@@ -150,20 +144,24 @@ class ClickShowJoin(StreamJob):
 
     def plan(self, source: DataFrame) -> DataFrame:
         # A show waits in its own period and the next, which spreads a busy auction over time.
-        period = period_number("unix_seconds(event_time)", self.lookback)
-        clicks = self._events(source, "isclick").selectExpr("*", period)
-        clicks = clicks.toDF(*self._CLICK, "sessionid", "clicked_at", "period")
-        shows = self._events(source, "isshow").selectExpr("*", f"explode(array({period}, {period} + 1))")
-        shows = shows.toDF(*self._SHOW, "show_session", "shown_at", "show_period")
-        matches = F.expr(
-            "sessionid = show_session AND period = show_period AND shown_at <= clicked_at "
-            f"AND shown_at >= clicked_at - INTERVAL {self.lookback} SECONDS"
+        period = period_number(F.unix_seconds("event_time"), self.lookback)
+        clicks = (
+            self._events(source, "isclick = 1 AND sessionid != ''")
+            .select("*", period)
+            .toDF(*self._CLICK, "sessionid", "clicked_at", "period")
+        )
+        shows = (
+            self._events(source, "isshow = 1 AND sessionid != ''")
+            .select("*", F.explode(F.array(period, period + 1)))
+            .toDF(*self._SHOW, "show_session", "shown_at", "show_period")
         )
-        return clicks.join(shows, matches, "left").selectExpr(
-            *self._CLICK,
-            *self._SHOW,
-            "sessionid",
-            "unix_seconds(clicked_at) - unix_seconds(shown_at) AS delay_seconds",
+        clicked_at = F.col("clicked_at")
+        earliest = clicked_at - F.expr(f"INTERVAL {self.lookback} SECONDS")
+        same_auction = F.expr("sessionid = show_session AND period = show_period")
+        matches = same_auction & F.col("shown_at").between(earliest, clicked_at)
+        delay = F.unix_seconds(clicked_at) - F.unix_seconds("shown_at")
+        return clicks.join(shows, matches, "left").select(
+            *self._CLICK, *self._SHOW, "sessionid", delay.alias("delay_seconds")
         )
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
@@ -172,7 +170,7 @@ class ClickShowJoin(StreamJob):
 
     def read(self) -> DataFrame:
         """The stored rows, and from the checkpoint the clicks that still wait for a show."""
-        pairs = self.pairs.read().drop("batch_id")
+        pairs = self.pairs.read()
         if not self.checkpoint.names("commits"):
             return pairs
         held = self.spark.read.format("statestore").load(self.checkpoint.path, joinSide="left")
@@ -180,7 +178,10 @@ class ClickShowJoin(StreamJob):
         waiting = held.join(pairs, self._CLICK, "anti")
         return pairs.unionByName(waiting, allowMissingColumns=True)
 
-    def _events(self, source: DataFrame, flag: str) -> DataFrame:
-        condition = f"{flag} = 1 AND sessionid != ''"
-        events = timely_records(source, condition, [*MESSAGE_ID, "sessionid"], self.disorder)
+    def _events(self, source: DataFrame, condition: str) -> DataFrame:
+        events = timely_records(source, [*MESSAGE_ID, "sessionid"], self.disorder, condition)
         return events.dropDuplicates([*MESSAGE_ID, "event_time"])
+
+
+def _true_time(event_time: str, seconds_later: int = 0) -> Column:
+    return F.timestamp_seconds(F.unix_seconds(event_time) - _AHEAD + seconds_later)

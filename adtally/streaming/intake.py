@@ -1,18 +1,17 @@
 """Watching over the message feed itself: faults, repeats and delays."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adtally.functions.times import HOUR, MINUTE, period_start
+from adtally.functions.keys import record_digest
+from adtally.functions.times import HOUR, MINUTE, period_number, period_start
 from adtally.operators.lines import accepted, check_lines
-from adtally.operators.ranking import first_rows
-from adtally.operators.records import ALL_FIELDS, interpret, keep
-from adtally.operators.totals import summarize, sums
-from adtally.reports.quality import RECORD_DIGEST
-from adtally.schema import AD, LOG_FIELDS, text_columns
+from adtally.operators.records import interpret, keep
+from adtally.operators.totals import figures, sums
+from adtally.schema import AD, LOG_FIELDS, MESSAGE_ID, MESSAGE_ID_SCHEMA, text_columns
 from adtally.session import cached
-from adtally.sources.messages import MESSAGE_ID, MESSAGE_ID_SCHEMA
 from adtally.stores.batch_table import BatchTable
-from adtally.stores.key_set import KeySet
+from adtally.stores.distinct_table import DistinctTable
 from adtally.stores.keyed_table import KeyedTable
 from adtally.streaming.base import StreamJob
 from adtally.streaming.reports import MIN_FIELDS
@@ -35,33 +34,31 @@ class MessageTriage(StreamJob):
         )
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return check_lines(source).selectExpr(
-            *MESSAGE_ID,
-            "arrived_at",
-            "IF(reason IS NULL, NULL, line) AS line",
-            f"IF(field_count < {MIN_FIELDS}, 'dropped', coalesce(reason, 'accepted')) AS outcome",
+        dropped = F.col("field_count") < MIN_FIELDS
+        outcome = F.when(dropped, "dropped").otherwise(F.coalesce("reason", F.lit("accepted")))
+        rejected_line = F.when(~dropped & F.col("reason").isNotNull(), F.col("line"))
+        return check_lines(source).select(
+            *MESSAGE_ID, "arrived_at", rejected_line.alias("line"), outcome.alias("outcome")
         )
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
         with cached(rows):
-            rejects = rows.where("outcome NOT IN ('dropped', 'accepted')")
-            self.quarantine.append(
-                batch_id, rejects.selectExpr(*MESSAGE_ID, "line", "outcome AS reason")
-            )
-            deliveries = rows.selectExpr(
+            rejects = rows.where("line IS NOT NULL").withColumnRenamed("outcome", "reason")
+            self.quarantine.append(batch_id, rejects.drop("arrived_at"))
+            deliveries = rows.select(
                 *self.totals.keys,
-                "1L AS deliveries",
-                "msg_offset AS first_offset",
-                "msg_offset AS last_offset",
-                "arrived_at AS last_arrived_at",
+                F.lit(1).alias("deliveries"),
+                F.col("msg_offset").alias("first_offset"),
+                F.col("msg_offset").alias("last_offset"),
+                F.col("arrived_at").alias("last_arrived_at"),
             )
             self.totals.accumulate(
                 batch_id,
                 deliveries,
-                "sum(deliveries) AS deliveries",
-                "min(first_offset) AS first_offset",
-                "max(last_offset) AS last_offset",
-                "max(last_arrived_at) AS last_arrived_at",
+                *sums("deliveries"),
+                F.min("first_offset").alias("first_offset"),
+                F.max("last_offset").alias("last_offset"),
+                F.max("last_arrived_at").alias("last_arrived_at"),
             )
 
     def read(self) -> DataFrame:
@@ -77,25 +74,20 @@ class RecordDeduplication(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = f"digest binary, {text_columns(LOG_FIELDS)}"
-        self.clean = KeySet(spark, f"{path}/clean", schema, "digest")
+        self.clean = DistinctTable(spark, f"{path}/clean", schema, ["digest"])
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return accepted(check_lines(source)).selectExpr(f"{RECORD_DIGEST} AS digest", "fields")
+        period = F.zeroifnull(period_number(F.col("epoch"), HOUR)).alias("period")
+        digest = record_digest().alias("digest")
+        return accepted(check_lines(source)).select(digest, *LOG_FIELDS, period)
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
-        distinct = first_rows(rows, ["digest"], ["digest"])
-        self.clean.claim(batch_id, distinct.selectExpr("digest", *ALL_FIELDS))
+        self.clean.add(batch_id, rows)
 
     def read(self) -> DataFrame:
         """The clean table added up per ad."""
-        return summarize(
-            interpret(self.clean.read()),
-            AD,
-            "count(*) AS records",
-            "sum(isshow) AS shows",
-            "sum(isclick) AS clicks",
-            "sum(cost) AS cost",
-        )
+        records = interpret(self.clean.read())
+        return records.groupBy(*AD).agg(*figures("records", "shows", "clicks", "cost"))
 
 
 class LateCorrections(StreamJob):
@@ -104,14 +96,6 @@ class LateCorrections(StreamJob):
     Late records also go to the table `corrections`. None is dropped, however late it is.
     """
 
-    _FIGURES = {
-        "on_time_records": "bigint(NOT late)",
-        "late_records": "bigint(late)",
-        "late_shows": "bigint(late AND isshow = 1)",
-        "on_time_cost": "IF(late, 0, cost)",
-        "late_cost": "IF(late, cost, 0)",
-    }
-
     def __init__(self, spark: SparkSession, path: str, grace: int = 10 * MINUTE):
         super().__init__(spark, path)
         self.grace = grace
@@ -119,7 +103,8 @@ class LateCorrections(StreamJob):
         self.corrections = BatchTable(
             spark,
             f"{path}/corrections",
-            f"{MESSAGE_ID_SCHEMA}, arrived_at timestamp, {hour}, isshow int, cost double, line string",
+            f"{MESSAGE_ID_SCHEMA}, arrived_at timestamp, {hour}, isshow int, cost double, "
+            "line string",
         )
         self.totals = KeyedTable(
             spark,
@@ -130,31 +115,35 @@ class LateCorrections(StreamJob):
         )
 
     def plan(self, source: DataFrame) -> DataFrame:
-        late = f"unix_seconds(arrived_at) >= unix_seconds(hour_start) + {HOUR + self.grace}"
-        return (
-            keep(check_lines(source), "reason IS NULL AND epoch IS NOT NULL")
-            .selectExpr("*", f"{period_start('epoch', HOUR)} AS hour_start")
-            .selectExpr(
-                *MESSAGE_ID,
-                "arrived_at",
-                *self.totals.keys,
-                "isshow",
-                "cost",
-                f"IF({late}, line, NULL) AS line",
-                f"{late} AS late",
-            )
+        hour_start = period_start(F.col("epoch"), HOUR)
+        late = F.unix_seconds("arrived_at") >= F.unix_seconds(hour_start) + HOUR + self.grace
+        return keep(check_lines(source), "reason IS NULL AND epoch IS NOT NULL").select(
+            *MESSAGE_ID,
+            "arrived_at",
+            "advertisersid",
+            hour_start.alias("hour_start"),
+            "isshow",
+            "cost",
+            F.when(late, F.col("line")).alias("line"),
+            late.alias("late"),
         )
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
-        figures = [f"{sql} AS {name}" for name, sql in self._FIGURES.items()]
+        late = F.col("late")
+        amounts = {
+            "on_time_records": F.when(late, 0).otherwise(1),
+            "late_records": F.when(late, 1).otherwise(0),
+            "late_shows": F.when(late, F.col("isshow")).otherwise(0),
+            "on_time_cost": F.when(late, 0).otherwise(F.col("cost")),
+            "late_cost": F.when(late, F.col("cost")).otherwise(0),
+        }
         with cached(rows):
-            self.corrections.append(batch_id, rows.where("late").drop("late"))
-            self.totals.accumulate(
-                batch_id,
-                rows.selectExpr(*self.totals.keys, *figures, "arrived_at AS settled_at"),
-                *sums(self._FIGURES),
-                "max(settled_at) AS settled_at",
+            self.corrections.append(batch_id, rows.where(late).drop("late"))
+            increment = rows.withColumns(amounts).select(
+                *self.totals.keys, *amounts, F.col("arrived_at").alias("settled_at")
             )
+            latest = F.max("settled_at").alias("settled_at")
+            self.totals.accumulate(batch_id, increment, *sums(*amounts), latest)
 
     def read(self) -> DataFrame:
         return self.totals.read()

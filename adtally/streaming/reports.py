@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.times import MINUTE, period_start
-from adtally.jobs.reporter import Reporter, ReportStore
-from adtally.operators.first_seen import ARRIVAL_ORDER
-from adtally.operators.lines import FIELD_COUNT, accepted, check_lines, faulty
+from adtally.jobs.reporter import Batch, Reporter
+from adtally.operators.lines import FIELD_COUNT, accepted, check_lines, checked_once, faulty
 from adtally.operators.totals import sums
 from adtally.reports.hourly import hourly_sums, merge_partials
-from adtally.schema import DOCUMENT_SCHEMA, GROUP, MEASURES, SUMS, ddl
-from adtally.session import cached
+from adtally.schema import DOCUMENT_SCHEMA, FAULT_SCHEMA, GROUP, MESSAGE_ID, SUMS, ddl
 from adtally.stores.audience_state import AudienceState
 from adtally.stores.batch_table import BatchTable
 from adtally.stores.keyed_table import KeyedTable
+from adtally.stores.report_store import ReportStore
 from adtally.streaming.base import StreamJob
 
 BATCH_INTERVAL = MINUTE
@@ -30,13 +29,15 @@ class ReportStream(StreamJob):
     """
 
     def __init__(self, reporter: Reporter, name: str = "stream"):
-        super().__init__(reporter.store.spark, f"{reporter.store.path}/journal/{name}")
+        super().__init__(reporter.store.spark, reporter.store.progress_path(name))
         self.reporter = reporter
         self.name = name
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
-        lines = rows.withColumn("source", F.lit(batch_id.rpartition("-")[0]))
-        self.reporter.report(self.name, batch_id, lines, ARRIVAL_ORDER, MIN_FIELDS)
+        source = batch_id.rpartition("-")[0]
+        lines = rows.withColumn("source", F.lit(source))
+        order = ["arrived_at", *MESSAGE_ID]
+        self.reporter.report(Batch(self.name, batch_id, lines, [source], order, MIN_FIELDS))
 
     def read(self) -> DataFrame:
         return merge_partials(self.reporter.store.documents.read().where(F.col("job") == self.name))
@@ -63,37 +64,32 @@ class MinutePartials(StreamJob):
         self.documents = BatchTable(spark, f"{path}/documents", schema)
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
-        minute = f"{period_start('unix_seconds(arrived_at)', BATCH_INTERVAL)} AS batch_start"
-        self.documents.append(batch_id, hourly_sums(accepted(check_lines(rows)), [minute]))
+        minute = period_start(F.unix_seconds("arrived_at"), BATCH_INTERVAL).alias("batch_start")
+        self.documents.append(batch_id, hourly_sums(accepted(check_lines(rows)), minute))
 
     def read(self) -> DataFrame:
         return merge_partials(self.documents.read(), ["batch_start", *GROUP])
 
 
 class LogFolderTotals(StreamJob):
-    """Hourly totals over a watched log folder. The checkpoint remembers the files that were read."""
+    """Hourly totals over a watched log folder. The checkpoint remembers the files it has read."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = f"{ddl(DOCUMENT_SCHEMA)}, file_count bigint"
-        self.totals = KeyedTable(spark, f"{path}/totals", schema, GROUP)
-        self.quarantine = BatchTable(
-            spark, f"{path}/quarantine", "file_name string, line string, field_count int, reason string"
+        self.totals = KeyedTable(
+            spark, f"{path}/totals", f"{ddl(DOCUMENT_SCHEMA)}, file_count bigint", GROUP
         )
-
-    def plan(self, source: DataFrame) -> DataFrame:
-        line = "IF(reason IS NULL, NULL, line) AS line"
-        return check_lines(source).selectExpr(
-            "file_name", line, "field_count", "reason", *GROUP, *MEASURES
+        self.quarantine = BatchTable(
+            spark, f"{path}/quarantine", f"file_name string, {FAULT_SCHEMA}"
         )
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
-        with cached(rows):
-            self.quarantine.append(batch_id, faulty(rows, "file_name"))
+        with checked_once(rows) as checked:
+            self.quarantine.append(batch_id, faulty(checked, "file_name"))
             # A log is never divided between batches, so its documents can be counted as files.
-            documents = hourly_sums(accepted(rows), ["file_name"])
-            increment = documents.selectExpr(*GROUP, *SUMS, "1L AS file_count")
-            self.totals.accumulate(batch_id, increment, *sums([*SUMS, "file_count"]))
+            documents = hourly_sums(accepted(checked), "file_name")
+            increment = documents.select(*GROUP, *SUMS, F.lit(1).alias("file_count"))
+            self.totals.accumulate(batch_id, increment, *sums(*SUMS, "file_count"))
 
     def read(self) -> DataFrame:
         return self.totals.read()
