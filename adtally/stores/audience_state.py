@@ -45,9 +45,9 @@ class AudienceState(BatchTable):
         self.compact_after = compact_after
         self.recent_bytes = recent_bytes
 
-    def take_over(self, keys: DataFrame, batch_id: str = "taken-over") -> None:
+    def take_over(self, keys: DataFrame) -> None:
         """Add the keys of another state: unique `row_key` values with their `written_at`."""
-        self._claim(batch_id, keys.select("row_key", "written_at"))
+        self._claim(f"taken-over-{uuid.uuid4().hex}", keys.select("row_key", "written_at"))
 
     def add(self, batch_id: str, job: str, sightings: DataFrame) -> None:
         """Add those `first_sightings` whose key is unseen. `read_batch` then tells which they were.

@@ -1,23 +1,29 @@
 """Small tables full of ties, boundary values and dirt. All content is made up for the tests."""
 
+import math
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
+from adtally.schema import AD
 from tests.support import archive_rows, record, utc, write_tables
 
+PARTS = 3
+
 # Steps between records that fall on, just short of and just beyond the limits that jobs apply.
 _STEPS = [0, 0, 1, 2, 9, 10, 10, 11, 300, 1799, 1800, 1801]
 _DAY_STEPS = [0, 0, 1, 86_399, 86_400, 86_401]
 _DELAYS = [0, 0.5, 3, 59, 600, 4200, 7200, 7200.001, -7200, -7201, 90_000]
 
+_ADS = [
+    *[("17", "200001", "200002")] * 4,
+    *[("1", "2200001", "200002"), ("12", "200001", "200002"), ("3", "200000", "200001")],
+    *[("", "200005", "200006"), ("017", "200001", "200003"), ("é", "200009", "200009")],
+]
 _USUAL = {
-    "ad": [("17", "200001", "200002")] * 4
-    + [("1", "2200001", "200002"), ("12", "200001", "200002"), ("3", "200000", "200001")]
-    + [("", "200005", "200006"), ("017", "200001", "200003"), ("é", "200009", "200009")],
     "adplatformproviderid": ["100000", "100000", "100001", "0100001", "99999"],
     "requestmode": ["1", "2", "2", "2", "3", "3", "02", "+3"],
-    "uuid": ["hot"] * 6 + ["", "U1", "u1", "u2", "u3", "u4", "u5", "￮", "😀"],
+    "uuid": ["hot"] * 6 + ["", "U1", "u1", "u2", "u3", "u4", "u5", "￮", "\U0001f600"],
     "ip": ["10.0.0.1"] * 4 + ["10.0.0.2", "u1", ""],
     "appid": ["a", "a", "b", "c", "d", ""],
     "appname": ["Café", "Café", "café", ""],
@@ -38,51 +44,58 @@ _USUAL = {
     "cnywinprice": ["500", "500.011", "3450"],
 }
 _DIRT = [
-    *["", " ", "\x00", "abc", "1.0", "NaN", "Infinity", "1d", "1e999", "0x10", "1_0", "２", "\x7f2"],
-    *["2147483648", "-2147483648", "+", "2 ", "　2", '"q"', "a\\", "%2C", "a\rb", "x" * 3000],
+    *["", " ", "\x00", "abc", "1.0", "NaN", "Infinity", "1d", "1e999", "0x10", "1_0", "２"],
+    *["\x7f2", "2\x7f", "2147483648", "-2147483648", "+", "2 ", "　2", '"q"', "a\\"],
+    *["%2C", "a\rb", "a\nb", "x" * 3000],
 ]
 _ODD_DATES = [
     *["", "2024-03-29", "2024-3-9 3:00:00", "2024-02-30 10:00:00", "2024-03-29 24:00:00"],
     *["2024-03-29T10:00:00", "2024/03/29 10:00:00", "2024-03-29 10:00:00.250", "2024-03-30 10"],
     *["1969-12-31 23:59:59", "1970-01-01 00:00:00", "2031-01-01 00:00:00", "- -", "../../../../.."],
-    *["2024-03-10 02:30:00", "2024-03-29 10:00:60"],
+    *["2024-03-10 02:30:00", "2024-03-29 10:00:60", "1582-10-10 12:00:00", "9999-12-31 12:00:00"],
 ]
+_ODD_HOURS = [(None, None), ("2024/3:\n", "00"), ("20240230", "01"), ("20240329", "24")]
 _FILES = [
     *["a.log", "a b.log", "a!.log", "b.log.DONE", "c.done.log", "old.log.done", "日志.log"],
     *["_under.log", "x[1]*{y}.log", "50%+1=%41.log", "10:00,a.log"],
 ]
-_BODIES = [
+_GOOD_BODIES = [
     '{"17": 0.2, "1": 0.5, "12": 1, "": 0.3, "é": -0.25}',
     '{"17": 0.20, "1": "0.5", "12": 1.5, " 17": 0.9, "017": 1e-1, "\\u00e9": 0}',
     '{"17": 0.1, "17": 0.2, "1": 0.4, "1": null, "12": {"a": 1, "a": 2}, "a\\"b": 2, "x": [1]}',
-    *["{}", "", None, "null", "[{}]", "<html></html>", '{"17": 0.3', '{"17": 0.3} x', '{"17": 0.3}{}'],
-    *["{'17': 0.3}", '{"17": NaN}', '{"17": 0.3,}', '{"17": 01}', '{"17": 1}, {"end": 0}]'],
+]
+_ODD_BODIES = [
+    *["{}", "", None, "null", "[{}]", "<html></html>", '{"17": 0.3', '{"17": 0.3} x'],
+    *['{"17": 0.3}{}', "{'17': 0.3}", '{"17": NaN}', '{"17": 0.3,}', '{"17": 01}'],
+    '{"17": 1}, {"end": 0}]',
     ' {\n"17": 0.2,\t"1": true, "12": 1e400, "3": 123456789012345678901234567890}\n',
 ]
 
 
 def hostile_tables(folder: Path, seed: int = 0) -> str:
-    """Write all tables into `folder`."""
+    """Write all tables into `folder`, each as `PARTS` files in no particular order."""
     rng = random.Random(seed)
     archived = _records(rng, utc("2024-03-22 23:00:00"), 900, days=9)
     for fields in rng.sample(archived, 60):
         fields[rng.choice(list(fields))] = None
     lines = _lines(rng, _records(rng, utc("2024-04-01 22:00:00"), 500, days=1))
+    filed = [(rng.choice(_FILES), 2 * number, text) for number, text in enumerate(lines)]
     stamps = [utc("2024-03-23 00:00:00") + timedelta(hours=12 * n) for n in range(14)]
-    bodies = rng.sample(_BODIES, len(_BODIES)) + _BODIES[:3] * 3
+    bodies = [*_GOOD_BODIES * 4, *_ODD_BODIES]
     responses = [(number, rng.choice(stamps), body) for number, body in enumerate(bodies)]
     known = ["ASS17200001200002hot", "ASSClick17200001200002u1", "ASS12200001200002", "unrelated"]
+    margins = {"17": 0.2, "1": None, "12": 1.0, "": 0.5, "é": 1.5, "9": 0.0}
     return write_tables(
         folder,
+        PARTS,
         ad_records=archive_rows(archived),
-        log_lines=[(rng.choice(_FILES), 2 * number, text) for number, text in enumerate(lines)]
-        + [("only-faults.log", 1, "")],
+        log_lines=[*filed, ("only-faults.log", 1, "")],
         log_files=[(name, stamps[0]) for name in [*_FILES[1:], "empty.log"]],
         ad_messages=_messages(rng, lines[:40]),
         audience_keys=[(key, rng.choice(stamps)) for key in known],
         stored_reports=_documents(rng, stamps),
-        advertiser_margins=[("17", 0.2), ("1", None), ("12", 1.0), ("", 0.5), ("é", 1.5), ("9", 0.0)],
-        margin_documents=[*responses, (99, stamps[-1], _BODIES[0])],
+        advertiser_margins=list(margins.items()),
+        margin_documents=[*responses, (99, stamps[-1], _GOOD_BODIES[0])],
     )
 
 
@@ -93,7 +106,7 @@ def _records(rng: random.Random, start: datetime, count: int, days: int) -> list
             moment = start + timedelta(days=rng.randrange(days), seconds=rng.choice(_DAY_STEPS))
         moment += timedelta(seconds=rng.choice(_STEPS))
         changes = {name: rng.choice(values) for name, values in _USUAL.items()}
-        changes |= zip(("advertisersid", "adorderid", "adcreativeid"), changes.pop("ad"))
+        changes |= zip(AD, rng.choice(_ADS))
         changes["sessionid"] = rng.choice(["", "busy", f"s{number // 4}", f"s{number // 4}"])
         changes["requestdate"] = f"{moment:%Y-%m-%d %H:%M:%S}"
         if rng.random() < 0.1:
@@ -115,7 +128,7 @@ def _lines(rng: random.Random, records: list[dict]) -> list[str]:
         damaged = [
             *[[], values[:20], values[:44], values[:45], [*values[:45], ""], [*values[:45], " "]],
             *[[*values[:44], "", ""], [*values, "extra"], [*values, "", ""], values + values],
-            *[[*values[:15], " b ", "c", *values[15:]], [""] * 50],
+            *[[*values[:15], " b ", "c", *values[15:]], [""] * 50, values + values[1:] * 2],
         ]
         lines.append(",".join(rng.choice(damaged) if rng.random() < 0.15 else values))
     return lines
@@ -124,14 +137,13 @@ def _lines(rng: random.Random, records: list[dict]) -> list[str]:
 def _messages(rng: random.Random, also_in_files: list[str]) -> list[tuple]:
     start = utc("2024-04-03 22:00:00")
     records = _records(rng, start, 500, days=1)
-    arrivals = []
+    arrivals = [(start, text) for text in [*also_in_files, None]]
     for fields, text in zip(records, _lines(rng, records)):
         try:
-            logged = utc(fields["requestdate"])
-        except ValueError:
-            logged = start
-        arrivals.append((logged + timedelta(seconds=rng.choice(_DELAYS)), text + rng.choice(["", "\n"])))
-    arrivals += [(start, text) for text in [*also_in_files, None]]
+            arrived_at = utc(fields["requestdate"]) + timedelta(seconds=rng.choice(_DELAYS))
+        except (ValueError, OverflowError):
+            arrived_at = start
+        arrivals.append((arrived_at, text + rng.choice(["", "\n"])))
     messages = [
         (rng.choice(["main", "a/1"]), rng.randrange(2), offset, arrived_at, None, text)
         for offset, (arrived_at, text) in enumerate(arrivals)
@@ -141,17 +153,16 @@ def _messages(rng: random.Random, also_in_files: list[str]) -> list[tuple]:
 
 def _documents(rng: random.Random, stamps: list[datetime]) -> list[tuple]:
     dates = ["20240229", "20240301", "20240328", "20240329", "20240331", "20240401", "20240402"]
+    amounts = [0.0, 0.1, 2.5, -1.0, None] * 20 + [math.inf, math.nan]
     documents = []
     for number in range(400):
         when = (rng.choice(dates), rng.choice(["00", "01", "22", "23"]))
         if rng.random() < 0.15:
-            when = rng.choice([(None, None), ("2024/3:\n", "00"), ("20240230", "01"), ("20240329", "24")])
-        counts = [rng.choice([0, 0, 1, 2, 7, None]) for _ in range(6)]
-        money = [rng.choice([0.0, 0.1, 2.5, -1.0, None] * 20 + [float("inf"), float("nan")]) for _ in "pc"]
+            when = rng.choice(_ODD_HOURS)
+        counts, money = rng.choices([0, 0, 1, 2, 7, None], k=6), rng.choices(amounts, k=2)
         origin = (number, f"batch {rng.randrange(60)}", rng.choice(stamps[:2] + stamps[:1] * 6))
-        documents.append((*origin, *rng.choice(_USUAL["ad"]), *when, *counts[:4], *money, *counts[4:]))
-    steady = [(f"202403{20 + hour // 24}", f"{hour % 24:02d}") for hour in range(30)]
-    return documents + [
-        (1000 + number, "steady", stamps[0], "steady", "1", "1", *when, 3, 0, 0, 0, 0.0, 0.0, 0, 0)
-        for number, when in enumerate(steady)
-    ]
+        documents.append((*origin, *rng.choice(_ADS), *when, *counts[:4], *money, *counts[4:]))
+    for hour in range(30):
+        group = ("steady", "1", "1", f"202403{20 + hour // 24}", f"{hour % 24:02d}")
+        documents.append((1000 + hour, "steady", stamps[0], *group, 3, 0, 0, 0, 0.0, 0.0, 0, 0))
+    return documents

@@ -1,8 +1,10 @@
 """Builders of made-up input, and comparison of results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timezone
+from contextlib import redirect_stdout
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators.records import from_columns
 from adtally.schema import LOG_FIELDS
-from adtally.sources.tables import SCHEMAS
+from adtally.sources.tables import SCHEMAS, table_path
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -53,7 +55,7 @@ def line(**changes: str) -> str:
 
 
 def utc(text: str) -> datetime:
-    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
@@ -76,18 +78,42 @@ def archive_of(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
     return from_columns(frame(spark, archive_rows(records), SCHEMAS["ad_records"]))
 
 
-def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Write a data folder in which every table that is not given is empty."""
-    folder.mkdir(exist_ok=True)
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+def lines_of(spark: SparkSession, lines: Iterable[str | None]) -> DataFrame:
+    """The lines of one file, numbered from 0."""
+    numbered = [("a.log", number, text) for number, text in enumerate(lines)]
+    return frame(spark, numbered, SCHEMAS["log_lines"])
+
+
+def message(offset: int, text: str | None, arrived_at: str = "2024-04-03 13:45:05") -> tuple:
+    return ("main", 0, offset, utc(arrived_at), None, text)
+
+
+def write_log(path: Path, *lines: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
+
+
+def write_part(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
+    """Add a file to the folder of a table."""
+    folder.mkdir(parents=True, exist_ok=True)
+    number = len(list(folder.iterdir()))
+    pq.write_table(arrow_table(rows, SCHEMAS[table]), folder / f"part-{number}.parquet")
+
+
+def write_tables(folder: Path, parts: int = 1, **tables: Sequence[Sequence]) -> str:
+    """Write a data folder, dealing the rows out to `parts` files. Other tables are empty."""
+    for name in SCHEMAS:
+        for part in range(parts):
+            write_part(folder / f"{name}.parquet", name, tables.get(name, [])[part::parts])
     return str(folder)
 
 
 def query_tables(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = Path(table_path(data_dir, name))
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -95,7 +121,8 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a fixed order, with times as naive UTC."""
     table = _plain(rows)
     values = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(values, key=_sort_key)
+    sums = [pa.types.is_floating(field.type) for field in table.schema]
+    return sorted(values, key=lambda row: _sort_key(row, sums))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -107,8 +134,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_close, ours, theirs)), f"{ours} != {theirs}"
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def explained(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
 def _plain(rows: DataFrame | pa.Table) -> pa.Table:
@@ -123,9 +157,10 @@ def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return [repr(value) for value in exact], [f"{v:.6e}" for v in row if isinstance(v, float)]
+def _sort_key(row: tuple, sums: Sequence[bool]) -> tuple:
+    """Nulls last. Sums only break ties, since their last digits depend on the order of adding."""
+    exact = [(value is None, value) for value, is_sum in zip(row, sums) if not is_sum]
+    return exact, [f"{value or 0:.6e}" for value, is_sum in zip(row, sums) if is_sum]
 
 
 def _close(ours: object, theirs: object) -> bool:
