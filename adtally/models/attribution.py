@@ -66,7 +66,9 @@ def path_steps(records: DataFrame) -> DataFrame:
     endings = first_clicks.select(*_PATH, F.col("clicked_at") + 1, F.lit(0), F.lit(CLICK))
     order = ["epoch", "record_id"]
     steps = count_steps(touches.union(endings), _PATH, order, "apptype", _path_blocks(events))
-    return steps.fillna(START, ["origin"])
+    # A click without a show before it makes no path.
+    unprompted = (F.col("origin") == START) & F.col("target").eqNullSafe(CLICK)
+    return steps.fillna(START, ["origin"]).where(~unprompted)
 
 
 def _path_blocks(events: DataFrame) -> list[Block]:

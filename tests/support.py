@@ -2,6 +2,7 @@
 
 import io
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
@@ -125,6 +126,14 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(values, key=lambda row: _sort_key(row, sums))
 
 
+def grouped(pairs: Iterable[Sequence]) -> dict[object, list]:
+    """The values of each key, in the order given."""
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return groups
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any order and up to the rounding of sums."""
     actual, expected = _plain(actual), _plain(expected)

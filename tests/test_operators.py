@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
@@ -21,7 +21,7 @@ from adtally.operators.sequences import count_steps
 from adtally.operators.trailing import trailing_counts
 from adtally.rules import CORRECTED, STANDARD
 from adtally.session import settings
-from tests.support import explained, frame, line, lines_of, tuples
+from tests.support import explained, frame, grouped, line, lines_of, tuples
 
 KEYS = ["hot"] * 5 + list("abcde")
 
@@ -31,13 +31,6 @@ def rng():
     return random.Random(0)
 
 
-def grouped(pairs):
-    groups = defaultdict(list)
-    for key, value in pairs:
-        groups[key].append(value)
-    return groups
-
-
 def test_a_table_is_broadcast_only_if_it_measures_small(spark):
     with settings(spark, {limits.BROADCAST_BYTES: "1000"}):
         assert fits_broadcast(frame(spark, [("short",), (None,)], "text string"))
