@@ -1,4 +1,4 @@
-"""The command line: the two report jobs, upkeep of their stores, and every plan by name."""
+"""The command line: the report jobs, the live monitors, upkeep of stores, and every plan."""
 
 import inspect
 import logging
@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.jobs.margins import MarginFeed
 from adtally.jobs.offline import FILES_PER_BATCH, OfflineReportJob
@@ -20,12 +21,31 @@ from adtally.sources.log_folder import LogFolder
 from adtally.sources.margin_service import fetch_document
 from adtally.sources.messages import subscribe, watch_messages
 from adtally.stores.audience_state import AudienceState
+from adtally.stores.batch_table import BatchTable
 from adtally.stores.documents import DocumentSink
 from adtally.stores.plain import write_table
 from adtally.stores.report_store import ReportStore
-from adtally.streaming.reports import BATCH_INTERVAL, ReportStream
+from adtally.streaming.audience import HourlyReach, NewAudience
+from adtally.streaming.base import StreamJob
+from adtally.streaming.billing import LiveBilling
+from adtally.streaming.event_time import ClickShowJoin, SlidingClickRate, UserVisits
+from adtally.streaming.intake import LateCorrections, MessageTriage, RecordDeduplication
+from adtally.streaming.reports import BATCH_INTERVAL, LogFolderTotals, MinutePartials, ReportStream
 
 RULES = {"standard": STANDARD, "corrected": CORRECTED}
+MONITORS = {
+    "minute-partials": MinutePartials,
+    "triage": MessageTriage,
+    "dedupe": RecordDeduplication,
+    "late-corrections": LateCorrections,
+    "billing": LiveBilling,
+    "new-audience": NewAudience,
+    "reach": HourlyReach,
+    "click-rate": SlidingClickRate,
+    "visits": UserVisits,
+    "click-show": ClickShowJoin,
+    "folder-totals": LogFolderTotals,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,15 +65,17 @@ def offline(args: Namespace) -> None:
 
 def stream(args: Namespace) -> None:
     """Report log messages in micro-batches, resuming where the last run stopped."""
-    if bool(args.brokers) != bool(args.topics):
-        raise SystemExit("--brokers and --topics go together")
-    spark = _session(args)
-    if args.brokers:
-        messages = subscribe(spark, args.brokers, args.topics, dict(args.source_option))
-    else:
-        messages = watch_messages(spark, args.messages)
-    interval = None if args.once else args.interval
-    ReportStream(_reporter(spark, args)).start(messages, interval).awaitTermination()
+    _follow(ReportStream(_reporter(_session(args), args)), args)
+
+
+def monitor(args: Namespace) -> None:
+    """Keep a live table current, resuming where the last run stopped."""
+    _follow(_monitor(_session(args), args), args)
+
+
+def snapshot(args: Namespace) -> None:
+    """Write the result of a monitor over all that it has taken in so far."""
+    write_table(_monitor(_session(args), args).read(), args.output)
 
 
 def totals(args: Namespace) -> None:
@@ -64,18 +86,27 @@ def totals(args: Namespace) -> None:
 
 
 def import_keys(args: Namespace) -> None:
-    """Add a Parquet table of `row_key` and `written_at` to an audience state."""
+    """Add a Parquet table of `row_key`, and of `written_at` if known, to an audience state."""
     spark = _session(args)
-    AudienceState(spark, args.state).take_over(spark.read.parquet(args.keys))
+    keys = spark.read.parquet(args.keys)
+    if "written_at" not in keys.columns:
+        keys = keys.withColumn("written_at", F.current_timestamp())
+    AudienceState(spark, args.state).take_over(keys)
 
 
 def compact(args: Namespace) -> None:
-    """Merge the stores' small files while no job runs, and list the folders that can be expired."""
+    """Merge the small files of the report store and the audience state. Jobs may go on running."""
     spark = _session(args)
     store = ReportStore(spark, args.store)
     for table in (store.documents, store.quarantine, AudienceState(spark, args.state)):
         table.compact()
-        for folder in table.superseded():
+
+
+def superseded(args: Namespace) -> None:
+    """List the folders that compaction has replaced, so that they can be expired."""
+    spark = _session(args)
+    for table in args.tables:
+        for folder in BatchTable(spark, table).superseded():
             print(folder)
 
 
@@ -109,15 +140,17 @@ def _parser() -> ArgumentParser:
     _add_reporter_options(sub)
 
     sub = add(stream)
-    source = sub.add_mutually_exclusive_group(required=True)
-    source.add_argument("--brokers", help="Kafka's bootstrap servers")
-    source.add_argument("--messages", help="a folder in which Parquet files of messages arrive")
-    sub.add_argument("--topics", nargs="+", help="the Kafka topics")
-    _add_pairs(sub, "--source-option", "KEY=VALUE", "an option of the Kafka source")
-    sub.add_argument("--interval", type=int, default=BATCH_INTERVAL, help="seconds per batch")
-    sub.add_argument("--once", action="store_true", help="stop when the input runs out")
+    _add_stream_options(sub)
     _add_reporter_options(sub)
 
+    sub = add(monitor)
+    _add_monitor_options(sub)
+    _add_stream_options(sub)
+
+    sub = add(snapshot)
+    _add_monitor_options(sub)
+    sub.add_argument("output", help="a path that does not exist yet")
+
     sub = add(totals)
     sub.add_argument("output", help="a path that does not exist yet")
     _add_stores(sub)
@@ -128,6 +161,8 @@ def _parser() -> ArgumentParser:
 
     _add_stores(add(compact))
 
+    add(superseded).add_argument("tables", nargs="+", help="such as STATE or STORE/documents")
+
     sub = add(run)
     sub.add_argument("plan", choices=PLANS, metavar="plan", help="see `adtally plans`")
     sub.add_argument("data", help="the folder of tables")
@@ -143,6 +178,24 @@ def _add_stores(parser: ArgumentParser) -> None:
     parser.add_argument("--state", required=True, help="the folder of the audience state")
 
 
+def _add_stream_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="Kafka's bootstrap servers")
+    source.add_argument("--messages", help="a folder in which Parquet files of messages arrive")
+    source.add_argument("--logs", help="for folder-totals: a folder in which log files arrive")
+    parser.add_argument("--topics", nargs="+", help="the Kafka topics")
+    _add_pairs(parser, "--source-option", "KEY=VALUE", "an option of the Kafka source")
+    parser.add_argument("--interval", type=int, default=BATCH_INTERVAL, help="seconds per batch")
+    parser.add_argument("--once", action="store_true", help="stop when the input runs out")
+
+
+def _add_monitor_options(parser: ArgumentParser) -> None:
+    parser.add_argument("monitor", choices=MONITORS)
+    parser.add_argument("--path", required=True, help="the folder of its checkpoint and tables")
+    parser.add_argument("--margin-table", help="for billing: Parquet of advertiser_id and margin")
+    parser.add_argument("--state", help="for new-audience: the folder of the audience state")
+
+
 def _add_reporter_options(parser: ArgumentParser) -> None:
     _add_stores(parser)
     parser.add_argument("--rules", choices=RULES, default="standard")
@@ -179,6 +232,35 @@ def _reporter(spark: SparkSession, args: Namespace) -> Reporter:
     )
 
 
+def _monitor(spark: SparkSession, args: Namespace) -> StreamJob:
+    kind = MONITORS[args.monitor]
+    _require_together("billing and --margin-table", kind is LiveBilling, args.margin_table)
+    _require_together("new-audience and --state", kind is NewAudience, args.state)
+    if kind is LiveBilling:
+        return LiveBilling(spark, args.path, partial(spark.read.parquet, args.margin_table))
+    if kind is NewAudience:
+        return NewAudience(spark, args.path, AudienceState(spark, args.state))
+    return kind(spark, args.path)
+
+
+def _follow(job: StreamJob, args: Namespace) -> None:
+    """Run a streaming job on the source that the options name."""
+    _require_together("--brokers and --topics", args.brokers, args.topics)
+    _require_together("folder-totals and --logs", isinstance(job, LogFolderTotals), args.logs)
+    if args.brokers:
+        source = subscribe(job.spark, args.brokers, args.topics, dict(args.source_option))
+    elif args.logs:
+        source = LogFolder(job.spark, args.logs).watch()
+    else:
+        source = watch_messages(job.spark, args.messages)
+    job.start(source, None if args.once else args.interval).awaitTermination()
+
+
+def _require_together(names: str, one: object, other: object) -> None:
+    if bool(one) != bool(other):
+        raise SystemExit(f"{names} go together")
+
+
 def _setting(plan: Callable, name: str, text: str) -> object:
     """The value of a plan's parameter, of the type of its default. Lists are comma-separated."""
     parameter = inspect.signature(plan).parameters.get(name)

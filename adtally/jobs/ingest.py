@@ -7,10 +7,10 @@ from adtally.jobs.margins import MarginFeed
 from adtally.operators.first_seen import first_sightings, flag_firsts, log_order, without_known
 from adtally.operators.lines import accepted, check_lines, checked_once, faulty
 from adtally.reports.hourly import hourly_sums, priced, with_new_audience
-from adtally.reports.sql_reports import ReportSet, log_table, log_view
+from adtally.reports.sql_reports import DOCUMENTS_SQL, ReportSet, log_table, log_view, run_sql
 from adtally.rules import Rules
 from adtally.schema import GROUP, LINE_ID, ddl
-from adtally.stores.dated_table import DatedTable
+from adtally.stores.dated_table import PARTITION, DatedTable, gathered_by_date
 from adtally.stores.plain import write_table
 from adtally.stores.report_store import ReportStore
 
@@ -35,12 +35,28 @@ def sort_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 def store_log_table(lines: DataFrame, known_keys: DataFrame, path: str) -> DatedTable:
     """Write the 58-column log `table` and the `quarantine` under `path`."""
     with checked_once(lines, keep_lines=True) as checked:
-        rows = _log_table(_screened(checked, path), known_keys, tie_break="line")
-        table = DatedTable(lines.sparkSession, f"{path}/table", ddl(rows.schema))
+        records = _screened(checked, path)
+        flagged = _flagged(records, _new_sightings(records, known_keys, tie_break="line"))
+        # Lines are split into all their fields only after the last shuffle and sort.
+        rows = log_table(gathered_by_date(flagged), *LINE_ID, PARTITION)
+        table = DatedTable(lines.sparkSession, f"{path}/table", ddl(rows.drop(PARTITION).schema))
         table.create(rows)
     return table
 
 
+def hourly_report(lines: DataFrame, known_keys: DataFrame, path: str) -> DataFrame:
+    """Write the `report` of all ten sums and the `quarantine` under `path`; return the report.
+
+    No record is shuffled, only partial sums and one row per audience key and input partition. For
+    that, new keys are counted in their groups directly and not through the flags of the view.
+    """
+    with checked_once(lines, keep_lines=True) as checked:
+        records = _screened(checked, path)
+        new = _new_sightings(records, known_keys)
+        documents = run_sql(log_table(_flagged(records, new)), DOCUMENTS_SQL)
+        return write_table(with_new_audience(documents, new), f"{path}/report")
+
+
 def run_reports(
     lines: DataFrame, reports: ReportSet, path: str, known_keys: DataFrame | None = None
 ) -> dict[str, DataFrame]:
@@ -50,7 +66,8 @@ def run_reports(
     the first is written, so a mistake in one leaves no report behind.
     """
     with checked_once(lines, fields=reports.named_fields(), keep_lines=True) as checked:
-        with log_view(_log_table(_screened(checked, path), known_keys, tie_break="logged_ids")):
+        records = _screened(checked, path)
+        with log_view(log_table(_flagged(records, _new_sightings(records, known_keys)))):
             plans = {name: lines.sparkSession.sql(sql) for name, sql in reports.items()}
         return {name: write_table(rows, f"{path}/reports/{name}") for name, rows in plans.items()}
 
@@ -81,9 +98,13 @@ def _screened(checked: DataFrame, path: str) -> DataFrame:
     return accepted(checked)
 
 
-def _log_table(records: DataFrame, known_keys: DataFrame | None, tie_break: str) -> DataFrame:
-    sightings = first_sightings(records, log_order(tie_break, *LINE_ID), LINE_ID)
-    if known_keys is not None:
-        sightings = without_known(sightings, known_keys)
+def _new_sightings(
+    records: DataFrame, known_keys: DataFrame | None, tie_break: str = "logged_ids"
+) -> DataFrame:
+    sightings = first_sightings(records, log_order(tie_break, *LINE_ID), [*LINE_ID, *GROUP])
+    return sightings if known_keys is None else without_known(sightings, known_keys)
+
+
+def _flagged(records: DataFrame, new_sightings: DataFrame) -> DataFrame:
     # The number comes first because it sorts much faster than the names, which begin alike.
-    return log_table(flag_firsts(records, sightings, ["line_no", "file_name"]), *LINE_ID)
+    return flag_firsts(records, new_sightings, ["line_no", "file_name"])

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from adtally.jobs.reporter import Batch, Reporter
+from adtally.limits import log_bytes_per_batch
 from adtally.operators.first_seen import log_order
 from adtally.sources.log_folder import LogFolder, log_name
 from adtally.stores.audience_state import AudienceState
@@ -73,7 +74,7 @@ class OfflineReportJob:
         number = int(pages[-1].removeprefix("batch-")) + 1 if pages else 0
         # The random part keeps ids apart where several stores share one audience state.
         batch_id = f"{self.name}-{number:08d}-{uuid.uuid4().hex[:8]}"
-        batch = FileBatch(batch_id, waiting[: self.files_per_batch])
+        batch = FileBatch(batch_id, self._batchful(waiting))
         with self._journal.staged(f"batch-{number:08d}") as name:
             self._journal.write_text(name, json.dumps({"id": batch.id, "logs": batch.logs}))
         return batch
@@ -88,6 +89,16 @@ class OfflineReportJob:
         order = ["source", *log_order("logged_ids")]
         self.reporter.report(Batch(self.name, batch.id, lines, sources, order))
 
+    def _batchful(self, waiting: list[Entry]) -> list[Entry]:
+        """The first logs, until they reach the limit on their number or on their bytes."""
+        taken, room = [], log_bytes_per_batch(self.logs.spark)
+        for log in waiting[: self.files_per_batch]:
+            taken.append(log)
+            room -= self.logs.folder.size(log.name)
+            if room <= 0:
+                break
+        return taken
+
 
 def run_offline_report(
     spark: SparkSession,

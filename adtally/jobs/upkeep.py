@@ -92,6 +92,18 @@ def rebuild_audience(state: AudienceState, records: DataFrame, audit: str) -> Da
     Returns the audit table that is written on the way: for every key its `origin`, the archived
     `records` that have it, and when it was `first_seen`.
     """
+
+    def restored(surviving: DataFrame) -> DataFrame:
+        merged = write_table(_with_archived_keys(surviving, records), audit)
+        stamped = merged.withColumn("written_at", F.coalesce("written_at", F.current_timestamp()))
+        return stamped.select(surviving.columns)
+
+    state.rewrite(restored)
+    columns = "row_key string, origin string, records bigint, first_seen timestamp"
+    return state.spark.read.schema(columns).parquet(audit)
+
+
+def _with_archived_keys(surviving: DataFrame, records: DataFrame) -> DataFrame:
     # Grouping twice is needed because one ad's show key can spell another's click key.
     archived = (
         records.groupBy(audience_id().alias("audience"))
@@ -101,19 +113,14 @@ def rebuild_audience(state: AudienceState, records: DataFrame, audit: str) -> Da
         .groupBy("row_key")
         .agg(*sums("records"), F.timestamp_seconds(F.min("epoch")).alias("archived_at"))
     )
-    surviving = state.read()
     origin = (
         F.when(F.col("records").isNull(), "state")
         .when(F.col("written_at").isNull(), "archive")
         .otherwise("both")
     )
-    merged = surviving.join(archived, "row_key", "full").select(
+    return surviving.join(archived, "row_key", "full").select(
         *surviving.columns,
         origin.alias("origin"),
         F.zeroifnull("records").alias("records"),
         F.least("written_at", "archived_at").alias("first_seen"),
     )
-    stored = write_table(merged, audit)
-    stamped = stored.withColumn("written_at", F.coalesce("written_at", F.current_timestamp()))
-    state.replace(stamped.select(surviving.columns))
-    return stored.select("row_key", "origin", "records", "first_seen")

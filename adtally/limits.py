@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.adtally.broadcastBytes"
 ROWS_PER_TASK = "spark.adtally.rowsPerTask"
 BYTES_PER_BATCH = "spark.adtally.bytesPerBatch"
+LOG_BYTES_PER_BATCH = "spark.adtally.logBytesPerBatch"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -21,3 +22,9 @@ def bytes_per_batch(spark: SparkSession) -> int:
     """How many bytes of stored messages make one micro-batch; by default 128 MB for each core."""
     default = spark.sparkContext.defaultParallelism * (128 << 20)
     return int(spark.conf.get(BYTES_PER_BATCH, str(default)))
+
+
+def log_bytes_per_batch(spark: SparkSession) -> int:
+    """How many bytes of logs the batch job parses and caches at once; by default 4 GB per core."""
+    default = spark.sparkContext.defaultParallelism * (4 << 30)
+    return int(spark.conf.get(LOG_BYTES_PER_BATCH, str(default)))

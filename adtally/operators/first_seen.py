@@ -30,11 +30,10 @@ def first_sightings(
         row_key = F.concat_ws(",", kind, *AD, "uuid")
         events = keep(records, "independentaudience + independentaudienceclickaudience > 0")
         keyed = events.select(kind.alias("kind"), row_key.alias("row_key"), position, *carry)
-        return first_rows(keyed, ["row_key"], ["position"])
+        return _first_by(keyed, "row_key")
     # Both keys of a record have the same first record, so one shuffle serves the two.
     keyed = records.select(audience_id().alias("audience"), position, *carry)
-    firsts = first_rows(keyed, ["audience"], ["position"])
-    return firsts.select(both_keys(F.col("audience")), "position", *carry)
+    return _first_by(keyed, "audience").select(both_keys(F.col("audience")), "position", *carry)
 
 
 def without_known(sightings: DataFrame, known: DataFrame) -> DataFrame:
@@ -61,3 +60,8 @@ def flag_firsts(records: DataFrame, new_sightings: DataFrame, row_id: Sequence[s
         *(F.max(credit(kind)).alias(flag) for kind, flag in NEW_AUDIENCE_FLAGS.items())
     )
     return records.join(flags, list(row_id), "left").fillna(0, list(NEW_AUDIENCE_FLAGS.values()))
+
+
+def _first_by(keyed: DataFrame, key: str) -> DataFrame:
+    # Spark sorts fastest where the first eight bytes decide, and the keys of an ad all begin alike.
+    return first_rows(keyed, [F.xxhash64(key), key], ["position"])

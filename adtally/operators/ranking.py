@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[Column | str], order: Order, count: int) -> DataFrame:
     """The first `count` rows of each key in `order`, numbered from 1 in `place`.
 
     Spark applies the limit within every input partition before it shuffles, so no more than
@@ -18,6 +18,6 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) ->
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def first_rows(rows: DataFrame, keys: Sequence[Column | str], order: Order) -> DataFrame:
     """The first row of each key in `order`."""
     return top_rows(rows, keys, order, 1).drop("place")

@@ -7,10 +7,11 @@ from adtally.jobs.offline import OfflineReportJob
 from adtally.jobs.reporter import Reporter
 from adtally.plans.workspace import empty_store, restored_logs, starting_state
 from adtally.reports.hourly import merge_partials
-from adtally.session import work_folder
+from adtally.sources.log_folder import LogFolder
 from adtally.sources.messages import MessageReplay
 from adtally.sources.tables import pending_lines, read_table
 from adtally.stores.audience_state import AudienceState
+from adtally.stores.files import scratch_path
 from adtally.stores.report_store import ReportStore
 from adtally.streaming.reports import ReportStream
 
@@ -25,16 +26,10 @@ def offline_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run stores half of the files and stops when it has marked only some of those.
     """
     reporter = Reporter(empty_store(spark), starting_state(spark, data_dir))
-    logs = restored_logs(spark, data_dir)
-    if waiting := logs.pending():
-        interrupted = OfflineReportJob(logs, reporter, files_per_batch=len(waiting) // 2 + 1)
-        batch = interrupted.next_batch(waiting)
-        interrupted.store(batch)
-        for log in batch.logs[: len(batch.logs) // 2]:
-            logs.mark_done(log)
-
-    restarted = _reopened(reporter)
-    OfflineReportJob(logs, restarted).run()
+    with restored_logs(spark, data_dir) as logs:
+        _stop_while_marking(logs, reporter)
+        restarted = _reopened(reporter)
+        OfflineReportJob(logs, restarted).run()
     files = pending_lines(spark, data_dir).select("file_name").distinct()
     stored = restarted.source_summary().withColumnRenamed("source", "file_name")
     return files.join(stored, "file_name", "left").fillna(0)
@@ -46,22 +41,34 @@ def streaming_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The second of three batches fails when it is stored but its progress is not, and is replayed.
     """
     reporter = Reporter(empty_store(spark), starting_state(spark, data_dir))
-    messages = read_table(spark, data_dir, "ad_messages")
-    replay = MessageReplay(messages, work_folder(spark, "replay"), slices=3)
-    replay.deliver()
-    replay.catch_up(ReportStream(reporter).start)
-    replay.deliver()
+    with scratch_path(spark) as path:
+        replay = MessageReplay(read_table(spark, data_dir, "ad_messages"), path, slices=3)
+        replay.deliver()
+        replay.catch_up(ReportStream(reporter).start)
+        replay.deliver()
+        _stop_before_recording_progress(replay, reporter)
+        restarted = _reopened(reporter)
+        replay.deliver()
+        replay.catch_up(ReportStream(restarted).start)
+    return merge_partials(restarted.store.documents.read(), ["advertisersid", "reqdate"])
+
+
+def _stop_while_marking(logs: LogFolder, reporter: Reporter) -> None:
+    if waiting := logs.pending():
+        job = OfflineReportJob(logs, reporter, files_per_batch=len(waiting) // 2 + 1)
+        batch = job.next_batch(waiting)
+        job.store(batch)
+        for log in batch.logs[: len(batch.logs) // 2]:
+            logs.mark_done(log)
+
+
+def _stop_before_recording_progress(replay: MessageReplay, reporter: Reporter) -> None:
     try:
         replay.catch_up(_CrashAfterStoring(reporter).start)
     except StreamingQueryException as error:
         if RehearsedCrash.__name__ not in str(error):
             raise
 
-    restarted = _reopened(reporter)
-    replay.deliver()
-    replay.catch_up(ReportStream(restarted).start)
-    return merge_partials(restarted.store.documents.read(), ["advertisersid", "reqdate"])
-
 
 class _CrashAfterStoring(ReportStream):
     def write(self, batch_id: str, rows: DataFrame) -> None:

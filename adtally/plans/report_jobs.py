@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.jobs.ingest import report_afresh, report_with_margins, run_reports
+from adtally.jobs.ingest import hourly_report, report_afresh, report_with_margins, run_reports
 from adtally.jobs.margins import MarginFeed
 from adtally.jobs.offline import OfflineReportJob, run_offline_report
 from adtally.jobs.reporter import Reporter
@@ -17,7 +17,7 @@ from adtally.plans.workspace import (
     starting_state,
 )
 from adtally.reports.hourly import merge_partials
-from adtally.reports.sql_reports import HOURLY_REPORT_SQL, ReportSet
+from adtally.reports.sql_reports import ReportSet
 from adtally.rules import CORRECTED
 from adtally.schema import GROUP, SUMS
 from adtally.session import work_folder
@@ -46,9 +46,8 @@ PROVINCE_AUDIENCE_SQL = """
 
 def hourly_ad_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten sums per ad and hour over the pending lines, new audience included."""
-    reports = ReportSet({"hourly": HOURLY_REPORT_SQL})
     lines, known_keys = pending_lines(spark, data_dir), read_table(spark, data_dir, "audience_keys")
-    return run_reports(lines, reports, work_folder(spark, "hourly"), known_keys)["hourly"]
+    return hourly_report(lines, known_keys, work_folder(spark, "hourly"))
 
 
 def corrected_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +76,9 @@ def multi_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offline_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job over the logs, and return the documents that it stored for each file."""
-    logs, store = restored_logs(spark, data_dir), empty_store(spark)
-    state = starting_state(spark, data_dir)
-    run_offline_report(spark, logs.folder.path, store.path, state.folder.path, logs.line_end)
+    store, state = empty_store(spark), starting_state(spark, data_dir)
+    with restored_logs(spark, data_dir) as logs:
+        run_offline_report(spark, logs.folder.path, store.path, state.folder.path, logs.line_end)
     return store.documents.read().select(F.col("source").alias("file_name"), *GROUP, *SUMS)
 
 
@@ -109,6 +108,7 @@ def custom_sql_report(
 
 def _run_both_jobs(spark: SparkSession, data_dir: str, reports: ReportSet) -> Reporter:
     reporter = Reporter(empty_store(spark), starting_state(spark, data_dir), reports=reports)
-    OfflineReportJob(restored_logs(spark, data_dir), reporter).run()
+    with restored_logs(spark, data_dir) as logs:
+        OfflineReportJob(logs, reporter).run()
     run_in_arrival_order(ReportStream(reporter), data_dir)
     return reporter

@@ -1,12 +1,14 @@
 """The streaming jobs, each run over the stored input."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.plans.workspace import run_in_arrival_order, run_over_messages, starting_state
 from adtally.session import work_folder
 from adtally.sources.log_folder import LogFolder, restore_logs
 from adtally.sources.tables import read_table
-from adtally.stores.files import Folder
+from adtally.stores.files import Folder, scratch_path
 from adtally.streaming.audience import HourlyReach, NewAudience
 from adtally.streaming.billing import LiveBilling
 from adtally.streaming.event_time import ClickShowJoin, SlidingClickRate, UserVisits
@@ -36,7 +38,7 @@ def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_billing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's daily spend at the stored margins."""
-    margins = read_table(spark, data_dir, "advertiser_margins")
+    margins = partial(read_table, spark, data_dir, "advertiser_margins")
     return run_over_messages(LiveBilling(spark, work_folder(spark, "billing"), margins), data_dir)
 
 
@@ -68,14 +70,15 @@ def stream_click_show_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals over a watched folder, into which the logs arrive before two separate runs."""
-    root = Folder(spark, work_folder(spark, "watched"))
-    root.create("inbox")
-    outbox = restore_logs(read_table(spark, data_dir, "log_lines"), root / "outbox")
-    inbox = LogFolder(spark, root / "inbox", outbox.line_end)
-    job = LogFolderTotals(spark, root / "job")
-    logs = outbox.logs()
-    for arriving in (logs[: len(logs) // 2], logs[len(logs) // 2 :]):
-        for log in arriving:
-            root.move(f"outbox/{log.name}", f"inbox/{log.name}")
-        job.start(inbox.watch()).awaitTermination()
+    job = LogFolderTotals(spark, work_folder(spark, "folder-totals"))
+    with scratch_path(spark) as path:
+        root = Folder(spark, path)
+        root.create("inbox")
+        outbox = restore_logs(read_table(spark, data_dir, "log_lines"), root / "outbox")
+        inbox = LogFolder(spark, root / "inbox", outbox.line_end)
+        logs = outbox.logs()
+        for arriving in (logs[: len(logs) // 2], logs[len(logs) // 2 :]):
+            for log in arriving:
+                root.move(f"outbox/{log.name}", f"inbox/{log.name}")
+            job.start(inbox.watch()).awaitTermination()
     return job.read()

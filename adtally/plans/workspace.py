@@ -1,5 +1,8 @@
 """Fresh stores for a plan, filled from the platform's tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.session import work_folder
@@ -7,6 +10,7 @@ from adtally.sources.log_folder import LogFolder, restore_logs
 from adtally.sources.messages import replay_in_order, watch_messages
 from adtally.sources.tables import read_table, table_path
 from adtally.stores.audience_state import AudienceState
+from adtally.stores.files import scratch_path
 from adtally.stores.report_store import ReportStore
 from adtally.streaming.base import StreamJob
 
@@ -23,9 +27,11 @@ def starting_state(spark: SparkSession, data_dir: str) -> AudienceState:
     return state
 
 
-def restored_logs(spark: SparkSession, data_dir: str) -> LogFolder:
-    """The stored lines as a new folder of logs, pending and done."""
-    return restore_logs(read_table(spark, data_dir, "log_lines"), work_folder(spark, "logs"))
+@contextmanager
+def restored_logs(spark: SparkSession, data_dir: str) -> Iterator[LogFolder]:
+    """The stored lines as a folder of logs, pending and done, for the length of a block."""
+    with scratch_path(spark) as path:
+        yield restore_logs(read_table(spark, data_dir, "log_lines"), path)
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +47,5 @@ def run_over_messages(job: StreamJob, data_dir: str) -> DataFrame:
 
 def run_in_arrival_order(job: StreamJob, data_dir: str) -> DataFrame:
     """Stream all stored messages through a job as the broker would; return its result."""
-    path = table_path(data_dir, "ad_messages")
-    replay_in_order(job.spark, path, work_folder(job.spark, "replay"), job.start)
+    replay_in_order(job.spark, table_path(data_dir, "ad_messages"), job.start)
     return job.read()

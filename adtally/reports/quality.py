@@ -17,6 +17,7 @@ def file_listing(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes")
     )
     pending = is_pending(F.col("file_name"))
+    # What is put in order is one short row per file, however many lines the files hold.
     turn = F.row_number().over(Window.partitionBy(pending).orderBy("file_name"))
     return files.join(sizes, "file_name", "full").select(
         "file_name",

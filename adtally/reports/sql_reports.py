@@ -12,21 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.lines import with_all_fields
-from adtally.schema import (
-    GROUP,
-    LOG_FIELDS,
-    LOG_TABLE_SCHEMA,
-    MEASURES,
-    NEW_AUDIENCE_FLAGS,
-    require_schema,
-)
+from adtally.schema import GROUP, LOG_FIELDS, LOG_TABLE_SCHEMA, MEASURES, require_schema
+from adtally.session import materialize
+from adtally.stores.files import scratch_path
+from adtally.stores.plain import write_table
 
 logger = logging.getLogger(__name__)
 
 LOG_VIEW = "adloginfo"
 
-_TEN_SUMS = [f"sum({name}) AS {name}sum" for name in (*MEASURES, *NEW_AUDIENCE_FLAGS.values())]
-HOURLY_REPORT_SQL = f"SELECT {', '.join([*GROUP, *_TEN_SUMS])} FROM {LOG_VIEW} GROUP BY ALL"
+_EIGHT_SUMS = [f"sum({name}) AS {name}sum" for name in MEASURES]
+DOCUMENTS_SQL = f"SELECT {', '.join([*GROUP, *_EIGHT_SUMS])} FROM {LOG_VIEW} GROUP BY ALL"
+
+# Planning takes longer than running where one plan has many more branches than this.
+BRANCHES_PER_PLAN = 32
 
 # Existing report SQL knows the longitude under another name than the tables do.
 _VIEW_NAMES = {"lng": "long"}
@@ -102,17 +101,33 @@ def run_sql_per_source(table: DataFrame, sql: str, sources: Sequence[str]) -> Da
     As a lateral subquery the report becomes one plan in which the source is a further key. SQL that
     Spark cannot rewrite that way, such as a rollup, gets one branch per source.
     """
-    if len(sources) > 1:
-        try:
-            return _run_laterally(table, sql, sources)
-        except AnalysisException as error:
-            logger.info("planning the report once per source: %s", error.getCondition())
-
-    def branch(source: str) -> DataFrame:
-        result = run_sql(table.where(F.col("source") == source), sql)
-        return result.select(F.lit(source).alias("source"), "*")
-
-    return reduce(DataFrame.union, map(branch, sources))
+    if len(sources) == 1:
+        return _branch(table, sql, sources[0])
+    try:
+        return _run_laterally(table, sql, sources)
+    except AnalysisException as error:
+        logger.info("planning the report once per source: %s", error.getCondition())
+        return _run_in_branches(table, sql, sources)
+
+
+def _branch(table: DataFrame, sql: str, source: str) -> DataFrame:
+    result = run_sql(table.where(F.col("source") == source), sql)
+    return result.select(F.lit(source).alias("source"), "*")
+
+
+def _run_in_branches(table: DataFrame, sql: str, sources: Sequence[str]) -> DataFrame:
+    """The table is first laid out by source, so that each branch reads only its own rows."""
+    with scratch_path(table.sparkSession) as path:
+        laid_out = write_table(table.withColumn("part", F.xxhash64("source")), path, "part")
+        branches = [
+            _branch(laid_out.where(F.col("part") == F.xxhash64(F.lit(source))), sql, source)
+            for source in sources
+        ]
+        results = [
+            materialize(reduce(DataFrame.union, branches[start : start + BRANCHES_PER_PLAN]))
+            for start in range(0, len(branches), BRANCHES_PER_PLAN)
+        ]
+    return reduce(DataFrame.union, results)
 
 
 def _run_laterally(table: DataFrame, sql: str, sources: Sequence[str]) -> DataFrame:

@@ -9,16 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Unless spark-submit says otherwise, streams keep their state off the heap and save only changes.
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(app_name: str, log_level: str = "WARN") -> SparkSession:
     """A session for a job. Master, resources and the checkpoint folder come from spark-submit."""
     spark = (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+    submitted = spark.sparkContext.getConf()
+    for key, value in _DEFAULTS.items():
+        if not submitted.contains(key):
+            spark.conf.set(key, value)
     spark.sparkContext.setLogLevel(log_level)
     return spark
 

@@ -13,6 +13,10 @@ DONE_SUFFIX = ".done"
 # By default a file stream passes over a file that is a week older than the newest it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+# A file in these formats is unpacked by one task. Beyond this size, others help to parse it.
+_UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
+LARGE_ARCHIVE_BYTES = 64 << 20
+
 _PARTITION_PREFIX = "file_name="
 # Stored lines may hold line breaks, so restored ones end in a record separator as well.
 _RESTORED_LINE_END = "\x1e\n"
@@ -55,10 +59,12 @@ class LogFolder:
         return [log for log in self.logs() if not log.name.endswith(DONE_SUFFIX)]
 
     def read(self, logs: Sequence[Entry]) -> DataFrame:
-        """`file_name` and `line` of the given logs, in one scan."""
-        paths = [literal_path(self.folder / log.name) for log in logs]
-        text = self.spark.read.text(paths, lineSep=self.line_end, recursiveFileLookup=True)
-        return self._named(text)
+        """`file_name` and `line` of the given logs."""
+        lines = self._scan([log for log in logs if not _is_large_archive(log)])
+        if archives := list(filter(_is_large_archive, logs)):
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            lines = lines.union(self._scan(archives).repartition(tasks))
+        return lines
 
     def watch(self) -> DataFrame:
         """A stream of the same columns. A batch takes the pending logs that came since the last.
@@ -76,6 +82,11 @@ class LogFolder:
         names = (stem + DONE_SUFFIX for stem in stems)
         self.folder.move(log.name, next(name for name in names if not self.folder.exists(name)))
 
+    def _scan(self, logs: Sequence[Entry]) -> DataFrame:
+        paths = [literal_path(self.folder / log.name) for log in logs]
+        text = self.spark.read.text(paths, lineSep=self.line_end, recursiveFileLookup=True)
+        return self._named(text)
+
     def _named(self, text: DataFrame) -> DataFrame:
         # The path is a URI: `scheme:/a/b` or `scheme://authority/a/b`.
         parts = self.folder.depth + (4 if "://" in self.folder.path else 2)
@@ -102,6 +113,10 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(("_", ".")) or name.endswith("._COPYING_")
 
 
+def _is_large_archive(log: Entry) -> bool:
+    return log.name.endswith(_UNSPLITTABLE) and log.size > LARGE_ARCHIVE_BYTES
+
+
 def _unescaped(text: Column) -> Column:
     decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.when(text.contains("%"), decoded).otherwise(text)

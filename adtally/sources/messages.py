@@ -16,7 +16,7 @@ from adtally.limits import bytes_per_batch
 from adtally.schema import MESSAGE_ID
 from adtally.sources.log_folder import FILES_OF_ANY_AGE
 from adtally.sources.tables import SCHEMAS
-from adtally.stores.files import Folder, literal_path
+from adtally.stores.files import Folder, literal_path, scratch_path
 
 # Starts a job on a stream, so that it ends when the input runs out.
 Starter = Callable[[DataFrame], StreamingQuery]
@@ -66,14 +66,15 @@ def watch_messages(spark: SparkSession, path: str) -> DataFrame:
     return message_lines(reader.parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True))
 
 
-def replay_in_order(spark: SparkSession, path: str, work_path: str, start: Starter) -> None:
+def replay_in_order(spark: SparkSession, path: str, start: Starter) -> None:
     """Run a job over stored messages, so that no batch holds an earlier arrival than the last."""
     batches = math.ceil(Folder(spark, path).size() / bytes_per_batch(spark))
     if batches <= 1:
         start(watch_messages(spark, path)).awaitTermination()
-    else:
-        messages = spark.read.schema(SCHEMAS["ad_messages"]).parquet(path)
-        MessageReplay(messages, work_path, batches).play(start)
+        return
+    messages = spark.read.schema(SCHEMAS["ad_messages"]).parquet(path)
+    with scratch_path(spark) as slices:
+        MessageReplay(messages, slices, batches).play(start)
 
 
 class MessageReplay:

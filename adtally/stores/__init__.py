@@ -2,5 +2,6 @@
 
 A write goes to a staging folder and is published by one rename, so readers see all of it or
 nothing. Published files are never changed or removed. This needs a file system whose renames are
-atomic, as Spark's streaming checkpoints do, and one writer per table at a time.
+atomic, as Spark's streaming checkpoints do. Several jobs may append to the report store and the
+audience state at once; every other table has one writer.
 """

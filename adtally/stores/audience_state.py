@@ -1,5 +1,6 @@
 """The first-seen state that the batch job and the stream share."""
 
+import logging
 import math
 import uuid
 from collections.abc import Iterator
@@ -12,7 +13,9 @@ from adtally.operators.first_seen import without_known
 from adtally.operators.ranking import first_rows
 from adtally.schema import GROUP, text_columns
 from adtally.session import settings
-from adtally.stores.batch_table import BASE, BatchTable
+from adtally.stores.batch_table import BatchTable
+
+logger = logging.getLogger(__name__)
 
 # Keys that were taken over from elsewhere have only the first two columns.
 SCHEMA = (
@@ -32,6 +35,9 @@ class AudienceState(BatchTable):
     its bulk is kept in sorted buckets, which a batch is merged with where they lie. Only the batch
     and the recent keys are shuffled. Those move into the buckets after `compact_after` batches, or
     as soon as they outgrow both `recent_bytes` and a quarter of the bulk.
+
+    Jobs may run at the same time, and take no lock. If two meet a new key at once, both add it; the
+    earlier one gets the credit, and the next compaction drops the other.
     """
 
     def __init__(
@@ -62,51 +68,51 @@ class AudienceState(BatchTable):
 
     def unseen(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose `row_key` is not in the state."""
-        not_recent = without_known(candidates, self._scan(self._batches()))
-        bulk = self._bucketed_keys()
-        return not_recent if bulk is None else without_known(not_recent, bulk)
+        parts = self.parts()
+        for known in (self._scan(parts.batches), *map(self._bucketed_keys, parts.compacted)):
+            candidates = without_known(candidates, known)
+        return candidates
 
     def credits(self) -> DataFrame:
         """The keys that jobs have added, as opposed to those that were taken over."""
-        return self.read().where("job IS NOT NULL")
+        return _earliest_claims(self.read().where("job IS NOT NULL"))
 
     def compact(self) -> None:
-        self.replace(self.read())
-
-    def replace(self, rows: DataFrame) -> None:
-        shuffle_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(shuffle_partitions, math.ceil(self.size() / BUCKET_BYTES))
-        writer = rows.repartition(buckets, "row_key").write.bucketBy(buckets, "row_key")
-        with self._next_generation(BASE) as name, self._catalog_entry() as table:
-            writer.sortBy("row_key").saveAsTable(table, format="parquet", path=self.folder / name)
-            self.folder.write_text(f"{name}/_buckets", str(buckets))
+        """Merge the recent keys into the buckets."""
+        self.rewrite(lambda keys: keys)
 
     def _claim(self, batch_id: str, candidates: DataFrame) -> None:
         if self.has(batch_id):
             return
         if self._needs_compaction():
-            self.compact()
+            try:
+                self.compact()
+            except FileExistsError:
+                logger.info("another job has just compacted %s", self.folder.path)
         with settings(candidates.sparkSession, _TRUST_BUCKET_ORDER):
             self.append(batch_id, self.unseen(candidates))
 
     def _needs_compaction(self) -> bool:
-        bulk = self.folder.size(self._base())
-        outgrown = self.size() - bulk > max(self.recent_bytes, bulk / 4)
-        return outgrown or len(self.batch_ids()) > self.compact_after
-
-    def _base(self) -> str:
-        return f"{self._current()}/{BASE}"
-
-    def _bucketed_keys(self) -> DataFrame | None:
-        base = self._base()
-        if not self.folder.exists(base):
-            return None
-        buckets = int(self.folder.read_text(f"{base}/_buckets"))
+        parts = self.parts()
+        allowance = max(self.recent_bytes, self._size(parts.compacted) / 4)
+        return len(parts.batches) > self.compact_after or self._size(parts.batches) > allowance
+
+    def _write_compacted(self, rows: DataFrame, name: str) -> None:
+        shuffle_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(shuffle_partitions, math.ceil(self.size() / BUCKET_BYTES))
+        keys = _earliest_claims(rows.repartition(buckets, "row_key"))
+        writer = keys.write.bucketBy(buckets, "row_key").sortBy("row_key")
+        with self._catalog_entry() as table:
+            writer.saveAsTable(table, format="parquet", path=self.folder / name)
+        self.folder.write_text(f"{name}/_buckets", str(buckets))
+
+    def _bucketed_keys(self, name: str) -> DataFrame:
+        buckets = int(self.folder.read_text(f"{name}/_buckets"))
         with self._catalog_entry() as table:
             self.spark.sql(
                 f"CREATE TABLE {table} (row_key string) USING parquet CLUSTERED BY (row_key) "
                 f"SORTED BY (row_key) INTO {buckets} BUCKETS LOCATION :path",
-                args={"path": self.folder / base},
+                args={"path": self.folder / name},
             )
             return self.spark.table(table)
 
@@ -121,3 +127,7 @@ class AudienceState(BatchTable):
             yield table
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _earliest_claims(keys: DataFrame) -> DataFrame:
+    return first_rows(keys, ["row_key"], ["written_at", "job"])

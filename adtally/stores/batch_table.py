@@ -1,26 +1,38 @@
 """An append-only table that takes each named batch once."""
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.schema import no_rows
-from adtally.stores.files import Folder
-
-# A new generation opens with one of these: all earlier rows, or those of the last one's batches.
-BASE = "base"
-MERGED = "merged"
+from adtally.stores.files import Folder, literal_path
 
 _BATCH_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_BATCH_PREFIX = "batch_id="
+_COMPACTED_PREFIX = "compacted-"
+_SUPERSEDED_LIST = "_supersedes"
+
+
+class Parts(NamedTuple):
+    """The folders of a table at one moment, each kind in name order."""
+
+    compacted: list[str]
+    batches: list[str]
+    superseded: list[str]
+
+    @property
+    def current(self) -> list[str]:
+        """The folders that together hold every row once."""
+        return self.compacted + self.batches
 
 
 class BatchTable:
-    """Parquet files laid out as `generation-N/batch_id=ID/`.
+    """Parquet files in a folder `batch_id=ID` for each batch and `compacted-N` for each rewrite.
 
-    Appending a batch that is there already does nothing, so a job may replay it after a crash.
-    Compacting or replacing the table begins a new generation.
+    Appending a batch that is there already does nothing, so a job may replay it after a crash. A
+    rewrite lists the folders that it supersedes, so it never hides what is appended while it runs.
 
     Columns of `schema` that a batch lacks are read as null. Without a schema the table takes any
     columns, and cannot be read before its first batch.
@@ -35,101 +47,91 @@ class BatchTable:
         """Store `rows` under `batch_id` unless that batch is stored; say whether they were."""
         if self.has(batch_id):
             return False
-        with self.folder.staged(f"{self._current()}/batch_id={batch_id}") as name:
+        with self.folder.staged(_batch_folder(batch_id)) as name:
             rows.write.parquet(self.folder / name)
         return True
 
     def has(self, batch_id: str) -> bool:
-        """Whether the batch was ever stored, in this generation or an earlier one."""
-        return self._find(batch_id) is not None
+        """Whether the batch was stored, even if it has been compacted since."""
+        return self.folder.exists(_batch_folder(batch_id))
+
+    def parts(self) -> Parts:
+        """The folders as they are now."""
+        names = self.folder.names()
+        compacted = [name for name in names if name.startswith(_COMPACTED_PREFIX)]
+        batches = [name for name in names if name.startswith(_BATCH_PREFIX)]
+        superseded = set()
+        if compacted:
+            superseded.update(self.folder.read_text(f"{compacted[-1]}/{_SUPERSEDED_LIST}").split())
+        return Parts(
+            compacted=[name for name in compacted if name not in superseded],
+            batches=[name for name in batches if name not in superseded],
+            superseded=[name for name in names if name in superseded],
+        )
 
     def batch_ids(self) -> list[str]:
-        """The batches of the current generation, in name order."""
-        return [name.rpartition("=")[2] for name in self._batches()]
+        """The batches that have not been compacted, in name order."""
+        return [name.removeprefix(_BATCH_PREFIX) for name in self.parts().batches]
+
+    def superseded(self) -> list[str]:
+        """The paths that are no longer read. Expire them once their batches cannot be replayed."""
+        return [self.folder / name for name in self.parts().superseded]
 
     def size(self) -> int:
         """The bytes that the table takes, without its superseded folders."""
-        return sum(map(self.folder.size, self._live()))
+        return self._size(self.parts().current)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan(self._live())
+        return self._scan(self.parts().current)
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """The rows that were stored under `batch_id`."""
-        name = self._find(batch_id)
-        if name is None:
+        if not self.has(batch_id):
             raise KeyError(f"{self.folder.path} holds no batch {batch_id}")
-        return self._scan([name])
+        return self._scan([_batch_folder(batch_id)])
 
     def compact(self) -> None:
         """Rewrite the batches since the last compaction as few large files."""
-        if batches := self._batches():
-            with self._next_generation(MERGED) as name:
-                self._arranged(self._scan(batches)).write.parquet(self.folder / name)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. They may be derived from its present content."""
-        with self._next_generation(BASE) as name:
-            rows.write.parquet(self.folder / name)
+        parts = self.parts()
+        if parts.batches:
+            self._supersede(parts, parts.batches, self._arranged(self._scan(parts.batches)))
 
-    def superseded(self) -> list[str]:
-        """The folders that are no longer read. Expire them once their batches cannot be replayed."""
-        earlier, needed = self._generations()[:-1], self._openings()
-        names = (f"{old}/{name}" for old in earlier for name in self.folder.names(old))
-        return [self.folder / name for name in names if name not in needed]
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table's rows by what `change` makes of them."""
+        parts = self.parts()
+        self._supersede(parts, parts.current, change(self._scan(parts.current)))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows as compacted files should hold them."""
         return rows.hint("rebalance")
 
+    def _write_compacted(self, rows: DataFrame, name: str) -> None:
+        rows.write.parquet(self.folder / name)
+
+    def _supersede(self, parts: Parts, old: Sequence[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of the folders `old`.
+
+        Two rewrites of the same `parts` come to the same name, so only one of them is published.
+        """
+        last = int(parts.compacted[-1].removeprefix(_COMPACTED_PREFIX)) if parts.compacted else 0
+        with self.folder.staged(f"{_COMPACTED_PREFIX}{last + 1:08d}") as name:
+            self._write_compacted(rows, name)
+            superseded = "\n".join([*parts.superseded, *old])
+            self.folder.write_text(f"{name}/{_SUPERSEDED_LIST}", superseded)
+
+    def _size(self, names: Sequence[str]) -> int:
+        return sum(map(self.folder.size, names))
+
     def _scan(self, names: Sequence[str]) -> DataFrame:
         if self.schema and not names:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*(self.folder / name for name in names), recursiveFileLookup=True)
-
-    @contextmanager
-    def _next_generation(self, opening: str) -> Iterator[str]:
-        """Yield the name to write a new generation's opening to, and switch once it is whole."""
-        before = self._batches()
-        number = int(self._current().partition("-")[2]) + 1
-        with self.folder.staged(_generation(number)) as name:
-            yield f"{name}/{opening}"
-            if self._batches() != before:
-                raise RuntimeError(f"{self.folder.path} was written to while being rewritten")
-
-    def _generations(self) -> list[str]:
-        return self.folder.names(prefix="generation-")
-
-    def _current(self) -> str:
-        return max(self._generations(), default=_generation(0))
-
-    def _batches(self) -> list[str]:
-        current = self._current()
-        return [f"{current}/{name}" for name in self.folder.names(current, "batch_id=")]
-
-    def _openings(self) -> list[str]:
-        """What the generations opened with, back to the last base."""
-        openings = []
-        for generation in reversed(self._generations()):
-            if self.folder.exists(base := f"{generation}/{BASE}"):
-                return [*openings, base]
-            if self.folder.exists(merged := f"{generation}/{MERGED}"):
-                openings.append(merged)
-        return openings
-
-    def _live(self) -> list[str]:
-        return self._openings() + self._batches()
-
-    def _find(self, batch_id: str) -> str | None:
-        if not _BATCH_ID.fullmatch(batch_id):
-            raise ValueError(f"a batch id must match {_BATCH_ID.pattern}, not {batch_id!r}")
-        for generation in reversed(self._generations()):
-            if self.folder.exists(name := f"{generation}/batch_id={batch_id}"):
-                return name
-        return None
-
-
-def _generation(number: int) -> str:
-    return f"generation-{number:08d}"
+        paths = (literal_path(self.folder / name) for name in names)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+
+def _batch_folder(batch_id: str) -> str:
+    if not _BATCH_ID.fullmatch(batch_id):
+        raise ValueError(f"a batch id must match {_BATCH_ID.pattern}, not {batch_id!r}")
+    return _BATCH_PREFIX + batch_id

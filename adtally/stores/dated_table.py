@@ -7,9 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.times import report_day
-from adtally.stores.files import Folder
+from adtally.stores.files import Folder, literal_path
 
 UNDATED = "undated"
+PARTITION = "report_date"
+
+
+def gathered_by_date(rows: DataFrame) -> DataFrame:
+    """Add `report_date`, and bring each quiet date into one task and each busy one into several.
+
+    A table does this with the rows that it is given, unless they were gathered while narrower.
+    """
+    reqdate = F.col("reqdate")
+    partition = F.when(report_day(reqdate).isNull(), UNDATED).otherwise(reqdate)
+    gathered = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+    return gathered.sortWithinPartitions(PARTITION)
 
 
 class DatedTable:
@@ -37,7 +49,7 @@ class DatedTable:
         with self.folder.staged(_edition(len(self._editions()))) as name:
             self._write(rows.where(F.col("reqdate").isin(list(dates))), name)
             for text in dates:
-                self.folder.create(f"{name}/report_date={text}")
+                self.folder.create(f"{name}/{PARTITION}={text}")
 
     def read(self) -> DataFrame:
         """All current rows."""
@@ -49,11 +61,9 @@ class DatedTable:
         return self._scan([path] if path else []).where(F.col("reqdate").eqNullSafe(reqdate))
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        reqdate = F.col("reqdate")
-        partition = F.when(report_day(reqdate).isNull(), UNDATED).otherwise(reqdate)
-        # Rebalancing gathers the quiet dates in one file each and splits the busy ones.
-        laid_out = rows.withColumn("report_date", partition).hint("rebalance", "report_date")
-        laid_out.write.partitionBy("report_date").parquet(self.folder / name)
+        if PARTITION not in rows.columns:
+            rows = gathered_by_date(rows)
+        rows.write.partitionBy(PARTITION).parquet(self.folder / name)
 
     def _editions(self) -> list[str]:
         return self.folder.names(prefix="edition-")
@@ -63,11 +73,12 @@ class DatedTable:
         return {
             name.partition("=")[2]: self.folder / f"{edition}/{name}"
             for edition in self._editions()
-            for name in self.folder.names(edition, "report_date=")
+            for name in self.folder.names(edition, f"{PARTITION}=")
         }
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*map(literal_path, paths), recursiveFileLookup=True)
 
 
 def _edition(number: int) -> str:

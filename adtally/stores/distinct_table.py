@@ -48,7 +48,7 @@ class DistinctTable(BatchTable):
         return rows.hint("rebalance", "period").sortWithinPartitions("period")
 
     def _append_unseen(self, batch_id: str, candidates: DataFrame) -> None:
-        if not self._live():
+        if not self.parts().current:
             self.append(batch_id, candidates)
             return
         with cached(candidates):

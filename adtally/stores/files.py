@@ -9,6 +9,8 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from adtally.session import shared_folder
+
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -29,7 +31,8 @@ class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(path)
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         root = self._fs.makeQualified(root)
@@ -51,13 +54,18 @@ class Folder:
             raise FileNotFoundError(self.path)
         return sorted(
             Entry(status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._list("")
+            for status in self._fs.listStatus(self._locate(""))
         )
 
     def names(self, name: str = "", prefix: str = "") -> list[str]:
-        """The names in a subfolder that begin with `prefix`, in order; none if it does not exist."""
-        statuses = self._list(name) if self.exists(name) else []
-        found = (status.getPath().getName() for status in statuses)
+        """The names in a subfolder that begin with `prefix`, in order; none if it is missing."""
+        if not self.exists(name):
+            return []
+        # The paths leave the JVM as one text, because a call for each is slow in a long list.
+        statuses = self._fs.listStatus(self._locate(name))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        found = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(entry for entry in found if entry.startswith(prefix))
 
     def size(self, name: str = "") -> int:
@@ -75,14 +83,23 @@ class Folder:
         if not self._fs.rename(self._locate(name), destination):
             raise OSError(f"could not rename {self / name} to {self / target}")
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """Yield a new hidden name, and remove what the block has left under it."""
+        name = f"_staging/{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._fs.delete(self._locate(name), True)
+
     @contextmanager
     def staged(self, target: str) -> Iterator[str]:
         """Yield a hidden name to write to, and publish it as `target` if the block succeeds."""
         if self.exists(target):
             raise FileExistsError(self / target)
-        name = f"_staging/{uuid.uuid4().hex}"
-        yield name
-        self.move(name, target)
+        with self.scratch() as name:
+            yield name
+            self.move(name, target)
 
     def write_text(self, name: str, text: str) -> None:
         stream = self._fs.create(self._locate(name), False)
@@ -101,6 +118,10 @@ class Folder:
     def _locate(self, name: str) -> JavaObject:
         return self._new_path(self / name)
 
-    def _list(self, name: str) -> list[JavaObject]:
-        statuses = self._fs.listStatus(self._locate(name))
-        return [statuses[index] for index in range(len(statuses))]
+
+@contextmanager
+def scratch_path(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, for files that are needed only within a block."""
+    shared = Folder(spark, shared_folder(spark))
+    with shared.scratch() as name:
+        yield shared / name

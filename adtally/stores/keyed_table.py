@@ -42,7 +42,7 @@ class KeyedTable:
         if self.versions.has(batch_id):
             return False
         if len(self.versions.batch_ids()) > self.compact_after:
-            self.versions.replace(self.read().withColumn("version", F.lit(0)))
+            self.versions.rewrite(lambda old: self._newest(old).withColumn("version", F.lit(0)))
         version = len(self.versions.batch_ids()) + 1
         return self.versions.append(batch_id, rows.withColumn("version", F.lit(version)))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from adtally.stores.files import Folder
+from adtally.stores.files import Folder, literal_path
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -12,4 +12,4 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     folder = Folder(spark, parent or ".")
     with folder.staged(target) as name:
         rows.write.parquet(folder / name, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))

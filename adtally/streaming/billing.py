@@ -1,5 +1,7 @@
 """Live spend per order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,13 @@ _TOTALS_SCHEMA = (
 
 
 class LiveBilling(StreamJob):
-    """Keeps each order's daily cost and payment current, pricing messages with `margins`.
+    """Keeps each order's daily cost and payment current.
 
+    `margins` is called for every batch, so that a change of margins applies without a restart.
     Every message is entered in the table `charges` once, so a redelivery is not billed again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, margins: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, margins: Callable[[], DataFrame]):
         super().__init__(spark, path)
         self.margins = margins
         self.charges = DistinctTable(spark, f"{path}/charges", _CHARGES_SCHEMA, MESSAGE_ID)
@@ -42,7 +45,7 @@ class LiveBilling(StreamJob):
         return billable.select(*MESSAGE_ID, "arrived_at", *_ORDER_DAY, "cost", period)
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
-        increment = self.charges.add(batch_id, priced(rows, self.margins)).select(
+        increment = self.charges.add(batch_id, priced(rows, self.margins())).select(
             *_ORDER_DAY,
             F.lit(1).alias("messages"),
             "cost",

@@ -41,6 +41,34 @@ def test_both_jobs_share_their_stores(spark, adtally, tmp_path, capsys):
     assert sent.select("_id").distinct().count() == 2
     assert "reported 1 files" in capsys.readouterr().out
 
+    adtally("superseded", tmp_path / "store/documents", tmp_path / "state")
+    assert len(capsys.readouterr().out.splitlines()) == 5
+
+
+def test_a_monitor_takes_messages_and_gives_snapshots(spark, adtally, tmp_path):
+    spark.sql("SELECT 'ASS7200001200001u1' AS row_key").write.parquet(str(tmp_path / "keys"))
+    write_part(tmp_path / "inbox", "ad_messages", [message(0, line())])
+    job = ["new-audience", "--path", tmp_path / "job", "--state", tmp_path / "state"]
+    adtally("import-keys", tmp_path / "keys", "--state", tmp_path / "state")
+    adtally("monitor", *job, "--messages", tmp_path / "inbox", "--once")
+    adtally("snapshot", *job, tmp_path / "now")
+    added = spark.read.parquet(str(tmp_path / "now")).select("row_key")
+    assert tuples(added) == [("ASSClick7200001200001u1",)]
+
+
+def test_a_monitor_watches_the_log_folder(spark, adtally, tmp_path):
+    write_log(tmp_path / "logs/a.log", line(), line())
+    job = ["folder-totals", "--path", tmp_path / "job"]
+    adtally("monitor", *job, "--logs", tmp_path / "logs", "--once")
+    adtally("snapshot", *job, tmp_path / "now")
+    assert tuples(spark.read.parquet(str(tmp_path / "now")).select("isshowsum")) == [(2,)]
+
+
+@pytest.mark.parametrize("name", ["billing", "new-audience", "folder-totals"])
+def test_a_monitor_asks_for_its_further_input(adtally, tmp_path, name):
+    with pytest.raises(SystemExit, match=f"{name} and --"):
+        adtally("monitor", name, "--path", tmp_path, "--messages", tmp_path)
+
 
 def test_the_corrected_rules_can_be_chosen(spark, adtally, tmp_path):
     write_log(tmp_path / "logs/a.log", line(cnywinprice=""), line(uuid="u2", requestmode="1"))

@@ -2,10 +2,12 @@
 
 import pytest
 
+from adtally import limits
 from adtally.jobs.offline import OfflineReportJob, run_offline_report
 from adtally.jobs.reporter import Reporter
 from adtally.jobs.upkeep import HourlyTotals
 from adtally.reports.sql_reports import ReportSet
+from adtally.session import settings
 from adtally.sources.log_folder import LogFolder
 from adtally.stores.audience_state import AudienceState
 from adtally.stores.files import Folder
@@ -61,6 +63,14 @@ def test_the_cut_into_batches_does_not_matter(spark, tmp_path, logs):
     assert tuples(reporter.source_summary()) == SUMMARY
 
 
+def test_a_batch_ends_once_its_logs_are_large_enough(spark, tmp_path, logs):
+    reporter = reporter_in(spark, tmp_path)
+    with settings(spark, {limits.LOG_BYTES_PER_BATCH: str((logs / "a.log").stat().st_size)}):
+        OfflineReportJob(LogFolder(spark, str(logs)), reporter).run()
+    assert len(reporter.store.documents.batch_ids()) == 2
+    assert tuples(reporter.source_summary()) == SUMMARY
+
+
 @pytest.mark.parametrize(
     "step", ["/progress/", "/quarantine/", "/state/", "/reports/", "/documents/", "b.log.done"]
 )

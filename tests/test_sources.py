@@ -6,9 +6,10 @@ import os
 from urllib.error import URLError
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtally.jobs.margins import MarginDimension, MarginFeed, load_all_margins
-from adtally.sources import margin_service
+from adtally.sources import log_folder, margin_service
 from adtally.sources.log_folder import LogFolder, log_name, restore_logs
 from adtally.sources.margin_service import fetch_document, read_entries
 from adtally.sources.messages import MessageReplay, from_kafka
@@ -36,6 +37,15 @@ def test_pending_logs_are_files_folders_and_archives(spark, tmp_path):
     ]
 
 
+def test_the_lines_of_a_large_archive_are_shared_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(log_folder, "LARGE_ARCHIVE_BYTES", 0)
+    (tmp_path / "a.gz").write_bytes(gzip.compress(b"same\n" * 80))
+    folder = LogFolder(spark, str(tmp_path))
+    lines = folder.read(folder.pending())
+    assert tuples(lines) == [("a.gz", "same")] * 80
+    assert lines.select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_a_missing_log_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         LogFolder(spark, str(tmp_path / "mistyped")).pending()

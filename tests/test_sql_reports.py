@@ -6,37 +6,12 @@ from pyspark.errors import AnalysisException
 from adtally.jobs.ingest import run_reports
 from adtally.jobs.offline import OfflineReportJob
 from adtally.jobs.reporter import Reporter
-from adtally.plans.report_jobs import custom_sql_report
-from adtally.plans.sql import with_terms
 from adtally.reports.sql_reports import LOG_VIEW, ReportSet
 from adtally.schema import LOG_TABLE_SCHEMA
 from adtally.sources.log_folder import LogFolder
 from adtally.stores.audience_state import AudienceState
 from adtally.stores.report_store import ReportStore
-from tests.support import assert_same_rows, line, lines_of, query_tables, tuples, write_log
-
-PROVINCES_BY_SOURCE = """
-    WITH in_sequence AS (
-        SELECT file_name AS source, 1 AS job, *,
-               row_number() OVER (
-                   ORDER BY file_name, requestdate = '', requestdate, sessionid, line) AS turn
-        FROM pending
-        UNION ALL BY NAME
-        SELECT 'stream-00000000' AS source, 2 AS job, *,
-               row_number() OVER (ORDER BY arrived_at, topic, partition_no, msg_offset) AS turn
-        FROM messages
-    ),
-    flagged AS (
-        SELECT *, row_number() OVER (PARTITION BY show_key ORDER BY job, turn) = 1
-                  AND show_key NOT IN (SELECT row_key FROM audience_keys) AS is_new
-        FROM in_sequence
-    )
-    SELECT source, provincename, count(*) AS records, count(*) FILTER (shown) AS shows,
-           count(*) FILTER (clicked) AS clicks, sum(cost) AS cost,
-           count(*) FILTER (is_new) AS new_audience
-    FROM flagged
-    GROUP BY ALL
-"""
+from tests.support import line, lines_of, tuples, write_log
 
 
 def reporter_with(spark, folder, **reports):
@@ -44,11 +19,6 @@ def reporter_with(spark, folder, **reports):
     return Reporter(store, AudienceState(spark, str(folder / "state")), reports=ReportSet(reports))
 
 
-def test_a_report_is_run_for_each_file_and_micro_batch(spark, hostile):
-    expected = query_tables(hostile, with_terms(PROVINCES_BY_SOURCE))
-    assert_same_rows(custom_sql_report(spark, hostile), expected)
-
-
 def test_any_sql_sees_one_file_at_a_time(spark, tmp_path):
     write_log(tmp_path / "logs/a.log", line(uuid="u1"), line(uuid="u1"), line(uuid="u2"))
     write_log(tmp_path / "logs/b.log", line(uuid="u2"))

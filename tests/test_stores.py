@@ -2,6 +2,7 @@
 
 import json
 import math
+import shutil
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ from adtally.stores.batch_table import BatchTable
 from adtally.stores.dated_table import DatedTable
 from adtally.stores.distinct_table import DistinctTable
 from adtally.stores.documents import export_documents, read_export
+from adtally.stores.files import Folder
 from adtally.stores.keyed_table import KeyedTable
 from adtally.stores.plain import write_table
 from tests.support import assert_same_rows, explained, files_under, frame, tuples, utc
@@ -61,9 +63,10 @@ def test_a_batch_is_taken_once(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     table.append("first", spark.range(1))
-    for write in (lambda rows: table.append("second", rows), table.replace):
-        with pytest.raises(PySparkException, match="broken"):
-            write(failing(spark))
+    with pytest.raises(PySparkException, match="broken"):
+        table.append("second", failing(spark))
+    with pytest.raises(PySparkException, match="broken"):
+        table.rewrite(lambda _: failing(spark))
     assert not table.has("second")
     assert ids(table.read()) == [0]
 
@@ -79,16 +82,66 @@ def test_compaction_rewrites_only_new_batches_and_remembers_their_ids(spark, tmp
         table.append(f"batch-{number}", spark.range(number, number + 1))
         table.compact()
     assert ids(table.read()) == [0, 1, 2]
-    assert ids(spark.read.parquet(str(tmp_path / "generation-00000003/merged"))) == [2]
+    assert ids(spark.read.parquet(str(tmp_path / "compacted-00000003"))) == [2]
     assert not table.append("batch-0", spark.range(9))
     expirable = [Path(folder).name for folder in table.superseded()]
     assert expirable == ["batch_id=batch-0", "batch_id=batch-1", "batch_id=batch-2"]
 
-    table.replace(table.read().where("id > 0"))
+    table.rewrite(lambda rows: rows.where("id > 0"))
     assert ids(table.read()) == [1, 2]
     assert len(table.superseded()) == 6
 
 
+def test_a_table_does_not_need_its_superseded_folders(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "whole"), "id bigint")
+    table.append("first", spark.range(2))
+    table.compact()
+    table.rewrite(lambda rows: rows)
+    expired = [Path(folder).name for folder in table.superseded()]
+    shutil.copytree(tmp_path / "whole", tmp_path / "[lean]", ignore=lambda *_: expired)
+
+    lean = BatchTable(spark, str(tmp_path / "[lean]"), "id bigint")
+    lean.append("second", spark.range(2, 3))
+    lean.compact()
+    assert ids(lean.read()) == [0, 1, 2]
+    assert [Path(folder).name for folder in lean.superseded()] == ["batch_id=second"]
+
+
+def test_a_rewrite_keeps_what_is_appended_while_it_runs(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.append("before", spark.range(2))
+
+    def overtaken(rows):
+        table.append("meanwhile", spark.range(7, 8))
+        return rows.where("id > 0")
+
+    table.rewrite(overtaken)
+    assert ids(table.read()) == [1, 7]
+
+
+def test_of_two_rewrites_at_once_only_one_is_published(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.append("first", spark.range(2))
+
+    def overtaken(rows):
+        table.compact()
+        return rows
+
+    with pytest.raises(FileExistsError):
+        table.rewrite(overtaken)
+    assert ids(table.read()) == [0, 1]
+
+
+def test_scratch_files_are_removed_and_nothing_else_is(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_text("_staging/of-another-run", "kept")
+    before = files_under(tmp_path)
+    with pytest.raises(ZeroDivisionError), folder.staged("table") as name:
+        folder.write_text(f"{name}/part", "half")
+        raise ZeroDivisionError
+    assert files_under(tmp_path) == before
+
+
 @pytest.mark.parametrize("small_table_bytes", [keyed_table.SMALL_TABLE_BYTES, 0])
 def test_totals_accumulate_across_compactions(spark, tmp_path, monkeypatch, small_table_bytes):
     monkeypatch.setattr(keyed_table, "SMALL_TABLE_BYTES", small_table_bytes)
@@ -132,6 +185,21 @@ def test_an_audience_key_is_new_once(spark, tmp_path, limit):
     assert spark.catalog.listTables() == []
 
 
+def test_a_key_that_two_jobs_meet_at_once_is_credited_once(spark, tmp_path):
+    state, other = (AudienceState(spark, str(tmp_path)) for _ in range(2))
+
+    def overtaken(batch_id, rows, append=state.append):
+        other.add("quick", "stream", sightings(spark, "b", "c"))
+        return append(batch_id, rows)
+
+    state.append = overtaken
+    state.add("slow", "batch", sightings(spark, "a", "b"))
+    credited = [("a", "batch"), ("b", "stream"), ("c", "stream")]
+    assert tuples(state.credits().select("row_key", "job")) == credited
+    state.compact()
+    assert tuples(state.read().select("row_key", "job")) == credited
+
+
 def test_the_compacted_state_is_neither_shuffled_nor_broadcast(spark, tmp_path):
     state = AudienceState(spark, str(tmp_path))
     state.add("first", "job", sightings(spark, "a"))

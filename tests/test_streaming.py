@@ -48,8 +48,12 @@ def new_audience(spark, path):
     return NewAudience(spark, path, AudienceState(spark, f"{path}/state"))
 
 
+def margin_of(spark, margin):
+    return frame(spark, [("7", margin)], SCHEMAS["advertiser_margins"])
+
+
 def live_billing(spark, path):
-    return LiveBilling(spark, path, frame(spark, [("7", 0.5)], SCHEMAS["advertiser_margins"]))
+    return LiveBilling(spark, path, lambda: margin_of(spark, 0.5))
 
 
 # Each job with some columns of its result, and their rows after `BATCHES`.
@@ -109,6 +113,14 @@ def test_the_report_stream_drops_noise_and_quarantines_damaged_records(spark, tm
     assert tuples(totals) == [("stream-00000000", 1, 1), ("stream-00000001", 3, 1)]
 
 
+def test_a_changed_margin_applies_from_the_next_batch_on(spark, tmp_path):
+    margins = [0.5, 0.75]
+    job = LiveBilling(spark, str(tmp_path), lambda: margin_of(spark, margins.pop(0)))
+    for messages in ([SHOW], [SHOW, RETRY]):
+        feed(job, tmp_path / "inbox", messages)
+    assert tuples(job.read().select("messages", "payment")) == [(2, 3.0)]
+
+
 def test_side_outputs_name_their_messages(spark, tmp_path):
     triage = MessageTriage(spark, str(tmp_path / "triage"))
     late = LateCorrections(spark, str(tmp_path / "late"))
