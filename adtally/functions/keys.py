@@ -30,6 +30,17 @@ def both_keys(audience: Column) -> Column:
     return F.inline(F.array(keys))
 
 
+def event_kind() -> Column:
+    """The kind of audience that an audience show or click makes; null for any other record."""
+    shown, clicked = F.col("independentaudience"), F.col("independentaudienceclickaudience")
+    return F.when(shown == 1, "show").when(clicked == 1, "click")
+
+
+def event_key() -> Column:
+    """The key of an audience show or click under the corrected rules, which keep the ids apart."""
+    return F.concat_ws(",", event_kind(), *AD, "uuid")
+
+
 @cache
 def record_digest() -> Column:
     """The SHA-256 of a record that was read from a line, and so has no commas in its fields."""

@@ -36,7 +36,7 @@ def store_log_table(lines: DataFrame, known_keys: DataFrame, path: str) -> Dated
     """Write the 58-column log `table` and the `quarantine` under `path`."""
     with checked_once(lines, keep_lines=True) as checked:
         records = _screened(checked, path)
-        flagged = _flagged(records, _new_sightings(records, known_keys, tie_break="line"))
+        flagged = _flagged(records, _new_sightings(records, known_keys))
         # Lines are split into all their fields only after the last shuffle and sort.
         rows = log_table(gathered_by_date(flagged), *LINE_ID, PARTITION)
         table = DatedTable(lines.sparkSession, f"{path}/table", ddl(rows.drop(PARTITION).schema))
@@ -52,7 +52,7 @@ def hourly_report(lines: DataFrame, known_keys: DataFrame, path: str) -> DataFra
     """
     with checked_once(lines, keep_lines=True) as checked:
         records = _screened(checked, path)
-        new = _new_sightings(records, known_keys)
+        new = _new_sightings(records, known_keys, tie_break="logged_ids")
         documents = run_sql(log_table(_flagged(records, new)), DOCUMENTS_SQL)
         return write_table(with_new_audience(documents, new), f"{path}/report")
 
@@ -99,7 +99,7 @@ def _screened(checked: DataFrame, path: str) -> DataFrame:
 
 
 def _new_sightings(
-    records: DataFrame, known_keys: DataFrame | None, tie_break: str = "logged_ids"
+    records: DataFrame, known_keys: DataFrame | None, tie_break: str = "line"
 ) -> DataFrame:
     sightings = first_sightings(records, log_order(tie_break, *LINE_ID), [*LINE_ID, *GROUP])
     return sightings if known_keys is None else without_known(sightings, known_keys)

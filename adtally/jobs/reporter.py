@@ -110,7 +110,8 @@ class Reporter:
     def _write_results(self, batch: Batch, records: DataFrame) -> None:
         # Repeated lines differ only in this number, which must not change if a task is run again.
         records = materialize(records.withColumn("row_no", F.monotonically_increasing_id()))
-        sightings = first_sightings(records, [*batch.order, "row_no"], ["row_no"], self.rules)
+        order = [*batch.order, "line", "row_no"]
+        sightings = first_sightings(records, order, ["row_no"], self.rules)
         new_keys = self.audience.read_batch(batch.id).hint("merge")
         with cached(sightings.join(new_keys, "row_key", "semi").select("row_no", "kind")) as new:
             table = log_table(flag_firsts(records, new, ["row_no"]), "source")

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.keys import audience_id, both_keys
+from adtally.functions.keys import audience_id, both_keys, event_key, event_kind
 from adtally.operators.joins import look_up
 from adtally.operators.lines import accepted, check_lines
 from adtally.operators.records import keep
 from adtally.operators.totals import figures, sums
 from adtally.reports.hourly import hourly_sums, merge_partials
+from adtally.rules import CORRECTED
 from adtally.schema import DOCUMENT_SCHEMA, GROUP, SUMS, ddl
 from adtally.session import materialize
 from adtally.stores.audience_state import AudienceState
@@ -86,6 +87,26 @@ def backfill(store: DatedTable, records: DataFrame, dates: Sequence[str]) -> Non
     store.restate(dates, hourly_sums(keep(records, F.col("reqdate").isin(list(dates)))))
 
 
+def release_quarantined(quarantine: DataFrame, path: str) -> DataFrame:
+    """Write and return documents for the quarantined lines that the corrected rules accept.
+
+    Added to the stored documents, they make up for the shows and the cost that were left out.
+    """
+    released = accepted(check_lines(quarantine.select("line"), CORRECTED, fields=()))
+    return write_table(hourly_sums(released), path)
+
+
+def seed_corrected_audience(state: AudienceState, records: DataFrame) -> None:
+    """Give a state the keys that the corrected rules would have made of archived records.
+
+    Stored keys cannot be split into their ids again, so this is how to switch rules without taking
+    everybody for new. A key's `written_at` is its first time, and null if it has no timed record.
+    """
+    events = keep(records, event_kind().isNotNull())
+    first_time = F.timestamp_seconds(F.min("epoch")).alias("written_at")
+    state.take_over(events.groupBy(event_key().alias("row_key")).agg(first_time))
+
+
 def rebuild_audience(state: AudienceState, records: DataFrame, audit: str) -> DataFrame:
     """Merge the keys of archived records into the state, and switch to the compacted result.
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,8 +89,8 @@ def _solve_dense(chain: DataFrame) -> DataFrame:
     weights[states.get_indexer(moves.origin), states.get_indexer(moves.target)] = moves.weight
     visits = np.linalg.inv(np.eye(len(states)) - weights)
     through = visits[0] / visits.diagonal() * visits[:, 1]
-    effects = pd.DataFrame({"apptype": states, "removal_effect": through / (visits[0, 1] or 1)})
-    return chain.sparkSession.createDataFrame(effects, "apptype string, removal_effect double")
+    effects = pa.table({"apptype": list(states), "removal_effect": through / (visits[0, 1] or 1)})
+    return chain.sparkSession.createDataFrame(effects)
 
 
 def _solve_by_joins(chain: DataFrame) -> DataFrame:

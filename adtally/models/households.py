@@ -24,7 +24,9 @@ def households(records: DataFrame, max_links: int = 20) -> DataFrame:
     # A star around one device of each address connects as much as all their pairs would.
     edges = private.select("uuid", F.min("uuid").over(Window.partitionBy("ip"))).toDF("a", "b")
     members = materialize(connected_components(edges).toDF("uuid", "component"))
-    homes = members.groupBy("component").agg(F.min("uuid").alias("home"), F.count("*").alias("size"))
+    homes = members.groupBy("component").agg(
+        F.min("uuid").alias("home"), F.count("*").alias("size")
+    )
     return (
         seen.select("uuid")
         .distinct()

@@ -19,7 +19,9 @@ def lookalike_scores(
     """
     clicked = (F.col("isclick") == 1) & (F.col("advertisersid") == advertiser)
     uses = materialize(
-        keep(records, "uuid != ''").groupBy("uuid", "appid").agg(F.bool_or(clicked).alias("clicked"))
+        keep(records, "uuid != ''")
+        .groupBy("uuid", "appid")
+        .agg(F.bool_or(clicked).alias("clicked"))
     )
     links = uses.where("appid != ''").select("uuid", "appid")
     # A click makes a seed even if it names no app itself.

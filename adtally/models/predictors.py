@@ -118,6 +118,7 @@ class ChanceModel(Predictor):
         hits, misses = F.col("hits"), F.col("misses")
         rows = F.sum(hits + misses)
         lower_bins = Window.partitionBy(F.col("bin").isNull()).orderBy("bin")
+        auc = F.try_divide(F.sum(hits * F.col("beaten")), F.sum(hits) * F.sum(misses))
         constant_loss = -hits * math.log(share) - misses * math.log(1 - share)
         return (
             scores.groupBy(F.floor(chance * _SCORE_BINS).alias("bin"))
@@ -130,7 +131,7 @@ class ChanceModel(Predictor):
             .withColumn("beaten", F.sum(misses).over(lower_bins) - misses / 2)
             .agg(
                 F.zeroifnull(rows).cast("bigint").alias("scored"),
-                F.try_divide(F.sum(hits * F.col("beaten")), F.sum(hits) * F.sum(misses)).alias("auc"),
+                auc.alias("auc"),
                 (F.sum(hits) / rows).alias("observed_share"),
                 (F.sum("expected") / rows).alias("mean_probability"),
                 (F.sum("loss") / rows).alias("log_loss"),
@@ -142,7 +143,8 @@ class ChanceModel(Predictor):
         return LogisticRegression(family="binomial")
 
     def _condensed(self, examples: DataFrame) -> DataFrame:
-        return examples.groupBy("label", *_feature_names(examples)).agg(F.count("*").alias("weight"))
+        alike = examples.groupBy("label", *_feature_names(examples))
+        return alike.agg(F.count("*").alias("weight"))
 
 
 class ClickModel(ChanceModel):

@@ -32,7 +32,7 @@ def probe_filter(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
 
 
 def _locate(rows: DataFrame, key: str, words: int) -> DataFrame:
-    """Add the key's `word`, and the `mask` of its bits, each chosen by six bits of a second hash."""
+    """Add the key's `word` and the `mask` of its bits, each chosen by six bits of a second hash."""
     hashed = rows.withColumns(
         {"word": F.pmod(F.xxhash64(key), words), "draw": F.xxhash64(F.lit(1), key)}
     )

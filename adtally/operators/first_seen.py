@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.keys import audience_id, both_keys
+from adtally.functions.keys import audience_id, both_keys, event_key, event_kind
 from adtally.operators.ranking import Order, first_rows
 from adtally.operators.records import keep
 from adtally.rules import STANDARD, Rules
-from adtally.schema import AD, NEW_AUDIENCE_FLAGS
+from adtally.schema import NEW_AUDIENCE_FLAGS
 
 
 def log_order(*tie_breaks: str) -> Order:
@@ -26,11 +26,9 @@ def first_sightings(
     """
     position = F.struct(*order).alias("position")
     if rules.audience_by_event:
-        kind = F.when(F.col("independentaudience") == 1, "show").otherwise("click")
-        row_key = F.concat_ws(",", kind, *AD, "uuid")
-        events = keep(records, "independentaudience + independentaudienceclickaudience > 0")
-        keyed = events.select(kind.alias("kind"), row_key.alias("row_key"), position, *carry)
-        return _first_by(keyed, "row_key")
+        events = keep(records, event_kind().isNotNull())
+        key = event_kind().alias("kind"), event_key().alias("row_key")
+        return _first_by(events.select(*key, position, *carry), "row_key")
     # Both keys of a record have the same first record, so one shuffle serves the two.
     keyed = records.select(audience_id().alias("audience"), position, *carry)
     return _first_by(keyed, "audience").select(both_keys(F.col("audience")), "position", *carry)

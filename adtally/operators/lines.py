@@ -24,12 +24,14 @@ def tokenize(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return lines.select("*", _tokens(rules)).withColumn("field_count", F.size("tokens"))
 
 
-def check_lines(lines: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def check_lines(
+    lines: DataFrame, rules: Rules = STANDARD, fields: Iterable[str] = LOG_FIELDS
+) -> DataFrame:
     """Read the column `line` as a record and add `reason`: its first fault, or null.
 
     No line is dropped and none raises an error. The other columns of `lines` are kept.
     """
-    return from_tokens(tokenize(lines, rules)).withColumn("reason", first_fault(rules))
+    return from_tokens(tokenize(lines, rules), fields).withColumn("reason", first_fault(rules))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -56,12 +58,12 @@ def checked_once(
     line = F.col("line") if keep_lines else F.when(F.col("reason").isNotNull(), F.col("line"))
     logged_ids = F.concat(F.substring_index("line", ",", 4), F.lit(","))
     columns = [*dict.fromkeys(names), line.alias("line"), logged_ids.alias("logged_ids")]
-    with cached(check_lines(lines, rules).select(columns)) as checked:
+    with cached(check_lines(lines, rules, names).select(columns)) as checked:
         yield checked
 
 
 def with_all_fields(records: DataFrame) -> DataFrame:
-    """Read the fields that `records` lack from their `line`, as far as a plan goes on to use them."""
+    """Read the fields that `records` lack from their `line`, as far as a plan uses them."""
     present = set(records.columns)
     missing = {name: field for name, field in token_fields().items() if name not in present}
     return records.withColumn("tokens", F.split("line", ",")).withColumns(missing)

@@ -14,7 +14,7 @@ does not use, so they are neither computed nor read from storage.
 The expressions take several hundred calls into the JVM to build, so they are built only once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from adtally.functions.text import as_integer, as_number, trimmed
 from adtally.functions.times import compact_stamp, day_of, epoch_seconds
 from adtally.rules import CLICK_MODE, FIRST_EXCHANGE_ID, LAST_UNBILLED_ID, PRICE_UNIT, SHOW_MODE
-from adtally.schema import LOG_FIELDS
+from adtally.schema import AD, LOG_FIELDS
+
+# The fields that the columns above are derived from.
+_INTERPRETED_FIELDS = (
+    *(*AD, "adplatformproviderid", "requestmode", "requestdate", "uuid"),
+    *("iseffective", "isbilling", "isbid", "bidprice", "winprice", "iswin"),
+)
 
 
 def from_columns(stored: DataFrame) -> DataFrame:
@@ -31,9 +37,14 @@ def from_columns(stored: DataFrame) -> DataFrame:
     return interpret(stored.withColumns(_trimmed_columns()))
 
 
-def from_tokens(rows: DataFrame) -> DataFrame:
-    """Read records from the array `tokens`. Missing fields are empty and extra ones are ignored."""
-    return interpret(rows.withColumns(token_fields()))
+def from_tokens(rows: DataFrame, fields: Iterable[str] = LOG_FIELDS) -> DataFrame:
+    """Read records from the array `tokens`. Missing fields are empty and extra ones are ignored.
+
+    Naming only the `fields` that are needed spares Catalyst the analysis of the others.
+    """
+    wanted = {*fields, *_INTERPRETED_FIELDS}
+    columns = {name: field for name, field in token_fields().items() if name in wanted}
+    return interpret(rows.withColumns(columns))
 
 
 def interpret(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.jobs.upkeep import rebuild_audience
+from adtally.jobs.upkeep import rebuild_audience, seed_corrected_audience
 from adtally.operators.bloom import build_filter
 from adtally.operators.first_seen import first_sightings
 from adtally.operators.lines import accepted, check_lines
@@ -11,6 +11,7 @@ from adtally.plans.workspace import starting_state
 from adtally.reports import audience, estimates, feeds
 from adtally.session import work_folder
 from adtally.sources.tables import archive, pending_lines, read_table
+from adtally.stores.audience_state import AudienceState
 from adtally.stores.plain import write_table
 
 
@@ -35,6 +36,13 @@ def audience_state_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_audience(state, archive(spark, data_dir), work_folder(spark, "rebuild-audit"))
 
 
+def corrected_audience_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a state for the corrected rules from the archive, and return its keys."""
+    state = AudienceState(spark, work_folder(spark, "audience"))
+    seed_corrected_audience(state, archive(spark, data_dir))
+    return state.read().select("row_key", "written_at")
+
+
 def audience_state_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored keys that lack their counterpart, by day, to show when writes were lost."""
     return feeds.unpaired_keys(read_table(spark, data_dir, "audience_keys"))

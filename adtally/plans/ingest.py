@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.jobs.ingest import sort_lines, store_log_table
-from adtally.operators.lines import accepted, check_lines
+from adtally.jobs.upkeep import release_quarantined
+from adtally.operators.lines import accepted, check_lines, faulty
 from adtally.reports import feeds, quality, repairs
 from adtally.schema import GROUP, LINE_ID
 from adtally.session import work_folder
@@ -31,6 +32,13 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined
 
 
+def release_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch-up documents for the quarantined lines that the corrected rules can read."""
+    path = work_folder(spark, "released")
+    rejects = faulty(check_lines(read_table(spark, data_dir, "log_lines"), fields=()), *LINE_ID)
+    return release_quarantined(write_table(rejects, f"{path}/quarantine"), f"{path}/documents")
+
+
 def repair_shifted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shows and cost of lines with extra fields, once commas in app names are allowed for."""
     repaired = repairs.repair_shifts(read_table(spark, data_dir, "log_lines"))

@@ -65,7 +65,7 @@ def spend_pacing(documents: DataFrame) -> DataFrame:
 
 
 def show_anomalies(documents: DataFrame, baseline_hours: int = HOURS_PER_DAY) -> DataFrame:
-    """Each advertiser's hourly shows as a z-score against the hours before; idle ones count as 0."""
+    """Each advertiser's hourly shows as a z-score against the hours before, idle ones as 0."""
     keys = ["advertisersid", "reqdate", "reqhour"]
     clock = F.unix_date("day") * HOURS_PER_DAY + F.col("hour")
     baseline = Window.partitionBy("advertisersid").orderBy("clock")

@@ -40,8 +40,8 @@ def reach_rollup(records: DataFrame) -> DataFrame:
 
 def daily_sketches(records: DataFrame) -> DataFrame:
     """The `shows` and a sketch of the `users` of each advertiser and day."""
-    shows = keep(records, TIMED_SHOW_TO_USER)
-    return shows.groupBy("advertisersid", "day").agg(*figures("shows"), user_sketch().alias("users"))
+    days = keep(records, TIMED_SHOW_TO_USER).groupBy("advertisersid", "day")
+    return days.agg(*figures("shows"), user_sketch().alias("users"))
 
 
 def rolling_reach(sketches: DataFrame, days: int = 7) -> DataFrame:

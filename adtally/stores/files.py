@@ -86,7 +86,7 @@ class Folder:
     @contextmanager
     def scratch(self) -> Iterator[str]:
         """Yield a new hidden name, and remove what the block has left under it."""
-        name = f"_staging/{uuid.uuid4().hex}"
+        name = f"_scratch-{uuid.uuid4().hex}"
         try:
             yield name
         finally:

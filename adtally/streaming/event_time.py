@@ -33,7 +33,7 @@ _ACTIVITY_SCHEMA = "records bigint, shows bigint, clicks bigint, cost double"
 def timely_records(
     messages: DataFrame, columns: Sequence[str], disorder: int, condition: str = "true"
 ) -> DataFrame:
-    """`columns` and a watermarked `event_time` of accepted, timely records that meet `condition`."""
+    """`columns` and a watermarked `event_time` of accepted, timely records with `condition`."""
     epoch = F.col("epoch")
     timely = F.col("arrived_at").between(
         F.timestamp_seconds(epoch - CLOCK_TOLERANCE), F.timestamp_seconds(epoch + CLOCK_TOLERANCE)

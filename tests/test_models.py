@@ -119,7 +119,7 @@ def test_a_model_scores_without_anything_to_learn_from(spark, tmp_path, model):
 
 def test_the_outcome_of_a_scored_bid_does_not_reach_its_score(spark, tmp_path):
     won, lost = {"iswin": "1", "winprice": "9"}, {"iswin": "0", "winprice": "", "requestmode": "1"}
-    bids = [record(requestdate=time, **fields) for time in (BEFORE, AFTER) for fields in (won, lost)]
+    bids = [record(requestdate=time, **end) for time in (BEFORE, AFTER) for end in (won, lost)]
     (first, second), _ = backtest(WinModel(), archive_of(spark, bids), tmp_path)
     assert (first[1], second[1]) == (1, 0)
     assert first[2] == second[2]

@@ -134,7 +134,7 @@ def test_of_two_rewrites_at_once_only_one_is_published(spark, tmp_path):
 
 def test_scratch_files_are_removed_and_nothing_else_is(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.write_text("_staging/of-another-run", "kept")
+    folder.write_text("_scratch-of-another-run/part", "kept")
     before = files_under(tmp_path)
     with pytest.raises(ZeroDivisionError), folder.staged("table") as name:
         folder.write_text(f"{name}/part", "half")
