@@ -9,9 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Unless spark-submit says otherwise, streams keep their state off the heap and save only changes.
+# These cannot be changed once a session runs.
+_AT_START = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column takes more calls into the JVM than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply unless spark-submit says otherwise.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # A stream runs in a copy of the session, which then shares its compiled code with the others.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Streams keep their state off the heap and save only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -19,14 +29,15 @@ _DEFAULTS = {
 }
 
 
-def build_session(app_name: str, log_level: str = "WARN") -> SparkSession:
-    """A session for a job. Master, resources and the checkpoint folder come from spark-submit."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+def build_session(
+    app_name: str, log_level: str = "WARN", options: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session for a job.
+
+    Master, resources and the checkpoint folder come from spark-submit, or else from `options`.
+    """
+    at_start = {**_AT_START, **(options or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=at_start).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in _DEFAULTS.items():
         if not submitted.contains(key):
