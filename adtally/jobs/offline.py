@@ -32,7 +32,8 @@ class OfflineReportJob:
     """Reports pending logs in name order, many at a time and each with its own documents.
 
     A batch is written down in the report store before it is begun. After a crash the next run finds
-    it there and finishes it under the same id, even if more files have come since.
+    it there and finishes it under the same id, even if more files have come since. A log that was
+    taken away or replaced in the meantime, such as a damaged archive, is no longer part of it.
     """
 
     def __init__(
@@ -68,9 +69,9 @@ class OfflineReportJob:
         pages = self._journal.names(prefix="batch-")
         if pages:
             page = json.loads(self._journal.read_text(pages[-1]))
-            last = FileBatch(page["id"], [Entry(*log) for log in page["logs"]])
-            if not set(last.logs).isdisjoint(waiting):
-                return last
+            planned = {Entry(*log) for log in page["logs"]}
+            if unfinished := [log for log in waiting if log in planned]:
+                return FileBatch(page["id"], unfinished)
         number = int(pages[-1].removeprefix("batch-")) + 1 if pages else 0
         # The random part keeps ids apart where several stores share one audience state.
         batch_id = f"{self.name}-{number:08d}-{uuid.uuid4().hex[:8]}"

@@ -1,6 +1,9 @@
 """The batch job over folders of made-up logs."""
 
+import gzip
+
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from adtally import limits
 from adtally.jobs.offline import OfflineReportJob, run_offline_report
@@ -99,6 +102,45 @@ def test_a_crash_at_any_step_loses_and_doubles_nothing(spark, tmp_path, logs, mo
     assert tuples(restarted.reporter.results("new")) == new_audience
 
 
+def test_losing_the_cache_between_outputs_changes_nothing(spark, tmp_path, logs, monkeypatch):
+    def move_and_lose_cache(folder, name, target, move=Folder.move):
+        move(folder, name, target)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(Folder, "move", move_and_lose_cache)
+    reports = ReportSet({"new": "SELECT sum(newaudience) AS n FROM adloginfo"})
+    reporter = reporter_in(spark, tmp_path, reports=reports)
+    OfflineReportJob(LogFolder(spark, str(logs)), reporter).run()
+    assert tuples(reporter.source_summary()) == SUMMARY
+    assert tuples(reporter.results("new")) == [("a.log", 1), ("b.log", 1), ("empty.log", None)]
+
+
+def test_a_log_in_another_encoding_is_still_counted(spark, tmp_path, logs):
+    (logs / "c.log").write_bytes(line(cityname="港城", uuid="设备").encode("gbk") + b"\n\xff\xfe")
+    reporter = reporter_in(spark, tmp_path)
+    OfflineReportJob(LogFolder(spark, str(logs)), reporter).run()
+    assert tuples(reporter.source_summary()) == [*SUMMARY, ("c.log", 1, 1, 1, 0, 0.5, 2)]
+
+
+@pytest.mark.parametrize("delivered_again", [True, False])
+def test_the_job_goes_on_once_a_damaged_log_is_dealt_with(spark, tmp_path, logs, delivered_again):
+    # The archive is cut short on purpose.
+    whole = gzip.compress(line(uuid="u3").encode())
+    (logs / "c.log.gz").write_bytes(whole[:-20])
+    reporter = reporter_in(spark, tmp_path)
+    job = OfflineReportJob(LogFolder(spark, str(logs)), reporter)
+    with pytest.raises(Py4JJavaError, match="c.log.gz"):
+        job.run()
+
+    if delivered_again:
+        (logs / "c.log.gz").write_bytes(whole)
+    else:
+        (logs / "c.log.gz").rename(logs / "_c.log.gz")
+    job.run()
+    repaired = [("c.log.gz", 1, 0, 1, 0, 0.5, 2)] if delivered_again else []
+    assert tuples(reporter.source_summary()) == [*SUMMARY, *repaired]
+
+
 def test_totals_take_each_file_once_even_after_a_crash(spark, tmp_path, monkeypatch):
     def offer(*names):
         lines = frame(spark, [(name, line()) for name in names], "file_name string, line string")
