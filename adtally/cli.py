@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from adtally.jobs.margins import MarginFeed
@@ -28,8 +28,9 @@ from adtally.stores.report_store import ReportStore
 from adtally.streaming.audience import HourlyReach, NewAudience
 from adtally.streaming.base import StreamJob
 from adtally.streaming.billing import LiveBilling
-from adtally.streaming.event_time import ClickShowJoin, SlidingClickRate, UserVisits
+from adtally.streaming.event_time import DISORDER, ClickShowJoin, SlidingClickRate, UserVisits
 from adtally.streaming.intake import LateCorrections, MessageTriage, RecordDeduplication
+from adtally.streaming.progress import ProgressLog
 from adtally.streaming.reports import BATCH_INTERVAL, LogFolderTotals, MinutePartials, ReportStream
 
 RULES = {"standard": STANDARD, "corrected": CORRECTED}
@@ -85,6 +86,11 @@ def totals(args: Namespace) -> None:
     write_table(reporter.totals(), args.output)
 
 
+def export(args: Namespace) -> None:
+    """Write the rows of a table of the report store as plain Parquet, each of them once."""
+    write_table(BatchTable(_session(args), args.table).read(), args.output)
+
+
 def import_keys(args: Namespace) -> None:
     """Add a Parquet table of `row_key`, and of `written_at` if known, to an audience state."""
     spark = _session(args)
@@ -94,12 +100,23 @@ def import_keys(args: Namespace) -> None:
     AudienceState(spark, args.state).take_over(keys)
 
 
+def retire(args: Namespace) -> None:
+    """Set aside the audience keys of all ads but the running ones, so that batches read fewer."""
+    spark = _session(args)
+    AudienceState(spark, args.state).keep_only(spark.read.parquet(args.running))
+
+
+def forget(args: Namespace) -> None:
+    """Erase devices from an audience state. Figures that were reported stay as they are."""
+    spark = _session(args)
+    AudienceState(spark, args.state).forget(spark.read.parquet(args.devices))
+
+
 def compact(args: Namespace) -> None:
     """Merge the small files of the report store and the audience state. Jobs may go on running."""
     spark = _session(args)
-    store = ReportStore(spark, args.store)
-    for table in (store.documents, store.quarantine, AudienceState(spark, args.state)):
-        table.compact()
+    ReportStore(spark, args.store).compact()
+    AudienceState(spark, args.state).compact()
 
 
 def superseded(args: Namespace) -> None:
@@ -155,9 +172,21 @@ def _parser() -> ArgumentParser:
     sub.add_argument("output", help="a path that does not exist yet")
     _add_stores(sub)
 
+    sub = add(export)
+    sub.add_argument("table", help="such as STORE/documents or STORE/quarantine")
+    sub.add_argument("output", help="a path that does not exist yet")
+
     sub = add(import_keys)
     sub.add_argument("keys", help="the table of keys")
-    sub.add_argument("--state", required=True, help="the folder of the audience state")
+    _add_state(sub)
+
+    sub = add(retire)
+    sub.add_argument("--running", required=True, help="Parquet of the three ids of the ads to keep")
+    _add_state(sub)
+
+    sub = add(forget)
+    sub.add_argument("devices", help="Parquet with the column uuid")
+    _add_state(sub)
 
     _add_stores(add(compact))
 
@@ -175,6 +204,10 @@ def _parser() -> ArgumentParser:
 
 def _add_stores(parser: ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="the folder of the report store")
+    _add_state(parser)
+
+
+def _add_state(parser: ArgumentParser) -> None:
     parser.add_argument("--state", required=True, help="the folder of the audience state")
 
 
@@ -194,6 +227,13 @@ def _add_monitor_options(parser: ArgumentParser) -> None:
     parser.add_argument("--path", required=True, help="the folder of its checkpoint and tables")
     parser.add_argument("--margin-table", help="for billing: Parquet of advertiser_id and margin")
     parser.add_argument("--state", help="for new-audience: the folder of the audience state")
+    parser.add_argument(
+        "--disorder",
+        type=int,
+        default=DISORDER,
+        metavar="SECONDS",
+        help="for click-rate, visits and click-show: how far a partition may lag behind the others",
+    )
 
 
 def _add_reporter_options(parser: ArgumentParser) -> None:
@@ -240,6 +280,8 @@ def _monitor(spark: SparkSession, args: Namespace) -> StreamJob:
         return LiveBilling(spark, args.path, partial(spark.read.parquet, args.margin_table))
     if kind is NewAudience:
         return NewAudience(spark, args.path, AudienceState(spark, args.state))
+    if kind in (SlidingClickRate, UserVisits, ClickShowJoin):
+        return kind(spark, args.path, disorder=args.disorder)
     return kind(spark, args.path)
 
 
@@ -253,7 +295,13 @@ def _follow(job: StreamJob, args: Namespace) -> None:
         source = LogFolder(job.spark, args.logs).watch()
     else:
         source = watch_messages(job.spark, args.messages)
-    job.start(source, None if args.once else args.interval).awaitTermination()
+    interval = None if args.once else args.interval
+    progress = ProgressLog(interval)
+    job.spark.streams.addListener(progress)
+    try:
+        job.start(source, interval).awaitTermination()
+    finally:
+        job.spark.streams.removeListener(progress)
 
 
 def _require_together(names: str, one: object, other: object) -> None:

@@ -41,6 +41,13 @@ def event_key() -> Column:
     return F.concat_ws(",", event_kind(), *AD, "uuid")
 
 
+def ad_prefixes() -> Column:
+    """A generator of the texts that an ad's keys can begin with, under either set of rules."""
+    run_together = [audience_key(kind, F.concat(*AD)) for kind in KEY_PREFIXES]
+    kept_apart = [F.concat_ws(",", F.lit(kind), *AD, F.lit("")) for kind in KEY_PREFIXES]
+    return F.explode(F.array(*run_together, *kept_apart))
+
+
 @cache
 def record_digest() -> Column:
     """The SHA-256 of a record that was read from a line, and so has no commas in its fields."""

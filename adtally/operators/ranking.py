@@ -1,10 +1,13 @@
-"""The first rows of each group."""
+"""The first rows of each group, and the place of every row in a whole table."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.session import materialize
+
 Order = Sequence[Column | str]
 
 
@@ -21,3 +24,18 @@ def top_rows(rows: DataFrame, keys: Sequence[Column | str], order: Order, count:
 def first_rows(rows: DataFrame, keys: Sequence[Column | str], order: Order) -> DataFrame:
     """The first row of each key in `order`."""
     return top_rows(rows, keys, order, 1).drop("place")
+
+
+def numbered(rows: DataFrame, order: Order) -> DataFrame:
+    """Add `place`, which counts all rows from 1 in `order`.
+
+    Each range of the order is numbered by its own task, after the sizes of the ranges before it.
+    """
+    # The ranges come from a sample, so they have to be fixed before they are counted.
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges)
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    counts = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    before = F.lit(list(accumulate(counts, initial=0))).cast("array<bigint>")[F.col("_range")]
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn("place", before + within).drop("_range")

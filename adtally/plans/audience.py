@@ -1,5 +1,7 @@
 """The audience state, and exact and estimated audience figures."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from adtally.jobs.upkeep import rebuild_audience, seed_corrected_audience
 from adtally.operators.bloom import build_filter
 from adtally.operators.first_seen import first_sightings
 from adtally.operators.lines import accepted, check_lines
+from adtally.operators.records import keep
 from adtally.plans.workspace import starting_state
 from adtally.reports import audience, estimates, feeds
 from adtally.session import work_folder
@@ -14,6 +17,8 @@ from adtally.sources.tables import archive, pending_lines, read_table
 from adtally.stores.audience_state import AudienceState
 from adtally.stores.plain import write_table
 
+ACTIVE_SINCE = "2024-03-25"
+
 
 def audience_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the keys of the pending lines to the state, and return all keys with their origin."""
@@ -43,6 +48,23 @@ def corrected_audience_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.read().select("row_key", "written_at")
 
 
+def retire_ended_ads(spark: SparkSession, data_dir: str, since: str = ACTIVE_SINCE) -> DataFrame:
+    """Retire the keys of ads without a record from the day `since` on, and return all keys."""
+    state = starting_state(spark, data_dir)
+    state.keep_only(keep(archive(spark, data_dir), F.col("day") >= date.fromisoformat(since)))
+    kept = state.read().withColumn("retired", F.lit(False))
+    retired = state.retired.read().withColumn("retired", F.lit(True))
+    return kept.union(retired).select("row_key", "written_at", "retired")
+
+
+def forget_idle_devices(spark: SparkSession, data_dir: str, since: str = ACTIVE_SINCE) -> DataFrame:
+    """Erase the devices last seen before the day `since` from the state, and return the rest."""
+    state = starting_state(spark, data_dir)
+    last_seen = archive(spark, data_dir).groupBy("uuid").agg(F.max("day").alias("day"))
+    state.forget(last_seen.where(F.col("day") < date.fromisoformat(since)))
+    return state.read().select("row_key", "written_at")
+
+
 def audience_state_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored keys that lack their counterpart, by day, to show when writes were lost."""
     return feeds.unpaired_keys(read_table(spark, data_dir, "audience_keys"))
@@ -78,6 +100,16 @@ def creative_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.fatigue(archive(spark, data_dir))
 
 
+def creative_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which creatives win over significantly more or fewer people than the rest of their order."""
+    return audience.compare_creatives(archive(spark, data_dir))
+
+
+def provider_exclusive_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people that each advertiser would no longer reach if it stopped buying at a provider."""
+    return audience.exclusive_reach(archive(spark, data_dir))
+
+
 def audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day's new devices that comes back on later days."""
     return audience.retention(archive(spark, data_dir))

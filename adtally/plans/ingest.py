@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.jobs.ingest import sort_lines, store_log_table
 from adtally.jobs.upkeep import release_quarantined
 from adtally.operators.lines import accepted, check_lines, faulty
-from adtally.reports import feeds, quality, repairs
+from adtally.reports import feeds, hourly, quality, repairs
 from adtally.schema import GROUP, LINE_ID
 from adtally.session import work_folder
 from adtally.sources.messages import message_lines
@@ -61,6 +61,11 @@ def log_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.file_health(check_lines(read_table(spark, data_dir, "log_lines")))
 
 
+def collector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collector's hourly records against its share of the traffic, to show when it failed."""
+    return feeds.collector_shortfalls(archive(spark, data_dir))
+
+
 def message_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets that each partition delivered, to show whether any message was lost."""
     return feeds.offset_ranges(read_table(spark, data_dir, "ad_messages"))
@@ -79,6 +84,14 @@ def file_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_feeds(accepted(check_lines(files)), accepted(check_lines(messages)))
 
 
+def reconciled_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hourly report of both feeds together, in which every record counts just once."""
+    files = read_table(spark, data_dir, "log_lines").select("line")
+    messages = message_lines(read_table(spark, data_dir, "ad_messages")).select("line")
+    documents = hourly.distinct_hourly_sums(accepted(check_lines(files.union(messages))))
+    return write_table(documents, work_folder(spark, "reconciled"))
+
+
 def dedupe_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive without its copies, and return what the copies of each record had added."""
     distinct = quality.distinct_records(archive(spark, data_dir))

@@ -36,6 +36,11 @@ def bid_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
     return bidding.landscape(archive(spark, data_dir))
 
 
+def market_price_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of winning at each price, estimated from the lost bids as well as the won ones."""
+    return bidding.price_curve(archive(spark, data_dir))
+
+
 def auction_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each order's auctions break off on the way from bid to click."""
     return bidding.funnel(archive(spark, data_dir))

@@ -136,6 +136,60 @@ def fatigue(records: DataFrame) -> DataFrame:
     )
 
 
+def compare_creatives(records: DataFrame, critical_z: float = 2.58) -> DataFrame:
+    """Per ad, the share of its viewers who clicked, against that of its order's other creatives.
+
+    The test is of two proportions, by default at the 1% level. It counts people and not clicks, so
+    that one robot cannot decide it.
+    """
+    users, clickers = F.col("user_count"), F.col("clicking_users")
+    all_users = F.sum(users).over(Window.partitionBy(*ORDER))
+    all_clickers = F.sum(clickers).over(Window.partitionBy(*ORDER))
+    others = F.nullifzero(all_users - users)
+    own_share, other_share = clickers / users, (all_clickers - clickers) / others
+    pooled = all_clickers / all_users
+    error = F.sqrt(pooled * (1 - pooled) * (1 / users + 1 / others))
+    zscore = F.col("zscore")
+    verdict = F.when(zscore >= critical_z, "better").when(zscore <= -critical_z, "worse")
+    return (
+        keep(records, "isshow + isclick > 0 AND uuid != ''")
+        .groupBy(*AD, "uuid")
+        .agg(F.max("isshow").alias("shown"), F.max("isclick").alias("clicked"))
+        .where("shown = 1")
+        .groupBy(*AD)
+        .agg(F.count("*").alias("user_count"), F.sum("clicked").alias("clicking_users"))
+        .select(
+            "*",
+            own_share.alias("click_share"),
+            other_share.alias("others_click_share"),
+            F.try_divide(own_share - other_share, error).alias("zscore"),
+        )
+        .withColumn("verdict", verdict.otherwise("undecided"))
+    )
+
+
+def exclusive_reach(records: DataFrame) -> DataFrame:
+    """Per advertiser and provider, the people reached, and those reached through no other.
+
+    `credited_reach` shares each person equally among the providers that reached them, and so adds
+    up to the advertiser's whole reach.
+    """
+    routes = F.count("*").over(Window.partitionBy("uuid", "advertisersid"))
+    return (
+        keep(records, f"{SHOW_TO_USER} AND provider IS NOT NULL")
+        .groupBy("advertisersid", "provider", "uuid")
+        .agg(*figures("shows"))
+        .withColumn("routes", routes)
+        .groupBy("advertisersid", "provider")
+        .agg(
+            *sums("shows"),
+            F.count("*").alias("reach"),
+            F.count_if(F.col("routes") == 1).alias("exclusive_reach"),
+            F.sum(1 / F.col("routes")).alias("credited_reach"),
+        )
+    )
+
+
 def retention(records: DataFrame) -> DataFrame:
     """How many of the devices first seen on a day are seen again on each later day."""
     return (

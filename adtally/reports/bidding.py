@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.functions.text import ascii_upper
 from adtally.operators.median import exact_median
 from adtally.operators.records import keep
 from adtally.operators.totals import figures, sum_if, sums
@@ -57,6 +58,35 @@ def landscape(records: DataFrame, step: int = 50) -> DataFrame:
     )
 
 
+def price_curve(records: DataFrame, step: int = 50) -> DataFrame:
+    """Per exchange, slot type and currency, the chance that a bid at the top of each band wins.
+
+    Only won auctions show their price, so `seen_share`, the share of those that cleared so far,
+    makes the market look too cheap. `win_chance` is the life-table estimate, which also learns from
+    every lost bid that the price lay above it (Zhang et al., KDD 2016).
+    """
+    market = ["provider", "adspacetype", "cur"]
+    won = F.col("issuccessbid") == 1
+    price = F.when(won, F.col("win_price")).otherwise(F.col("bid_price"))
+    bands = (
+        keep(records, (F.col("istakebid") == 1) & (price > 0))
+        .withColumn("cur", ascii_upper(F.col("cur")))
+        .groupBy(*market, (price - price % step).alias("price_from"))
+        .agg(F.count_if(won).alias("cleared"), F.count_if(~won).alias("outbid"))
+    )
+    cleared, outbid = F.col("cleared"), F.col("outbid")
+    whole = Window.partitionBy(market)
+    up_to, from_here = whole.orderBy("price_from"), whole.orderBy(F.desc("price_from"))
+    # A bid that lost within a band is taken to have seen half of it.
+    hazard = cleared / (F.col("at_risk") - outbid / 2)
+    return bands.withColumn("at_risk", F.sum(cleared + outbid).over(from_here)).withColumns(
+        {
+            "seen_share": F.try_divide(F.sum(cleared).over(up_to), F.sum(cleared).over(whole)),
+            "win_chance": 1 - F.product(1 - hazard).over(up_to),
+        }
+    )
+
+
 def funnel(records: DataFrame) -> DataFrame:
     """Per order, how many auctions got as far as a bid, a win, a show and a click."""
     stages = ("bids", "wins", "shows", "clicks")

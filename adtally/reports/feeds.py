@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.keys import KEY_PREFIXES, record_digest
-from adtally.functions.times import DAY, HOUR, MINUTE, day_of
+from adtally.functions.times import DAY, HOUR, HOURS_PER_DAY, MINUTE, day_of, hour_of_day
 from adtally.operators.lines import FAULTS
 from adtally.operators.records import keep
 from adtally.operators.runs import label_runs
@@ -74,6 +74,38 @@ def arrival_delays(checked: DataFrame) -> DataFrame:
     )
 
 
+def collector_shortfalls(records: DataFrame) -> DataFrame:
+    """Each collector's records in all 24 hours of its active days, against the number expected.
+
+    It is expected to keep its share of the day's traffic in every hour, so a quiet night is no
+    outage but a silence while the others log is. `zscore` is the gap in Poisson deviations.
+    """
+    hours = (
+        keep(records, "epoch IS NOT NULL")
+        .groupBy("processnode", "day", hour_of_day(F.col("epoch")).alias("hour"))
+        .agg(*figures("records"))
+        .groupBy("processnode", "day")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("hour", "records"))).alias("by_hour"),
+            F.sum("records").alias("day_records"),
+        )
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+        .withColumn("records", F.zeroifnull(F.try_element_at("by_hour", "hour")))
+    )
+    hours = materialize(hours.drop("by_hour"))
+    share = F.sum("records") / F.sum("day_records")
+    rhythm = hours.groupBy("day", "hour").agg(share.alias("hour_share"))
+    expected = F.col("day_records") * F.col("hour_share")
+    return hours.join(rhythm, ["day", "hour"]).select(
+        "processnode",
+        "day",
+        "hour",
+        "records",
+        expected.alias("expected"),
+        F.try_divide(F.col("records") - expected, F.sqrt(expected)).alias("zscore"),
+    )
+
+
 def unpaired_keys(keys: DataFrame) -> DataFrame:
     """Per day of writing and kind, the keys of an audience state that lack their counterpart.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.keys import record_digest
 from adtally.functions.money import grossed_up
 from adtally.operators.first_seen import credit
 from adtally.operators.joins import look_up
@@ -18,6 +19,11 @@ def hourly_sums(records: DataFrame, *by: Column | str) -> DataFrame:
     return records.groupBy(*by, *GROUP).agg(*(F.sum(name).alias(f"{name}sum") for name in MEASURES))
 
 
+def distinct_hourly_sums(records: DataFrame) -> DataFrame:
+    """The documents of records that were read from lines, with all copies of one counted once."""
+    return hourly_sums(records.select(record_digest(), *GROUP, *MEASURES).distinct())
+
+
 def with_margin(records: DataFrame, margins: DataFrame) -> DataFrame:
     """Add the `margin` that `margins` list by `advertiser_id`; 0 for a record without an id."""
     dimension = margins.select(F.col("advertiser_id").alias("advertisersid"), "margin")

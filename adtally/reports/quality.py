@@ -1,10 +1,11 @@
 """The state of the input: waiting files, broken fields, copies and gaps between the feeds."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.keys import record_digest
 from adtally.functions.text import trimmed
+from adtally.operators.ranking import numbered
 from adtally.operators.records import interpret
 from adtally.operators.totals import most_frequent, sum_if, sums
 from adtally.schema import LOG_FIELDS
@@ -17,15 +18,13 @@ def file_listing(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes")
     )
     pending = is_pending(F.col("file_name"))
-    # What is put in order is one short row per file, however many lines the files hold.
-    turn = F.row_number().over(Window.partitionBy(pending).orderBy("file_name"))
-    return files.join(sizes, "file_name", "full").select(
+    return numbered(files.join(sizes, "file_name", "full"), [~pending, "file_name"]).select(
         "file_name",
         F.when(pending, "pending").otherwise("done").alias("status"),
         "modified_at",
         F.zeroifnull("lines").alias("line_count"),
         F.zeroifnull("bytes").alias("byte_count"),
-        F.when(pending, turn).cast("bigint").alias("run_order"),
+        F.when(pending, F.col("place")).alias("run_order"),
     )
 
 

@@ -1,21 +1,21 @@
 """The first-seen state that the batch job and the stream share."""
 
-import logging
 import math
+import secrets
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.keys import ad_prefixes
+from adtally.operators.affixes import ending_with, starting_with
 from adtally.operators.first_seen import without_known
 from adtally.operators.ranking import first_rows
-from adtally.schema import GROUP, text_columns
-from adtally.session import settings
-from adtally.stores.batch_table import BatchTable
-
-logger = logging.getLogger(__name__)
+from adtally.schema import AD, GROUP, text_columns
+from adtally.session import materialize, settings
+from adtally.stores.batch_table import BatchTable, Parts
 
 # Keys that were taken over from elsewhere have only the first two columns.
 SCHEMA = (
@@ -38,6 +38,8 @@ class AudienceState(BatchTable):
 
     Jobs may run at the same time, and take no lock. If two meet a new key at once, both add it; the
     earlier one gets the credit, and the next compaction drops the other.
+
+    Keys of ads that have ended can be moved to the table `retired`, which batches do not read.
     """
 
     def __init__(
@@ -47,8 +49,8 @@ class AudienceState(BatchTable):
         compact_after: int = 360,
         recent_bytes: int = 1 << 30,
     ):
-        super().__init__(spark, path, SCHEMA)
-        self.compact_after = compact_after
+        super().__init__(spark, path, SCHEMA, compact_after)
+        self.retired = BatchTable(spark, f"{path}/retired", SCHEMA)
         self.recent_bytes = recent_bytes
 
     def take_over(self, keys: DataFrame) -> None:
@@ -75,7 +77,46 @@ class AudienceState(BatchTable):
 
     def credits(self) -> DataFrame:
         """The keys that jobs have added, as opposed to those that were taken over."""
-        return _earliest_claims(self.read().where("job IS NOT NULL"))
+        claims = self.read().where("job IS NOT NULL").union(self.retired.read())
+        return _earliest_claims(claims).where("job IS NOT NULL")
+
+    def keep_only(self, running_ads: DataFrame) -> None:
+        """Retire every key that cannot belong to one of the `running_ads`.
+
+        A batch then costs as much as the audience of those ads, and not of all ads there ever were.
+        Should an ended ad come back, batches take its audience for new, but `credits` does not.
+        """
+
+        def running(keys: DataFrame) -> DataFrame:
+            prefixes = running_ads.select(*AD).distinct().select(ad_prefixes())
+            ended = without_known(keys, starting_with(keys.select("row_key"), prefixes))
+            batch_id = f"ended-{uuid.uuid4().hex}"
+            self.retired.append(batch_id, ended)
+            return without_known(keys, self.retired.read_batch(batch_id))
+
+        self.rewrite(running)
+
+    def forget(self, devices: DataFrame) -> None:
+        """Erase the keys, retired or not, that end in a `uuid` of the `devices`.
+
+        Those that `credits` reads stay under a name that cannot be traced, so past figures do not
+        change. The old keys are gone from storage once the superseded folders have been expired.
+        """
+        ids = materialize(devices.select("uuid").where("uuid != ''"))
+        untraceable = F.sha2(F.concat(F.lit(secrets.token_hex()), "row_key"), 256)
+
+        def erased(keys: DataFrame, bears_on_credits: Column) -> DataFrame:
+            wanted = ending_with(keys.select("row_key"), ids).withColumn("erase", F.lit(True))
+            return (
+                keys.join(wanted.hint("merge"), "row_key", "left")
+                .where(F.col("erase").isNull() | bears_on_credits)
+                .withColumn("row_key", F.nvl2("erase", untraceable, "row_key"))
+                .drop("erase")
+            )
+
+        self.rewrite(lambda keys: erased(keys, F.col("job").isNotNull()))
+        if self.retired.parts().current:
+            self.retired.rewrite(lambda keys: erased(keys, F.lit(True)))
 
     def compact(self) -> None:
         """Merge the recent keys into the buckets."""
@@ -84,22 +125,19 @@ class AudienceState(BatchTable):
     def _claim(self, batch_id: str, candidates: DataFrame) -> None:
         if self.has(batch_id):
             return
-        if self._needs_compaction():
-            try:
-                self.compact()
-            except FileExistsError:
-                logger.info("another job has just compacted %s", self.folder.path)
+        # Ahead of `append`, so that this batch is already merged with the new buckets.
+        self._compact_if_due()
         with settings(candidates.sparkSession, _TRUST_BUCKET_ORDER):
             self.append(batch_id, self.unseen(candidates))
 
-    def _needs_compaction(self) -> bool:
-        parts = self.parts()
+    def _needs_compaction(self, parts: Parts) -> bool:
         allowance = max(self.recent_bytes, self._size(parts.compacted) / 4)
-        return len(parts.batches) > self.compact_after or self._size(parts.batches) > allowance
+        return super()._needs_compaction(parts) or self._size(parts.batches) > allowance
 
     def _write_compacted(self, rows: DataFrame, name: str) -> None:
-        shuffle_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(shuffle_partitions, math.ceil(self.size() / BUCKET_BYTES))
+        fewest = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(max(fewest, math.ceil(self.size() / BUCKET_BYTES)), most)
         keys = _earliest_claims(rows.repartition(buckets, "row_key"))
         writer = keys.write.bucketBy(buckets, "row_key").sortBy("row_key")
         with self._catalog_entry() as table:
@@ -130,4 +168,4 @@ class AudienceState(BatchTable):
 
 
 def _earliest_claims(keys: DataFrame) -> DataFrame:
-    return first_rows(keys, ["row_key"], ["written_at", "job"])
+    return first_rows(keys, ["row_key"], ["written_at", F.asc_nulls_last("job")])

@@ -1,5 +1,6 @@
 """An append-only table that takes each named batch once."""
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.schema import no_rows
 from adtally.stores.files import Folder, literal_path
 
+logger = logging.getLogger(__name__)
+
 _BATCH_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _BATCH_PREFIX = "batch_id="
 _COMPACTED_PREFIX = "compacted-"
@@ -36,17 +39,27 @@ class BatchTable:
 
     Columns of `schema` that a batch lacks are read as null. Without a schema the table takes any
     columns, and cannot be read before its first batch.
+
+    With `compact_after`, a table that has more uncompacted batches merges them before it takes one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        compact_after: int | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
+        self.compact_after = compact_after
 
     def append(self, batch_id: str, rows: DataFrame) -> bool:
         """Store `rows` under `batch_id` unless that batch is stored; say whether they were."""
         if self.has(batch_id):
             return False
+        self._compact_if_due()
         with self.folder.staged(_batch_folder(batch_id)) as name:
             rows.write.parquet(self.folder / name)
         return True
@@ -81,9 +94,9 @@ class BatchTable:
         """The bytes that the table takes, without its superseded folders."""
         return self._size(self.parts().current)
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan(self.parts().current)
+    def read(self, parts: Parts | None = None) -> DataFrame:
+        """All rows, as they are now or as they were when `parts` were listed."""
+        return self._scan((parts or self.parts()).current)
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """The rows that were stored under `batch_id`."""
@@ -102,6 +115,17 @@ class BatchTable:
         parts = self.parts()
         self._supersede(parts, parts.current, change(self._scan(parts.current)))
 
+    def _compact_if_due(self) -> None:
+        if self.compact_after is None or not self._needs_compaction(self.parts()):
+            return
+        try:
+            self.compact()
+        except FileExistsError:
+            logger.info("another job has just compacted %s", self.folder.path)
+
+    def _needs_compaction(self, parts: Parts) -> bool:
+        return len(parts.batches) > self.compact_after
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows as compacted files should hold them."""
         return rows.hint("rebalance")
@@ -128,7 +152,7 @@ class BatchTable:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         paths = (literal_path(self.folder / name) for name in names)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        return reader.parquet(*paths, recursiveFileLookup=True, mergeSchema=not self.schema)
 
 
 def _batch_folder(batch_id: str) -> str:

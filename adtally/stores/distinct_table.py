@@ -29,9 +29,8 @@ class DistinctTable(BatchTable):
         keys: Sequence[str],
         compact_after: int = 120,
     ):
-        super().__init__(spark, path, f"{schema}, period bigint")
+        super().__init__(spark, path, f"{schema}, period bigint", compact_after)
         self.keys = list(keys)
-        self.compact_after = compact_after
 
     def add(self, batch_id: str, rows: DataFrame) -> DataFrame:
         """Store one copy of each row that is new, and return those as stored.
@@ -39,8 +38,6 @@ class DistinctTable(BatchTable):
         A replayed batch gets the rows that it added the first time.
         """
         if not self.has(batch_id):
-            if len(self.batch_ids()) > self.compact_after:
-                self.compact()
             self._append_unseen(batch_id, first_rows(rows, self.keys, ["period"]))
         return self.read_batch(batch_id)
 

@@ -35,7 +35,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self.versions.read())
+        parts = self.versions.parts()
+        stored = self.versions.read(parts)
+        # A single folder holds no key twice, and is read without a shuffle.
+        return self._newest(stored) if len(parts.current) > 1 else stored.drop("version")
 
     def upsert(self, batch_id: str, rows: DataFrame) -> bool:
         """Replace or insert `rows`, which are unique by key; say whether the batch was new."""

@@ -27,6 +27,11 @@ class ReportStore:
         """The table of an SQL report."""
         return BatchTable(self.spark, f"{self.path}/reports/{report_name}")
 
+    def compact(self) -> None:
+        """Merge small files, but not those of SQL reports, which are read as plain folders."""
+        self.documents.compact()
+        self.quarantine.compact()
+
     def progress_path(self, job: str) -> str:
         """Where a job keeps what it needs in order to resume."""
         return f"{self.path}/progress/{job}"

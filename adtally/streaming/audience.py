@@ -11,7 +11,6 @@ from adtally.reports.estimates import user_sketch
 from adtally.schema import GROUP, text_columns
 from adtally.session import cached
 from adtally.stores.audience_state import AudienceState
-from adtally.stores.batch_table import BatchTable
 from adtally.streaming.base import LiveAggregate, StreamJob
 
 
@@ -23,8 +22,8 @@ class NewAudience(StreamJob):
     def __init__(self, spark: SparkSession, path: str, state: AudienceState):
         super().__init__(spark, path)
         self.state = state
-        self.arrivals = BatchTable(
-            spark, f"{path}/arrivals", "kind string, row_key string, arrived_at timestamp"
+        self.arrivals = self._output(
+            "arrivals", "kind string, row_key string, arrived_at timestamp"
         )
 
     def write(self, batch_id: str, rows: DataFrame) -> None:

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.session import settings
+from adtally.stores.batch_table import BatchTable
 from adtally.stores.files import Folder
 from adtally.stores.keyed_table import KeyedTable
 
+# Six hours of batches at the usual interval.
+BATCHES_PER_COMPACTION = 360
+
 
 class StreamJob(ABC):
     """A streaming plan and the tables that its micro-batches are written to.
@@ -28,6 +32,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self.checkpoint = Folder(spark, f"{path}/checkpoint")
 
     def plan(self, source: DataFrame) -> DataFrame:
@@ -54,6 +59,10 @@ class StreamJob(ABC):
                 .start(checkpointLocation=self.checkpoint.path)
             )
 
+    def _output(self, name: str, schema: str) -> BatchTable:
+        """A table of this job that batches are appended to, and that merges their small files."""
+        return BatchTable(self.spark, f"{self.path}/{name}", schema, BATCHES_PER_COMPACTION)
+
     def _batch_id(self, number: int) -> str:
         # A new checkpoint counts from 0 again, and its batches must not pass for stored ones.
         checkpoint_id = json.loads(self.checkpoint.read_text("metadata"))["id"]

@@ -15,7 +15,6 @@ from adtally.operators.lines import check_lines
 from adtally.operators.records import keep
 from adtally.operators.totals import figures
 from adtally.schema import MESSAGE_ID
-from adtally.stores.batch_table import BatchTable
 from adtally.streaming.base import LiveAggregate, StreamJob, consume
 
 CLOCK_TOLERANCE = 2 * HOUR
@@ -89,7 +88,7 @@ class UserVisits(StreamJob):
         self.idle = idle
         self.disorder = disorder
         schema = f"uuid string, visit_start timestamp, visit_end timestamp, {_ACTIVITY_SCHEMA}"
-        self.closed = BatchTable(spark, f"{path}/closed", schema)
+        self.closed = self._output("closed", schema)
 
     def plan(self, source: DataFrame) -> DataFrame:
         events = timely_records(source, ["uuid", *_ACTIVITY_INPUTS], self.disorder, "uuid != ''")
@@ -124,40 +123,51 @@ class ClickShowJoin(StreamJob):
 
     A pair is appended to the table `pairs` as soon as both have arrived, and a click without a show
     once none can come any more. Redeliveries count once.
+
+    A show waits in one cell: that of its auction, its period of time and one of `salts`, so a busy
+    auction is shared among tasks. Clicks are far fewer, and wait in every cell that may match.
+    `salts` must stay the same for the life of a checkpoint.
     """
 
     _CLICK = ["click_topic", "click_partition", "click_offset"]
     _SHOW = ["show_topic", "show_partition", "show_offset"]
 
     def __init__(
-        self, spark: SparkSession, path: str, lookback: int = 30 * MINUTE, disorder: int = DISORDER
+        self,
+        spark: SparkSession,
+        path: str,
+        lookback: int = 30 * MINUTE,
+        disorder: int = DISORDER,
+        salts: int = 8,
     ):
         super().__init__(spark, path)
         self.lookback = lookback
         self.disorder = disorder
+        self.salts = salts
         schema = (
             "click_topic string, click_partition bigint, click_offset bigint, "
             "show_topic string, show_partition bigint, show_offset bigint, "
             "sessionid string, delay_seconds bigint"
         )
-        self.pairs = BatchTable(spark, f"{path}/pairs", schema)
+        self.pairs = self._output("pairs", schema)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        # A show waits in its own period and the next, which spreads a busy auction over time.
-        period = period_number(F.unix_seconds("event_time"), self.lookback)
+        first_cell = period_number(F.unix_seconds("event_time"), self.lookback) * self.salts
+        own_cell = first_cell + F.pmod(F.xxhash64(*MESSAGE_ID), self.salts)
+        cells_in_reach = F.sequence(first_cell - self.salts, first_cell + self.salts - 1)
         clicks = (
             self._events(source, "isclick = 1 AND sessionid != ''")
-            .select("*", period)
-            .toDF(*self._CLICK, "sessionid", "clicked_at", "period")
+            .select("*", F.explode(cells_in_reach))
+            .toDF(*self._CLICK, "sessionid", "clicked_at", "cell")
         )
         shows = (
             self._events(source, "isshow = 1 AND sessionid != ''")
-            .select("*", F.explode(F.array(period, period + 1)))
-            .toDF(*self._SHOW, "show_session", "shown_at", "show_period")
+            .select("*", own_cell)
+            .toDF(*self._SHOW, "show_session", "shown_at", "show_cell")
         )
         clicked_at = F.col("clicked_at")
         earliest = clicked_at - F.expr(f"INTERVAL {self.lookback} SECONDS")
-        same_auction = F.expr("sessionid = show_session AND period = show_period")
+        same_auction = F.expr("sessionid = show_session AND cell = show_cell")
         matches = same_auction & F.col("shown_at").between(earliest, clicked_at)
         delay = F.unix_seconds(clicked_at) - F.unix_seconds("shown_at")
         return clicks.join(shows, matches, "left").select(
@@ -165,7 +175,10 @@ class ClickShowJoin(StreamJob):
         )
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
-        if not self.pairs.append(batch_id, rows):
+        # All copies of a click expire together, and it has no show only if none of them found one.
+        settled = F.col("show_offset").isNotNull() | (F.col("count") == 2 * self.salts)
+        pairs = rows.groupBy(rows.columns).count().where(settled).drop("count")
+        if not self.pairs.append(batch_id, pairs):
             consume(rows)
 
     def read(self) -> DataFrame:
@@ -174,8 +187,8 @@ class ClickShowJoin(StreamJob):
         if not self.checkpoint.names("commits"):
             return pairs
         held = self.spark.read.format("statestore").load(self.checkpoint.path, joinSide="left")
-        held = held.select("value.*").select(*self._CLICK, "sessionid")
-        waiting = held.join(pairs, self._CLICK, "anti")
+        held = held.select("value.*").select(*self._CLICK, "sessionid").distinct()
+        waiting = held.join(pairs.select(self._CLICK).distinct(), self._CLICK, "anti")
         return pairs.unionByName(waiting, allowMissingColumns=True)
 
     def _events(self, source: DataFrame, condition: str) -> DataFrame:

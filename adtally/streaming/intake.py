@@ -10,7 +10,6 @@ from adtally.operators.records import interpret, keep
 from adtally.operators.totals import figures, sums
 from adtally.schema import AD, LOG_FIELDS, MESSAGE_ID, MESSAGE_ID_SCHEMA, text_columns
 from adtally.session import cached
-from adtally.stores.batch_table import BatchTable
 from adtally.stores.distinct_table import DistinctTable
 from adtally.stores.keyed_table import KeyedTable
 from adtally.streaming.base import StreamJob
@@ -22,8 +21,8 @@ class MessageTriage(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.quarantine = BatchTable(
-            spark, f"{path}/quarantine", f"{MESSAGE_ID_SCHEMA}, line string, reason string"
+        self.quarantine = self._output(
+            "quarantine", f"{MESSAGE_ID_SCHEMA}, line string, reason string"
         )
         self.totals = KeyedTable(
             spark,
@@ -100,9 +99,8 @@ class LateCorrections(StreamJob):
         super().__init__(spark, path)
         self.grace = grace
         hour = "advertisersid string, hour_start timestamp"
-        self.corrections = BatchTable(
-            spark,
-            f"{path}/corrections",
+        self.corrections = self._output(
+            "corrections",
             f"{MESSAGE_ID_SCHEMA}, arrived_at timestamp, {hour}, isshow int, cost double, "
             "line string",
         )

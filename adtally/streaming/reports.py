@@ -11,7 +11,6 @@ from adtally.operators.totals import sums
 from adtally.reports.hourly import hourly_sums, merge_partials
 from adtally.schema import DOCUMENT_SCHEMA, FAULT_SCHEMA, GROUP, MESSAGE_ID, SUMS, ddl
 from adtally.stores.audience_state import AudienceState
-from adtally.stores.batch_table import BatchTable
 from adtally.stores.keyed_table import KeyedTable
 from adtally.stores.report_store import ReportStore
 from adtally.streaming.base import StreamJob
@@ -60,8 +59,7 @@ class MinutePartials(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = f"batch_start timestamp, {ddl(DOCUMENT_SCHEMA)}"
-        self.documents = BatchTable(spark, f"{path}/documents", schema)
+        self.documents = self._output("documents", f"batch_start timestamp, {ddl(DOCUMENT_SCHEMA)}")
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
         minute = period_start(F.unix_seconds("arrived_at"), BATCH_INTERVAL).alias("batch_start")
@@ -79,9 +77,7 @@ class LogFolderTotals(StreamJob):
         self.totals = KeyedTable(
             spark, f"{path}/totals", f"{ddl(DOCUMENT_SCHEMA)}, file_count bigint", GROUP
         )
-        self.quarantine = BatchTable(
-            spark, f"{path}/quarantine", f"file_name string, {FAULT_SCHEMA}"
-        )
+        self.quarantine = self._output("quarantine", f"file_name string, {FAULT_SCHEMA}")
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
         with checked_once(rows) as checked:

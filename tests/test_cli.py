@@ -5,6 +5,7 @@ import pytest
 from adtally.cli import main
 from adtally.plans.catalog import PLANS
 from adtally.schema import DOCUMENT_KEYS
+from adtally.stores.audience_state import AudienceState
 from tests.support import line, message, tuples, utc, write_log, write_part
 
 
@@ -43,6 +44,24 @@ def test_both_jobs_share_their_stores(spark, adtally, tmp_path, capsys):
 
     adtally("superseded", tmp_path / "store/documents", tmp_path / "state")
     assert len(capsys.readouterr().out.splitlines()) == 5
+    adtally("export", tmp_path / "store/documents", tmp_path / "documents")
+    documents = spark.read.parquet(str(tmp_path / "documents")).select("job", "isshowsum")
+    assert tuples(documents) == [("batch", 2), ("stream", 1)]
+
+
+def test_ads_are_retired_and_devices_forgotten(spark, adtally, tmp_path):
+    tables = {
+        "keys": "SELECT explode(array('ASS123u1', 'ASS123u2', 'ASS923u1')) AS row_key",
+        "ads": "SELECT '1' AS advertisersid, '2' AS adorderid, '3' AS adcreativeid",
+        "devices": "SELECT 'u2' AS uuid",
+    }
+    for name, sql in tables.items():
+        spark.sql(sql).write.parquet(str(tmp_path / name))
+    state = tmp_path / "state"
+    adtally("import-keys", tmp_path / "keys", "--state", state)
+    adtally("retire", "--running", tmp_path / "ads", "--state", state)
+    adtally("forget", tmp_path / "devices", "--state", state)
+    assert tuples(AudienceState(spark, str(state)).read().select("row_key")) == [("ASS123u1",)]
 
 
 def test_a_monitor_takes_messages_and_gives_snapshots(spark, adtally, tmp_path):

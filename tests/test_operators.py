@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally import limits
+from adtally.operators.affixes import ending_with, starting_with
 from adtally.operators.bloom import build_filter, probe_filter
 from adtally.operators.components import connected_components
 from adtally.operators.first_seen import first_sightings, log_order
@@ -16,6 +17,7 @@ from adtally.operators.joins import fits_broadcast, look_up
 from adtally.operators.lines import checked_once
 from adtally.operators.median import exact_median
 from adtally.operators.overlap import shared_members
+from adtally.operators.ranking import numbered
 from adtally.operators.runs import label_runs
 from adtally.operators.sequences import count_steps
 from adtally.operators.trailing import trailing_counts
@@ -58,6 +60,29 @@ def test_a_large_look_up_spreads_the_hot_key_and_keeps_every_row(spark, rng):
     assert max(task["count"] for task in tasks) < sum(task["count"] for task in tasks) / 3
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("affixes", [["a", "é%", "%_a", "aaaaaaa", "a", None], [""], []])
+@pytest.mark.parametrize(
+    "matching, matches", [(starting_with, str.startswith), (ending_with, str.endswith)]
+)
+def test_affixes(spark, rng, matching, matches, affixes):
+    texts = ["".join(rng.choices("aaé%_", k=rng.randrange(6))) for _ in range(200)]
+    wanted = tuple(affix for affix in affixes if affix is not None)
+    found = matching(
+        frame(spark, zip([*texts, None]), "text string"), frame(spark, zip(affixes), "affix string")
+    )
+    assert tuples(found) == sorted({(text,) for text in texts if matches(text, wanted)})
+
+
+@pytest.mark.parametrize("count", [0, 3, 500])
+def test_rows_are_numbered_across_tasks(spark, rng, count):
+    numbers = rng.sample(range(10_000), count)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = numbered(frame(spark, zip(numbers), "id bigint"), ["id"])
+        assert "SinglePartition" not in explained(placed)
+        assert tuples(placed) == [(n, place) for place, n in enumerate(sorted(numbers), 1)]
+
+
 def test_median(spark, rng):
     prices = [1e-300, 0.5, 100.0, 100.001, 100.002, 7e300]
     values = [(rng.choice([*KEYS, None]), rng.choice(prices)) for _ in range(200)]

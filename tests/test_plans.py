@@ -21,8 +21,10 @@ JOINING_PLANS = [
     "corrected_hourly_report",
     "device_households",
     "drop_reappended_documents",
+    "forget_idle_devices",
     "lookalike_audience",
     "margin_payment_audit",
+    "retire_ended_ads",
 ]
 MESSAGE_PLANS = [
     "batch_then_stream_shared_state",
@@ -40,11 +42,13 @@ MESSAGE_PLANS = [
 PLANS_WITH_STORES = [
     "audience_state_rebuild",
     "batch_then_stream_shared_state",
+    "forget_idle_devices",
     "offline_report_restart",
     "offline_report_with_margins",
     "parsed_log_table",
     "report_date_backfill",
     "report_json_export",
+    "retire_ended_ads",
     "stream_click_show_join",
     "stream_log_folder",
     "streaming_report_restart",

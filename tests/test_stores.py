@@ -92,6 +92,15 @@ def test_compaction_rewrites_only_new_batches_and_remembers_their_ids(spark, tmp
     assert len(table.superseded()) == 6
 
 
+def test_a_table_compacts_itself_and_keeps_the_columns_of_every_batch(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), compact_after=1)
+    table.append("first", spark.sql("SELECT 1 AS id"))
+    table.append("second", spark.sql("SELECT 2 AS id, 'added' AS note"))
+    table.append("third", spark.sql("SELECT 3 AS id"))
+    assert table.batch_ids() == ["third"]
+    assert tuples(table.read()) == [(1, None), (2, "added"), (3, None)]
+
+
 def test_a_table_does_not_need_its_superseded_folders(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "whole"), "id bigint")
     table.append("first", spark.range(2))

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adtally.functions.times import HOUR
 from adtally.jobs.reporter import Reporter
 from adtally.sources.messages import watch_messages
 from adtally.sources.tables import SCHEMAS
@@ -14,6 +15,7 @@ from adtally.streaming.audience import HourlyReach, NewAudience
 from adtally.streaming.billing import LiveBilling
 from adtally.streaming.event_time import ClickShowJoin, SlidingClickRate, UserVisits
 from adtally.streaming.intake import LateCorrections, MessageTriage, RecordDeduplication
+from adtally.streaming.progress import ProgressLog
 from adtally.streaming.reports import MinutePartials, ReportStream, start_streaming_report
 from tests.support import frame, line, message, tuples, write_part
 
@@ -149,3 +151,37 @@ def test_a_click_waits_for_a_show_that_arrives_after_it(spark, tmp_path):
     assert tuples(job.read().select("click_offset", "show_offset")) == [(0, None)]
     feed(job, inbox, [sent(1, "10:00:00", "12:00:00"), sent(2, "09:59:59", "11:00:00")])
     assert tuples(job.read().select("click_offset", "show_offset")) == [(0, 1)]
+
+
+def test_a_busy_auction_is_shared_out_and_a_lone_click_is_settled_once(spark, tmp_path):
+    job, inbox = ClickShowJoin(spark, str(tmp_path)), tmp_path / "inbox"
+    shows = [sent(offset, "10:00:00") for offset in range(100)]
+    quiet_show = sent(100, "10:00:00", sessionid="quiet")
+    clicks = [
+        sent(offset, "10:05:00", requestmode="3", sessionid=auction)
+        for offset, auction in enumerate(["s1", "quiet", "lone"], 200)
+    ]
+    feed(job, inbox, [*shows, quiet_show, *clicks])
+    held = spark.read.format("statestore").load(job.checkpoint.path, joinSide="right")
+    assert max(count for _, count in tuples(held.groupBy("partition_id").count())) < 60
+
+    for offset in (300, 302):
+        late_click = sent(offset + 1, "23:00:00", requestmode="3", sessionid="late")
+        feed(job, inbox, [sent(offset, "23:00:00"), late_click])
+    stored = job.pairs.read().select("click_offset", "show_offset")
+    assert tuples(stored) == [*((200, offset) for offset in range(100)), (201, 100), (202, None)]
+
+
+@pytest.mark.parametrize("hours_of_disorder, lost", [(1, True), (20, False)])
+def test_rows_behind_the_watermark_are_not_lost_silently(
+    spark, tmp_path, caplog, hours_of_disorder, lost
+):
+    inbox = tmp_path / "inbox"
+    job = SlidingClickRate(spark, str(tmp_path), disorder=hours_of_disorder * HOUR)
+    for offset, time in enumerate(["23:00:00", "23:01:00", "01:00:00"]):
+        write_part(inbox, "ad_messages", [sent(offset, time)])
+        query = job.start(watch_messages(spark, str(inbox)))
+        query.awaitTermination()
+        ProgressLog().note(query.lastProgress)
+    assert ("behind the watermark" in caplog.text) == lost
+    assert job.read().count() == (3 if lost else 6)
