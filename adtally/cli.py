@@ -30,7 +30,7 @@ from adtally.streaming.base import StreamJob
 from adtally.streaming.billing import LiveBilling
 from adtally.streaming.event_time import DISORDER, ClickShowJoin, SlidingClickRate, UserVisits
 from adtally.streaming.intake import LateCorrections, MessageTriage, RecordDeduplication
-from adtally.streaming.progress import ProgressLog
+from adtally.streaming.progress import logging_progress
 from adtally.streaming.reports import BATCH_INTERVAL, LogFolderTotals, MinutePartials, ReportStream
 
 RULES = {"standard": STANDARD, "corrected": CORRECTED}
@@ -143,6 +143,7 @@ def plans(args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="adtally", description="Reports over ad-buying logs, on Spark.")
     parser.add_argument("--log-level", default="WARN", help="Spark's log level (default: WARN)")
+    _add_pairs(parser, "--conf", "KEY=VALUE", "a Spark setting, for runs without spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[Namespace], None]) -> ArgumentParser:
@@ -257,7 +258,7 @@ def _add_pairs(parser: ArgumentParser, flag: str, form: str, purpose: str) -> No
 
 
 def _session(args: Namespace) -> SparkSession:
-    return build_session(f"adtally {args.command.__name__}", args.log_level)
+    return build_session(f"adtally {args.command.__name__}", args.log_level, dict(args.conf))
 
 
 def _reporter(spark: SparkSession, args: Namespace) -> Reporter:
@@ -296,12 +297,8 @@ def _follow(job: StreamJob, args: Namespace) -> None:
     else:
         source = watch_messages(job.spark, args.messages)
     interval = None if args.once else args.interval
-    progress = ProgressLog(interval)
-    job.spark.streams.addListener(progress)
-    try:
+    with logging_progress(job.spark, interval):
         job.start(source, interval).awaitTermination()
-    finally:
-        job.spark.streams.removeListener(progress)
 
 
 def _require_together(names: str, one: object, other: object) -> None:

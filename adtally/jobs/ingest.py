@@ -50,10 +50,10 @@ def hourly_report(lines: DataFrame, known_keys: DataFrame, path: str) -> DataFra
     No record is shuffled, only partial sums and one row per audience key and input partition. For
     that, new keys are counted in their groups directly and not through the flags of the view.
     """
-    with checked_once(lines, keep_lines=True) as checked:
+    with checked_once(lines) as checked:
         records = _screened(checked, path)
         new = _new_sightings(records, known_keys, tie_break="logged_ids")
-        documents = run_sql(log_table(_flagged(records, new)), DOCUMENTS_SQL)
+        documents = run_sql(log_table(_flagged(_with_text(records, lines), new)), DOCUMENTS_SQL)
         return write_table(with_new_audience(documents, new), f"{path}/report")
 
 
@@ -65,8 +65,11 @@ def run_reports(
     Each is written to `reports/NAME` under `path` and returned as stored. All are analysed before
     the first is written, so a mistake in one leaves no report behind.
     """
-    with checked_once(lines, fields=reports.named_fields(), keep_lines=True) as checked:
+    keep_lines = reports.wants_whole_lines()
+    with checked_once(lines, fields=reports.named_fields(), keep_lines=keep_lines) as checked:
         records = _screened(checked, path)
+        if not keep_lines:
+            records = _with_text(records, lines)
         with log_view(log_table(_flagged(records, _new_sightings(records, known_keys)))):
             plans = {name: lines.sparkSession.sql(sql) for name, sql in reports.items()}
         return {name: write_table(rows, f"{path}/reports/{name}") for name, rows in plans.items()}
@@ -98,6 +101,12 @@ def _screened(checked: DataFrame, path: str) -> DataFrame:
     return accepted(checked)
 
 
+def _with_text(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give cached records back their `line`. Catalyst removes the join unless a plan reads it."""
+    texts = lines.groupBy(*LINE_ID).agg(F.max("line").alias("line"))
+    return records.drop("line").join(texts, list(LINE_ID), "left")
+
+
 def _new_sightings(
     records: DataFrame, known_keys: DataFrame | None, tie_break: str = "line"
 ) -> DataFrame:

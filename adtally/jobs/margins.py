@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.reports.margins import latest_margins, margins_by_document
 from adtally.session import materialize
 from adtally.sources.margin_service import ENTRY_SCHEMA, FETCH_ORDER, read_entries, usable_margins
-from adtally.stores.batch_table import BatchTable
+from adtally.stores.batch_table import BATCHES_PER_COMPACTION, BatchTable
 from adtally.stores.keyed_table import KeyedTable
 from adtally.stores.plain import write_table
 
@@ -23,7 +23,7 @@ class MarginFeed:
     """
 
     def __init__(self, spark: SparkSession, path: str, fetch: Callable[[], DataFrame]):
-        self.entries = BatchTable(spark, path, ENTRY_SCHEMA)
+        self.entries = BatchTable(spark, path, ENTRY_SCHEMA, BATCHES_PER_COMPACTION)
         self.fetch = fetch
 
     def margins_for(self, batch_id: str) -> DataFrame | None:

@@ -67,6 +67,7 @@ class Reporter:
 
     def report(self, batch: Batch) -> None:
         """Write all outputs of a batch, from one reading of its lines."""
+        self.audience.reserve_for(self.rules)
         margins = self.margins.margins_for(batch.id) if self.margins else None
         lines, has_sql = batch.lines, bool(self.reports)
         origin = [name for name in ("source", *MESSAGE_ID) if name in lines.columns]

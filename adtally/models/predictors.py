@@ -161,7 +161,7 @@ class ClickModel(ChanceModel):
             _category(hour_of_day(F.col("epoch"))),
         ]
         shows = keep(records, "isshow = 1 AND sessionid != '' AND epoch IS NOT NULL")
-        clicked = keep(records, "isclick = 1").select("sessionid", F.lit(1.0).alias("label"))
+        clicked = records.where("isclick = 1").select("sessionid", F.lit(1.0).alias("label"))
         described = _described(shows, features, "sessionid")
         labelled = look_up(described, materialize(clicked.distinct()), ["sessionid"])
         return labelled.drop("sessionid").fillna(0, ["label"])

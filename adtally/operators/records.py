@@ -56,7 +56,8 @@ def keep(records: DataFrame, condition: Column | str) -> DataFrame:
     """The records that meet a condition on derived columns.
 
     `where` would be pushed beneath the derivation, and there trim and parse a field again for every
-    mention of it. A generator stays in place, so each value is computed once.
+    mention of it. A generator stays in place, so each value is computed once, though for every
+    row. `where` is therefore the better choice for a single flag that few records have.
     """
     condition = F.expr(condition) if isinstance(condition, str) else condition
     return records.withColumn("_", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_")

@@ -39,7 +39,7 @@ def last_touch(records: DataFrame, lookback: int = DAY) -> DataFrame:
             (F.col("epoch") - F.col("latest.epoch")).alias("delay_seconds"),
         )
     )
-    clicks = keep(records, "isclick = 1").select("record_id", *viewer, "epoch")
+    clicks = records.where("isclick = 1").select("record_id", *viewer, "epoch")
     return look_up(clicks, touches, [*viewer, "epoch"]).select(
         F.col("record_id").alias("click_record_id"),
         "advertisersid",
@@ -52,9 +52,8 @@ def last_touch(records: DataFrame, lookback: int = DAY) -> DataFrame:
 
 def bursts(records: DataFrame, gap: int = 10, least: int = 5) -> DataFrame:
     """Runs of at least `least` click attempts from one address, at most `gap` seconds apart."""
-    traceable = F.expr("ip != '' AND epoch IS NOT NULL")
     attempts = materialize(
-        keep(records, (F.col("mode") == CLICK_MODE) & traceable)
+        keep(records.where(F.col("mode") == CLICK_MODE), "ip != '' AND epoch IS NOT NULL")
         .groupBy("ip", "epoch", "device_id", *AD)
         .agg(F.count("*").alias("attempts"), F.sum("isclick").alias("effective_clicks"))
     )

@@ -30,18 +30,15 @@ def file_listing(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def field_profile(stored: DataFrame) -> DataFrame:
     """Missing, padded, overlong and dominant values of each field of untrimmed records."""
-    logged, value, count = F.col("logged"), F.col("value"), F.col("count")
-    # Counting first leaves only the distinct spellings to be trimmed.
+    logged, value = F.col("logged"), F.col("value")
     cells = stored.select(F.posexplode(F.array(*LOG_FIELDS)).alias("field_no", "logged"))
     values = (
-        cells.groupBy("field_no", "logged")
-        .count()
-        .withColumn("value", trimmed(logged))
+        cells.withColumn("value", trimmed(logged))
         .groupBy("field_no", "value")
         .agg(
-            sum_if(logged.isNotNull(), count).alias("present"),
-            sum_if(logged.isNull(), count).alias("null_count"),
-            sum_if(logged != value, count).alias("padded_count"),
+            F.count(logged).alias("present"),
+            F.count_if(logged.isNull()).alias("null_count"),
+            F.count_if(F.octet_length(logged) > F.octet_length(value)).alias("padded_count"),
         )
     )
     profile = values.groupBy("field_no").agg(

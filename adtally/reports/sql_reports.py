@@ -30,6 +30,8 @@ BRANCHES_PER_PLAN = 32
 # Existing report SQL knows the longitude under another name than the tables do.
 _VIEW_NAMES = {"lng": "long"}
 _REPORT_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_-]*")
+# A star may stand for all fields, and the text of a line decides ties among first sightings.
+_WHOLE_LINES = re.compile(r"(?<!count\()\*|\bnew(click)?audience\b", re.IGNORECASE)
 _PER_SOURCE_SQL = """
     SELECT sources.source, report.*
     FROM {sources} AS sources
@@ -74,6 +76,10 @@ class ReportSet(Mapping[str, str]):
         words = {word for sql in self.values() for word in re.findall(r"\w+", sql.lower())}
         return [name for name in LOG_FIELDS if _VIEW_NAMES.get(name, name) in words]
 
+    def wants_whole_lines(self) -> bool:
+        """Whether the text of the lines is worth caching too. A wrong guess costs only time."""
+        return any(_WHOLE_LINES.search(sql) for sql in self.values())
+
 
 def log_table(flagged: DataFrame, *origin: str) -> DataFrame:
     """The 58 columns of records that carry their new-audience flags, after the `origin` columns."""

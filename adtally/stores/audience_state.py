@@ -13,9 +13,10 @@ from adtally.functions.keys import ad_prefixes
 from adtally.operators.affixes import ending_with, starting_with
 from adtally.operators.first_seen import without_known
 from adtally.operators.ranking import first_rows
+from adtally.rules import Rules
 from adtally.schema import AD, GROUP, text_columns
 from adtally.session import materialize, settings
-from adtally.stores.batch_table import BatchTable, Parts
+from adtally.stores.batch_table import BATCHES_PER_COMPACTION, BatchTable, Parts
 
 # Keys that were taken over from elsewhere have only the first two columns.
 SCHEMA = (
@@ -24,6 +25,7 @@ SCHEMA = (
 )
 BUCKET_BYTES = 256 << 20
 
+_SPELLING_PREFIX = "_keys="
 # Lets a merge join rely on the order within the buckets, each of which is a single file.
 _TRUST_BUCKET_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
@@ -46,13 +48,20 @@ class AudienceState(BatchTable):
         self,
         spark: SparkSession,
         path: str,
-        compact_after: int = 360,
+        compact_after: int = BATCHES_PER_COMPACTION,
         recent_bytes: int = 1 << 30,
     ):
         super().__init__(spark, path, SCHEMA, compact_after)
         self.retired = BatchTable(spark, f"{path}/retired", SCHEMA)
         self.recent_bytes = recent_bytes
 
+    def reserve_for(self, rules: Rules) -> None:
+        """Raise if a job has used other rules here, whose keys would all be taken for unseen."""
+        spelling = _SPELLING_PREFIX + ("by-event" if rules.audience_by_event else "by-record")
+        if set(self.folder.names(prefix=_SPELLING_PREFIX)) - {spelling}:
+            raise ValueError(f"{self.folder.path} holds the audience keys of other rules")
+        self.folder.create(spelling)
+
     def take_over(self, keys: DataFrame) -> None:
         """Add the keys of another state: unique `row_key` values with their `written_at`."""
         self._claim(f"taken-over-{uuid.uuid4().hex}", keys.select("row_key", "written_at"))
@@ -120,7 +129,8 @@ class AudienceState(BatchTable):
 
     def compact(self) -> None:
         """Merge the recent keys into the buckets."""
-        self.rewrite(lambda keys: keys)
+        if self.batch_ids():
+            self.rewrite(lambda keys: keys)
 
     def _claim(self, batch_id: str, candidates: DataFrame) -> None:
         if self.has(batch_id):

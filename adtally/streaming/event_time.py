@@ -101,13 +101,13 @@ class UserVisits(StreamJob):
 
     def read(self) -> DataFrame:
         """The closed visits, and from the checkpoint those that the last batch left open."""
-        if not self.checkpoint.names("commits"):
-            return self.closed.read()
+        closed, state = self._last_commit(self.closed)
+        if state is None:
+            return closed
         # The state names its sums all alike, so they are taken by position.
         session = "session_window struct<start timestamp, end timestamp>, uuid string"
         named = F.col("value").cast(f"struct<{session}, {_ACTIVITY_SCHEMA}>").alias("value")
-        state = self.spark.read.format("statestore").load(self.checkpoint.path)
-        return self.closed.read().union(self._as_visits(state.select(named).select("value.*")))
+        return closed.union(self._as_visits(state.select(named).select("value.*")))
 
     def _as_visits(self, sessions: DataFrame) -> DataFrame:
         return sessions.select(
@@ -183,11 +183,10 @@ class ClickShowJoin(StreamJob):
 
     def read(self) -> DataFrame:
         """The stored rows, and from the checkpoint the clicks that still wait for a show."""
-        pairs = self.pairs.read()
-        if not self.checkpoint.names("commits"):
+        pairs, state = self._last_commit(self.pairs, joinSide="left")
+        if state is None:
             return pairs
-        held = self.spark.read.format("statestore").load(self.checkpoint.path, joinSide="left")
-        held = held.select("value.*").select(*self._CLICK, "sessionid").distinct()
+        held = state.select("value.*").select(*self._CLICK, "sessionid").distinct()
         waiting = held.join(pairs.select(self._CLICK).distinct(), self._CLICK, "anti")
         return pairs.unionByName(waiting, allowMissingColumns=True)
 

@@ -1,7 +1,11 @@
 """A log of how the streaming jobs keep up."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Event
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
     QueryStartedEvent,
@@ -18,6 +22,7 @@ class ProgressLog(StreamingQueryListener):
 
     def __init__(self, interval: int | None = None):
         self.interval = interval
+        self.stopped = Event()
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         logger.info("stream %s has started", event.id)
@@ -27,6 +32,7 @@ class ProgressLog(StreamingQueryListener):
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         logger.info("stream %s has stopped", event.id)
+        self.stopped.set()
 
     def note(self, progress: StreamingQueryProgress) -> None:
         """Log one finished micro-batch."""
@@ -42,3 +48,16 @@ class ProgressLog(StreamingQueryListener):
             logger.warning("batch %d overran the interval of %d s", batch, self.interval)
         if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
             logger.warning("batch %d lost rows behind the watermark; allow more disorder", batch)
+
+
+@contextmanager
+def logging_progress(spark: SparkSession, interval: int | None = None) -> Iterator[None]:
+    """Log the stream that a block runs to its end."""
+    log = ProgressLog(interval)
+    spark.streams.addListener(log)
+    try:
+        yield
+        # The last events are delivered a moment after the stream has ended.
+        log.stopped.wait(timeout=10)
+    finally:
+        spark.streams.removeListener(log)

@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from adtally import limits
 from adtally.session import settings
 from tests.hostile import hostile_tables
+from tests.support import AT_SCALE
 
 
 @pytest.fixture(scope="session")
@@ -58,10 +58,5 @@ def hostile(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the plans of large ones: no broadcasts, and many hot keys."""
-    lowered = {
-        limits.BROADCAST_BYTES: "0",
-        limits.ROWS_PER_TASK: "10",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, lowered):
+    with settings(spark, AT_SCALE):
         yield

@@ -13,10 +13,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally import limits
 from adtally.operators.records import from_columns
 from adtally.schema import LOG_FIELDS
 from adtally.sources.tables import SCHEMAS, table_path
 
+# Settings under which small tables take the plans of large ones.
+AT_SCALE = {
+    limits.BROADCAST_BYTES: "0",
+    limits.ROWS_PER_TASK: "10",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

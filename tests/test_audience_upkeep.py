@@ -1,4 +1,4 @@
-"""Retiring ads from the audience state and erasing devices from it, on made-up logs."""
+"""Retiring ads, erasing devices and switching rules in the audience state, on made-up logs."""
 
 from itertools import count
 
@@ -87,3 +87,11 @@ def test_a_forgotten_device_leaves_its_figures_but_not_its_id(spark, tmp_path):
 
     platform.show(("7", "gone"), ("7", "stays"))
     assert platform.new_audience() == {"7": 3, "8": 0}
+
+
+def test_a_state_serves_one_set_of_rules(spark, tmp_path):
+    Platform(spark, tmp_path).show(("7", "u1"))
+    switched = Platform(spark, tmp_path, CORRECTED)
+    with pytest.raises(ValueError, match="other rules"):
+        switched.show(("7", "u1"))
+    assert switched.new_audience() == {"7": 1}

@@ -1,5 +1,9 @@
 """The command line, from made-up logs and messages to stored reports."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from adtally.cli import main
@@ -75,6 +79,19 @@ def test_a_monitor_takes_messages_and_gives_snapshots(spark, adtally, tmp_path):
     assert tuples(added) == [("ASSClick7200001200001u1",)]
 
 
+def test_a_snapshot_in_a_process_of_its_own_includes_the_open_visits(spark, tmp_path):
+    write_part(tmp_path / "inbox", "ad_messages", [message(0, line())])
+    job = ["visits", "--path", tmp_path / "job"]
+    program = [sys.executable, "-m", "adtally", "--conf", "spark.sql.shuffle.partitions=2"]
+    for arguments in (
+        ["monitor", *job, "--messages", tmp_path / "inbox", "--once"],
+        ["snapshot", *job, tmp_path / "now"],
+    ):
+        subprocess.run(program + arguments, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    visits = spark.read.parquet(str(tmp_path / "now"))
+    assert tuples(visits.select("uuid", "records")) == [("u1", 1)]
+
+
 def test_a_monitor_watches_the_log_folder(spark, adtally, tmp_path):
     write_log(tmp_path / "logs/a.log", line(), line())
     job = ["folder-totals", "--path", tmp_path / "job"]

@@ -1,5 +1,6 @@
 """Every plan with an exact result against the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from adtally.plans.sql import statements
 from adtally.session import settings
 from adtally.sources.tables import table_path
 from tests.hostile import PARTS
-from tests.support import assert_same_rows, explained, query_tables, write_tables
+from tests.support import AT_SCALE, assert_same_rows, explained, query_tables, write_tables
 
 STATEMENTS = statements()
 
@@ -53,43 +54,53 @@ PLANS_WITH_STORES = [
     "stream_log_folder",
     "streaming_report_restart",
 ]
+CASES = [
+    *(("usual", name) for name in STATEMENTS),
+    *(("hostile", name) for name in STATEMENTS if name not in MESSAGE_PLANS),
+    *(("hostile_in_batches", name) for name in MESSAGE_PLANS),
+    *(("hostile_at_scale", name) for name in JOINING_PLANS),
+    *(("empty", name) for name in PLANS_WITH_STORES),
+]
 
 
-def check(spark, name, data_dir):
-    result = PLANS[name](spark, data_dir)
+@pytest.fixture(scope="module")
+def inputs(usual, hostile, tmp_path_factory):
+    """The data folder and the session settings of each kind of case."""
+    size = sum(part.stat().st_size for part in Path(table_path(hostile, "ad_messages")).iterdir())
+    return {
+        "usual": (usual, {}),
+        "hostile": (hostile, {}),
+        "hostile_in_batches": (hostile, {limits.BYTES_PER_BATCH: str(size // PARTS + 1)}),
+        "hostile_at_scale": (hostile, AT_SCALE),
+        "empty": (write_tables(tmp_path_factory.mktemp("empty")), {}),
+    }
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, inputs):
+    """Starts the selected cases, several at a time, since one alone leaves most cores idle."""
+
+    def run(kind, name):
+        data_dir, options = inputs[kind]
+        session = spark.newSession()
+        with settings(session, options):
+            result = PLANS[name](session, data_dir)
+            return result, result.toArrow(), query_tables(data_dir, STATEMENTS[name])
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["kind"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("kind, name", CASES)
+def test_a_plan_gives_the_rows_of_its_statement(runs, kind, name):
+    result, rows, expected = runs[kind, name].result()
     plan = explained(result)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert operator not in plan
-    assert_same_rows(result, query_tables(data_dir, STATEMENTS[name]))
+    assert_same_rows(rows, expected)
 
 
 def test_every_statement_belongs_to_a_plan():
     assert STATEMENTS.keys() <= PLANS.keys()
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_usual_tables(spark, usual, name):
-    check(spark, name, usual)
-
-
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in MESSAGE_PLANS])
-def test_hostile_tables(spark, hostile, name):
-    check(spark, name, hostile)
-
-
-@pytest.mark.parametrize("name", MESSAGE_PLANS)
-def test_hostile_messages_in_several_batches(spark, hostile, name):
-    size = sum(part.stat().st_size for part in Path(table_path(hostile, "ad_messages")).iterdir())
-    with settings(spark, {limits.BYTES_PER_BATCH: str(size // PARTS + 1)}):
-        check(spark, name, hostile)
-
-
-@pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize("name", JOINING_PLANS)
-def test_plans_for_large_tables(spark, hostile, name):
-    check(spark, name, hostile)
-
-
-@pytest.mark.parametrize("name", PLANS_WITH_STORES)
-def test_empty_tables(spark, tmp_path, name):
-    check(spark, name, write_tables(tmp_path))

@@ -12,6 +12,8 @@ from adtally.sources.tables import pending_lines, read_table
 from adtally.stores.files import Folder
 from tests.support import explained
 
+ONLY_FAULTY_TEXT = r"WHEN isnotnull\(reason#\d+\) THEN line#\d+ END AS line"
+
 
 def shuffle_keys(plan):
     """The columns that each shuffle of a plan partitions by."""
@@ -46,6 +48,7 @@ def test_the_hourly_report_shuffles_keys_and_sums_but_no_record(
     assert re.search(r"row_number\(\), 1, Partial", plan)
     assert "Not(StringEndsWith(file_name,.done))" in plan
     assert "Broadcast" not in plan
+    assert re.search(ONLY_FAULTY_TEXT, plan)
 
 
 def test_sql_that_ignores_the_new_audience_never_looks_for_it(
@@ -55,6 +58,7 @@ def test_sql_that_ignores_the_new_audience_never_looks_for_it(
     known_keys = read_table(spark, usual, "audience_keys")
     ingest.run_reports(pending_lines(spark, usual), reports, str(tmp_path), known_keys)
     assert shuffle_keys(written_plans["cities"]) == [["CityName"]]
+    assert re.search(ONLY_FAULTY_TEXT, written_plans["cities"])
 
 
 @pytest.mark.parametrize(

@@ -42,8 +42,9 @@ def test_any_sql_sees_one_file_at_a_time(spark, tmp_path):
     assert spark.catalog.listTables() == []
 
 
-def test_the_view_has_all_58_columns_whichever_a_report_names(spark, tmp_path):
-    reports = ReportSet({"all": "SELECT * FROM adloginfo WHERE Long = '1.5'"})
+@pytest.mark.parametrize("everything", ["SELECT * FROM adloginfo", "TABLE adloginfo |>"])
+def test_the_view_has_all_58_columns_whichever_a_report_names(spark, tmp_path, everything):
+    reports = ReportSet({"all": f"{everything} WHERE Long = '1.5'"})
     lines = lines_of(spark, [line(lng=" 1.5", cityname="Port "), line()])
     (row,) = run_reports(lines, reports, str(tmp_path))["all"].collect()
     assert list(row.asDict()) == [name.replace("lng", "long") for name in LOG_TABLE_SCHEMA.names]

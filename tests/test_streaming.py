@@ -80,10 +80,8 @@ def feed(job, inbox, messages):
     job.start(watch_messages(job.spark, str(inbox))).awaitTermination()
 
 
-@pytest.mark.parametrize("make, columns, expected", JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_a_replayed_batch_has_its_effect_once(spark, tmp_path, make, columns, expected):
-    inbox, job = tmp_path / "inbox", make(spark, str(tmp_path))
-    feed(job, inbox, BATCHES[0])
+def feed_and_crash(job, inbox, messages):
+    """Deliver messages and stop the job when it has stored them but not recorded its progress."""
 
     def write_and_crash(batch_id, rows, write=job.write):
         write(batch_id, rows)
@@ -91,7 +89,14 @@ def test_a_replayed_batch_has_its_effect_once(spark, tmp_path, make, columns, ex
 
     job.write = write_and_crash
     with pytest.raises(StreamingQueryException, match="Crash"):
-        feed(job, inbox, BATCHES[1])
+        feed(job, inbox, messages)
+
+
+@pytest.mark.parametrize("make, columns, expected", JOBS, ids=[job[0].__name__ for job in JOBS])
+def test_a_replayed_batch_has_its_effect_once(spark, tmp_path, make, columns, expected):
+    inbox, job = tmp_path / "inbox", make(spark, str(tmp_path))
+    feed(job, inbox, BATCHES[0])
+    feed_and_crash(job, inbox, BATCHES[1])
 
     restarted = make(spark, str(tmp_path))
     feed(restarted, inbox, [])
@@ -145,6 +150,16 @@ def test_a_late_record_unites_visits_which_close_once_time_has_moved_on(spark, t
     assert tuples(job.read().select("records")) == [(1,), (2,), (3,)]
 
 
+def test_a_visit_that_closes_just_before_a_crash_is_read_once(spark, tmp_path):
+    job, inbox = UserVisits(spark, str(tmp_path)), tmp_path / "inbox"
+    assert job.read().isEmpty()
+    feed(job, inbox, [sent(0, "01:00:00"), sent(1, "23:00:00")])
+    feed_and_crash(job, inbox, [sent(2, "23:01:00")])
+    assert job.closed.read().count() == 1
+    starts = [(datetime(2024, 4, 3, 1),), (datetime(2024, 4, 3, 23),)]
+    assert tuples(job.read().select("visit_start")) == starts
+
+
 def test_a_click_waits_for_a_show_that_arrives_after_it(spark, tmp_path):
     job, inbox = ClickShowJoin(spark, str(tmp_path)), tmp_path / "inbox"
     feed(job, inbox, [sent(0, "10:30:00", requestmode="3")])
