@@ -61,8 +61,10 @@ def _cluster(shares: DataFrame, segments: int) -> DataFrame:
         .groupBy("uuid")
         .agg(array_to_vector(point).alias("features"))
     )
+    # The solver that works on blocks fails where there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, tol=1e-2, solver="row")
     with cached(vectors):
-        fits = [KMeans(k=segments, seed=seed, tol=1e-2).fit(vectors) for seed in range(ATTEMPTS)]
+        fits = [kmeans.fit(vectors, {kmeans.seed: seed}) for seed in range(ATTEMPTS)]
         best = min(fits, key=lambda model: model.summary.trainingCost)
         segment = F.col("prediction").alias("segment")
         return materialize(best.transform(vectors).select("uuid", segment))

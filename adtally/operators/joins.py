@@ -49,6 +49,18 @@ def look_up(
     return joined.drop("_salt", *renamed.values())
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a shuffle the `rows` whose `keys` are not in `wanted`, provided that it measures small.
+
+    Only hashes are broadcast, so the odd unwanted row may stay. Null matches null.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hashes = wanted.select(key_hash.alias("_wanted"))
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "semi")
+
+
 def _salt_hot_keys(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -5,5 +5,7 @@ WITH parsed AS (
     FROM audience_keys
 )
 SELECT own.day, own.kind, count(*) AS key_count, count(*) - count(other.kind) AS unpaired
-FROM parsed AS own LEFT JOIN parsed AS other ON other.audience = own.audience AND other.kind <> own.kind
+FROM parsed AS own
+LEFT JOIN (SELECT DISTINCT audience, kind FROM parsed) AS other
+       ON other.audience = own.audience AND other.kind <> own.kind
 GROUP BY ALL

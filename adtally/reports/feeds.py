@@ -114,11 +114,12 @@ def unpaired_keys(keys: DataFrame) -> DataFrame:
     is_click = F.col("row_key").startswith(KEY_PREFIXES["click"])
     prefix = F.when(is_click, KEY_PREFIXES["click"]).otherwise(KEY_PREFIXES["show"])
     same_audience = Window.partitionBy(F.substr("row_key", F.length(prefix) + 1))
+    one_kind = F.min(is_click).over(same_audience) == F.max(is_click).over(same_audience)
     return (
         keys.select(
             day_of(F.unix_seconds("written_at")).alias("day"),
             F.when(is_click, "click").otherwise("show").alias("kind"),
-            (F.count("*").over(same_audience) == 1).alias("alone"),
+            one_kind.alias("alone"),
         )
         .groupBy("day", "kind")
         .agg(F.count("*").alias("key_count"), F.count_if("alone").alias("unpaired"))

@@ -43,6 +43,8 @@ def build_session(
         if not submitted.contains(key):
             spark.conf.set(key, value)
     spark.sparkContext.setLogLevel(log_level)
+    # A cluster without a shared folder fails here, and not when a later batch first needs it.
+    shared_folder(spark)
     return spark
 
 

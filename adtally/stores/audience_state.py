@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adtally.functions.keys import ad_prefixes
 from adtally.operators.affixes import ending_with, starting_with
 from adtally.operators.first_seen import without_known
+from adtally.operators.joins import narrowed
 from adtally.operators.ranking import first_rows
 from adtally.rules import Rules
 from adtally.schema import AD, GROUP, text_columns
@@ -24,6 +25,8 @@ SCHEMA = (
     f"kind string, job string, source string, {text_columns(GROUP)}"
 )
 BUCKET_BYTES = 256 << 20
+# Beyond this many recent batches it pays to pick out the keys of the next one before the shuffle.
+FEW_BATCHES = 8
 
 _SPELLING_PREFIX = "_keys="
 # Lets a merge join rely on the order within the buckets, each of which is a single file.
@@ -80,7 +83,11 @@ class AudienceState(BatchTable):
     def unseen(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose `row_key` is not in the state."""
         parts = self.parts()
-        for known in (self._scan(parts.batches), *map(self._bucketed_keys, parts.compacted)):
+        recent = self._scan(parts.batches)
+        if len(parts.batches) > FEW_BATCHES:
+            candidates = materialize(candidates)
+            recent = narrowed(recent, candidates, ["row_key"])
+        for known in (recent, *map(self._bucketed_keys, parts.compacted)):
             candidates = without_known(candidates, known)
         return candidates
 

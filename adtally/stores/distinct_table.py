@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.operators.joins import narrowed
 from adtally.operators.ranking import first_rows
 from adtally.session import cached
 from adtally.stores.batch_table import BatchTable
@@ -53,5 +54,5 @@ class DistinctTable(BatchTable):
             stored = self.read()
             if len(periods) <= MAX_LISTED_PERIODS:
                 stored = stored.where(F.col("period").isin([row.period for row in periods]))
-            known = stored.select(self.keys).hint("merge")
+            known = narrowed(stored.select(self.keys), candidates, self.keys).hint("merge")
             self.append(batch_id, candidates.join(known, self.keys, "anti"))

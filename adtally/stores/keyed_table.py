@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.operators.joins import fits_broadcast
+from adtally.operators.joins import narrowed
 from adtally.operators.ranking import first_rows
 from adtally.session import cached
 from adtally.stores.batch_table import BatchTable
@@ -62,7 +62,7 @@ class KeyedTable:
             self.upsert(batch_id, self._merged(stored, increment, merges))
             return
         with cached(increment.groupBy(self.keys).agg(*merges)) as totals:
-            self.upsert(batch_id, self._merged(self._touched(stored, totals), totals, merges))
+            self.upsert(batch_id, self._merged(narrowed(stored, totals, self.keys), totals, merges))
 
     def _merged(
         self, stored: DataFrame, increment: DataFrame, merges: Sequence[Column]
@@ -73,13 +73,5 @@ class KeyedTable:
         merged = both.groupBy(self.keys).agg(*merges, F.bool_or("touched").alias("touched"))
         return merged.where("touched").drop("touched")
 
-    def _touched(self, stored: DataFrame, increment: DataFrame) -> DataFrame:
-        """Spare the shuffle the rows that a small increment leaves alone."""
-        wanted = increment.select([F.col(key).alias(f"wanted_{key}") for key in self.keys])
-        if not fits_broadcast(wanted):
-            return stored
-        matches = [F.col(key).eqNullSafe(F.col(f"wanted_{key}")) for key in self.keys]
-        return stored.join(F.broadcast(wanted), matches, "semi")
-
     def _newest(self, stored: DataFrame) -> DataFrame:
         return first_rows(stored, self.keys, [F.desc("version")]).drop("version")

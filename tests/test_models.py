@@ -20,7 +20,15 @@ from adtally.plans import models
 from adtally.plans.models import CUTOFF
 from adtally.plans.sql import with_terms
 from adtally.sources.tables import archive
-from tests.support import archive_of, grouped, query_tables, record, tuples
+from tests.support import (
+    archive_of,
+    archive_rows,
+    grouped,
+    query_tables,
+    record,
+    tuples,
+    write_tables,
+)
 
 CUTOFF_TIME = datetime(1970, 1, 1) + timedelta(seconds=CUTOFF)
 BEFORE, AFTER = "2024-03-20 10:00:00", "2024-03-26 10:00:00"
@@ -178,6 +186,29 @@ def test_odd_devices_get_a_segment_too(spark, hostile, tmp_path):
     assert set(devices.segment) <= set(range(6))
 
 
+def test_devices_that_are_all_alike_share_one_segment(spark, tmp_path):
+    rows = archive_rows(record(uuid=uuid) for uuid in "abc")
+    devices, _ = checked_segments(spark, write_tables(tmp_path / "data", ad_records=rows), tmp_path)
+    assert len(set(devices.segment)) == 1
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        models.audience_segments,
+        models.click_fraud_scores,
+        models.click_probability_model,
+        models.device_households,
+        models.hourly_traffic_forecast,
+        models.lookalike_audience,
+        models.multi_touch_attribution,
+        models.win_price_model,
+    ],
+)
+def test_an_empty_archive_gives_an_empty_result(spark, tmp_path, plan):
+    assert plan(spark, write_tables(tmp_path)).isEmpty()
+
+
 def chance_of_a_click(steps, without=None):
     """Follow the chain step by step until nothing changes any more."""
     leaving = Counter()

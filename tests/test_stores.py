@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from adtally import limits
 from adtally.operators.totals import sums
 from adtally.schema import DOCUMENT_KEYS
+from adtally.session import settings
 from adtally.sources.tables import SCHEMAS
-from adtally.stores import distinct_table, keyed_table
+from adtally.stores import audience_state, distinct_table, keyed_table
 from adtally.stores.audience_state import AudienceState
 from adtally.stores.batch_table import BatchTable
 from adtally.stores.dated_table import DatedTable
@@ -220,6 +222,21 @@ def test_the_compacted_state_is_neither_shuffled_nor_broadcast(spark, tmp_path):
     assert keys_of(unseen) == ["b"]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1000, 0])
+def test_a_small_batch_picks_its_keys_out_of_many_recent_ones(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(audience_state, "FEW_BATCHES", 0)
+    state = AudienceState(spark, str(tmp_path))
+    with settings(spark, {limits.BROADCAST_BYTES: str(broadcast_bytes)}):
+        state.add("first", "job", sightings(spark, "a", "b"))
+        state.compact()
+        state.add("second", "job", sightings(spark, "b", "c", "d"))
+        unseen = state.unseen(sightings(spark, "a", "c", "e"))
+    assert ("BroadcastHashJoin" in explained(unseen, "simple")) == bool(broadcast_bytes)
+    assert keys_of(unseen) == ["e"]
+
+
 def test_restating_dates_leaves_the_files_of_others_alone(spark, tmp_path):
     schema = "reqdate string, id bigint"
     table = DatedTable(spark, str(tmp_path), schema)
