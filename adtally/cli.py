@@ -81,9 +81,12 @@ def snapshot(args: Namespace) -> None:
 
 def totals(args: Namespace) -> None:
     """Write all ten sums per ad and hour over everything that the jobs have stored."""
-    spark = _session(args)
-    reporter = Reporter(ReportStore(spark, args.store), AudienceState(spark, args.state))
-    write_table(reporter.totals(), args.output)
+    write_table(_stored(args).totals(), args.output)
+
+
+def summary(args: Namespace) -> None:
+    """Write what is stored of each file or micro-batch: documents, rejects, cost and new keys."""
+    write_table(_stored(args).source_summary(), args.output)
 
 
 def export(args: Namespace) -> None:
@@ -169,9 +172,9 @@ def _parser() -> ArgumentParser:
     _add_monitor_options(sub)
     sub.add_argument("output", help="a path that does not exist yet")
 
-    sub = add(totals)
-    sub.add_argument("output", help="a path that does not exist yet")
-    _add_stores(sub)
+    for sub in (add(totals), add(summary)):
+        sub.add_argument("output", help="a path that does not exist yet")
+        _add_stores(sub)
 
     sub = add(export)
     sub.add_argument("table", help="such as STORE/documents or STORE/quarantine")
@@ -261,6 +264,12 @@ def _session(args: Namespace) -> SparkSession:
     return build_session(f"adtally {args.command.__name__}", args.log_level, dict(args.conf))
 
 
+def _stored(args: Namespace) -> Reporter:
+    """A reporter that is only read from."""
+    spark = _session(args)
+    return Reporter(ReportStore(spark, args.store), AudienceState(spark, args.state))
+
+
 def _reporter(spark: SparkSession, args: Namespace) -> Reporter:
     fetch = partial(fetch_document, spark, args.margins)
     return Reporter(

@@ -17,6 +17,8 @@ FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 _UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
 LARGE_ARCHIVE_BYTES = 64 << 20
 
+# `hdfs dfs -put` uses this suffix while it copies.
+_COPYING_SUFFIX = "._COPYING_"
 _PARTITION_PREFIX = "file_name="
 # Stored lines may hold line breaks, so restored ones end in a record separator as well.
 _RESTORED_LINE_END = "\x1e\n"
@@ -102,15 +104,19 @@ def restore_logs(lines: DataFrame, path: str) -> LogFolder:
     """Write a table of `file_name` and `line` back into a new folder of logs, for reprocessing.
 
     Every log becomes a folder of parts, so that a very large one is not written by a single task.
+    A row that would not read back as it is raises an error.
     """
-    writer = lines.select("file_name", "line").write.partitionBy("file_name")
-    writer.text(path, lineSep=_RESTORED_LINE_END)
+    name, line = F.col("file_name"), F.col("line")
+    unfit = (name == "") | name.endswith(_COPYING_SUFFIX) | line.contains(_RESTORED_LINE_END)
+    refusal = F.raise_error(F.format_string("the log '%s' cannot be restored as a file", name))
+    checked = lines.select(name, F.when(unfit, refusal).otherwise(line).alias("line"))
+    checked.write.partitionBy("file_name").text(path, lineSep=_RESTORED_LINE_END)
     return LogFolder(lines.sparkSession, path, _RESTORED_LINE_END)
 
 
 def _is_hidden(name: str) -> bool:
-    """Whether Spark's readers pass over an entry. `hdfs dfs -put` uses the suffix while copying."""
-    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+    """Whether Spark's readers pass over an entry."""
+    return name.startswith(("_", ".")) or name.endswith(_COPYING_SUFFIX)
 
 
 def _is_large_archive(log: Entry) -> bool:

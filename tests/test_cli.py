@@ -116,6 +116,14 @@ def test_the_corrected_rules_can_be_chosen(spark, adtally, tmp_path):
     assert tuples(figures) == [(1, 1, 0)]
 
 
+def test_a_run_is_summarised_per_file(spark, adtally, tmp_path):
+    write_log(tmp_path / "logs/a.log", line(), "cut")
+    stores = ["--store", tmp_path / "store", "--state", tmp_path / "state"]
+    adtally("offline", tmp_path / "logs", *stores)
+    adtally("summary", tmp_path / "out", *stores)
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [("a.log", 1, 1, 1, 0, 0.5, 2)]
+
+
 def test_a_plan_takes_parameters(spark, adtally, tmp_path, hostile):
     adtally("run", "report_date_backfill", hostile, tmp_path / "out", "--set", "dates=20240328")
     restated = spark.read.parquet(str(tmp_path / "out")).where("restated")

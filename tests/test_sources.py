@@ -6,6 +6,7 @@ import os
 from urllib.error import URLError
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adtally.jobs.margins import MarginDimension, MarginFeed, load_all_margins
@@ -69,6 +70,12 @@ def test_restored_logs_read_back_as_they_were(spark, tmp_path):
     assert_same_rows(folder.read(folder.pending()), lines)
 
 
+@pytest.mark.parametrize("row", [("", "text"), ("a._COPYING_", "text"), ("a.log", "a\x1e\nb")])
+def test_a_log_that_would_not_read_back_is_refused(spark, tmp_path, row):
+    with pytest.raises(PySparkException, match="cannot be restored"):
+        restore_logs(frame(spark, [row], "file_name string, line string"), str(tmp_path / "logs"))
+
+
 def test_a_watched_folder_gives_each_pending_file_once_whatever_its_age(spark, tmp_path):
     inbox = LogFolder(spark, str(tmp_path / "inbox"))
     job = LogFolderTotals(spark, str(tmp_path / "job"))
