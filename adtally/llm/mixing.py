@@ -175,7 +175,7 @@ def _classified(docs: DataFrame, classifier: Classifier) -> DataFrame:
     )
     # Words are not independent. Evidence that grows with their root keeps the posteriors soft.
     evidence = F.sqrt(F.col("known") / F.col("rows"))
-    logits = F.transform("means", lambda mean: F.coalesce(mean, F.lit(0.0)) * evidence * 2)
+    logits = F.transform("means", lambda mean: F.coalesce(mean, F.lit(0.0)) * evidence)
     return scored.select(
         "key",
         "n_tokens",

@@ -38,18 +38,18 @@ class Reference:
 class Rules:
     """What a document has to meet.
 
-    A histogram of n items in b bins diverges from its source by about b / (5.5 n) by chance alone.
+    A histogram of n items in b bins diverges from its source by about b / 5n by chance alone.
     So `noise` * b / n is added to the square of each limit, and a histogram of fewer items than
     its guard is not judged at all.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.28
-    max_word_distance: float = 0.33
+    max_char_distance: float = 0.27
+    max_word_distance: float = 0.22
     guard_chars: int = 200
     guard_words: int = 50
-    noise: float = 0.18
+    noise: float = 0.22
 
 
 def learn_references(
