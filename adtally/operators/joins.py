@@ -84,6 +84,7 @@ def _salt_hot_keys(
         return marked.select(*rows.columns, salt.alias("_salt"))
 
     # The partition number parts identical rows, and is the same when a task is run again.
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts)
+    plain = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return salted(facts, one_salt), salted(dimension, every_salt).hint("merge")
