@@ -44,6 +44,23 @@ def total(numbers: Column, kind: str = "long") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)
 
 
+def outside(pieces: Column, spans: Column) -> Column:
+    """The texts before, between and after `spans` of an array of strings.
+
+    Both the `start` and the `end` of the spans must rise, so none may lie inside another.
+    """
+
+    def gaps(bound: Column) -> Column:
+        def joined(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(bound, start + 1, F.greatest(end - start, F.lit(0))), "")
+
+        starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
+        ends = F.array_append(spans["start"].cast("array<int>"), F.size(bound))
+        return F.zip_with(starts, ends, joined)
+
+    return let(pieces, gaps)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back, compressed and by column."""
     path = work_folder(rows.sparkSession, label)

@@ -1,9 +1,24 @@
 """Each operator over its whole table with production settings, as a compact report per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm import corpus, decontamination, mixing, quality, sharding, simhash
+from adtally.llm import (
+    corpus,
+    decontamination,
+    html_extraction,
+    language_id,
+    mixing,
+    pii,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    substring_dedup,
+)
+from adtally.llm.columns import words_of
 
 
 def quality_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +39,13 @@ def quality_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    pages = corpus.read(spark, data_dir, "pages")
+    texts = html_extraction.extract(pages, html_extraction.fit(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicate_groups(corpus.read(spark, data_dir, "documents"))
@@ -43,6 +65,37 @@ def soft_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.sampling_rates(docs, classifier, corpus.TARGET_MIX)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: counts and a digest for the base rules, and all spans."""
+    found = secret_scan.find_secrets(corpus.read(spark, data_dir, "documents"))
+    return _span_report(found, [rule.kind for rule in secret_scan.BASE_RULES])
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the entities, and all spans."""
+    found = pii.sanitise(corpus.read(spark, data_dir, "documents"))
+    return _span_report(found, list(pii.ENTITY_PATTERNS))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document. A fifth are held out of the fit, to measure its accuracy.
+
+    A document without an id is in neither part: it is not learned from and not held out.
+    """
+    docs = corpus.read(spark, data_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    predicted = language_id.identify(docs, language_id.fit(docs.where(fold != 0)))
+    held_out = fold.eqNullSafe(0).alias("held_out")
+    return predicted.select("doc_id", held_out, "lang_pred", "score", "bits_per_byte")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated passages, and a digest of the others."""
+    left = substring_dedup.remove_repeats(corpus.read(spark, data_dir, "documents"))
+    digest = F.sha2(F.array_join(words_of(F.col("text")), " "), 256)
+    return left.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat benchmark items, and a digest of those items."""
     docs = corpus.read(spark, data_dir, "documents")
@@ -55,3 +108,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(named, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
