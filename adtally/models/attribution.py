@@ -1,14 +1,12 @@
 """Multi-touch attribution by removal effects in a Markov chain (Anderl et al., IJRM 2016)."""
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.times import DAY, period_number
 from adtally.limits import rows_per_task
 from adtally.operators.joins import look_up
+from adtally.operators.markov import passage_shares
 from adtally.operators.records import keep
 from adtally.operators.sequences import Block, count_steps
 from adtally.operators.totals import sum_if, sums
@@ -17,19 +15,15 @@ from adtally.session import materialize
 # Padded, so that no trimmed app category can equal them.
 START = " start"
 CLICK = " click"
-# Chains of up to this many states are solved as one dense matrix, of 2 MB at most.
-DENSE_STATES = 500
 
 _PATH = ("uuid", "advertisersid")
-_NEGLIGIBLE = 1e-15
 
 
-def removal_effects(records: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
+def removal_effects(records: DataFrame) -> DataFrame:
     """Per app category, the share of clicks that would be lost without it, and its credit.
 
-    A path lists the categories in which a device saw an advertiser up to its first click. With N
-    the expected visits between the states of the chain that the paths form, the chance of a click
-    by way of category c is N[start, c] / N[c, c] * N[c, click].
+    A path lists the categories in which a device saw an advertiser up to its first click. The paths
+    form a chain, and a category's effect is the share of the chain's walks to a click that pass it.
     """
     steps = materialize(path_steps(records))
     states, click_paths = steps.agg(
@@ -42,7 +36,7 @@ def removal_effects(records: DataFrame, dense_states: int = DENSE_STATES) -> Dat
         .select("origin", "target", weight.alias("weight"))
         .where("target IS NOT NULL")
     )
-    solved = _solve_dense(chain) if states <= dense_states else _solve_by_joins(chain)
+    solved = passage_shares(chain, START, CLICK, states).toDF("apptype", "removal_effect")
     effects = materialize(
         steps.where(~F.col("origin").isin(START, CLICK))
         .groupBy(F.col("origin").alias("apptype"))
@@ -80,41 +74,3 @@ def _path_blocks(events: DataFrame) -> list[Block]:
         return []
     piece = F.floor(F.col("record_id") / limit)
     return [["epoch", piece], ["epoch"], [period_number(F.col("epoch"), DAY)]]
-
-
-def _solve_dense(chain: DataFrame) -> DataFrame:
-    moves = chain.toPandas()
-    states = pd.Index([START, CLICK, *moves.origin, *moves.target]).unique()
-    weights = np.zeros((len(states), len(states)))
-    weights[states.get_indexer(moves.origin), states.get_indexer(moves.target)] = moves.weight
-    visits = np.linalg.inv(np.eye(len(states)) - weights)
-    through = visits[0] / visits.diagonal() * visits[:, 1]
-    effects = pa.table({"apptype": list(states), "removal_effect": through / (visits[0, 1] or 1)})
-    return chain.sparkSession.createDataFrame(effects)
-
-
-def _solve_by_joins(chain: DataFrame) -> DataFrame:
-    """Sum the series I + Q + Q^2 + ... as sparse products, doubling its length in every pass."""
-    origin, target = F.col("origin"), F.col("target")
-    power = materialize(chain)
-    states = power.select(F.explode(F.array(origin, target)).alias("origin")).distinct()
-    visits = states.select(origin, origin.alias("target"), F.lit(1.0).alias("weight"))
-    while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
-        visits = _summed(visits.union(_product_terms(visits, power)))
-        power = _summed(_product_terms(power, power))
-
-    enter = visits.where(origin == START).select(target, "weight").toDF("apptype", "enter")
-    stay = visits.where(origin == target).select(target, "weight").toDF("apptype", "stay")
-    click = visits.where(target == CLICK).select(origin, "weight").toDF("apptype", "click")
-    chance = enter.where(F.col("apptype") == CLICK).agg(F.sum("enter")).first()[0] or 1
-    effect = (F.col("enter") / F.col("stay") * F.col("click") / chance).alias("removal_effect")
-    return enter.join(stay, "apptype").join(click, "apptype").select("apptype", effect)
-
-
-def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    terms = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return terms.select("origin", "target", (F.col("first") * F.col("second")).alias("weight"))
-
-
-def _summed(terms: DataFrame) -> DataFrame:
-    return materialize(terms.groupBy("origin", "target").agg(*sums("weight")))

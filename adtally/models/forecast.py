@@ -11,17 +11,20 @@ from adtally.session import materialize
 DAYS_PER_WEEK = 7
 HOURS_PER_WEEK = DAYS_PER_WEEK * HOURS_PER_DAY
 
-# A day with less than this share of the busiest day's shows lies outside the log's coverage.
-_QUIET_DAY = 0.01
+# The share of the whole history's weight with which every weekday is drawn towards the mean day.
+_POOLING = 0.002
 
 
-def weekly_forecast(records: DataFrame, cutoff: int, weeks: int = 4) -> DataFrame:
+def weekly_forecast(records: DataFrame, cutoff: int, memory_days: int = 56) -> DataFrame:
     """Forecast and actual shows per provider for the 168 hours from the second `cutoff` on.
 
     A forecast is the provider's share of all shows, times the platform's usual shows on that
-    weekday, times the share of a day that the hour takes. All three come from the last `weeks`.
-    Pooling the rhythm over providers keeps the noise of the small ones out of it, and a provider
-    with only older shows is forecast at 0.
+    weekday, times the share of a day that the hour takes. Pooling the rhythm over providers keeps
+    the noise of the small ones out of it.
+
+    Every day of the history counts, with a weight that has fallen to a quarter at the age of
+    `memory_days`. A day also weighs by the square of its hours with shows, so a stray date hardly
+    lowers the level.
     """
     hour, shows = F.col("hour"), F.col("shows")
     day = period_number(hour, HOURS_PER_DAY)
@@ -35,16 +38,21 @@ def weekly_forecast(records: DataFrame, cutoff: int, weeks: int = 4) -> DataFram
         .groupBy("provider", period_number(F.col("epoch") - cutoff, HOUR).alias("hour"))
         .agg(*figures("shows"))
     )
-    recent = F.when(hour >= -weeks * HOURS_PER_WEEK, shows).otherwise(0)
-    history = counts.where(hour < 0).withColumns({**calendar, "shows": recent})
-    days = history.groupBy("day", "weekday").agg(*sums("shows"))
-    total, busiest = (figure or 1 for figure in days.agg(F.sum(shows), F.max(shows)).first())
-
-    covered = days.where(shows >= _QUIET_DAY * busiest)
-    levels = covered.groupBy("weekday").agg(F.avg(shows).alias("level"))
-    rhythm = history.groupBy("clock").agg((F.sum(shows) / total).alias("hour_share"))
-    providers = history.groupBy("provider").agg((F.sum(shows) / total).alias("provider_share"))
-    forecast = F.col("provider_share") * F.col("level") * F.col("hour_share")
+    freshness = (1 - F.col("day") / memory_days) ** -2
+    history = counts.where(hour < 0).withColumns(calendar).withColumn("recent", shows * freshness)
+    weight = F.col("weight")
+    days = history.groupBy("day", "weekday").agg(
+        *sums("shows", "recent"), (freshness * F.count_distinct("clock") ** 2).alias("weight")
+    )
+    overall = days.agg(F.sum("recent"), F.sum(weight * shows), F.sum(weight)).first()
+    total, all_shows, all_weight = (figure or 1 for figure in overall)
+
+    level = (F.sum(weight * shows) + _POOLING * all_shows) / (F.sum(weight) + _POOLING * all_weight)
+    levels = days.groupBy("weekday").agg(level.alias("level"))
+    rhythm = history.groupBy("clock").agg((F.sum("recent") / total).alias("hour_share"))
+    providers = history.groupBy("provider").agg((F.sum("recent") / total).alias("provider_share"))
+    usual_day = F.coalesce("level", F.lit(all_shows / all_weight))
+    forecast = F.col("provider_share") * usual_day * F.col("hour_share")
     return (
         providers.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
         .withColumns(calendar)

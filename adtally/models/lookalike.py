@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators.joins import fits_broadcast, look_up
 from adtally.operators.records import keep
-from adtally.session import materialize
+from adtally.session import cached, materialize
 
 
 def lookalike_scores(
@@ -41,14 +41,15 @@ def _walk_in_place(links: DataFrame, devices: DataFrame, steps: int, restart: fl
 
     No device has more links than there are apps, so none is too large for a task.
     """
-    links = links.join(devices, "uuid").repartition("uuid")
+    links = links.join(devices, "uuid").repartition("uuid").sortWithinPartitions("uuid")
     received = F.sum("share").over(Window.partitionBy("uuid"))
     score = restart * F.col("base") + (1 - restart) * received
-    scored = links.withColumn("score", F.col("base"))
-    for _ in range(steps):
-        shares = F.broadcast(_app_shares(scored))
-        scored = links.join(shares, "appid", "left").withColumn("score", score)
-    return scored.groupBy("uuid", "is_seed").agg(F.max("score").alias("score"))
+    with cached(links):
+        scored = links.withColumn("score", F.col("base"))
+        for _ in range(steps):
+            shares = F.broadcast(materialize(_app_shares(scored)))
+            scored = links.join(shares, "appid", "left").withColumn("score", score)
+        return materialize(scored.groupBy("uuid", "is_seed").agg(F.max("score").alias("score")))
 
 
 def _walk_by_joins(links: DataFrame, devices: DataFrame, steps: int, restart: float) -> DataFrame:

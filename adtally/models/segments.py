@@ -1,18 +1,17 @@
 """Targeting segments: devices clustered by the kinds of apps they use."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adtally.operators.joins import look_up
+from adtally.operators.ranking import numbered
 from adtally.operators.records import keep
-from adtally.operators.totals import sum_if
 from adtally.session import cached, materialize
 from adtally.stores.plain import write_table
 
-# The most used categories get an axis each for clustering, and all others share one more.
-AXES = 32
 ATTEMPTS = 3
 
 
@@ -38,10 +37,12 @@ def segment_users(records: DataFrame, centres_path: str, segments: int = 6) -> D
         .join(labels.groupBy("segment").agg(F.count("*").alias("size")), "segment")
         .select("segment", "size", "apptype", (F.col("total") / F.col("size")).alias("mean_share"))
     )
-    norm = F.sum(mean * mean).over(Window.partitionBy("segment"))
+    # As decimals, the squares add up to the same in any order and so cancel exactly.
+    square = (mean * mean).cast("decimal(27, 26)")
+    norm = F.sum(square).over(Window.partitionBy("segment"))
     means = write_table(centres, centres_path).withColumn("norm", norm)
     # The categories that a device never used add what is left of the mean's squared length.
-    unused = F.greatest(F.max("norm") - F.sum(mean * mean), F.lit(0.0))
+    unused = (F.max("norm") - F.sum(square)).cast("double")
     return (
         look_up(labelled, means, ["segment", "apptype"])
         .groupBy("uuid", "records", "segment")
@@ -51,15 +52,16 @@ def segment_users(records: DataFrame, centres_path: str, segments: int = 6) -> D
 
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
     """The `segment` of each `uuid` in the best of several k-means fits."""
-    usage = shares.groupBy("apptype").count().orderBy(F.desc("count"), "apptype")
-    named = [row.apptype for row in usage.take(AXES)]
-    if not named:
+    axes = numbered(shares.select("apptype").distinct(), ["apptype"])
+    dimensions = axes.count()
+    if not dimensions:
         return shares.select("uuid", F.lit(0).alias("segment"))
-    point = F.array([sum_if(F.col("axis") == axis, "share") for axis in range(len(named) + 1)])
+    entry = F.struct((F.col("place") - 1).alias("index"), F.col("share").alias("value"))
     vectors = (
-        shares.withColumn("axis", F.array_position(F.lit(named), F.col("apptype")))
+        look_up(shares, axes, ["apptype"])
         .groupBy("uuid")
-        .agg(array_to_vector(point).alias("features"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("uuid", _sparse_vector(F.col("entries"), dimensions).alias("features"))
     )
     # The solver that works on blocks fails where there are fewer distinct points than segments.
     kmeans = KMeans(k=segments, tol=1e-2, solver="row")
@@ -68,3 +70,15 @@ def _cluster(shares: DataFrame, segments: int) -> DataFrame:
         best = min(fits, key=lambda model: model.summary.trainingCost)
         segment = F.col("prediction").alias("segment")
         return materialize(best.transform(vectors).select("uuid", segment))
+
+
+def _sparse_vector(entries: Column, size: int) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from its stored form."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    as_json = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from adtally.models.attribution import DENSE_STATES, removal_effects
+from adtally.models.attribution import removal_effects
 from adtally.models.forecast import HOURS_PER_WEEK, weekly_forecast
 from adtally.models.fraud import fraud_scores
 from adtally.models.households import households
@@ -155,6 +155,26 @@ def test_the_forecast_depends_on_the_history_alone(spark, hostile):
     assert all(0 <= forecast < math.inf for _, _, forecast in whole)
 
 
+def steady_shows(first_day, days):
+    start = datetime.fromisoformat(first_day)
+    return [record(requestdate=str(start + timedelta(hours=hour))) for hour in range(24 * days)]
+
+
+def forecasts(spark, records):
+    return [row[-1] for row in tuples(weekly_forecast(archive_of(spark, records), CUTOFF))]
+
+
+def test_old_history_is_forecast_from_and_stray_dates_do_not_dilute_it(spark):
+    strays = [record(requestdate=f"{day} 08:00:00") for day in ("1970-01-01", "2024-03-20")]
+    found = forecasts(spark, steady_shows("2024-02-01", 24) + strays)
+    assert found == pytest.approx([1] * HOURS_PER_WEEK, abs=0.12)
+
+
+def test_a_burst_does_not_silence_the_other_days(spark):
+    found = forecasts(spark, steady_shows("2024-03-04", 21) + steady_shows("2024-03-11", 1) * 150)
+    assert min(found) >= 1 and max(found[24:]) < 1.2 < min(found[:24])
+
+
 def checked_segments(spark, data_dir, folder):
     """The devices' segments and category shares, once all that holds for any fit is asserted."""
     uses = grouped(archived(data_dir, "uuid, apptype", "uuid <> '' AND apptype <> ''"))
@@ -181,6 +201,17 @@ def test_six_segments_explain_half_of_the_spread(spark, large, tmp_path):
     assert (devices.distance**2).sum() <= ((shares - shares.mean()) ** 2).to_numpy().sum() / 2
 
 
+def test_groups_that_differ_only_in_the_rarest_categories_are_found(spark, tmp_path):
+    rows = archive_rows(
+        record(uuid=f"{device % 6}-{device}", apptype=kind)
+        for device in range(120)
+        for kind in [*map(str, range(40)), *[f"rare{device % 6}"] * 5]
+    )
+    devices, _ = checked_segments(spark, write_tables(tmp_path / "data", ad_records=rows), tmp_path)
+    assert set(devices.segment) == set(range(6))
+    assert devices.distance.max() < 1e-6
+
+
 def test_odd_devices_get_a_segment_too(spark, hostile, tmp_path):
     devices, _ = checked_segments(spark, hostile, tmp_path)
     assert set(devices.segment) <= set(range(6))
@@ -247,15 +278,31 @@ def test_attribution(spark, hostile):
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_attribution_over_long_paths_and_many_categories(spark, hostile):
-    rows = tuples(removal_effects(archive(spark, hostile), dense_states=0))
+def test_attribution_over_long_paths(spark, hostile):
+    rows = tuples(removal_effects(archive(spark, hostile)))
     assert rows == [pytest.approx(row) for row in attribution_by_brute_force(hostile)]
 
 
-@pytest.mark.parametrize("dense_states", [DENSE_STATES, 0])
-def test_nothing_is_credited_without_a_click(spark, dense_states):
+@pytest.mark.parametrize("categories, devices, length", [(1000, 600, 10), (40, 2, 3000)])
+def test_attribution_equals_inverting_the_chain(spark, categories, devices, length):
+    paths = np.random.default_rng(0).integers(categories, size=(devices, length))
+    start, click, records = categories, categories + 1, []
+    steps = np.zeros((categories + 3, categories + 3))
+    for device, path in enumerate(paths):
+        records += (record(uuid=f"u{device}", apptype=str(kind)) for kind in path)
+        if device % 3 == 0:
+            records.append(record(uuid=f"u{device}", requestmode="3"))
+        np.add.at(steps, ([start, *path], [*path, click + bool(device % 3)]), 1)
+    visits = np.linalg.inv(np.eye(len(steps)) - steps / np.maximum(steps.sum(1, keepdims=True), 1))
+    effects = visits[start] / visits.diagonal() * visits[:, click] / visits[start, click]
+    found = removal_effects(archive_of(spark, records)).select("apptype", "removal_effect")
+    expected = {str(kind): effects[kind] for kind in np.unique(paths)}
+    assert dict(tuples(found)) == pytest.approx(expected, rel=1e-8)
+
+
+def test_nothing_is_credited_without_a_click(spark):
     shows = archive_of(spark, [record(apptype="news"), record(apptype="news"), record(apptype="")])
-    assert tuples(removal_effects(shows, dense_states)) == [("", 1, 0, 0), ("news", 2, 0, 0)]
+    assert tuples(removal_effects(shows)) == [("", 1, 0, 0), ("news", 2, 0, 0)]
 
 
 def test_a_gateway_or_a_placeholder_id_connects_nobody(spark):
