@@ -1,9 +1,10 @@
 """Aggregates that many reports share."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 # The names under which reports show their figures, and the column of a record that each adds up.
 FIGURES = {
@@ -47,5 +48,23 @@ def roll_up(finest: DataFrame, grains: Mapping[str, str], *aggregates: Column) -
     """
     levels = F.lit([*reversed(grains.values()), "total"])
     grain = levels[F.bit_count(F.grouping_id())].alias("grain")
-    rolled = finest.rollup(*grains).agg(*aggregates, grain)
+    rolled = _subtotals(_with_blank_row(finest).rollup(*grains), len(grains), *aggregates, grain)
     return rolled.select("grain", *rolled.columns[:-1])
+
+
+def cube(finest: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Subtotals for every subset of `keys`, from rows that are already aggregated by them all."""
+    return _subtotals(_with_blank_row(finest).cube(*keys), len(keys), *aggregates)
+
+
+def _with_blank_row(finest: DataFrame) -> DataFrame:
+    """Spark gives an empty table no grand total, so a row of zeros is added to make sure of one."""
+    numbers = (field for field in finest.schema if isinstance(field.dataType, NumericType))
+    zeros = (F.lit(0).cast(field.dataType).alias(field.name) for field in numbers)
+    blank = finest.sparkSession.range(0, 1, numPartitions=1).select(*zeros)
+    return finest.withColumn("_real", F.lit(True)).unionByName(blank, allowMissingColumns=True)
+
+
+def _subtotals(groups: GroupedData, n_keys: int, *aggregates: Column) -> DataFrame:
+    wanted = F.bool_or("_real") | (F.bit_count(F.grouping_id()) == n_keys)
+    return groups.agg(*aggregates, wanted.alias("_wanted")).where("_wanted").drop("_wanted")

@@ -3,4 +3,3 @@ SELECT CASE grouping(provincename, cityname, district)
        provincename, cityname, district, $delivery
 FROM archive
 GROUP BY ROLLUP (provincename, cityname, district)
-HAVING records > 0

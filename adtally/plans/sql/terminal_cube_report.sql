@@ -1,4 +1,3 @@
 SELECT ispid, networkmannerid, client, devicetype, $delivery
 FROM archive
 GROUP BY CUBE (ispid, networkmannerid, client, devicetype)
-HAVING records > 0

@@ -3,5 +3,5 @@ count(*) FILTER (bid) AS bids,
 count(*) FILTER (won) AS wins,
 count(*) FILTER (shown) AS shows,
 count(*) FILTER (clicked) AS clicks,
-sum(payment) AS payment,
-sum(cost) AS cost
+coalesce(sum(payment), 0) AS payment,
+coalesce(sum(cost), 0) AS cost

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.text import as_number
 from adtally.operators.records import keep
-from adtally.operators.totals import figures, most_frequent, roll_up, sums
+from adtally.operators.totals import cube, figures, most_frequent, roll_up, sums
 
 REGION_GRAINS = {"provincename": "province", "cityname": "city", "district": "district"}
 TERMINAL = ("ispid", "networkmannerid", "client", "devicetype")
@@ -22,7 +22,7 @@ def by_terminal(records: DataFrame) -> DataFrame:
     """Delivery and money for every combination of carrier, network, system and device type."""
     # The cube copies its input 16 times, so it gets the finest totals and not the records.
     finest = records.groupBy(*TERMINAL).agg(*figures(*DELIVERY))
-    return finest.cube(*TERMINAL).agg(*sums(*DELIVERY))
+    return cube(finest, TERMINAL, *sums(*DELIVERY))
 
 
 def by_app(records: DataFrame) -> DataFrame:

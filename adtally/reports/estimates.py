@@ -35,7 +35,8 @@ def reach_rollup(records: DataFrame) -> DataFrame:
     """The people reached per creative, order, advertiser and platform, from one sketch per ad."""
     shows = keep(records, SHOW_TO_USER)
     ads = shows.groupBy(*AD).agg(*figures("shows"), user_sketch().alias("users"))
-    return roll_up(ads, AD_GRAINS, *sums("shows"), _reach(F.col("users")).alias("reach"))
+    reach = _reach(F.col("users")).alias("reach")
+    return roll_up(ads, AD_GRAINS, *sums("shows"), reach).where("shows > 0")
 
 
 def daily_sketches(records: DataFrame) -> DataFrame:
