@@ -48,6 +48,15 @@ def ad_prefixes() -> Column:
     return F.explode(F.array(*run_together, *kept_apart))
 
 
+def stored_uuid() -> Column:
+    """The uuid in a `row_key` that is stored with its `kind` and ad; null for any other."""
+    key, kind = F.col("row_key"), F.col("kind")
+    head = F.when(kind == "show", KEY_PREFIXES["show"]).when(kind == "click", KEY_PREFIXES["click"])
+    kept_apart = F.concat(*(F.concat(name, F.lit(",")) for name in ("kind", *AD)))
+    prefix = F.when(key.startswith(head), F.concat(head, *AD)).otherwise(kept_apart)
+    return F.when(key.startswith(prefix), F.substr(key, F.length(prefix) + 1))
+
+
 @cache
 def record_digest() -> Column:
     """The SHA-256 of a record that was read from a line, and so has no commas in its fields."""

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.jobs.margins import MarginFeed
-from adtally.operators.first_seen import first_sightings, flag_firsts, log_order, without_known
+from adtally.operators.first_seen import (
+    first_sightings,
+    flag_firsts,
+    log_order,
+    once_per_key,
+    without_known,
+)
 from adtally.operators.lines import accepted, check_lines, checked_once, faulty
 from adtally.reports.hourly import hourly_sums, priced, with_new_audience
-from adtally.reports.sql_reports import DOCUMENTS_SQL, ReportSet, log_table, log_view, run_sql
+from adtally.reports.sql_reports import DOCUMENTS_SQL, ReportSet, log_table, run_sql
 from adtally.rules import Rules
 from adtally.schema import GROUP, LINE_ID, ddl
 from adtally.stores.dated_table import PARTITION, DatedTable, gathered_by_date
@@ -36,7 +42,7 @@ def store_log_table(lines: DataFrame, known_keys: DataFrame, path: str) -> Dated
     """Write the 58-column log `table` and the `quarantine` under `path`."""
     with checked_once(lines, keep_lines=True) as checked:
         records = _screened(checked, path)
-        flagged = _flagged(records, _new_sightings(records, known_keys))
+        flagged = _flagged(records, without_known(_sightings(records, "line"), known_keys))
         # Lines are split into all their fields only after the last shuffle and sort.
         rows = log_table(gathered_by_date(flagged), *LINE_ID, PARTITION)
         table = DatedTable(lines.sparkSession, f"{path}/table", ddl(rows.drop(PARTITION).schema))
@@ -70,8 +76,8 @@ def run_reports(
         records = _screened(checked, path)
         if not keep_lines:
             records = _with_text(records, lines)
-        with log_view(log_table(_flagged(records, _new_sightings(records, known_keys)))):
-            plans = {name: lines.sparkSession.sql(sql) for name, sql in reports.items()}
+        table = log_table(_flagged(records, _new_sightings(records, known_keys)))
+        plans = {name: run_sql(table, sql) for name, sql in reports.items()}
         return {name: write_table(rows, f"{path}/reports/{name}") for name, rows in plans.items()}
 
 
@@ -107,10 +113,14 @@ def _with_text(records: DataFrame, lines: DataFrame) -> DataFrame:
     return records.drop("line").join(texts, list(LINE_ID), "left")
 
 
+def _sightings(records: DataFrame, tie_break: str) -> DataFrame:
+    return first_sightings(records, log_order(tie_break, *LINE_ID), [*LINE_ID, *GROUP])
+
+
 def _new_sightings(
     records: DataFrame, known_keys: DataFrame | None, tie_break: str = "line"
 ) -> DataFrame:
-    sightings = first_sightings(records, log_order(tie_break, *LINE_ID), [*LINE_ID, *GROUP])
+    sightings = once_per_key(_sightings(records, tie_break))
     return sightings if known_keys is None else without_known(sightings, known_keys)
 
 

@@ -11,12 +11,17 @@ from adtally.session import materialize
 
 def starting_with(texts: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The distinct `texts` that begin with one of the `prefixes`. Both have a single column."""
+    return prefixes_of(texts, prefixes).drop("affix").distinct()
+
+
+def prefixes_of(texts: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Each of the `texts` with every one of the `prefixes` that it begins with, as `affix`."""
     return _matching(texts, prefixes, F.left)
 
 
 def ending_with(texts: DataFrame, suffixes: DataFrame) -> DataFrame:
     """The distinct `texts` that end in one of the `suffixes`. Both have a single column."""
-    return _matching(texts, suffixes, F.right)
+    return _matching(texts, suffixes, F.right).drop("affix").distinct()
 
 
 def _matching(texts: DataFrame, affixes: DataFrame, cut: Callable[[str, str], Column]) -> DataFrame:
@@ -29,4 +34,4 @@ def _matching(texts: DataFrame, affixes: DataFrame, cut: Callable[[str, str], Co
         .where(F.col("length") <= F.length(text))
         .select(text, cut(text, "length").alias("affix"))
     )
-    return look_up(pieces, affixes, ["affix"]).where("found").select(text).distinct()
+    return look_up(pieces, affixes, ["affix"]).where("found").select(text, "affix")

@@ -34,6 +34,11 @@ def first_sightings(
     return _first_by(keyed, "audience").select(both_keys(F.col("audience")), "position", *carry)
 
 
+def once_per_key(sightings: DataFrame) -> DataFrame:
+    """The first sighting of each `row_key`, since one ad's show key can spell another's click key."""
+    return first_rows(sightings.repartition("row_key"), ["row_key"], ["position"])
+
+
 def without_known(sightings: DataFrame, known: DataFrame) -> DataFrame:
     """The sightings whose `row_key` is not among the known ones.
 

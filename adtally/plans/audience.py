@@ -10,11 +10,10 @@ from adtally.operators.bloom import build_filter
 from adtally.operators.first_seen import first_sightings
 from adtally.operators.lines import accepted, check_lines
 from adtally.operators.records import keep
-from adtally.plans.workspace import starting_state
+from adtally.plans.workspace import empty_state, starting_state
 from adtally.reports import audience, estimates, feeds
 from adtally.session import work_folder
 from adtally.sources.tables import archive, pending_lines, read_table
-from adtally.stores.audience_state import AudienceState
 from adtally.stores.plain import write_table
 
 ACTIVE_SINCE = "2024-03-25"
@@ -43,7 +42,7 @@ def audience_state_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_audience_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a state for the corrected rules from the archive, and return its keys."""
-    state = AudienceState(spark, work_folder(spark, "audience"))
+    state = empty_state(spark)
     seed_corrected_audience(state, archive(spark, data_dir))
     return state.read().select("row_key", "written_at")
 
@@ -58,10 +57,9 @@ def retire_ended_ads(spark: SparkSession, data_dir: str, since: str = ACTIVE_SIN
 
 
 def forget_idle_devices(spark: SparkSession, data_dir: str, since: str = ACTIVE_SINCE) -> DataFrame:
-    """Erase the devices last seen before the day `since` from the state, and return the rest."""
-    state = starting_state(spark, data_dir)
-    last_seen = archive(spark, data_dir).groupBy("uuid").agg(F.max("day").alias("day"))
-    state.forget(last_seen.where(F.col("day") < date.fromisoformat(since)))
+    """Erase the devices without a record from the day `since` on, and return the other keys."""
+    state, records = starting_state(spark, data_dir), archive(spark, data_dir)
+    state.forget_all_but(keep(records, F.col("day") >= date.fromisoformat(since)), ads=records)
     return state.read().select("row_key", "written_at")
 
 

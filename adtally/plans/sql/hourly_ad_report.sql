@@ -1,11 +1,15 @@
-WITH numbered AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY show_key ORDER BY requestdate = '', requestdate, sessionid, line) AS turn
+WITH numbered AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY requestdate = '', requestdate, sessionid, line) AS turn
     FROM pending
+),
+credits AS (
+    SELECT min(turn) AS turn, arg_min(kind, turn) AS kind
+    FROM (SELECT turn, unnest([show_key, click_key]) AS key, unnest(['show', 'click']) AS kind FROM numbered)
+    WHERE key NOT IN (SELECT row_key FROM audience_keys)
+    GROUP BY key
 )
 SELECT advertisersid, adorderid, adcreativeid, reqdate, reqhour, $eight_sums,
-       count(*) FILTER (turn = 1 AND show_key NOT IN (SELECT row_key FROM audience_keys)) AS newaudiencesum,
-       count(*) FILTER (turn = 1 AND click_key NOT IN (SELECT row_key FROM audience_keys))
-           AS newclickaudiencesum
+       count(*) FILTER (turn IN (SELECT turn FROM credits WHERE kind = 'show')) AS newaudiencesum,
+       count(*) FILTER (turn IN (SELECT turn FROM credits WHERE kind = 'click')) AS newclickaudiencesum
 FROM numbered
-GROUP BY ALL
+GROUP BY advertisersid, adorderid, adcreativeid, reqdate, reqhour

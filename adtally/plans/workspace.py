@@ -20,9 +20,14 @@ def empty_store(spark: SparkSession) -> ReportStore:
     return ReportStore(spark, work_folder(spark, "reports"))
 
 
+def empty_state(spark: SparkSession) -> AudienceState:
+    """A new audience state."""
+    return AudienceState(spark, work_folder(spark, "audience"))
+
+
 def starting_state(spark: SparkSession, data_dir: str) -> AudienceState:
     """A new audience state that holds the stored keys."""
-    state = AudienceState(spark, work_folder(spark, "audience"))
+    state = empty_state(spark)
     state.take_over(read_table(spark, data_dir, "audience_keys"))
     return state
 

@@ -13,6 +13,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # A compaction in the background then shares the executors with the batches.
+    "spark.scheduler.mode": "FAIR",
     # Noting the Python line behind every column takes more calls into the JVM than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

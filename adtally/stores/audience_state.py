@@ -1,24 +1,33 @@
 """The first-seen state that the batch job and the stream share."""
 
+import logging
 import math
 import secrets
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.keys import ad_prefixes
-from adtally.operators.affixes import ending_with, starting_with
-from adtally.operators.first_seen import without_known
+from adtally.operators.first_seen import once_per_key, without_known
 from adtally.operators.joins import narrowed
+from adtally.operators.key_owners import (
+    UNMISTAKABLE_UUID,
+    keys_of_ads,
+    keys_of_devices,
+    keys_of_other_devices,
+)
+from adtally.operators.key_ranges import near_keys_of
 from adtally.operators.ranking import first_rows
 from adtally.rules import Rules
 from adtally.schema import AD, GROUP, text_columns
 from adtally.session import materialize, settings
 from adtally.stores.batch_table import BATCHES_PER_COMPACTION, BatchTable, Parts
 
+logger = logging.getLogger(__name__)
+
 # Keys that were taken over from elsewhere have only the first two columns.
 SCHEMA = (
     "row_key string, written_at timestamp, "
@@ -28,6 +37,10 @@ BUCKET_BYTES = 256 << 20
 # Beyond this many recent batches it pays to pick out the keys of the next one before the shuffle.
 FEW_BATCHES = 8
 
+# About what a stored key takes.
+_KEY_BYTES = 32
+# Keys of one ad share at least this many characters, unless its ids are empty or odd.
+_AD_CHARACTERS = 12
 _SPELLING_PREFIX = "_keys="
 # Lets a merge join rely on the order within the buckets, each of which is a single file.
 _TRUST_BUCKET_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
@@ -37,9 +50,10 @@ class AudienceState(BatchTable):
     """Every show key and click key ever seen, with the job, source and group it is credited to.
 
     The table comes into being with its first write. It grows without bound while batches do not, so
-    its bulk is kept in sorted buckets, which a batch is merged with where they lie. Only the batch
-    and the recent keys are shuffled. Those move into the buckets after `compact_after` batches, or
-    as soon as they outgrow both `recent_bytes` and a quarter of the bulk.
+    its bulk is kept in a few runs of sorted buckets, which a batch is merged with where they lie.
+    Keys begin with their ad, so the batch reads only the pages that hold the keys of its own ads.
+    Only the batch and the recent keys are shuffled. Those become a new run after `compact_after`
+    batches or `recent_bytes`, in the background, while further batches go on.
 
     Jobs may run at the same time, and take no lock. If two meet a new key at once, both add it; the
     earlier one gets the credit, and the next compaction drops the other.
@@ -57,6 +71,7 @@ class AudienceState(BatchTable):
         super().__init__(spark, path, SCHEMA, compact_after)
         self.retired = BatchTable(spark, f"{path}/retired", SCHEMA)
         self.recent_bytes = recent_bytes
+        self._compaction: Thread | None = None
 
     def reserve_for(self, rules: Rules) -> None:
         """Raise if a job has used other rules here, whose keys would all be taken for unseen."""
@@ -67,7 +82,11 @@ class AudienceState(BatchTable):
 
     def take_over(self, keys: DataFrame) -> None:
         """Add the keys of another state: unique `row_key` values with their `written_at`."""
-        self._claim(f"taken-over-{uuid.uuid4().hex}", keys.select("row_key", "written_at"))
+        keys, parts = keys.select("row_key", "written_at"), self.parts()
+        if not parts.current and keys.count() * _KEY_BYTES > self.recent_bytes:
+            self._supersede(parts, [], self.read(parts).unionByName(keys, allowMissingColumns=True))
+        else:
+            self._claim(f"taken-over-{uuid.uuid4().hex}", keys)
 
     def add(self, batch_id: str, job: str, sightings: DataFrame) -> None:
         """Add those `first_sightings` whose key is unseen. `read_batch` then tells which they were.
@@ -75,19 +94,23 @@ class AudienceState(BatchTable):
         A replayed batch keeps the keys that it added the first time, so it neither adds them twice
         nor mistakes its own for known ones.
         """
-        # One ad's show key can spell another's click key, and the state holds a key only once.
-        unique = first_rows(sightings.repartition("row_key"), ["row_key"], ["position"])
-        stamped = unique.withColumns({"written_at": F.current_timestamp(), "job": F.lit(job)})
-        self._claim(batch_id, stamped.drop("position"))
+        stamp = {"written_at": F.current_timestamp(), "job": F.lit(job)}
+        self._claim(batch_id, once_per_key(sightings).withColumns(stamp).drop("position"))
 
     def unseen(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose `row_key` is not in the state."""
         parts = self.parts()
-        recent = self._scan(parts.batches)
-        if len(parts.batches) > FEW_BATCHES:
+        recent, runs = self._scan(parts.batches), list(map(self._bucketed_keys, parts.compacted))
+        if runs or len(parts.batches) > FEW_BATCHES:
             candidates = materialize(candidates)
+        if len(parts.batches) > FEW_BATCHES:
             recent = narrowed(recent, candidates, ["row_key"])
-        for known in (recent, *map(self._bucketed_keys, parts.compacted)):
+        if runs:
+            ad = [name for name in ("kind", *AD) if name in candidates.columns]
+            beginning = F.left("row_key", F.lit(_AD_CHARACTERS))
+            in_reach = near_keys_of(candidates, "row_key", [*ad, beginning])
+            runs = [run.where(in_reach) for run in runs]
+        for known in (recent, *runs):
             candidates = without_known(candidates, known)
         return candidates
 
@@ -104,25 +127,58 @@ class AudienceState(BatchTable):
         """
 
         def running(keys: DataFrame) -> DataFrame:
-            prefixes = running_ads.select(*AD).distinct().select(ad_prefixes())
-            ended = without_known(keys, starting_with(keys.select("row_key"), prefixes))
+            ended = without_known(keys, keys_of_ads(keys, running_ads))
             batch_id = f"ended-{uuid.uuid4().hex}"
             self.retired.append(batch_id, ended)
             return without_known(keys, self.retired.read_batch(batch_id))
 
         self.rewrite(running)
 
-    def forget(self, devices: DataFrame) -> None:
-        """Erase the keys, retired or not, that end in a `uuid` of the `devices`.
+    def forget(self, devices: DataFrame, ads: DataFrame | None = None) -> None:
+        """Erase the keys, retired or not, of every `uuid` of the `devices`.
+
+        A key that was taken over is matched with a short uuid only if its ad is known, from `ads`
+        or from the state itself. Keys that `credits` reads stay under a name that cannot be traced,
+        so past figures do not change. The old keys are gone from storage once the superseded
+        folders have been expired.
+        """
+        short = devices.where(F.length("uuid").between(1, UNMISTAKABLE_UUID - 1))
+        if ads is None and not short.isEmpty():
+            logger.warning("without a list of ads, short uuids may stay in keys that were taken over")
+        self._erase(keys_of_devices, devices, ads)
+
+    def forget_all_but(self, devices: DataFrame, ads: DataFrame | None = None) -> None:
+        """Like `forget`, but erase every device that is not listed. Keys without a uuid stay."""
+        self._erase(keys_of_other_devices, devices, ads)
 
-        Those that `credits` reads stay under a name that cannot be traced, so past figures do not
-        change. The old keys are gone from storage once the superseded folders have been expired.
+    def compact(self) -> None:
+        """Merge the recent keys into a run of buckets, with those runs that are not much larger.
+
+        Each run is thus over twice as large as the next, and a key is rewritten only a few times.
         """
-        ids = materialize(devices.select("uuid").where("uuid != ''"))
+        self.await_compaction()
+        self._merge_runs(self.parts())
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        self.await_compaction()
+        super().rewrite(change)
+
+    def await_compaction(self) -> None:
+        """Wait for the compaction that a batch has set off, if one is still running."""
+        if self._compaction:
+            self._compaction.join()
+
+    def _erase(
+        self, choose: Callable[..., DataFrame], devices: DataFrame, ads: DataFrame | None
+    ) -> None:
+        ids = materialize(devices.select("uuid").where("uuid != ''").distinct())
+        own_ads = self.read().union(self.retired.read()).select(*AD)
+        all_ads = own_ads if ads is None else own_ads.union(ads.select(*AD))
+        known_ads = materialize(all_ads.dropna().distinct())
         untraceable = F.sha2(F.concat(F.lit(secrets.token_hex()), "row_key"), 256)
 
         def erased(keys: DataFrame, bears_on_credits: Column) -> DataFrame:
-            wanted = ending_with(keys.select("row_key"), ids).withColumn("erase", F.lit(True))
+            wanted = choose(keys, ids, known_ads).distinct().withColumn("erase", F.lit(True))
             return (
                 keys.join(wanted.hint("merge"), "row_key", "left")
                 .where(F.col("erase").isNull() | bears_on_credits)
@@ -134,27 +190,42 @@ class AudienceState(BatchTable):
         if self.retired.parts().current:
             self.retired.rewrite(lambda keys: erased(keys, F.lit(True)))
 
-    def compact(self) -> None:
-        """Merge the recent keys into the buckets."""
-        if self.batch_ids():
-            self.rewrite(lambda keys: keys)
-
     def _claim(self, batch_id: str, candidates: DataFrame) -> None:
-        if self.has(batch_id):
-            return
-        # Ahead of `append`, so that this batch is already merged with the new buckets.
-        self._compact_if_due()
-        with settings(candidates.sparkSession, _TRUST_BUCKET_ORDER):
-            self.append(batch_id, self.unseen(candidates))
+        if not self.has(batch_id):
+            with settings(candidates.sparkSession, _TRUST_BUCKET_ORDER):
+                self.append(batch_id, self.unseen(candidates))
 
     def _needs_compaction(self, parts: Parts) -> bool:
-        allowance = max(self.recent_bytes, self._size(parts.compacted) / 4)
-        return super()._needs_compaction(parts) or self._size(parts.batches) > allowance
+        return super()._needs_compaction(parts) or self._size(parts.batches) > self.recent_bytes
+
+    def _compact_if_due(self) -> None:
+        running = self._compaction and self._compaction.is_alive()
+        if not running and self._needs_compaction(parts := self.parts()):
+            self._compaction = Thread(target=self._merge_beside_batches, args=[parts], daemon=False)
+            self._compaction.start()
+
+    def _merge_beside_batches(self, parts: Parts) -> None:
+        # In a pool of its own, a long compaction leaves half of the executors to the batches.
+        self.spark.sparkContext.setLocalProperty("spark.scheduler.pool", "compaction")
+        try:
+            self._merge_runs(parts)
+        except FileExistsError:
+            logger.info("another job has just compacted %s", self.folder.path)
+
+    def _merge_runs(self, parts: Parts) -> None:
+        merged, size = parts.batches, self._size(parts.batches)
+        for run in reversed(parts.compacted):
+            if self.folder.size(run) > 2 * size:
+                break
+            merged, size = [run, *merged], size + self.folder.size(run)
+        if parts.batches:
+            self._supersede(parts, merged, self._scan(merged))
 
     def _write_compacted(self, rows: DataFrame, name: str) -> None:
         fewest = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        buckets = min(max(fewest, math.ceil(self.size() / BUCKET_BYTES)), most)
+        size = self.size() or rows.count() * _KEY_BYTES
+        buckets = min(max(fewest, math.ceil(size / BUCKET_BYTES)), most)
         keys = _earliest_claims(rows.repartition(buckets, "row_key"))
         writer = keys.write.bucketBy(buckets, "row_key").sortBy("row_key")
         with self._catalog_entry() as table:

@@ -89,6 +89,19 @@ def test_a_forgotten_device_leaves_its_figures_but_not_its_id(spark, tmp_path):
     assert platform.new_audience() == {"7": 3, "8": 0}
 
 
+@pytest.mark.parametrize("rules", [STANDARD, CORRECTED])
+def test_a_uuid_that_ends_another_erases_only_its_own_keys(spark, tmp_path, rules):
+    platform, long_id = Platform(spark, tmp_path, rules), "0123456789abcdef"
+    older = ["ASS7200001200001", "ASS7200001200001x1", "ASS999x1"]
+    platform.take_over(*older, "ASS72000012000011", f"ASS999{long_id}")
+    platform.show(("7", "u1"), ("8", "1"), ("8", ""))
+    before = set(keys_of(platform.state))
+    platform.state.forget(frame(spark, [("1",), (long_id,)], "uuid string"))
+    own = {"ASS82000012000011", "ASSClick82000012000011", "show,8,200001,200001,1"} & before
+    assert before - set(keys_of(platform.state)) == {"ASS72000012000011", f"ASS999{long_id}", *own}
+    assert own
+
+
 def test_a_state_serves_one_set_of_rules(spark, tmp_path):
     Platform(spark, tmp_path).show(("7", "u1"))
     switched = Platform(spark, tmp_path, CORRECTED)

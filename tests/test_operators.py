@@ -14,6 +14,7 @@ from adtally.operators.bloom import build_filter, probe_filter
 from adtally.operators.components import connected_components
 from adtally.operators.first_seen import first_sightings, log_order
 from adtally.operators.joins import fits_broadcast, look_up
+from adtally.operators.key_ranges import near_keys_of
 from adtally.operators.lines import checked_once
 from adtally.operators.median import exact_median
 from adtally.operators.overlap import shared_members
@@ -189,3 +190,12 @@ def test_under_the_corrected_rules_only_events_make_audience(spark):
     lines += [line(advertisersid="1", adorderid="23"), line(advertisersid="12", adorderid="3")]
     expected = [("click", 3), ("show", 2), ("show", 4), ("show", 5)]
     assert sightings(spark, lines, CORRECTED) == expected
+
+
+def test_key_ranges_hold_every_wanted_key_and_skip_the_wide_gaps(spark):
+    keys = spark.range(10_000).select(F.format_string("%04d", "id").alias("key"), "id")
+    wanted = keys.where("id % 1000 < 200 AND id % 7 = 0")
+    near = keys.where(near_keys_of(wanted, "key", ["id"]))
+    assert wanted.subtract(near).isEmpty()
+    assert near.where("id % 1000 >= 200").isEmpty()
+    assert keys.where(near_keys_of(wanted.limit(0), "key", ["id"])).isEmpty()

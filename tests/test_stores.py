@@ -4,6 +4,7 @@ import json
 import math
 import shutil
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import PySparkException
@@ -189,6 +190,7 @@ def test_an_audience_key_is_new_once(spark, tmp_path, limit):
     state.add("second", "job", sightings(spark, "b", "c"))
     state.add("first", "job", sightings(spark, "a", "b", "a"))
     state.add("third", "job", sightings(spark, "a", "c", "d"))
+    state.await_compaction()
     added = [keys_of(state.read_batch(batch_id)) for batch_id in ("first", "second", "third")]
     assert added == [["a", "b"], ["c"], ["d"]]
     assert keys_of(state.read()) == ["a", "b", "c", "d"]
@@ -222,6 +224,52 @@ def test_the_compacted_state_is_neither_shuffled_nor_broadcast(spark, tmp_path):
     assert keys_of(unseen) == ["b"]
 
 
+def many_keys(spark, count):
+    """Keys of a hundred ads, from ASS100 to ASS199."""
+    key = F.format_string("ASS%d200001200001-%x", 100 + F.col("id") % 100, F.xxhash64("id"))
+    return spark.range(count).select(key.alias("row_key"), F.now().alias("written_at"))
+
+
+def test_a_batch_of_few_ads_reads_a_small_part_of_the_state(spark, tmp_path):
+    state = AudienceState(spark, str(tmp_path), recent_bytes=1000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}):
+        state.take_over(many_keys(spark, 1_000_000))
+        assert state.parts() == (["compacted-00000001"], [], [])
+        new = ["ASS150200001200001-new", "ASS199200001200001-new"]
+        unseen = state.unseen(sightings(spark, many_keys(spark, 1).first().row_key, *new))
+        assert sorted(row.row_key for row in unseen.collect()) == new
+    scan = unseen._jdf.queryExecution().executedPlan().collectLeaves().last()
+    assert "Bucketed: true" in scan.toString()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 150_000
+
+
+def test_a_compaction_leaves_the_much_larger_runs_alone(spark, tmp_path):
+    state = AudienceState(spark, str(tmp_path))
+    state.take_over(many_keys(spark, 20_000))
+    state.compact()
+    for key in "ab":
+        state.add(key, "job", sightings(spark, "a", key, many_keys(spark, 1).first().row_key))
+        state.compact()
+    assert state.parts().current == ["compacted-00000001", "compacted-00000003"]
+    assert keys_of(state.credits()) == ["a", "b"]
+
+
+def test_batches_go_on_while_the_state_is_compacted(spark, tmp_path):
+    state, may_finish = AudienceState(spark, str(tmp_path), compact_after=0), Event()
+
+    def slow(rows, name, write=state._write_compacted):
+        assert may_finish.wait(timeout=120)
+        write(rows, name)
+
+    state._write_compacted = slow
+    for key in "abc":
+        state.add(key, "job", sightings(spark, "a", key))
+    may_finish.set()
+    state.await_compaction()
+    assert state.batch_ids() == ["b", "c"]
+    assert keys_of(state.read()) == ["a", "b", "c"]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1000, 0])
 def test_a_small_batch_picks_its_keys_out_of_many_recent_ones(
     spark, tmp_path, monkeypatch, broadcast_bytes
