@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.jobs.margins import MarginFeed
+from adtally.jobs.margins import MarginFeed, MarginHistory
 from adtally.jobs.offline import FILES_PER_BATCH, OfflineReportJob
 from adtally.jobs.reporter import Reporter
 from adtally.plans.catalog import PLANS
@@ -19,7 +19,8 @@ from adtally.rules import CORRECTED, STANDARD
 from adtally.session import build_session
 from adtally.sources.log_folder import LogFolder
 from adtally.sources.margin_service import fetch_document
-from adtally.sources.messages import subscribe, watch_messages
+from adtally.sources.messages import KAFKA_SCHEME, Subscription, watch_messages
+from adtally.stores.archive import RecordArchive
 from adtally.stores.audience_state import AudienceState
 from adtally.stores.batch_table import BatchTable
 from adtally.stores.documents import DocumentSink
@@ -28,10 +29,16 @@ from adtally.stores.report_store import ReportStore
 from adtally.streaming.audience import HourlyReach, NewAudience
 from adtally.streaming.base import StreamJob
 from adtally.streaming.billing import LiveBilling
-from adtally.streaming.event_time import DISORDER, ClickShowJoin, SlidingClickRate, UserVisits
+from adtally.streaming.event_time import ClickShowJoin, SlidingClickRate, UserVisits
 from adtally.streaming.intake import LateCorrections, MessageTriage, RecordDeduplication
 from adtally.streaming.progress import logging_progress
-from adtally.streaming.reports import BATCH_INTERVAL, LogFolderTotals, MinutePartials, ReportStream
+from adtally.streaming.reports import (
+    BATCH_INTERVAL,
+    LogFolderTotals,
+    MinutePartials,
+    ReportStream,
+    TopicConsumer,
+)
 
 RULES = {"standard": STANDARD, "corrected": CORRECTED}
 MONITORS = {
@@ -60,13 +67,15 @@ def offline(args: Namespace) -> None:
     """Report every pending log file of a folder and mark it done."""
     spark = _session(args)
     logs = LogFolder(spark, args.folder)
-    job = OfflineReportJob(logs, _reporter(spark, args), files_per_batch=args.files_per_batch)
+    reporter = _reporter(spark, args, logs.listing)
+    job = OfflineReportJob(logs, reporter, files_per_batch=args.files_per_batch)
     print(f"reported {job.run()} files")
 
 
 def stream(args: Namespace) -> None:
     """Report log messages in micro-batches, resuming where the last run stopped."""
-    _follow(ReportStream(_reporter(_session(args), args)), args)
+    reporter, subscription = _reporter(_session(args), args), _subscription(args)
+    _follow(TopicConsumer(reporter, subscription) if subscription else ReportStream(reporter), args)
 
 
 def monitor(args: Namespace) -> None:
@@ -85,7 +94,7 @@ def totals(args: Namespace) -> None:
 
 
 def summary(args: Namespace) -> None:
-    """Write what is stored of each file or micro-batch: documents, rejects, cost and new keys."""
+    """Write what is stored of each file or minute: documents, rejects, cost and new keys."""
     write_table(_stored(args).source_summary(), args.output)
 
 
@@ -94,6 +103,12 @@ def export(args: Namespace) -> None:
     write_table(BatchTable(_session(args), args.table).read(), args.output)
 
 
+def archive(args: Namespace) -> None:
+    """Load the lines of done logs into the archive of records, each file once."""
+    spark = _session(args)
+    print(f"archived {RecordArchive(spark, args.archive).load(spark.read.parquet(args.lines))} lines")
+
+
 def import_keys(args: Namespace) -> None:
     """Add a Parquet table of `row_key`, and of `written_at` if known, to an audience state."""
     spark = _session(args)
@@ -112,7 +127,9 @@ def retire(args: Namespace) -> None:
 def forget(args: Namespace) -> None:
     """Erase devices from an audience state. Figures that were reported stay as they are."""
     spark = _session(args)
-    AudienceState(spark, args.state).forget(spark.read.parquet(args.devices))
+    state = AudienceState(spark, args.state)
+    erase = state.forget_all_but if args.all_but else state.forget
+    erase(spark.read.parquet(args.devices), spark.read.parquet(args.ads) if args.ads else None)
 
 
 def compact(args: Namespace) -> None:
@@ -180,6 +197,10 @@ def _parser() -> ArgumentParser:
     sub.add_argument("table", help="such as STORE/documents or STORE/quarantine")
     sub.add_argument("output", help="a path that does not exist yet")
 
+    sub = add(archive)
+    sub.add_argument("lines", help="Parquet of file_name, line_no and line")
+    sub.add_argument("archive", help="the folder of the archive")
+
     sub = add(import_keys)
     sub.add_argument("keys", help="the table of keys")
     _add_state(sub)
@@ -190,6 +211,8 @@ def _parser() -> ArgumentParser:
 
     sub = add(forget)
     sub.add_argument("devices", help="Parquet with the column uuid")
+    sub.add_argument("--all-but", action="store_true", help="erase all devices but the listed ones")
+    sub.add_argument("--ads", help="Parquet of the three ids of ads, for reading imported keys")
     _add_state(sub)
 
     _add_stores(add(compact))
@@ -220,7 +243,9 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     source.add_argument("--brokers", help="Kafka's bootstrap servers")
     source.add_argument("--messages", help="a folder in which Parquet files of messages arrive")
     source.add_argument("--logs", help="for folder-totals: a folder in which log files arrive")
-    parser.add_argument("--topics", nargs="+", help="the Kafka topics")
+    parser.add_argument("--topics", nargs="+", help="the topics to read; Kafka needs them")
+    parser.add_argument("--group", help="with --topics: the consumer group; by default the job's name")
+    parser.add_argument("--max-rows", type=int, help="with --topics: the most messages in a batch")
     _add_pairs(parser, "--source-option", "KEY=VALUE", "an option of the Kafka source")
     parser.add_argument("--interval", type=int, default=BATCH_INTERVAL, help="seconds per batch")
     parser.add_argument("--once", action="store_true", help="stop when the input runs out")
@@ -231,19 +256,14 @@ def _add_monitor_options(parser: ArgumentParser) -> None:
     parser.add_argument("--path", required=True, help="the folder of its checkpoint and tables")
     parser.add_argument("--margin-table", help="for billing: Parquet of advertiser_id and margin")
     parser.add_argument("--state", help="for new-audience: the folder of the audience state")
-    parser.add_argument(
-        "--disorder",
-        type=int,
-        default=DISORDER,
-        metavar="SECONDS",
-        help="for click-rate, visits and click-show: how far a partition may lag behind the others",
-    )
 
 
 def _add_reporter_options(parser: ArgumentParser) -> None:
     _add_stores(parser)
     parser.add_argument("--rules", choices=RULES, default="standard")
-    parser.add_argument("--margins", help="the address or file of the margin document")
+    margins = parser.add_mutually_exclusive_group()
+    margins.add_argument("--margins", help="the address or file of the margin document")
+    margins.add_argument("--margin-history", help="Parquet of all fetched margin documents")
     _add_pairs(parser, "--report", "NAME=FILE", "a file with SQL over the view adloginfo")
     parser.add_argument("--sink", metavar="FORMAT", help="a data source that gets the documents")
     _add_pairs(parser, "--sink-option", "KEY=VALUE", "an option of that data source")
@@ -270,12 +290,19 @@ def _stored(args: Namespace) -> Reporter:
     return Reporter(ReportStore(spark, args.store), AudienceState(spark, args.state))
 
 
-def _reporter(spark: SparkSession, args: Namespace) -> Reporter:
-    fetch = partial(fetch_document, spark, args.margins)
+def _reporter(
+    spark: SparkSession, args: Namespace, listing: Callable[[], DataFrame] | None = None
+) -> Reporter:
+    margins = None
+    if args.margins:
+        fetch = partial(fetch_document, spark, args.margins)
+        margins = MarginFeed(spark, f"{args.store}/margins", fetch)
+    elif args.margin_history:
+        margins = MarginHistory(partial(spark.read.parquet, args.margin_history), listing)
     return Reporter(
         ReportStore(spark, args.store),
         AudienceState(spark, args.state),
-        margins=MarginFeed(spark, f"{args.store}/margins", fetch) if args.margins else None,
+        margins=margins,
         reports=ReportSet({name: Path(file).read_text("utf-8") for name, file in args.report}),
         sink=DocumentSink(args.sink, dict(args.sink_option)) if args.sink else None,
         rules=RULES[args.rules],
@@ -290,17 +317,25 @@ def _monitor(spark: SparkSession, args: Namespace) -> StreamJob:
         return LiveBilling(spark, args.path, partial(spark.read.parquet, args.margin_table))
     if kind is NewAudience:
         return NewAudience(spark, args.path, AudienceState(spark, args.state))
-    if kind in (SlidingClickRate, UserVisits, ClickShowJoin):
-        return kind(spark, args.path, disorder=args.disorder)
     return kind(spark, args.path)
 
 
+def _subscription(args: Namespace) -> Subscription | None:
+    """Stored messages can stand in for a broker, for working off what is there."""
+    if not (args.messages and args.once):
+        _require_together("--brokers and --topics", args.brokers, args.topics)
+    if not args.topics:
+        return None
+    source = KAFKA_SCHEME + args.brokers if args.brokers else args.messages
+    group = args.group or getattr(args, "monitor", ReportStream.name)
+    return Subscription(source, group, args.topics, args.max_rows, dict(args.source_option))
+
+
 def _follow(job: StreamJob, args: Namespace) -> None:
     """Run a streaming job on the source that the options name."""
-    _require_together("--brokers and --topics", args.brokers, args.topics)
     _require_together("folder-totals and --logs", isinstance(job, LogFolderTotals), args.logs)
-    if args.brokers:
-        source = subscribe(job.spark, args.brokers, args.topics, dict(args.source_option))
+    if subscription := _subscription(args):
+        source = subscription.open(job.spark, f"{job.path}/queue")
     elif args.logs:
         source = LogFolder(job.spark, args.logs).watch()
     else:

@@ -43,6 +43,14 @@ def hour_of_day(seconds: Column) -> Column:
     return F.pmod(period_number(seconds, HOUR), HOURS_PER_DAY).cast("int")
 
 
+def minute_stamp(time: Column) -> Column:
+    """A timestamp as `yyyyMMddHHmm` in UTC, whatever the session's time zone."""
+    seconds = F.unix_seconds(time)
+    day = F.replace(day_of(seconds).cast("string"), F.lit("-"))
+    minute = F.pmod(period_number(seconds, MINUTE), HOUR // MINUTE)
+    return F.concat(day, F.lpad((100 * hour_of_day(seconds) + minute).cast("string"), 4, "0"))
+
+
 def report_day(reqdate: Column) -> Column:
     """The date that a real `yyyyMMdd` stands for; null for a missing or garbled one."""
     hyphenated = F.concat_ws("-", reqdate.substr(1, 4), reqdate.substr(5, 2), reqdate.substr(7, 2))

@@ -4,8 +4,14 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adtally.functions.money import grossed_up
+from adtally.operators.joins import look_up
+from adtally.operators.ranking import first_rows
+from adtally.reports.hourly import priced
 from adtally.reports.margins import latest_margins, margins_by_document
+from adtally.rules import Rules
 from adtally.session import materialize
 from adtally.sources.margin_service import ENTRY_SCHEMA, FETCH_ORDER, read_entries, usable_margins
 from adtally.stores.batch_table import BATCHES_PER_COMPACTION, BatchTable
@@ -14,6 +20,8 @@ from adtally.stores.plain import write_table
 
 logger = logging.getLogger(__name__)
 
+_END_OF_TIME = (1 << 63) - 1
+
 
 class MarginFeed:
     """The margins that the report jobs price by: for each batch, the last document of `fetch`.
@@ -40,6 +48,62 @@ class MarginFeed:
             logger.warning("%d margins for %s are no numbers", unreadable, batch_id)
         return usable_margins(entries).select("advertiser_id", "margin")
 
+    def price(self, batch_id: str, records: DataFrame, rules: Rules) -> DataFrame:
+        """The records of a batch with their `payment`."""
+        margins = self.margins_for(batch_id)
+        return records if margins is None else priced(records, margins, rules)
+
+
+class MarginHistory:
+    """Prices every record by the last response that was fetched before it came in.
+
+    A backlog is thus charged as if it had been reported at once, wherever batches are cut. A
+    message came in at its `arrived_at`, and a line at the `modified_at` that `listing` gives for
+    its `file_name`; a file that is not listed takes the very last response. Both functions are
+    called for every batch, so new margins take effect without a restart.
+    """
+
+    def __init__(
+        self, responses: Callable[[], DataFrame], listing: Callable[[], DataFrame] | None = None
+    ):
+        self.responses = responses
+        self.listing = listing
+
+    def price(self, batch_id: str, records: DataFrame, rules: Rules) -> DataFrame:
+        """The records of a batch with their `payment`, which is the cost without a good response."""
+        timed, fetched = self._timed(records), F.unix_micros("fetched_at").alias("fetched")
+        entries = materialize(read_entries(self._in_force_during(timed)))
+        in_force = F.when(F.lit(False), F.col("came_in"))
+        for time, good in sorted(entries.select(fetched, "good").distinct().collect(), reverse=True):
+            in_force = in_force.when(F.col("came_in") >= time, time if good else None)
+            if not good:
+                logger.warning("%s spans a bad margin document, where payment is cost", batch_id)
+        advertiser = F.col("advertiser_id").alias("advertisersid")
+        margins = usable_margins(entries).select(advertiser, fetched, "margin")
+        joined = look_up(timed.withColumn("fetched", in_force), margins, ["advertisersid", "fetched"])
+        at_cost = F.col("fetched").isNull() | (F.col("advertisersid") == "")
+        payment = grossed_up(F.col("cost"), F.when(at_cost, 0.0).otherwise(F.col("margin")), rules)
+        return joined.withColumn("payment", payment).select(records.columns)
+
+    def _timed(self, records: DataFrame) -> DataFrame:
+        """Add `came_in`, in microseconds."""
+        if "arrived_at" in records.columns:
+            return records.withColumn("came_in", F.unix_micros("arrived_at"))
+        if not self.listing:
+            return records.withColumn("came_in", F.lit(_END_OF_TIME))
+        files = self.listing().select(F.col("file_name").alias("source"), "modified_at")
+        came_in = F.coalesce(F.unix_micros("modified_at"), F.lit(_END_OF_TIME))
+        return look_up(records, files, ["source"]).withColumn("came_in", came_in)
+
+    def _in_force_during(self, timed: DataFrame) -> DataFrame:
+        fetched = F.unix_micros("fetched_at")
+        first, last = timed.agg(F.min("came_in"), F.max("came_in")).first()
+        responses = self.responses().where(fetched <= last)
+        since = responses.where(fetched <= first).agg(F.max(fetched)).first()[0]
+        if since is not None:
+            responses = responses.where(fetched >= since)
+        return first_rows(responses, ["fetched_at"], [F.desc("fetch_id")])
+
 
 class MarginDimension(KeyedTable):
     """Each advertiser's present margin, with the `fetch_id` of the document that it is from."""

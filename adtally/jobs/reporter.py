@@ -1,17 +1,17 @@
 """Reporting one batch of lines: the step that the batch job and the stream have in common."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.jobs.margins import MarginFeed
-from adtally.operators.first_seen import first_sightings, flag_firsts
+from adtally.jobs.margins import MarginFeed, MarginHistory
+from adtally.operators.first_seen import first_sightings, flag_firsts, once_per_key
 from adtally.operators.lines import accepted, checked_once, faulty
 from adtally.operators.ranking import Order
-from adtally.reports.hourly import hourly_sums, priced, with_new_audience
+from adtally.reports.hourly import hourly_sums, with_new_audience
 from adtally.reports.sql_reports import ReportSet, log_table, run_sql_per_source
 from adtally.rules import STANDARD, Rules
 from adtally.schema import GROUP, LOG_TABLE_SCHEMA, MESSAGE_ID, ddl, no_rows
@@ -27,7 +27,7 @@ class Batch:
 
     Attributes:
         lines: rows of `source` and `line`. Every source gets documents of its own.
-        sources: the names of all sources, also of those without lines.
+        sources: the names of all sources, also of those without lines; or None for those with.
         order: which of several lines with a new audience key is credited with it.
         min_fields: lines with fewer fields are dropped, and not even quarantined.
     """
@@ -35,7 +35,7 @@ class Batch:
     job: str
     id: str
     lines: DataFrame
-    sources: Sequence[str]
+    sources: Sequence[str] | None
     order: Order
     min_fields: int = 0
 
@@ -55,7 +55,7 @@ class Reporter:
 
     store: ReportStore
     audience: AudienceState
-    margins: MarginFeed | None = None
+    margins: MarginFeed | MarginHistory | None = None
     reports: ReportSet = field(default_factory=ReportSet)
     sink: DocumentSink | None = None
     rules: Rules = STANDARD
@@ -65,23 +65,26 @@ class Reporter:
         for name in self.reports:
             self._empty_result(name)
 
-    def report(self, batch: Batch) -> None:
-        """Write all outputs of a batch, from one reading of its lines."""
+    def report(self, batch: Batch, then: Callable[[DataFrame], object] | None = None) -> None:
+        """Write all outputs of a batch from one reading of its lines, and give `then` the same."""
         self.audience.reserve_for(self.rules)
-        margins = self.margins.margins_for(batch.id) if self.margins else None
         lines, has_sql = batch.lines, bool(self.reports)
         origin = [name for name in ("source", *MESSAGE_ID) if name in lines.columns]
         with checked_once(lines, self.rules, self.reports.named_fields(), has_sql) as checked:
+            records = priced = accepted(checked)
+            # Margins that cannot be fetched stop the batch before anything is written.
+            if self.margins:
+                priced = self.margins.price(batch.id, records, self.rules)
             rejects = faulty(checked, *origin).where(F.col("field_count") >= batch.min_fields)
             self.store.quarantine.append(batch.id, rejects)
-            records = accepted(checked)
-            sightings = first_sightings(records, batch.order, ["source", *GROUP], self.rules)
-            self.audience.add(batch.id, batch.job, sightings)
-            if margins is not None:
-                records = priced(records, margins, self.rules)
             if has_sql:
-                self._write_results(batch, records)
-            self._write_documents(batch, records)
+                self._write_keys_and_results(batch, priced)
+            else:
+                sightings = first_sightings(records, batch.order, ["source", *GROUP], self.rules)
+                self.audience.add(batch.id, batch.job, sightings)
+            self._write_documents(batch, priced)
+            if then:
+                then(checked)
 
     def has_reported(self, batch_id: str) -> bool:
         """Whether all outputs of a batch are stored. The documents are written last."""
@@ -92,12 +95,12 @@ class Reporter:
         return with_new_audience(self.store.documents.read(), self.audience.credits(), *by)
 
     def results(self, report_name: str) -> DataFrame:
-        """What an SQL report has stored for each `source`."""
+        """What an SQL report has stored for each `report_source`."""
         table = self.store.results(report_name)
         return table.read() if table.size() else self._empty_result(report_name)
 
     def source_summary(self) -> DataFrame:
-        """What the stores hold of each file or micro-batch, for checking a run."""
+        """What the stores hold of each file or minute of messages, for checking a run."""
         stores = {
             "documents": self.store.documents.read(),
             "quarantined": self.store.quarantine.read(),
@@ -108,17 +111,18 @@ class Reporter:
         names = ("documents", "quarantined", "isshowsum", "isclicksum", "costsum", "new_keys")
         return stacked.groupBy("source").agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in names))
 
-    def _write_results(self, batch: Batch, records: DataFrame) -> None:
+    def _write_keys_and_results(self, batch: Batch, records: DataFrame) -> None:
         # Repeated lines differ only in this number, which must not change if a task is run again.
         records = materialize(records.withColumn("row_no", F.monotonically_increasing_id()))
-        order = [*batch.order, "line", "row_no"]
-        sightings = first_sightings(records, order, ["row_no"], self.rules)
-        new_keys = self.audience.read_batch(batch.id).hint("merge")
-        with cached(sightings.join(new_keys, "row_key", "semi").select("row_no", "kind")) as new:
+        sources = batch.sources or [name for (name,) in records.select("source").distinct().collect()]
+        order, carry = [*batch.order, "line", "row_no"], ["row_no", "source", *GROUP]
+        with cached(first_sightings(records, order, carry, self.rules)) as sightings:
+            self.audience.add(batch.id, batch.job, sightings.drop("row_no"))
+            new_keys = self.audience.read_batch(batch.id).hint("merge")
+            new = once_per_key(sightings).join(new_keys, "row_key", "semi")
             table = log_table(flag_firsts(records, new, ["row_no"]), "source")
             for name, sql in self.reports.items():
-                result = run_sql_per_source(table, sql, batch.sources)
-                self.store.results(name).append(batch.id, result)
+                self.store.results(name).append(batch.id, run_sql_per_source(table, sql, sources))
 
     def _write_documents(self, batch: Batch, records: DataFrame) -> None:
         documents = hourly_sums(records, "source").withColumn("job", F.lit(batch.job))
@@ -128,4 +132,4 @@ class Reporter:
 
     def _empty_result(self, report_name: str) -> DataFrame:
         table = no_rows(self.store.spark, f"source string, {ddl(LOG_TABLE_SCHEMA)}")
-        return run_sql_per_source(table, self.reports[report_name], [""]).limit(0)
+        return run_sql_per_source(table, self.reports[report_name], [])

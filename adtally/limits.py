@@ -1,10 +1,14 @@
-"""Sizes at which operators switch to another plan. They never change a result."""
+"""Sizes at which operators switch to another plan, and at which jobs cut their input into batches.
+
+They change how a job runs and in how many parts it stores its output, but not what that adds up to.
+"""
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.adtally.broadcastBytes"
 ROWS_PER_TASK = "spark.adtally.rowsPerTask"
 BYTES_PER_BATCH = "spark.adtally.bytesPerBatch"
+MESSAGES_PER_BATCH = "spark.adtally.messagesPerBatch"
 LOG_BYTES_PER_BATCH = "spark.adtally.logBytesPerBatch"
 
 
@@ -19,11 +23,17 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def bytes_per_batch(spark: SparkSession) -> int:
-    """How many bytes of stored messages make one micro-batch; by default 128 MB for each core."""
+    """How many bytes of watched files make one micro-batch; by default 128 MB for each core."""
     default = spark.sparkContext.defaultParallelism * (128 << 20)
     return int(spark.conf.get(BYTES_PER_BATCH, str(default)))
 
 
+def messages_per_batch(spark: SparkSession) -> int:
+    """How many messages of a subscription make one micro-batch; by default 500,000 for each core."""
+    default = spark.sparkContext.defaultParallelism * 500_000
+    return int(spark.conf.get(MESSAGES_PER_BATCH, str(default)))
+
+
 def log_bytes_per_batch(spark: SparkSession) -> int:
     """How many bytes of logs the batch job parses and caches at once; by default 4 GB per core."""
     default = spark.sparkContext.defaultParallelism * (4 << 30)

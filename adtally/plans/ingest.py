@@ -10,6 +10,7 @@ from adtally.schema import GROUP, LINE_ID
 from adtally.session import work_folder
 from adtally.sources.messages import message_lines
 from adtally.sources.tables import archive, pending_lines, read_table
+from adtally.stores.archive import RecordArchive
 from adtally.stores.plain import write_table
 
 
@@ -25,6 +26,15 @@ def parsed_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_log_table(lines, known_keys, work_folder(spark, "log-table")).read()
 
 
+def archive_done_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the done logs into a copy of the archive, twice over, and return the added records."""
+    store = RecordArchive(spark, work_folder(spark, "archive"))
+    store.take_over(read_table(spark, data_dir, "ad_records"))
+    for _ in range(2):
+        store.load(read_table(spark, data_dir, "log_lines"))
+    return store.loaded()
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all lines into accepted and quarantined ones, and return the latter with the reason."""
     lines = read_table(spark, data_dir, "log_lines")

@@ -1,17 +1,32 @@
 """Recovery drills: each job is stopped at its worst moment, and restarted from storage alone."""
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adtally.jobs.margins import MarginHistory
 from adtally.jobs.offline import OfflineReportJob
 from adtally.jobs.reporter import Reporter
-from adtally.plans.workspace import empty_store, restored_logs, starting_state
+from adtally.plans.workspace import (
+    empty_state,
+    empty_store,
+    restored_logs,
+    run_over_messages,
+    starting_state,
+)
 from adtally.reports.hourly import merge_partials
+from adtally.schema import GROUP, SUMS
+from adtally.session import work_folder
 from adtally.sources.log_folder import LogFolder
 from adtally.sources.messages import MessageReplay
 from adtally.sources.tables import pending_lines, read_table
 from adtally.stores.audience_state import AudienceState
-from adtally.stores.files import scratch_path
+from adtally.stores.documents import DocumentSink
+from adtally.stores.files import Folder, scratch_path
 from adtally.stores.report_store import ReportStore
 from adtally.streaming.reports import ReportStream
 
@@ -45,14 +60,39 @@ def streaming_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         replay = MessageReplay(read_table(spark, data_dir, "ad_messages"), path, slices=3)
         replay.deliver()
         replay.catch_up(ReportStream(reporter).start)
-        replay.deliver()
-        _stop_before_recording_progress(replay, reporter)
+        _run_into_crash(partial(replay.catch_up, _CrashAfterStoring(reporter).start), replay.deliver())
         restarted = _reopened(reporter)
         replay.deliver()
         replay.catch_up(ReportStream(restarted).start)
     return merge_partials(restarted.store.documents.read(), ["advertisersid", "reqdate"])
 
 
+def priced_report_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both jobs with margins and an outside store, and return that store added up.
+
+    Every line is priced by the margins in force when it came in. Each job is stopped once when it
+    has delivered a batch but not recorded that, and is then resumed.
+    """
+    outside = Folder(spark, work_folder(spark, "delivered"))
+    outside.create()
+    sink = DocumentSink("json", {"path": outside.path})
+    table = partial(read_table, spark, data_dir)
+    margins = MarginHistory(partial(table, "margin_documents"), partial(table, "log_files"))
+    reporter = Reporter(empty_store(spark), empty_state(spark), margins, sink=sink)
+    crashing = replace(reporter, sink=_CrashAfterDelivery(sink.format, sink.options))
+
+    with restored_logs(spark, data_dir) as logs:
+        _run_into_crash(OfflineReportJob(logs, crashing).run, bool(logs.pending()))
+        OfflineReportJob(logs, _reopened(reporter)).run()
+    has_messages = not table("ad_messages").isEmpty()
+    _run_into_crash(partial(run_over_messages, ReportStream(crashing), data_dir), has_messages)
+    run_over_messages(ReportStream(_reopened(reporter)), data_dir)
+
+    file_name = F.when(F.col("job") == "batch", F.col("source")).alias("file_name")
+    delivered = sink.read(spark).select("job", file_name, *GROUP, *SUMS)
+    return merge_partials(delivered, ["job", "file_name", *GROUP])
+
+
 def _stop_while_marking(logs: LogFolder, reporter: Reporter) -> None:
     if waiting := logs.pending():
         job = OfflineReportJob(logs, reporter, files_per_batch=len(waiting) // 2 + 1)
@@ -62,12 +102,18 @@ def _stop_while_marking(logs: LogFolder, reporter: Reporter) -> None:
             logs.mark_done(log)
 
 
-def _stop_before_recording_progress(replay: MessageReplay, reporter: Reporter) -> None:
+def _run_into_crash(run: Callable[[], object], has_input: bool) -> None:
+    """Run a job that is set to crash. If it has input and does not, the drill proves nothing."""
     try:
-        replay.catch_up(_CrashAfterStoring(reporter).start)
+        run()
+    except RehearsedCrash:
+        return
     except StreamingQueryException as error:
-        if RehearsedCrash.__name__ not in str(error):
-            raise
+        if RehearsedCrash.__name__ in str(error):
+            return
+        raise
+    if has_input:
+        raise RuntimeError("the job ended without the rehearsed crash")
 
 
 class _CrashAfterStoring(ReportStream):
@@ -76,8 +122,14 @@ class _CrashAfterStoring(ReportStream):
         raise RehearsedCrash(batch_id)
 
 
+class _CrashAfterDelivery(DocumentSink):
+    def send(self, batch_id: str, documents: DataFrame) -> None:
+        super().send(batch_id, documents)
+        raise RehearsedCrash(batch_id)
+
+
 def _reopened(reporter: Reporter) -> Reporter:
-    """A reporter that knows nothing of an earlier one but the paths of its stores."""
+    """A reporter that knows nothing of an earlier one but its settings."""
     spark = reporter.store.spark
     state = AudienceState(spark, reporter.audience.folder.path)
-    return Reporter(ReportStore(spark, reporter.store.path), state)
+    return replace(reporter, store=ReportStore(spark, reporter.store.path), audience=state)

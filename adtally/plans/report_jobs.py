@@ -1,5 +1,6 @@
 """The hourly ad report, and the batch and streaming jobs that store it."""
 
+import math
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from adtally.jobs.margins import MarginFeed
 from adtally.jobs.offline import OfflineReportJob, run_offline_report
 from adtally.jobs.reporter import Reporter
 from adtally.plans.workspace import (
+    empty_state,
     empty_store,
     message_stream,
     restored_logs,
@@ -21,8 +23,9 @@ from adtally.reports.sql_reports import ReportSet
 from adtally.rules import CORRECTED
 from adtally.schema import GROUP, SUMS
 from adtally.session import work_folder
-from adtally.sources.tables import pending_lines, read_table
-from adtally.streaming.reports import ReportStream, start_streaming_report
+from adtally.sources.messages import Subscription
+from adtally.sources.tables import pending_lines, read_table, table_path
+from adtally.streaming.reports import ReportStream, TopicConsumer, start_streaming_report
 
 BREAKDOWNS = {
     "advertiser": "advertisersid",
@@ -91,6 +94,24 @@ def streaming_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_partials(store.documents.read())
 
 
+def stream_topic_catchup(
+    spark: SparkSession, data_dir: str, topics: str = "ad-log-main,ad-log-edge", max_rows: int = 0
+) -> DataFrame:
+    """Work off the backlog of `topics`, and return how far each partition was consumed.
+
+    A batch takes `max_rows` at most, by default a quarter of all stored messages. The job is run
+    twice, and the second run finds nothing left.
+    """
+    max_rows = max_rows or math.ceil(read_table(spark, data_dir, "ad_messages").count() / 4) or 1
+    source = table_path(data_dir, "ad_messages")
+    subscription = Subscription(source, "catch-up", topics.split(","), max_rows)
+    reporter = Reporter(empty_store(spark), empty_state(spark))
+    for _ in range(2):
+        job = TopicConsumer(reporter, subscription)
+        job.start(job.messages()).awaitTermination()
+    return job.progress()
+
+
 def batch_then_stream_shared_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both jobs on one store and one audience state, so that nobody is new to both."""
     totals = _run_both_jobs(spark, data_dir, ReportSet()).totals("job")
@@ -102,7 +123,7 @@ def batch_then_stream_shared_state(spark: SparkSession, data_dir: str) -> DataFr
 def custom_sql_report(
     spark: SparkSession, data_dir: str, sql: str = PROVINCE_AUDIENCE_SQL
 ) -> DataFrame:
-    """Have both jobs run `sql` over each file and each micro-batch, and return what they stored."""
+    """Have both jobs run `sql` over each file and each minute of messages; return the results."""
     return _run_both_jobs(spark, data_dir, ReportSet({"custom": sql})).results("custom")
 
 

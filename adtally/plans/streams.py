@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.plans.workspace import run_in_arrival_order, run_over_messages, starting_state
+from adtally.plans.workspace import run_over_messages, starting_state
 from adtally.session import work_folder
 from adtally.sources.log_folder import LogFolder, restore_logs
 from adtally.sources.tables import read_table
@@ -55,17 +55,17 @@ def stream_approx_hourly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advertiser's click rate over 15 minutes, every 5 minutes."""
-    return run_in_arrival_order(SlidingClickRate(spark, work_folder(spark, "rates")), data_dir)
+    return run_over_messages(SlidingClickRate(spark, work_folder(spark, "rates")), data_dir)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's visits, the open ones included."""
-    return run_in_arrival_order(UserVisits(spark, work_folder(spark, "visits")), data_dir)
+    return run_over_messages(UserVisits(spark, work_folder(spark, "visits")), data_dir)
 
 
 def stream_click_show_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click with the shows of its auction in the half hour before, or with none."""
-    return run_in_arrival_order(ClickShowJoin(spark, work_folder(spark, "clicks")), data_dir)
+    return run_over_messages(ClickShowJoin(spark, work_folder(spark, "clicks")), data_dir)
 
 
 def stream_log_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
@@ -20,24 +21,27 @@ from adtally.stores.plain import write_table
 logger = logging.getLogger(__name__)
 
 LOG_VIEW = "adloginfo"
+# The column in which a stored result names its file or minute. A report may not have one so named.
+REPORT_SOURCE = "report_source"
 
 _EIGHT_SUMS = [f"sum({name}) AS {name}sum" for name in MEASURES]
 DOCUMENTS_SQL = f"SELECT {', '.join([*GROUP, *_EIGHT_SUMS])} FROM {LOG_VIEW} GROUP BY ALL"
 
 # Planning takes longer than running where one plan has many more branches than this.
 BRANCHES_PER_PLAN = 32
+PLANS_AT_ONCE = 8
 
-# Existing report SQL knows the longitude under another name than the tables do.
+# Existing report SQL knows the longitude under another name than the tables do. Both are accepted.
 _VIEW_NAMES = {"lng": "long"}
 _REPORT_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_-]*")
 # A star may stand for all fields, and the text of a line decides ties among first sightings.
 _WHOLE_LINES = re.compile(r"(?<!count\()\*|\bnew(click)?audience\b", re.IGNORECASE)
 _PER_SOURCE_SQL = """
-    SELECT sources.source, report.*
+    SELECT sources.report_source, report.*
     FROM {sources} AS sources
     JOIN LATERAL (
         WITH {view} AS (
-            SELECT * EXCEPT (source) FROM {table} AS log WHERE log.source = sources.source
+            SELECT * EXCEPT (source) FROM {table} AS log WHERE log.source = sources.report_source
         )
         SELECT * FROM (
             {report}
@@ -73,8 +77,8 @@ class ReportSet(Mapping[str, str]):
 
     def named_fields(self) -> list[str]:
         """The log fields that some report names, and which are therefore worth caching."""
-        words = {word for sql in self.values() for word in re.findall(r"\w+", sql.lower())}
-        return [name for name in LOG_FIELDS if _VIEW_NAMES.get(name, name) in words]
+        words = _words(" ".join(self.values()))
+        return [name for name in LOG_FIELDS if {name, _VIEW_NAMES.get(name)} & words]
 
     def wants_whole_lines(self) -> bool:
         """Whether the text of the lines is worth caching too. A wrong guess costs only time."""
@@ -88,25 +92,20 @@ def log_table(flagged: DataFrame, *origin: str) -> DataFrame:
     return table
 
 
-@contextmanager
-def log_view(table: DataFrame) -> Iterator[None]:
-    """Expose a log table to SQL for the length of a block."""
-    with _view(table.selectExpr(*LOG_TABLE_SCHEMA.names), LOG_VIEW):
-        yield
-
-
 def run_sql(table: DataFrame, sql: str) -> DataFrame:
     """The result of one report over a log table."""
-    with log_view(table):
+    with _view(_as_seen_by(sql, table), LOG_VIEW):
         return table.sparkSession.sql(sql)
 
 
 def run_sql_per_source(table: DataFrame, sql: str, sources: Sequence[str]) -> DataFrame:
-    """The result of one report over the rows of each of the `sources` alone, after its `source`.
+    """The result of one report over the rows of each of the `sources` alone, after its name.
 
     As a lateral subquery the report becomes one plan in which the source is a further key. SQL that
     Spark cannot rewrite that way, such as a rollup, gets one branch per source.
     """
+    if not sources:
+        return _branch(table, sql, "").limit(0)
     if len(sources) == 1:
         return _branch(table, sql, sources[0])
     try:
@@ -118,7 +117,10 @@ def run_sql_per_source(table: DataFrame, sql: str, sources: Sequence[str]) -> Da
 
 def _branch(table: DataFrame, sql: str, source: str) -> DataFrame:
     result = run_sql(table.where(F.col("source") == source), sql)
-    return result.select(F.lit(source).alias("source"), "*")
+    names = [REPORT_SOURCE, *map(str.lower, result.columns)]
+    if len(set(names)) < len(names):
+        raise ValueError(f"a report's columns must differ from each other and from {REPORT_SOURCE}")
+    return result.select(F.lit(source).alias(REPORT_SOURCE), "*")
 
 
 def _run_in_branches(table: DataFrame, sql: str, sources: Sequence[str]) -> DataFrame:
@@ -129,25 +131,36 @@ def _run_in_branches(table: DataFrame, sql: str, sources: Sequence[str]) -> Data
             _branch(laid_out.where(F.col("part") == F.xxhash64(F.lit(source))), sql, source)
             for source in sources
         ]
-        results = [
-            materialize(reduce(DataFrame.union, branches[start : start + BRANCHES_PER_PLAN]))
+        plans = [
+            reduce(DataFrame.union, branches[start : start + BRANCHES_PER_PLAN])
             for start in range(0, len(branches), BRANCHES_PER_PLAN)
         ]
-    return reduce(DataFrame.union, results)
+        with ThreadPoolExecutor(PLANS_AT_ONCE) as pool:
+            return reduce(DataFrame.union, pool.map(materialize, plans))
 
 
 def _run_laterally(table: DataFrame, sql: str, sources: Sequence[str]) -> DataFrame:
     spark = table.sparkSession
-    names = spark.tvf.explode(F.lit(list(sources))).toDF("source")
-    with _view(table) as table_view, _view(names) as sources_view:
+    names = spark.tvf.explode(F.lit(list(sources))).toDF(REPORT_SOURCE)
+    with _view(_as_seen_by(sql, table, "source")) as table_view, _view(names) as sources_view:
         views = {"table": table_view, "sources": sources_view, "view": LOG_VIEW}
         return spark.sql(_PER_SOURCE_SQL.format(report=sql, **views))
 
 
+def _words(sql: str) -> set[str]:
+    return set(re.findall(r"\w+", sql.lower()))
+
+
+def _as_seen_by(sql: str, table: DataFrame, *origin: str) -> DataFrame:
+    """The columns of the view, followed by those that a report calls by their name in the tables."""
+    renamed = (f"{name} AS {_VIEW_NAMES.get(name, name)}" for name in LOG_TABLE_SCHEMA.names)
+    return table.selectExpr(*origin, *renamed, *(_VIEW_NAMES.keys() & _words(sql)))
+
+
 @contextmanager
 def _view(rows: DataFrame, name: str | None = None) -> Iterator[str]:
     name = name or f"adtally_{uuid.uuid4().hex}"
-    rows.withColumnsRenamed(_VIEW_NAMES).createOrReplaceTempView(name)
+    rows.createOrReplaceTempView(name)
     try:
         yield name
     finally:

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from itertools import chain, count
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.limits import bytes_per_batch
 from adtally.stores.files import Entry, Folder, literal_path
 
 DONE_SUFFIX = ".done"
@@ -60,6 +62,13 @@ class LogFolder:
         """The logs that wait, in the order of their names."""
         return [log for log in self.logs() if not log.name.endswith(DONE_SUFFIX)]
 
+    def listing(self) -> DataFrame:
+        """`file_name` and `modified_at` of the pending logs."""
+        logs = self.pending()
+        names = pa.array(map(log_name, logs), pa.string())
+        times = pa.array([log.modified_ms for log in logs], pa.timestamp("ms", "UTC"))
+        return self.spark.createDataFrame(pa.table({"file_name": names, "modified_at": times}))
+
     def read(self, logs: Sequence[Entry]) -> DataFrame:
         """`file_name` and `line` of the given logs."""
         lines = self._scan([log for log in logs if not _is_large_archive(log)])
@@ -69,11 +78,13 @@ class LogFolder:
         return lines
 
     def watch(self) -> DataFrame:
-        """A stream of the same columns. A batch takes the pending logs that came since the last.
+        """A stream of the same columns. A backlog is taken in batches of bounded size.
 
-        Done logs are told by their path, so they are never opened.
+        A log of several files may be divided between batches. Done logs are told by their path, so
+        they are never opened.
         """
-        text = self.spark.readStream.options(**FILES_OF_ANY_AGE).text(
+        reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch(self.spark))
+        text = reader.options(**FILES_OF_ANY_AGE).text(
             literal_path(self.folder.path), lineSep=self.line_end, recursiveFileLookup=True
         )
         return self._named(text).where(is_pending(F.col("file_name")))

@@ -6,18 +6,22 @@ Every source yields `topic`, `partition_no` and `msg_offset`, which identify a m
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.limits import bytes_per_batch
+from adtally.functions.times import MINUTE, period_number
+from adtally.limits import bytes_per_batch, messages_per_batch, rows_per_task
 from adtally.schema import MESSAGE_ID
 from adtally.sources.log_folder import FILES_OF_ANY_AGE
 from adtally.sources.tables import SCHEMAS
 from adtally.stores.files import Folder, literal_path, scratch_path
 
+KAFKA_SCHEME = "kafka://"
+
 # Starts a job on a stream, so that it ends when the input runs out.
 Starter = Callable[[DataFrame], StreamingQuery]
 
@@ -38,23 +42,58 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
-def subscribe(
-    spark: SparkSession,
-    brokers: str,
-    topics: Sequence[str],
-    options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Stream Kafka topics. Needs the `spark-sql-kafka-0-10` package, to which `options` go.
+@dataclass(frozen=True)
+class Subscription:
+    """What a consumer group reads.
 
-    Topic partitions are divided among all cores, so a busy one is not parsed by a single task.
+    Attributes:
+        source: `kafka://` and the bootstrap servers, or the path of stored messages. Kafka needs
+            the `spark-sql-kafka-0-10` package.
+        max_rows: the most messages in one batch. Further ones wait for later batches.
+        options: further options of the Kafka source.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", brokers)
-        .option("subscribe", ",".join(topics))
-        .option("minPartitions", spark.sparkContext.defaultParallelism)
-    )
-    return from_kafka(reader.options(**(options or {})).load())
+
+    source: str
+    group: str
+    topics: Sequence[str]
+    max_rows: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.max_rows is not None and self.max_rows < 1:
+            raise ValueError(f"a batch must hold at least one message, not {self.max_rows}")
+
+    def open(self, spark: SparkSession, queue_path: str) -> DataFrame:
+        """The stream of the topics. Of stored messages it holds those that are there by now."""
+        if self.source.startswith(KAFKA_SCHEME):
+            return from_kafka(spark.readStream.load(format="kafka", **self.kafka_options(spark)))
+        return self._queued(spark, queue_path)
+
+    def kafka_options(self, spark: SparkSession) -> dict[str, str]:
+        """Topic partitions are divided among all cores, so a busy one is not parsed by one task."""
+        return {
+            "kafka.bootstrap.servers": self.source.removeprefix(KAFKA_SCHEME),
+            "kafka.group.id": self.group,
+            "subscribe": ",".join(self.topics),
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.max_rows or messages_per_batch(spark)),
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **self.options,
+        }
+
+    def _queued(self, spark: SparkSession, path: str) -> DataFrame:
+        """A file stream takes whole files, so the messages are first put into small enough ones."""
+        max_rows = self.max_rows or messages_per_batch(spark)
+        files = math.ceil(max_rows / rows_per_task(spark))
+        messages = watch_messages(spark, self.source).where(F.col("topic").isin(list(self.topics)))
+        messages.writeStream.trigger(availableNow=True).start(
+            f"{path}/messages",
+            format="parquet",
+            maxRecordsPerFile=max_rows // files,
+            checkpointLocation=f"{path}/checkpoint",
+        ).awaitTermination()
+        reader = spark.readStream.options(maxFilesPerTrigger=files, **FILES_OF_ANY_AGE)
+        return reader.schema(messages.schema).parquet(f"{path}/messages")
 
 
 def watch_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +106,7 @@ def watch_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replay_in_order(spark: SparkSession, path: str, start: Starter) -> None:
-    """Run a job over stored messages, so that no batch holds an earlier arrival than the last."""
+    """Run a job over stored messages, in batches of whole minutes and in order of arrival."""
     batches = math.ceil(Folder(spark, path).size() / bytes_per_batch(spark))
     if batches <= 1:
         start(watch_messages(spark, path)).awaitTermination()
@@ -78,7 +117,7 @@ def replay_in_order(spark: SparkSession, path: str, start: Starter) -> None:
 
 
 class MessageReplay:
-    """Stored messages, cut by arrival time into `slices` of about equal size without a shuffle.
+    """Stored messages, cut between minutes of arrival into `slices` of about equal size.
 
     The slices are delivered to a watched folder under `path`, each at once and in order.
     """
@@ -109,10 +148,10 @@ class MessageReplay:
 
 
 def _with_slices(messages: DataFrame, slices: int) -> DataFrame:
-    timed = messages.withColumn("second", F.unix_seconds("arrived_at"))
+    timed = messages.withColumn("minute", period_number(F.unix_seconds("arrived_at"), MINUTE))
     shares = [number / slices for number in range(slices)]
-    starts = timed.approxQuantile("second", shares, relativeError=0.1 / slices) or [0]
+    starts = timed.approxQuantile("minute", shares, relativeError=0.1 / slices) or [0]
     splits = [-math.inf, *sorted(set(starts)), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol="second", outputCol="slice").transform(timed)
+    sliced = Bucketizer(splits=splits, inputCol="minute", outputCol="slice").transform(timed)
     name = F.format_string("%08d", F.col("slice").cast("int"))
     return sliced.select(*messages.columns, name.alias("slice"))

@@ -107,11 +107,6 @@ class BatchTable:
             raise KeyError(f"{self.folder.path} holds no batch {batch_id}")
         return self._scan([_batch_folder(batch_id)])
 
-    def read_without(self, batch_id: str) -> DataFrame:
-        """All rows but those of a batch that has not been compacted, if it is there at all."""
-        unwanted = _batch_folder(batch_id)
-        return self._scan([name for name in self.parts().current if name != unwanted])
-
     def compact(self) -> None:
         """Rewrite the batches since the last compaction as few large files."""
         parts = self.parts()

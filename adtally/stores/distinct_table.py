@@ -42,6 +42,13 @@ class DistinctTable(BatchTable):
             self._append_unseen(batch_id, first_rows(rows, self.keys, ["period"]))
         return self.read_batch(batch_id)
 
+    def read_periods(self, wanted: DataFrame) -> DataFrame:
+        """The rows of every `period` in `wanted` and, if those are very many, all others too."""
+        periods = wanted.select("period").distinct().take(MAX_LISTED_PERIODS + 1)
+        if len(periods) > MAX_LISTED_PERIODS:
+            return self.read()
+        return self.read().where(F.col("period").isin([row.period for row in periods]))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", "period").sortWithinPartitions("period")
 
@@ -50,9 +57,6 @@ class DistinctTable(BatchTable):
             self.append(batch_id, candidates)
             return
         with cached(candidates):
-            periods = candidates.select("period").distinct().take(MAX_LISTED_PERIODS + 1)
-            stored = self.read()
-            if len(periods) <= MAX_LISTED_PERIODS:
-                stored = stored.where(F.col("period").isin([row.period for row in periods]))
+            stored = self.read_periods(candidates)
             known = narrowed(stored.select(self.keys), candidates, self.keys).hint("merge")
             self.append(batch_id, candidates.join(known, self.keys, "anti"))

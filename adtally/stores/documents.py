@@ -6,9 +6,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from adtally.schema import DOCUMENT_KEYS, DOCUMENT_SCHEMA, GROUP
+from adtally.schema import DOCUMENT_KEYS, DOCUMENT_SCHEMA, GROUP, SUMS
 from adtally.stores.files import Folder
 
 EXPORT_SCHEMA = StructType(
@@ -16,22 +16,44 @@ EXPORT_SCHEMA = StructType(
     + [StructField(key, DOCUMENT_SCHEMA[key.lower()].dataType) for key in DOCUMENT_KEYS]
 )
 
+_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "xml")
+
 
 @dataclass(frozen=True)
 class DocumentSink:
-    """Any Spark data source that documents are appended to, such as `mongodb`, with its options.
+    """Any Spark data source that documents are delivered to, such as `mongodb`, with its options.
 
-    A document's `_id` follows from its batch, source and group. A store that replaces by id
-    therefore holds a batch once even if a crash has it sent twice.
+    A document's `_id` is `JOB/SOURCE/DIGEST`, with a digest of its batch and group. A store that
+    replaces by id therefore holds a batch once even if a crash has it sent twice. Files cannot be
+    replaced by id, so there each batch is published once, as the folder `batch_id=ID` of `path`.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.format.lower() in _FILE_FORMATS and "path" not in self.options:
+            raise ValueError(f"a sink of the format {self.format} needs the option path")
+
     def send(self, batch_id: str, documents: DataFrame) -> None:
-        identity = F.to_json(F.array(F.lit(batch_id), "source", *GROUP))
-        published = _as_published(documents, F.sha2(identity, 256))
-        published.write.format(self.format).options(**self.options).mode("append").save()
+        """Deliver documents that carry their `job` and `source`."""
+        digest = F.sha2(F.to_json(F.array(F.lit(batch_id), *GROUP)), 256)
+        published = _as_published(documents, F.concat_ws("/", "job", "source", digest))
+        writer = published.write.format(self.format).options(**self.options)
+        if self.format.lower() not in _FILE_FORMATS:
+            writer.mode("append").save()
+            return
+        folder, batch = Folder(documents.sparkSession, self.options["path"]), f"batch_id={batch_id}"
+        if not folder.exists(batch):
+            with folder.staged(batch) as name:
+                writer.option("path", folder / name).save()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All that was delivered, under the store's column names and with `job` and `source`."""
+        schema = StructType([StructField("_id", StringType()), *EXPORT_SCHEMA.fields[1:]])
+        delivered = spark.read.format(self.format).options(**self.options).schema(schema).load()
+        job, source = (F.regexp_extract("_id", r"(?s)(.*?)/(.*)/", group) for group in (1, 2))
+        return delivered.select(job, source, *DOCUMENT_KEYS).toDF("job", "source", *GROUP, *SUMS)
 
 
 def export_documents(documents: DataFrame, path: str, now: datetime | None = None) -> str:

@@ -60,21 +60,6 @@ class StreamJob(ABC):
         """A table of this job that batches are appended to, and that merges their small files."""
         return BatchTable(self.spark, f"{self.path}/{name}", schema, BATCHES_PER_COMPACTION)
 
-    def _last_commit(self, table: BatchTable, **options: str) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of an output, and the `value` rows of the state, as the last batch left them.
-
-        A batch that is stored but not committed is left out, because the state still has its rows.
-        """
-        commits = (int(name) for name in self.checkpoint.names("commits") if name.isdigit())
-        number = max(commits, default=-1)
-        if number < 0:
-            return table.read().limit(0), None
-        # Spark's reader needs the coordinator of state stores, which starts only with `streams`.
-        _ = self.spark.streams
-        reader = self.spark.read.format("statestore").options(batchId=number, **options)
-        state = reader.load(self.checkpoint.path).select("value")
-        return table.read_without(self._batch_id(number + 1)), state
-
     def _batch_id(self, number: int) -> str:
         # A new checkpoint counts from 0 again, and its batches must not pass for stored ones.
         checkpoint_id = json.loads(self.checkpoint.read_text("metadata"))["id"]

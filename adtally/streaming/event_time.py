@@ -1,199 +1,163 @@
 """Jobs over the time at which things happened: sliding windows, visits, and clicks with shows.
 
-They take the records whose time is within two hours of their arrival. Such a record can trail an
-earlier arrival by four hours at most, which bounds the state. `disorder` extends that by the
-seconds for which messages may be read out of arrival order, as when one partition lags.
+They take the records whose time is within two hours of their arrival. They keep their state in
+tables and not behind a watermark, so no record is lost however far a partition lags.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.times import DAY, HOUR, MINUTE, period_number
+from adtally.functions.times import HOUR, MINUTE, period_number
+from adtally.operators.joins import look_up, narrowed
 from adtally.operators.lines import check_lines
 from adtally.operators.records import keep
-from adtally.operators.totals import figures
-from adtally.schema import MESSAGE_ID
-from adtally.streaming.base import LiveAggregate, StreamJob, consume
+from adtally.operators.totals import sums
+from adtally.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA
+from adtally.session import cached
+from adtally.stores.distinct_table import DistinctTable
+from adtally.stores.keyed_table import KeyedTable
+from adtally.streaming.base import StreamJob
 
 CLOCK_TOLERANCE = 2 * HOUR
-DISORDER = HOUR
-
-# Spark's watermark starts at 1970 and drops whatever is not later, such as a message whose clocks
-# were both unset. Event times therefore run exactly 2,000 years ahead until they are written.
-_AHEAD = 730_485 * DAY
 
 _ACTIVITY = ("records", "shows", "clicks", "cost")
-_ACTIVITY_INPUTS = ("isshow", "isclick", "cost")
 _ACTIVITY_SCHEMA = "records bigint, shows bigint, clicks bigint, cost double"
 
 
-def timely_records(
-    messages: DataFrame, columns: Sequence[str], disorder: int, condition: str = "true"
-) -> DataFrame:
-    """`columns` and a watermarked `event_time` of accepted, timely records with `condition`."""
+def timely_records(messages: DataFrame, condition: str = "true") -> DataFrame:
+    """The accepted, timely records that meet `condition`, with what each adds to the activity."""
     epoch = F.col("epoch")
     timely = F.col("arrived_at").between(
         F.timestamp_seconds(epoch - CLOCK_TOLERANCE), F.timestamp_seconds(epoch + CLOCK_TOLERANCE)
     )
-    # Spark also drops a row that lies exactly on the watermark, hence the extra second.
-    delay = 2 * CLOCK_TOLERANCE + disorder + 1
-    return (
-        keep(check_lines(messages), F.col("reason").isNull() & timely & F.expr(condition))
-        .select(*columns, F.timestamp_seconds(epoch + _AHEAD).alias("event_time"))
-        .withWatermark("event_time", f"{delay} seconds")
-    )
+    records = keep(check_lines(messages), F.col("reason").isNull() & timely & F.expr(condition))
+    return records.selectExpr("*", "1 AS records", "isshow AS shows", "isclick AS clicks")
 
 
-class SlidingClickRate(LiveAggregate):
-    """Each advertiser's click rate and cost in windows of 15 minutes that start every 5."""
+class SlidingClickRate(StreamJob):
+    """Each advertiser's click rate and cost in windows of `length` seconds, one every `slide`."""
 
-    def __init__(self, spark: SparkSession, path: str, disorder: int = DISORDER):
-        keys = "advertisersid string, window_start timestamp"
-        schema = f"{keys}, {_ACTIVITY_SCHEMA}, click_rate double"
-        super().__init__(spark, path, schema, ["advertisersid", "window_start"])
-        self.disorder = disorder
+    def __init__(
+        self, spark: SparkSession, path: str, length: int = 15 * MINUTE, slide: int = 5 * MINUTE
+    ):
+        super().__init__(spark, path)
+        self.length = length
+        self.slide = slide
+        schema = f"advertisersid string, window_start timestamp, {_ACTIVITY_SCHEMA}"
+        self.totals = KeyedTable(spark, f"{path}/totals", schema, ["advertisersid", "window_start"])
 
     def plan(self, source: DataFrame) -> DataFrame:
+        first = period_number(F.col("epoch") - self.length, self.slide) + 1
+        last = period_number(F.col("epoch"), self.slide)
         return (
-            timely_records(source, ["advertisersid", *_ACTIVITY_INPUTS], self.disorder)
-            .groupBy("advertisersid", F.window("event_time", "15 minutes", "5 minutes"))
-            .agg(*figures(*_ACTIVITY))
-            .select(
-                "advertisersid",
-                _true_time("window.start").alias("window_start"),
-                *_ACTIVITY,
-                F.try_divide("clicks", "shows").alias("click_rate"),
-            )
+            timely_records(source)
+            .withColumn("window", F.explode(F.when(first <= last, F.sequence(first, last))))
+            .withColumn("window_start", F.timestamp_seconds(F.col("window") * self.slide))
+            .select(*self.totals.keys, *_ACTIVITY)
         )
 
+    def write(self, batch_id: str, rows: DataFrame) -> None:
+        self.totals.accumulate(batch_id, rows, *sums(*_ACTIVITY))
+
+    def read(self) -> DataFrame:
+        return self.totals.read().withColumn("click_rate", F.try_divide("clicks", "shows"))
+
 
 class UserVisits(StreamJob):
     """Each device's activity, in visits that end after more than `idle` seconds without a record.
 
-    A visit is appended to the table `closed` once no record can extend it any more.
+    A device's records within one slot of `idle` seconds always share a visit. So a batch only adds
+    to the slots that it touches, and reading joins up the slots that follow closely on each other.
     """
 
-    # Merging within input partitions first keeps a hot device's records out of the shuffle.
-    session_settings = {
-        **StreamJob.session_settings,
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
-
-    def __init__(
-        self, spark: SparkSession, path: str, idle: int = 30 * MINUTE, disorder: int = DISORDER
-    ):
+    def __init__(self, spark: SparkSession, path: str, idle: int = 30 * MINUTE):
         super().__init__(spark, path)
         self.idle = idle
-        self.disorder = disorder
-        schema = f"uuid string, visit_start timestamp, visit_end timestamp, {_ACTIVITY_SCHEMA}"
-        self.closed = self._output("closed", schema)
+        schema = f"uuid string, slot bigint, opens bigint, closes bigint, {_ACTIVITY_SCHEMA}"
+        self.slots = KeyedTable(spark, f"{path}/slots", schema, ["uuid", "slot"])
 
     def plan(self, source: DataFrame) -> DataFrame:
-        events = timely_records(source, ["uuid", *_ACTIVITY_INPUTS], self.disorder, "uuid != ''")
-        session = F.session_window("event_time", f"{self.idle} seconds")
-        return self._as_visits(events.groupBy(session, "uuid").agg(*figures(*_ACTIVITY)))
+        epoch = F.col("epoch")
+        times = {"slot": period_number(epoch, self.idle), "opens": epoch, "closes": epoch}
+        records = timely_records(source, "uuid != ''").withColumns(times)
+        return records.select("uuid", *times, *_ACTIVITY)
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
-        if not self.closed.append(batch_id, rows):
-            consume(rows)
+        span = F.min("opens").alias("opens"), F.max("closes").alias("closes")
+        self.slots.accumulate(batch_id, rows, *span, *sums(*_ACTIVITY))
 
     def read(self) -> DataFrame:
-        """The closed visits, and from the checkpoint those that the last batch left open."""
-        closed, state = self._last_commit(self.closed)
-        if state is None:
-            return closed
-        # The state names its sums all alike, so they are taken by position.
-        session = "session_window struct<start timestamp, end timestamp>, uuid string"
-        named = F.col("value").cast(f"struct<{session}, {_ACTIVITY_SCHEMA}>").alias("value")
-        return closed.union(self._as_visits(state.select(named).select("value.*")))
-
-    def _as_visits(self, sessions: DataFrame) -> DataFrame:
-        return sessions.select(
-            "uuid",
-            _true_time("session_window.start").alias("visit_start"),
-            _true_time("session_window.end", -self.idle).alias("visit_end"),
-            *_ACTIVITY,
+        # However busy a device is, it has only one row per slot.
+        in_order = Window.partitionBy("uuid").orderBy("slot")
+        pause = F.col("opens") - F.lag("closes").over(in_order)
+        return (
+            self.slots.read()
+            .withColumn("starts", F.when(pause <= self.idle, None).otherwise(F.col("opens")))
+            .withColumn("visit_start", F.timestamp_seconds(F.max("starts").over(in_order)))
+            .groupBy("uuid", "visit_start")
+            .agg(F.timestamp_seconds(F.max("closes")).alias("visit_end"), *sums(*_ACTIVITY))
         )
 
 
 class ClickShowJoin(StreamJob):
     """Pairs each click with the shows of its auction up to `lookback` seconds before it.
 
-    A pair is appended to the table `pairs` as soon as both have arrived, and a click without a show
-    once none can come any more. Redeliveries count once.
-
-    A show waits in one cell: that of its auction, its period of time and one of `salts`, so a busy
-    auction is shared among tasks. Clicks are far fewer, and wait in every cell that may match.
-    `salts` must stay the same for the life of a checkpoint.
+    Shows and clicks go to the table `events`, where redeliveries count once. A pair is appended to
+    `pairs` by the batch that brings the later of the two. That batch reads only the events of its
+    own auctions in the periods around it, and salts only the auctions that are hot.
     """
 
     _CLICK = ["click_topic", "click_partition", "click_offset"]
     _SHOW = ["show_topic", "show_partition", "show_offset"]
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        lookback: int = 30 * MINUTE,
-        disorder: int = DISORDER,
-        salts: int = 8,
-    ):
+    def __init__(self, spark: SparkSession, path: str, lookback: int = 30 * MINUTE):
         super().__init__(spark, path)
         self.lookback = lookback
-        self.disorder = disorder
-        self.salts = salts
-        schema = (
+        event = f"{MESSAGE_ID_SCHEMA}, sessionid string, epoch bigint, isclick int, batch string"
+        self.events = DistinctTable(spark, f"{path}/events", event, MESSAGE_ID)
+        self.pairs = self._output(
+            "pairs",
             "click_topic string, click_partition bigint, click_offset bigint, "
             "show_topic string, show_partition bigint, show_offset bigint, "
-            "sessionid string, delay_seconds bigint"
+            "sessionid string, delay_seconds bigint",
         )
-        self.pairs = self._output("pairs", schema)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        first_cell = period_number(F.unix_seconds("event_time"), self.lookback) * self.salts
-        own_cell = first_cell + F.pmod(F.xxhash64(*MESSAGE_ID), self.salts)
-        cells_in_reach = F.sequence(first_cell - self.salts, first_cell + self.salts - 1)
-        clicks = (
-            self._events(source, "isclick = 1 AND sessionid != ''")
-            .select("*", F.explode(cells_in_reach))
-            .toDF(*self._CLICK, "sessionid", "clicked_at", "cell")
-        )
-        shows = (
-            self._events(source, "isshow = 1 AND sessionid != ''")
-            .select("*", own_cell)
-            .toDF(*self._SHOW, "show_session", "shown_at", "show_cell")
-        )
-        clicked_at = F.col("clicked_at")
-        earliest = clicked_at - F.expr(f"INTERVAL {self.lookback} SECONDS")
-        same_auction = F.expr("sessionid = show_session AND cell = show_cell")
-        matches = same_auction & F.col("shown_at").between(earliest, clicked_at)
-        delay = F.unix_seconds(clicked_at) - F.unix_seconds("shown_at")
-        return clicks.join(shows, matches, "left").select(
-            *self._CLICK, *self._SHOW, "sessionid", delay.alias("delay_seconds")
-        )
+        period = period_number(F.col("epoch"), self.lookback).alias("period")
+        events = timely_records(source, "isshow + isclick > 0 AND sessionid != ''")
+        return events.select(*MESSAGE_ID, "sessionid", "epoch", "isclick", period)
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
-        # All copies of a click expire together, and it has no show only if none of them found one.
-        settled = F.col("show_offset").isNotNull() | (F.col("count") == 2 * self.salts)
-        pairs = rows.groupBy(rows.columns).count().where(settled).drop("count")
-        if not self.pairs.append(batch_id, pairs):
-            consume(rows)
+        added = self.events.add(batch_id, rows.withColumn("batch", F.lit(batch_id)))
+        around = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
+        nearby = narrowed(self.events.read_periods(added.select(around)), added, ["sessionid"])
+        with cached(nearby.withColumn("is_new", F.col("batch") == batch_id)) as events:
+            self.pairs.append(batch_id, self._new_pairs(events))
 
     def read(self) -> DataFrame:
-        """The stored rows, and from the checkpoint the clicks that still wait for a show."""
-        pairs, state = self._last_commit(self.pairs, joinSide="left")
-        if state is None:
-            return pairs
-        held = state.select("value.*").select(*self._CLICK, "sessionid").distinct()
-        waiting = held.join(pairs.select(self._CLICK).distinct(), self._CLICK, "anti")
+        """The pairs, and the clicks that have found no show so far."""
+        pairs = self.pairs.read()
+        clicks = self.events.read().where("isclick = 1").select(*MESSAGE_ID, "sessionid")
+        paired = pairs.select(self._CLICK).distinct()
+        waiting = clicks.toDF(*self._CLICK, "sessionid").join(paired, self._CLICK, "anti")
         return pairs.unionByName(waiting, allowMissingColumns=True)
 
-    def _events(self, source: DataFrame, condition: str) -> DataFrame:
-        events = timely_records(source, [*MESSAGE_ID, "sessionid"], self.disorder, condition)
-        return events.dropDuplicates([*MESSAGE_ID, "event_time"])
-
-
-def _true_time(event_time: str, seconds_later: int = 0) -> Column:
-    return F.timestamp_seconds(F.unix_seconds(event_time) - _AHEAD + seconds_later)
+    def _new_pairs(self, events: DataFrame) -> DataFrame:
+        """A click meets the shows of two periods: the new ones and, if it is new itself, all."""
+        keys = ["sessionid", "period", "is_new"]
+        shows = events.where("isclick = 0").select(*keys, *MESSAGE_ID, "epoch")
+        wanted_ages = F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))
+        clicks = (
+            events.where("isclick = 1")
+            .withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
+            .withColumn("is_new", F.explode(wanted_ages))
+            .select(shows.columns)
+            .toDF(*keys, *self._CLICK, "clicked")
+        )
+        delay = F.col("clicked") - F.col("shown")
+        in_time = delay.between(0, self.lookback)
+        return (
+            look_up(shows.toDF(*keys, *self._SHOW, "shown"), clicks, keys, in_time)
+            .where("clicked IS NOT NULL")
+            .select(*self._CLICK, *self._SHOW, "sessionid", delay.alias("delay_seconds"))
+        )

@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 
 class ProgressLog(StreamingQueryListener):
-    """Logs every micro-batch, and warns of one that overran `interval` or lost late rows."""
+    """Logs every micro-batch, and warns of one that overran `interval`."""
 
     def __init__(self, interval: int | None = None):
         self.interval = interval
@@ -46,8 +46,6 @@ class ProgressLog(StreamingQueryListener):
         )
         if self.interval and seconds > self.interval:
             logger.warning("batch %d overran the interval of %d s", batch, self.interval)
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            logger.warning("batch %d lost rows behind the watermark; allow more disorder", batch)
 
 
 @contextmanager

@@ -1,16 +1,26 @@
 """The hourly ad report over streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.times import MINUTE, period_start
+from adtally.functions.times import MINUTE, minute_stamp, period_start
 from adtally.jobs.reporter import Batch, Reporter
 from adtally.operators.lines import FIELD_COUNT, accepted, check_lines, checked_once, faulty
-from adtally.operators.totals import sums
+from adtally.operators.totals import sum_if, sums
 from adtally.reports.hourly import hourly_sums, merge_partials
-from adtally.schema import DOCUMENT_SCHEMA, FAULT_SCHEMA, GROUP, MESSAGE_ID, SUMS, ddl
+from adtally.schema import (
+    DOCUMENT_SCHEMA,
+    FAULT_SCHEMA,
+    GROUP,
+    MESSAGE_ID,
+    SUMS,
+    ddl,
+    text_columns,
+)
+from adtally.sources.messages import Subscription
 from adtally.stores.audience_state import AudienceState
+from adtally.stores.distinct_table import DistinctTable
 from adtally.stores.keyed_table import KeyedTable
 from adtally.stores.report_store import ReportStore
 from adtally.streaming.base import StreamJob
@@ -21,7 +31,10 @@ MIN_FIELDS = FIELD_COUNT - 1
 
 
 class ReportStream(StreamJob):
-    """The streaming job: every micro-batch of messages is reported like a file of the batch job.
+    """The streaming job: every minute of arrivals is reported like a file of the batch job.
+
+    Its source is named `NAME-yyyyMMddHHmm`. A minute that is divided between two micro-batches is
+    reported in two parts under that name.
 
     Nothing is dropped as late. A record counts in its own date and hour whenever it arrives, so a
     group recurs in many batches and readers add its documents up.
@@ -33,14 +46,66 @@ class ReportStream(StreamJob):
         self.name = name
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
-        source = batch_id.rpartition("-")[0]
-        lines = rows.withColumn("source", F.lit(source))
-        order = ["arrived_at", *MESSAGE_ID]
-        self.reporter.report(Batch(self.name, batch_id, lines, [source], order, MIN_FIELDS))
+        self.reporter.report(self._batch(batch_id, rows))
 
     def read(self) -> DataFrame:
         return merge_partials(self.reporter.store.documents.read().where(F.col("job") == self.name))
 
+    def _batch(self, batch_id: str, rows: DataFrame) -> Batch:
+        source = F.concat(F.lit(f"{self.name}-"), minute_stamp(F.col("arrived_at")))
+        order = ["arrived_at", *MESSAGE_ID]
+        return Batch(self.name, batch_id, rows.withColumn("source", source), None, order, MIN_FIELDS)
+
+
+class TopicConsumer(ReportStream):
+    """The streaming job of a consumer group, which records what each batch took of each partition.
+
+    Progress is kept in the report store under the group's name, so a later run goes on from there.
+    """
+
+    _PARTITION = ("topic", "partition_no")
+
+    def __init__(self, reporter: Reporter, subscription: Subscription):
+        super().__init__(reporter, subscription.group)
+        self.subscription = subscription
+        self.consumed = self._output(
+            "consumed",
+            "batch string, topic string, partition_no bigint, deliveries bigint, reported bigint, "
+            "cost double, last_offset bigint",
+        )
+
+    def messages(self) -> DataFrame:
+        """The stream to `start` this job on."""
+        return self.subscription.open(self.spark, f"{self.path}/queue")
+
+    def write(self, batch_id: str, rows: DataFrame) -> None:
+        def record(checked: DataFrame) -> None:
+            is_accepted = F.col("reason").isNull()
+            taken = checked.groupBy(F.lit(batch_id).alias("batch"), *self._PARTITION).agg(
+                F.count("*").alias("deliveries"),
+                F.count_if(is_accepted).alias("reported"),
+                sum_if(is_accepted, "cost").alias("cost"),
+                F.max("msg_offset").alias("last_offset"),
+            )
+            self.consumed.append(batch_id, taken)
+
+        self.reporter.report(self._batch(batch_id, rows), then=record)
+
+    def progress(self) -> DataFrame:
+        """How far each partition was consumed, in how many `batches`, and the largest of those."""
+        batch_rows = F.sum("deliveries").over(Window.partitionBy("batch"))
+        return (
+            self.consumed.read()
+            .withColumn("batch_rows", batch_rows)
+            .groupBy(*self._PARTITION)
+            .agg(
+                *sums("deliveries", "reported", "cost"),
+                F.max("last_offset").alias("last_offset"),
+                F.count("*").alias("batches"),
+                F.max("batch_rows").alias("largest_batch"),
+            )
+        )
+
 
 def start_streaming_report(
     messages: DataFrame,
@@ -70,7 +135,11 @@ class MinutePartials(StreamJob):
 
 
 class LogFolderTotals(StreamJob):
-    """Hourly totals over a watched log folder. The checkpoint remembers the files it has read."""
+    """Hourly totals over a watched log folder. The checkpoint remembers the files it has read.
+
+    The table `counted` has an entry for each log and group, so that a log that comes in several
+    batches adds to a group's `file_count` once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -78,13 +147,17 @@ class LogFolderTotals(StreamJob):
             spark, f"{path}/totals", f"{ddl(DOCUMENT_SCHEMA)}, file_count bigint", GROUP
         )
         self.quarantine = self._output("quarantine", f"file_name string, {FAULT_SCHEMA}")
+        ledger = f"entry string, {text_columns(GROUP)}"
+        self.counted = DistinctTable(spark, f"{path}/counted", ledger, ["entry"])
 
     def write(self, batch_id: str, rows: DataFrame) -> None:
         with checked_once(rows) as checked:
             self.quarantine.append(batch_id, faulty(checked, "file_name"))
-            # A log is never divided between batches, so its documents can be counted as files.
             documents = hourly_sums(accepted(checked), "file_name")
-            increment = documents.select(*GROUP, *SUMS, F.lit(1).alias("file_count"))
+            entry = F.to_json(F.array("file_name", *GROUP)).alias("entry")
+            entries = documents.select(entry, *GROUP, F.xxhash64("file_name").alias("period"))
+            files = self.counted.add(batch_id, entries).select(*GROUP, F.lit(1).alias("file_count"))
+            increment = documents.drop("file_name").unionByName(files, allowMissingColumns=True)
             self.totals.accumulate(batch_id, increment, *sums(*SUMS, "file_count"))
 
     def read(self) -> DataFrame:

@@ -40,8 +40,8 @@ def test_both_jobs_share_their_stores(spark, adtally, tmp_path, capsys):
     figures = totals.select("isshowsum", "paymentsum", "newaudiencesum", "newclickaudiencesum")
     assert tuples(figures) == [(3, 3.0, 1, 2)]
     paid = spark.read.parquet(str(tmp_path / "store/reports/paid"), recursiveFileLookup=True)
-    assert tuples(paid) == [("a.log", 2.0), ("stream-00000000", 1.0)]
-    sent = spark.read.json(str(tmp_path / "sent"))
+    assert tuples(paid) == [("a.log", 2.0), ("stream-202404031345", 1.0)]
+    sent = spark.read.json(str(tmp_path / "sent"), recursiveFileLookup=True)
     assert set(sent.columns) == {"_id", *DOCUMENT_KEYS}
     assert sent.select("_id").distinct().count() == 2
     assert "reported 1 files" in capsys.readouterr().out
@@ -64,10 +64,31 @@ def test_ads_are_retired_and_devices_forgotten(spark, adtally, tmp_path):
     state = tmp_path / "state"
     adtally("import-keys", tmp_path / "keys", "--state", state)
     adtally("retire", "--running", tmp_path / "ads", "--state", state)
-    adtally("forget", tmp_path / "devices", "--state", state)
+    adtally("forget", tmp_path / "devices", "--ads", tmp_path / "ads", "--state", state)
     assert tuples(AudienceState(spark, str(state)).read().select("row_key")) == [("ASS123u1",)]
 
 
+def test_both_jobs_price_by_the_history_of_margins(spark, adtally, tmp_path):
+    fetched = [(1, utc("2024-04-03 00:00:00"), '{"7": 0.5}'), (2, utc("2024-04-04"), '{"7": 0.75}')]
+    write_part(tmp_path / "margins", "margin_documents", fetched)
+    write_log(tmp_path / "logs/a.log", line())
+    write_part(tmp_path / "inbox", "ad_messages", [message(0, line())])
+    options = ["--store", tmp_path / "store", "--state", tmp_path / "state"]
+    options += ["--margin-history", tmp_path / "margins"]
+    adtally("offline", tmp_path / "logs", *options)
+    source = ["--messages", tmp_path / "inbox", "--topics", "main", "--group", "team", "--once"]
+    adtally("stream", *source, "--max-rows", 10, *options)
+    adtally("export", tmp_path / "store/documents", tmp_path / "documents")
+    documents = spark.read.parquet(str(tmp_path / "documents")).select("job", "paymentsum")
+    assert tuples(documents) == [("batch", 2.0), ("team", 1.0)]
+
+
+def test_done_logs_are_archived(adtally, tmp_path, capsys):
+    write_part(tmp_path / "lines", "log_lines", [("a.done", 0, line()), ("b.log", 0, line())])
+    adtally("archive", tmp_path / "lines", tmp_path / "archive")
+    assert capsys.readouterr().out == "archived 1 lines\n"
+
+
 def test_a_monitor_takes_messages_and_gives_snapshots(spark, adtally, tmp_path):
     spark.sql("SELECT 'ASS7200001200001u1' AS row_key").write.parquet(str(tmp_path / "keys"))
     write_part(tmp_path / "inbox", "ad_messages", [message(0, line())])

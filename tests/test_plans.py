@@ -29,6 +29,8 @@ JOINING_PLANS = [
 ]
 MESSAGE_PLANS = [
     "batch_then_stream_shared_state",
+    "custom_sql_report",
+    "priced_report_delivery",
     "stream_billing_upsert",
     "stream_click_show_join",
     "stream_dedupe_messages",
@@ -41,12 +43,14 @@ MESSAGE_PLANS = [
     "streaming_report_job",
 ]
 PLANS_WITH_STORES = [
+    "archive_done_logs",
     "audience_state_rebuild",
     "batch_then_stream_shared_state",
     "forget_idle_devices",
     "offline_report_restart",
     "offline_report_with_margins",
     "parsed_log_table",
+    "priced_report_delivery",
     "report_date_backfill",
     "report_json_export",
     "retire_ended_ads",
@@ -54,12 +58,13 @@ PLANS_WITH_STORES = [
     "stream_log_folder",
     "streaming_report_restart",
 ]
+PLANS_WITH_GRAND_TOTALS = ["campaign_rollup", "region_report", "terminal_cube_report"]
 CASES = [
     *(("usual", name) for name in STATEMENTS),
     *(("hostile", name) for name in STATEMENTS if name not in MESSAGE_PLANS),
     *(("hostile_in_batches", name) for name in MESSAGE_PLANS),
     *(("hostile_at_scale", name) for name in JOINING_PLANS),
-    *(("empty", name) for name in PLANS_WITH_STORES),
+    *(("empty", name) for name in PLANS_WITH_STORES + PLANS_WITH_GRAND_TOTALS),
 ]
 
 

@@ -7,11 +7,11 @@ from adtally.jobs.ingest import run_reports
 from adtally.jobs.offline import OfflineReportJob
 from adtally.jobs.reporter import Reporter
 from adtally.reports.sql_reports import LOG_VIEW, ReportSet
-from adtally.schema import LOG_TABLE_SCHEMA
+from adtally.schema import GROUP, LOG_TABLE_SCHEMA, MEASURES
 from adtally.sources.log_folder import LogFolder
 from adtally.stores.audience_state import AudienceState
 from adtally.stores.report_store import ReportStore
-from tests.support import line, lines_of, tuples, write_log
+from tests.support import assert_same_rows, line, lines_of, tuples, write_log
 
 
 def reporter_with(spark, folder, **reports):
@@ -42,6 +42,29 @@ def test_any_sql_sees_one_file_at_a_time(spark, tmp_path):
     assert spark.catalog.listTables() == []
 
 
+def test_sql_may_name_a_source_and_either_longitude_and_all_ten_sums(spark, tmp_path):
+    write_log(tmp_path / "logs/a.log", line(lng="1.5"), line(lng="1.5", advertisersid="Click7"))
+    write_log(tmp_path / "logs/b.log", line(lng="2.5", uuid="u2", processnode="n2", requestmode="3"))
+    sums = [f"sum({name}) AS {name}sum" for name in (*MEASURES, "newaudience", "newclickaudience")]
+    reporter = reporter_with(
+        spark,
+        tmp_path,
+        places="SELECT DISTINCT processnode AS source, lng, Long FROM adloginfo",
+        hourly=f"SELECT {', '.join([*GROUP, *sums])} FROM adloginfo GROUP BY ALL",
+    )
+    OfflineReportJob(LogFolder(spark, str(tmp_path / "logs")), reporter).run()
+    places = [("a.log", "x", "1.5", "1.5"), ("b.log", "n2", "2.5", "2.5")]
+    assert tuples(reporter.results("places")) == places
+    hourly = reporter.results("hourly").withColumnRenamed("report_source", "source")
+    assert_same_rows(hourly, reporter.totals("source"))
+
+
+@pytest.mark.parametrize("columns", ["uuid AS Report_Source", "uuid, UUID"])
+def test_a_report_whose_columns_cannot_be_stored_is_refused_at_once(spark, tmp_path, columns):
+    with pytest.raises(ValueError, match="must differ"):
+        reporter_with(spark, tmp_path, bad=f"SELECT {columns} FROM adloginfo")
+
+
 @pytest.mark.parametrize("everything", ["SELECT * FROM adloginfo", "TABLE adloginfo |>"])
 def test_the_view_has_all_58_columns_whichever_a_report_names(spark, tmp_path, everything):
     reports = ReportSet({"all": f"{everything} WHERE Long = '1.5'"})

@@ -5,7 +5,6 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from adtally.functions.times import HOUR
 from adtally.jobs.reporter import Reporter
 from adtally.sources.messages import watch_messages
 from adtally.sources.tables import SCHEMAS
@@ -15,7 +14,6 @@ from adtally.streaming.audience import HourlyReach, NewAudience
 from adtally.streaming.billing import LiveBilling
 from adtally.streaming.event_time import ClickShowJoin, SlidingClickRate, UserVisits
 from adtally.streaming.intake import LateCorrections, MessageTriage, RecordDeduplication
-from adtally.streaming.progress import ProgressLog
 from adtally.streaming.reports import MinutePartials, ReportStream, start_streaming_report
 from tests.support import frame, line, message, tuples, write_part
 
@@ -115,9 +113,14 @@ def test_the_report_stream_drops_noise_and_quarantines_damaged_records(spark, tm
         query.stop()
     reporter = reporter_at(spark, tmp_path)
     rejects = reporter.store.quarantine.read().select("source", "msg_offset", "reason")
-    assert tuples(rejects) == [("stream-00000000", 2, "short_45")]
+    assert tuples(rejects) == [("stream-202404031345", 2, "short_45")]
     totals = reporter.totals("source").select("source", "isshowsum", "newaudiencesum")
-    assert tuples(totals) == [("stream-00000000", 1, 1), ("stream-00000001", 3, 1)]
+    assert tuples(totals) == [
+        ("stream-202404031000", 2, 1),
+        ("stream-202404031020", 0, 0),
+        ("stream-202404031021", 1, 0),
+        ("stream-202404031110", 1, 1),
+    ]
 
 
 def test_a_changed_margin_applies_from_the_next_batch_on(spark, tmp_path):
@@ -137,27 +140,18 @@ def test_side_outputs_name_their_messages(spark, tmp_path):
     assert tuples(late.corrections.read().select("msg_offset", "line")) == [(5, LATE_SHOW[-1])]
 
 
-def test_a_late_record_unites_visits_which_close_once_time_has_moved_on(spark, tmp_path):
+def test_a_late_record_unites_visits_however_far_time_has_moved_on(spark, tmp_path):
     job, inbox = UserVisits(spark, str(tmp_path)), tmp_path / "inbox"
+    assert job.read().isEmpty()
     feed(job, inbox, [sent(0, "01:00:00"), sent(1, "02:00:00"), sent(2, "02:30:01")])
     assert job.read().count() == 3
-    feed(job, inbox, [sent(3, "01:30:00", "03:00:00"), sent(4, "23:00:00")])
-    feed(job, inbox, [sent(5, "23:01:00")])
-    assert tuples(job.closed.read().select("visit_start", "visit_end", "records")) == [
+    feed(job, inbox, [sent(4, "23:00:00"), sent(5, "23:01:00")])
+    feed(job, inbox, [sent(3, "01:30:00", "03:00:00")])
+    assert tuples(job.read().select("visit_start", "visit_end", "records")) == [
         (datetime(2024, 4, 3, 1), datetime(2024, 4, 3, 2), 3),
         (datetime(2024, 4, 3, 2, 30, 1), datetime(2024, 4, 3, 2, 30, 1), 1),
+        (datetime(2024, 4, 3, 23), datetime(2024, 4, 3, 23, 1), 2),
     ]
-    assert tuples(job.read().select("records")) == [(1,), (2,), (3,)]
-
-
-def test_a_visit_that_closes_just_before_a_crash_is_read_once(spark, tmp_path):
-    job, inbox = UserVisits(spark, str(tmp_path)), tmp_path / "inbox"
-    assert job.read().isEmpty()
-    feed(job, inbox, [sent(0, "01:00:00"), sent(1, "23:00:00")])
-    feed_and_crash(job, inbox, [sent(2, "23:01:00")])
-    assert job.closed.read().count() == 1
-    starts = [(datetime(2024, 4, 3, 1),), (datetime(2024, 4, 3, 23),)]
-    assert tuples(job.read().select("visit_start")) == starts
 
 
 def test_a_click_waits_for_a_show_that_arrives_after_it(spark, tmp_path):
@@ -168,7 +162,8 @@ def test_a_click_waits_for_a_show_that_arrives_after_it(spark, tmp_path):
     assert tuples(job.read().select("click_offset", "show_offset")) == [(0, 1)]
 
 
-def test_a_busy_auction_is_shared_out_and_a_lone_click_is_settled_once(spark, tmp_path):
+@pytest.mark.usefixtures("at_scale")
+def test_a_busy_auction_gives_each_pair_once_and_a_lone_click_one_row(spark, tmp_path):
     job, inbox = ClickShowJoin(spark, str(tmp_path)), tmp_path / "inbox"
     shows = [sent(offset, "10:00:00") for offset in range(100)]
     quiet_show = sent(100, "10:00:00", sessionid="quiet")
@@ -176,27 +171,19 @@ def test_a_busy_auction_is_shared_out_and_a_lone_click_is_settled_once(spark, tm
         sent(offset, "10:05:00", requestmode="3", sessionid=auction)
         for offset, auction in enumerate(["s1", "quiet", "lone"], 200)
     ]
-    feed(job, inbox, [*shows, quiet_show, *clicks])
-    held = spark.read.format("statestore").load(job.checkpoint.path, joinSide="right")
-    assert max(count for _, count in tuples(held.groupBy("partition_id").count())) < 60
-
-    for offset in (300, 302):
-        late_click = sent(offset + 1, "23:00:00", requestmode="3", sessionid="late")
-        feed(job, inbox, [sent(offset, "23:00:00"), late_click])
-    stored = job.pairs.read().select("click_offset", "show_offset")
-    assert tuples(stored) == [*((200, offset) for offset in range(100)), (201, 100), (202, None)]
-
-
-@pytest.mark.parametrize("hours_of_disorder, lost", [(1, True), (20, False)])
-def test_rows_behind_the_watermark_are_not_lost_silently(
-    spark, tmp_path, caplog, hours_of_disorder, lost
-):
-    inbox = tmp_path / "inbox"
-    job = SlidingClickRate(spark, str(tmp_path), disorder=hours_of_disorder * HOUR)
-    for offset, time in enumerate(["23:00:00", "23:01:00", "01:00:00"]):
-        write_part(inbox, "ad_messages", [sent(offset, time)])
-        query = job.start(watch_messages(spark, str(inbox)))
-        query.awaitTermination()
-        ProgressLog().note(query.lastProgress)
-    assert ("behind the watermark" in caplog.text) == lost
-    assert job.read().count() == (3 if lost else 6)
+    feed(job, inbox, [*shows[:70], quiet_show, *clicks])
+    feed(job, inbox, [*shows[60:], *clicks])
+    found = job.read().select("click_offset", "show_offset")
+    assert tuples(found) == [*((200, offset) for offset in range(100)), (201, 100), (202, None)]
+
+
+@pytest.mark.parametrize("make", [SlidingClickRate, UserVisits, ClickShowJoin])
+def test_batches_in_reverse_give_the_rows_of_one_batch(spark, tmp_path, make):
+    times = ["01:00:00", "01:10:00", "12:00:00", "12:29:59", "23:00:00", "23:01:00"]
+    messages = [sent(at, time, requestmode=str(2 + at % 2)) for at, time in enumerate(times)]
+    whole, reverse = (make(spark, str(tmp_path / name)) for name in ("whole", "reverse"))
+    feed(whole, tmp_path / "at-once", messages)
+    for batch in (messages[5:], messages[3:5], messages[:3]):
+        feed(reverse, tmp_path / "in-reverse", batch)
+    assert tuples(reverse.read()) == tuples(whole.read())
+    assert whole.read().count() >= 3
