@@ -30,7 +30,7 @@ def row_key() -> Column:
 
 
 def whole_row() -> Column:
-    """All columns as the struct `row`, where none of their names can clash with a working column."""
+    """All columns as the struct `row`, where no name can clash with a working column."""
     return F.struct("*").alias("row")
 
 

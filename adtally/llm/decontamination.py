@@ -183,7 +183,8 @@ def _numbered(rows: list[tuple[str, bytes]]) -> _Items:
     sizes = np.diff(bounds)
     item = np.repeat(np.arange(len(rows)), sizes)
     left = np.array(bounds)[item + 1] - np.arange(len(query))
-    return _Items([row[0] for row in rows], vocabulary, sizes, np.array(query, np.int32), item, left)
+    ids = [item_id for item_id, _ in rows]
+    return _Items(ids, vocabulary, sizes, np.array(query, np.int32), item, left)
 
 
 def _measured(

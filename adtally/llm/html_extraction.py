@@ -74,7 +74,9 @@ def fit(
                 yield _examples(html, seed, layouts_per_page)
 
     nodes = sample.mapInArrow(examples, "label double, features array<float>")
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=0)
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=0
+    )
     training = materialize(nodes.withColumn("features", array_to_vector("features")))
     return _exported(spark, booster.fit(training))
 

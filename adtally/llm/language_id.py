@@ -60,7 +60,8 @@ def fit(
     references = {}
     for lang, _, text in sorted(sample.distinct().collect()):
         references[lang] = references.get(lang, b" ") + normalise(text)[1:]
-    return LanguageModel({lang: build_automaton(text[:budget]) for lang, text in references.items()})
+    automata = {lang: build_automaton(text[:budget]) for lang, text in references.items()}
+    return LanguageModel(automata)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

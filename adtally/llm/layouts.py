@@ -44,7 +44,8 @@ class Layout:
         top = self._some("notice", "advert", chance=0.4) + self._some("header", "menu", chance=0.6)
         bottom = self._some("footer", chance=0.8) + self._some("notice", chance=0.2)
         body = top + self._wrapped("".join(beside), "section") + bottom
-        return f"<html><body>{self._wrapped(body, 'div')}</body></html>" if self._maybe(0.9) else body
+        whole = f"<html><body>{self._wrapped(body, 'div')}</body></html>"
+        return whole if self._maybe(0.9) else body
 
     def _blocks(self) -> str:
         blocks = [self._block() for _ in range(self.random.choice([1, 1, 2, 3, 5, 8, 14]))]
@@ -85,7 +86,8 @@ class Layout:
         """Each of `parts` with that chance, in any order."""
         chosen = [part for part in self.random.sample(parts, len(parts)) if self._maybe(chance)]
         return "".join(
-            self._named(part, self._filling(part), named=named or self._maybe(0.85)) for part in chosen
+            self._named(part, self._filling(part), named=named or self._maybe(0.85))
+            for part in chosen
         )
 
     def _filling(self, part: str) -> str:
@@ -96,7 +98,8 @@ class Layout:
                 return self._links()
             case "header":
                 tag = self.random.choice(["h1", "div", "p"])
-                return f"<{tag}>{self._text(1, 5)}</{tag}>" + self.random.choice([line, self._links()])
+                rest = self.random.choice([line, self._links()])
+                return f"<{tag}>{self._text(1, 5)}</{tag}>{rest}"
             case "sidebar":
                 prose = f"<p>{self._prose()}</p>"
                 return heading + self.random.choice([prose, self._links(), line + self._links()])

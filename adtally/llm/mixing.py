@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.columns import let, row_key, text_or_empty, total, whole_row, words_of
 from adtally.operators.joins import look_up
+from adtally.operators.totals import sum_if
 from adtally.session import materialize
 
 # Rates are written back after this many steps, so that their expression stays short.
@@ -74,7 +75,7 @@ def fit_classifier(
         .count()
     )
     present = sorted(row.domain for row in counts.select("domain").distinct().collect())
-    by_domain = [F.sum(F.when(F.col("domain") == name, F.col("count")).otherwise(0)) for name in present]
+    by_domain = [sum_if(F.col("domain") == name, "count") for name in present]
     frequent = materialize(
         counts.groupBy("word")
         .agg(F.array(*by_domain).cast("array<long>").alias("counts"), F.sum("count").alias("all"))

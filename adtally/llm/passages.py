@@ -83,9 +83,10 @@ def candidate_passages(pieces: DataFrame, anchors: DataFrame, window: int) -> Da
 
         return F.transform("claims", passage)
 
-    claimed = look_up(pieces, stored(claims, "claims"), ["key", "offset"]).where("claims is not null")
-    passages = claimed.select("key", F.inline(let(words_of(F.col("text")), cut)))
-    return stored(passages.distinct(), "passages")
+    claimed = look_up(pieces, stored(claims, "claims"), ["key", "offset"])
+    passages = F.inline(let(words_of(F.col("text")), cut))
+    found = claimed.where("claims is not null").select("key", passages)
+    return stored(found.distinct(), "passages")
 
 
 def _runs(text: bytes, window: int, weights: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -115,7 +115,8 @@ def _exposed_texts(texts: DataFrame, entities: DataFrame, min_support: int) -> D
     is_number = F.col("kind").isin("card", "phone")
     name = F.when(is_number, F.regexp_replace("value", "[^0-9]", "")).otherwise(F.lower("value"))
     held = entities.select("key", "copies", "kind", name.alias("name")).distinct()
-    circle = F.struct(F.bit_xor(F.xxhash64("key")).alias("id"), F.sum("copies").alias("holders"))
+    members = F.bit_xor(F.xxhash64("key")).alias("circle")
+    circle = F.struct(members, F.sum("copies").alias("holders"))
     recurring = (
         held.groupBy("kind", "name")
         .agg(circle.alias("circle"), F.count("*").alias("support"))
@@ -133,7 +134,8 @@ def _exposed_texts(texts: DataFrame, entities: DataFrame, min_support: int) -> D
 
 def _stem(term: Column) -> Column:
     """The generalisation of a term, or null if it is too short for one."""
-    return F.when(F.length(term) > _STEM_LETTERS, F.concat(F.left(term, F.lit(_STEM_LETTERS)), F.lit("*")))
+    stem = F.concat(F.left(term, F.lit(_STEM_LETTERS)), F.lit("*"))
+    return F.when(F.length(term) > _STEM_LETTERS, stem)
 
 
 def _terms() -> Column:
@@ -146,7 +148,7 @@ def _terms() -> Column:
 
 def _mentions(exposed: DataFrame) -> DataFrame:
     terms = exposed.select("key", "copies", "circles", _terms()).where("term is not null")
-    return terms.select("key", "copies", "term", F.inline("circles")).withColumnRenamed("id", "circle")
+    return terms.select("key", "copies", "term", F.inline("circles"))
 
 
 def _revealing_terms(
@@ -164,7 +166,8 @@ def _revealing_terms(
     frequencies = stored(everywhere.groupBy("term").agg(F.count("*").alias("users")), "terms")
     information = F.log2(F.lit(texts.count()) / F.col("holders"))
     disclosure = information + F.log2(F.col("both") / F.col("users"))
-    risky = look_up(together, frequencies, ["term"]).where(disclosure > max_disclosure * information)
+    counted = look_up(together, frequencies, ["term"])
+    risky = counted.where(disclosure > max_disclosure * information)
     risky = stored(risky.select("circle", "term", _stem(F.col("term")).alias("stem")), "risky")
 
     is_stem = F.col("term").endswith("*")
@@ -182,7 +185,8 @@ def _term_spans(exposed: DataFrame, revealing: DataFrame) -> DataFrame:
         .agg(F.bool_or("must_go").alias("must_go"))
     )
     # Whole texts are shuffled, which is far less than their words with their places.
-    words = exposed.repartition("key").select("key", F.inline(_matches(F.col("text"), TERM, _TERM_PATTERN)))
+    matches = _matches(F.col("text"), TERM, _TERM_PATTERN)
+    words = exposed.repartition("key").select("key", F.inline(matches))
     terms = _located(words).withColumn("term", F.lower("value"))
     replacement = F.when(F.col("must_go"), "[REMOVED]").otherwise(_stem(F.col("term")))
     return (

@@ -81,7 +81,8 @@ def learn_references(
         .groupBy("lang")
         .agg(F.array(*class_sums).alias("classes"))
     )
-    languages = sizes.where(F.col("n_words") >= min_words).join(common, "lang").join(classes, "lang")
+    large_enough = sizes.where(F.col("n_words") >= min_words)
+    languages = large_enough.join(common, "lang").join(classes, "lang")
     return [
         Reference(
             row.lang,

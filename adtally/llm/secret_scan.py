@@ -22,7 +22,7 @@ from adtally.session import materialize
 
 @dataclass(frozen=True)
 class Rule:
-    """A match of `pattern` is a secret of this `kind` if its `group` has `min_length` characters."""
+    """A match of `pattern` is a secret of this `kind` if its `group` is `min_length` long."""
 
     kind: str
     pattern: str
@@ -98,7 +98,8 @@ def find_secrets(
 
 def _candidates(index: DataFrame, queries: dict[int, trigrams.Query]) -> DataFrame:
     """Each `text_id` that satisfies a query, with the numbers of those `rules`."""
-    by_rule = F.map_from_arrays(F.lit([*queries]), F.array(*map(trigrams.matching, queries.values())))
+    text_ids = F.array(*map(trigrams.matching, queries.values()))
+    by_rule = F.map_from_arrays(F.lit([*queries]), text_ids)
     return materialize(
         index.select(F.explode(by_rule).alias("rule", "text_ids"))
         .select("rule", F.explode("text_ids").alias("text_id"))

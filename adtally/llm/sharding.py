@@ -52,7 +52,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 def gather_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """The rows of `assign_shards`, moved so that each shard lies together in one partition."""
-    return assign_shards(docs, max_bytes).repartition("shard").sortWithinPartitions("shard", "doc_id")
+    assigned = assign_shards(docs, max_bytes)
+    return assigned.repartition("shard").sortWithinPartitions("shard", "doc_id")
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> None:

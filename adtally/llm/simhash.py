@@ -56,7 +56,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     prints = _fingerprinted(docs, shingle_words)
     rows = prints.groupBy("fingerprint", "doc_id", "key").count()
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "count")
-    winners = materialize(_groups(rows, radius, order).select("least.key", "least.count").distinct())
+    groups = _groups(rows, radius, order)
+    winners = materialize(groups.select("least.key", "least.count").distinct())
     marked = look_up(docs.select(whole_row(), row_key().alias("key")), winners, ["key"])
     kept = marked.where("count = 1")
     if not winners.where("count > 1").isEmpty():
@@ -97,7 +98,7 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
     needed = (F.bit_count(own.bitwiseXOR(F.col("variant"))) <= half) | (distance == radius)
     collides = (F.col("variant") == F.col("meeting")) & distance.between(1, radius) & needed
     pairs = variants(ball + rim).join(hubs.hint("shuffle_hash"), collides)
-    return pairs.select(F.least(own, "hub").alias("a"), F.greatest(own, "hub").alias("b")).distinct()
+    return pairs.select(F.least(own, "hub"), F.greatest(own, "hub")).toDF("a", "b").distinct()
 
 
 def _masks(flips: int) -> list[int]:

@@ -55,12 +55,12 @@ def with_odd_rows(rows: list[tuple]) -> list[tuple]:
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple], clashing: bool = False) -> DataFrame:
-    """A table of rows (doc_id, text) or (doc_id, text, lang), if wanted with awkward extra columns."""
+    """A table of rows (doc_id, text) or (doc_id, text, lang), if wanted with awkward columns."""
     filled = [dict(zip(DOCUMENTS.names, row)) for row in rows]
     docs = spark.createDataFrame(pa.Table.from_pylist(filled, DOCUMENTS)).repartition(3)
     if clashing:
-        extra = {"a.b": F.create_map(F.lit(1), F.lit(2)), **dict.fromkeys(_CLASHING, F.lit("extra"))}
-        docs = docs.withColumns(extra)
+        docs = docs.withColumns(dict.fromkeys(_CLASHING, F.lit("extra")))
+        docs = docs.withColumn("a.b", F.create_map(F.lit(1), F.lit(2)))
     return docs
 
 

@@ -30,7 +30,8 @@ def brute_force(rows, items):
                 if own[at : at + width] in windows:
                     hit.update(range(at, at + width))
                     ids |= windows[own[at : at + width]]
-        yield doc_id, len(own), len(hit), tuple(sorted(ids)), bool(hit) and 20 * len(hit) >= len(own)
+        contaminated = bool(hit) and 20 * len(hit) >= len(own)
+        yield doc_id, len(own), len(hit), tuple(sorted(ids)), contaminated
 
 
 def benchmark(spark, items):
@@ -48,7 +49,8 @@ def test_the_suffix_array_finds_longest_matches_and_all_occurrences(seed):
     for start, length, place in zip(starts, lengths, places):
         assert text[place : place + length] == query[start : start + length]
         assert start + length == len(query) or query[start : start + length + 1] not in text
-    first, past = (index.bisect(symbols, starts[:1], np.array([3]), end)[0] for end in (False, True))
+    (first,) = index.bisect(symbols, starts[:1], np.array([3]))
+    (past,) = index.bisect(symbols, starts[:1], np.array([3]), past=True)
     occurrences = [at for at in range(len(text)) if text.startswith(query[:3], at)]
     assert sorted(index.order[first:past]) == occurrences
 

@@ -51,7 +51,9 @@ def test_markup_is_read_as_a_browser_would(html, expected):
     assert blocks(html) == expected
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a ", "<script ", "<!--", '<a b="', "</x>", "<p hidden>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<a ", "<script ", "<!--", '<a b="', "</x>", "<p hidden>"]
+)
 def test_hostile_markup_is_read_in_one_pass(piece):
     assert Forest(["text" + piece * 100_000]).features().shape[0] >= 2
 

@@ -31,7 +31,7 @@ def test_phrase_counts_equal_a_greedy_parse(seed):
 
 
 def test_whole_texts_decide_and_letterless_ones_are_undetermined(spark):
-    known = [(seed, prose(200, seed, lang), lang) for lang in ("en", "de", "fr") for seed in range(9)]
+    known = [(n, prose(200, n, lang), lang) for lang in ("en", "de", "fr") for n in range(9)]
     useless = [(1, prose(50, 0), None), (2, None, "xx"), (3, "123", "yy")]
     model = fit(documents(spark, known * 2 + useless, clashing=True), language_bytes=5000)
     assert {lang: int(each.length.max()) for lang, each in model.automata.items()} == dict.fromkeys(

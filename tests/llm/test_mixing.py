@@ -54,11 +54,10 @@ def test_rates_meet_the_targets_and_are_drawn(spark, rows, classifier, at_scale)
 def test_the_fit_reaches_the_constrained_optimum(spark):
     random = np.random.default_rng(0)
     posteriors, mass = random.dirichlet([0.3] * 3, 60), random.integers(1, 100, 60)
-    members = spark.createDataFrame(
-        zip(range(60), mass.tolist(), posteriors.tolist()), "id int, mass long, posteriors array<double>"
-    )
+    rows = zip(range(60), mass.tolist(), posteriors.tolist())
+    members = spark.createDataFrame(rows, "id int, mass long, posteriors array<double>").coalesce(2)
     weights = [0.7, 0.3, 0.0]
-    fitted = fit_rates(members.coalesce(2), weights, Mix({}, max_rate=2.0, tolerance=0, max_steps=20))
+    fitted = fit_rates(members, weights, Mix({}, max_rate=2.0, tolerance=0, max_steps=20))
     rates = np.array([row.rate for row in fitted.orderBy("id").collect()])
 
     supply, targets = mass @ posteriors, mass.sum() * np.array(weights)
@@ -78,7 +77,7 @@ def test_the_fit_reaches_the_constrained_optimum(spark):
 def test_without_labels_the_corpus_stays_as_it_is(spark, rows):
     docs = documents(spark, with_odd_rows(rows[:5]))
     blank = fit_classifier(docs, labels(spark, []), list(MIX.weights))
-    assert {(row.rate, row.copies) for row in sampling_rates(docs, blank, MIX).collect()} == {(1, 1)}
+    assert set(bag(sampling_rates(docs, blank, MIX).select("rate", "copies"))) == {(1, 1)}
 
 
 def test_an_empty_table_has_no_rates(spark, classifier):

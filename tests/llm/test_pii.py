@@ -67,7 +67,7 @@ def entity_spans(found):
 
 def test_entities_equal_the_plain_patterns_on_odd_rows(spark):
     random = Random(0)
-    pieces = ["a", "@", ".", "1", "25", "0", " ", "-", "+", "_", "(", "é", "4242 ", "x@y.z", "1.2.3"]
+    pieces = [*"a@.10 -+_(é", "25", "4242 ", "x@y.z", "1.2.3"]
     texts = [
         "😀 a@b.c_d@e.f 1.2.3.4.5.6.7.8 256.1.1.1 0000255.0.0.1 99999999999.1.1.1",
         "4242 4242 4242 4242, 4242-4242-4242-4241, +4242424242424242, +1 (555) 010-9999, +1 23",

@@ -21,18 +21,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, usual):
     for name, stage in corpus_pipeline.STAGES:
         tables.append(stored(stage(spark, tables[-1], usual), name))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
-    raw, good, unique, clean, mixed, sharded = (t.select("doc_id", "text").collect() for t in tables)
+    texts = [table.select("doc_id", "text").collect() for table in tables]
+    raw, good, unique, clean, mixed, sharded = texts
 
     long_enough = {row for row in raw if not test_quality.counts(row.text)[-1]}
     assert set(good) < long_enough and len(good) > 0.9 * len(long_enough)
     leaders = {group for _, _, group in test_simhash.plain_groups(good)}
     assert sorted(row.doc_id for row in unique) == sorted(leaders)
-    verdicts = test_decontamination.brute_force(unique, stored_rows(usual, "benchmark", "item_id", "text"))
+    items = stored_rows(usual, "benchmark", "item_id", "text")
+    verdicts = test_decontamination.brute_force(unique, items)
     assert sorted(row.doc_id for row in clean) == sorted(row[0] for row in verdicts if not row[-1])
     assert set(mixed) < set(clean)
     sizes = dict(tables[4].groupBy("lang").sum("n_chars").collect())
-    for lang, size in sizes.items():
-        assert size / sum(sizes.values()) == pytest.approx(corpus.TARGET_MIX.weights[lang], abs=0.05)
+    shares = {lang: size / sum(sizes.values()) for lang, size in sizes.items()}
+    assert shares | {corpus.LOW_QUALITY: 0} == pytest.approx(corpus.TARGET_MIX.weights, abs=0.05)
     assert bag(sharded) == bag(mixed) and "shard" in tables[-1].columns
 
 

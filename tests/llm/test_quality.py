@@ -70,7 +70,8 @@ def test_distances_equal_their_definition(spark, references):
     common = next(reference.words for reference in references if reference.lang == "de")
     own, other = [words.count(word) / len(words) for word in common], list(common.values())
     row = judge(documents(spark, [(1, " ".join(words))]), references).first()
-    assert row.word_distance == pytest.approx(distance([*own, 1 - sum(own)], [*other, 1 - sum(other)]))
+    expected = distance([*own, 1 - sum(own)], [*other, 1 - sum(other)])
+    assert row.word_distance == pytest.approx(expected)
 
 
 def test_junk_goes_and_prose_stays_whatever_its_label(spark, references):

@@ -10,7 +10,9 @@ from adtally.llm.secret_scan import BASE_RULES, RULES, Rule, find_secrets
 from adtally.llm.trigrams import ANY_TEXT, build_index, matching, query_of
 from tests.llm.support import bag, documents, numbered, prose, sha256, stored_rows, with_odd_rows
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PLAIN = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
 TEXTS = [
     f"😀 é PassWord' : \"{'ab12' * 8}\" and ApiKey=1234567 api_key=12345678",
@@ -43,7 +45,7 @@ def spans_by_row(found):
     return bag((row.doc_id, tuple(map(tuple, row.spans))) for row in found.collect())
 
 
-@pytest.mark.parametrize("pattern", [r"[0-9a-f]+", r"ab", r"abc|x", r"(abc)?", r"(abc)*", r"[^a]bc"])
+@pytest.mark.parametrize("pattern", ["[0-9a-f]+", "ab", "abc|x", "(abc)?", "(abc)*", "[^a]bc"])
 def test_some_patterns_have_no_mandatory_trigrams(pattern):
     assert query_of(pattern) == ANY_TEXT
 
@@ -55,12 +57,13 @@ def test_only_the_hex_rule_scans_everything():
 
 def test_a_query_never_excludes_a_text_that_matches():
     random = Random(0)
+    atoms = ["a", "b", "ab", "Ba", "abé", "[ab]", "[^a]", ".", r"(?:\b)", "(?=a)"]
+    shapes = ["{}{}", "{}{}", "({}|{})", "({})?{}", "({})+{}", "({}){{2,5}}{}", "(?i:{}){}"]
 
     def pattern(depth):
         if not depth:
-            return random.choice(["a", "b", "ab", "Ba", "abé", "[ab]", "[^a]", ".", r"(?:\b)", "(?=a)"])
-        shape = random.choice(["{}{}", "{}{}", "({}|{})", "({})?{}", "({})+{}", "({}){{2,5}}{}", "(?i:{}){}"])
-        return shape.format(pattern(depth - 1), pattern(depth - 1))
+            return random.choice(atoms)
+        return random.choice(shapes).format(pattern(depth - 1), pattern(depth - 1))
 
     texts = ["".join(random.choices("abBé ", [6, 6, 2, 1, 1], k=12)) for _ in range(150)]
     excluded = 0

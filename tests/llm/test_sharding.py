@@ -34,7 +34,8 @@ def test_only_oversized_buckets_split(spark, rows, at_scale):
     unsplittable = [(700, prose(50_000, 0)), *[(701, prose(100, 1))] * 20]
     copies = numbered([prose(100, 2)] * 200, 800)
     docs = documents(spark, with_odd_rows(rows + unsplittable + copies), clashing=True)
-    hashed = docs.select("doc_id", F.xxhash64("doc_id", "text"), F.zeroifnull(F.octet_length("text")))
+    n_bytes = F.zeroifnull(F.octet_length("text"))
+    hashed = docs.select("doc_id", F.xxhash64("doc_id", "text"), n_bytes)
     found = placements(docs, LIMIT).collect()
     assert bag(found) == bag(split_one_bit_at_a_time(hashed.collect(), LIMIT))
     assert {row.doc_id for row in found if row.oversized} == {700, 701}

@@ -31,15 +31,17 @@ def components(nodes, pairs):
 
 
 def within(prints, radius):
-    return [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & UNSIGNED).bit_count() <= radius]
+    pairs = combinations(prints, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & UNSIGNED).bit_count() <= radius]
 
 
 def plain_groups(rows):
     printed = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     prints = {each for _, each in printed}
     group = components(prints, within(prints, 3))
+    named = [(doc_id, each) for doc_id, each in printed if doc_id is not None]
     return [
-        (i, own, min((j for j, each in printed if each in group[own] and j is not None), default=None))
+        (i, own, min((j for j, each in named if each in group[own]), default=None))
         for i, own in printed
     ]
 
@@ -51,7 +53,9 @@ def rows():
     return with_odd_rows(numbered([*near, long.upper(), prose(100, 3), prose(100, 4)], 10))
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "A b", "a b c d", "a a a a a b", pytest.param(prose(70_000, 0), id="long")])
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS, "A b", "a b c d", "a a a a a b", pytest.param(prose(70_000, 0), id="long")]
+)
 def test_fingerprints_equal_their_definition(text):
     assert fingerprint((text or "").encode(), 3) & UNSIGNED == plain_fingerprint(text)
 
@@ -83,7 +87,8 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, [*rows, (None, "no id"), (None, "no id")], clashing=True)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "text")) == bag([(3, first), (3, second), (8, None), (None, "no id")])
+    expected = [(3, first), (3, second), (8, None), (None, "no id")]
+    assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
 def test_an_empty_table_has_no_groups(spark):
