@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each reading what the one before wrote to the shared folder."""
+    """Apply the stages to `documents`, passing each result on through the shared folder."""
     docs = corpus.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
