@@ -106,7 +106,8 @@ def export(args: Namespace) -> None:
 def archive(args: Namespace) -> None:
     """Load the lines of done logs into the archive of records, each file once."""
     spark = _session(args)
-    print(f"archived {RecordArchive(spark, args.archive).load(spark.read.parquet(args.lines))} lines")
+    added = RecordArchive(spark, args.archive).load(spark.read.parquet(args.lines))
+    print(f"archived {added} lines")
 
 
 def import_keys(args: Namespace) -> None:
@@ -244,7 +245,7 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     source.add_argument("--messages", help="a folder in which Parquet files of messages arrive")
     source.add_argument("--logs", help="for folder-totals: a folder in which log files arrive")
     parser.add_argument("--topics", nargs="+", help="the topics to read; Kafka needs them")
-    parser.add_argument("--group", help="with --topics: the consumer group; by default the job's name")
+    parser.add_argument("--group", help="with --topics: the name of the consumer group")
     parser.add_argument("--max-rows", type=int, help="with --topics: the most messages in a batch")
     _add_pairs(parser, "--source-option", "KEY=VALUE", "an option of the Kafka source")
     parser.add_argument("--interval", type=int, default=BATCH_INTERVAL, help="seconds per batch")

@@ -70,17 +70,19 @@ class MarginHistory:
         self.listing = listing
 
     def price(self, batch_id: str, records: DataFrame, rules: Rules) -> DataFrame:
-        """The records of a batch with their `payment`, which is the cost without a good response."""
+        """The records of a batch with their `payment`: the cost, unless a response is good."""
         timed, fetched = self._timed(records), F.unix_micros("fetched_at").alias("fetched")
         entries = materialize(read_entries(self._in_force_during(timed)))
         in_force = F.when(F.lit(False), F.col("came_in"))
-        for time, good in sorted(entries.select(fetched, "good").distinct().collect(), reverse=True):
+        responses = entries.select(fetched, "good").distinct().collect()
+        for time, good in sorted(responses, reverse=True):
             in_force = in_force.when(F.col("came_in") >= time, time if good else None)
             if not good:
                 logger.warning("%s spans a bad margin document, where payment is cost", batch_id)
         advertiser = F.col("advertiser_id").alias("advertisersid")
         margins = usable_margins(entries).select(advertiser, fetched, "margin")
-        joined = look_up(timed.withColumn("fetched", in_force), margins, ["advertisersid", "fetched"])
+        timed = timed.withColumn("fetched", in_force)
+        joined = look_up(timed, margins, ["advertisersid", "fetched"])
         at_cost = F.col("fetched").isNull() | (F.col("advertisersid") == "")
         payment = grossed_up(F.col("cost"), F.when(at_cost, 0.0).otherwise(F.col("margin")), rules)
         return joined.withColumn("payment", payment).select(records.columns)

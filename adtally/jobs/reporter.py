@@ -114,7 +114,7 @@ class Reporter:
     def _write_keys_and_results(self, batch: Batch, records: DataFrame) -> None:
         # Repeated lines differ only in this number, which must not change if a task is run again.
         records = materialize(records.withColumn("row_no", F.monotonically_increasing_id()))
-        sources = batch.sources or [name for (name,) in records.select("source").distinct().collect()]
+        sources = batch.sources or [row[0] for row in records.select("source").distinct().collect()]
         order, carry = [*batch.order, "line", "row_no"], ["row_no", "source", *GROUP]
         with cached(first_sightings(records, order, carry, self.rules)) as sightings:
             self.audience.add(batch.id, batch.job, sightings.drop("row_no"))

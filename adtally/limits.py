@@ -29,7 +29,7 @@ def bytes_per_batch(spark: SparkSession) -> int:
 
 
 def messages_per_batch(spark: SparkSession) -> int:
-    """How many messages of a subscription make one micro-batch; by default 500,000 for each core."""
+    """How many messages of a subscription make one micro-batch; by default 500,000 per core."""
     default = spark.sparkContext.defaultParallelism * 500_000
     return int(spark.conf.get(MESSAGES_PER_BATCH, str(default)))
 

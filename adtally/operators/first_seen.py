@@ -35,7 +35,7 @@ def first_sightings(
 
 
 def once_per_key(sightings: DataFrame) -> DataFrame:
-    """The first sighting of each `row_key`, since one ad's show key can spell another's click key."""
+    """The first sighting of each `row_key`. One ad's show key can spell another's click key."""
     return first_rows(sightings.repartition("row_key"), ["row_key"], ["position"])
 
 

@@ -60,7 +60,8 @@ def streaming_report_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         replay = MessageReplay(read_table(spark, data_dir, "ad_messages"), path, slices=3)
         replay.deliver()
         replay.catch_up(ReportStream(reporter).start)
-        _run_into_crash(partial(replay.catch_up, _CrashAfterStoring(reporter).start), replay.deliver())
+        has_more = replay.deliver()
+        _run_into_crash(partial(replay.catch_up, _CrashAfterStoring(reporter).start), has_more)
         restarted = _reopened(reporter)
         replay.deliver()
         replay.catch_up(ReportStream(restarted).start)

@@ -152,7 +152,7 @@ def _words(sql: str) -> set[str]:
 
 
 def _as_seen_by(sql: str, table: DataFrame, *origin: str) -> DataFrame:
-    """The columns of the view, followed by those that a report calls by their name in the tables."""
+    """The columns of the view, then those that a report calls by their name in the tables."""
     renamed = (f"{name} AS {_VIEW_NAMES.get(name, name)}" for name in LOG_TABLE_SCHEMA.names)
     return table.selectExpr(*origin, *renamed, *(_VIEW_NAMES.keys() & _words(sql)))
 

@@ -144,7 +144,7 @@ class AudienceState(BatchTable):
         """
         short = devices.where(F.length("uuid").between(1, UNMISTAKABLE_UUID - 1))
         if ads is None and not short.isEmpty():
-            logger.warning("without a list of ads, short uuids may stay in keys that were taken over")
+            logger.warning("without a list of ads, short uuids may stay in imported keys")
         self._erase(keys_of_devices, devices, ads)
 
     def forget_all_but(self, devices: DataFrame, ads: DataFrame | None = None) -> None:

@@ -53,8 +53,8 @@ class ReportStream(StreamJob):
 
     def _batch(self, batch_id: str, rows: DataFrame) -> Batch:
         source = F.concat(F.lit(f"{self.name}-"), minute_stamp(F.col("arrived_at")))
-        order = ["arrived_at", *MESSAGE_ID]
-        return Batch(self.name, batch_id, rows.withColumn("source", source), None, order, MIN_FIELDS)
+        lines = rows.withColumn("source", source)
+        return Batch(self.name, batch_id, lines, None, ["arrived_at", *MESSAGE_ID], MIN_FIELDS)
 
 
 class TopicConsumer(ReportStream):

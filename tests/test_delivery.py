@@ -49,9 +49,9 @@ def reporter_at(spark, path, **options):
 
 def test_a_subscription_reaches_the_kafka_source_with_a_bound(spark, monkeypatch):
     monkeypatch.setattr(DataStreamReader, "load", crash)
-    extra = {"minPartitions": "3"}
+    source, extra = "kafka://broker.example:9092", {"minPartitions": "3"}
     with pytest.raises(Crash) as stopped:
-        Subscription("kafka://broker.example:9092", "reports", ["a", "b"], 500, extra).open(spark, "")
+        Subscription(source, "reports", ["a", "b"], 500, extra).open(spark, "")
     assert stopped.value.args[0] == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker.example:9092",
@@ -62,7 +62,7 @@ def test_a_subscription_reaches_the_kafka_source_with_a_bound(spark, monkeypatch
         "minPartitions": "3",
     }
     with settings(spark, {limits.MESSAGES_PER_BATCH: "77"}):
-        options = Subscription("kafka://broker.example:9092", "reports", ["a"]).kafka_options(spark)
+        options = Subscription(source, "reports", ["a"]).kafka_options(spark)
     assert options["maxOffsetsPerTrigger"] == "77"
 
 
@@ -70,11 +70,13 @@ def test_a_backlog_is_consumed_once_in_bounded_batches(spark, usual):
     sql = """
         SELECT topic, partition_no, count(*) AS deliveries,
                count(*) FILTER (reason IS NULL) AS reported,
-               coalesce(sum(cost) FILTER (reason IS NULL), 0) AS cost, max(msg_offset) AS last_offset
+               coalesce(sum(cost) FILTER (reason IS NULL), 0) AS cost,
+               max(msg_offset) AS last_offset
         FROM checked_messages WHERE topic IN ('ad-log-main', 'ad-log-edge') GROUP BY 1, 2
     """
     progress = report_jobs.stream_topic_catchup(spark, usual)
-    assert_same_rows(progress.drop("batches", "largest_batch"), query_tables(usual, with_terms(sql)))
+    expected = query_tables(usual, with_terms(sql))
+    assert_same_rows(progress.drop("batches", "largest_batch"), expected)
     ((limit,),) = tuples(query_tables(usual, "SELECT ceil(count(*) / 4) FROM ad_messages"))
     batches, largest = zip(*tuples(progress.select("batches", "largest_batch")))
     assert max(batches) >= 3 and max(largest) == limit

@@ -44,7 +44,8 @@ def test_any_sql_sees_one_file_at_a_time(spark, tmp_path):
 
 def test_sql_may_name_a_source_and_either_longitude_and_all_ten_sums(spark, tmp_path):
     write_log(tmp_path / "logs/a.log", line(lng="1.5"), line(lng="1.5", advertisersid="Click7"))
-    write_log(tmp_path / "logs/b.log", line(lng="2.5", uuid="u2", processnode="n2", requestmode="3"))
+    click = line(lng="2.5", uuid="u2", processnode="n2", requestmode="3")
+    write_log(tmp_path / "logs/b.log", click)
     sums = [f"sum({name}) AS {name}sum" for name in (*MEASURES, "newaudience", "newclickaudience")]
     reporter = reporter_with(
         spark,

@@ -232,7 +232,8 @@ def many_keys(spark, count):
 
 def test_a_batch_of_few_ads_reads_a_small_part_of_the_state(spark, tmp_path):
     state = AudienceState(spark, str(tmp_path), recent_bytes=1000)
-    with settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}):
+    plain_plans = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, plain_plans):
         state.take_over(many_keys(spark, 1_000_000))
         assert state.parts() == (["compacted-00000001"], [], [])
         new = ["ASS150200001200001-new", "ASS199200001200001-new"]
