@@ -183,15 +183,27 @@ def _stream(
     for key, offset, text in zip(passages["key"].to_pylist(), passages["offset"].to_pylist(), texts):
         words = text.split()
         symbols = map(xxhash.xxh3_64_intdigest, words)
-        unmatched = [0]
+        matched, unmatched, settled = [], [], 0
         for start, place, length in maximal_matches(reference.automaton, symbols, min_words):
             source = bisect_right(reference.starts, place) - 1
             there = reference.offsets[source] + place - reference.starts[source]
             rows.add((reference.keys[source], there, there + length, None))
-            rows.add((key, offset + start, offset + start + length, None))
-            unmatched += start + min_words - 1, start + length - min_words + 1
-        for start, end in zip(unmatched[::2], [*unmatched[1::2], len(words)]):
-            if end - start >= min_words:
-                rows.add((key, offset + start, offset + end, b" ".join(words[start:end])))
+            _extend(matched, start, start + length)
+            if start > settled:
+                _extend(unmatched, settled, start + min_words - 1)
+            settled = start + length - min_words + 1
+        if settled + min_words <= len(words):
+            _extend(unmatched, settled, len(words))
+        rows.update((key, offset + start, offset + end, None) for start, end in matched)
+        for start, end in unmatched:
+            rows.add((key, offset + start, offset + end, b" ".join(words[start:end])))
     fields = pa.struct(_OUTCOME_FIELDS)
     return pa.RecordBatch.from_struct_array(pa.array(list(rows), fields))
+
+
+def _extend(spans: list[list[int]], start: int, end: int) -> None:
+    """Append a span, or join it to one that it overlaps. Periodic text gives one for every word."""
+    if spans and start <= spans[-1][1]:
+        spans[-1][1] = end
+    else:
+        spans.append([start, end])

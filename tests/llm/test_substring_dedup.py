@@ -60,6 +60,8 @@ def test_odd_rows_equal_brute_force_and_keep_their_spacing(spark):
         shared.upper(),
         "la " * 36,
         "li " * 35,
+        *(f"{first} {second} " * 17 + first for first, second in ("xy", "qp")),
+        *(f"{lead} {'x y ' * 300} {lead} {'p q ' * 300}" for lead in "abc"),
         f"{prose(40, 4)} between {prose(40, 4)}",
         long,
         long.replace(" that ", " this ", 400),
