@@ -39,6 +39,7 @@ _IMPLIED_ENDS = {
 }
 _TAG_TRAITS = {
     "main_tag": {"article", "main"},
+    "article_tag": {"article"},
     "frame_tag": {"aside", "dialog", "footer", "form", "header", "menu", "nav"},
     "prose_tag": {"blockquote", "p", "pre"},
     "title_tag": {"h1"},
@@ -93,6 +94,11 @@ class Forest:
         closed = np.bincount(self.end[marked], minlength=len(marked) + 1)[:-1]
         return np.cumsum(marked - closed)
 
+    def frame(self) -> np.ndarray:
+        """The nodes that are named like the frame around an article, and hold no title."""
+        named = self.has("frame_tag") | self.has("frame_token")
+        return named & (self.below(self.has("title_tag")) == 0)
+
     def features(self) -> np.ndarray:
         """One row per node: its subtree's density, its traits, its place, and its siblings."""
         own = np.arange(len(self.parent))
@@ -110,6 +116,9 @@ class Forest:
         siblings = np.bincount(parent, chars > 0, len(own))[parent]
         largest = np.zeros(len(own), np.int64)
         np.maximum.at(largest, parent, np.where(self.parent < 0, 0, chars))
+        # The unlinked text in an element's own paragraphs, and the most that any on its page has.
+        prose = np.bincount(parent[parent], self.chars - self._link_chars, len(own))
+        most_prose = np.maximum.reduceat(prose, np.flatnonzero(self.parent < 0))[self.page]
         columns = [
             self.chars > 0,
             np.log1p(chars),
@@ -129,13 +138,15 @@ class Forest:
             link_density[parent],
             page_share[parent],
             page_share[parent[parent]],
+            share(prose, most_prose),
+            share(prose, most_prose)[parent],
+            self.below(self.has("title_tag")) > 0,
         ]
-        frame = self.has("frame_tag") | self.has("frame_token")
-        holds_title = self.below(self.has("title_tag")) > 0
-        for marked in (*map(self.has, _TRAITS), frame, frame & ~holds_title):
+        titled = np.bincount(parent, self.has("title_tag"), len(own)) > 0
+        for marked in (*map(self.has, _TRAITS), self.frame(), titled, prose == most_prose):
             inside = self.above(marked)
             covered = share(self.below(self.chars * (inside > 0)), chars)
-            columns += marked, inside, covered, covered[parent]
+            columns += marked, inside, covered, covered[parent], covered[root]
         return np.array(columns, np.float32).T
 
 
@@ -174,9 +185,12 @@ class _PageReader:
             elif tag == "hr":
                 self._end_run()
             return
-        traits = self.known_traits.get((tag, attributes))
+        # Within the article, a header holds its title and not the site's banner.
+        is_own_header = tag == "header" and (self.open_tags["article"] or self.open_tags["main"])
+        element = "div" if is_own_header else tag, attributes
+        traits = self.known_traits.get(element)
         if traits is None:
-            traits = self.known_traits[tag, attributes] = _traits(tag, attributes)
+            traits = self.known_traits[element] = _traits(*element)
         if tag not in _INLINE and tag not in _INVISIBLE:
             ended = _IMPLIED_ENDS.get(tag, ())
             while self.open[-1][0] == "p" or self.open[-1][0] in ended:

@@ -47,7 +47,7 @@ class Tree:
 
 
 def fit(
-    pages: DataFrame, sample_pages: int = 200, layouts: int = 800, trees: int = 16, depth: int = 7
+    pages: DataFrame, sample_pages: int = 200, layouts: int = 2000, trees: int = 16, depth: int = 8
 ) -> list[Tree]:
     """Boost trees on at most `sample_pages` of `pages`, chosen by hash among those up to 100 kB.
 
@@ -75,7 +75,12 @@ def fit(
 
     nodes = sample.mapInArrow(examples, "label double, features array<float>")
     booster = GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=5, seed=0
+        maxIter=trees,
+        maxDepth=depth,
+        stepSize=0.4,
+        minInstancesPerNode=10,
+        featureSubsetStrategy="onethird",
+        seed=0,
     )
     training = materialize(nodes.withColumn("features", array_to_vector("features")))
     return _exported(spark, booster.fit(training))
@@ -131,10 +136,9 @@ def _examples(html: str, seed: int, layouts: int) -> pa.RecordBatch:
     layout = Layout(" ".join(Forest([html]).text).split(), seed)
     forest = Forest([html, *(layout.page() for _ in range(layouts))])
     landmark = forest.has("main_tag")
-    frame = forest.has("frame_tag") | forest.has("frame_token")
     # What is named like the frame but holds the first landmark is a wrapper of the whole.
     wrapper = forest.below(landmark & (np.cumsum(landmark) == 1)) > 0
-    by_landmark = (forest.above(landmark) > 0) & (forest.above(frame & ~wrapper) == 0)
+    by_landmark = (forest.above(landmark) > 0) & (forest.above(forest.frame() & ~wrapper) == 0)
     by_mark = [text.startswith(MAIN_MARK) for text in forest.text]
     is_main = np.where(forest.page == 0, by_landmark, by_mark) & (forest.chars > 0)
     labels = forest.below(is_main) > 0

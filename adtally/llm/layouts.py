@@ -10,6 +10,7 @@ from random import Random
 # Begins every block of the article. It is a private-use character, which real text does not need.
 MAIN_MARK = "\ue000"
 
+_TITLES = ["<h1>{}</h1>", "<div><h1>{}</h1></div>", "<h2>{}</h2>", ""]
 _FILLER = "any words of the usual lengths will do as a filler".split()
 # Each part's landmark element, if HTML has one, and common class names for it.
 _PARTS = {
@@ -31,36 +32,49 @@ class Layout:
     def __init__(self, words: list[str], seed: int):
         self.words = [escape(word.replace(MAIN_MARK, "?")) for word in words] or _FILLER
         self.random = Random(seed)
+        self.naming = 1.0
 
     def page(self) -> str:
         """One page, in which the blocks of the article begin with `MAIN_MARK`."""
-        if self._maybe(0.15):
-            bare = self.random.choice([self._prose(MAIN_MARK), self._blocks(), self._article()])
+        # Most sites name nearly all their parts, and some none.
+        self.naming = self.random.choice([1.0, 0.9, 0.9, 0.6, 0.0])
+        if self._maybe(0.25):
+            frame = self._some("menu", "notice", "sidebar", "footer", named=True)
+            choices = [self._prose(MAIN_MARK), self._blocks(), self._article(), frame, frame]
+            bare = self.random.choice(choices)
             return f"<html><body>{bare}</body></html>" if self._maybe(0.5) else bare
-        column = self._some("menu", "advert", chance=0.15) + self._article() * self._maybe(0.97)
+        column = self._some("menu", "advert", chance=0.15) + self._article()
         column += self._some("sidebar", "comments", "form", chance=0.3)
         beside = [self._wrapped(column, "main"), self._some("sidebar", "advert")]
         self.random.shuffle(beside)
         top = self._some("notice", "advert", chance=0.4) + self._some("header", "menu", chance=0.6)
         bottom = self._some("footer", chance=0.8) + self._some("notice", chance=0.2)
         body = top + self._wrapped("".join(beside), "section") + bottom
-        whole = f"<html><body>{self._wrapped(body, 'div')}</body></html>"
-        return whole if self._maybe(0.9) else body
+        if self._maybe(0.1):
+            rows = [self._links()], [self._links(), *beside], [self._filling("footer")]
+            cells = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)
+            body = f"<table><tr>{'</tr><tr>'.join(cells)}</tr></table>"
+        body = self._wrapped(body, "form" if self._maybe(0.2) else "div")
+        return f"<html><body>{body}</body></html>" if self._maybe(0.9) else body
 
     def _blocks(self) -> str:
         blocks = [self._block() for _ in range(self.random.choice([1, 1, 2, 3, 5, 8, 14]))]
         blocks[0] = f"<p>{self._prose(MAIN_MARK)}</p>"
-        aside = self._some("advert", "notice", "sidebar", "form", "menu", chance=0.12, named=True)
+        inserts = "advert", "notice", "sidebar", "form", "menu"
+        aside = self._some(*inserts, chance=0.12 * self.naming, named=True)
         blocks.insert(self.random.randint(0, len(blocks)), aside)
-        return "".join(blocks)
+        text = "".join(blocks)
+        return text.replace("p>", "div>") if self._maybe(0.2) else text
 
     def _article(self) -> str:
         body = self._blocks()
-        if self._maybe(0.3):
+        if self._maybe(0.3 * self.naming):
             body = self._named("article", body, landmark=False)
-        title = f"<h1>{MAIN_MARK}{self._text(1, 14)}</h1>" if self._maybe(0.85) else ""
-        after = self._some("footer", "comments", chance=0.15, named=True)
-        return self._named("article", title + body + after, named=self._maybe(0.8))
+        title = self.random.choices(_TITLES, [13, 3, 2, 2])[0].format(MAIN_MARK + self._text(1, 14))
+        after = self._some("footer", "comments", chance=0.15 * self.naming, named=True)
+        if self._maybe(0.1):
+            return title + body + after
+        return self._named("article", title + body + after, named=self._maybe(0.9 * self.naming))
 
     def _block(self) -> str:
         def items(tag: str) -> str:
@@ -86,12 +100,13 @@ class Layout:
         """Each of `parts` with that chance, in any order."""
         chosen = [part for part in self.random.sample(parts, len(parts)) if self._maybe(chance)]
         return "".join(
-            self._named(part, self._filling(part), named=named or self._maybe(0.85))
+            self._named(part, self._filling(part), named=named or self._maybe(self.naming))
             for part in chosen
         )
 
     def _filling(self, part: str) -> str:
-        line = self.random.choice(["{}", "<p>{}</p>", "<div>{}</div>"]).format(self._text(2, 30))
+        text = self._text(2, 100 if self._maybe(0.2) else 30)
+        line = self.random.choice(["{}", "<p>{}</p>", "<div>{}</div>"]).format(text)
         heading = f"<h3>{self._text(1, 4)}</h3>" if self._maybe(0.5) else ""
         match part:
             case "menu":

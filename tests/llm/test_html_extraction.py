@@ -27,6 +27,8 @@ DESIGNS = [
     f"{BODY.format('<form><p>Sign up now</p><button>Go</button></form>')}"
     f"<div class='comments'>{TALK}</div></article>",
     f"<table><tr><td>{LINKS}<td>{BODY.format('')}</table>",
+    f"<header><h1>Site</h1></header><article><header><h1>{TITLE}</h1></header>"
+    f"<div>{FIRST}</div><div>{SHORT}</div><div>{LAST}</div></article>",
     BODY.format(""),
 ]
 
@@ -72,7 +74,7 @@ def test_decoding_finds_the_best_consistent_choice(seed):
     assert decode(parents, odds) == list(best)
 
 
-def test_unseen_designs_and_odd_rows_need_no_sample(spark):
+def test_varied_designs_and_odd_rows_need_no_sample(spark):
     empty = spark.createDataFrame([], PAGES)
     model = fit(empty)
     assert extract(empty, model).isEmpty()
