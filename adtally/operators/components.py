@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators.joins import look_up
 from adtally.session import materialize
 
 
@@ -11,7 +12,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every pass each node merges into whichever of itself and its neighbours has the smallest
     hash. The graph shrinks by a constant factor each time, so even a long chain takes a logarithmic
-    number of passes, and no pass gathers a component in one place. Loops are ignored.
+    number of passes, and joins salt hubs and giant components. Loops are ignored.
     """
     edges = materialize(_simplified(edges))
     merges = []
@@ -22,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Going back from the smallest graph, each table of merges is joined just once.
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        joined = look_up(merge, labels.toDF("component", "final"), ["component"])
+        final = F.coalesce("final", "component").alias("component")
+        labels = materialize(joined.select("node", final))
     return labels
 
 
@@ -44,5 +45,6 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-    return _simplified(moved.select("new_a", "new_b").toDF("a", "b"))
+    for end in ("a", "b"):
+        edges = look_up(edges, merge.toDF(end, f"new_{end}"), [end])
+    return _simplified(edges.select("new_a", "new_b").toDF("a", "b"))
