@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.times import MINUTE, period_number
 from adtally.operators.joins import look_up
+from adtally.operators.ranking import first_rows
 from adtally.operators.records import keep
 from adtally.operators.totals import sums
 from adtally.rules import CLICK_MODE, SHOW_MODE
@@ -47,6 +48,32 @@ def fraud_scores(records: DataFrame) -> DataFrame:
     return scored.drop("suspicion")
 
 
+def review_agreement(records: DataFrame, reviews: DataFrame, steps: int = 20) -> DataFrame:
+    """What blocking each kind of entity from a score `threshold` on would do to reviewed clicks.
+
+    A click's verdict is that of its last review, and counts if it is `robot` or `human`. Each of
+    the `steps` thresholds from 0 has the clicks `blocked`, the `robots` among them, their share as
+    `precision`, and their share of all robots' clicks as `recall`.
+    """
+    latest = first_rows(reviews, ["record_id"], [F.desc("reviewed_at"), F.desc("review_id")])
+    verdicts = latest.where("verdict IN ('robot', 'human')").select("record_id", "verdict")
+    attempts = keep(records, F.col("mode") == CLICK_MODE).join(verdicts, "record_id")
+    scores = materialize(fraud_scores(records).select(*_ENTITY, "score"))
+    is_blocked, is_robot = F.col("score") >= F.col("threshold"), F.col("verdict") == "robot"
+    robots = F.count_if(is_blocked & is_robot)
+    return (
+        look_up(_per_entity(attempts, "verdict"), scores, _ENTITY)
+        .withColumn("threshold", F.explode(F.lit([step / steps for step in range(steps)])))
+        .groupBy("entity_type", "threshold")
+        .agg(
+            F.count_if(is_blocked).alias("blocked"),
+            robots.alias("robots"),
+            F.try_divide(robots, F.count_if(is_blocked)).alias("precision"),
+            F.try_divide(robots, F.count_if(is_robot)).alias("recall"),
+        )
+    )
+
+
 def _judge_attempts(attempts: DataFrame, impressions: DataFrame) -> DataFrame:
     attempts = attempts.withColumn("minute", period_number(F.col("epoch"), MINUTE))
     auctions = materialize(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.models.attribution import removal_effects
 from adtally.models.forecast import weekly_forecast
-from adtally.models.fraud import fraud_scores
+from adtally.models.fraud import fraud_scores, review_agreement
 from adtally.models.households import households
 from adtally.models.lookalike import lookalike_scores
 from adtally.models.predictors import ClickModel, PriceModel, WinModel
 from adtally.models.segments import segment_users
 from adtally.session import work_folder
-from adtally.sources.tables import archive
+from adtally.sources.tables import archive, read_table
 
 # Models learn from the records before this second and are judged on the others.
 CUTOFF = int(datetime(2024, 3, 25, tzinfo=timezone.utc).timestamp())
@@ -61,3 +61,8 @@ def hourly_traffic_forecast(spark: SparkSession, data_dir: str, cutoff: int = CU
 def click_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each clicking device, address and app is suspected of fraud."""
     return fraud_scores(archive(spark, data_dir))
+
+
+def click_fraud_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each threshold of the fraud scores agrees with the outside reviews of clicks."""
+    return review_agreement(archive(spark, data_dir), read_table(spark, data_dir, "click_reviews"))

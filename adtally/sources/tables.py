@@ -19,6 +19,7 @@ SCHEMAS = {
     ),
     "advertiser_margins": "advertiser_id string, margin double",
     "margin_documents": "fetch_id bigint, fetched_at timestamp, body string",
+    "click_reviews": "review_id bigint, record_id bigint, reviewed_at timestamp, verdict string",
 }
 
 

@@ -12,17 +12,18 @@ import pytest
 
 from adtally.models.attribution import removal_effects
 from adtally.models.forecast import HOURS_PER_WEEK, weekly_forecast
-from adtally.models.fraud import fraud_scores
+from adtally.models.fraud import fraud_scores, review_agreement
 from adtally.models.households import households
 from adtally.models.predictors import ClickModel, PriceModel, WinModel
 from adtally.models.segments import segment_users
 from adtally.plans import models
 from adtally.plans.models import CUTOFF
 from adtally.plans.sql import with_terms
-from adtally.sources.tables import archive
+from adtally.sources.tables import SCHEMAS, archive
 from tests.support import (
     archive_of,
     archive_rows,
+    frame,
     grouped,
     query_tables,
     record,
@@ -322,7 +323,7 @@ def auction(number, second, delay=None, **fields):
         yield record(sessionid=f"s{number}", requestmode=mode, requestdate=time, **fields)
 
 
-def test_a_robot_and_its_company_stand_out_although_their_clicks_count_as_effective(spark):
+def people_and_a_robot():
     records = []
     for n in range(600):
         person = {"uuid": f"person{n % 97}", "ip": f"10.0.0.{n % 97}", "appid": f"app{n % 3}"}
@@ -330,7 +331,26 @@ def test_a_robot_and_its_company_stand_out_although_their_clicks_count_as_effect
     for n in range(40):
         records += auction(1000 + n, 3 * n, 1, uuid="robot", ip="10.9.9.9", appid="farm")
     records += auction(2000, 9000, 20, uuid="quiet", ip="10.9.9.9", appid="farm")
-    scores = dict(tuples(fraud_scores(archive_of(spark, records)).select("entity", "score")))
+    return records
+
+
+def test_thresholds_are_judged_by_the_last_review_of_each_click(spark):
+    records = people_and_a_robot()
+    show, person, robot, quiet = 1, 2, len(records) - 2, len(records)
+    verdicts = [(robot, "human"), (robot, "robot"), (quiet, "robot"), (person, "human")]
+    verdicts += [(robot - 2, "robot"), (robot - 2, "unclear"), (show, "robot"), (-1, "robot")]
+    rows = [(number, at, CUTOFF_TIME, verdict) for number, (at, verdict) in enumerate(verdicts)]
+    reviews = frame(spark, rows, SCHEMAS["click_reviews"])
+    found = review_agreement(archive_of(spark, records), reviews, steps=4)
+    assert tuples(found.where("entity_type = 'device' AND threshold IN (0, 0.75)")) == [
+        ("device", 0.75, 1, 1, 1.0, 0.5),
+        ("device", 0.0, 3, 2, 2 / 3, 1.0),
+    ]
+
+
+def test_a_robot_and_its_company_stand_out_although_their_clicks_count_as_effective(spark):
+    records = archive_of(spark, people_and_a_robot())
+    scores = dict(tuples(fraud_scores(records).select("entity", "score")))
     assert min(scores.pop(entity) for entity in ("robot", "10.9.9.9", "farm")) > 0.9
     assert 0.3 < scores.pop("quiet") < 0.6
     assert len(scores) == 2 * 97 + 3
