@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.session import work_folder
+from adtally.operators.joins import look_up
+from adtally.session import materialize, work_folder
 
 
 def text_or_empty() -> Column:
@@ -61,6 +62,22 @@ def outside(pieces: Column, spans: Column) -> Column:
     return let(pieces, gaps)
 
 
+def chance(hashed: Column) -> Column:
+    """A 64-bit hash as a number from 0 up to 1."""
+    return F.shiftrightunsigned(hashed, 11) / 2.0**53
+
+
+def thinned(rows: DataFrame, group: str, hashed: Column, expected: int) -> DataFrame:
+    """About `expected` rows of each `group`, chosen by hash, and all rows of a smaller group.
+
+    A sample that is ranked afterwards thus brings few rows together, however large its group is.
+    """
+    rows = materialize(rows)
+    sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
+    marked = look_up(rows, sizes, [group])
+    return marked.where(chance(hashed) * F.col("_size") < expected).drop("_size")
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back, compressed and by column."""
     path = work_folder(rows.sparkSession, label)

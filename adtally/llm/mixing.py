@@ -10,11 +10,12 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.columns import let, row_key, text_or_empty, total, whole_row, words_of
+from adtally.llm.columns import chance, let, row_key, text_or_empty, thinned, total, whole_row, words_of
 from adtally.operators.joins import look_up
+from adtally.operators.ranking import top_rows
 from adtally.operators.totals import sum_if
 from adtally.session import materialize
 
@@ -62,9 +63,9 @@ def fit_classifier(
     """
     ids = docs.select("doc_id").distinct()
     usable = labelled.select("doc_id", "domain").where(F.col("domain").isin(list(domains)))
-    draw = Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = usable.distinct().join(ids, "doc_id").withColumn("rank", F.row_number().over(draw))
-    chosen = F.broadcast(ranked.where(F.col("rank") <= rows_per_domain))
+    draw = F.xxhash64("doc_id")
+    drawn = thinned(usable.distinct().join(ids, "doc_id"), "domain", draw, 2 * rows_per_domain)
+    chosen = F.broadcast(top_rows(drawn, ["domain"], [draw, "doc_id"], rows_per_domain))
     counts = materialize(
         docs.select("doc_id", "text")
         .join(chosen, "doc_id")
@@ -154,8 +155,8 @@ def _rated(docs: DataFrame, classifier: Classifier, mix: Mix) -> DataFrame:
         raise ValueError("weights must be finite and not negative")
     weights = [mix.weights.get(domain, 0.0) for domain in classifier.domains]
     rated = fit_rates(materialize(_classified(docs, classifier)), weights, mix)
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "key"), 32) / 2.0**32
-    return rated.withColumn("copies", F.floor(F.col("rate") + chance))
+    rounds_up = chance(F.xxhash64(F.lit(mix.seed), "key")) < F.col("rate") % 1
+    return rated.withColumn("copies", F.floor("rate") + rounds_up.cast("long"))
 
 
 def _classified(docs: DataFrame, classifier: Classifier) -> DataFrame:
