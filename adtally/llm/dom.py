@@ -16,6 +16,8 @@ _MARKUP = re.compile(
     """,
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -175,7 +177,7 @@ class _PageReader:
 
     def _text(self, text: str) -> None:
         if self.open[-1][1] != _HIDDEN:
-            self.run.append(unescape(text))
+            self.run.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
             self.link_chars += self.in_link * len(self.run[-1])
 
     def _start_tag(self, tag: str, attributes: str) -> None:

@@ -11,6 +11,7 @@ from random import Random
 MAIN_MARK = "\ue000"
 
 _TITLES = ["<h1>{}</h1>", "<div><h1>{}</h1></div>", "<h2>{}</h2>", ""]
+_LONGEST_WORD = 40
 _FILLER = "any words of the usual lengths will do as a filler".split()
 # Each part's landmark element, if HTML has one, and common class names for it.
 _PARTS = {
@@ -30,7 +31,8 @@ class Layout:
     """Writes random pages from `words`; the same `seed` gives the same pages."""
 
     def __init__(self, words: list[str], seed: int):
-        self.words = [escape(word.replace(MAIN_MARK, "?")) for word in words] or _FILLER
+        usable = (word for word in words if len(word) <= _LONGEST_WORD and MAIN_MARK not in word)
+        self.words = list(map(escape, usable)) or _FILLER
         self.random = Random(seed)
         self.naming = 1.0
 

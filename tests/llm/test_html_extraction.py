@@ -46,6 +46,7 @@ def blocks(html):
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>c -->a', ["a"]),
         ("<p>a<span hidden>b</span>c<button>d</button></p><div style='display: none'>e", ["ac"]),
         ("<ul><li>a<li>b</ul></div></span>c<a href='", ["a", "b", "c"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="long references"),
         ("", []),
     ],
 )
