@@ -59,8 +59,7 @@ class OfflineReportJob:
             batch = self.next_batch(waiting)
             self.store(batch)
             stored = set(batch.logs)
-            for log in stored.intersection(waiting):
-                self.logs.mark_done(log)
+            self.logs.mark_done(*sorted(stored.intersection(waiting)))
             waiting = [log for log in waiting if log not in stored]
         return total
 
@@ -93,9 +92,10 @@ class OfflineReportJob:
     def _batchful(self, waiting: list[Entry]) -> list[Entry]:
         """The first logs, until they reach the limit on their number or on their bytes."""
         taken, room = [], log_bytes_per_batch(self.logs.spark)
-        for log in waiting[: self.files_per_batch]:
+        first = waiting[: self.files_per_batch]
+        for log, size in zip(first, self.logs.sizes(first)):
             taken.append(log)
-            room -= self.logs.folder.size(log.name)
+            room -= size
             if room <= 0:
                 break
         return taken

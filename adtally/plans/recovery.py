@@ -99,8 +99,7 @@ def _stop_while_marking(logs: LogFolder, reporter: Reporter) -> None:
         job = OfflineReportJob(logs, reporter, files_per_batch=len(waiting) // 2 + 1)
         batch = job.next_batch(waiting)
         job.store(batch)
-        for log in batch.logs[: len(batch.logs) // 2]:
-            logs.mark_done(log)
+        logs.mark_done(*batch.logs[: len(batch.logs) // 2])
 
 
 def _run_into_crash(run: Callable[[], object], has_input: bool) -> None:

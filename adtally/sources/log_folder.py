@@ -1,6 +1,7 @@
 """The folder that collectors deliver log files to."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import chain, count
 from urllib.parse import unquote
 
@@ -19,6 +20,8 @@ FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 _UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
 LARGE_ARCHIVE_BYTES = 64 << 20
 
+# Renaming or measuring a log is a round trip to the file system, so many are under way at once.
+_CALLS_AT_ONCE = 16
 # `hdfs dfs -put` uses this suffix while it copies.
 _COPYING_SUFFIX = "._COPYING_"
 _PARTITION_PREFIX = "file_name="
@@ -55,12 +58,11 @@ class LogFolder:
 
     def logs(self) -> list[Entry]:
         """All logs, in the order of their names."""
-        visible = [entry for entry in self.folder.entries() if not _is_hidden(entry.name)]
-        return sorted(visible, key=log_name)
+        return sorted(self.folder.entries(lambda name: not _is_hidden(name)), key=log_name)
 
     def pending(self) -> list[Entry]:
-        """The logs that wait, in the order of their names."""
-        return [log for log in self.logs() if not log.name.endswith(DONE_SUFFIX)]
+        """The logs that wait, in the order of their names. Done ones cost only their names."""
+        return sorted(self.folder.entries(_waits), key=log_name)
 
     def listing(self) -> DataFrame:
         """`file_name` and `modified_at` of the pending logs."""
@@ -89,11 +91,21 @@ class LogFolder:
         )
         return self._named(text).where(is_pending(F.col("file_name")))
 
-    def mark_done(self, log: Entry) -> None:
-        """Rename a log to `NAME.done`, or to `NAME.2.done` and so on if that name is taken."""
-        stems = chain([log.name], (f"{log.name}.{number}" for number in count(2)))
-        names = (stem + DONE_SUFFIX for stem in stems)
-        self.folder.move(log.name, next(name for name in names if not self.folder.exists(name)))
+    def sizes(self, logs: Sequence[Entry]) -> list[int]:
+        """The bytes of each log."""
+        with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+            return list(pool.map(self.folder.size, (log.name for log in logs)))
+
+    def mark_done(self, *logs: Entry) -> None:
+        """Rename each log to `NAME.done`, or to `NAME.2.done` and so on if that name is taken."""
+        taken, targets = set(self.folder.names()), []
+        for log in logs:
+            stems = chain([log.name], (f"{log.name}.{number}" for number in count(2)))
+            names = (stem + DONE_SUFFIX for stem in stems)
+            targets.append(next(name for name in names if name not in taken))
+            taken.add(targets[-1])
+        with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+            list(pool.map(self.folder.move, (log.name for log in logs), targets))
 
     def _scan(self, logs: Sequence[Entry]) -> DataFrame:
         paths = [literal_path(self.folder / log.name) for log in logs]
@@ -130,6 +142,10 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(("_", ".")) or name.endswith(_COPYING_SUFFIX)
 
 
+def _waits(name: str) -> bool:
+    return not _is_hidden(name) and not name.endswith(DONE_SUFFIX)
+
+
 def _is_large_archive(log: Entry) -> bool:
     return log.name.endswith(_UNSPLITTABLE) and log.size > LARGE_ARCHIVE_BYTES
 

@@ -4,7 +4,7 @@ import logging
 import math
 import secrets
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Thread
 
@@ -24,7 +24,7 @@ from adtally.operators.ranking import first_rows
 from adtally.rules import Rules
 from adtally.schema import AD, GROUP, text_columns
 from adtally.session import materialize, settings
-from adtally.stores.batch_table import BATCHES_PER_COMPACTION, BatchTable, Parts
+from adtally.stores.batch_table import BatchTable, Parts
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ class AudienceState(BatchTable):
     batches or `recent_bytes`, in the background, while further batches go on.
 
     Jobs may run at the same time, and take no lock. If two meet a new key at once, both add it; the
-    earlier one gets the credit, and the next compaction drops the other.
+    earlier one gets the credit, and a later compaction drops the other.
 
     Keys of ads that have ended can be moved to the table `retired`, which batches do not read.
     """
@@ -65,7 +65,7 @@ class AudienceState(BatchTable):
         self,
         spark: SparkSession,
         path: str,
-        compact_after: int = BATCHES_PER_COMPACTION,
+        compact_after: int = 30,
         recent_bytes: int = 1 << 30,
     ):
         super().__init__(spark, path, SCHEMA, compact_after)
@@ -100,18 +100,20 @@ class AudienceState(BatchTable):
     def unseen(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose `row_key` is not in the state."""
         parts = self.parts()
-        recent, runs = self._scan(parts.batches), list(map(self._bucketed_keys, parts.compacted))
-        if runs or len(parts.batches) > FEW_BATCHES:
-            candidates = materialize(candidates)
+        recent = self._scan(parts.batches)
+        if not parts.compacted and len(parts.batches) <= FEW_BATCHES:
+            return without_known(candidates, recent)
+
+        candidates = materialize(candidates)
+        ad = [name for name in ("kind", *AD) if name in candidates.columns]
+        beginning = F.left("row_key", F.lit(_AD_CHARACTERS))
+        in_reach = near_keys_of(candidates, "row_key", [*ad, beginning])
         if len(parts.batches) > FEW_BATCHES:
             recent = narrowed(recent, candidates, ["row_key"])
-        if runs:
-            ad = [name for name in ("kind", *AD) if name in candidates.columns]
-            beginning = F.left("row_key", F.lit(_AD_CHARACTERS))
-            in_reach = near_keys_of(candidates, "row_key", [*ad, beginning])
-            runs = [run.where(in_reach) for run in runs]
+        # Of two sides Spark shuffles the one with fewer partitions, which has to be the batch.
+        runs = map(self._bucketed_keys, sorted(parts.compacted, key=self._buckets))
         for known in (recent, *runs):
-            candidates = without_known(candidates, known)
+            candidates = without_known(candidates, known.where(in_reach))
         return candidates
 
     def credits(self) -> DataFrame:
@@ -221,10 +223,10 @@ class AudienceState(BatchTable):
         if parts.batches:
             self._supersede(parts, merged, self._scan(merged))
 
-    def _write_compacted(self, rows: DataFrame, name: str) -> None:
+    def _write_compacted(self, rows: DataFrame, name: str, old: Sequence[str]) -> None:
         fewest = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        size = self.size() or rows.count() * _KEY_BYTES
+        size = self._size(old) or rows.count() * _KEY_BYTES
         buckets = min(max(fewest, math.ceil(size / BUCKET_BYTES)), most)
         keys = _earliest_claims(rows.repartition(buckets, "row_key"))
         writer = keys.write.bucketBy(buckets, "row_key").sortBy("row_key")
@@ -232,8 +234,11 @@ class AudienceState(BatchTable):
             writer.saveAsTable(table, format="parquet", path=self.folder / name)
         self.folder.write_text(f"{name}/_buckets", str(buckets))
 
+    def _buckets(self, name: str) -> int:
+        return int(self.folder.read_text(f"{name}/_buckets"))
+
     def _bucketed_keys(self, name: str) -> DataFrame:
-        buckets = int(self.folder.read_text(f"{name}/_buckets"))
+        buckets = self._buckets(name)
         with self._catalog_entry() as table:
             self.spark.sql(
                 f"CREATE TABLE {table} (row_key string) USING parquet CLUSTERED BY (row_key) "

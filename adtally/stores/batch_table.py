@@ -133,7 +133,8 @@ class BatchTable:
         """The rows as compacted files should hold them."""
         return rows.hint("rebalance")
 
-    def _write_compacted(self, rows: DataFrame, name: str) -> None:
+    def _write_compacted(self, rows: DataFrame, name: str, old: Sequence[str]) -> None:
+        """Write the `rows` that take the place of the folders `old`."""
         rows.write.parquet(self.folder / name)
 
     def _supersede(self, parts: Parts, old: Sequence[str], rows: DataFrame) -> None:
@@ -143,7 +144,7 @@ class BatchTable:
         """
         last = int(parts.compacted[-1].removeprefix(_COMPACTED_PREFIX)) if parts.compacted else 0
         with self.folder.staged(f"{_COMPACTED_PREFIX}{last + 1:08d}") as name:
-            self._write_compacted(rows, name)
+            self._write_compacted(rows, name, old)
             superseded = "\n".join([*parts.superseded, *old])
             self.folder.write_text(f"{name}/{_SUPERSEDED_LIST}", superseded)
 

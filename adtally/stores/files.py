@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -48,24 +48,20 @@ class Folder:
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._locate(name))
 
-    def entries(self) -> list[Entry]:
-        """What the folder holds, in name order. A folder that does not exist is an error."""
+    def entries(self, wanted: Callable[[str], bool]) -> list[Entry]:
+        """The entries with `wanted` names, in order. A folder that does not exist is an error."""
         if not self.exists():
             raise FileNotFoundError(self.path)
-        return sorted(
-            Entry(status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._fs.listStatus(self._locate(""))
-        )
+        statuses = self._fs.listStatus(self._locate(""))
+        named = enumerate(self._names_of(statuses))
+        chosen = ((name, statuses[index]) for index, name in named if wanted(name))
+        return sorted(Entry(name, at.getLen(), at.getModificationTime()) for name, at in chosen)
 
     def names(self, name: str = "", prefix: str = "") -> list[str]:
         """The names in a subfolder that begin with `prefix`, in order; none if it is missing."""
         if not self.exists(name):
             return []
-        # The paths leave the JVM as one text, because a call for each is slow in a long list.
-        statuses = self._fs.listStatus(self._locate(name))
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        found = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+        found = self._names_of(self._fs.listStatus(self._locate(name)))
         return sorted(entry for entry in found if entry.startswith(prefix))
 
     def size(self, name: str = "") -> int:
@@ -115,6 +111,12 @@ class Folder:
         finally:
             stream.close()
 
+    def _names_of(self, statuses: JavaObject) -> list[str]:
+        # The paths leave the JVM as one text, because a call for each is slow in a long list.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
+
     def _locate(self, name: str) -> JavaObject:
         return self._new_path(self / name)
 

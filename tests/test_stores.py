@@ -255,12 +255,24 @@ def test_a_compaction_leaves_the_much_larger_runs_alone(spark, tmp_path):
     assert keys_of(state.credits()) == ["a", "b"]
 
 
+def test_runs_of_different_widths_are_all_joined_where_they_lie(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(audience_state, "BUCKET_BYTES", 30_000)
+    state = AudienceState(spark, str(tmp_path), recent_bytes=100_000)
+    state.take_over(many_keys(spark, 20_000))
+    state.add("first", "job", sightings(spark, "a"))
+    state.compact()
+    unseen = state.unseen(sightings(spark, "a", "b"))
+    plan = explained(unseen, "simple")
+    assert (plan.count("Exchange"), plan.count("Bucketed: true")) == (2, 2)
+    assert keys_of(unseen) == ["b"]
+
+
 def test_batches_go_on_while_the_state_is_compacted(spark, tmp_path):
     state, may_finish = AudienceState(spark, str(tmp_path), compact_after=0), Event()
 
-    def slow(rows, name, write=state._write_compacted):
+    def slow(*what, write=state._write_compacted):
         assert may_finish.wait(timeout=120)
-        write(rows, name)
+        write(*what)
 
     state._write_compacted = slow
     for key in "abc":
