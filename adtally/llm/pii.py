@@ -63,7 +63,8 @@ def _entities(texts: DataFrame) -> DataFrame:
         .groupBy("key", F.concat(*found).alias("matches"))
         .agg(F.count("*").alias("copies"))
     )
-    located = _located(matched.select("key", "copies", F.inline("matches")))
+    # For an inner generator Spark would add a filter that runs all patterns over every text.
+    located = _located(matched.select("key", "copies", F.inline_outer("matches")))
     return stored(located.where(_is_valid(F.col("kind"), F.col("value"))), "entities")
 
 
@@ -78,7 +79,7 @@ def _is_valid(kind: Column, value: Column) -> Column:
         F.when(kind == "ip", F.forall(F.split(value, r"\."), lambda x: x.try_cast("int") <= 255))
         .when(kind == "card", F.length(digits).between(12, 19) & luhn)
         .when(kind == "phone", F.length(digits).between(9, 15))
-        .otherwise(True)
+        .otherwise(kind == "email")
     )
 
 
