@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.batches import slices_by_size, values
-from adtally.llm.columns import text_or_empty
+from adtally.llm.columns import text_or_empty, thinned
 from adtally.llm.suffix_automaton import SuffixAutomaton, build_automaton
-from adtally.session import materialize
 
 UNDETERMINED = "und"
 
@@ -41,11 +40,12 @@ def fit(
     at most. Many languages share `total_bytes`, which bounds the model at 68 times as many bytes.
     """
     texts = labelled.select("lang", "text", F.xxhash64("text").alias("draw")).dropna()
-    sizes = materialize(
+    distinct = (
         texts.where(F.col("text").rlike(r"\p{L}"))
         .select("lang", "draw", F.octet_length("text").alias("size"))
         .distinct()
     )
+    sizes = thinned(distinct, "lang", F.col("draw"), 2 * _ROWS_PER_LANGUAGE)
     budget = min(language_bytes, total_bytes // max(sizes.select("lang").distinct().count(), 1))
     # Long texts come last, so that no single one makes up a reference where there is a choice.
     in_turn = Window.partitionBy("lang").orderBy(F.col("size") > budget // 16, "draw")
