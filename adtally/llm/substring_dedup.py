@@ -36,6 +36,8 @@ _OUTCOME_FIELDS = {"key": pa.binary(), "offset": pa.int32(), "end": pa.int32(),
 # One task streams this many times a shard's words, before the shard is given to several.
 _STREAMED_PER_TASK = 10
 _MAX_BROADCAST_SHARDS = 1000
+# Between being collected and being broadcast, an automaton is held this many times over.
+_COPIES_IN_TRANSIT = 4
 _WORD_AND_SPACE = r"\S+\s*"
 
 
@@ -81,7 +83,8 @@ def _repeated_spans(texts: DataFrame, min_words: int, shard_words: int) -> DataF
     pieces = texts.withColumn("offset", F.lit(0))
     anchors = find_anchors(pieces, min_words, anchor_words=math.ceil(0.4 * min_words))
     copied = anchors.groupBy("key", "offset").agg(
-        (F.max("stop") + (min_words - 1)).alias("end"), F.count_if(F.col("start") == 0).alias("rows")
+        (F.max("stop") + (min_words - 1)).alias("end"),
+        F.count_if(F.col("start") == 0).alias("rows"),
     )
     spans = copied.where("rows > 1").drop("rows")
     while True:
@@ -123,8 +126,9 @@ def _stream_all(passages: DataFrame, min_words: int, shard_words: int) -> DataFr
 
     busiest = loads.orderBy(F.desc("streamed_words"), "shard").take(_MAX_BROADCAST_SHARDS)
     sizes = accumulate(load.reference_words * BYTES_PER_SYMBOL for load in busiest)
-    limit = broadcast_bytes(passages.sparkSession)
-    is_broadcast = F.col("shard").isin([at.shard for at, size in zip(busiest, sizes) if size <= limit])
+    limit = broadcast_bytes(passages.sparkSession) // _COPIES_IN_TRANSIT
+    fitting = [load.shard for load, size in zip(busiest, sizes) if size <= limit]
+    is_broadcast = F.col("shard").isin(fitting)
     references = _broadcast_references(passages.where(is_broadcast & is_reference))
 
     def with_broadcast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +174,8 @@ def _reference(passages: pa.Table) -> _Reference:
         symbols += map(xxhash.xxh3_64_intdigest, text.split())
         # No word is empty, so no match runs on from one passage into the next.
         symbols.append(xxhash.xxh3_64_intdigest(b""))
-    automaton = tuple(build_automaton(symbols))
-    return _Reference(automaton, starts, passages["key"].to_pylist(), passages["offset"].to_pylist())
+    keys, offsets = passages["key"].to_pylist(), passages["offset"].to_pylist()
+    return _Reference(tuple(build_automaton(symbols)), starts, keys, offsets)
 
 
 def _stream(
@@ -180,7 +184,8 @@ def _stream(
     """Both sides of each match, and the pieces that hold the windows without one."""
     rows = set()
     texts = passages["text"].cast(pa.large_binary()).to_pylist()
-    for key, offset, text in zip(passages["key"].to_pylist(), passages["offset"].to_pylist(), texts):
+    keys, offsets = passages["key"].to_pylist(), passages["offset"].to_pylist()
+    for key, offset, text in zip(keys, offsets, texts):
         words = text.split()
         symbols = map(xxhash.xxh3_64_intdigest, words)
         matched, unmatched, settled = [], [], 0

@@ -24,7 +24,8 @@ def brute_force(rows, width):
         for at in range(len(own) - width + 1):
             if seen[own[at : at + width]] > 1:
                 removed.update(range(at, at + width))
-        yield doc_id, len(own), len(removed), tuple(w for at, w in enumerate(own) if at not in removed)
+        kept = tuple(word for at, word in enumerate(own) if at not in removed)
+        yield doc_id, len(own), len(removed), kept
 
 
 def assert_equals_brute_force(found, rows, width):
