@@ -59,10 +59,15 @@ def extendible_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soft_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's domain posteriors, and how often it enters the target mixture."""
+    """How often each document enters the target mixture, and its posterior for every domain."""
     docs = corpus.read(spark, data_dir, "documents")
     classifier = corpus.domain_classifier(docs, corpus.read(spark, data_dir, "labels"))
-    return mixing.sampling_rates(docs, classifier, corpus.TARGET_MIX)
+    rates = mixing.sampling_rates(docs, classifier, corpus.TARGET_MIX)
+    posteriors = {
+        f"p_{domain}": F.zeroifnull(F.col("posteriors")[domain])
+        for domain in corpus.TARGET_MIX.weights
+    }
+    return rates.withColumns(posteriors).drop("posteriors")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,4 +92,7 @@ def test_negative_weights_are_refused(spark, classifier):
 def test_the_samples_are_mixed_to_the_targets(spark, usual):
     rates = queries.soft_mixing_rates(spark, usual).collect()
     assert bag((row.doc_id,) for row in rates) == bag(stored_rows(usual, "documents", "doc_id"))
-    assert expected_shares(rates) == pytest.approx(corpus.TARGET_MIX.weights, abs=0.01)
+    tokens = sum(row.n_tokens for row in rates)
+    for domain, weight in corpus.TARGET_MIX.weights.items():
+        expected = sum(row.rate * row.n_tokens * row[f"p_{domain}"] for row in rates)
+        assert expected / tokens == pytest.approx(weight, abs=0.01)
