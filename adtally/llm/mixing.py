@@ -13,7 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.columns import chance, let, row_key, text_or_empty, thinned, total, whole_row, words_of
+from adtally.llm.columns import (
+    chance,
+    let,
+    row_key,
+    text_or_empty,
+    thinned,
+    total,
+    whole_row,
+    words_of,
+)
 from adtally.operators.joins import look_up
 from adtally.operators.ranking import top_rows
 from adtally.operators.totals import sum_if

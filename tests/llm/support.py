@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from random import Random
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,14 @@ def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows]
 
 
+def stated_rows(data_dir: str, sql: str) -> list[tuple]:
+    """What DuckDB makes of `sql` over the sample documents and benchmark."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
+        return connection.sql(sql).fetchall()
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))

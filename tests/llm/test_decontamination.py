@@ -5,10 +5,19 @@ from random import Random
 import numpy as np
 import pytest
 
-from adtally.llm import queries
+from adtally.llm import queries, sql
 from adtally.llm.decontamination import contamination, drop_contaminated, longest_matches
 from adtally.llm.suffix_array import SuffixArray
-from tests.llm.support import bag, documents, numbered, prose, sha256, stored_rows, with_odd_rows
+from tests.llm.support import (
+    bag,
+    documents,
+    numbered,
+    prose,
+    sha256,
+    stated_rows,
+    stored_rows,
+    with_odd_rows,
+)
 
 
 def words(text):
@@ -93,9 +102,11 @@ def test_empty_tables_hit_nothing(spark):
     assert (row.n_words, row.n_hit, row.contaminated) == (2, 0, False)
 
 
-def test_the_samples_equal_brute_force(spark, usual):
+def test_the_samples_equal_brute_force_and_their_statement(spark, usual):
     rows = stored_rows(usual, "documents", "doc_id", "text")
     expected = brute_force(rows, stored_rows(usual, "benchmark", "item_id", "text"))
-    assert bag(queries.benchmark_contamination(spark, usual)) == bag(
+    found = bag(queries.benchmark_contamination(spark, usual))
+    assert found == bag(
         (*counts, len(ids), sha256(",".join(ids)), verdict) for *counts, ids, verdict in expected
     )
+    assert found == bag(stated_rows(usual, sql.BENCHMARK_CONTAMINATION))

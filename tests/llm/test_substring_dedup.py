@@ -5,11 +5,20 @@ from random import Random
 import pytest
 
 from adtally.limits import BROADCAST_BYTES
-from adtally.llm import queries
+from adtally.llm import queries, sql
 from adtally.llm.substring_dedup import remove_repeats
 from adtally.llm.suffix_automaton import BYTES_PER_SYMBOL, build_automaton, maximal_matches
 from adtally.session import settings
-from tests.llm.support import bag, documents, numbered, prose, sha256, stored_rows, with_odd_rows
+from tests.llm.support import (
+    bag,
+    documents,
+    numbered,
+    prose,
+    sha256,
+    stated_rows,
+    stored_rows,
+    with_odd_rows,
+)
 
 
 def words(text):
@@ -89,7 +98,8 @@ def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
 
-def test_the_samples_equal_brute_force(spark, usual):
+def test_the_samples_equal_brute_force_and_their_statement(spark, usual):
     expected = brute_force(stored_rows(usual, "documents", "doc_id", "text"), 35)
-    found = queries.repeated_passages(spark, usual)
-    assert bag(found) == bag((*counts, sha256(" ".join(kept))) for *counts, kept in expected)
+    found = bag(queries.repeated_passages(spark, usual))
+    assert found == bag((*counts, sha256(" ".join(kept))) for *counts, kept in expected)
+    assert found == bag(stated_rows(usual, sql.REPEATED_PASSAGES))
