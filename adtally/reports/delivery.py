@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.text import as_number
 from adtally.operators.records import keep
-from adtally.operators.totals import cube, figures, most_frequent, roll_up, sums
+from adtally.operators.totals import cube, figures, most_frequent, roll_up, sum_if, sums
 
 REGION_GRAINS = {"provincename": "province", "cityname": "city", "district": "district"}
 TERMINAL = ("ispid", "networkmannerid", "client", "devicetype")
@@ -28,20 +28,20 @@ def by_terminal(records: DataFrame) -> DataFrame:
 def by_app(records: DataFrame) -> DataFrame:
     """Delivery, money and reach per app, under the name that it is logged with most often."""
     name = F.when(F.col("appname") != "", F.col("appname"))
-    apps = (
-        records.groupBy("appid", "appname")
-        .agg(*figures(*DELIVERY))
+    viewer = F.when(F.col("isshow") == 1, F.col("device_id"))
+    # One reading gives each app a row per name and a row per viewer. Only the former are added up.
+    return (
+        records.withColumn("viewer", viewer)
+        .groupingSets([["appid", "appname"], ["appid", "viewer"]], "appid", "appname", "viewer")
+        .agg(*figures(*DELIVERY), (F.grouping("appname") == 0).alias("per_name"))
         .groupBy("appid")
         .agg(
             most_frequent(name, "records").alias("appname"),
             F.count(name).alias("name_variants"),
-            *sums(*DELIVERY),
+            *(sum_if(F.col("per_name"), figure).alias(figure) for figure in DELIVERY),
+            F.count("viewer").alias("shown_users"),
         )
-    )
-    shows = keep(records, "isshow = 1")
-    reach = shows.groupBy("appid").agg(F.count_distinct("device_id").alias("shown_users"))
-    return apps.join(reach, "appid", "left").withColumns(
-        {"shown_users": F.zeroifnull("shown_users"), "click_rate": F.try_divide("clicks", "shows")}
+        .withColumn("click_rate", F.try_divide("clicks", "shows"))
     )
 
 

@@ -4,12 +4,12 @@ import re
 
 import pytest
 
+from adtally import session
 from adtally.jobs import ingest
 from adtally.plans.catalog import PLANS
 from adtally.reports.sql_reports import ReportSet
-from adtally.session import shared_folder
 from adtally.sources.tables import pending_lines, read_table
-from adtally.stores.files import Folder
+from adtally.stores import files
 from tests.support import explained
 
 ONLY_FAULTY_TEXT = r"WHEN isnotnull\(reason#\d+\) THEN line#\d+ END AS line"
@@ -81,6 +81,7 @@ def test_only_the_columns_in_use_are_read(spark, usual, name, columns):
         ("session_billing_audit", 1),
         ("margin_payment_audit", 1),
         ("auction_funnel", 2),
+        ("app_report", 2),
         ("region_report", 2),
         ("terminal_cube_report", 2),
     ],
@@ -91,9 +92,10 @@ def test_reports_shuffle_no_more_than_they_must(spark, usual, name, shuffles):
     assert "SinglePartition" not in plan
 
 
-def test_a_plan_leaves_no_copy_of_the_logs_behind(spark, hostile):
-    shared = Folder(spark, shared_folder(spark))
-    before = set(shared.names())
+def test_a_plan_leaves_no_copy_of_the_logs_behind(spark, hostile, tmp_path, monkeypatch):
+    # Other jobs may be writing to the session's own shared folder.
+    for module in (session, files):
+        monkeypatch.setattr(module, "shared_folder", lambda _: str(tmp_path))
     assert not PLANS["offline_report_job"](spark, hostile).isEmpty()
-    left = sorted(name.partition("-")[0] for name in set(shared.names()) - before)
+    left = sorted(path.name.partition("-")[0] for path in tmp_path.iterdir())
     assert left == ["audience", "reports"]
