@@ -85,11 +85,14 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
     def variants(masks: list[int]) -> DataFrame:
         listed = F.split(F.lit(",".join(map(str, masks))), ",").cast("array<long>")
+        # A variant travels as its fingerprint and the number of its mask, which takes fewer bytes.
+        variant = own.bitwiseXOR(listed[F.col("number")])
         return (
-            spread.select(own, F.explode(listed).alias("mask"))
+            spread.select(own, F.posexplode(listed).alias("number", "mask"))
             .where((F.bit_count(mask) <= half) | (own.bitwiseAND(mask) == mask))
-            .select(own.bitwiseXOR(mask).alias("variant"), own)
-            .repartition(tasks, "variant")
+            .select(own, "number")
+            .repartition(tasks, variant)
+            .select(variant.alias("variant"), own)
         )
 
     hubs = variants(ball).groupBy("variant").agg(F.min(own)).toDF("meeting", "hub")

@@ -75,6 +75,12 @@ def test_balls_connect_what_comparing_all_pairs_connects(spark, radius):
     assert components(prints, found) == components(prints, within(prints, radius))
 
 
+def test_each_side_of_the_join_shuffles_its_variants_once(spark, capsys):
+    links(spark.range(100).toDF("fingerprint"), 3).explain()
+    unasked = re.findall(r"Exchange hashpartitioning\((\w*).*ENSURE_REQ", capsys.readouterr().out)
+    assert unasked == ["a"]
+
+
 def test_groups_equal_brute_force_on_odd_rows(spark, rows, at_scale):
     found = near_duplicate_groups(documents(spark, rows, clashing=True)).collect()
     assert bag((i, own & UNSIGNED, group) for i, own, group in found) == bag(plain_groups(rows))
