@@ -9,9 +9,9 @@ still holds too much, a further page of the directory tells it apart by longer o
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.columns import text_or_empty, whole_row
@@ -28,26 +28,29 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add each row's `n_bytes` of text, its `shard`, and that shard's `depth` and `shard_bytes`.
 
     The hash covers id and text, so copies of a text and rows without an id spread like any others.
-    Only what no bit can part may exceed `max_bytes`: one long text, or repeats of one id and text.
-    It then has a shard to itself, marked `oversized`. A bucket exactly at the limit stays whole.
-    Null texts take no bytes. Input columns with the names of the new ones are replaced, and no rows
-    give no rows.
+    Repeats of one id and text stay together while they fit. Beyond that they are numbered and each
+    is hashed with its number, so they leave their bucket, which may then need fewer splits.
+
+    Only a single text above `max_bytes` exceeds it, in a shard of its own that is marked
+    `oversized`. A bucket exactly at the limit stays whole. Null texts take no bytes. Input columns
+    with the names of the new ones are replaced, and no rows give no rows.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _HASH_BITS)
     rows = docs.drop(*SHARD_COLUMNS).select(
         whole_row(),
-        hashed.bitwiseOR(1 << _HASH_BITS).alias("hash"),
+        _hash("doc_id", "text"),
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
     )
     sizes = materialize(rows.drop("row"))
-    rows = rows.withColumn("found", F.lit(None))
-    for depth, page in _directory(sizes, max_bytes):
-        entered = look_up(rows.withColumn("prefix", _prefix(depth)), page, ["prefix"])
-        rows = entered.withColumn("found", F.coalesce("found", "bucket")).drop("bucket")
+    directory = list(_directory(sizes, max_bytes))
     oversized = (F.col("found.shard_bytes") > max_bytes).alias("oversized")
-    return rows.select("row.*", "n_bytes", "found.*", oversized)
+    stuck = _entered(sizes, directory).where(oversized)
+    crowded = materialize(stuck.groupBy("hash").count().where("count > 1"))
+    if not crowded.isEmpty():
+        rows = _repeats_parted(rows, crowded)
+        directory = list(_directory(materialize(rows.drop("row")), max_bytes))
+    return _entered(rows, directory).select("row.*", "n_bytes", "found.*", oversized)
 
 
 def gather_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -61,10 +64,42 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> No
     gather_shards(docs, max_bytes).write.partitionBy("shard").parquet(path)
 
 
+def _hash(*columns: Column | str) -> Column:
+    hashed = F.shiftrightunsigned(F.xxhash64(*columns), 64 - _HASH_BITS)
+    return hashed.bitwiseOR(1 << _HASH_BITS).alias("hash")
+
+
 def _prefix(depth: int) -> Column:
     return F.shiftright("hash", _HASH_BITS - depth)
 
 
+def _entered(rows: DataFrame, directory: Iterable[tuple[int, DataFrame]]) -> DataFrame:
+    """Add the bucket that is `found` for each row's hash on the first page that has one."""
+    rows = rows.withColumn("found", F.lit(None))
+    for depth, page in directory:
+        entered = look_up(rows.withColumn("prefix", _prefix(depth)), page, ["prefix"])
+        rows = entered.withColumn("found", F.coalesce("found", "bucket")).drop("bucket")
+    return rows
+
+
+def _repeats_parted(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Hash the rows of each `crowded` hash anew, with their numbers from 1.
+
+    Each input partition's share of them is numbered by its own task, after the shares before it.
+    """
+    marked = look_up(rows, crowded, ["hash"])
+    is_repeat = F.col("count").isNotNull()
+    repeats = materialize(marked.where(is_repeat).withColumn("part", F.spark_partition_id()))
+    so_far = F.sum("count").over(Window.partitionBy("hash").orderBy("part"))
+    shares = repeats.groupBy("hash", "part").count()
+    starts = shares.select("hash", "part", (so_far - F.col("count")).alias("before"))
+    within = F.row_number().over(Window.partitionBy("hash", "part").orderBy("n_bytes"))
+    rehashed = _hash("row.doc_id", "row.text", F.col("before") + within)
+    parted = repeats.join(starts, ["hash", "part"]).select("row", rehashed, "n_bytes")
+    # Repeats tie, so a task that runs again could number them otherwise unless they are written.
+    return marked.where(~is_repeat).drop("count").unionByName(materialize(parted))
+
+
 def _directory(sizes: DataFrame, max_bytes: int) -> Iterator[tuple[int, DataFrame]]:
     """The pages (`prefix`, `bucket`) of the directory, each with the length of its prefixes.
 

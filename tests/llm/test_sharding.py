@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,14 +33,37 @@ def rows():
 
 
 def test_only_oversized_buckets_split(spark, rows, at_scale):
-    unsplittable = [(700, prose(50_000, 0)), *[(701, prose(100, 1))] * 20]
+    repeated = (701, prose(100, 1))
+    large = [(700, prose(50_000, 0)), *[repeated] * 20]
     copies = numbered([prose(100, 2)] * 200, 800)
-    docs = documents(spark, with_odd_rows(rows + unsplittable + copies), clashing=True)
+    docs = documents(spark, with_odd_rows(rows + large + copies), clashing=True)
     n_bytes = F.zeroifnull(F.octet_length("text"))
-    hashed = docs.select("doc_id", F.xxhash64("doc_id", "text"), n_bytes)
+    others = docs.where("not doc_id <=> 701")
+    hashed = others.select("doc_id", F.xxhash64("doc_id", "text"), n_bytes).collect()
+    repeats = documents(spark, [repeated]).selectExpr("*", "explode(sequence(1L, 20L)) AS number")
+    hashed += repeats.select("doc_id", F.xxhash64("doc_id", "text", "number"), n_bytes).collect()
     found = placements(docs, LIMIT).collect()
-    assert bag(found) == bag(split_one_bit_at_a_time(hashed.collect(), LIMIT))
-    assert {row.doc_id for row in found if row.oversized} == {700, 701}
+    assert bag(found) == bag(split_one_bit_at_a_time(hashed, LIMIT))
+    assert {row.doc_id for row in found if row.oversized} == {700}
+
+
+def test_a_row_that_makes_up_a_third_of_the_corpus_spreads_however_it_is_partitioned(spark, rows):
+    hot = [(None, prose(40, 3), f"copy {number}") for number in range(300)]
+    docs = documents(spark, rows + hot)
+    found = assign_shards(docs, 8 * LIMIT).collect()
+    assert bag(row[: len(docs.columns)] for row in found) == bag(docs)
+    sizes = Counter()
+    for row in found:
+        sizes[row.shard] += row.n_bytes
+    assert all(row.shard_bytes == sizes[row.shard] <= 8 * LIMIT for row in found)
+    again = assign_shards(docs.repartition(7), 8 * LIMIT).select("doc_id", "shard")
+    assert bag(again) == bag((row.doc_id, row.shard) for row in found)
+
+
+def test_repeats_of_an_overlong_text_get_a_shard_each(spark):
+    found = placements(documents(spark, [(1, "eleven byte")] * 3), 10).collect()
+    assert len({row.shard for row in found}) == 3
+    assert all(row.oversized and row.shard_bytes == 11 for row in found)
 
 
 def test_a_bucket_exactly_at_the_limit_stays_whole(spark):
