@@ -19,7 +19,6 @@ from adtally.llm.suffix_automaton import SuffixAutomaton, build_automaton
 UNDETERMINED = "und"
 
 _ASCII_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
-_ROWS_PER_LANGUAGE = 1000
 _PARSED_AT_ONCE = 8 << 20
 _LANE_BYTES = 1000
 
@@ -32,12 +31,16 @@ class LanguageModel:
 
 
 def fit(
-    labelled: DataFrame, language_bytes: int = 60_000, total_bytes: int = 1_000_000
+    labelled: DataFrame,
+    rows_per_language: int = 1000,
+    language_bytes: int = 60_000,
+    total_bytes: int = 1_000_000,
 ) -> LanguageModel:
     """Learn from rows with `text` and `lang`; those that lack a language or a letter are ignored.
 
-    Each language's reference is a sample of its distinct texts, chosen by hash, of `language_bytes`
-    at most. Many languages share `total_bytes`, which bounds the model at 68 times as many bytes.
+    Each language's reference is a sample of its distinct texts, chosen by hash, of at most
+    `rows_per_language` texts and `language_bytes`. Many languages share `total_bytes`, which bounds
+    the model at 68 times as many bytes.
     """
     texts = labelled.select("lang", "text", F.xxhash64("text").alias("draw")).dropna()
     distinct = (
@@ -45,13 +48,13 @@ def fit(
         .select("lang", "draw", F.octet_length("text").alias("size"))
         .distinct()
     )
-    sizes = thinned(distinct, "lang", F.col("draw"), 2 * _ROWS_PER_LANGUAGE)
+    sizes = thinned(distinct, "lang", F.col("draw"), 2 * rows_per_language)
     budget = min(language_bytes, total_bytes // max(sizes.select("lang").distinct().count(), 1))
     # Long texts come last, so that no single one makes up a reference where there is a choice.
     in_turn = Window.partitionBy("lang").orderBy(F.col("size") > budget // 16, "draw")
     chosen = (
         sizes.withColumn("turn", F.row_number().over(in_turn))
-        .where(F.col("turn") <= _ROWS_PER_LANGUAGE)
+        .where(F.col("turn") <= rows_per_language)
         .withColumn("before", F.sum("size").over(in_turn) - F.col("size"))
         .where(F.col("before") < budget)
     )

@@ -47,6 +47,11 @@ def test_whole_texts_decide_and_letterless_ones_are_undetermined(spark):
     assert undetermined == {(9000, 0), (9001, 0), (9002, 0), (9005, 0)}
 
 
+def test_a_reference_holds_no_more_texts_than_asked_for(spark):
+    docs = documents(spark, [(ord(letter), letter * 4, "en") for letter in "abcd"])
+    assert fit(docs, rows_per_language=2).automata["en"].length.max() == len(" aaaa bbbb ")
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     model = fit(documents(spark, [(1, "same text", "b"), (2, "same text", "a")]))
     row = identify(documents(spark, [(1, "same")]), model).first()
