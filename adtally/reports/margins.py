@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.operators.ranking import first_rows
+from adtally.operators.ranking import first_rows, numbered
 from adtally.sources.margin_service import FETCH_ORDER, usable_margins
 
 
@@ -28,14 +28,10 @@ def margin_versions(entries: DataFrame) -> DataFrame:
     Every good document is a full snapshot, so a version ends with the first one that changes the
     margin or lacks it. Bad documents interrupt nothing.
     """
-    # The timeline has one short row per fetch, whatever the traffic or the number of advertisers.
-    in_order = Window.partitionBy("good").orderBy(*FETCH_ORDER)
-    documents = entries.select(*FETCH_ORDER, "good").distinct()
-    timeline = documents.select(
-        "fetch_id",
-        F.row_number().over(in_order).alias("turn"),
-        F.lead("fetched_at").over(in_order).alias("replaced_at"),
-    )
+    snapshots = entries.where("good").select(*FETCH_ORDER).distinct()
+    turns = numbered(snapshots, FETCH_ORDER).withColumnRenamed("place", "turn")
+    successors = turns.select(F.col("turn") - 1, "fetched_at").toDF("turn", "replaced_at")
+    timeline = turns.drop("fetched_at").join(successors, "turn", "left")
     # Within a run of snapshots, the turn and the count of equal margins rise in step.
     same_margin = Window.partitionBy("advertiser_id", "margin").orderBy("turn")
     return (
