@@ -348,6 +348,13 @@ def test_thresholds_are_judged_by_the_last_review_of_each_click(spark):
     ]
 
 
+def test_blocking_from_a_fraud_score_of_one_half_agrees_with_the_outside_reviews(spark, large):
+    bars = {"device": 0.8, "address": 0.85, "app": 0.7}
+    found = models.click_fraud_thresholds(spark, large).where("threshold = 0.5").collect()
+    assert {row.entity_type for row in found} == bars.keys()
+    assert all(min(row.precision, row.recall) > bars[row.entity_type] for row in found)
+
+
 def test_a_robot_and_its_company_stand_out_although_their_clicks_count_as_effective(spark):
     records = archive_of(spark, people_and_a_robot())
     scores = dict(tuples(fraud_scores(records).select("entity", "score")))
