@@ -159,7 +159,8 @@ class _PageReader:
         self.nodes, self.known_traits = nodes, known_traits
         self.open = [("", len(nodes))]
         self.open_tags = Counter()
-        self.run, self.link_chars, self.in_link = [], 0, False
+        self.run, self.link_chars = [], 0
+        self.in_link = self.after_break = False
         nodes.append([-1, 0, 0, 0, 0, ""])
 
     def read(self, html: str) -> None:
@@ -179,13 +180,16 @@ class _PageReader:
         if self.open[-1][1] != _HIDDEN:
             self.run.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
             self.link_chars += self.in_link * len(self.run[-1])
+            self.after_break = self.after_break and self.run[-1].isspace()
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _VOID or attributes.endswith("/") and tag in _INVISIBLE:
-            if tag == "br":
-                self._text(" ")
-            elif tag == "hr":
+            # Two line breaks leave a blank line, which parts paragraphs as a rule does.
+            if tag == "hr" or tag == "br" and self.after_break:
                 self._end_run()
+            elif tag == "br":
+                self._text(" ")
+                self.after_break = True
             return
         # Within the article, a header holds its title and not the site's banner.
         is_own_header = tag == "header" and (self.open_tags["article"] or self.open_tags["main"])

@@ -90,8 +90,9 @@ def extract(pages: DataFrame, model: list[Tree]) -> DataFrame:
     """`page_id`, `url` and the main `text` of the whole `html`, in one pass without a shuffle.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by a blank line. Broken markup is read as a browser would. A null or empty page, or one
-    without an article, gives the empty text. Every input row gives one row, repeated ones too.
+    joined by a blank line. One <br> is white space and two in a row end a block. Broken markup is
+    read as a browser would. A null or empty page, or one without an article, gives the empty text.
+    Every input row gives one row, repeated ones too.
     """
 
     @F.arrow_udf("string")
@@ -135,18 +136,26 @@ def _examples(html: str, seed: int, layouts: int) -> pa.RecordBatch:
     """The labelled nodes of a page, if it has landmarks, and of layouts made from its words."""
     layout = Layout(" ".join(Forest([html]).text).split(), seed)
     forest = Forest([html, *(layout.page() for _ in range(layouts))])
-    landmark = forest.has("main_tag")
-    # What is named like the frame but holds the first landmark is a wrapper of the whole.
-    wrapper = forest.below(landmark & (np.cumsum(landmark) == 1)) > 0
-    by_landmark = (forest.above(landmark) > 0) & (forest.above(forest.frame() & ~wrapper) == 0)
     by_mark = [text.startswith(MAIN_MARK) for text in forest.text]
-    is_main = np.where(forest.page == 0, by_landmark, by_mark) & (forest.chars > 0)
+    is_main = np.where(forest.page == 0, _by_landmarks(forest), by_mark) & (forest.chars > 0)
     labels = forest.below(is_main) > 0
     usable = (forest.below(forest.chars) > 0) & ((forest.page > 0) | labels[0])
     features = pa.array(list(forest.features()[usable]), pa.list_(pa.float32()))
     return pa.record_batch({"label": labels[usable].astype(float), "features": features})
 
 
+def _by_landmarks(forest: Forest) -> np.ndarray:
+    """The nodes that the first page's own <article> or <main> marks as its main text."""
+    landmark = forest.has("main_tag")
+    # What is named like the frame but holds the first landmark is a wrapper of the whole.
+    wrapper = forest.below(landmark & (np.cumsum(landmark) == 1)) > 0
+    # Where one <article> holds the title, those without are comments or teasers.
+    article = forest.has("article_tag") & (forest.page == 0)
+    titled = forest.below(forest.has("title_tag")) > 0
+    aside = forest.frame() & ~wrapper | article & ~titled & (article & titled).any()
+    return (forest.above(landmark) > 0) & (forest.above(aside) == 0)
+
+
 def _exported(spark: SparkSession, model: GBTClassificationModel) -> list[Tree]:
     """The trees as arrays, so that the task that parses a page can also score its nodes."""
     path = work_folder(spark, "extraction-model")

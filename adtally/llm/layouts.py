@@ -85,9 +85,12 @@ class Layout:
         if self._maybe(0.65):
             return f"<p>{self._prose(MAIN_MARK)}</p>"
         heading, prose = f"<h2>{MAIN_MARK}{self._text(1, 8)}</h2>", self._prose(MAIN_MARK)
+        several = [prose, *(self._prose(MAIN_MARK) for _ in self._times(3))]
         return self.random.choice(
             [
                 heading,
+                f"<div><p>{'</p><p>'.join(several)}</p></div>",
+                f"<div>{'<br><br>'.join(several)}</div>",
                 f"<section>{heading}<p>{prose}</p></section>",
                 f"<div>{prose}</div>",
                 f"<hr>{prose}<hr>",

@@ -89,6 +89,25 @@ def test_varied_designs_and_odd_rows_need_no_sample(spark):
     assert bag(found) == bag((page_id, url, text) for page_id, url, _, text in rows)
 
 
+def test_two_line_breaks_in_a_row_end_a_block():
+    forest = Forest(["a<br>b<br>c<br>&nbsp;\n<BR/>d<br><br><br>e<p>f<br></p><p><br>g<br>h"])
+    assert list(filter(None, forest.text)) == ["a b c", "d", "e", "f", "g h"]
+
+
+def test_comments_that_a_site_marks_as_articles_are_not_learned_as_main_text(spark):
+    def page(seed):
+        title, first, second, *replies = (prose(n, 100 * seed + n) for n in (5, 60, 61, 62, 63))
+        story = f"<article><h1>{title}</h1><p>{first}</p><p>{second}</p></article>"
+        thread = "".join(f"<article><b>Reader</b><p>{reply}</p></article>" for reply in replies)
+        html = f"<nav>{LINKS}</nav><main>{story}<section>{thread}</section></main>"
+        return seed, None, html, "\n\n".join([title, first, second])
+
+    rows = [page(seed) for seed in range(30)]
+    pages = spark.createDataFrame(rows, PAGES)
+    found = extract(pages, fit(pages, layouts=200, trees=6))
+    assert bag(found) == bag((page_id, url, text) for page_id, url, _, text in rows)
+
+
 def test_the_sample_pages_give_their_articles(spark, usual):
     def article(html):
         inner = re.sub("</?b>", "", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
