@@ -27,21 +27,24 @@ _TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LETTERS = 3
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """`doc_id`, the `spans` (`kind`, `start`, `end`, `replacement`) and the sanitised `text`.
 
     A term is sanitised in the texts that hold an entity of whose information it discloses more than
-    the share `max_disclosure`, provided that `min_support` different texts hold both. So a text
-    without entities is never changed. Spans count code points, exclude their end, and are sorted by
-    start and then by `KINDS`. They may overlap; one inside another has an empty replacement.
+    the share `max_disclosure`. So a text without entities is never changed. Every entity counts,
+    even one in a single text. A term that occurs only beside it discloses all of it, and is
+    sanitised whether it is a name or just a rare word, since the counts cannot tell those apart.
+
+    Spans count code points, exclude their end, and are sorted by start and then by `KINDS`. They
+    may overlap; one inside another has an empty replacement.
 
     A null text has no spans and stays null. Repeated rows all count towards the shares, and get the
     same result. Every input row gives one row.
     """
     texts = docs.select("doc_id", text_key().alias("key"), "text")
     entities = _entities(texts)
-    exposed = _exposed_texts(texts, entities, min_support)
-    revealing = _revealing_terms(texts, exposed, max_disclosure, min_support)
+    exposed = _exposed_texts(texts, entities)
+    revealing = _revealing_terms(texts, exposed, max_disclosure)
     masks = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     spans = masks.drop("value", "copies").unionByName(_term_spans(exposed, revealing))
 
@@ -107,8 +110,8 @@ def _located(matches: DataFrame) -> DataFrame:
     return ended.withColumn("start", F.col("end") - F.length("value")).drop("number", "advance")
 
 
-def _exposed_texts(texts: DataFrame, entities: DataFrame, min_support: int) -> DataFrame:
-    """The distinct texts with entities that recur, and the `circles` of those.
+def _exposed_texts(texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """The distinct texts with entities, and the `circles` of those.
 
     Entities that occur in exactly the same texts are disclosed by the same terms. They are counted
     as one circle, so a much-copied directory does not pair every entry with every word.
@@ -118,14 +121,9 @@ def _exposed_texts(texts: DataFrame, entities: DataFrame, min_support: int) -> D
     held = entities.select("key", "copies", "kind", name.alias("name")).distinct()
     members = F.bit_xor(F.xxhash64("key")).alias("circle")
     circle = F.struct(members, F.sum("copies").alias("holders"))
-    recurring = (
-        held.groupBy("kind", "name")
-        .agg(circle.alias("circle"), F.count("*").alias("support"))
-        .where(F.col("support") >= min_support)
-    )
+    named = held.groupBy("kind", "name").agg(circle.alias("circle"))
     circles = (
-        look_up(held, stored(recurring, "recurring"), ["kind", "name"])
-        .where("circle is not null")
+        look_up(held, stored(named, "names"), ["kind", "name"])
         .groupBy("key", "copies")
         .agg(F.collect_set("circle").alias("circles"))
     )
@@ -152,15 +150,10 @@ def _mentions(exposed: DataFrame) -> DataFrame:
     return terms.select("key", "copies", "term", F.inline("circles"))
 
 
-def _revealing_terms(
-    texts: DataFrame, exposed: DataFrame, max_disclosure: float, min_support: int
-) -> DataFrame:
+def _revealing_terms(texts: DataFrame, exposed: DataFrame, max_disclosure: float) -> DataFrame:
     """Each `term` that discloses a `circle`, and whether it `must_go` since its stem does too."""
     together = stored(
-        _mentions(exposed)
-        .groupBy("circle", "holders", "term")
-        .agg(F.sum("copies").alias("both"), F.count("*").alias("support"))
-        .where(F.col("support") >= min_support),
+        _mentions(exposed).groupBy("circle", "holders", "term").agg(F.sum("copies").alias("both")),
         "cooccurrences",
     )
     everywhere = narrowed(texts.select(_terms()), together.select("term").distinct(), ["term"])

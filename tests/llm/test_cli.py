@@ -44,7 +44,7 @@ def test_each_step_can_take_the_output_of_the_one_before(run, tmp_path):
         ("cut-repeats", 8, "text", ""),
         ("locate-benchmark", 2, "n_words", 30),
         ("find-secrets", 9, "spans", [("assign", 21, 35)]),
-        ("sanitise", 9, "text", "mail [EMAIL] the token=abcdefgh"),
+        ("sanitise", 9, "text", "[REMOVED] [EMAIL] the [REMOVED]=[REMOVED]"),
     ],
 )
 def test_a_step_writes_what_its_operator_makes(run, name, doc_id, column, expected):

@@ -48,7 +48,6 @@ def term_spans(texts):
     spans = defaultdict(set)
     for held in holders.values():
         both = Counter(term for text in held for term in terms[text])
-        support = Counter(term for text in set(held) for term in terms[text])
         limit = 0.9 * math.log2(len(texts) / len(held))
         for text in set(held):
             entities = base_spans(text)
@@ -56,7 +55,7 @@ def term_spans(texts):
                 term = word[0].lower()
                 mutual = math.log2(both[term] * len(texts) / (len(held) * users[term]))
                 inside = any(a <= word.start() and word.end() <= b for _, a, b in entities)
-                if support[term] >= 2 and mutual > limit and not inside:
+                if mutual > limit and not inside:
                     spans[text].add(f"term:{word.start()}:{word.end()}")
     return spans
 
@@ -98,11 +97,23 @@ def test_revealing_terms_are_generalised_or_removed(spark, at_scale):
     ]
     found = {row.doc_id: row.text for row in sanitise(documents(spark, numbered(texts))).collect()}
     assert found[0] == "Write to [REMOVED] of tho* at [EMAIL]"
-    assert found[1] == "[REMOVED] moved to tho*, says [EMAIL] today"
-    assert found[3] == found[4] == "Quux wrote from [EMAIL]"
+    assert found[1] == "[REMOVED] [REMOVED] to tho*, [REMOVED] [EMAIL] [REMOVED]"
+    assert found[3] == found[4] == "[REMOVED] [REMOVED] [REMOVED] [EMAIL]"
     assert all(found[doc_id] == text for doc_id, text in numbered(texts) if "@" not in text)
 
 
+def test_one_mention_beside_an_entity_is_enough_to_disclose_it(spark):
+    texts = [
+        "Write to Quux at once@mail.example",
+        "Write to Zyxa at twice@mail.example",
+        "Write to us at twice@mail.example",
+        *(f"write to us at home {prose(20, seed)}" for seed in range(20)),
+    ]
+    found = {row.doc_id: row.text for row in sanitise(documents(spark, numbered(texts))).collect()}
+    assert found[0] == found[1] == "Write to [REMOVED] at [EMAIL]"
+    assert found[2] == "Write to us at [EMAIL]"
+
+
 def test_an_empty_table_has_no_personal_data(spark):
     assert sanitise(documents(spark, [])).isEmpty()
 
@@ -112,6 +123,7 @@ def test_the_samples_equal_brute_force(spark, usual):
     terms = term_spans(list(texts.values()))
     found = queries.personal_data_spans(spark, usual).collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
+    assert any("term:" in row.spans for row in found)
     for row in found:
         spans = base_spans(texts[row.doc_id])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
