@@ -46,13 +46,14 @@ class Mix:
     """The wanted mixture.
 
     `weights` are relative; `tokens` is the size of the whole mix, by default that of the corpus.
-    No document is repeated more than `max_rate` times on average. The fit ends when a step changes
-    no domain's tokens by more than `tolerance` of the whole, or after `max_steps`.
+    Documents are repeated as often as the targets call for, unless a `max_rate` is given, under
+    which a scarce domain may miss its target. The fit ends when a step changes no domain's tokens
+    by more than `tolerance` of the whole, or after `max_steps`.
     """
 
     weights: Mapping[str, float]
     tokens: int | None = None
-    max_rate: float = 8.0
+    max_rate: float = math.inf
     tolerance: float = 1e-4
     max_steps: int = 200
     seed: int = 0

@@ -74,6 +74,16 @@ def test_the_fit_reaches_the_constrained_optimum(spark):
     assert loss(rates) - loss(steps[-1]) < 0.01 * loss(steps[0])
 
 
+def test_scarce_domains_reach_their_targets(spark):
+    posteriors, mass = np.eye(4) * 0.996 + 0.001, np.array([9700, 100, 100, 100])
+    rows = zip(range(4), mass.tolist(), posteriors.tolist())
+    members = spark.createDataFrame(rows, "id int, mass long, posteriors array<double>").coalesce(1)
+    weights = [0.45, 0.2, 0.2, 0.15]
+    fitted = fit_rates(members, weights, corpus.TARGET_MIX)
+    rates = np.array([row.rate for row in fitted.orderBy("id").collect()])
+    assert (mass * rates) @ posteriors / mass.sum() == pytest.approx(weights, abs=1e-3)
+
+
 def test_without_labels_the_corpus_stays_as_it_is(spark, rows):
     docs = documents(spark, with_odd_rows(rows[:5]))
     blank = fit_classifier(docs, labels(spark, []), list(MIX.weights))
