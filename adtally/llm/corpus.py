@@ -1,5 +1,7 @@
 """The tables of a corpus folder, and the production settings that are learned from them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from adtally.sources.tables import table_path
 LOW_QUALITY = "low_quality"
 # The share of the training tokens that each domain should have.
 TARGET_MIX = mixing.Mix({"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15, LOW_QUALITY: 0.0})
+# The empty tag, and those of ISO 639 for undetermined, mixed and non-linguistic content.
+_NO_LANGUAGE = ["", "und", "mul", "zxx"]
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,10 +22,19 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def language_references(docs: DataFrame, labels: DataFrame) -> list[quality.Reference]:
-    """References from all documents labelled good or, if those give none, from all documents."""
+    """Each language's reference, from its documents labelled good or else from all of them.
+
+    Unlabelled text may be junk, so beside labelled references it vouches only for its own language.
+    Unlabelled text whose tag names no language is learned from only if nothing else can be.
+    """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
     marked = look_up(docs.select("doc_id", "lang", "text"), good, ["doc_id"])
-    return quality.learn_references(marked.where("quality = 1")) or quality.learn_references(docs)
+    labelled = quality.learn_references(marked.where("quality = 1"))
+    settled = [*_NO_LANGUAGE, *(reference.lang for reference in labelled)]
+    others = quality.learn_references(docs.where(~F.col("lang").isin(settled)))
+    if not labelled:
+        return others or quality.learn_references(docs)
+    return [*labelled, *(replace(reference, shared=False) for reference in others)]
 
 
 def domain_classifier(docs: DataFrame, labels: DataFrame) -> mixing.Classifier:

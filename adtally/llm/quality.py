@@ -5,6 +5,7 @@ Shouting, markup, tables and keyword lists do not. A document is compared with t
 trusted text by Jensen-Shannon distance, which runs from 0 (equal) to 1 (nothing in common).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,11 +28,15 @@ _REPEAT_WINDOW = 3
 
 @dataclass(frozen=True)
 class Reference:
-    """The shares of the character classes and of the common words in one language."""
+    """The shares of the character classes and of the common words in one language.
+
+    A reference that is not `shared` serves only the documents of its own `lang`.
+    """
 
     lang: str
     characters: list[float]
     words: dict[str, float]
+    shared: bool = True
 
 
 @dataclass(frozen=True)
@@ -53,12 +58,12 @@ class Rules:
 
 
 def learn_references(
-    trusted: DataFrame, common_words: int = 20, min_words: int = 1000, max_languages: int = 256
+    trusted: DataFrame, common_words: int = 20, min_words: int = 1000
 ) -> list[Reference]:
     """Count one reference per `lang` over every distinct `text` of `trusted`.
 
     Rows without a language, and languages of under `min_words` words, give none. Only the
-    histograms are collected, those of the `max_languages` largest languages at most.
+    histograms are collected.
     """
     texts = trusted.select("lang", "text").dropna().distinct()
     counts = (
@@ -89,7 +94,7 @@ def learn_references(
             [count / sum(row.classes) for count in row.classes],
             {word: count / row.n_words for word, count in sorted(row.words.items())},
         )
-        for row in languages.orderBy(F.desc("n_words"), "lang").take(max_languages)
+        for row in languages.orderBy(F.desc("n_words"), "lang").collect()
     ]
 
 
@@ -102,8 +107,8 @@ def judge(docs: DataFrame, references: list[Reference], rules: Rules = Rules())
     the nearest reference, so that a wrong or null `lang` costs no document its place.
 
     A null text counts as empty: it has zero counts and null distances, and fails. Documents whose
-    `lang` has no reference, and all documents if there is none, meet only the base rules. Texts are
-    read whole, repeated rows are judged alike, and no rows give no rows.
+    `lang` has no reference are held against the shared ones. Only without any do the base rules
+    decide alone. Texts are read whole, repeated rows are judged alike, and no rows give no rows.
     """
     return _judged(docs, F.col("doc_id"), references, rules)
 
@@ -128,8 +133,7 @@ def _judged(
     n_words, length = F.col("n_words"), F.col("length")
     char_bins = len(_RARE_CLASSES) + 2
     word_bins = max((len(reference.words) for reference in references), default=0)
-    comparable = F.col("lang").isNull() | F.col("lang").isin([each.lang for each in references])
-    diverges = comparable & (
+    diverges = (
         strays("char_distance", rules.max_char_distance, char_bins, length, rules.guard_chars)
         | strays("word_distance", rules.max_word_distance, word_bins, n_words, rules.guard_words)
     )
@@ -194,11 +198,20 @@ def _class_counts(text: Column, word_chars: Column) -> Column:
     return let(F.regexp_replace(text, r"[a-z\s\p{Ll}]+", ""), counts)
 
 
+def _applicable(references: list[Reference], histogram: Callable[[Reference], Column]) -> Column:
+    """The histograms of the shared references and of the one for the document's own `lang`."""
+    histograms = (
+        histogram(each) if each.shared else F.when(F.col("lang") == each.lang, histogram(each))
+        for each in references
+    )
+    return F.array_compact(F.array(*histograms))
+
+
 def _char_distance(counts: Column, references: list[Reference]) -> Column:
     def shares(bound: Column) -> Column:
         return let(total(bound), lambda size: F.transform(bound, lambda count: count / size))
 
-    expected = F.array(*(F.lit(reference.characters) for reference in references))
+    expected = _applicable(references, lambda reference: F.lit(reference.characters))
     return let(
         let(counts, shares),
         lambda own: F.array_min(F.transform(expected, lambda other: js_distance(own, other))),
@@ -223,8 +236,8 @@ def _word_distance(words: Column, references: list[Reference]) -> Column:
         return js_distance(let(bins, with_rest), with_rest(F.map_values(other)))
 
     vocabulary = sorted({word for reference in references for word in reference.words})
-    expected = F.array(
-        *(F.map_from_arrays(F.lit([*r.words]), F.lit([*r.words.values()])) for r in references)
+    expected = _applicable(
+        references, lambda r: F.map_from_arrays(F.lit([*r.words]), F.lit([*r.words.values()]))
     )
     return let(
         let(F.filter(words, lambda word: word.isin(vocabulary)), shares),

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.llm import queries
+from adtally.llm import corpus, queries
 from adtally.llm.quality import Rules, js_distance, judge, keep_good, learn_references
 from tests.llm.support import bag, documents, numbered, prose, stored_rows, with_odd_rows
 
@@ -89,11 +89,30 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark, references):
     docs = documents(spark, rows, clashing=True)
     kept = keep_good(docs, references)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 4]
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3]
     assert keep_good(docs, references, Rules(guard_chars=10**6, guard_words=10**6)).count() == 7
     assert keep_good(docs, []).count() == 7
 
 
+def test_languages_without_labels_are_judged_too(spark):
+    # The junk is made up for the test.
+    good = [(seed, prose(400, seed), "en") for seed in range(5)]
+    unlabelled = [(seed, prose(400, seed, "fr"), "fr") for seed in range(5, 25)]
+    untagged = [(30, prose(300, 30), "und"), (31, prose(300, 31), "")]
+    junk = [(40, prose(200, 40, "fr").upper(), "fr"), (41, prose(200, 41).upper(), "rare")]
+    junk += [(42, prose(3000, 42).upper(), lang) for lang in ("und", "", "en", None)]
+    docs = documents(spark, good + unlabelled + untagged + junk)
+    only_junk = documents(spark, [(50, prose(3000, 50).upper(), "xx")])
+    labels = spark.createDataFrame([(row[0], 1) for row in good], "doc_id long, quality int")
+    kept = keep_good(docs, corpus.language_references(docs.union(only_junk), labels))
+    assert bag(kept.select("doc_id", "text", "lang")) == bag(good + unlabelled + untagged)
+
+
+def test_every_language_with_enough_words_has_a_reference(spark):
+    rows = [(number, "one two", f"lang{number}") for number in range(300)]
+    assert len(learn_references(documents(spark, rows), min_words=2)) == 300
+
+
 def test_an_empty_table_gives_no_references_and_no_rows(spark, references):
     empty = documents(spark, [])
     assert learn_references(empty) == []
