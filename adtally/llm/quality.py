@@ -45,7 +45,8 @@ class Rules:
 
     A histogram of n items in b bins diverges from its source by about b / 5n by chance alone.
     So `noise` * b / n is added to the square of each limit, and a histogram of fewer items than
-    its guard is not judged at all.
+    its guard is not judged at all. Chance can only scatter the common words that a text has, so one
+    with fewer of them than the reference gets that much less of the allowance for words.
     """
 
     min_words: int = 50
@@ -126,13 +127,13 @@ def _judged(
     # As a generator's output, the measures are not copied into filters that use them.
     measured = docs.select(carried, "lang", F.length(text).alias("length"), F.inline(measures))
 
-    def strays(distance: str, limit: float, bins: int, items: Column, guard: int) -> Column:
-        allowed = F.sqrt(limit**2 + F.try_divide(F.lit(rules.noise * bins), items))
+    def strays(distance: str, limit: float, bins: Column, items: Column, guard: int) -> Column:
+        allowed = F.sqrt(limit**2 + F.try_divide(rules.noise * bins, items))
         return (items >= guard) & F.coalesce(F.col(distance) > allowed, F.lit(False))
 
     n_words, length = F.col("n_words"), F.col("length")
-    char_bins = len(_RARE_CLASSES) + 2
-    word_bins = max((len(reference.words) for reference in references), default=0)
+    char_bins = F.lit(len(_RARE_CLASSES) + 2)
+    word_bins = F.col("coverage") * max((len(each.words) for each in references), default=0)
     diverges = (
         strays("char_distance", rules.max_char_distance, char_bins, length, rules.guard_chars)
         | strays("word_distance", rules.max_word_distance, word_bins, n_words, rules.guard_words)
@@ -140,18 +141,17 @@ def _judged(
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
     verdicts = {"base_failed": base_failed, "kept": ~base_failed & ~diverges}
-    return measured.withColumns(verdicts).drop("lang", "length")
+    return measured.withColumns(verdicts).drop("lang", "length", "coverage")
 
 
 def _measure(text: Column, words: Column, references: list[Reference]) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     dup_lines = let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
-    def with_size(word_chars: Column) -> Column:
-        char_distance = word_distance = F.lit(None).cast("double")
+    def measures(word_chars: Column, word_fit: Column) -> Column:
+        char_distance = F.lit(None).cast("double")
         if references:
             char_distance = _char_distance(_class_counts(text, word_chars), references)
-            word_distance = _word_distance(words, references)
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             word_chars.alias("word_chars"),
@@ -159,10 +159,14 @@ def _measure(text: Column, words: Column, references: list[Reference]) -> Column
             dup_lines.cast("long").alias("n_dup_lines"),
             _repeat_words(words).cast("long").alias("n_repeat_words"),
             F.when(word_chars > 0, char_distance).alias("char_distance"),
-            F.when(word_chars > 0, word_distance).alias("word_distance"),
+            F.when(word_chars > 0, word_fit["distance"]).alias("word_distance"),
+            word_fit["coverage"].alias("coverage"),
         )
 
-    return let(F.length(F.array_join(words, "")).cast("long"), with_size)
+    no_fit = F.lit(None).cast("struct<distance: double, coverage: double>")
+    fit = _word_fit(words, references) if references else no_fit
+    size = F.length(F.array_join(words, "")).cast("long")
+    return let(size, lambda word_chars: let(fit, lambda word_fit: measures(word_chars, word_fit)))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -218,8 +222,11 @@ def _char_distance(counts: Column, references: list[Reference]) -> Column:
     )
 
 
-def _word_distance(words: Column, references: list[Reference]) -> Column:
-    """Each language has a bin for every one of its common words, and one for all other words."""
+def _word_fit(words: Column, references: list[Reference]) -> Column:
+    """The least `distance`, and the best `coverage`: common words found over expected, up to 1.
+
+    Each language has a bin for every one of its common words, and one for all other words.
+    """
 
     def shares(common: Column) -> Column:
         def entry(word: Column) -> Column:
@@ -231,9 +238,21 @@ def _word_distance(words: Column, references: list[Reference]) -> Column:
     def with_rest(bins: Column) -> Column:
         return F.array_append(bins, 1 - total(bins, "double"))
 
-    def distance(own: Column, other: Column) -> Column:
+    def compared(found: Column, usual: Column) -> Column:
+        return F.struct(
+            js_distance(with_rest(found), with_rest(usual)).alias("distance"),
+            (total(found, "double") / total(usual, "double")).alias("coverage"),
+        )
+
+    def fit(own: Column, other: Column) -> Column:
         bins = F.transform(F.map_keys(other), lambda word: F.coalesce(own[word], F.lit(0.0)))
-        return js_distance(let(bins, with_rest), with_rest(F.map_values(other)))
+        return let(bins, lambda found: compared(found, F.map_values(other)))
+
+    def best(fits: Column) -> Column:
+        return F.struct(
+            F.array_min(fits["distance"]).alias("distance"),
+            F.least(F.array_max(fits["coverage"]), F.lit(1.0)).alias("coverage"),
+        )
 
     vocabulary = sorted({word for reference in references for word in reference.words})
     expected = _applicable(
@@ -241,7 +260,7 @@ def _word_distance(words: Column, references: list[Reference]) -> Column:
     )
     return let(
         let(F.filter(words, lambda word: word.isin(vocabulary)), shares),
-        lambda own: F.array_min(F.transform(expected, lambda other: distance(own, other))),
+        lambda own: let(F.transform(expected, lambda other: fit(own, other)), best),
     )
 
 

@@ -129,3 +129,11 @@ def test_the_samples_are_counted_exactly_and_judged_as_labelled(spark, usual):
     verdicts = Counter((good, found[i].kept) for i, good in labels if not found[i].base_failed)
     assert verdicts[1, False] <= 0.005 * verdicts[1, True]
     assert verdicts[0, True] <= 0.1 * verdicts[0, False]
+
+
+def test_short_keyword_lists_go_and_short_prose_stays(spark, large):
+    judged = queries.quality_divergence(spark, large).where("not base_failed and n_words < 100")
+    labelled = judged.join(corpus.read(spark, large, "labels"), "doc_id")
+    verdicts = bag(labelled.select("quality", "kept"))
+    assert verdicts[0, True] == 0 < verdicts[0, False]
+    assert verdicts[1, False] <= 0.005 * verdicts[1, True]
