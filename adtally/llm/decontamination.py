@@ -1,15 +1,17 @@
 """Benchmark decontamination with suffix arrays of the training text.
 
 Each task cuts its documents into shards and builds a suffix array over the words of each. Every
-suffix of every benchmark item is then searched in it. The corpus is never shuffled; the benchmark
-goes to the executors, in blocks of a measured size.
+suffix of every benchmark item is then searched in it. The search shuffles no document; the
+benchmark goes to the executors in blocks of a measured size, one block for each pass.
 
 Letters A to Z are lower-cased, and words are what lies between the other ASCII characters that are
 neither letters nor digits.
 """
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 from typing import NamedTuple
 
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 
 from adtally.limits import broadcast_bytes
 from adtally.llm.batches import ranges, slices_by_size, values
-from adtally.llm.columns import text_or_empty, whole_row
+from adtally.llm.columns import stored, text_key, text_or_empty, whole_row
 from adtally.llm.suffix_array import STOP, SuffixArray
+from adtally.operators.joins import look_up
 
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _SHARD_BYTES = 4 << 20
@@ -160,7 +163,15 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _blocks(benchmark: DataFrame) -> list[Broadcast]:
-    """The benchmark as word numbers, in as many broadcasts as its measured size calls for."""
+    """The benchmark as word numbers, in as many broadcasts as its measured size calls for.
+
+    The executors number the words. Finished blocks are fetched and broadcast one at a time.
+    """
+
+    def pack(rows: pa.Table) -> pa.Table:
+        numbered = _numbered(list(zip(rows["item_id"].to_pylist(), rows["text"].to_pylist())))
+        return pa.table({"block": rows["block"][:1], "packed": [pickle.dumps(tuple(numbered))]})
+
     spark = benchmark.sparkSession
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
@@ -169,10 +180,14 @@ def _blocks(benchmark: DataFrame) -> list[Broadcast]:
     size = items.agg(F.sum(F.length("text") + F.length("item_id"))).first()[0] or 1
     count = math.ceil(size * _BLOCK_GROWTH / max(broadcast_bytes(spark), 1024))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    return [
-        spark.sparkContext.broadcast(tuple(_numbered(items.where(block == number).collect())))
+    dealt = items.withColumn("block", block.cast("long")).groupBy("block")
+    packed = stored(dealt.applyInArrow(pack, "block long, packed binary"), "benchmark")
+    blocks = [
+        spark.sparkContext.broadcast(pickle.loads(row.packed))
         for number in range(count)
+        for row in packed.where(F.col("block") == number).collect()
     ]
+    return blocks or [spark.sparkContext.broadcast(tuple(_numbered([])))]
 
 
 def _numbered(rows: list[tuple[str, bytes]]) -> _Items:
@@ -203,13 +218,32 @@ def _measured(
         reach = F.greatest(so_far[1], span["end"])
         return F.array(so_far[0] + reach - F.greatest(so_far[1], span["start"]), reach)
 
-    found = docs.select(carried, F.array(*map(searched, _blocks(benchmark))).alias("found"))
+    *earlier, last = map(searched, _blocks(benchmark))
+    found = docs.select(carried, text_key().alias("key"), last.alias("found"))
+    spans = F.col("found.spans")
+    if earlier:
+        found = look_up(found, _spans_by_text(docs, earlier), ["key"])
+        spans = F.concat(spans, F.coalesce("earlier_spans", F.array()))
     n_hit = F.col("n_hit")
     return (
-        found.withColumn("n_words", F.col("found")[0]["n_words"])
-        .withColumn("spans", F.sort_array(F.flatten("found.spans")))
+        found.withColumn("n_words", F.col("found.n_words"))
+        .withColumn("spans", F.sort_array(spans))
         .withColumn("n_hit", F.aggregate("spans", F.lit([0, 0]).cast("array<long>"), cover)[0])
         .withColumn("item_ids", F.sort_array(F.array_distinct("spans.item_id")))
         .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
-        .drop("found")
+        .drop("key", "found", "earlier_spans")
     )
+
+
+def _spans_by_text(docs: DataFrame, searches: list[Column]) -> DataFrame:
+    """The spans of each text that is hit. Each search is one job, so a worker holds one block."""
+
+    def hits(search: Column) -> DataFrame:
+        # As a generator's output, the search is not copied into the filter.
+        spans = F.explode_outer(F.array(search["spans"])).alias("spans")
+        found = docs.select(text_key().alias("key"), spans).where(F.size("spans") > 0)
+        return stored(found.dropDuplicates(["key"]), "hits")
+
+    passes = reduce(lambda so_far, more: so_far.union(more), map(hits, searches))
+    merged = F.flatten(F.collect_list("spans")).alias("earlier_spans")
+    return stored(passes.groupBy("key").agg(merged), "spans")

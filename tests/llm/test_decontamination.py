@@ -96,6 +96,17 @@ def test_longest_matches_are_located_across_shards(spark):
     assert bag(found) == bag([("1", 4, 2, 2), ("3", 1, 2, 6)])
 
 
+def test_blocks_are_searched_one_at_a_time_and_their_spans_merged(spark, at_scale, capsys):
+    items = [(str(item), " ".join(f"w{item}x{at}" for at in range(15))) for item in range(8)]
+    text = " ".join(text for _, text in items)
+    docs = documents(spark, [(1, text), (1, text), (2, "clean")])
+    found = contamination(docs, spark.createDataFrame(items, "item_id string, text string"))
+    found.explain()
+    assert capsys.readouterr().out.count("search(") == 1
+    spans = [(15 * item, 15 * item + 15, str(item)) for item in range(8)]
+    assert [row.spans for row in found.orderBy("doc_id").collect()] == [spans, spans, []]
+
+
 def test_empty_tables_hit_nothing(spark):
     assert contamination(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     row = contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).first()
