Add up a batch's documents once in priced_report_delivery

Symptom: A job resumed after a delivery parsed, priced and added up its whole batch again, and any job with a sink planned the sums twice, for the sink and for its own store.
Evidence: On 0.04 GB, the 407,650 log lines and the 300,000 messages were each parsed twice, and those four stages were the costliest of the run.
Fix: Write the documents once as a hidden draft, deliver them from there and publish the draft by a rename. A replay goes on from the draft, unless its batch has lost a log or lacks another output.
Effect: at 1 GB of input CPU 762 -> 621 s, shuffle 1.32 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 14.39 -> 9.33 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2466 -> 1629 s, shuffle 7.50 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 85.25 -> 54.79 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 804 -> 654 s, shuffle 1.32 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 14.39 -> 9.33 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -17,6 +17,7 @@ from adtally.rules import STANDARD, Rules
 from adtally.schema import GROUP, LOG_TABLE_SCHEMA, MESSAGE_ID, ddl, no_rows
 from adtally.session import cached, materialize
 from adtally.stores.audience_state import AudienceState
+from adtally.stores.batch_table import Draft
 from adtally.stores.documents import DocumentSink
 from adtally.stores.report_store import ReportStore
 
@@ -66,28 +67,25 @@ class Reporter:
             self._empty_result(name)
 
     def report(self, batch: Batch, then: Callable[[DataFrame], object] | None = None) -> None:
-        """Write all outputs of a batch from one reading of its lines, and give `then` the same."""
+        """Write all outputs of a batch from one reading of its lines, and give `then` the same.
+
+        The documents are added up once, into a draft that is delivered and then published. A replay
+        that finds the draft goes on from there, and reads the lines only if `then` does.
+        """
         self.audience.reserve_for(self.rules)
+        draft = self.store.documents.draft(batch.id, batch.sources)
         lines, has_sql = batch.lines, bool(self.reports)
-        origin = [name for name in ("source", *MESSAGE_ID) if name in lines.columns]
         with checked_once(lines, self.rules, self.reports.named_fields(), has_sql) as checked:
-            records = priced = accepted(checked)
-            # Margins that cannot be fetched stop the batch before anything is written.
-            if self.margins:
-                priced = self.margins.price(batch.id, records, self.rules)
-            rejects = faulty(checked, *origin).where(F.col("field_count") >= batch.min_fields)
-            self.store.quarantine.append(batch.id, rejects)
-            if has_sql:
-                self._write_keys_and_results(batch, priced)
-            else:
-                sightings = first_sightings(records, batch.order, ["source", *GROUP], self.rules)
-                self.audience.add(batch.id, batch.job, sightings)
-            self._write_documents(batch, priced)
+            if not self._is_prepared(batch, draft):
+                self._prepare(batch, checked, draft)
+            if self.sink:
+                self.sink.send(batch.id, draft.read())
+            self.store.documents.append(batch.id, draft)
             if then:
                 then(checked)
 
     def has_reported(self, batch_id: str) -> bool:
-        """Whether all outputs of a batch are stored. The documents are written last."""
+        """Whether all outputs of a batch are stored. The documents are published last."""
         return self.store.documents.has(batch_id)
 
     def totals(self, *by: str) -> DataFrame:
@@ -111,6 +109,26 @@ class Reporter:
         names = ("documents", "quarantined", "isshowsum", "isclicksum", "costsum", "new_keys")
         return stacked.groupBy("source").agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in names))
 
+    def _is_prepared(self, batch: Batch, draft: Draft) -> bool:
+        tables = [self.store.quarantine, self.audience, *map(self.store.results, self.reports)]
+        return draft.exists() and all(table.has(batch.id) for table in tables)
+
+    def _prepare(self, batch: Batch, checked: DataFrame, draft: Draft) -> None:
+        """Write all that is made from the lines: rejects, keys, SQL reports and the draft."""
+        records = priced = accepted(checked)
+        # Margins that cannot be fetched stop the batch before anything is written.
+        if self.margins:
+            priced = self.margins.price(batch.id, records, self.rules)
+        origin = [name for name in ("source", *MESSAGE_ID) if name in batch.lines.columns]
+        rejects = faulty(checked, *origin).where(F.col("field_count") >= batch.min_fields)
+        self.store.quarantine.append(batch.id, rejects)
+        if self.reports:
+            self._write_keys_and_results(batch, priced)
+        else:
+            sightings = first_sightings(records, batch.order, ["source", *GROUP], self.rules)
+            self.audience.add(batch.id, batch.job, sightings)
+        draft.write(hourly_sums(priced, "source").withColumn("job", F.lit(batch.job)))
+
     def _write_keys_and_results(self, batch: Batch, records: DataFrame) -> None:
         # Repeated lines differ only in this number, which must not change if a task is run again.
         records = materialize(records.withColumn("row_no", F.monotonically_increasing_id()))
@@ -124,12 +142,6 @@ class Reporter:
             for name, sql in self.reports.items():
                 self.store.results(name).append(batch.id, run_sql_per_source(table, sql, sources))
 
-    def _write_documents(self, batch: Batch, records: DataFrame) -> None:
-        documents = hourly_sums(records, "source").withColumn("job", F.lit(batch.job))
-        if self.sink:
-            self.sink.send(batch.id, documents)
-        self.store.documents.append(batch.id, documents)
-
     def _empty_result(self, report_name: str) -> DataFrame:
         table = no_rows(self.store.spark, f"source string, {ddl(LOG_TABLE_SCHEMA)}")
         return run_sql_per_source(table, self.reports[report_name], [])

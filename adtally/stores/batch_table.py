@@ -1,8 +1,11 @@
 """An append-only table that takes each named batch once."""
 
+import hashlib
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,6 +162,52 @@ class BatchTable:
         return reader.parquet(*paths, recursiveFileLookup=True, mergeSchema=not self.schema)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """The folder `name` of a table, in which the rows of a batch wait to be appended."""
+
+    table: BatchTable
+    name: str
+
+    def exists(self) -> bool:
+        """Whether all of the rows have been written."""
+        return self.table.folder.exists(self.name)
+
+    def write(self, rows: DataFrame) -> None:
+        """Write the rows, unless an earlier attempt at the batch has done so."""
+        if not self.exists():
+            with self.table.folder.staged(self.name) as name:
+                rows.write.parquet(self.table.folder / name)
+
+    def read(self) -> DataFrame:
+        """The rows as written."""
+        return self.table._scan([self.name])
+
+
+class DraftedTable(BatchTable):
+    """A table whose batches can be written ahead as drafts, which its readers do not see."""
+
+    def draft(self, batch_id: str, sources: Sequence[str] | None) -> Draft:
+        """The place for the rows that a batch makes of `sources`. A stored batch is its own draft.
+
+        A batch that has lost a source since a crash gets another place, and so is written anew.
+        """
+        if self.has(batch_id):
+            return Draft(self, _batch_folder(batch_id))
+        digest = hashlib.sha256(json.dumps(sorted(sources or ())).encode()).hexdigest()
+        return Draft(self, f"_drafts/{batch_id}-{digest[:16]}")
+
+    def append(self, batch_id: str, rows: DataFrame | Draft) -> bool:
+        """Store `rows` unless the batch is stored; say whether they were. A draft is renamed."""
+        if not isinstance(rows, Draft):
+            return super().append(batch_id, rows)
+        if self.has(batch_id):
+            return False
+        self._compact_if_due()
+        self.folder.move(rows.name, _batch_folder(batch_id))
+        return True
+
+
 def _batch_folder(batch_id: str) -> str:
     if not _BATCH_ID.fullmatch(batch_id):
         raise ValueError(f"a batch id must match {_BATCH_ID.pattern}, not {batch_id!r}")

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from adtally.schema import DOCUMENT_SCHEMA, FAULT_SCHEMA, MESSAGE_ID_SCHEMA, ddl
-from adtally.stores.batch_table import BatchTable
+from adtally.stores.batch_table import BatchTable, DraftedTable
 
 
 class ReportStore:
@@ -15,7 +15,7 @@ class ReportStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.documents = BatchTable(
+        self.documents = DraftedTable(
             spark, f"{path}/documents", f"job string, source string, {ddl(DOCUMENT_SCHEMA)}"
         )
         # The message columns are null for lines from files.

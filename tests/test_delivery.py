@@ -1,6 +1,10 @@
 """Subscriptions, margins over time, outside stores and the archive, on made-up input."""
 
+import math
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from adtally import limits
@@ -9,17 +13,19 @@ from adtally.jobs.offline import OfflineReportJob
 from adtally.jobs.reporter import Reporter
 from adtally.plans import recovery, report_jobs
 from adtally.plans.sql import with_terms
+from adtally.reports.sql_reports import ReportSet
 from adtally.session import settings
 from adtally.sources.log_folder import LogFolder
-from adtally.sources.messages import Subscription
+from adtally.sources.messages import Subscription, message_lines
 from adtally.sources.tables import SCHEMAS
 from adtally.stores.archive import RecordArchive
 from adtally.stores.audience_state import AudienceState
 from adtally.stores.documents import DocumentSink
 from adtally.stores.report_store import ReportStore
-from adtally.streaming.reports import LogFolderTotals, TopicConsumer
+from adtally.streaming.reports import LogFolderTotals, ReportStream, TopicConsumer
 from tests.support import (
     assert_same_rows,
+    explained,
     files_under,
     frame,
     line,
@@ -47,6 +53,32 @@ def reporter_at(spark, path, **options):
     return Reporter(store, state, **options)
 
 
+def crash_after_delivery(monkeypatch, reporter, run):
+    with monkeypatch.context() as patched, pytest.raises(Crash):
+        patched.setattr(reporter.store.documents, "append", crash)
+        run()
+
+
+def unreadable(lines):
+    return lines.withColumn("line", F.raise_error("the lines were read again").cast("string"))
+
+
+@pytest.fixture
+def sink(tmp_path):
+    return DocumentSink("json", {"path": str(tmp_path / "outside")})
+
+
+@pytest.fixture
+def stopped_job(spark, tmp_path, monkeypatch, sink):
+    """A batch job that has delivered its two logs, but has not recorded that."""
+    write_log(tmp_path / "logs/a.log", line(), line(), line(requestdate=""), "")
+    write_log(tmp_path / "logs/b.log", line())
+    reporter = reporter_at(spark, tmp_path, sink=sink)
+    job = OfflineReportJob(LogFolder(spark, str(tmp_path / "logs")), reporter)
+    crash_after_delivery(monkeypatch, reporter, job.run)
+    return job
+
+
 def test_a_subscription_reaches_the_kafka_source_with_a_bound(spark, monkeypatch):
     monkeypatch.setattr(DataStreamReader, "load", crash)
     source, extra = "kafka://broker.example:9092", {"minPartitions": "3"}
@@ -115,6 +147,62 @@ def test_a_folder_holds_each_document_once_after_a_crash(spark, tmp_path, monkey
     assert_same_rows(sink.read(spark), reporter.store.documents.read())
 
 
+def test_documents_are_not_added_up_again_for_the_sink(spark, tmp_path, monkeypatch, sink):
+    plans = []
+    monkeypatch.setattr(DocumentSink, "send", lambda _, __, rows: plans.append(explained(rows)))
+    write_log(tmp_path / "logs/a.log", line())
+    reporter = reporter_at(spark, tmp_path, sink=sink)
+    OfflineReportJob(LogFolder(spark, str(tmp_path / "logs")), reporter).run()
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+
+
+def test_logs_are_not_read_again_after_their_delivery(
+    spark, tmp_path, monkeypatch, sink, stopped_job
+):
+    reporter, read = stopped_job.reporter, stopped_job.logs.read
+    assert reporter.store.documents.read().isEmpty()
+    monkeypatch.setattr(stopped_job.logs, "read", lambda logs: unreadable(read(logs)))
+    assert stopped_job.run() == 2
+    summary = [("a.log", 2, 1, 3, 0, 1.5, 2), ("b.log", 1, 0, 1, 0, 0.5, 0)]
+    assert tuples(reporter.source_summary()) == summary
+    assert_same_rows(sink.read(spark), reporter.store.documents.read())
+    assert not files_under(tmp_path / "store/documents/_drafts")
+
+
+def test_messages_are_not_read_again_after_their_delivery(spark, tmp_path, monkeypatch, sink):
+    responses = [(1, utc("2024-04-03 13:00:00"), '{"7": 0.5, "8": 1}')]
+    margins = MarginHistory(lambda: frame(spark, responses, SCHEMAS["margin_documents"]))
+    job = ReportStream(reporter_at(spark, tmp_path, margins=margins, sink=sink))
+    # Odd and damaged messages, made up for the test. The first is delivered twice.
+    texts = [line(), line(advertisersid="8"), line(advertisersid="", requestdate="")]
+    texts += [line(requestmode="two"), "", None]
+    messages = [message(offset, text) for offset, text in enumerate(texts)]
+    write_part(tmp_path / "inbox", "ad_messages", [*messages, messages[0]])
+    rows = message_lines(spark.read.parquet(str(tmp_path / "inbox")))
+    crash_after_delivery(monkeypatch, job.reporter, lambda: job.write("stream-0", rows))
+    for _ in range(2):
+        job.write("stream-0", unreadable(rows))
+    stored = job.reporter.store.documents.read()
+    paid = [("", None, 0.5), ("7", "20240403", 2.0), ("8", "20240403", math.inf)]
+    assert tuples(stored.select("advertisersid", "reqdate", "paymentsum")) == paid
+    assert tuples(job.reporter.store.quarantine.read().select("reason")) == [("bad_int",)]
+    assert_same_rows(sink.read(spark), stored)
+
+
+def test_a_log_that_is_replaced_after_its_delivery_is_stored_once(tmp_path, stopped_job):
+    write_log(tmp_path / "logs/b.log", line(), line())
+    stopped_job.run()
+    shows = stopped_job.reporter.source_summary().select("source", "isshowsum")
+    assert tuples(shows) == [("a.log", 3), ("b.log", 2)]
+
+
+def test_a_report_that_is_added_after_a_delivery_still_gets_the_batch(stopped_job):
+    reports = ReportSet({"lines": "SELECT count(*) AS n FROM adloginfo"})
+    reporter = replace(stopped_job.reporter, reports=reports)
+    OfflineReportJob(stopped_job.logs, reporter).run()
+    assert tuples(reporter.results("lines")) == [("a.log", 3), ("b.log", 1)]
+
+
 def test_a_drill_fails_if_its_crash_does_not_happen(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(recovery._CrashAfterDelivery, "send", DocumentSink.send)
     data_dir = write_tables(tmp_path, log_lines=[("a.log", 0, line())])
