Group records as one text in dedupe_log_records

Symptom: Removing the copies from the archive shuffled over seven times the size of its input.
Evidence: On 0.04 GB the only exchange moved 325 MB for 989,153 rows. Its key was an array of 46 short strings, each with an eight-byte slot and padding of its own.
Fix: Group by the fields joined with a separator, and split them again afterwards. A record that would not split back exactly (separator, null or invalid UTF-8 in a field) keeps the array. Nothing is broadcast, and copies are still counted before the shuffle.
Effect: at 1 GB of input CPU 621 -> 604 s, shuffle 3.52 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 839 -> 369 MB; at 6 GB of input CPU 2758 -> 2449 s, shuffle 21.68 -> 10.45 GB, spill 15.46 -> 0.00 GB, read 3.97 -> 4.00 GB, longest task 57 -> 42 s, peak JVM execution memory of a task 1225 -> 738 MB; with hot keys, at 1 GB of input CPU 637 -> 641 s, shuffle 3.53 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 839 -> 369 MB.

@@ -11,6 +11,9 @@ from adtally.operators.totals import most_frequent, sum_if, sums
 from adtally.schema import LOG_FIELDS
 from adtally.sources.log_folder import is_pending
 
+# The ASCII unit separator, which unlike the comma is hardly ever part of a field.
+_SEPARATOR = "\x1f"
+
 
 def file_listing(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every file that is listed or has lines: its status, its size and its turn if it waits."""
@@ -81,9 +84,11 @@ def reconcile_feeds(from_files: DataFrame, from_stream: DataFrame) -> DataFrame:
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Each distinct record once, under its smallest id, with its `copies` and their excess cost."""
-    # One array is a far cheaper key to hash and compare than 46 columns are.
-    kept = records.groupBy(F.array(*LOG_FIELDS).alias("fields")).agg(
-        F.min("record_id").alias("record_id"), F.count("*").alias("copies")
+    kept = (
+        _joined_fields(records)
+        .groupBy("text", "fields")
+        .agg(F.min("record_id").alias("record_id"), F.count("*").alias("copies"))
+        .withColumn("fields", F.coalesce("fields", F.split("text", _SEPARATOR)))
     )
     fields = (F.get("fields", position).alias(name) for position, name in enumerate(LOG_FIELDS))
     surplus = F.col("copies") - 1
@@ -91,3 +96,23 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return interpret(kept.select("record_id", "copies", *fields)).select(
         "record_id", *LOG_FIELDS, "copies", excess_cost.alias("excess_cost")
     )
+
+
+def _joined_fields(records: DataFrame) -> DataFrame:
+    """Each `record_id` with its fields as one `text`, or else as the array `fields`.
+
+    Spark gives every column or array element eight bytes of its own and pads its value, which comes
+    to more than most fields hold. The array is therefore left to the records whose text would not
+    split back as it was: those with the separator, a null or invalid UTF-8 in a field.
+    """
+    rows = records.select("record_id", F.array(*LOG_FIELDS).alias("fields"))
+    rows = rows.withColumn("text", F.concat_ws(_SEPARATOR, "fields"))
+    has_separator = F.concat_ws("", "fields").contains(_SEPARATOR)
+    # A search without a match gives null, and not false, if the array holds a null.
+    has_null = F.array_contains("fields", _SEPARATOR).isNull()
+    splits_back = F.is_valid_utf8("text") & ~has_separator & ~has_null
+    return rows.withColumn("splits_back", splits_back).select(
+        "record_id",
+        F.when(F.col("splits_back"), F.col("text")).alias("text"),
+        F.when(~F.col("splits_back"), F.col("fields")).alias("fields"),
+    )
